@@ -1,0 +1,281 @@
+"""Automatic feature derivation from declared relationships between tables.
+
+Columns are treated by type: numbers are summarised, text and booleans are counted as categories, and times are split
+into calendar parts and differences.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, fields
+from datetime import timedelta
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
+
+from foresift.functions import quoted
+from foresift.functions.dates import days_between, round_down
+from foresift.functions.numeric import nan_to_null
+from foresift.functions.text import category_label, tokens, word_count
+from foresift.operators.point_in_time import AGE, DAY, GAP, History, Lookback
+from foresift.operators.profiling import columns_of_type
+from foresift.operators.ranking import one_row_per_key
+from foresift.operators.skew import salted_join
+from foresift.sources.tables import require_columns
+from foresift.sources.workspace import materialize
+
+TIME_TYPES = (DateType, TimestampType, TimestampNTZType)
+
+
+@dataclass(frozen=True)
+class FeatureSwitches:
+    """Which kinds of feature to derive. Those that are off by default need a shuffle of every distinct value."""
+
+    record_count: bool = True
+    missing_count: bool = True
+    latest_value: bool = True
+    numeric_sum: bool = True
+    numeric_minimum: bool = True
+    numeric_maximum: bool = True
+    numeric_average: bool = True
+    numeric_standard_deviation: bool = True
+    numeric_median: bool = False
+    numeric_skewness: bool = False
+    numeric_kurtosis: bool = False
+    categorical_num_unique: bool = False
+    most_frequent: bool = False
+    entropy: bool = False
+    summarized_counts: bool = False
+    categorical_statistics: bool = False
+    token_counts: bool = False
+    word_count: bool = True
+    hour: bool = True
+    day: bool = True
+    day_of_week: bool = True
+    days_from_prediction_point: bool = True
+    days_since_previous_event: bool = True
+    pairwise_time_difference: bool = True
+
+    @classmethod
+    def only(cls, *names: str) -> "FeatureSwitches":
+        """The named switches on and all others off."""
+        return cls(**{**{switch.name: False for switch in fields(cls)}, **dict.fromkeys(names, True)})
+
+    @classmethod
+    def everything(cls) -> "FeatureSwitches":
+        """Every switch on."""
+        return cls.only(*(switch.name for switch in fields(cls)))
+
+
+@dataclass(frozen=True)
+class Relationship:
+    """How ``table`` hangs off its ``parent``, which is an earlier relationship's table or, by default, the primary one.
+
+    ``keys`` maps the parent's columns to the table's. What is derived depends on the kind of table:
+
+    * With a ``time_column`` it holds events, summarised over each of ``lookbacks`` before the prediction point, which
+      is rounded down to ``rounding``.
+    * Without one, under an event table, it holds details such as order lines. They take the time and the windows of
+      their event, which ``keys`` must identify.
+    * Otherwise it is a lookup, and one row per key is attached.
+
+    ``texts`` are string columns to treat as free text, ``ignored`` columns give no features, and ``name`` prefixes the
+    features in place of the table's name, so that one table can be used along several keys.
+    """
+
+    table: str
+    keys: Mapping[str, str]
+    parent: str | None = None
+    time_column: str | None = None
+    lookbacks: Sequence[Lookback] = ()
+    rounding: timedelta = DAY
+    texts: Sequence[str] = ()
+    ignored: Sequence[str] = ()
+    name: str | None = None
+
+    @property
+    def label(self) -> str:
+        """The prefix of its features, by which its children also name it as their parent."""
+        return self.name or self.table
+
+
+def discover_features(
+    primary: DataFrame,
+    prediction_point: str,
+    tables: Mapping[str, DataFrame],
+    relationships: Sequence[Relationship],
+    switches: FeatureSwitches = FeatureSwitches(),
+) -> DataFrame:
+    """Every row of ``primary`` with the features of each relationship. No event from its prediction point on is used."""
+    declared = _validate(tables, relationships)
+    lookups = [link for link in relationships if not link.time_column and not _event_parent(link, declared)]
+    points = primary
+    for link in lookups:
+        points = _attach_lookup(points, prediction_point, tables[link.table], link, switches)
+    result = points = materialize(points) if lookups else points
+    for link in relationships:
+        if link not in lookups:
+            result = _attach_history(result, points, prediction_point, tables, link, declared, switches)
+    return result.drop(*(f"{link.label}_{name}" for link in lookups for name in (*link.keys.values(), *link.ignored)))
+
+
+def _validate(tables: Mapping[str, DataFrame], relationships: Sequence[Relationship]) -> dict[str, Relationship]:
+    declared: dict[str, Relationship] = {}
+    for link in relationships:
+        if link.table not in tables:
+            raise ValueError(f"No table {link.table!r} was given; there are {sorted(tables)}.")
+        if link.label in declared:
+            raise ValueError(f"Two relationships are called {link.label!r}; give one of them a name.")
+        if link.parent is not None and (link.parent not in declared or declared[link.parent].parent is not None):
+            raise ValueError(f"The parent of {link.label!r} must be declared before it and hang off the primary table.")
+        if bool(link.time_column) != bool(link.lookbacks) or (link.time_column and _event_parent(link, declared)):
+            raise ValueError(f"{link.label!r} needs a time column and lookbacks together, or neither under an event table.")
+        named = [*link.keys.values(), *link.texts, *link.ignored, *filter(None, [link.time_column])]
+        require_columns(tables[link.table], named, f"The table {link.table!r}")
+        declared[link.label] = link
+    return declared
+
+
+def _event_parent(link: Relationship, declared: Mapping[str, Relationship]) -> Relationship | None:
+    parent = declared.get(link.parent)
+    return parent if parent and parent.time_column else None
+
+
+def _parent_keys(link: Relationship) -> list[str]:
+    """The parent's key columns under the names that they have once a lookup parent is attached to the primary table."""
+    return [f"{link.parent}_{key}" if link.parent else key for key in link.keys]
+
+
+def _chosen(**options: bool) -> list[str]:
+    return [name for name, wanted in options.items() if wanted]
+
+
+def _calendar_parts(frame: DataFrame, times: Sequence[str], switches: FeatureSwitches) -> dict[str, Column]:
+    extract = {"weekday": F.weekday, "monthday": F.dayofmonth, "hour": F.hour}
+    parts = {}
+    for name in times:
+        has_hour = not isinstance(frame.schema[name].dataType, DateType)
+        for part in _chosen(weekday=switches.day_of_week, monthday=switches.day, hour=switches.hour and has_hour):
+            parts[f"{name}_{part}"] = extract[part](quoted(name))
+    return parts
+
+
+def _derived_numbers(times: Sequence[str], texts: Sequence[str], switches: FeatureSwitches) -> dict[str, Column]:
+    derived = {}
+    if switches.word_count:
+        derived |= {f"{name}_words": word_count(quoted(name)) for name in texts}
+    if switches.pairwise_time_difference:
+        derived |= {f"days_{a}_to_{b}": days_between(quoted(a), quoted(b)) for a, b in combinations(times, 2)}
+    return derived
+
+
+def _attach_lookup(
+    points: DataFrame, prediction_point: str, table: DataFrame, link: Relationship, switches: FeatureSwitches
+) -> DataFrame:
+    times = columns_of_type(table, TIME_TYPES, link.ignored)
+    rows = one_row_per_key(table, list(link.keys.values())).withColumns(
+        _calendar_parts(table, times, switches) | _derived_numbers(times, link.texts, switches)
+    )
+    keys = _parent_keys(link)
+    named = rows.select(
+        *(F.col(own).alias(key) for key, own in zip(keys, link.keys.values())),
+        *(F.col(quoted(name)).alias(f"{link.label}_{name}") for name in rows.columns),
+    )
+    cutoff = round_down(prediction_point, link.rounding)
+    ages = {f"{link.label}_{name}_{AGE}": days_between(quoted(f"{link.label}_{name}"), cutoff) for name in times}
+    return salted_join(points, named, keys, "left").withColumns(ages if switches.days_from_prediction_point else {})
+
+
+def _events_of(tables: Mapping[str, DataFrame], link: Relationship, timed: Relationship) -> DataFrame:
+    """The table's feature columns, with the time of ``timed`` and its keys as ``_key_<n>``."""
+    events = tables[timed.table].withColumns({f"_key_{at}": F.col(key) for at, key in enumerate(timed.keys.values())})
+    if link is not timed:
+        owners = events.select(
+            *(f"_key_{at}" for at in range(len(timed.keys))),
+            timed.time_column,
+            *(F.col(theirs).alias(own) for theirs, own in link.keys.items()),
+        )
+        events = salted_join(tables[link.table], owners, list(link.keys.values()))
+    return events.drop(*link.keys.values(), *link.ignored)
+
+
+def _attach_history(
+    result: DataFrame,
+    points: DataFrame,
+    prediction_point: str,
+    tables: Mapping[str, DataFrame],
+    link: Relationship,
+    declared: Mapping[str, Relationship],
+    switches: FeatureSwitches,
+) -> DataFrame:
+    timed = _event_parent(link, declared) or link
+    keys = {f"_key_{at}": F.col(key) for at, key in enumerate(_parent_keys(timed))}
+    events = _events_of(tables, link, timed)
+    own_times = columns_of_type(events, TIME_TYPES, [*keys, *([] if link is timed else [timed.time_column])])
+    all_times = list(dict.fromkeys([timed.time_column, *own_times]))
+    events = events.withColumns(_derived_numbers(all_times, link.texts, switches))
+    numbers = columns_of_type(events, NumericType, list(keys))
+    if {AGE, GAP} & set(events.columns):
+        raise ValueError(f"The names {AGE!r} and {GAP!r} are taken by timing features; rename them in {link.table!r}.")
+    events = events.withColumns({name: nan_to_null(quoted(name)) for name in numbers})
+    history = History(
+        points.withColumns(keys), events, list(keys), prediction_point, timed.time_column, timed.lookbacks, timed.rounding
+    ).narrowed()
+
+    labels = columns_of_type(events, (StringType, BooleanType), [*keys, *link.texts])
+    features = [history.summaries(_measures(numbers, labels, link is timed, switches))]
+    if switches.numeric_median and numbers:
+        features.append(history.medians(numbers))
+    categories = {name: F.col(quoted(name)) for name in labels} | _calendar_parts(events, own_times, switches)
+    features += _category_features(history, categories, link.texts, numbers, switches)
+
+    counts = [f"n_{lookback.label}" for lookback in timed.lookbacks]
+    if not switches.record_count:
+        features[0] = features[0].drop(*counts)
+    derived = [name for frame in features for name in frame.columns if name not in history.point_columns]
+    names = {name: f"{link.label}_{name}" for name in derived}
+    zero = [names[name] for name in derived if name in counts or "_n_unique_" in name]
+    prefixed = (frame.toDF(*(names.get(name, name) for name in frame.columns)) for frame in features)
+    return history.attach_to(result.withColumns(keys), *prefixed, zero=zero).drop(*keys)
+
+
+def _measures(
+    numbers: Sequence[str], labels: Sequence[str], with_timing: bool, switches: FeatureSwitches
+) -> dict[str, list[str]]:
+    statistics = _chosen(
+        sum=switches.numeric_sum,
+        min=switches.numeric_minimum,
+        max=switches.numeric_maximum,
+        avg=switches.numeric_average,
+        std=switches.numeric_standard_deviation,
+        skewness=switches.numeric_skewness,
+        kurtosis=switches.numeric_kurtosis,
+    )
+    general = _chosen(missing=switches.missing_count, latest=switches.latest_value)
+    measures = dict.fromkeys(numbers, statistics + general) | dict.fromkeys(labels, general)
+    if with_timing:
+        timing = _chosen(**{AGE: switches.days_from_prediction_point, GAP: switches.days_since_previous_event})
+        measures |= dict.fromkeys(timing, statistics + _chosen(median=switches.numeric_median))
+    return measures
+
+
+def _category_features(
+    history: History,
+    categories: Mapping[str, Column],
+    texts: Sequence[str],
+    numbers: Sequence[str],
+    switches: FeatureSwitches,
+) -> list[DataFrame]:
+    totals = numbers if switches.categorical_statistics else ()
+    wanted = _chosen(
+        n_unique=switches.categorical_num_unique,
+        most_frequent=switches.most_frequent,
+        entropy=switches.entropy,
+        value_counts=switches.summarized_counts,
+    ) + [f"{name}_totals" for name in totals]
+    attributes = {name: F.array(category_label(value)) for name, value in categories.items() if wanted}
+    columns = dict.fromkeys(attributes, wanted)
+    if switches.token_counts:
+        attributes |= {f"{name}_token": tokens(quoted(name)) for name in texts}
+        columns |= {f"{name}_token": ["value_counts"] for name in texts}
+    return [history.widen(history.categories(attributes, totals), columns)] if attributes else []

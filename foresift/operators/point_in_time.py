@@ -1,0 +1,320 @@
+"""Leak-free features: what was known about a key in windows that end before a prediction point.
+
+Time is counted in slots of one ``step``. Events are aggregated per key and slot before they meet the prediction points,
+and rows that share a key and cutoff are answered once. The work for a busy key therefore depends on the length of the
+calendar, not on the product of its events and its prediction points.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from datetime import timedelta
+from functools import cached_property, reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from foresift.functions import quoted
+from foresift.functions.dates import time_slot
+from foresift.functions.numeric import floor_div
+from foresift.operators.ordered import group_quantiles
+from foresift.operators.skew import HotKeys, find_hot_keys, salted_join
+from foresift.sources.workspace import materialize
+
+DAY = timedelta(days=1)
+UNITS = {"d": DAY, "h": timedelta(hours=1), "m": timedelta(minutes=1), "s": timedelta(seconds=1)}
+
+# Two measures that every history has, both in days: how long before the cutoff an event happened, and how long after
+# the previous event of the same window.
+AGE, GAP = "age", "gap"
+
+# What is kept of a measure per slot, as SQL over its values {x}. m2 to m4 are sums of powers of deviations.
+SLOT_PARTS = {
+    "count": "count({x})",
+    "total": "sum({x})",
+    "lowest": "min({x})",
+    "highest": "max({x})",
+    "m2": "var_pop({x}) * count({x})",
+    "m3": "coalesce(skewness({x}), 0) * pow(var_pop({x}), 1.5) * count({x})",
+    "m4": "coalesce(kurtosis({x}) + 3, 0) * pow(var_pop({x}), 2) * count({x})",
+    "kinds": "count(DISTINCT {x})",
+}
+
+# How the slots of a window merge into each statistic. {shift} is a slot's mean less the window's, and {varied} says
+# that a slot proves the window to hold three different values.
+_SHIFT = "try_divide({total}, {count}) - try_divide(sum({total}) OVER {point}, sum({count}) OVER {point}) AS {shift}"
+_VARIED = """{kinds} >= 3 OR ({lowest} > min({lowest}) OVER {point} AND {lowest} < max({highest}) OVER {point})
+    OR ({highest} > min({lowest}) OVER {point} AND {highest} < max({highest}) OVER {point}) AS {varied}"""
+_M2 = "sum({m2} + {count} * pow({shift}, 2))"
+_M3 = "sum({m3} + 3 * {shift} * {m2} + {count} * pow({shift}, 3))"
+_M4 = "sum({m4} + 4 * {shift} * {m3} + 6 * pow({shift}, 2) * {m2} + {count} * pow({shift}, 4))"
+STATISTICS = {
+    "sum": "sum({total})",
+    "min": "min({lowest})",
+    "max": "max({highest})",
+    "avg": "try_divide(sum({total}), sum({count}))",
+    "std": f"if(min({{lowest}}) = max({{highest}}), 0D, sqrt(try_divide({_M2}, sum({{count}}))))",
+    "skewness": f"if(bool_or({{varied}}), try_divide({_M3} * sqrt(sum({{count}})), pow({_M2}, 1.5)), NULL)",
+    "kurtosis": f"if(bool_or({{varied}}), try_divide({_M4} * sum({{count}}), pow({_M2}, 2)) - 3, NULL)",
+    "missing": "sum(_rows - {count})",
+    "latest": "max_by({highest}, if({count} IS NULL, NULL, _slot))",
+}
+# A slot has a single age and a single gap, so their medians are weighted medians over the window's slots.
+TIMING_STATISTICS = {**STATISTICS, "median": "percentile({lowest}, 0.5, coalesce({count}, 0))"}
+
+
+@dataclass(frozen=True)
+class Lookback:
+    """The times from ``start`` before a cutoff, included, to ``end`` before it, excluded."""
+
+    start: timedelta
+    end: timedelta = timedelta(0)
+    name: str | None = None
+
+    def __post_init__(self) -> None:
+        if not self.start > self.end >= timedelta(0):
+            raise ValueError(f"A lookback needs start > end >= 0, got {self.start} and {self.end}.")
+
+    @classmethod
+    def days(cls, start: int, end: int = 0) -> "Lookback":
+        """A lookback in whole days."""
+        return cls(start * DAY, end * DAY)
+
+    @property
+    def label(self) -> str:
+        """The suffix of its feature columns: its ``name``, or its start, such as ``30d``."""
+        symbol = next((symbol for symbol, unit in UNITS.items() if not self.start % unit), "s")
+        return self.name or f"{self.start // UNITS[symbol]}{symbol}"
+
+
+@dataclass(frozen=True)
+class History:
+    """The ``events`` of each key as they were known at the ``cutoff`` of each row of ``points``.
+
+    Cutoffs and event times are rounded down to ``step``. Null keys and null times match nothing. The feature methods
+    return one row per key and cutoff; :meth:`attach` joins such rows back to the points.
+    """
+
+    points: DataFrame
+    events: DataFrame
+    keys: Sequence[str]
+    cutoff: str
+    event_time: str
+    lookbacks: Sequence[Lookback]
+    step: timedelta = DAY
+    busy_keys: HotKeys | None = None
+
+    def __post_init__(self) -> None:
+        if not self.lookbacks or len({lookback.label for lookback in self.lookbacks}) < len(self.lookbacks):
+            raise ValueError("A history needs at least one lookback, and lookbacks with the same start need names.")
+        if any(lookback.start % self.step or lookback.end % self.step for lookback in self.lookbacks):
+            raise ValueError(f"Lookbacks must be whole multiples of the rounding step {self.step}.")
+
+    def narrowed(self) -> "History":
+        """The same history with only the events that some window can see, stored for use by several feature methods."""
+        opens, closes = F.col("_cutoff") - self._farthest, F.col("_cutoff") - self._nearest
+        opens_here = self._block(opens) == F.col("_block")
+        # A block is as long as the widest window, so the windows cover a head and a tail of it.
+        covered = self._blocks().groupBy(*self.keys, "_block").agg(
+            F.max(F.when(~opens_here, closes)).alias("_head"), F.min(F.when(opens_here, opens)).alias("_tail")
+        )
+        events = self._slotted().withColumn("_block", self._block(F.col("_slot")))
+        seen = salted_join(events, covered, [*self.keys, "_block"], hot=self._hot).where("_slot < _head OR _slot >= _tail")
+        return replace(self, events=materialize(seen.select(*map(quoted, self.events.columns))), busy_keys=self._hot)
+
+    def summaries(self, measures: Mapping[str, Sequence[str]]) -> DataFrame:
+        """The event count ``n_<window>`` and ``<measure>_<statistic>_<window>`` for the named ``STATISTICS``.
+
+        Measures are event columns, with null for missing values, or ``AGE`` and ``GAP``, which also have a ``median``.
+        ``std`` and the shape statistics are population forms, and the latter need three different values. ``latest``
+        is the greatest value of the window's last slot.
+        """
+        formulas = {
+            measure: {name: (TIMING_STATISTICS if measure in (AGE, GAP) else STATISTICS)[name] for name in names}
+            for measure, names in measures.items()
+        }
+        # Every part is declared here; Spark's column pruning leaves only those that a requested statistic uses.
+        stored = {
+            measure: {part: f"_{number}_{part}" for part in _parts_of(self.events, measure)}
+            for number, measure in enumerate(measures)
+            if measure not in (AGE, GAP)
+        }
+        slots = self.per_slot(
+            F.count("*").alias("_rows"),
+            *(
+                F.expr(f"{SLOT_PARTS[part].format(x=quoted(measure))} AS {name}")
+                for measure, parts in stored.items()
+                for part, name in parts.items()
+            ),
+        )
+        pairs = self._split_slots(slots) if GAP in measures else slots.withColumn("_first", F.lit(True))
+
+        point = f"(PARTITION BY {', '.join(map(quoted, self.point_columns))})"
+        masked, centred, aggregates = [], [], []
+        for index, lookback in enumerate(self.lookbacks):
+            inside = f"_first AND {self._inside(lookback, '_slot')}"
+            aggregates.append(f"sum(if({inside}, _rows, 0)) AS {quoted(f'n_{lookback.label}')}")
+            for number, (measure, statistics) in enumerate(formulas.items()):
+                if measure in stored:
+                    parts = {part: f"if({inside}, {name}, NULL)" for part, name in stored[measure].items()}
+                else:
+                    parts = self._timing_parts(measure, lookback)
+                names = {part: f"_{index}_{number}_{part}" for part in (*SLOT_PARTS, "shift", "varied")}
+                masked += [f"{sql} AS {names[part]}" for part, sql in parts.items()]
+                if "total" in parts:
+                    centred += [sql.format(point=point, **names) for sql in (_SHIFT, _VARIED)]
+                aggregates += [
+                    f"{formula.format(**names)} AS {quoted(f'{measure}_{statistic}_{lookback.label}')}"
+                    for statistic, formula in statistics.items()
+                ]
+        prepared = pairs.selectExpr("*", *masked).selectExpr("*", *centred)
+        return prepared.groupBy(*self.point_columns).agg(*map(F.expr, aggregates))
+
+    def medians(self, measures: Sequence[str]) -> DataFrame:
+        """``<measure>_median_<window>``: exact, interpolated, and spread over tasks when a window is very full."""
+        counts = self.value_counts({name: F.array(F.col(quoted(name)).cast("double")) for name in measures})
+        medians = group_quantiles(counts, [*self.point_columns, "window", "attribute"], "value", {"median": 0.5}, "n")
+        return self.widen(medians, dict.fromkeys(measures, ["median"]))
+
+    def value_counts(self, attributes: Mapping[str, Column], totals: Sequence[str] = ()) -> DataFrame:
+        """One row per key, cutoff, ``window`` label, ``attribute`` and non-null ``value``, with its count ``n``.
+
+        Each attribute is an array with an event's values. The columns in ``totals`` are summed per value as well.
+        """
+        values = F.concat(*(_tagged(name, values) for name, values in attributes.items()))
+        sums = [F.sum(quoted(name)).alias(name) for name in totals]
+        per_slot = (
+            self._slotted()
+            .select(*self.keys, "_slot", *map(quoted, totals), F.inline(values))
+            .where("_value IS NOT NULL")
+            .groupBy(*self.keys, "_slot", "_attribute", "_value")
+            .agg(F.count("*").alias("_n"), *sums)
+        )
+        windows = (F.when(F.expr(self._inside(lookback, "_slot")), lookback.label) for lookback in self.lookbacks)
+        return (
+            self._pairs(per_slot, self._hot)
+            .withColumn("_window", F.explode(F.array(*windows)))
+            .where("_window IS NOT NULL")
+            .groupBy(*self.point_columns, "_window", "_attribute", "_value")
+            .agg(F.sum("_n").alias("n"), *(F.sum(quoted(name)).alias(f"{name}_total") for name in totals))
+            .withColumnsRenamed({"_window": "window", "_attribute": "attribute", "_value": "value"})
+        )
+
+    def categories(self, attributes: Mapping[str, Column], totals: Sequence[str] = ()) -> DataFrame:
+        """Summarise :meth:`value_counts` per key, cutoff, ``window`` and ``attribute``.
+
+        Gives ``n_values``, ``n_unique``, ``most_frequent`` (the smallest among ties), the natural-log ``entropy``, and
+        JSON objects by value: ``value_counts`` and one ``<column>_totals`` per column in ``totals``.
+        """
+
+        def by_value(number: str) -> Column:
+            entries = F.collect_list(F.struct(F.col("value").cast("string"), F.col(quoted(number))))
+            return F.to_json(F.map_from_entries(F.sort_array(entries)))
+
+        return self.value_counts(attributes, totals).groupBy(*self.point_columns, "window", "attribute").agg(
+            F.sum("n").alias("n_values"),
+            F.count("*").alias("n_unique"),
+            F.expr("min(struct(-n AS rarity, value)).value AS most_frequent"),
+            F.expr("if(count(*) = 1, 0D, ln(sum(n)) - sum(n * ln(n)) / sum(n)) AS entropy"),
+            by_value("n").alias("value_counts"),
+            *(by_value(f"{name}_total").alias(f"{name}_totals") for name in totals),
+        )
+
+    def per_slot(self, *aggregates: Column) -> DataFrame:
+        """Aggregates per key and slot, repeated for each cutoff that sees the slot: the input for merging sketches."""
+        return self._pairs(self._slotted().groupBy(*self.keys, "_slot").agg(*aggregates), HotKeys.none())
+
+    def widen(self, features: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+        """Turn rows per ``window`` and ``attribute`` into ``<attribute>_<column>_<window>`` for the given columns."""
+        wanted = dict.fromkeys(name for names in columns.values() for name in names)
+        entry = F.struct(F.concat_ws("/", "window", "attribute"), F.struct(*map(quoted, wanted)))
+        gathered = features.groupBy(*self.point_columns).agg(F.map_from_entries(F.collect_list(entry)).alias("_all"))
+        return gathered.select(
+            *self.point_columns,
+            *(
+                F.col("_all")[f"{lookback.label}/{attribute}"][name].alias(f"{attribute}_{name}_{lookback.label}")
+                for lookback in self.lookbacks
+                for attribute, names in columns.items()
+                for name in names
+            ),
+        )
+
+    def attach(self, *features: DataFrame, zero: Iterable[str] = (), hot: HotKeys | None = None) -> DataFrame:
+        """The points with their features. Without events the counts and the ``zero`` columns are 0, the rest null."""
+        return self.attach_to(self.points, *features, zero=zero, hot=hot)
+
+    def attach_to(
+        self, rows: DataFrame, *features: DataFrame, zero: Iterable[str] = (), hot: HotKeys | None = None
+    ) -> DataFrame:
+        """Like :meth:`attach`, for ``rows`` that are the points with other columns already added."""
+        merged = reduce(lambda left, right: left.join(right, self.point_columns, "left"), features)
+        hot = hot or find_hot_keys(self.points, self.keys)[0]
+        slotted = rows.withColumn("_cutoff", time_slot(self.cutoff, self.step))
+        counts = {*zero, *(f"n_{lookback.label}" for lookback in self.lookbacks)}.intersection(merged.columns)
+        attached = salted_join(slotted, merged, self.point_columns, "left", hot).drop("_cutoff")
+        return attached.withColumns({name: F.coalesce(quoted(name), F.lit(0)) for name in counts})
+
+    @property
+    def point_columns(self) -> list[str]:
+        """The columns that identify a row of the feature methods."""
+        return [*self.keys, "_cutoff"]
+
+    @cached_property
+    def _hot(self) -> HotKeys:
+        return self.busy_keys or find_hot_keys(self.events, self.keys)[0]
+
+    @property
+    def _farthest(self) -> int:
+        return max(lookback.start for lookback in self.lookbacks) // self.step
+
+    @property
+    def _nearest(self) -> int:
+        return min(lookback.end for lookback in self.lookbacks) // self.step
+
+    def _block(self, slot: Column) -> Column:
+        return floor_div(slot, self._farthest - self._nearest)
+
+    def _inside(self, lookback: Lookback, slot: str) -> str:
+        return f"(_cutoff - {slot} > {lookback.end // self.step} AND _cutoff - {slot} <= {lookback.start // self.step})"
+
+    def _slotted(self) -> DataFrame:
+        known = self.events.dropna(subset=[*self.keys, self.event_time])
+        return known.withColumn("_slot", time_slot(self.event_time, self.step))
+
+    def _blocks(self) -> DataFrame:
+        """Each cutoff with the two time blocks that its windows touch, which makes the range join an equi-join."""
+        known = self.points.dropna(subset=[*self.keys, self.cutoff])
+        first = self._block(F.col("_cutoff") - self._farthest)
+        cutoffs = known.select(*self.keys, time_slot(self.cutoff, self.step).alias("_cutoff"))
+        return cutoffs.withColumn("_block", F.explode(F.array(first, first + 1)))
+
+    def _pairs(self, per_slot: DataFrame, hot: HotKeys) -> DataFrame:
+        blocked = per_slot.withColumn("_block", self._block(F.col("_slot")))
+        pairs = salted_join(blocked, self._blocks().distinct(), [*self.keys, "_block"], hot=hot)
+        return pairs.where((F.col("_cutoff") - F.col("_slot")).between(self._nearest + 1, self._farthest))
+
+    def _split_slots(self, pairs: DataFrame) -> DataFrame:
+        """One row for a slot's first event, whose gap reaches back to the previous slot, and one for all its others."""
+        previous = F.lag("_slot").over(Window.partitionBy(*self.point_columns).orderBy("_slot"))
+        halves = F.expr("explode(if(_rows > 1, array(true, false), array(true)))")
+        return pairs.withColumn("_previous", previous).withColumn("_first", halves)
+
+    def _timing_parts(self, measure: str, lookback: Lookback) -> dict[str, str]:
+        inside = self._inside(lookback, "_slot")
+        if measure == AGE:
+            present, slots, count = f"_first AND {inside}", "_cutoff - _slot", "_rows"
+        else:
+            present = f"{inside} AND (NOT _first OR {self._inside(lookback, '_previous')})"
+            slots, count = "if(_first, _slot - _previous, 0)", "if(_first, 1, _rows - 1)"
+        days = f"({slots}) * {self.step.total_seconds()}D / {DAY.total_seconds()}D"
+        parts = {"count": count, "total": f"{count} * {days}", "lowest": days, "highest": days, "kinds": "1"}
+        return {part: f"if({present}, {parts.get(part, '0D')}, NULL)" for part in SLOT_PARTS}
+
+
+def _parts_of(events: DataFrame, measure: str) -> Iterable[str]:
+    return SLOT_PARTS if isinstance(events.schema[measure].dataType, NumericType) else ("count", "lowest", "highest")
+
+
+def _tagged(attribute: str, values: Column) -> Column:
+    tagged = F.transform(values, lambda value: F.struct(F.lit(attribute).alias("_attribute"), value.alias("_value")))
+    return F.coalesce(tagged, F.array())
