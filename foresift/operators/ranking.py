@@ -31,8 +31,9 @@ def first_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Colum
 
 def one_row_per_key(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Any one row of each key, chosen by a hash of its content so that every run picks the same."""
-    content = F.to_json(F.struct("*"))
-    return first_per_group(frame.withColumn("_content", F.xxhash64(content)), keys, ["_content"]).drop("_content")
+    row = F.struct("*")
+    chosen = frame.groupBy(*keys).agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("_row"))
+    return chosen.select(*(name if name in keys else F.col("_row")[name].alias(name) for name in frame.columns))
 
 
 def commonest_values(frame: DataFrame, value: ColumnOrName, k: int, weight: ColumnOrName | None = None) -> list:

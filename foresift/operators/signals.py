@@ -72,9 +72,9 @@ def gramian_fields(signals: DataFrame, keep: Sequence[str], signal: str) -> Data
         _samples(signals, keep, signal)
         .selectExpr("*", "array_min(samples) AS low", "array_max(samples) AS high")
         .where("low < high")
-        .selectExpr(*keep, "transform(samples, x -> 2 * ((x - low) / (high - low)) - 1) AS cosines")
+        .selectExpr(*keep, "transform(samples, x -> 2 * try_divide(x - low, high - low) - 1) AS cosines")
         .selectExpr("*", "transform(cosines, c -> sqrt((1 - c) * (1 + c))) AS sines")
-        .selectExpr("*", "posexplode(cosines) AS (row_index, own)")
+        .selectExpr("*", "posexplode_outer(cosines) AS (row_index, own)")
         .selectExpr(
             *keep,
             "row_index",

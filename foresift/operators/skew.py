@@ -12,8 +12,11 @@ from pyspark.sql.types import AtomicType
 from foresift.functions import quoted
 
 MAX_HOT_KEYS = 256
-MIN_HOT_ROWS = 20_000
+# A key with fewer rows than this is never worth splitting, whatever its share.
+MIN_HOT_ROWS_SETTING, MIN_HOT_ROWS = "spark.foresift.hotKey.minRows", 20_000
 SKETCH_SIZE = 16 * MAX_HOT_KEYS
+# Spark's constraint inference is exponential in the columns of one expression, so only this many make up a salt.
+SALT_COLUMNS = 6
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -52,7 +55,8 @@ def find_hot_keys(frame: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
     candidates = [HotKeys(tuple((name, types[name]) for name in keys)) for keys in key_sets]
     sketches = [f"approx_top_k({keys.hash_sql}, {MAX_HOT_KEYS}, {SKETCH_SIZE})" for keys in candidates]
     rows, *frequent = frame.selectExpr("count(*)", *sketches).first()
-    limit = max(rows / (2 * shuffle_partitions(frame)), MIN_HOT_ROWS)
+    least = int(frame.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+    limit = max(rows / (2 * shuffle_partitions(frame)), least)
     return [
         HotKeys(keys.columns, tuple(key for key, count in items if count >= limit))
         for keys, items in zip(candidates, frequent)
@@ -87,7 +91,9 @@ def salted_join(
     if not hot.hashes:
         return join(facts, lookup, list(keys), how)
     salts = 4 * shuffle_partitions(facts)
-    content = F.xxhash64(*(quoted(field.name) for field in facts.schema if isinstance(field.dataType, AtomicType)))
+    others = [quoted(f.name) for f in facts.schema if isinstance(f.dataType, AtomicType) and f.name not in keys]
+    # The salt comes from the row, not from chance, so a task that is run again deals its rows the same way.
+    content = F.xxhash64(*keys, *others[:SALT_COLUMNS])
     dealt = facts.withColumn("_salt", F.when(hot.matches(), F.pmod(content, F.lit(salts))).otherwise(0).cast("int"))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot.matches(), salts - 1).otherwise(0))))
     return join(dealt, repeated, [*keys, "_salt"], how).drop("_salt")

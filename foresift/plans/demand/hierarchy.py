@@ -36,7 +36,7 @@ def node_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes = materialize(_weekly_nodes(spark, data_dir, *NODE, "path").groupBy(*NODE, "path").agg(by_week.alias("by_week")))
     root = nodes.where("depth = 0").select(F.sort_array(F.map_entries("by_week"), asc=False)).scalar()
     history = "map_values(map_zip_with(map_from_entries(root), by_week, (week, total, own) -> coalesce(own, 0D)))"
-    return nodes.withColumn("root", root).selectExpr(*NODE, "path", f"{history} AS history", "root.units AS totals")
+    return nodes.withColumn("root", root).selectExpr(*NODE, "path", f"{history} AS history", "root.value AS totals")
 
 
 def _base_forecast(weeks_ago: Column | int = 0) -> Column:

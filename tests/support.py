@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from decimal import Decimal
+from importlib.resources import files
 from pathlib import Path
 
 import duckdb
@@ -92,3 +93,20 @@ def area_under_curve(scores: Sequence[float], outcomes: Sequence[bool]) -> float
     """The area under the ROC curve, by ranks."""
     ranks, outcomes = pd.Series(np.asarray(scores)).rank().to_numpy(), np.asarray(outcomes, dtype=bool)
     return (ranks[outcomes].mean() - (outcomes.sum() + 1) / 2) / (~outcomes).sum()
+
+
+def read_rows(folder: str, table: str) -> list[dict]:
+    """A table as dicts, for tests that alter some rows."""
+    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+
+
+def duck_rows(folder: str, package: str, name: str) -> list[tuple]:
+    """The rows of the library's SQL file ``name``, for jobs whose result it states only in part."""
+    result = duck(folder, (files(package) / f"{name}.sql").read_text(encoding="utf-8"))
+    return list(zip(*(values.to_pylist() for values in result.columns)))
+
+
+def strict_days(texts: pd.Series, layout: str = "%Y-%m-%d") -> pd.Series:
+    """The days that are written exactly in ``layout``; NaT for the rest."""
+    days = pd.to_datetime(texts, format=layout, errors="coerce")
+    return days.where(days.dt.strftime(layout) == texts)
