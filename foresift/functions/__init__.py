@@ -1,5 +1,6 @@
 """Column expressions. Apart from ``distributions`` they run inside the JVM, with ANSI mode on or off."""
 
+from collections.abc import Callable
 from json import dumps
 
 from pyspark.sql import Column
@@ -18,6 +19,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with a costly value computed a single time. Spark repeats it for every conditional branch."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A list or dict as one literal of ``data_type``, without a call into the JVM for each entry."""
     return F.from_json(F.lit(dumps(value)), data_type)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foresift.functions import ColumnOrName
+from foresift.functions import ColumnOrName, column, once
 
 
 def strict_json(text: ColumnOrName) -> Column:
@@ -14,7 +14,7 @@ def strict_json(text: ColumnOrName) -> Column:
     """
     marker = F.xxhash64(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), marker.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(wrapped, "$[1]", "long") == marker, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return once(wrapped, lambda both: F.when(F.try_variant_get(both, "$[1]", "long") == marker, F.try_variant_get(both, "$[0]", "variant")))
 
 
 def json_field(text: ColumnOrName, path: str, data_type: str) -> Column:
@@ -24,5 +24,5 @@ def json_field(text: ColumnOrName, path: str, data_type: str) -> Column:
 
 def json_integer(value: ColumnOrName) -> Column:
     """A variant as a double if it was written as a JSON integer. Strings, fractions and the rest give null."""
-    written_whole = F.schema_of_variant(value).rlike(r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$")
-    return F.when(written_whole, F.try_variant_get(value, "$", "double"))
+    whole = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"
+    return once(column(value), lambda found: F.when(F.schema_of_variant(found).rlike(whole), F.try_variant_get(found, "$", "double")))

@@ -84,14 +84,13 @@ def weighted_mean(value: ColumnOrName, weight: ColumnOrName) -> Column:
 
 
 def floor_div(dividend: ColumnOrName, divisor: Column | int) -> Column:
-    """Exact division of whole numbers by a positive divisor, rounded down also below zero."""
-    dividend, divisor = column(dividend), F.lit(divisor)
-    return F.call_function("div", dividend - F.pmod(dividend, divisor), divisor)
+    """Division of whole numbers, rounded down also below zero. It is exact for dividends up to 2 ** 53."""
+    return F.floor(column(dividend) / divisor)
 
 
 def ceil_div(dividend: ColumnOrName, divisor: Column | int) -> Column:
-    """Exact division of whole numbers by a positive divisor, rounded up."""
-    return -floor_div(-column(dividend), divisor)
+    """Division of whole numbers, rounded up. It is exact for dividends up to 2 ** 53."""
+    return F.ceil(column(dividend) / divisor)
 
 
 def quantile_bin(lower_rows: ColumnOrName, rows: ColumnOrName, bins: Column | int) -> Column:

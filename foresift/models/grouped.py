@@ -31,7 +31,8 @@ def cross_products(
         F.struct(F.lit(0).alias("_any"), *keys).alias("key"),
         F.concat(F.array(F.lit(1.0)), column(vector).cast("array<double>")).alias("row"),
         (F.lit(1.0) if weight is None else column(weight).cast("double")).alias("weight"),
-    ).withColumn("label", F.to_json("key"))
+        F.xxhash64(F.lit(0), *(part for key in keys for part in (F.isnull(key), key))).alias("label"),
+    )
 
     def flush(totals: dict) -> pa.RecordBatch:
         group_keys, products = zip(*totals.values())
@@ -39,13 +40,13 @@ def cross_products(
         return pa.record_batch({"key": pa.concat_arrays(group_keys), "products": from_matrix(np.stack(products))})
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, list] = {}
+        totals: dict[int, list] = {}
         for batch in batches:
-            matrix, weights, labels = to_matrix(batch["row"]), to_numbers(batch["weight"]), batch["label"]
+            matrix, weights, labels = to_matrix(batch["row"]), to_numbers(batch["weight"]), to_numbers(batch["label"])
             usable = np.flatnonzero(np.isfinite(matrix).all(axis=1) & np.isfinite(weights))
-            for members in group_rows(to_numbers(labels.dictionary_encode().indices)[usable]):
+            for members in group_rows(labels[usable]):
                 at = usable[members]
-                label = labels[at[0]].as_py()
+                label = labels[at[0]]
                 if label not in totals:
                     totals[label] = [batch["key"].take(at[:1]), 0.0]
                 totals[label][1] += ((matrix[at].T * weights[at]) @ matrix[at]).ravel()

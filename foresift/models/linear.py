@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.functions import constant, quoted
-from foresift.functions.numeric import add_up, sigmoid
+from foresift.functions.numeric import add_up, or_zero, sigmoid
 from foresift.operators.ranking import top_k_per_group
 from foresift.sources.workspace import is_complete
 
@@ -66,8 +66,11 @@ class CategoryTerm:
 
     def encoded(self) -> Column:
         """The term's entries of the design matrix."""
-        value = F.col(quoted(self.feature)).cast("string")
-        return F.transform(constant(self.levels, "array<string>"), lambda level: level.eqNullSafe(value).cast("double"))
+        size = len(self.levels)
+        place = F.array_position(constant(self.levels, "array<string>"), F.col(quoted(self.feature)).cast("string"))
+        # A window onto zeros with a single 1 among them, shifted so that the 1 falls on the level or outside.
+        ruler = constant([0.0] * size + [1.0] + [0.0] * size, "array<double>")
+        return F.slice(ruler, (size + 2 - or_zero(place)).cast("int"), size)
 
     def effect(self) -> Column:
         """How far the term moves the linear predictor from that of an average row."""

@@ -63,6 +63,7 @@ class VectorIndex:
         demand = visits.select(F.explode("lists").alias("list")).groupBy("list").agg(F.count("*").alias("visitors"))
         supply = candidates.groupBy("list").agg(F.count("*").alias("members"))
         cuts = (F.ceil(F.col(side) / shard_vectors).alias(side) for side in ("visitors", "members"))
+        # One row per list, of which there are at most MAX_LISTS.
         shards = F.broadcast(demand.join(supply, "list").select("list", *cuts))
 
         def sharded(side: DataFrame, own: str, other: str):

@@ -77,6 +77,17 @@ def row_checks(frame: DataFrame, identifiers: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def special_character_counts(frame: DataFrame) -> DataFrame:
+    """Per text column and special ``character``, the rows that hold it, its ``occurrences``, and the smallest ``example``."""
+    texts = stack_columns(frame, columns_of_type(frame, StringType), "string")
+    found = texts.withColumn("found", F.regexp_extract_all("value", F.lit(SPECIAL_PATTERN), 0))
+    return found.withColumn("character", F.explode(F.array_distinct("found"))).groupBy("column_name", "character").agg(
+        F.count("*").alias("n_rows"),
+        F.expr("sum(size(found) - size(array_remove(found, character))) AS occurrences"),
+        F.min("value").alias("example"),
+    )
+
+
 def schema_findings(frame: DataFrame) -> DataFrame:
     """Column names with stray spaces or special characters, each with a clean name, and timestamps without a zone."""
     findings = []

@@ -278,4 +278,7 @@ def _category_features(
     if switches.token_counts:
         attributes |= {f"{name}_token": tokens(quoted(name)) for name in texts}
         columns |= {f"{name}_token": ["value_counts"] for name in texts}
-    return [history.widen(history.categories(attributes, totals), columns)] if attributes else []
+    if not attributes:
+        return []
+    needs_objects = totals or any("value_counts" in names for names in columns.values())
+    return [history.widen(history.categories(attributes, totals) if needs_objects else history.variety(attributes), columns)]

@@ -8,6 +8,7 @@ no bound on the number of leaves.
 import logging
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -57,18 +58,22 @@ def _upward(nodes: DataFrame, leaves: DataFrame, depth: int, width: int) -> Data
     """For every inner node, the ``excess`` of its own ``vector`` over the best estimate from below, and its variance."""
     below, levels = leaves, []
     for level in reversed(range(depth)):
-        children = below.groupBy("method", _parent_id().alias("node_id")).agg(
-            vector_total("vector", width).alias("children"), F.sum("variance").alias("children_variance")
+        children = below.selectExpr("method", f"slice(path, 1, {level + 1}) AS path", "vector AS children", "variance AS children_variance")
+        own = nodes.where(F.col("depth") == level).select("method", "path", "vector", "variance")
+        families = own.unionByName(children, allowMissingColumns=True).groupBy("method", "path").agg(
+            *(vector_total(name, width).alias(name) for name in ("vector", "children")),
+            *(F.sum(name).alias(name) for name in ("variance", "children_variance")),
         )
-        inner = nodes.where(F.col("depth") == level).join(children, ["method", "node_id"]).selectExpr(
+        inner = families.selectExpr(
             "*",
+            f"{level} AS depth",
+            f"path[{level}] AS node_id",
             "zip_with(vector, children, (own, sum) -> own - sum) AS excess",
             "variance + children_variance AS excess_variance",
         )
         levels.append(inner.select("method", *NODE, "path", "variance", "excess", "excess_variance"))
         below = inner.selectExpr(
             "method",
-            "depth",
             "path",
             "zip_with(children, excess, (sum, more) -> sum + more * children_variance / excess_variance) AS vector",
             "variance * children_variance / excess_variance AS variance",
@@ -156,24 +161,26 @@ def minimum_trace_leaves(
     weighted = materialize(melt(sized, [*NODE, "path"], "method", {name: models[name] for name in methods}))
     hot, width = _large_families(nodes), periods + 1
     leaves = weighted.where(F.col("depth") == depth).withColumn("pinned", F.lit(False))
-    passes = 0
-    while True:
-        passes += 1
+    finished = []
+    for passes in count(1):
         free = leaves.selectExpr(
             "method",
-            "depth",
             "path",
             f"if(pinned, array_repeat(0D, {width}), vector) AS vector",
             "if(pinned, 0D, variance) AS variance",
         )
-        inner = _upward(weighted, free, depth, width)
+        inner = _upward(weighted.where(F.col("method").isin(*methods)), free, depth, width)
         solved = materialize(_downward(inner, leaves, depth, _without_shared_errors(inner, leaves, width), hot))
         stays_pinned = F.col("pinned") & (F.col("value") < 1e-9 if passes < MAX_RELEASE_PASSES else F.lit(True))
         pinned = stays_pinned | (F.col("value") < -1e-9)
-        if solved.where(pinned != F.col("pinned")).isEmpty():
-            logger.info("Reconciled in %d passes, with a shrinkage of %.3f", passes, shrinkage)
-            return solved.selectExpr("method", *NODE, "path", "if(pinned, 0D, greatest(value, 0D)) AS value")
-        leaves = solved.withColumn("pinned", pinned).drop("value")
+        methods = solved.where(pinned != F.col("pinned")).agg(F.collect_set("method")).first()[0]
+        finished.append(solved.where(~F.col("method").isin(methods)))
+        if not methods:
+            break
+        leaves = solved.where(F.col("method").isin(methods)).withColumn("pinned", pinned).drop("value")
+    logger.info("Reconciled in %d passes, with a shrinkage of %.3f", passes, shrinkage)
+    solutions = reduce(DataFrame.unionByName, finished)
+    return solutions.selectExpr("method", *NODE, "path", "if(pinned, 0D, greatest(value, 0D)) AS value")
 
 
 def check_coherence(nodes: DataFrame, forecasts: Sequence[str], tolerance: float = 1e-6) -> None:

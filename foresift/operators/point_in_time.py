@@ -12,13 +12,16 @@ from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DateType, NumericType
 
 from foresift.functions import quoted
+from foresift.functions.arrays import interpolate
 from foresift.functions.dates import time_slot
 from foresift.functions.numeric import floor_div
-from foresift.operators.ordered import group_quantiles
+from foresift.operators.ordered import value_at, value_distribution
+from foresift.operators.reshape import melt
 from foresift.operators.skew import HotKeys, find_hot_keys, salted_join
+from foresift.sources.tables import spread
 from foresift.sources.workspace import materialize
 
 DAY = timedelta(days=1)
@@ -62,6 +65,21 @@ STATISTICS = {
 # A slot has a single age and a single gap, so their medians are weighted medians over the window's slots.
 TIMING_STATISTICS = {**STATISTICS, "median": "percentile({lowest}, 0.5, coalesce({count}, 0))"}
 
+# Histogram buckets that keep the order of any doubles, eight to each doubling.
+_BUCKET = "coalesce(signum(value) * (rint(8 * log2(abs(value))) + 9000), 0D)"
+# A middle value whose {rank} falls in a bucket: either the bucket's extremes give it, or the rank is still to be found.
+_MIDDLE = (
+    "CASE WHEN {rank} = 1 THEN least WHEN {rank} = n OR ({rank} BETWEEN 1 AND n AND least = most) THEN most END AS {side}",
+    "if({rank} > 1 AND {rank} < n AND least < most, {rank}, NULL) AS {side}_rank",
+)
+# What is kept of values and their counts n, and the statistics that follow from it.
+_TALLY = ("sum(n) AS n_values", "count(*) AS n_unique", "sum(n * ln(n)) AS spread", "min(struct(-n, value)) AS top")
+_FROM_TALLY = (
+    "* EXCEPT (top, spread)",
+    "top.value AS most_frequent",
+    "if(n_unique = 1, 0D, ln(n_values) - spread / n_values) AS entropy",
+)
+
 
 @dataclass(frozen=True)
 class Lookback:
@@ -120,7 +138,8 @@ class History:
         )
         events = self._slotted().withColumn("_block", self._block(F.col("_slot")))
         seen = salted_join(events, covered, [*self.keys, "_block"], hot=self._hot).where("_slot < _head OR _slot >= _tail")
-        return replace(self, events=materialize(seen.select(*map(quoted, self.events.columns))), busy_keys=self._hot)
+        stored = materialize(seen.select(*map(quoted, self.events.columns)))
+        return replace(self, events=spread(stored), busy_keys=self._hot)
 
     def summaries(self, measures: Mapping[str, Sequence[str]]) -> DataFrame:
         """The event count ``n_<window>`` and ``<measure>_<statistic>_<window>`` for the named ``STATISTICS``.
@@ -171,54 +190,85 @@ class History:
         return prepared.groupBy(*self.point_columns).agg(*map(F.expr, aggregates))
 
     def medians(self, measures: Sequence[str]) -> DataFrame:
-        """``<measure>_median_<window>``: exact, interpolated, and spread over tasks when a window is very full."""
-        counts = self.value_counts({name: F.array(F.col(quoted(name)).cast("double")) for name in measures})
-        medians = group_quantiles(counts, [*self.point_columns, "window", "attribute"], "value", {"median": 0.5}, "n")
+        """``<measure>_median_<window>``, exact and interpolated.
+
+        A coarse histogram of each window shows in which bucket its two middle values lie, and mostly what they are.
+        Only where it doesn't are that bucket's values fetched and ranked, spread over tasks.
+        """
+        numbers = self._values({name: F.array(F.col(quoted(name)).cast("double")) for name in measures})
+        numbers, cell = numbers.withColumn("_bucket", F.expr(_BUCKET)), [*self.point_columns, "window", "attribute"]
+        slots = numbers.groupBy(*self.keys, "_slot", "attribute", "_bucket").agg(
+            F.count("*").alias("n"), F.min("value").alias("least"), F.max("value").alias("most")
+        )
+        buckets = self._windows(slots).groupBy(*cell, "_bucket")
+        histogram = buckets.agg(F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most"))
+        rising = Window.partitionBy(*cell).orderBy("_bucket")
+        total = F.sum("n").over(rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        middle = (total + 1) / 2 - (F.sum("n").over(rising) - F.col("n"))
+        sides = {"lower": "floor(middle)", "upper": "ceil(middle)"}
+        located = materialize(
+            histogram.withColumn("middle", middle)
+            .where("middle > 0 AND middle < n + 1")
+            .selectExpr(*cell, "_bucket", *(sql.format(side=side, rank=rank) for side, rank in sides.items() for sql in _MIDDLE))
+        )
+
+        request = [*cell, "_bucket", "lower_rank", "upper_rank"]
+        requests = self._with_blocks(located.where("coalesce(lower_rank, upper_rank) IS NOT NULL").select(request))
+        candidates = numbers.withColumn("_block", self._block(F.col("_slot")))
+        fetched = salted_join(candidates, requests, [*self.keys, "_block", "attribute", "_bucket"], hot=self._hot)
+        ranked = value_distribution(fetched.where(F.array_contains(self._labels(), F.col("window"))), request, "value")
+        found = ranked.groupBy(*cell).agg(*(value_at(F.col(f"{side}_rank")).alias(side) for side in sides))
+        both = located.select(found.columns).unionByName(found).groupBy(*cell)
+        medians = both.agg(interpolate(F.max("lower"), F.max("upper"), F.lit(0.5)).alias("median"))
         return self.widen(medians, dict.fromkeys(measures, ["median"]))
 
-    def value_counts(self, attributes: Mapping[str, Column], totals: Sequence[str] = ()) -> DataFrame:
-        """One row per key, cutoff, ``window`` label, ``attribute`` and non-null ``value``, with its count ``n``.
+    def variety(self, attributes: Mapping[str, Column]) -> DataFrame:
+        """Per key, cutoff, ``window`` label and ``attribute``: ``n_values``, ``n_unique``, ``most_frequent`` (the smallest
+        among ties) and the natural-log ``entropy``. Each attribute is an array of an event's values; nulls are skipped.
 
-        Each attribute is an array with an event's values. The columns in ``totals`` are summed per value as well.
+        As the cutoff moves on, a value's count changes only when one of its events enters or leaves the window. Values
+        are summarised by the stretch between such changes, and only those summaries are repeated for each cutoff.
         """
-        values = F.concat(*(_tagged(name, values) for name, values in attributes.items()))
-        sums = [F.sum(quoted(name)).alias(name) for name in totals]
-        per_slot = (
-            self._slotted()
-            .select(*self.keys, "_slot", *map(quoted, totals), F.inline(values))
-            .where("_value IS NOT NULL")
-            .groupBy(*self.keys, "_slot", "_attribute", "_value")
-            .agg(F.count("*").alias("_n"), *sums)
-        )
-        windows = (F.when(F.expr(self._inside(lookback, "_slot")), lookback.label) for lookback in self.lookbacks)
-        return (
-            self._pairs(per_slot, self._hot)
-            .withColumn("_window", F.explode(F.array(*windows)))
-            .where("_window IS NOT NULL")
-            .groupBy(*self.point_columns, "_window", "_attribute", "_value")
-            .agg(F.sum("_n").alias("n"), *(F.sum(quoted(name)).alias(f"{name}_total") for name in totals))
-            .withColumnsRenamed({"_window": "window", "_attribute": "attribute", "_value": "value"})
+        changes = [
+            f"struct({index} AS lookback, _slot + {edge // self.step + 1} AS since, {change} AS change)"
+            for index, lookback in enumerate(self.lookbacks)
+            for edge, change in ((lookback.end, 1), (lookback.start, -1))
+        ]
+        series = [*self.keys, "lookback", "attribute"]
+        in_time = Window.partitionBy(*series, "value").orderBy("since")
+        stretches = (
+            self._values(attributes)
+            .selectExpr("*", f"inline(array({', '.join(changes)}))")
+            .groupBy(*series, "value", "since")
+            .agg(F.sum("change").alias("change"))
+            .withColumns({"n": F.sum("change").over(in_time), "until": F.lead("since").over(in_time)})
+            .where("n > 0")
+            .groupBy(*series, "since", "until")
+            .agg(*map(F.expr, _TALLY))
+            .withColumn("_slot", F.col("since") - self._nearest - 1)
         )
+        window = F.lit([lookback.label for lookback in self.lookbacks])[F.col("lookback")].alias("window")
+        seen = self._pairs(stretches, self._hot).where("_cutoff < until").groupBy(*self.point_columns, window, "attribute")
+        tallies = seen.agg(*(F.sum(name).alias(name) for name in ("n_values", "n_unique", "spread")), F.min("top").alias("top"))
+        return tallies.selectExpr(*_FROM_TALLY)
 
     def categories(self, attributes: Mapping[str, Column], totals: Sequence[str] = ()) -> DataFrame:
-        """Summarise :meth:`value_counts` per key, cutoff, ``window`` and ``attribute``.
-
-        Gives ``n_values``, ``n_unique``, ``most_frequent`` (the smallest among ties), the natural-log ``entropy``, and
-        JSON objects by value: ``value_counts`` and one ``<column>_totals`` per column in ``totals``.
+        """What :meth:`variety` gives, and JSON objects by value: ``value_counts`` and, for the columns in ``totals``,
+        their sums as ``<column>_totals``. The work grows with the size of these objects.
         """
 
         def by_value(number: str) -> Column:
-            entries = F.collect_list(F.struct(F.col("value").cast("string"), F.col(quoted(number))))
+            entries = F.collect_list(F.struct(F.col("value").cast("string"), number))
             return F.to_json(F.map_from_entries(F.sort_array(entries)))
 
-        return self.value_counts(attributes, totals).groupBy(*self.point_columns, "window", "attribute").agg(
-            F.sum("n").alias("n_values"),
-            F.count("*").alias("n_unique"),
-            F.expr("min(struct(-n AS rarity, value)).value AS most_frequent"),
-            F.expr("if(count(*) = 1, 0D, ln(sum(n)) - sum(n * ln(n)) / sum(n)) AS entropy"),
-            by_value("n").alias("value_counts"),
-            *(by_value(f"{name}_total").alias(f"{name}_totals") for name in totals),
-        )
+        summed = {f"_total_{at}": name for at, name in enumerate(totals)}
+        sums, cell = [F.sum(name).alias(name) for name in summed], [*self.point_columns, "window", "attribute"]
+        values = self._values(attributes, {alias: F.col(quoted(name)) for alias, name in summed.items()})
+        slots = values.groupBy(*self.keys, "_slot", "attribute", "value").agg(F.count("*").alias("n"), *sums)
+        counts = self._windows(slots).groupBy(*cell, "value").agg(F.sum("n").alias("n"), *sums)
+        objects = {"value_counts": "n"} | {f"{name}_totals": alias for alias, name in summed.items()}
+        tallies = counts.groupBy(*cell).agg(*map(F.expr, _TALLY), *(by_value(of).alias(name) for name, of in objects.items()))
+        return tallies.selectExpr(*_FROM_TALLY)
 
     def per_slot(self, *aggregates: Column) -> DataFrame:
         """Aggregates per key and slot, repeated for each cutoff that sees the slot: the input for merging sketches."""
@@ -249,7 +299,7 @@ class History:
         """Like :meth:`attach`, for ``rows`` that are the points with other columns already added."""
         merged = reduce(lambda left, right: left.join(right, self.point_columns, "left"), features)
         hot = hot or find_hot_keys(self.points, self.keys)[0]
-        slotted = rows.withColumn("_cutoff", time_slot(self.cutoff, self.step))
+        slotted = rows.withColumn("_cutoff", self._slot_of(rows, self.cutoff))
         counts = {*zero, *(f"n_{lookback.label}" for lookback in self.lookbacks)}.intersection(merged.columns)
         attached = salted_join(slotted, merged, self.point_columns, "left", hot).drop("_cutoff")
         return attached.withColumns({name: F.coalesce(quoted(name), F.lit(0)) for name in counts})
@@ -277,17 +327,34 @@ class History:
     def _inside(self, lookback: Lookback, slot: str) -> str:
         return f"(_cutoff - {slot} > {lookback.end // self.step} AND _cutoff - {slot} <= {lookback.start // self.step})"
 
+    def _slot_of(self, frame: DataFrame, time: str) -> Column:
+        is_daily = self.step == DAY and isinstance(frame.schema[time].dataType, DateType)
+        return F.unix_date(time).cast("long") if is_daily else time_slot(time, self.step)
+
     def _slotted(self) -> DataFrame:
         known = self.events.dropna(subset=[*self.keys, self.event_time])
-        return known.withColumn("_slot", time_slot(self.event_time, self.step))
+        return known.withColumn("_slot", self._slot_of(known, self.event_time))
+
+    def _values(self, attributes: Mapping[str, Column], carried: Mapping[str, Column] | None = None) -> DataFrame:
+        lists = {name: {"value": values, **(carried or {})} for name, values in attributes.items()}
+        tagged = melt(self._slotted(), [*self.keys, "_slot"], "attribute", lists)
+        return tagged.withColumn("value", F.explode("value")).where("value IS NOT NULL")
 
     def _blocks(self) -> DataFrame:
-        """Each cutoff with the two time blocks that its windows touch, which makes the range join an equi-join."""
         known = self.points.dropna(subset=[*self.keys, self.cutoff])
+        return self._with_blocks(known.select(*self.keys, self._slot_of(known, self.cutoff).alias("_cutoff")))
+
+    def _with_blocks(self, cutoffs: DataFrame) -> DataFrame:
+        """Each cutoff with the two time blocks that its windows touch, which makes the range join an equi-join."""
         first = self._block(F.col("_cutoff") - self._farthest)
-        cutoffs = known.select(*self.keys, time_slot(self.cutoff, self.step).alias("_cutoff"))
         return cutoffs.withColumn("_block", F.explode(F.array(first, first + 1)))
 
+    def _labels(self) -> Column:
+        return F.array(*(F.when(F.expr(self._inside(lookback, "_slot")), lookback.label) for lookback in self.lookbacks))
+
+    def _windows(self, per_slot: DataFrame) -> DataFrame:
+        return self._pairs(per_slot, self._hot).withColumn("window", F.explode(self._labels())).where("window IS NOT NULL")
+
     def _pairs(self, per_slot: DataFrame, hot: HotKeys) -> DataFrame:
         blocked = per_slot.withColumn("_block", self._block(F.col("_slot")))
         pairs = salted_join(blocked, self._blocks().distinct(), [*self.keys, "_block"], hot=hot)
@@ -313,8 +380,3 @@ class History:
 
 def _parts_of(events: DataFrame, measure: str) -> Iterable[str]:
     return SLOT_PARTS if isinstance(events.schema[measure].dataType, NumericType) else ("count", "lowest", "highest")
-
-
-def _tagged(attribute: str, values: Column) -> Column:
-    tagged = F.transform(values, lambda value: F.struct(F.lit(attribute).alias("_attribute"), value.alias("_value")))
-    return F.coalesce(tagged, F.array())

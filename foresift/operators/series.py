@@ -4,11 +4,9 @@ A series has one row per period, so the calendar bounds its length and a window
 events to periods first, which Spark does before the shuffle.
 """
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,7 +14,7 @@ from pyspark.sql import functions as F
 from foresift.functions import ColumnOrName, column
 from foresift.functions.dates import month_number, month_start, round_down
 from foresift.functions.numeric import finite, floor_div, growth_pct, nan_to_null, or_zero
-from foresift.operators.skew import with_group_aggregates
+from foresift.operators.skew import shuffle_partitions, with_group_aggregates
 
 # For each unit, how a day becomes a period number and how that becomes the period's first day. Weeks start on Monday.
 PERIODS = {
@@ -34,6 +32,14 @@ def series_window(keys: Sequence[str], time: ColumnOrName) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(time)
 
 
+def by_series(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each series together ahead of work that multiplies its rows.
+
+    This is the shuffle that a window needs anyway, but Spark won't merge its partitions for looking small.
+    """
+    return frame.repartition(shuffle_partitions(frame), *keys)
+
+
 def fill_periods(frame: DataFrame, keys: Sequence[str], period: str, until: Column | None = None) -> DataFrame:
     """Add a row of nulls for each period number that a series skips.
 
@@ -124,13 +130,22 @@ class CarryOver:
         if not (0 <= self.peak < self.length and 0 < self.decay < 1):
             raise ValueError(f"A carry-over needs 0 <= peak < length and 0 < decay < 1, got {self}.")
 
+    @property
+    def weights(self) -> list[float]:
+        """The weight of each period, from the current one back."""
+        return [self.decay ** ((lag - self.peak) ** 2) for lag in range(self.length)]
+
     def adstock(self, recent: str, floor: float | None = None) -> Column:
         """The weighted mean of a :func:`recent_values` column; 0 where it is below ``floor``."""
-        weights = [self.decay ** ((lag - self.peak) ** 2) for lag in range(self.length)]
-        total = " + ".join(f"{weight!r}D * {recent}[{lag}]" for lag, weight in enumerate(weights))
-        # Adding the weights in the same order as the terms keeps a steady spend of 1 at exactly 1.
-        mean = f"({total}) / {reduce(operator.add, weights)!r}D"
-        return F.expr(mean if floor is None else f"if({mean} < {floor!r}, 0D, {mean})")
+        return adstock(recent, [f"{weight!r}D" for weight in self.weights], floor)
+
+
+def adstock(recent: str, weights: Sequence[str], floor: float | None = None) -> Column:
+    """Like :meth:`CarryOver.adstock`, with the weights given as SQL so that they can differ from row to row."""
+    total = " + ".join(f"{weight} * {recent}[{lag}]" for lag, weight in enumerate(weights))
+    # Adding the weights in the same order as the terms keeps a steady spend of 1 at exactly 1.
+    mean = f"({total}) / ({' + '.join(weights)})"
+    return F.expr(mean if floor is None else f"if({mean} < {floor!r}, 0D, {mean})")
 
 
 def growth_metrics(monthly: DataFrame, keys: Sequence[str], month: str, value: str) -> DataFrame:

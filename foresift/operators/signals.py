@@ -1,13 +1,17 @@
 """Features of short signals that are held in array cells. Every row stands alone, so nothing is shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foresift.functions.arrays import array_sum, entries_finite, longest_run, sorted_quantile
+from foresift.operators.batches import from_matrix, group_rows, to_matrix, to_numbers
 
 Z_95 = 1.959964
+FIELD_CELLS = 1_000_000
 
 
 def _samples(signals: DataFrame, keep: Sequence[str], signal: str) -> DataFrame:
@@ -62,22 +66,25 @@ def describe_signals(signals: DataFrame, keep: Sequence[str], signal: str) -> Da
     )
 
 
+def _summation_fields(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for members in group_rows(to_numbers(batch["samples"].value_lengths())):
+        length = len(batch["samples"][members[0]])
+        for part in np.array_split(members, min(len(members), -(-len(members) * length**2 // FIELD_CELLS))):
+            samples = to_matrix(batch["samples"].take(part))
+            cosines = 2 * ((samples - samples.min(axis=1, keepdims=True)) / np.ptp(samples, axis=1, keepdims=True)) - 1
+            sines = np.sqrt((1 - cosines) * (1 + cosines))
+            fields = (cosines[:, :, None] * cosines[:, None] - sines[:, :, None] * sines[:, None]).clip(-1, 1)
+            rows = batch.drop_columns(["samples"]).take(np.repeat(part, length))
+            rows = rows.append_column("row_index", pa.array(np.tile(np.arange(length, dtype=np.int32), len(part))))
+            yield rows.append_column("field_row", from_matrix(fields.reshape(-1, length)))
+
+
 def gramian_fields(signals: DataFrame, keep: Sequence[str], signal: str) -> DataFrame:
     """The Gramian angular summation field of each finite, non-constant signal, as one ``field_row`` per ``row_index``.
 
-    The field turns a signal into an image that vision models can read. With samples scaled to cosines ``c`` and their
-    sines ``s``, the cosine of a sum of angles is ``c * c' - s * s'``, so no trigonometry is needed per entry.
+    The field turns a signal into an image that vision models can read: samples are scaled to cosines, and each entry is
+    the cosine of the sum of two angles. That is two outer products, which numpy does far faster than array functions.
     """
-    return (
-        _samples(signals, keep, signal)
-        .selectExpr("*", "array_min(samples) AS low", "array_max(samples) AS high")
-        .where("low < high")
-        .selectExpr(*keep, "transform(samples, x -> 2 * try_divide(x - low, high - low) - 1) AS cosines")
-        .selectExpr("*", "transform(cosines, c -> sqrt((1 - c) * (1 + c))) AS sines")
-        .selectExpr("*", "posexplode_outer(cosines) AS (row_index, own)")
-        .selectExpr(
-            *keep,
-            "row_index",
-            "zip_with(cosines, sines, (c, s) -> greatest(least(own * c - sines[row_index] * s, 1D), -1D)) AS field_row",
-        )
-    )
+    varying = _samples(signals, keep, signal).where("array_min(samples) < array_max(samples)")
+    schema = varying.selectExpr(*keep, "0 AS row_index", "samples AS field_row").schema.toNullable()
+    return varying.mapInArrow(lambda batches: (rows for batch in batches for rows in _summation_fields(batch)), schema)

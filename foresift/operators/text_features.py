@@ -1,15 +1,17 @@
 """Features from text: character n-gram weights, words that tell classes apart, and sentence scores per text."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foresift.functions import once
 from foresift.functions.arrays import array_sum
+from foresift.functions.numeric import or_zero
 from foresift.functions.text import WHITE_SPACE, count_listed, ngrams, sentences, tokens, words
 from foresift.operators.ranking import top_k_per_group
 from foresift.operators.reshape import melt
-from foresift.operators.skew import salted_join
+from foresift.operators.skew import salted_join, shuffle_partitions
 from foresift.sources.workspace import materialize
 
 SentenceScorer = Callable[[Column], Column]
@@ -19,10 +21,12 @@ def character_tfidf(texts: DataFrame, key: str, text: str, longest: int, min_doc
     """Per text and ``ngram`` of up to ``longest`` characters, its ``df`` and its smoothed, unit-length TF-IDF ``weight``."""
     known = texts.dropna(subset=[text])
     characters = F.split(F.regexp_replace(F.lower(text), WHITE_SPACE + "{2,}", " "), "")
+    # Shuffling the texts by key lets their n-grams, which are many times more, be counted where they arise.
     counts = materialize(
         known.where(F.col(text) != "")
+        .repartition(shuffle_partitions(texts), key)
         .select(key, characters.alias("characters"))
-        .select(key, F.explode(ngrams("characters", longest, "")).alias("ngram"))
+        .select(key, F.explode_outer(ngrams("characters", longest, "")).alias("ngram"))
         .groupBy(key, "ngram")
         .agg(F.count("*").alias("tf"))
     )
@@ -48,19 +52,17 @@ def distinguishing_ngrams(texts: DataFrame, text: str, is_good: Column, top: int
     return ranked.select("side", "ngram_rank", "ngram", "n_good", "n_bad", F.log(F.col("ratio") * balance).alias("log_ratio"))
 
 
-def lexicon_scorer(positive: Iterable[str], negative: Iterable[str]) -> SentenceScorer:
+def lexicon_scorer(positive: Sequence[str], negative: Sequence[str]) -> SentenceScorer:
     """A scorer whose ``magnitude`` counts a sentence's listed words and whose ``score``, from -1 to 1, is their balance."""
 
-    def score(sentence: Column) -> Column:
-        found = words(sentence)
-        counts = F.array(F.struct(count_listed(found, positive).alias("up"), count_listed(found, negative).alias("down")))
-        return F.transform(counts, lambda n: _balance(n["up"], n["down"]))[0]
+    def tally(found: Column) -> Column:
+        return F.struct(count_listed(found, positive).alias("up"), count_listed(found, negative).alias("down"))
 
-    return score
+    def balance(counts: Column) -> Column:
+        magnitude = counts["up"] + counts["down"]
+        return F.struct(or_zero(F.try_divide(counts["up"] - counts["down"], magnitude)).alias("score"), magnitude.alias("magnitude"))
 
-
-def _balance(up: Column, down: Column) -> Column:
-    return F.struct(F.coalesce(F.try_divide(up - down, up + down), F.lit(0.0)).alias("score"), (up + down).alias("magnitude"))
+    return lambda sentence: once(once(words(sentence), tally), balance)
 
 
 def sentence_rollup(texts: DataFrame, keep: Sequence[str], text: str, scorer: SentenceScorer) -> DataFrame:

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.catalog import job
+from foresift.functions.arrays import top_labels
 from foresift.functions.dates import parse_day
+from foresift.functions.numeric import scale_to_total
 from foresift.models.linear import fit_linear_model
 from foresift.operators.point_in_time import History, Lookback
 from foresift.operators.ranking import commonest_values, fold_rare
 from foresift.operators.reshape import with_margins
+from foresift.operators.series import scale_by_group_maximum
 from foresift.operators.skew import find_hot_keys, with_group_aggregates
 from foresift.sources.tables import read_table, save_table
 from foresift.sources.workspace import job_folder, materialize
@@ -24,6 +27,7 @@ PANELS = {
     "dest": (["destination_airport"], (3, 10)),
     "hub": (["origin_airport", "carrier_code"], (14,)),
 }
+CAUSES = ("carrier", "weather", "airspace", "security", "aircraft")
 MODEL_PANELS = {name: PANELS[name] for name in ("carrier", "origin")}
 FEATURES = {"n": "n", "avg": "delay_minutes_avg", "max": "delay_minutes_max", "rate": "delayed_avg"}
 
@@ -105,3 +109,17 @@ def flight_delay_crosstab(spark: SparkSession, data_dir: str, named_origins: int
     )
     shares = with_group_aggregates(table, ["grain", "origin"], from_origin=F.sum("n_flights"))
     return shares.select(*table.columns, F.expr("100 * n_flights / from_origin AS origin_pct"))
+
+
+@job
+def delay_cause_breakdown(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
+    """Share out each late flight's delay among its reported causes, name the main ones, and relate it to the carrier's worst."""
+    reported = {cause: F.greatest(f"delay_{cause}", F.lit(0.0)) for cause in CAUSES}
+    flights = read_table(spark, data_dir, "flights").where("delay_30 AND delay_minutes > 0")
+    late = materialize(flights.select("flight_id", "carrier_code", "delay_minutes", *(f"delay_{cause}" for cause in CAUSES)).distinct())
+    main_causes = top_labels({cause: F.nullif(minutes, F.lit(0.0)) for cause, minutes in reported.items()}, top)
+    return scale_by_group_maximum(late, ["carrier_code"], "delay_minutes", "share_of_worst").select(
+        *("flight_id", "carrier_code", "delay_minutes", "share_of_worst"),
+        F.array_join(main_causes, ",").alias("main_causes"),
+        *(minutes.alias(f"{cause}_minutes") for cause, minutes in scale_to_total(reported, "delay_minutes").items()),
+    )

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from foresift.catalog import job
 from foresift.functions.numeric import finite, growth_pct, is_finite
 from foresift.operators.forecast_errors import asymmetric_loss, direction_metrics, error_metrics, sign_confusion
+from foresift.operators.ordered import with_quantile_bin
 from foresift.operators.reshape import spread_values, with_margins
-from foresift.plans.demand.inputs import SERIES_WEEK, read_actuals, read_forecasts
+from foresift.plans.demand.inputs import SERIES, SERIES_WEEK, read_actuals, read_forecasts
 from foresift.sources.tables import read_table, save_table
-from foresift.sources.workspace import job_folder
+from foresift.sources.workspace import job_folder, materialize
 
 
 @job
@@ -53,3 +54,15 @@ def retraining_comparison(spark: SparkSession, data_dir: str, output_dir: str |
         *(error_metrics("units", name, "rmse")[0].alias(f"rmse_{name}") for name in models.values()),
     )
     return summary.withColumn("change_pct", growth_pct("rmse_retrained", "rmse_first"))
+
+
+@job
+def forecast_accuracy_by_distance(spark: SparkSession, data_dir: str, size_classes: int = 5) -> DataFrame:
+    """Show where each run is weak: its errors by weeks ahead, and by quantile of the series' median demand."""
+    actuals = materialize(read_actuals(spark, data_dir))
+    sizes = materialize(actuals.groupBy(*SERIES).agg(F.median("units").alias("size")))
+    classed = actuals.join(with_quantile_bin(sizes, [], "size", size_classes, "size_class"), SERIES)
+    forecasts = read_forecasts(spark, data_dir, "forecast_point", "prediction").where(is_finite("prediction"))
+    weeks_ahead = F.ceil(F.datediff("week_start", "forecast_point") / 7).cast("int").alias("weeks_ahead")
+    judged = forecasts.join(classed, SERIES_WEEK).groupBy("run_name", weeks_ahead, "size_class")
+    return judged.agg(*error_metrics("units", "prediction", "n", "rmse", "mae", "smape"))

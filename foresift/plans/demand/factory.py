@@ -14,7 +14,7 @@ from foresift.functions.numeric import clip, finite
 from foresift.models.grouped import fit_per_group, group_prediction
 from foresift.operators.forecast_errors import error_metrics
 from foresift.operators.ranking import first_per_group
-from foresift.operators.series import series_window
+from foresift.operators.series import by_series, series_window
 from foresift.operators.skew import HotKeys, find_hot_keys, null_safe_join, salted_join
 from foresift.plans.demand.inputs import SERIES, SERIES_WEEK, read_demand
 from foresift.sources.tables import append_table, log_report, save_table
@@ -45,7 +45,8 @@ def forecast_examples(demand: DataFrame) -> DataFrame:
     point = demand.agg(F.date_sub(F.max("week_start"), 7 * HORIZON_WEEKS)).scalar()
     weeks = series_window(SERIES, "week_start")
     known = (
-        demand.withColumn("point", point)
+        by_series(demand, SERIES)
+        .withColumn("point", point)
         .where("week_start <= point")
         .withColumn("sku_category", F.max_by("sku_category", "week_start").over(Window.partitionBy(*SERIES)))
         .dropna(subset=["units"])

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.catalog import job
+from foresift.functions import once
 from foresift.functions.arrays import array_sum, sorted_quantile
 from foresift.functions.numeric import finite, or_zero
 from foresift.operators.hierarchy import (
@@ -41,8 +42,7 @@ def node_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _base_forecast(weeks_ago: Column | int = 0) -> Column:
     """The median of a node's latest weeks, as it stood some weeks ago."""
-    latest = F.array(F.sort_array(F.slice("history", weeks_ago + 1, BASE_WEEKS)))
-    return F.transform(latest, lambda weeks: sorted_quantile(weeks, 0.5))[0]
+    return once(F.sort_array(F.slice("history", weeks_ago + 1, BASE_WEEKS)), lambda weeks: sorted_quantile(weeks, 0.5))
 
 
 @job

@@ -69,6 +69,7 @@ def adaptive_conformal_intervals(
     models = materialize(fit_per_group(training, ["fold"], features, "error", F.expr("pow(size + 1, -1.5)"), non_negative=features))
 
     predicted = F.greatest("intercept", F.lit(LEAST_ERROR_SCALE)) + weighted_features(features)
+    # There is one model per fold.
     scaled = forecasts.join(F.broadcast(models), "fold", "left").withColumn("error_scale", F.coalesce(predicted, F.lit(1.0)))
     multiple = group_quantiles(scaled.where(known), [], F.expr("error / error_scale"), {"multiple": coverage}).scalar()
     return scaled.where(~is_early).withColumn("margin", multiple * F.col("error_scale")).selectExpr(

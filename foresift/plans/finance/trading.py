@@ -68,6 +68,7 @@ def volume_profile_forecast(spark: SparkSession, data_dir: str, output_dir: str
     fitted = fit_per_group(examples.where("NOT is_target"), ["minute_of_day"], FEATURES, "share", non_negative=FEATURES)
     models = save_table(fitted, f"{folder}/minute_models")
     raw = F.greatest(F.coalesce(group_prediction(FEATURES), "mean_share"), F.lit(0.0))
+    # There is one model per minute of the day.
     curves = examples.where("is_target").join(F.broadcast(models), "minute_of_day", "left").withColumn("raw", raw)
     share = F.coalesce(F.try_divide("raw", F.sum("raw").over(Window.partitionBy("symbol"))), "mean_share")
     forecast = curves.select("symbol", "minute_of_day", share.alias("predicted_share"), F.col("share").alias("actual_share"))

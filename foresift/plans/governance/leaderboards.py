@@ -33,6 +33,14 @@ def model_impacts(models: DataFrame) -> DataFrame:
     return entries.groupBy(*PROJECT, "asset_id", "feature").agg(F.sum("impact").alias("impact"))
 
 
+@job
+def project_leaderboard(spark: SparkSession, data_dir: str, models: int = 3) -> DataFrame:
+    """List each project's best models by validation score, and how far each is behind the winner."""
+    ranked = best_models(read_models(spark, data_dir).select(*PROJECT, "asset_id", "metric", "validation_score"), models)
+    winner = F.first("validation_score").over(Window.partitionBy(*PROJECT).orderBy("model_rank"))
+    return ranked.withColumn("gap_to_best", F.abs(F.col("validation_score") - winner))
+
+
 @job
 def feature_rank_ensemble(spark: SparkSession, data_dir: str, models: int = 5, impact_share: float = 0.95) -> DataFrame:
     """Shorten each project's feature list by pooling the impact ranks of its best models."""

@@ -12,6 +12,7 @@ from foresift.catalog import job
 from foresift.functions.numeric import flag
 from foresift.models.linear import LinearModel, fit_linear_model
 from foresift.operators.joins import join_all
+from foresift.operators.scoring import permutation_impacts
 from foresift.operators.skew import find_hot_keys, salted_join
 from foresift.sources.files import write_csv
 from foresift.sources.keyed_table import KeyedTable
@@ -106,6 +107,16 @@ def _read_graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_features(read_table(spark, data_dir, "loans"), read_table(spark, data_dir, "loan_profiles"))
 
 
+def _model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = (f"{formula} AS {name}" for name, formula in MODEL_INPUTS.items())
+    kept = ("loan_id", "customer_id", "fraud", "loan_type", "split_name")
+    return materialize(_read_graph_features(spark, data_dir).selectExpr(*kept, *inputs))
+
+
+def _train(features: DataFrame) -> LinearModel:
+    return fit_linear_model(features.where("split_name = 'train'"), F.col("fraud"), list(MODEL_INPUTS), ["loan_type"])
+
+
 @job
 def fraud_graph_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe each loan by its customer's place in the lending graph, and write training and holdout files."""
@@ -123,14 +134,10 @@ def fraud_score_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
     scheduler that retries would do it, and the table ends up the same.
     """
     folder = job_folder(spark, output_dir)
-    inputs = (f"{formula} AS {name}" for name, formula in MODEL_INPUTS.items())
-    features = materialize(
-        _read_graph_features(spark, data_dir).selectExpr("loan_id", "customer_id", "fraud", "loan_type", "split_name", *inputs)
-    )
+    features = _model_inputs(spark, data_dir)
     model_path = f"{folder}/models/{MODEL_NAME}"
     if not is_complete(spark, model_path):
-        training = features.where("split_name = 'train'")
-        fit_linear_model(training, F.col("fraud"), list(MODEL_INPUTS), ["loan_type"]).save(spark, model_path)
+        _train(features).save(spark, model_path)
     model = LinearModel.load(spark, model_path)
 
     scored = features.where("split_name = 'holdout'").select(
@@ -147,3 +154,15 @@ def fraud_score_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
         predictions.upsert(holdout)
     logger.info("Flagged %d pending loans", holdout.where("flagged = 1").count())
     return predictions.read().where(F.col("model_name") == MODEL_NAME).drop("model_name")
+
+
+@job
+def fraud_feature_impact(spark: SparkSession, data_dir: str, repeats: int = 5) -> DataFrame:
+    """Measure what each input is worth to the fraud model by shuffling it among the pending loans, several times over.
+
+    An input whose least impact on the Brier score is not above 0 may owe its place to chance.
+    """
+    features = _model_inputs(spark, data_dir)
+    holdout, loss = features.where("split_name = 'holdout'"), F.expr("pow(score - fraud, 2)")
+    impacts = permutation_impacts(holdout, ["loan_id"], _train(features), loss, repeats).groupBy("feature")
+    return impacts.agg(*(F.expr(f"{statistic}(impact) AS impact_{statistic}") for statistic in ("min", "median", "max")))

@@ -12,7 +12,7 @@ from foresift.catalog import job
 from foresift.functions.numeric import add_up, finite, or_zero
 from foresift.models.grouped import fit_per_group, group_prediction, weighted_features
 from foresift.operators.reshape import melt
-from foresift.operators.series import CarryOver, recent_values, series_window
+from foresift.operators.series import CarryOver, by_series, recent_values, series_window
 from foresift.plans.marketing.mix_features import CHANNELS, MARKET, MARKET_WEEK, SPENDS, read_weeks
 from foresift.sources.tables import save_table
 from foresift.sources.workspace import job_folder, materialize
@@ -33,7 +33,7 @@ def attribute_revenue(weeks: DataFrame) -> DataFrame:
     """For the markets with enough history, each week's cleaned spends, ``baseline`` and channel contributions."""
     market, window = Window.partitionBy(*MARKET), series_window(MARKET, "week_start")
     competitors = finite("competitor_sales")
-    cleaned = weeks.select(
+    cleaned = by_series(weeks, MARKET).select(
         *MARKET_WEEK,
         "holiday",
         finite("revenue").alias("revenue"),

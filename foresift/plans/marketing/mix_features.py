@@ -13,7 +13,7 @@ from foresift.operators.joins import surrounding_events
 from foresift.operators.profiling import missing_values
 from foresift.operators.ranking import first_per_group
 from foresift.operators.reshape import melt
-from foresift.operators.series import CarryOver, date_problems, recent_values, series_window, trailing_mean
+from foresift.operators.series import CarryOver, adstock, by_series, date_problems, recent_values, series_window, trailing_mean
 from foresift.operators.skew import HotKeys
 from foresift.sources.tables import log_report, read_table, save_table
 from foresift.sources.workspace import job_folder, materialize
@@ -78,16 +78,17 @@ def nearest_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def adstock_grid_search(spark: SparkSession, data_dir: str, grid: Sequence[CarryOver] = CARRY_OVER_GRID) -> DataFrame:
     """Find for each market and channel the simplest carry-over whose adstock tracks revenue best."""
-    grid, window = sorted(grid), series_window(MARKET, "week_start")
-    weeks = read_weeks(spark, data_dir, "revenue", *SPENDS).withColumns(
-        {"revenue": finite("revenue"), **{spend: recent_values(spend, grid[-1].length, window) for spend in SPENDS}}
+    grid, longest, window = sorted(grid), max(grid).length, series_window(MARKET, "week_start")
+    weeks = by_series(read_weeks(spark, data_dir, "revenue", *SPENDS), MARKET).withColumns(
+        {"revenue": finite("revenue"), **{spend: recent_values(spend, longest, window) for spend in SPENDS}}
     )
     by_channel = {channel: {"recent": spend} for channel, spend in zip(CHANNELS, SPENDS)}
     channels = melt(weeks.dropna(subset=["revenue"]), [*MARKET, "revenue"], "channel", by_channel)
-    adstocks = F.posexplode_outer(F.array(*(setting.adstock("recent", LEAST_ADSTOCK) for setting in grid)))
+    weights = constant([(setting.weights + [0.0] * longest)[:longest] for setting in grid], "array<array<double>>")
     correlation = "try_divide(covar_pop(adstock, revenue), stddev_pop(adstock) * stddev_pop(revenue))"
     scored = (
-        channels.select(*MARKET, "channel", "revenue", adstocks.alias("setting", "adstock"))
+        channels.select("*", F.posexplode(weights).alias("setting", "weights"))
+        .withColumn("adstock", adstock("recent", [f"weights[{lag}]" for lag in range(longest)], LEAST_ADSTOCK))
         .groupBy(*MARKET, "channel", "setting")
         .agg(F.expr(correlation).alias("correlation"))
         .withColumn("best", F.max("correlation").over(Window.partitionBy(*MARKET, "channel")))

@@ -13,8 +13,9 @@ from foresift.models.inference import fit_logistic
 from foresift.models.linear import fit_linear_model
 from foresift.operators.ordered import distribution_bin, running_totals
 from foresift.operators.reshape import melt
-from foresift.operators.skew import salted_join
-from foresift.sources.tables import read_table
+from foresift.operators.skew import salted_join, with_group_aggregates
+from foresift.sources.tables import read_table, small_table
+from foresift.sources.workspace import materialize
 
 TREATMENT = "treatment_ind"
 SCORING_FROM = date(2023, 1, 1)
@@ -125,23 +126,54 @@ def campaign_policy_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return valued.selectExpr(f"array({', '.join(outcomes)}) AS outcomes").select(F.inline("outcomes"))
 
 
-@job
-def propensity_weighted_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reweigh both arms by stabilised inverse propensities, to read the offer's effect although it wasn't randomised."""
-    prospects = read_campaign(spark, data_dir).dropna(subset=["customer_tenure"]).select(
-        TREATMENT,
-        F.col("binary_response").alias("response"),
-        F.col("customer_tenure").alias("tenure"),
-        flag(F.col("distribution_channel") == "dealer").alias("dealer"),
+def propensity_weighted(campaign: DataFrame) -> DataFrame:
+    """The prospects with a stabilised inverse-propensity ``weight``, learned from their ``tenure`` and ``dealer`` flag.
+
+    The weights are null if these two leave the propensity undetermined.
+    """
+    prospects = campaign.dropna(subset=["customer_tenure"]).withColumns(
+        {"response": F.col("binary_response"), "tenure": F.col("customer_tenure"), "dealer": flag(F.col("distribution_channel") == "dealer")}
     )
     weight = F.lit(None).cast("double")
     if propensity := fit_logistic(prospects, TREATMENT, ["tenure", "dealer"]):
         share, log_odds = prospects.agg(F.avg(TREATMENT)).scalar(), propensity.log_odds()
         weight = F.when(F.col(TREATMENT) == 1, share / sigmoid(log_odds)).otherwise((1 - share) / sigmoid(-log_odds))
+    return prospects.withColumn("weight", weight)
+
+
+@job
+def propensity_weighted_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reweigh both arms by stabilised inverse propensities, to read the offer's effect although it wasn't randomised."""
     means = (
         mean
         for name in ("response", "tenure", "dealer")
         for mean in (F.avg(name).alias(f"{name}_raw"), weighted_mean(name, "weight").alias(f"{name}_weighted"))
     )
-    arms = prospects.withColumn("weight", weight).groupBy(TREATMENT)
+    arms = propensity_weighted(read_campaign(spark, data_dir)).groupBy(TREATMENT)
     return arms.agg(F.count("*").alias("n"), F.sum("weight").alias("weight_sum"), *means)
+
+
+@job
+def treatment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each segment's share of either arm before and after weighting, to show what the weights did and didn't fix."""
+    weighted = propensity_weighted(read_campaign(spark, data_dir))
+    segments = weighted.unpivot([TREATMENT, "weight"], list(CATEGORIES), "dimension", "segment").groupBy("dimension", "segment", TREATMENT)
+    sizes = materialize(segments.agg(F.count("*").alias("n"), F.sum("weight").alias("weight")))
+    arms = with_group_aggregates(sizes, ["dimension", TREATMENT], arm_n=F.sum("n"), arm_weight=F.sum("weight"))
+    return arms.selectExpr("dimension", "segment", TREATMENT, "n", "n / arm_n AS raw_share", "weight / arm_weight AS weighted_share")
+
+
+@job
+def offer_part_worths(spark: SparkSession, data_dir: str, attributes: Sequence[str] = ("offer_value", "offer_cost", "distribution_channel")) -> DataFrame:
+    """A conjoint analysis of the offers made: what each level of an attribute adds to the log-odds of a yes.
+
+    An attribute's ``importance`` is the range of its part-worths, as a share of all the ranges.
+    """
+    model = fit_linear_model(read_campaign(spark, data_dir).where(F.col(TREATMENT) == 1), F.col("binary_response"), [], attributes)
+    ranges = {term.feature: max(term.weights) - min(term.weights) for term in model.terms}
+    rows = [
+        (term.feature, level, share, weight - term.average, ranges[term.feature] / (sum(ranges.values()) or 1))
+        for term in model.terms
+        for level, share, weight in zip(term.levels, term.shares, term.weights)
+    ]
+    return small_table(spark, rows, "attribute string, level string, share_of_offers double, part_worth double, importance double")

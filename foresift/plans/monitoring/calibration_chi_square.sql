@@ -1,7 +1,7 @@
 WITH ranked AS (
     SELECT *, count(*) OVER model AS total, rank() OVER (model ORDER BY score) - 1 AS r
     FROM (SELECT DISTINCT request_id, deployment_id, model_name, score, actual FROM prediction_log)
-    WHERE score BETWEEN 0 AND 1 AND actual IN (0, 1)
+    WHERE isfinite(score) AND score BETWEEN 0 AND 1 AND actual IN (0, 1)
     WINDOW model AS (PARTITION BY deployment_id, model_name)
 ), bins AS (
     SELECT deployment_id, model_name, greatest(1, ceil(30 * r / greatest(total - 1, 1))) AS bin, count(*) AS members,

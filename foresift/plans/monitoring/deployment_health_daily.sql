@@ -1,6 +1,6 @@
 WITH requests AS (
     SELECT DISTINCT request_id, deployment_id, ts::DATE AS log_day, status_code, response_ms, cache_hit,
-        if(score BETWEEN 0 AND 1, score, NULL) AS s, actual
+        if(isfinite(score) AND score BETWEEN 0 AND 1, score, NULL) AS s, actual
     FROM prediction_log
 ), duels AS (
     SELECT deployment_id, log_day, avg((sign(a.s - b.s) + 1) / 2) AS auc

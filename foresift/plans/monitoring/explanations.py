@@ -11,7 +11,7 @@ from foresift.catalog import job
 from foresift.functions.numeric import is_finite
 from foresift.functions.text import pseudonym
 from foresift.operators.reshape import explanation_strength, flatten
-from foresift.plans.monitoring.requests import DEPLOYMENT, read_requests
+from foresift.plans.monitoring.requests import DEPLOYMENT, MODEL, read_requests
 from foresift.sources.tables import save_table
 from foresift.sources.workspace import job_folder
 
@@ -33,6 +33,17 @@ def score_band_reasons(spark: SparkSession, data_dir: str, lowest: float = 0.5,
     return counts.select(*DEPLOYMENT, "feature", "n_requests", share.alias("share"), "mean_strength")
 
 
+@job
+def explanation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up each model's explanations by feature: how often it is named, how strongly, and in which direction."""
+    entries = read_requests(spark, data_dir, "model_name", "explanations").select(*MODEL, F.inline("explanations"))
+    features = entries.where(F.col("feature").isNotNull() & is_finite("strength")).groupBy(*MODEL, "feature").agg(
+        F.count("*").alias("n"), F.avg("strength").alias("mean_strength"), F.avg(F.abs("strength")).alias("mean_size")
+    )
+    weight = F.col("n") * F.col("mean_size")
+    return features.withColumn("share", F.try_divide(weight, F.sum(weight).over(Window.partitionBy(*MODEL))))
+
+
 @job
 def request_log_export(spark: SparkSession, data_dir: str, output_dir: str | None = None, secret: str | None = None) -> DataFrame:
     """Export the request log as a flat table, with explanations as columns and user names replaced by aliases.

@@ -1,10 +1,13 @@
 """How deployments fare from day to day: service levels, accuracy and drift."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.catalog import job
 from foresift.functions.numeric import flag
+from foresift.models.linear import fit_linear_model
 from foresift.operators.classification import area_under_roc
 from foresift.operators.drift import drift_by_period, drift_risk
 from foresift.operators.joins import join_all
@@ -21,6 +24,7 @@ SERVICE_FAILURE = """slow_rate > 0.9 OR server_error_rate > 0.1 OR user_error_ra
     OR cache_hit_ratio < 0.5"""
 # Accuracy has dropped significantly if it falls below this share of today's within this many logged days.
 DROP_SHARE, DROP_DAYS = 0.6, 6
+WARNING_FROM = date(2024, 4, 1)
 BASELINE_DAYS = 7
 FEATURE_IMPORTANCE = {"amount": 1.0, "score": 1.0, "channel": 0.2}
 
@@ -71,3 +75,23 @@ def feature_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     periods = dated.selectExpr(*DEPLOYMENT, f"if(datediff(day, launch) >= {BASELINE_DAYS}, day, NULL) AS log_day", *FEATURE_IMPORTANCE)
     drift = drift_by_period(materialize(periods), DEPLOYMENT, "log_day", ["amount", "score"], ["channel"])
     return drift.withColumn("risk", drift_risk(FEATURE_IMPORTANCE))
+
+
+@job
+def deployment_risk_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None, warning_from: date = WARNING_FROM) -> DataFrame:
+    """Warn, for each later day of a deployment, of a service failure on its next day and of a coming drop in accuracy.
+
+    A day is learned from only if all the days that its label looks at lie before ``warning_from``.
+    """
+    folder, days = job_folder(spark, output_dir), series_window(DEPLOYMENT, "log_day")
+    health = deployment_health_daily(spark, data_dir, folder)
+    today = [name for name in health.columns if name not in (*DEPLOYMENT_DAY, "significant_drop")]
+    recent = {f"{name}_recent": F.avg(name).over(days.rowsBetween(-DROP_DAYS, 0)) for name in today}
+
+    def settled(label: Column, days_ahead: int) -> Column:
+        return F.when(F.lead("log_day", days_ahead).over(days) < warning_from, label)
+
+    labels = {"failure_risk": settled(F.lead("service_fail").over(days), 1), "drop_risk": settled(F.col("significant_drop"), DROP_DAYS)}
+    examples = materialize(health.withColumns(recent | labels))
+    risks = [fit_linear_model(examples, F.col(name), [*today, *recent]).prediction().alias(name) for name in labels]
+    return save_table(examples.where(F.col("log_day") >= warning_from).select(*DEPLOYMENT_DAY, *risks), f"{folder}/deployment_risks")

@@ -2,7 +2,7 @@ WITH ranked AS (
     SELECT *, count(*) OVER model AS total, rank() OVER (model ORDER BY score) AS low,
         count(*) OVER (model ORDER BY score) AS high, avg(actual) OVER (model ORDER BY score DESC) AS precise
     FROM (SELECT DISTINCT request_id, deployment_id, model_name, score, actual FROM prediction_log)
-    WHERE score BETWEEN 0 AND 1 AND actual IN (0, 1)
+    WHERE isfinite(score) AND score BETWEEN 0 AND 1 AND actual IN (0, 1)
     WINDOW model AS (PARTITION BY deployment_id, model_name)
 ), metrics AS (
     SELECT deployment_id, model_name, count(*) AS n, nullif(nullif(sum(actual), 0), n) AS positives,

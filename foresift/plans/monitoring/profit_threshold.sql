@@ -1,7 +1,7 @@
 WITH judged AS (
     SELECT DISTINCT request_id, deployment_id, model_name, score, actual, ts >= '2024-04-01' AS held_out
     FROM prediction_log
-    WHERE score BETWEEN 0 AND 1 AND actual IN (0, 1)
+    WHERE isfinite(score) AND score BETWEEN 0 AND 1 AND actual IN (0, 1)
 ), paid AS (
     SELECT *, if(score >= threshold, -50, -200 * actual) AS payoff
     FROM (SELECT DISTINCT deployment_id, model_name, score AS threshold FROM judged WHERE NOT held_out)

@@ -1,7 +1,7 @@
 WITH judged AS (
     SELECT DISTINCT request_id, deployment_id, model_name, score, actual
     FROM prediction_log
-    WHERE score BETWEEN 0 AND 1 AND actual IN (0, 1)
+    WHERE isfinite(score) AND score BETWEEN 0 AND 1 AND actual IN (0, 1)
 )
 SELECT deployment_id, model_name, threshold,
     count(*) FILTER (score >= threshold AND actual = 1) AS tp, count(*) FILTER (score >= threshold AND actual = 0) AS fp,

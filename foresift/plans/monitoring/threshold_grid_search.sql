@@ -5,7 +5,7 @@ WITH grid AS (
         coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1,
         if(fn = 0 AND tp > 0, coalesce(tn / nullif(tn + fp, 0), 0), 0) AS tnr
     FROM (SELECT DISTINCT request_id, deployment_id, model_name, score, actual FROM prediction_log), range(100) steps(k)
-    WHERE score BETWEEN 0 AND 1 AND actual IN (0, 1)
+    WHERE isfinite(score) AND score BETWEEN 0 AND 1 AND actual IN (0, 1)
     GROUP BY deployment_id, model_name, k
 )
 SELECT deployment_id, model_name, max(f1) AS best_f1, first(threshold ORDER BY f1 DESC, threshold) AS f1_threshold,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from foresift.catalog import job
 from foresift.functions import constant
 from foresift.operators import profiling
-from foresift.operators.checks import profile_findings, row_checks, schema_findings
+from foresift.operators.checks import profile_findings, row_checks, schema_findings, special_character_counts
 from foresift.operators.importance import joint_entropies
 from foresift.operators.variants import variant_groups
 from foresift.sources.locations import Location, parquet_tables
@@ -23,9 +23,7 @@ PROFILE_CATEGORIES = ("addr_state", "emp_length", "grade", "home_ownership", "lo
 
 def run_quality_report(spark: SparkSession, source: Location, output: Location, identifiers: Sequence[str] = ()) -> DataFrame:
     """Run every check on one table and save the findings. Those of the profiles and the schema come with a ``detail``."""
-    table = source.read(spark)
-    if source.kind == "csv":
-        table = materialize(table)
+    table = spread(materialize(source.read(spark)) if source.kind == "csv" else source.read(spark))
     parts = [row_checks(table, identifiers), schema_findings(table), profile_findings(table, identifiers)]
     report = output.overwrite(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts))
     log_report("Missing cells", report.where("check_name = 'missing'").selectExpr("coalesce(sum(n_rows), 0) AS total"))
@@ -88,6 +86,12 @@ def format_consistency(spark: SparkSession, data_dir: str, table: str = "loan_pr
     return profiling.text_shapes(read_table(spark, data_dir, table))
 
 
+@job
+def special_characters(spark: SparkSession, data_dir: str, table: str = "loan_transactions") -> DataFrame:
+    """Count, character by character, what in a table's texts could break SQL, a shell or a file format."""
+    return special_character_counts(spread(read_table(spark, data_dir, table)))
+
+
 @job
 def text_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the frequent purchase descriptions and job titles that are spellings of the same thing."""

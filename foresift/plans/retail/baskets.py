@@ -48,7 +48,7 @@ def order_history_features(orders: DataFrame, lines: DataFrame, lookback: Lookba
     point, label = order_history.point_columns, lookback.label
     measures = {"price": ["avg", "skewness", "kurtosis"], "ship_days": ["avg"]}
     statistics = [f"{measure}_{name}" for measure, names in measures.items() for name in names]
-    products = line_history.categories({"product": F.array("l_partkey")})
+    products = line_history.variety({"product": F.array("l_partkey")})
     features = order_history.attach(
         order_history.summaries({}).selectExpr(*point, f"n_{label} AS n_orders"),
         line_history.summaries(measures).selectExpr(*point, f"n_{label} AS n_lines", *(f"{name}_{label} AS {name}" for name in statistics)),

@@ -10,6 +10,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Many steps multiply their rows after a shuffle, so even small partitions are worth a core of their own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64kb",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.checkpoint.compress": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording the Python call site of every column expression triples the time to build a wide feature table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

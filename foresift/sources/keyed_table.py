@@ -1,6 +1,7 @@
 """Upserts and exactly-once appends on plain Parquet folders, for clusters without a table format."""
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foresift.operators.ranking import first_per_group
-from foresift.sources.workspace import is_complete, matching_paths
+from foresift.sources.workspace import matching_paths
 
 
 def _complete_folders(spark: SparkSession, pattern: str) -> list[str]:
@@ -27,15 +28,15 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch: str | int) -> bool:
         """Store ``rows`` unless this batch is already there, and say whether they were stored."""
-        folder = f"{self.path}/batch-{batch}"
-        if is_complete(self.spark, folder):
+        if _complete_folders(self.spark, f"{self.path}/batch-{batch}/*"):
             return False
-        rows.write.mode("overwrite").parquet(folder)
+        rows.write.parquet(f"{self.path}/batch-{batch}/attempt-{uuid.uuid4().hex}")
         return True
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        return _read_folders(self.spark, _complete_folders(self.spark, f"{self.path}/batch-*"), self.schema)
+        attempts = {folder.rpartition("/")[0]: folder for folder in _complete_folders(self.spark, f"{self.path}/batch-*/*")}
+        return _read_folders(self.spark, list(attempts.values()), self.schema)
 
 
 class KeyedTable:

@@ -37,10 +37,10 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give a scan with fewer splits than there are cores one partition per core, ahead of costly per-row work."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def spread(stored: DataFrame) -> DataFrame:
+    """Give stored data with fewer splits than there are cores one partition per core, ahead of costly work."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if 2 * stored.rdd.getNumPartitions() <= cores else stored
 
 
 def require_columns(frame: DataFrame, required: Iterable[str], what: str = "The input") -> None:

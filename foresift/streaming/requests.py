@@ -113,7 +113,8 @@ def timely_requests(
     tallies = BatchTable(spark, f"{folder}/table", tally(requests).schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        batch.persist()
+        # Spark needs the batch computed, to move its state on, also when a replay finds both tables up to date.
+        batch.persist().count()
         try:
             late.append(batch.where(is_late), number)
             tallies.append(tally(batch), number)

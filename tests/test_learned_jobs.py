@@ -13,10 +13,11 @@ from foresift.plans.finance.planning import segment_plan_forecast
 from foresift.plans.finance.trading import volume_profile_forecast
 from foresift.plans.insurance.pricing import insurance_loss_model
 from foresift.plans.lending.defaults import feature_reduction_loop, loan_default_scoring
-from foresift.plans.lending.fraud import fraud_score_upsert
+from foresift.plans.lending.fraud import fraud_feature_impact, fraud_score_upsert
 from foresift.plans.marketing.attribution import CONTRIBUTIONS, channel_roas, marketing_attribution
 from foresift.plans.marketing.mix_features import SPENDS
-from foresift.plans.marketing.uplift import uplift_model
+from foresift.plans.marketing.uplift import offer_part_worths, treatment_balance, uplift_model
+from foresift.plans.monitoring.health import deployment_risk_forecast
 from foresift.plans.retail.recommendations import basket_recommendations
 from tests.support import area_under_curve, assert_rows, data_dir, read_frame, read_rows, strict_days
 
@@ -191,3 +192,38 @@ def test_loss_model_is_balanced_and_separates_claims(spark):
 def test_rough_input_gives_finite_predictions(spark, rough_dir, job):
     numbers = job(spark, rough_dir).toPandas().select_dtypes("number")
     assert len(numbers) and np.isfinite(numbers).all(axis=None)
+
+
+def test_fraud_model_relies_on_the_graph(spark):
+    impacts = fraud_feature_impact(spark, MEDIUM).toPandas().set_index("feature")
+    assert (impacts["impact_min"] <= impacts["impact_median"]).all() and (impacts["impact_median"] <= impacts["impact_max"]).all()
+    assert impacts["impact_min"].filter(like="fraud").max() > abs(impacts.loc["loan_type", "impact_median"])
+
+
+def test_risk_forecast_singles_out_the_deployment_that_keeps_failing(spark, tables_dir):
+    days = pd.date_range("2024-02-01", "2024-04-05")
+    log = [
+        {"request_id": 2 * n + broken, "deployment_id": name, "ts": day, "status_code": 500 if broken else 200, "cache_hit": True}
+        for n, day in enumerate(days)
+        for broken, name in enumerate(["sound", "broken"])
+    ]
+    risks = deployment_risk_forecast(spark, tables_dir(prediction_log=log)).toPandas()
+    assert len(risks) == 10 and ((risks["failure_risk"] > 0.5) == (risks["deployment_id"] == "broken")).all()
+    assert (risks["drop_risk"] < 0.05).all()
+
+
+def test_weighting_balances_the_channel_that_drove_the_offer(spark):
+    shares = treatment_balance(spark, MEDIUM).toPandas()
+    assert np.allclose(shares.groupby(["dimension", "treatment_ind"])[["raw_share", "weighted_share"]].sum(), 1)
+    dealers = shares.query("segment == 'dealer'")
+    assert np.ptp(dealers["weighted_share"]) < 0.1 * np.ptp(dealers["raw_share"])
+
+
+def test_part_worths_find_the_attribute_that_matters(spark, tables_dir):
+    offers = [
+        {"treatment_ind": 1, "offer_value": 5 + n % 2, "offer_cost": n % 3, "binary_response": int(n % 7 < (5 if n % 2 else 2))}
+        for n in range(840)
+    ]
+    worths = offer_part_worths(spark, tables_dir(policies=offers)).toPandas().set_index(["attribute", "level"])
+    assert worths.loc[("offer_value", "6"), "part_worth"] == pytest.approx(np.log(5 / 2), abs=0.1)
+    assert np.allclose(worths.loc["offer_cost", ["part_worth", "importance"]], 0, atol=1e-6)

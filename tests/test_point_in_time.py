@@ -58,6 +58,13 @@ def test_statistics_equal_a_row_by_row_calculation(table):
     assert_rows(features.select("id", *(f"{name}_{w.label}" for w in lookbacks for name in names)), expected, 1e-7)
 
 
+def test_variety_equals_the_summary_of_full_value_counts(spark, rough_dir):
+    loans, transactions = (read_table(spark, rough_dir, name) for name in ("loans", "loan_transactions"))
+    history = recipe.transaction_history(loans, transactions, [Lookback.days(5, 2), Lookback.days(30, 1)])
+    counted = history.categories(recipe.transaction_attributes()).drop("value_counts")
+    assert_rows(history.variety(recipe.transaction_attributes()), counted.collect())
+
+
 def test_impossible_windows_are_rejected(table):
     frame = table([], "key int, day date")
     with pytest.raises(ValueError, match="start > end"):
