@@ -27,6 +27,6 @@ def all_jobs() -> dict[str, Job]:
 
 
 def expected_sql(function: Job) -> str | None:
-    """The DuckDB query that states a job's result, from the ``.sql`` file of its name beside its code, if there is one."""
+    """The DuckDB query in the ``.sql`` file of the job's name beside its code, if there is one."""
     path = files(function.__module__.rpartition(".")[0]) / f"{function.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.is_file() else None

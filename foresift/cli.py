@@ -64,7 +64,9 @@ def _job_options(name: str, settings: Sequence[tuple[str, str]]) -> dict:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="foresift", description="Spark jobs for the data work around predictive models.")
+    parser = argparse.ArgumentParser(
+        prog="foresift", description="Spark jobs for the data work around predictive models."
+    )
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     parser.add_argument("--hive", action="store_true", help="use the Hive metastore as the catalog")
     parser.add_argument("--show", type=int, default=10, metavar="ROWS", help="how many rows of the result to print")
@@ -74,7 +76,9 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run a job on a folder of Parquet tables")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("data_dir")
-    run.add_argument("--set", type=_pair, action="append", default=[], metavar="OPTION=VALUE", help="e.g. output_dir=out")
+    run.add_argument(
+        "--set", type=_pair, action="append", default=[], metavar="OPTION=VALUE", help="e.g. output_dir=out"
+    )
     run.add_argument("--output", type=_location, metavar=LOCATION, help="also save the result that the job returns")
 
     recipe = commands.add_parser("recipe", help="derive loan features from loans, loan_profiles and loan_transactions")
@@ -82,7 +86,12 @@ def _parser() -> argparse.ArgumentParser:
     script.add_argument("script", type=_existing_file)
     for command in (recipe, script):
         command.add_argument(
-            "--input", type=_named_location, action="append", required=True, metavar=f"NAME={LOCATION}", help="primary first"
+            "--input",
+            type=_named_location,
+            action="append",
+            required=True,
+            metavar=f"NAME={LOCATION}",
+            help="primary first",
         )
 
     quality = commands.add_parser("quality", help="write the data-quality report of any table")

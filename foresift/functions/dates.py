@@ -30,7 +30,9 @@ def parse_day(text: ColumnOrName, layout: str = ISO_DAY) -> Column:
     Spark's own parsers forgive padding, signs and short fields, and what they forgive depends on session settings.
     """
     text = column(text).cast("string")
-    pattern = r"\A" + re.sub("|".join(FIELD_PATTERNS), lambda field: FIELD_PATTERNS[field[0]], re.escape(layout)) + r"\z"
+    pattern = (
+        r"\A" + re.sub("|".join(FIELD_PATTERNS), lambda field: FIELD_PATTERNS[field[0]], re.escape(layout)) + r"\z"
+    )
     century = "" if "yyyy" in layout else "20"
     iso_text = text if layout == ISO_DAY else F.regexp_replace(text, pattern, century + "${year}-${month}-${day}")
     return F.when(text.rlike(pattern), iso_text.try_cast("date"))

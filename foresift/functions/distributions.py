@@ -41,7 +41,9 @@ def t_critical_value(confidence: float, degrees: int) -> float:
     """The multiple of the standard error that bounds a two-sided Student t interval."""
     if degrees > EXPANSION_DEGREES:
         z = NormalDist().inv_cdf((1 + confidence) / 2)
-        corrections = (z**3 + z) / 4, (5 * z**5 + 16 * z**3 + 3 * z) / 96, (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384
+        corrections = (
+            (z**3 + z) / 4, (5 * z**5 + 16 * z**3 + 3 * z) / 96, (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / 384
+        )
         return z + sum(correction / degrees ** (order + 1) for order, correction in enumerate(corrections))
     low, high = 0.0, math.pi / 2
     for _ in range(60):

@@ -14,7 +14,12 @@ def strict_json(text: ColumnOrName) -> Column:
     """
     marker = F.xxhash64(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), marker.cast("string"), F.lit("]")))
-    return once(wrapped, lambda both: F.when(F.try_variant_get(both, "$[1]", "long") == marker, F.try_variant_get(both, "$[0]", "variant")))
+    return once(
+        wrapped,
+        lambda both: F.when(
+            F.try_variant_get(both, "$[1]", "long") == marker, F.try_variant_get(both, "$[0]", "variant")
+        ),
+    )
 
 
 def json_field(text: ColumnOrName, path: str, data_type: str) -> Column:
@@ -25,4 +30,7 @@ def json_field(text: ColumnOrName, path: str, data_type: str) -> Column:
 def json_integer(value: ColumnOrName) -> Column:
     """A variant as a double if it was written as a JSON integer. Strings, fractions and the rest give null."""
     whole = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"
-    return once(column(value), lambda found: F.when(F.schema_of_variant(found).rlike(whole), F.try_variant_get(found, "$", "double")))
+    return once(
+        column(value),
+        lambda found: F.when(F.schema_of_variant(found).rlike(whole), F.try_variant_get(found, "$", "double")),
+    )

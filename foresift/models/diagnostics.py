@@ -52,8 +52,12 @@ def linearity_of_log_odds(frame: DataFrame, label: str, features: Sequence[str])
         n = rows.count()
         results = [(name, n, None, None, None, None) for name in features]
     else:
-        estimates = zip(features, fit.parameters[-len(features) :].tolist(), fit.standard_errors()[-len(features) :].tolist())
-        results = [(name, fit.moments.n, b, error, b / error, two_sided_normal_p(b / error)) for name, b, error in estimates]
+        estimates = zip(
+            features, fit.parameters[-len(features) :].tolist(), fit.standard_errors()[-len(features) :].tolist()
+        )
+        results = [
+            (name, fit.moments.n, b, error, b / error, two_sided_normal_p(b / error)) for name, b, error in estimates
+        ]
     schema = "variable string, n long, coefficient double, std_error double, z double, p_value double"
     return small_table(frame.sparkSession, results, schema)
 
@@ -67,7 +71,9 @@ def influence(frame: DataFrame, keep: Sequence[str], label: str, features: Seque
         return rows.selectExpr(*keep, *numbers, "boolean(NULL) AS influential")
     # The squared Pearson residual is the odds against the outcome that was seen.
     surprise = F.exp(fit.log_odds() * (1 - 2 * F.col(label)))
-    measured = rows.select(*keep, fit.probability().alias("fitted"), fit.leverage().alias("leverage"), surprise.alias("surprise"))
+    measured = rows.select(
+        *keep, fit.probability().alias("fitted"), fit.leverage().alias("leverage"), surprise.alias("surprise")
+    )
     return measured.selectExpr(
         "* EXCEPT (surprise)",
         f"try_divide(surprise * leverage, {len(features) + 1} * pow(1 - leverage, 2)) AS cooks_d",

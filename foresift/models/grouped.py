@@ -60,7 +60,9 @@ def cross_products(
     sums = rows.mapInArrow(accumulate, schema).withColumn("lane", F.pmod(F.xxhash64("products"), F.lit(MERGE_LANES)))
     total = "aggregate(slice(parts, 2, size(parts)), parts[0], (a, b) -> zip_with(a, b, (x, y) -> x + y)) AS products"
     for level in (["key", "lane"], ["key"]):
-        sums = sums.groupBy(*level).agg(F.sort_array(F.collect_list("products")).alias("parts")).selectExpr("key", total)
+        sums = (
+            sums.groupBy(*level).agg(F.sort_array(F.collect_list("products")).alias("parts")).selectExpr("key", total)
+        )
     return sums.select(*(F.col("key")[key].alias(key) for key in keys), "products")
 
 

@@ -44,7 +44,7 @@ class Moments:
         return cls(list(columns), n, np.array([mean or 0.0 for mean in means]), covariance)
 
     def whitening(self, columns: Sequence[str]) -> np.ndarray | None:
-        """A matrix that turns the centred ``columns`` into uncorrelated ones of variance 1; None if they are collinear."""
+        """A matrix that makes the centred ``columns`` uncorrelated, with variance 1; None if they are collinear."""
         at = [self.columns.index(name) for name in columns]
         covariance = self.covariance[np.ix_(at, at)]
         scale = np.sqrt(np.diag(covariance))
@@ -60,7 +60,7 @@ class Moments:
         return F.expr(" + ".join([f"{float(constant)!r}D", *terms]))
 
     def regress(self, target: str, features: Sequence[str]) -> tuple[np.ndarray, float] | None:
-        """The slopes and R-squared of ordinary least squares; None if it is singular, exact or has a constant target."""
+        """The slopes and R-squared of least squares; None if it is singular, exact or has a constant target."""
         whitening, at = self.whitening(features), self.columns.index(target)
         if whitening is None or not 0 < self.covariance[at, at] < np.inf:
             return None

@@ -46,7 +46,7 @@ def seed_sample(vectors: DataFrame, size: int, seed: int) -> np.ndarray:
 
     drawn = vectors.select("vector", F.xxhash64("vector", F.lit(seed)).alias("draw"))
     sample = drawn.mapInArrow(first_draws, drawn.schema).distinct().orderBy("draw").limit(size).toArrow()
-    return to_matrix(sample["vector"]).astype(np.float64) if len(sample) else np.empty((0, 0))
+    return to_matrix(sample["vector"]).astype(np.float64)
 
 
 def _spread_out(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
@@ -93,7 +93,10 @@ def lloyd_pass(
         .collect()
     )
     shared.unpersist()
-    found = {k: Clustering(points, points.copy(), *np.zeros((2, len(points)), dtype=np.int64)) for k, points in centres.items()}
+    found = {
+        k: Clustering(points, points.copy(), *np.zeros((2, len(points)), dtype=np.int64))
+        for k, points in centres.items()
+    }
     moves = dict.fromkeys(centres, 0)
     for k, cluster, n, moved, first_id, total in sums:
         found[k].means[cluster], found[k].sizes[cluster], found[k].first_ids[cluster] = np.divide(total, n), n, first_id
@@ -135,7 +138,7 @@ def _reseeded(clustering: Clustering, sample: np.ndarray) -> np.ndarray:
 
 
 def assign_clusters(vectors: DataFrame, clusterings: dict[int, Clustering]) -> DataFrame:
-    """Per ``k`` and ``id``: ``cluster_id``, in the order of smallest ids, ``cluster_size`` and ``distance`` to the mean."""
+    """Per ``k`` and ``id``: ``cluster_id`` (by smallest member), ``cluster_size`` and ``distance`` to the mean."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

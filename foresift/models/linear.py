@@ -158,7 +158,9 @@ def fit_linear_model(
         learner = GeneralizedLinearRegression(
             family=family, link=LINKS[family], labelCol="_label", weightCol="_weight", regParam=shrinkage / overall["n"]
         )
-        design = rows.select("_label", "_weight", array_to_vector(F.concat(*(t.encoded() for t in terms))).alias("features"))
+        design = rows.select(
+            "_label", "_weight", array_to_vector(F.concat(*(t.encoded() for t in terms))).alias("features")
+        )
         fitted = fit_cached(learner, design)
     finally:
         rows.unpersist()
@@ -180,7 +182,8 @@ def learn_terms(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[s
     """How to encode each column that varies in ``rows``: its mean and deviation, or its commonest levels."""
     finite_values = [f"if(abs(double({name})) < double('inf'), double({name}), NULL)" for name in map(quoted, numeric)]
     n, *spreads = rows.selectExpr(
-        "count(*)", *(f"struct(avg({value}), stddev_pop({value}), min({value}) < max({value}))" for value in finite_values)
+        "count(*)",
+        *(f"struct(avg({value}), stddev_pop({value}), min({value}) < max({value}))" for value in finite_values),
     ).first()
     terms = [NumberTerm(name, mean, deviation) for name, (mean, deviation, varies) in zip(numeric, spreads) if varies]
     terms = [term for term in terms if 0 < term.deviation < math.inf]
@@ -191,7 +194,9 @@ def learn_terms(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[s
         levels = defaultdict(dict)
         for row in sorted(top_k_per_group(common, ["feature"], [F.desc("count"), "level"], MAX_LEVELS).collect()):
             levels[row["feature"]][row["level"]] = row["count"] / n
-        terms += [CategoryTerm(name, list(seen), list(seen.values()), [0.0] * len(seen)) for name, seen in levels.items()]
+        terms += [
+            CategoryTerm(name, list(seen), list(seen.values()), [0.0] * len(seen)) for name, seen in levels.items()
+        ]
     return terms
 
 

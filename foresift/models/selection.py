@@ -14,7 +14,13 @@ from foresift.models.linear import learn_terms
 logger = logging.getLogger(__name__)
 
 STEP_SCHEMA = pa.schema(
-    {"step": pa.int32(), "n_features": pa.int32(), "validation_mse": pa.float64(), "is_best": pa.bool_(), "features": pa.string()}
+    {
+        "step": pa.int32(),
+        "n_features": pa.int32(),
+        "validation_mse": pa.float64(),
+        "is_best": pa.bool_(),
+        "features": pa.string(),
+    }
 )
 
 
@@ -27,12 +33,17 @@ def _cross_validate(
     """
     total, error, impacts = sum(folds), 0.0, []
     for held_out in folds:
-        solution = solve_least_squares(total - held_out, np.concatenate(list(columns.values())), shrinkage / total[0, 0])
+        solution = solve_least_squares(
+            total - held_out, np.concatenate(list(columns.values())), shrinkage / total[0, 0]
+        )
         residual = np.append(-solution, 1.0)
         error += residual @ held_out @ residual
         covariance, slopes = centred(held_out)[1], solution[1:]
         impacts.append(
-            [2 * slopes[at] @ (covariance[np.ix_(at, at)] @ slopes[at] + covariance[at] @ residual[1:]) for at in columns.values()]
+            [
+                2 * slopes[at] @ (covariance[np.ix_(at, at)] @ slopes[at] + covariance[at] @ residual[1:])
+                for at in columns.values()
+            ]
         )
     return error / total[0, 0], np.array(impacts)
 
@@ -57,8 +68,8 @@ def reduce_features(
 ) -> DataFrame:
     """One row per feature list tried, from the full one down, until ``patience`` lists have failed to beat the best.
 
-    Spark passes over the rows once, for the cross products of each of the few values of ``fold``. Every ridge regression
-    of every step is trained and validated from those, so the number of steps adds nothing to the cost.
+    Spark passes over the rows once, for the cross products of each of the few values of ``fold``. Every ridge
+    regression of every step is trained and validated from those, so the number of steps adds nothing to the cost.
     """
     rows = training.where(label.isNotNull())
     terms = learn_terms(rows, numeric, categorical)
@@ -72,7 +83,9 @@ def reduce_features(
     while features and patience:
         error, impacts = _cross_validate(folds, {name: columns[name] for name in features}, shrinkage)
         logger.info("Step %d: %d features have a validation error of %.5f", len(steps), len(features), error)
-        steps.append({"step": len(steps), "n_features": len(features), "validation_mse": error, "features": ",".join(features)})
+        steps.append(
+            {"step": len(steps), "n_features": len(features), "validation_mse": error, "features": ",".join(features)}
+        )
         if error <= best:
             best, best_step = error, steps[-1]
         else:

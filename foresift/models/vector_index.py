@@ -2,16 +2,16 @@
 
 import logging
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.models.kmeans import lloyd_pass, nearest_centre, seed_sample
 from foresift.operators.batches import from_matrix, to_matrix, to_numbers
+from foresift.operators.neighbors import closest_found, ranked_others
 from foresift.operators.ranking import top_k_per_group
 from foresift.operators.skew import salted_join
 from foresift.operators.vectors import row_blocks, unit_rows
@@ -46,102 +46,114 @@ class VectorIndex:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "VectorIndex":
         """Read a saved index."""
-        lists = spark.read.schema("list long, centre array<double>, size long").parquet(f"{path}/lists").toArrow()
-        lists = lists.sort_by("list")
+        lists = spark.read.schema("list long, centre array<double>, size long").parquet(f"{path}/lists")
         members = spark.read.schema("list long, id long, vector array<float>").parquet(f"{path}/members")
-        return cls(to_matrix(lists["centre"]) if len(lists) else np.empty((0, 0)), to_numbers(lists["size"]), members)
+        known = lists.toArrow().sort_by("list")
+        return cls(to_matrix(known["centre"]), to_numbers(known["size"]), members)
 
     def neighbors(self, k: int, probes: int | None = None, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
-        """For every indexed ``id``, ``k`` close others: ``hit_rank``, ``neighbor_id`` and their true cosine ``similarity``.
+        """For every indexed ``id``, ``k`` close others: ``hit_rank``, ``neighbor_id`` and the cosine ``similarity``.
 
         Each vector looks in its ``probes`` nearest lists, and in more if these hold too few. Equal vectors are searched
         once. Long or much visited lists are cut into shards, so that a task sees about ``shard_vectors`` of each side.
         """
-        candidates = materialize(top_k_per_group(self.members, ["list", "vector"], ["id"], k + 1))
         probes = probes or math.ceil(1.5 * math.sqrt(len(self.sizes)))
-        visits = materialize(candidates.where("rank = 1").select("id", "vector", self._lists_to_probe(k, probes)))
-        demand = visits.select(F.explode("lists").alias("list")).groupBy("list").agg(F.count("*").alias("visitors"))
-        supply = candidates.groupBy("list").agg(F.count("*").alias("members"))
-        cuts = (F.ceil(F.col(side) / shard_vectors).alias(side) for side in ("visitors", "members"))
+        candidates = materialize(top_k_per_group(self.members, ["list", "vector"], ["id"], k + 1))
+        queries = materialize(candidates.where("rank = 1").withColumn("lists", self._lists_to_probe(k, probes)))
+        visits = queries.select(F.explode("lists").alias("list"), "id", "vector")
+
+        def shard_counts(side: DataFrame, name: str) -> DataFrame:
+            return side.groupBy("list").agg(F.ceil(F.count("*") / shard_vectors).alias(name))
+
         # One row per list, of which there are at most MAX_LISTS.
-        shards = F.broadcast(demand.join(supply, "list").select("list", *cuts))
-
-        def sharded(side: DataFrame, own: str, other: str):
-            numbers = {own: F.pmod(F.xxhash64("id"), own), other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))}
-            cut = side.join(shards, "list").select("list", "id", "vector", *(n.alias(name) for name, n in numbers.items()))
-            return cut.toDF(*cut.columns).groupBy("list", "visitors", "members")
-
-        def search(visitors: pa.Table, members: pa.Table) -> pa.Table:
-            if not (len(visitors) and len(members)):
-                return pa.table({})
-            asked, stored, keep = unit_rows(visitors["vector"]), unit_rows(members["vector"]), min(k + 1, len(members))
-            best, scores = np.empty((len(asked), keep), dtype=np.int64), np.empty((len(asked), keep))
-            for part in row_blocks(len(asked), len(stored)):
-                distance = -(asked[part] @ stored.T)
-                best[part] = np.argpartition(distance, keep - 1)[:, :keep]
-                scores[part] = np.take_along_axis(distance, best[part], 1)
-            found = {"distances": from_matrix(scores), "ids": from_matrix(to_numbers(members["id"])[best])}
-            return pa.table({"id": visitors["id"], **found})
-
-        visitors = sharded(visits.withColumn("list", F.explode("lists")), "visitors", "members")
-        hits = visitors.cogroup(sharded(candidates, "members", "visitors")).applyInArrow(
-            search, "id long, distances array<double>, ids array<long>"
+        shards = F.broadcast(shard_counts(visits, "visitors").join(shard_counts(candidates, "members"), "list"))
+        meetings = _sharded(visits, shards, "visitors").cogroup(_sharded(candidates, shards, "members"))
+        hits = meetings.applyInArrow(
+            lambda visitors, members: _search(visitors, members, k + 1),
+            "id long, distances array<double>, ids array<long>",
         )
-        closest = F.slice(F.sort_array(F.flatten(F.collect_list(F.arrays_zip("distances", "ids")))), 1, k + 1)
-        found = hits.groupBy("id").agg(closest.alias("found")).join(visits, "id").select("vector", "found")
-        return (
-            salted_join(self.members, found, ["vector"])
-            .selectExpr("id", f"posexplode(slice(filter(found, hit -> hit.ids <> id), 1, {k})) AS (place, hit)")
-            .selectExpr("id", "place + 1 AS hit_rank", "hit.ids AS neighbor_id", "-hit.distances AS similarity")
+        found = hits.groupBy("id").agg(closest_found(k + 1)).join(queries, "id").select("vector", "found")
+        return ranked_others(salted_join(self.members, found, ["vector"]), k).selectExpr(
+            "id", "neighbor_rank AS hit_rank", "neighbor_id", "-distance AS similarity"
         )
 
-    def _lists_to_probe(self, k: int, probes: int):
-        shared = self.members.sparkSession.sparkContext.broadcast((self.centres, self.sizes))
+    def _lists_to_probe(self, k: int, probes: int) -> Column:
+        filled = np.flatnonzero(self.sizes)
+        shared = self.members.sparkSession.sparkContext.broadcast((filled, self.centres[filled], self.sizes[filled]))
+        most = min(max(probes, k + 1), len(filled))
 
         @F.arrow_udf("array<long>")
         def nearest_lists(vectors: pa.Array) -> pa.Array:
-            centres, sizes = shared.value
-            filled, units = np.flatnonzero(sizes), unit_rows(vectors)
-            most = min(max(probes, k + 1), len(filled))
-            chunks = []
-            for part in row_blocks(len(units), len(filled)):
-                distance = -(units[part] @ centres[filled].T)
-                near = np.argpartition(distance, most - 1)[:, :most]
-                near = filled[np.take_along_axis(near, np.take_along_axis(distance, near, 1).argsort(axis=1), 1)]
-                wanted = (np.arange(most) < probes) | (sizes[near].cumsum(axis=1) - sizes[near] <= k)
-                offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
-                chunks.append(pa.ListArray.from_arrays(offsets, near[wanted]))
-            return pa.concat_arrays(chunks)
-
-        return nearest_lists("vector").alias("lists")
+            lists, centres, sizes = shared.value
+            near, _ = _most_similar(unit_rows(vectors), centres, most)
+            members_so_far = sizes[near].cumsum(axis=1) - sizes[near]
+            wanted = (np.arange(most) < probes) | (members_so_far <= k)
+            offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, lists[near[wanted]])
 
+        return nearest_lists("vector")
+
+
+def _most_similar(queries: np.ndarray, stored: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each unit query, the positions of its ``k`` best stored unit vectors, in order, and their negated cosines."""
+    places, distances = np.empty((len(queries), k), dtype=np.int64), np.empty((len(queries), k))
+    for part in row_blocks(len(queries), len(stored)):
+        negated = -(queries[part] @ stored.T)
+        places[part] = np.argpartition(negated, k - 1)[:, :k]
+        distances[part] = np.take_along_axis(negated, places[part], 1)
+    order = distances.argsort(axis=1)
+    return np.take_along_axis(places, order, 1), np.take_along_axis(distances, order, 1)
+
+
+def _search(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
+    if not (len(visitors) and len(members)):
+        return pa.table({})
+    places, distances = _most_similar(unit_rows(visitors["vector"]), unit_rows(members["vector"]), min(k, len(members)))
+    ids = to_numbers(members["id"])[places]
+    return pa.table({"id": visitors["id"], "distances": from_matrix(distances), "ids": from_matrix(ids)})
 
-def _build(vectors: DataFrame, path: str, seed: int) -> None:
-    def normalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"id": batch["id"], "vector": from_matrix(unit_rows(batch["vector"]).astype(np.float32))})
 
-    spark = vectors.sparkSession
-    units = materialize(vectors.select(F.col("id").cast("long"), "vector").mapInArrow(normalise, "id long, vector array<float>"))
+def _sharded(side: DataFrame, shards: DataFrame, own: str) -> GroupedData:
+    """Deal a side's rows over its ``own`` shards of their list, and repeat them for each shard of the other side."""
+
+    def shard(name: str) -> Column:
+        return F.pmod(F.xxhash64("id"), name) if name == own else F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+
+    numbers = (shard(name).alias(name) for name in ("visitors", "members"))
+    rows = side.join(shards, "list").select("list", "id", "vector", *numbers)
+    # Both sides stem from the same table; fresh column identities let Spark tell them apart.
+    return rows.toDF(*rows.columns).groupBy("list", "visitors", "members")
+
+
+def _train_centres(units: DataFrame, seed: int) -> np.ndarray:
     n = units.count()
     lists = min(math.isqrt(n) + 1, MAX_LISTS)
-    training = units if n <= lists * TRAINING_VECTORS_PER_LIST else materialize(units.sample(lists * TRAINING_VECTORS_PER_LIST / n, seed))
+    wanted = lists * TRAINING_VECTORS_PER_LIST
+    training = units if n <= wanted else materialize(units.sample(wanted / n, seed))
     centres = seed_sample(training, lists, seed)
     for _ in range(TRAINING_PASSES if n else 0):
-        means = lloyd_pass(training, {lists: centres}, {})[lists][0].means
-        centres = means / np.maximum(np.linalg.norm(means, axis=1, keepdims=True), 1e-12)
-    shared = spark.sparkContext.broadcast(centres)
+        clustering, _ = lloyd_pass(training, {lists: centres}, {})[lists]
+        centres = clustering.means / np.maximum(np.linalg.norm(clustering.means, axis=1, keepdims=True), 1e-12)
+    return centres
+
+
+def _build(vectors: DataFrame, path: str, seed: int) -> None:
+    @F.arrow_udf("array<float>")
+    def normalised(batch: pa.Array) -> pa.Array:
+        return from_matrix(unit_rows(batch).astype(np.float32))
+
+    units = materialize(vectors.select(F.col("id").cast("long"), normalised("vector").alias("vector")))
+    centres = _train_centres(units, seed)
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     @F.arrow_udf("long")
     def own_list(batch: pa.Array) -> pa.Array:
         return pa.array(nearest_centre(to_matrix(batch), shared.value))
 
     members = save_table(units.select(own_list("vector").alias("list"), "id", "vector"), f"{path}/members")
-    sizes = dict(members.groupBy("list").count().collect())
-    described = {
-        "list": np.arange(len(centres)),
-        "centre": from_matrix(centres),
-        "size": np.array([sizes.get(at, 0) for at in range(len(centres))], dtype=np.int64),
-    }
+    sizes = np.zeros(len(centres), dtype=np.int64)
+    for number, size in members.groupBy("list").count().collect():
+        sizes[number] = size
+    lists = pa.table({"list": np.arange(len(centres)), "centre": from_matrix(centres), "size": sizes})
     # The lists are written last: an index counts as saved only once they are there.
-    save_table(spark.createDataFrame(pa.table(described)).coalesce(1), f"{path}/lists")
+    save_table(vectors.sparkSession.createDataFrame(lists).coalesce(1), f"{path}/lists")

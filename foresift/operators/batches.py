@@ -10,9 +10,9 @@ def to_numbers(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long lists as a matrix with one row per list."""
+    """A column of equally long lists as a matrix with one row per list."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return to_numbers(vectors.flatten()).reshape(len(vectors), -1)
+    return to_numbers(vectors.flatten()).reshape(len(vectors), -1 if len(vectors) else 0)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.Array:

@@ -19,7 +19,12 @@ from foresift.sources.tables import small_table
 SPECIAL_CHARACTERS = ";'\"`*/\\#&$%^~|><"
 SPECIAL_PATTERN = "[" + "".join(f"\\x{ord(character):02x}" for character in SPECIAL_CHARACTERS) + "]"
 
-TEXT_FAULTS = {"leading_space": r"\A ", "trailing_space": r" (?![\s\S])", "double_space": "  ", "special_character": SPECIAL_PATTERN}
+TEXT_FAULTS = {
+    "leading_space": r"\A ",
+    "trailing_space": r" (?![\s\S])",
+    "double_space": "  ",
+    "special_character": SPECIAL_PATTERN,
+}
 OUTLIER_DEVIATIONS = 3
 INLIER_DEVIATIONS, INLIER_SHARE, INLIER_MIN_VALUES = 0.1, 0.2, 10
 
@@ -60,25 +65,32 @@ def row_checks(frame: DataFrame, identifiers: Sequence[str] = ()) -> DataFrame:
             }
         found = [("missing", f"count(*) - count({value})", "count(*)")]
         found += [(check, count, f"count({value})") for check, count in counts.items()]
-        entries = (f"struct('{check}' AS check_name, {count} AS n_rows, {base} AS base)" for check, count, base in found)
+        entries = (
+            f"struct('{check}' AS check_name, {count} AS n_rows, {base} AS base)" for check, count, base in found
+        )
         return f"array({', '.join(entries)}) AS checks"
 
     measured = frame.withColumn("_spreads", _spreads(frame, numeric)) if numeric else frame
     by_column = aggregate_columns(measured, {name: checks(name) for name in frame.columns})
-    comparable = (quoted(f.name) if isinstance(f.dataType, AtomicType) else F.to_json(quoted(f.name)) for f in frame.schema)
+    comparable = (
+        quoted(f.name) if isinstance(f.dataType, AtomicType) else F.to_json(quoted(f.name)) for f in frame.schema
+    )
     copies = frame.groupBy(*comparable).agg(F.count("*").alias("_copies"))
-    duplicates = copies.selectExpr("'*' AS column_name", "'duplicate' AS check_name", "sum(_copies - 1) AS n_rows", "sum(_copies) AS base")
+    duplicates = copies.selectExpr(
+        "'*' AS column_name", "'duplicate' AS check_name", "sum(_copies - 1) AS n_rows", "sum(_copies) AS base"
+    )
     return by_column.select("column_name", F.inline("checks")).unionByName(duplicates).where("n_rows > 0").selectExpr(
         "check_name",
         "column_name",
         "n_rows",
         "100 * n_rows / base AS pct",
-        "if(check_name = 'missing', CASE WHEN pct > 25 THEN 'High' WHEN pct > 5 THEN 'Moderate' ELSE 'Low' END, NULL) AS severity",
+        """CASE WHEN check_name <> 'missing' THEN NULL
+            WHEN pct > 25 THEN 'High' WHEN pct > 5 THEN 'Moderate' ELSE 'Low' END AS severity""",
     )
 
 
 def special_character_counts(frame: DataFrame) -> DataFrame:
-    """Per text column and special ``character``, the rows that hold it, its ``occurrences``, and the smallest ``example``."""
+    """Per text column and special ``character``: the rows that hold it, its ``occurrences``, and an ``example``."""
     texts = stack_columns(frame, columns_of_type(frame, StringType), "string")
     found = texts.withColumn("found", F.regexp_extract_all("value", F.lit(SPECIAL_PATTERN), 0))
     return found.withColumn("character", F.explode(F.array_distinct("found"))).groupBy("column_name", "character").agg(
@@ -95,15 +107,19 @@ def schema_findings(frame: DataFrame) -> DataFrame:
         faults = [fault for fault, pattern in TEXT_FAULTS.items() if re.search(pattern, name)]
         if faults:
             findings.append(("column_name", name, f"{', '.join(faults)}; rename to {clean_name(name)}"))
-    findings += [("time_zone", name, "timestamps have no time zone") for name in columns_of_type(frame, TimestampNTZType)]
+    findings += [
+        ("time_zone", name, "timestamps have no time zone") for name in columns_of_type(frame, TimestampNTZType)
+    ]
     return small_table(frame.sparkSession, findings, "check_name string, column_name string, detail string")
 
 
 def profile_findings(frame: DataFrame, identifiers: Sequence[str] = ()) -> DataFrame:
-    """What the date, type, distribution, correlation, format and text-variant profiles have to say, with a ``detail``."""
+    """The findings of the date, type, distribution, correlation, format and variant profiles, with a ``detail``."""
 
     def finding(profile: DataFrame, check: str, n_rows: str, detail: str) -> DataFrame:
-        return profile.selectExpr(f"'{check}' AS check_name", "column_name", f"{n_rows} AS n_rows", f"{detail} AS detail")
+        return profile.selectExpr(
+            f"'{check}' AS check_name", "column_name", f"{n_rows} AS n_rows", f"{detail} AS detail"
+        )
 
     correlations = profiling.column_correlations(frame, identifiers).withColumnRenamed("column_1", "column_name")
     variants = variant_groups(stack_columns(frame, columns_of_type(frame, StringType), "string"))
@@ -113,6 +129,8 @@ def profile_findings(frame: DataFrame, identifiers: Sequence[str] = ()) -> DataF
         finding(profiling.numeric_profile(frame, identifiers), "distribution", "n", "nullif(issues, '')"),
         finding(correlations, "correlation", "n", "lower(strength) || ' with ' || column_2"),
         finding(profiling.text_shapes(frame), "format", "n_matching", "shape"),
-        finding(variants.where("variant <> representative"), "text_variant", "n_rows", "variant || ' -> ' || representative"),
+        finding(
+            variants.where("variant <> representative"), "text_variant", "n_rows", "variant || ' -> ' || representative"
+        ),
     ]
     return reduce(DataFrame.unionByName, findings).where("detail IS NOT NULL")

@@ -84,7 +84,9 @@ def fill_character_budget(documents: DataFrame, name: str, text: str, budget: in
     lengths = documents.select(*others, F.coalesce(F.length(text), F.lit(0)).cast("long").alias("_chars"))
     placed = materialize(
         running_totals(lengths, [], [name], ["_chars"]).selectExpr(
-            *others, "_chars_running - _chars AS chars_before", f"greatest(least(_chars, {budget} - chars_before), 0) AS kept_chars"
+            *others,
+            "_chars_running - _chars AS chars_before",
+            f"greatest(least(_chars, {budget} - chars_before), 0) AS kept_chars",
         )
     )
     # Each of these documents keeps at least one character, so the budget bounds both broadcasts.

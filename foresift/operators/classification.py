@@ -86,7 +86,9 @@ def rate_at_top(share: Fraction) -> Column:
     level = 1 - share
     position = 1 + ceil_div(F.expr("tp + fp + tn + fn - 1") * level.numerator, level.denominator)
     on_top = F.expr("tn + fn + positives + negatives") >= position
-    return F.try_divide(F.sum(F.when(on_top, F.col("positives"))), F.sum(F.when(on_top, F.expr("positives + negatives"))))
+    return F.try_divide(
+        F.sum(F.when(on_top, F.col("positives"))), F.sum(F.when(on_top, F.expr("positives + negatives")))
+    )
 
 
 def score_bin(bins: Column | int) -> Column:

@@ -13,7 +13,7 @@ SCENE = ["image", "label"]
 
 
 def unpack_detections(predictions: DataFrame, min_score: float) -> DataFrame:
-    """One row per confident detection, from one row per ``image`` with parallel ``labels``, ``scores`` and ``boxes``."""
+    """One row per confident detection, from each ``image``'s parallel ``labels``, ``scores`` and ``boxes``."""
     rows = predictions.selectExpr("image", "inline(arrays_zip(labels, scores, boxes)) AS (label, score, box)")
     return rows.where(is_finite("score") & (F.col("score") > min_score))
 
@@ -23,8 +23,7 @@ def _found_truths(detections: DataFrame, truths: DataFrame, min_overlap: float,
 
     Sufficient overlap puts a true box's centre in or near the detected box, so the two meet in the centre's grid cell.
     """
-    detected = detections.groupBy(*SCENE, "box").agg(F.max("score").alias("score"))
-    filed = truths.withColumnRenamed("box", "truth")
+    detected, filed = detections, truths.withColumnRenamed("box", "truth")
     for axis in (0, 1):
         low, high = F.col("box")[axis], F.col("box")[axis + 2]
         slack = (high - low) * max(0.5 / min_overlap - 1, 0.0)
@@ -33,9 +32,10 @@ def _found_truths(detections: DataFrame, truths: DataFrame, min_overlap: float,
         detected = detected.withColumn(f"cell_{axis}", F.explode(cells))
         filed = filed.withColumn(f"cell_{axis}", F.floor(centre / cell_size))
     overlap = intersection_over_union("box", "truth")
-    crowded = find_hot_keys(detections, ["image"])[0]
+    cell = [*SCENE, "cell_0", "cell_1"]
+    distinct = detected.groupBy(*cell, "box").agg(F.max("score").alias("score"))
     picks = (
-        salted_join(detected, filed, [*SCENE, "cell_0", "cell_1"], hot=crowded)
+        salted_join(distinct, filed, cell, hot=find_hot_keys(detected, cell)[0])
         .where(overlap >= min_overlap)
         .groupBy(*SCENE, "box", "score")
         .agg(F.min(F.struct(-overlap, "truth"))["truth"].alias("truth"))
@@ -46,7 +46,7 @@ def _found_truths(detections: DataFrame, truths: DataFrame, min_overlap: float,
 def average_precision_by_label(
     detections: DataFrame, truths: DataFrame, min_overlap: float = 0.5, cell_size: float = 256.0
 ) -> DataFrame:
-    """Per ``label`` with true boxes: ``n_true``, ``n_detections``, ``n_hits`` and the interpolated ``average_precision``.
+    """Per ``label`` with true boxes: ``n_true``, ``n_detections``, ``n_hits`` and interpolated ``average_precision``.
 
     Both frames have ``image``, ``label`` and ``box``, and detections a ``score``. A true box is hit once, however often
     it is listed or detected. ``cell_size`` only affects speed, and should be a few times a typical box.
@@ -54,13 +54,22 @@ def average_precision_by_label(
     if not 0 < min_overlap <= 1:
         raise ValueError(f"The least overlap must be above 0 and at most 1, not {min_overlap}.")
     detections, truths = materialize(detections), materialize(truths.select(*SCENE, "box").distinct())
-    hits = _found_truths(detections, truths, min_overlap, cell_size).selectExpr("label", "score", "0 AS tries", "1 AS hits")
+    hits = _found_truths(detections, truths, min_overlap, cell_size).selectExpr(
+        "label", "score", "0 AS tries", "1 AS hits"
+    )
     outcomes = detections.selectExpr("label", "score", "1 AS tries", "0 AS hits").unionByName(hits)
     by_score = outcomes.groupBy("label", "score").agg(F.sum("tries").alias("tries"), F.sum("hits").alias("hits"))
     curve = running_totals(by_score, ["label"], [F.desc("score")], ["tries", "hits"])
     curve = curve.select(*by_score.columns, F.expr("hits_running / tries_running AS precision"))
     areas = running_maxima(curve, ["label"], ["score"], ["precision"]).groupBy("label").agg(
-        F.sum("tries").alias("n_detections"), F.sum("hits").alias("n_hits"), F.expr("sum(hits * precision_running) AS area")
+        F.sum("tries").alias("n_detections"),
+        F.sum("hits").alias("n_hits"),
+        F.expr("sum(hits * precision_running) AS area"),
+    )
+    labels = (
+        truths.groupBy("label")
+        .agg(F.count("*").alias("n_true"))
+        .join(areas, "label", "left")
+        .fillna(0, areas.columns[1:])
     )
-    labels = truths.groupBy("label").agg(F.count("*").alias("n_true")).join(areas, "label", "left").fillna(0, areas.columns[1:])
     return labels.selectExpr("label", "n_true", "n_detections", "n_hits", "area / n_true AS average_precision")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from foresift.functions import ColumnOrName
 
 FENCE = "```"
-LINKED_DATA_SCRIPT = r"""(?is)<script(?:\s[^>]*?)?\stype\s*=\s*["']?application/ld\+json(?=["'\s>])[^>]*>(.*?)</script\s*>"""
+LINKED_DATA_TYPE = r"""\stype\s*=\s*["']?application/ld\+json(?=["'\s>])"""
+LINKED_DATA_SCRIPT = rf"(?is)<script(?:\s[^>]*?)?{LINKED_DATA_TYPE}[^>]*>(.*?)</script\s*>"
 
 
 def _candidates(text: str) -> Iterator[str]:
@@ -35,7 +36,9 @@ def _first_json(text: str) -> str | None:
     """The first valid candidate, rewritten without repeated keys or numbers that no double can hold."""
     for candidate in _candidates(text):
         try:
-            value = json.loads(candidate, parse_constant=_refuse, parse_float=lambda n: max(min(float(n), 1e308), -1e308))
+            value = json.loads(
+                candidate, parse_constant=_refuse, parse_float=lambda n: max(min(float(n), 1e308), -1e308)
+            )
         except (ValueError, RecursionError):
             continue
         if isinstance(value, (dict, list)):

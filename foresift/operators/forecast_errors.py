@@ -36,7 +36,9 @@ def error_metrics(actual: ColumnOrName, predicted: ColumnOrName, *names: str) ->
 def asymmetric_loss(actual: ColumnOrName, predicted: ColumnOrName, missed_loss: float, missed_gain: float) -> Column:
     """Aggregate: the mean absolute error, weighing overrated negative actuals and underrated positive ones more."""
     actual, predicted = column(actual), column(predicted)
-    weight = F.when((actual < 0) & (predicted > actual), missed_loss).when((actual > 0) & (predicted < actual), missed_gain)
+    weight = F.when((actual < 0) & (predicted > actual), missed_loss).when(
+        (actual > 0) & (predicted < actual), missed_gain
+    )
     return F.avg(F.abs(predicted - actual) * weight.otherwise(1.0))
 
 
@@ -49,7 +51,8 @@ def sign_confusion(frame: DataFrame, keys: Sequence[str], actual: Column, predic
 def direction_metrics(confusion: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Accuracy, hit ratio and Somers' D from a :func:`sign_confusion`, whose cells stand for all pairs of rows."""
     cells = {
-        (a, p): F.expr(f"sum(if(actual_sign = {a} AND predicted_sign = {p}, double(n), 0D))") for a, p in product(SIGNS, SIGNS)
+        (a, p): F.expr(f"sum(if(actual_sign = {a} AND predicted_sign = {p}, double(n), 0D))")
+        for a, p in product(SIGNS, SIGNS)
     }
     pairs = [(first * second, q - p) for ((a, p), first), ((b, q), second) in product(cells.items(), repeat=2) if a < b]
     concordance = add_up(count if order > 0 else -count for count, order in pairs if order)
@@ -99,6 +102,6 @@ def conformal_bounds(forecasts: DataFrame, calibration: DataFrame, keep: Sequenc
 
 
 def interval_quality(actual: ColumnOrName) -> list[Column]:
-    """Aggregates over ``lower_bound`` and ``upper_bound``: the ``coverage`` of known outcomes, and the ``mean_width``."""
+    """Aggregates over ``lower_bound`` and ``upper_bound``: the ``coverage`` of known outcomes, and ``mean_width``."""
     covered = column(actual).between(F.col("lower_bound"), F.col("upper_bound"))
     return [F.avg(covered.cast("int")).alias("coverage"), F.expr("avg(upper_bound - lower_bound) AS mean_width")]

@@ -70,7 +70,7 @@ def _components(edges: DataFrame, level: int, chunk_edges: int) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CONTRACTION) -> DataFrame:
-    """For every ``node`` of the edges ``src`` to ``dst``, the smallest id of its ``component``. Ids are whole numbers."""
+    """For every ``node`` of the edges between whole numbers ``src`` and ``dst``, the least in its ``component``."""
     known = edges.select(F.col("src").cast("long"), F.col("dst").cast("long")).dropna()
     labelled = _components(known, 0, chunk_edges)
     smallest = labelled.groupBy("component").agg(F.min("node").alias("smallest"))
@@ -78,7 +78,7 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CONTRACT
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
-    """Every pair of different nodes ``src`` and ``dst`` that directed edges connect, with the fewest edges as ``distance``.
+    """Every pair of different nodes with a path from ``src`` to ``dst``, and its fewest edges as ``distance``.
 
     Each pass doubles the reach. A longer shortest path starts with one of exactly the present reach, so only those are
     extended, and a chain yields each of its pairs once.

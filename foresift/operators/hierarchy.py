@@ -55,10 +55,12 @@ def _parent_id() -> Column:
 
 
 def _upward(nodes: DataFrame, leaves: DataFrame, depth: int, width: int) -> DataFrame:
-    """For every inner node, the ``excess`` of its own ``vector`` over the best estimate from below, and its variance."""
+    """Per inner node, the ``excess`` of its own ``vector`` over the best estimate from below, and its variance."""
     below, levels = leaves, []
     for level in reversed(range(depth)):
-        children = below.selectExpr("method", f"slice(path, 1, {level + 1}) AS path", "vector AS children", "variance AS children_variance")
+        children = below.selectExpr(
+            "method", f"slice(path, 1, {level + 1}) AS path", "vector AS children", "variance AS children_variance"
+        )
         own = nodes.where(F.col("depth") == level).select("method", "path", "vector", "variance")
         families = own.unionByName(children, allowMissingColumns=True).groupBy("method", "path").agg(
             *(vector_total(name, width).alias(name) for name in ("vector", "children")),

@@ -13,7 +13,7 @@ from foresift.sources.workspace import materialize
 
 
 def pool_feature_ranks(impacts: DataFrame, keys: Sequence[str], model: str, impact_share: float) -> DataFrame:
-    """Pool the ``impact`` of each ``feature`` over a few models per group: ``total_impact``, ``median_rank``, ``selected``.
+    """Pool each ``feature``'s ``impact`` over a group's few models: ``total_impact``, ``median_rank``, ``selected``.
 
     As many features are selected as fit into ``impact_share`` of the cumulated impact. They are picked by median rank,
     which one model's odd preferences cannot sway. Ties go to the smaller name.
@@ -26,7 +26,9 @@ def pool_feature_ranks(impacts: DataFrame, keys: Sequence[str], model: str, impa
     within = F.col("total_impact_running") <= F.col("greatest") * impact_share + 1e-9
     quota = with_group_aggregates(cumulated, keys, greatest=F.max("total_impact_running"))
     quota = quota.groupBy(*keys).agg(F.count_if(within).alias("quota"))
-    placed = salted_join(row_numbers(pooled, keys, ["median_rank", "feature"], "place"), quota, keys, hot=find_hot_keys(pooled, keys)[0])
+    placed = salted_join(
+        row_numbers(pooled, keys, ["median_rank", "feature"], "place"), quota, keys, hot=find_hot_keys(pooled, keys)[0]
+    )
     return placed.select(*pooled.columns, F.expr("place <= quota AS selected"))
 
 

@@ -77,7 +77,7 @@ def asof_join(
     tolerance: timedelta | None = None,
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Attach the columns of the closest event in ``direction``, at most ``tolerance`` away; ties go to the earlier one."""
+    """Attach the closest event in ``direction``, at most ``tolerance`` away; ties go to the earlier one."""
     if direction not in DIRECTIONS:
         raise ValueError(f"The direction is one of {DIRECTIONS}, not {direction!r}.")
 

@@ -18,7 +18,7 @@ DIRECT_COMPARISONS = 20_000
 
 
 def _covered(points: np.ndarray, rivals: np.ndarray) -> np.ndarray:
-    """Which points some rival is nowhere above. Halving the points lets each half ignore the rivals out of its reach."""
+    """Which points some rival is nowhere above. Halving the points lets each half ignore rivals out of its reach."""
     rivals = rivals[(rivals <= points.max(axis=0, initial=-np.inf)).all(axis=1)]
     if len(points) == 1 or len(points) * len(rivals) <= DIRECT_COMPARISONS:
         return (rivals <= points[:, None]).all(axis=2).any(axis=1)
@@ -78,7 +78,9 @@ def pareto_optimal(
 
 def _merge_fronts(fronts: DataFrame) -> DataFrame:
     last = fronts.agg(F.max("block")).first()[0]
-    points = fronts.where("block > 0").selectExpr("block AS later", "explode(sequence(0, block - 1)) AS earlier", "_costs")
+    points = fronts.where("block > 0").selectExpr(
+        "block AS later", "explode(sequence(0, block - 1)) AS earlier", "_costs"
+    )
     rivals = fronts.where(f"block < {last}").selectExpr(
         f"explode(sequence(block + 1, {last})) AS later", "block AS earlier", "_costs AS _costs"
     )

@@ -17,7 +17,10 @@ from foresift.functions import quoted
 from foresift.functions.dates import days_between, round_down
 from foresift.functions.numeric import nan_to_null
 from foresift.functions.text import category_label, tokens, word_count
-from foresift.operators.point_in_time import AGE, DAY, GAP, History, Lookback
+from foresift.operators.point_in_time.categories import window_value_counts, window_variety
+from foresift.operators.point_in_time.history import DAY, History, Lookback
+from foresift.operators.point_in_time.medians import window_medians
+from foresift.operators.point_in_time.moments import AGE, GAP, window_statistics
 from foresift.operators.profiling import columns_of_type
 from foresift.operators.ranking import one_row_per_key
 from foresift.operators.skew import salted_join
@@ -106,7 +109,7 @@ def discover_features(
     relationships: Sequence[Relationship],
     switches: FeatureSwitches = FeatureSwitches(),
 ) -> DataFrame:
-    """Every row of ``primary`` with the features of each relationship. No event from its prediction point on is used."""
+    """Every row of ``primary`` with the features of each relationship, from events before its prediction point."""
     declared = _validate(tables, relationships)
     lookups = [link for link in relationships if not link.time_column and not _event_parent(link, declared)]
     points = primary
@@ -129,7 +132,9 @@ def _validate(tables: Mapping[str, DataFrame], relationships: Sequence[Relations
         if link.parent is not None and (link.parent not in declared or declared[link.parent].parent is not None):
             raise ValueError(f"The parent of {link.label!r} must be declared before it and hang off the primary table.")
         if bool(link.time_column) != bool(link.lookbacks) or (link.time_column and _event_parent(link, declared)):
-            raise ValueError(f"{link.label!r} needs a time column and lookbacks together, or neither under an event table.")
+            raise ValueError(
+                f"{link.label!r} needs a time column and lookbacks together, or neither under an event table."
+            )
         named = [*link.keys.values(), *link.texts, *link.ignored, *filter(None, [link.time_column])]
         require_columns(tables[link.table], named, f"The table {link.table!r}")
         declared[link.label] = link
@@ -219,13 +224,19 @@ def _attach_history(
         raise ValueError(f"The names {AGE!r} and {GAP!r} are taken by timing features; rename them in {link.table!r}.")
     events = events.withColumns({name: nan_to_null(quoted(name)) for name in numbers})
     history = History(
-        points.withColumns(keys), events, list(keys), prediction_point, timed.time_column, timed.lookbacks, timed.rounding
+        points.withColumns(keys),
+        events,
+        list(keys),
+        prediction_point,
+        timed.time_column,
+        timed.lookbacks,
+        timed.rounding,
     ).narrowed()
 
     labels = columns_of_type(events, (StringType, BooleanType), [*keys, *link.texts])
-    features = [history.summaries(_measures(numbers, labels, link is timed, switches))]
+    features = [window_statistics(history, _measures(numbers, labels, link is timed, switches))]
     if switches.numeric_median and numbers:
-        features.append(history.medians(numbers))
+        features.append(window_medians(history, numbers))
     categories = {name: F.col(quoted(name)) for name in labels} | _calendar_parts(events, own_times, switches)
     features += _category_features(history, categories, link.texts, numbers, switches)
 
@@ -236,7 +247,7 @@ def _attach_history(
     names = {name: f"{link.label}_{name}" for name in derived}
     zero = [names[name] for name in derived if name in counts or "_n_unique_" in name]
     prefixed = (frame.toDF(*(names.get(name, name) for name in frame.columns)) for frame in features)
-    return history.attach_to(result.withColumns(keys), *prefixed, zero=zero).drop(*keys)
+    return history.attach(*prefixed, to=result.withColumns(keys), zero=zero).drop(*keys)
 
 
 def _measures(
@@ -281,4 +292,9 @@ def _category_features(
     if not attributes:
         return []
     needs_objects = totals or any("value_counts" in names for names in columns.values())
-    return [history.widen(history.categories(attributes, totals) if needs_objects else history.variety(attributes), columns)]
+    return [
+        history.widen(
+            window_value_counts(history, attributes, totals) if needs_objects else window_variety(history, attributes),
+            columns,
+        )
+    ]

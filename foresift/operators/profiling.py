@@ -17,6 +17,7 @@ from foresift.functions.numeric import finite
 from foresift.functions.text import VALUE_PATTERNS, case_shapes
 from foresift.operators.ordered import interpolated_quantile, value_distribution
 from foresift.operators.reshape import melt
+from foresift.sources.tables import small_table
 
 FLOATING = (DoubleType, FloatType)
 
@@ -56,7 +57,9 @@ def present(frame: DataFrame, name: str) -> str:
 
 def stack_columns(frame: DataFrame, names: Sequence[str], data_type: str) -> DataFrame:
     """One row of ``column_name`` and ``value`` for every cell of the named columns."""
-    cells = F.expr(f"CAST(array({', '.join(f'CAST({quoted(name)} AS {data_type})' for name in names)}) AS ARRAY<{data_type}>)")
+    cells = F.expr(
+        f"CAST(array({', '.join(f'CAST({quoted(name)} AS {data_type})' for name in names)}) AS ARRAY<{data_type}>)"
+    )
     stacked = frame.select(F.posexplode(cells).alias("place", "value"))
     return stacked.select(constant(list(names), "array<string>")[F.col("place")].alias("column_name"), "value")
 
@@ -70,12 +73,16 @@ def aggregate_columns(frame: DataFrame, aggregates: Mapping[str, str]) -> DataFr
 
 def missing_values(frame: DataFrame) -> DataFrame:
     """The number of null and NaN values in each column, as ``n_missing``."""
-    return aggregate_columns(frame, {name: f"count(*) - count({present(frame, name)}) AS n_missing" for name in frame.columns})
+    return aggregate_columns(
+        frame, {name: f"count(*) - count({present(frame, name)}) AS n_missing" for name in frame.columns}
+    )
 
 
 def numeric_profile(frame: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
     """Counts, moments, exact quartiles and ``issues`` of each numeric column. The shape statistics are sample forms."""
-    values = stack_columns(frame, columns_of_type(frame, NumericType, skip), "double").withColumn("value", finite("value"))
+    values = stack_columns(
+        frame, columns_of_type(frame, NumericType, skip), "double"
+    ).withColumn("value", finite("value"))
     moments = values.groupBy("column_name").agg(
         F.count("value").alias("n"),
         F.count_if(F.col("value").isNull()).alias("n_missing"),
@@ -109,7 +116,9 @@ def approximate_profile(frame: DataFrame, identifiers: Sequence[str] = ()) -> Da
 
     def sketches(name: str) -> str:
         value = present(frame, name)
-        quantiles = f"percentile_approx(double({value}), array(0.25, 0.5, 0.75, 0.99), 2000)" if name in numeric else "NULL"
+        quantiles = (
+            f"percentile_approx(double({value}), array(0.25, 0.5, 0.75, 0.99), 2000)" if name in numeric else "NULL"
+        )
         return f"""count(*) - count({value}) AS n_missing, count({value}) AS n_values,
             hll_sketch_estimate(hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), 14)) AS approx_distinct,
             CAST({quantiles} AS ARRAY<DOUBLE>) AS quantiles"""
@@ -126,7 +135,9 @@ def column_correlations(frame: DataFrame, skip: Sequence[str] = ()) -> DataFrame
     listed = constant([{"a": a, "b": b} for a, b in pairs], "array<struct<a: int, b: int>>")
     row = F.array(*(finite(quoted(name)).cast("double") for name in names)).cast("array<double>")
     # One row without values keeps every pair in the result, also for an empty table.
-    rows = frame.select(row.alias("row")).unionByName(frame.sparkSession.range(1, numPartitions=1).selectExpr("NULL AS row"))
+    rows = frame.select(row.alias("row")).unionByName(
+        frame.sparkSession.range(1, numPartitions=1).selectExpr("NULL AS row")
+    )
     both = rows.select("row", F.inline(listed)).selectExpr(
         "a", "b", "if(row[b] IS NULL, NULL, row[a]) AS x", "if(row[a] IS NULL, NULL, row[b]) AS y"
     )
@@ -147,31 +158,22 @@ def duplicate_report(frame: DataFrame, top: int = 3, widest: int = 4) -> DataFra
     A table without whole copies gives no rows. Dropping a column never lowers the duplicates, and ties go to fewer
     columns, so a set that has ``top`` smaller subsets cannot rank and is not counted.
     """
-    names = frame.columns
+    names = tuple(frame.columns)
     sizes = [size for size in range(2, widest + 1) if sum(math.comb(size, less) for less in range(2, size)) < top]
-    everything = tuple(range(len(names)))
-    sets = [everything, *(subset for size in sizes for subset in combinations(everything, size) if subset != everything)]
-    rows = frame.selectExpr(*(f"{present(frame, name)} AS c{at}" for at, name in enumerate(names)))
-    combinations_seen = rows.groupingSets([[f"c{at}" for at in subset] for subset in sets], *rows.columns).agg(
-        F.grouping_id().alias("left_out"), F.count("*").alias("n")
-    )
-    described = {
-        str(sum(1 << (len(names) - 1 - at) for at in everything if at not in subset)): {
-            "place": place,
-            "column_set": ",".join(names[at] for at in subset),
-        }
+    sets = [names, *(subset for size in sizes for subset in combinations(names, size) if subset != names)]
+    projections = {
+        place: {f"c{at}": F.expr(present(frame, name) if name in subset else "NULL") for at, name in enumerate(names)}
         for place, subset in enumerate(sets)
     }
-    counted = combinations_seen.groupBy("left_out").agg(F.sum(F.col("n") - 1).alias("n_duplicates"), F.sum("n").alias("n"))
-    labelled = counted.withColumn("subset", constant(described, "map<string, struct<place: int, column_set: string>>")[F.col("left_out").cast("string")])
-    entry = "struct(left_out > 0, -n_duplicates, subset.place, subset.column_set, n_duplicates, 100 * n_duplicates / n AS pct)"
-    listed = f"""slice(filter(sets, (s, at) -> sets[0].n_duplicates > 0 AND (at = 0 OR s.n_duplicates > sets[0].n_duplicates)),
-        1, {top + 1})"""
-    return (
-        labelled.selectExpr(f"sort_array(collect_list({entry})) AS sets")
-        .selectExpr(f"posexplode({listed}) AS (subset_rank, found)")
-        .select("subset_rank", "found.column_set", "found.n_duplicates", "found.pct")
-    )
+    projected = melt(frame, [], "place", projections)
+    repeats = projected.groupBy(projected.columns).count().groupBy("place")
+    # One row per set of columns.
+    counted = sorted(repeats.agg(F.expr("sum(count - 1) AS surplus"), F.sum("count").alias("rows")).collect())
+    whole = [row for row in counted[:1] if row["surplus"]]
+    further = [row for row in counted if whole and row["surplus"] > whole[0]["surplus"]]
+    ranked = whole + sorted(further, key=lambda row: -row["surplus"])[:top]
+    results = [(rank, ",".join(sets[at]), n, 100 * n / rows) for rank, (at, n, rows) in enumerate(ranked)]
+    return small_table(frame.sparkSession, results, "subset_rank int, column_set string, n_duplicates long, pct double")
 
 
 def type_suggestions(frame: DataFrame) -> DataFrame:
@@ -230,6 +232,8 @@ def text_shapes(frame: DataFrame) -> DataFrame:
     )
     several_cases = F.array_size(F.array_remove(F.array(*cases), 0)) > 1
     notable = {name: several_cases if name in cases else F.col(name) < F.col("n_values") for name in shapes}
-    rows = {name: {"n_matching": name, "notable": F.lit(True) if name == "digits" else notable[name]} for name in shapes}
+    rows = {
+        name: {"n_matching": name, "notable": F.lit(True) if name == "digits" else notable[name]} for name in shapes
+    }
     found = melt(counts, ["column_name", "n_values"], "shape", rows).where("notable AND n_matching > 0")
     return found.select("column_name", "shape", "n_matching", "n_values")

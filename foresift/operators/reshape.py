@@ -34,7 +34,9 @@ def with_margins(
     return frame.select(*others, F.inline(F.array(*levels))).groupBy("grain", *dimensions, *keep).agg(*aggregates)
 
 
-def melt(frame: DataFrame, keep: Sequence[str], name: str, rows: Mapping[object, Mapping[str, ColumnOrName]]) -> DataFrame:
+def melt(
+    frame: DataFrame, keep: Sequence[str], name: str, rows: Mapping[object, Mapping[str, ColumnOrName]]
+) -> DataFrame:
     """One row per input row and entry of ``rows``. Unlike ``unpivot`` an entry can bring several value columns."""
     entries = [
         F.struct(F.lit(label).alias(name), *(column(value).alias(field) for field, value in values.items()))
@@ -97,5 +99,7 @@ def explanation_strength(explanations: ColumnOrName, feature: str) -> Column:
 def fill_by_type(frame: DataFrame, number: float = -9999, text: str = "") -> DataFrame:
     """Replace missing numbers by a sentinel and missing texts by a default, for consumers that can't take nulls."""
     defaults = {NumericType: number, StringType: text}
-    fills = {quoted(f.name): fill for f in frame.schema for kind, fill in defaults.items() if isinstance(f.dataType, kind)}
+    fills = {
+        quoted(f.name): fill for f in frame.schema for kind, fill in defaults.items() if isinstance(f.dataType, kind)
+    }
     return frame.fillna(fills) if fills else frame

@@ -24,7 +24,7 @@ def sample_rows(frame: DataFrame, identity: Sequence[str], n: int, seed: int) ->
 
 
 def group_fold(group: Sequence[ColumnOrName], folds: int, holdout: float, seed: int) -> Column:
-    """0 for a ``holdout`` share of the groups, else a fold from 1. Give a row id as ``group`` for plain random folds."""
+    """0 for a ``holdout`` share of the groups, else a fold from 1. A row id as ``group`` gives plain random folds."""
     fold = uniform_below(folds, seed, "group fold", *group) + 1
     return F.when(uniform(seed, "group holdout", *group) < holdout, HOLDOUT).otherwise(fold).cast("int")
 

@@ -69,11 +69,13 @@ def conditional_curves(frame: DataFrame, model: RowModel, output: str, feature:
     return curves.withColumn("centered", F.col(output) - F.col("_anchor")).drop("_anchor")
 
 
-def permutation_impacts(frame: DataFrame, identity: Sequence[str], model: RowModel, loss: Column, repeats: int) -> DataFrame:
+def permutation_impacts(
+    frame: DataFrame, identity: Sequence[str], model: RowModel, loss: Column, repeats: int
+) -> DataFrame:
     """Per ``repeat`` and input ``feature``, the ``impact``: how much the mean ``loss`` rises when it is shuffled.
 
-    ``loss`` is an expression over the frame's columns and the model's outputs. Each repeat deals the rows at random into
-    chains, and a row borrows from the one before it, so one shuffle of the table serves all features.
+    ``loss`` is an expression over the frame's columns and the model's outputs. Each repeat deals the rows at random
+    into chains, and a row borrows from the one before it, so one shuffle of the table serves all features.
     """
     inputs = F.struct(*map(quoted, model.inputs))
     repeated = frame.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
@@ -83,6 +85,11 @@ def permutation_impacts(frame: DataFrame, identity: Sequence[str], model: RowMod
     paired = repeated.withColumn("_donor", F.coalesce(F.lag(inputs).over(chain), last))
     trials = score_rows(paired, model).select(*map(quoted, paired.columns), loss.alias("_loss"))
     trials = trials.withColumn("_feature", F.explode(constant(list(model.inputs), "array<string>")))
-    borrowed = {name: F.when(F.col("_feature") == name, F.col("_donor")[name]).otherwise(F.col(quoted(name))) for name in model.inputs}
+    borrowed = {
+        name: F.when(F.col("_feature") == name, F.col("_donor")[name]).otherwise(F.col(quoted(name)))
+        for name in model.inputs
+    }
     shuffled = score_rows(trials.withColumns(borrowed), model)
-    return shuffled.groupBy("repeat", F.col("_feature").alias("feature")).agg(F.avg(loss - F.col("_loss")).alias("impact"))
+    return shuffled.groupBy("repeat", F.col("_feature").alias("feature")).agg(
+        F.avg(loss - F.col("_loss")).alias("impact")
+    )

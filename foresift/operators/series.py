@@ -62,7 +62,7 @@ def resample(
     categories: Sequence[str] = (),
     texts: Sequence[str] = (),
 ) -> DataFrame:
-    """Gap-free series by 'day', 'week' or 'month', from each key's first event to its last, with ``n_rows`` events each.
+    """Gap-free series by 'day', 'week' or 'month', from each key's first event to its last, counted in ``n_rows``.
 
     Numbers are summed, to 0 in empty periods. Categories keep their latest value (the smallest among ties) and carry it
     forward. Texts become their mean length.
@@ -120,7 +120,7 @@ def recent_values(value: ColumnOrName, length: int, window: WindowSpec) -> Colum
 
 @dataclass(frozen=True, order=True)
 class CarryOver:
-    """How advertising lingers: spend ``l`` periods ago weighs ``decay ** ((l - peak) ** 2)``, for ``length`` periods."""
+    """How advertising lingers for ``length`` periods: spend ``l`` back weighs ``decay ** ((l - peak) ** 2)``."""
 
     length: int
     peak: int

@@ -50,7 +50,7 @@ def _with_statistics(series: DataFrame, compute: Callable[[np.ndarray], dict], n
 
 
 def _triangular_factor(features: np.ndarray, target: np.ndarray) -> np.ndarray | None:
-    """R of the QR decomposition of the centred, unit-length columns; None if the fit is singular or the target constant.
+    """R of the QR decomposition of the standardised columns; None if the fit is singular or the target constant.
 
     Its last column splits the target's variance: one square per feature added, and the unexplained share at the end.
     """
@@ -107,9 +107,12 @@ def _residual_statistics(residuals: np.ndarray, lags: int) -> dict:
 def residual_diagnostics(series: DataFrame, lags: int = 10, min_length: int = 30) -> DataFrame:
     """Test :func:`gather_series` residuals for autocorrelation, non-normality and changing variance.
 
-    Gives ``durbin_watson`` and each of ``RESIDUAL_TESTS`` with its ``_p`` value. Short and constant series are left out.
+    Gives ``durbin_watson`` and each of ``RESIDUAL_TESTS`` with its ``_p`` value. Short and constant series are left
+    out.
     """
-    testable = series.where((F.col("n") >= max(min_length, 2 * lags + 2)) & (F.array_min("values") < F.array_max("values")))
+    testable = series.where(
+        (F.col("n") >= max(min_length, 2 * lags + 2)) & (F.array_min("values") < F.array_max("values"))
+    )
     names = ["durbin_watson", *RESIDUAL_TESTS, *(f"{name}_p" for name in RESIDUAL_TESTS)]
     return _with_statistics(testable, lambda values: _residual_statistics(values, lags), names)
 
@@ -170,5 +173,7 @@ def _rescaled_range_statistics(values: np.ndarray) -> dict:
 
 def hurst_exponents(series: DataFrame, min_changes: int = 16) -> DataFrame:
     """The rescaled-range estimate ``hurst`` from the last ``n_used`` changes, a power of two, of each series."""
-    estimated = _with_statistics(series.where(F.col("n") > min_changes), _rescaled_range_statistics, ["n_used", "hurst"])
+    estimated = _with_statistics(
+        series.where(F.col("n") > min_changes), _rescaled_range_statistics, ["n_used", "hurst"]
+    )
     return estimated.withColumn("n_used", F.col("n_used").cast("int"))

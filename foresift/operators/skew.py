@@ -81,8 +81,8 @@ def salted_join(
     """Join ``facts``, whose keys may be skewed, to a ``lookup`` that has few rows per key.
 
     The facts of a hot key are dealt over all tasks, and only that key's lookup rows are repeated. Finding the hot keys
-    takes a pass over ``facts``; pass ``hot`` to reuse a finding or to make it on a cheaper frame. It may cover a
-    subset of ``keys``, and the result is right whatever it holds.
+    takes a pass over ``facts``; pass ``hot`` to reuse a finding or to make it on a cheaper frame. The result is right
+    whatever it holds. It may cover only some of ``keys``, provided that the lookup has few rows per value of those too.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join repeats lookup rows, so it cannot be a {how!r} join.")
@@ -95,7 +95,9 @@ def salted_join(
     # The salt comes from the row, not from chance, so a task that is run again deals its rows the same way.
     content = F.xxhash64(*keys, *others[:SALT_COLUMNS])
     dealt = facts.withColumn("_salt", F.when(hot.matches(), F.pmod(content, F.lit(salts))).otherwise(0).cast("int"))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot.matches(), salts - 1).otherwise(0))))
+    repeated = lookup.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.when(hot.matches(), salts - 1).otherwise(0)))
+    )
     return join(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -14,14 +14,18 @@ CELL = ["cell_x", "cell_y"]
 
 
 def _with_centres(cells: DataFrame, cells_per_degree: int) -> DataFrame:
-    centres = [((F.col(cell) + 0.5) / cells_per_degree).alias(f"center_{axis}") for cell, axis in zip(CELL, ("lon", "lat"))]
+    centres = [
+        ((F.col(cell) + 0.5) / cells_per_degree).alias(f"center_{axis}") for cell, axis in zip(CELL, ("lon", "lat"))
+    ]
     return cells.select(*CELL, *centres, *(name for name in cells.columns if name not in CELL))
 
 
 def occupied_cells(places: DataFrame, cells_per_degree: int) -> DataFrame:
     """The grid cells that hold any of the places (``longitude``, ``latitude``), with their centres and ``count``."""
     numbers = (F.floor(F.col(axis) * cells_per_degree).cast("int") for axis in ("longitude", "latitude"))
-    return _with_centres(places.groupBy(*(number.alias(name) for number, name in zip(numbers, CELL))).count(), cells_per_degree)
+    return _with_centres(
+        places.groupBy(*(number.alias(name) for number, name in zip(numbers, CELL))).count(), cells_per_degree
+    )
 
 
 def covering_cells(
@@ -53,12 +57,14 @@ def cells_away_from(cells: DataFrame, sites: DataFrame, metres: float) -> DataFr
         ends = (F.floor((F.col("centre")[axis] + side * reach) / edge) for side in (-1, 1))
         centres = centres.withColumn(cube, F.explode(F.sequence(*ends)))
     distance = F.sqrt(add_up(F.pow(F.col("site")[axis] - F.col("centre")[axis], 2) for axis in range(3)))
-    near = salted_join(located.distinct(), centres, cubes, hot=find_hot_keys(located, cubes)[0]).where(distance <= reach)
+    near = salted_join(
+        located.distinct(), centres, cubes, hot=find_hot_keys(located, cubes)[0]
+    ).where(distance <= reach)
     return cells.join(near.select(*CELL).distinct(), CELL, "left_anti")
 
 
 def class_overlaps(sites: DataFrame, site_class: str, metres: float) -> DataFrame:
-    """Each site once per class that occurs, with ``n_overlaps``: the sites of that class within ``metres``, itself too."""
+    """Each site once per class, with ``n_overlaps``: the sites of that class within ``metres``, itself included."""
     located = sites.withColumn("point", F.array(*earth_position("longitude", "latitude")))
     counts = neighbor_counts(located.select("point", F.col(site_class).alias("label")), chord_length(metres))
     by_class = counts.groupBy("point").agg(F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("_counts"))

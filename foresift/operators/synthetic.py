@@ -64,7 +64,9 @@ def _list(draws: _Draws, values: Sequence, weights: Sequence[float] | None = Non
 
 def _str(draws: _Draws, length: int = 8, characters: str = string.ascii_lowercase) -> Column:
     _require(length > 0 and bool(characters), "it needs a length and characters")
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.lit(length)), lambda at: draws.letter(characters, "letter", at)), "")
+    return F.array_join(
+        F.transform(F.sequence(F.lit(1), F.lit(length)), lambda at: draws.letter(characters, "letter", at)), ""
+    )
 
 
 def _word(draws: _Draws) -> Column:
@@ -130,7 +132,7 @@ def _generated_column(name: str, datatype: str, options: str | None, seed: int)
 
 
 def generate_table(spark: SparkSession, specification: Iterable[Mapping], rows: int, seed: int = 0) -> DataFrame:
-    """``row_id`` from 1 to ``rows``, and one column per specification row of ``name``, ``datatype`` and JSON ``options``.
+    """``row_id`` from 1 to ``rows``, and a column per specification row: ``name``, ``datatype``, JSON ``options``.
 
     The options are the keyword arguments of the data type's entry in ``GENERATORS``, and ``null_probability``.
     """

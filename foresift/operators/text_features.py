@@ -18,7 +18,7 @@ SentenceScorer = Callable[[Column], Column]
 
 
 def character_tfidf(texts: DataFrame, key: str, text: str, longest: int, min_documents: int) -> DataFrame:
-    """Per text and ``ngram`` of up to ``longest`` characters, its ``df`` and its smoothed, unit-length TF-IDF ``weight``."""
+    """Per text and ``ngram`` of up to ``longest`` characters, its ``df`` and its unit-length TF-IDF ``weight``."""
     known = texts.dropna(subset=[text])
     characters = F.split(F.regexp_replace(F.lower(text), WHITE_SPACE + "{2,}", " "), "")
     # Shuffling the texts by key lets their n-grams, which are many times more, be counted where they arise.
@@ -33,11 +33,13 @@ def character_tfidf(texts: DataFrame, key: str, text: str, longest: int, min_doc
     frequent = counts.groupBy("ngram").agg(F.count("*").alias("df")).where(F.col("df") >= min_documents)
     idf = 1 + F.log((1 + known.agg(F.count("*")).scalar()) / (1 + F.col("df")))
     weighted = salted_join(counts, frequent.withColumn("idf", idf), ["ngram"])
-    return weighted.selectExpr(key, "ngram", "df", f"tf * idf / sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY {key})) AS weight")
+    return weighted.selectExpr(
+        key, "ngram", "df", f"tf * idf / sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY {key})) AS weight"
+    )
 
 
 def distinguishing_ngrams(texts: DataFrame, text: str, is_good: Column, top: int, min_documents: int) -> DataFrame:
-    """The ``top`` words and word pairs whose smoothed document counts lean most to the 'good' and to the 'bad' ``side``."""
+    """The ``top`` words and word pairs whose document counts lean most to the 'good' and to the 'bad' ``side``."""
     labelled = texts.select(is_good.alias("good"), tokens(text).alias("tokens")).where("good IS NOT NULL")
     counts = (
         labelled.select("good", F.explode(F.array_distinct(ngrams("tokens", 2, " "))).alias("ngram"))
@@ -47,20 +49,26 @@ def distinguishing_ngrams(texts: DataFrame, text: str, is_good: Column, top: int
         .withColumn("ratio", F.expr("(n_good + 1) / (n_bad + 1)"))
     )
     sides = melt(counts, counts.columns, "side", {"good": {"lean": "ratio"}, "bad": {"lean": -F.col("ratio")}})
-    ranked = top_k_per_group(sides, ["side"], [F.desc("lean"), F.expr("n_good + n_bad").desc(), "ngram"], top, "ngram_rank")
+    ranked = top_k_per_group(
+        sides, ["side"], [F.desc("lean"), F.expr("n_good + n_bad").desc(), "ngram"], top, "ngram_rank"
+    )
     balance = texts.agg((F.count_if(~is_good) + 2) / (F.count_if(is_good) + 2)).scalar()
-    return ranked.select("side", "ngram_rank", "ngram", "n_good", "n_bad", F.log(F.col("ratio") * balance).alias("log_ratio"))
+    return ranked.select(
+        "side", "ngram_rank", "ngram", "n_good", "n_bad", F.log(F.col("ratio") * balance).alias("log_ratio")
+    )
 
 
 def lexicon_scorer(positive: Sequence[str], negative: Sequence[str]) -> SentenceScorer:
-    """A scorer whose ``magnitude`` counts a sentence's listed words and whose ``score``, from -1 to 1, is their balance."""
+    """A scorer whose ``magnitude`` counts the listed words, and whose ``score``, from -1 to 1, is their balance."""
 
     def tally(found: Column) -> Column:
         return F.struct(count_listed(found, positive).alias("up"), count_listed(found, negative).alias("down"))
 
     def balance(counts: Column) -> Column:
         magnitude = counts["up"] + counts["down"]
-        return F.struct(or_zero(F.try_divide(counts["up"] - counts["down"], magnitude)).alias("score"), magnitude.alias("magnitude"))
+        return F.struct(
+            or_zero(F.try_divide(counts["up"] - counts["down"], magnitude)).alias("score"), magnitude.alias("magnitude")
+        )
 
     return lambda sentence: once(once(words(sentence), tally), balance)
 
@@ -72,13 +80,17 @@ def sentence_rollup(texts: DataFrame, keep: Sequence[str], text: str, scorer: Se
     the tone of the whole, which is why the extremes are kept.
     """
     scored = texts.select(*keep, F.transform(sentences(text, r"[.!?\n]"), scorer).alias("scored"))
-    lists = scored.selectExpr(*keep, "scored.score AS score", "transform(scored, s -> s.score * s.magnitude) AS weighted")
+    lists = scored.selectExpr(
+        *keep, "scored.score AS score", "transform(scored, s -> s.score * s.magnitude) AS weighted"
+    )
     kinds = ("score", "weighted")
     centred = lists.withColumns({f"{kind}_mean": F.try_divide(array_sum(kind), F.array_size(kind)) for kind in kinds})
 
     def described(kind: str) -> list[Column]:
         squares = array_sum(F.transform(kind, lambda value: F.pow(value - F.col(f"{kind}_mean"), 2)))
-        spread = F.when(F.array_min(kind) == F.array_max(kind), 0.0).otherwise(F.sqrt(F.try_divide(squares, F.array_size(kind))))
+        spread = F.when(F.array_min(kind) == F.array_max(kind), 0.0).otherwise(
+            F.sqrt(F.try_divide(squares, F.array_size(kind)))
+        )
         statistics = {"min": F.array_min(kind), "max": F.array_max(kind), "mean": F.col(f"{kind}_mean"), "std": spread}
         return [value.alias(f"{kind}_{name}") for name, value in statistics.items()]
 

@@ -39,5 +39,7 @@ def variant_groups(values: DataFrame, min_share: float = 0.001, similarity: floa
         "variant",
         "n_rows",
         F.first("variant").over(group).alias("representative"),
-        F.sum("n_rows").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("group_rows"),
+        F.sum("n_rows")
+        .over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        .alias("group_rows"),
     )

@@ -11,7 +11,8 @@ from foresift.functions.arrays import top_labels
 from foresift.functions.dates import parse_day
 from foresift.functions.numeric import scale_to_total
 from foresift.models.linear import fit_linear_model
-from foresift.operators.point_in_time import History, Lookback
+from foresift.operators.point_in_time.history import History, Lookback
+from foresift.operators.point_in_time.moments import window_statistics
 from foresift.operators.ranking import commonest_values, fold_rare
 from foresift.operators.reshape import with_margins
 from foresift.operators.series import scale_by_group_maximum
@@ -44,15 +45,17 @@ def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_delay_history(flights: DataFrame, panels: Mapping[str, tuple[Sequence[str], Sequence[int]]]) -> DataFrame:
-    """Add ``<panel>_<feature>_<days>d`` to stored flights. The day before is left out: its outcomes may not be in yet."""
+    """Add ``<panel>_<feature>_<days>d`` to stored flights, leaving out yesterday, whose outcomes may be pending."""
     result = flights
     busy = find_hot_keys(flights, *(keys for keys, _ in panels.values()))
     for (panel, (keys, reaches)), hot in zip(panels.items(), busy):
-        history = History(flights, flights, keys, "flight_day", "flight_day", [Lookback.days(days, 1) for days in reaches])
-        summaries = history.summaries({"delay_minutes": ["avg", "max"], "delayed": ["avg"]})
+        history = History(
+            flights, flights, keys, "flight_day", "flight_day", [Lookback.days(days, 1) for days in reaches]
+        )
+        summaries = window_statistics(history, {"delay_minutes": ["avg", "max"], "delayed": ["avg"]})
         named = [f"{source}_{days}d AS {panel}_{name}_{days}d" for days in reaches for name, source in FEATURES.items()]
         counts = [f"{panel}_n_{days}d" for days in reaches]
-        result = history.attach_to(result, summaries.selectExpr(*history.point_columns, *named), zero=counts, hot=hot)
+        result = history.attach(summaries.selectExpr(*history.point_columns, *named), to=result, zero=counts, hot=hot)
     return result
 
 
@@ -62,7 +65,9 @@ def flight_panel_features(spark: SparkSession, data_dir: str, output_dir: str |
     flights = materialize(read_flights(spark, data_dir))
     features = with_delay_history(flights, PANELS)
     derived = [name for name in features.columns if name not in flights.columns]
-    return save_table(features.select("flight_id", "flight_day", *derived), f"{job_folder(spark, output_dir)}/flight_features")
+    return save_table(
+        features.select("flight_id", "flight_day", *derived), f"{job_folder(spark, output_dir)}/flight_features"
+    )
 
 
 @job
@@ -70,10 +75,14 @@ def flight_delay_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scoring_from: date = SCORING_FROM
 ) -> DataFrame:
     """Learn take-off delays from the schedule and recent delays of earlier flights, and score the later ones."""
-    folder, flights = job_folder(spark, output_dir), materialize(read_flights(spark, data_dir).dropna(subset=["flight_day"]))
+    folder, flights = (
+        job_folder(spark, output_dir), materialize(read_flights(spark, data_dir).dropna(subset=["flight_day"]))
+    )
     recent = [f"{panel}_rate_{days}d" for panel, (_, reaches) in MODEL_PANELS.items() for days in reaches]
     features = materialize(
-        with_delay_history(flights, MODEL_PANELS).select(*flights.columns, *recent, F.weekday("flight_day").alias("weekday"))
+        with_delay_history(flights, MODEL_PANELS).select(
+            *flights.columns, *recent, F.weekday("flight_day").alias("weekday")
+        )
     )
     is_later = F.col("flight_day") >= scoring_from
     categories = ["weekday", "carrier_code", "origin_airport", "destination_airport"]
@@ -113,10 +122,12 @@ def flight_delay_crosstab(spark: SparkSession, data_dir: str, named_origins: int
 
 @job
 def delay_cause_breakdown(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
-    """Share out each late flight's delay among its reported causes, name the main ones, and relate it to the carrier's worst."""
+    """Share out each late flight's delay among its causes, name the main ones, and compare with its carrier's worst."""
     reported = {cause: F.greatest(f"delay_{cause}", F.lit(0.0)) for cause in CAUSES}
     flights = read_table(spark, data_dir, "flights").where("delay_30 AND delay_minutes > 0")
-    late = materialize(flights.select("flight_id", "carrier_code", "delay_minutes", *(f"delay_{cause}" for cause in CAUSES)).distinct())
+    late = materialize(
+        flights.select("flight_id", "carrier_code", "delay_minutes", *(f"delay_{cause}" for cause in CAUSES)).distinct()
+    )
     main_causes = top_labels({cause: F.nullif(minutes, F.lit(0.0)) for cause, minutes in reported.items()}, top)
     return scale_by_group_maximum(late, ["carrier_code"], "delay_minutes", "share_of_worst").select(
         *("flight_id", "carrier_code", "delay_minutes", "share_of_worst"),

@@ -1,6 +1,7 @@
 WITH f AS (
     SELECT DISTINCT *,
-        CASE WHEN regexp_full_match(flight_date, '\d\d/\d\d/\d{4}') THEN try_strptime(flight_date, '%m/%d/%Y')::DATE END AS flight_day
+        CASE WHEN regexp_full_match(flight_date, '\d\d/\d\d/\d{4}')
+            THEN try_strptime(flight_date, '%m/%d/%Y')::DATE END AS flight_day
     FROM flights
 ), keyed AS (
     SELECT flight_id, flight_day, delay_minutes, delay_30::INT AS delayed,
@@ -11,7 +12,8 @@ WITH f AS (
     FROM f
 ), history AS (
     SELECT own.flight_id, own.flight_day, own.panel || own.days AS name,
-        {n: count(past.flight_id), avg: avg(past.delay_minutes), max: max(past.delay_minutes), rate: avg(past.delayed)} AS s
+        {n: count(past.flight_id), avg: avg(past.delay_minutes), max: max(past.delay_minutes), rate: avg(past.delayed)}
+            AS s
     FROM keyed own
     LEFT JOIN keyed past ON own.panel = past.panel AND own.days = past.days AND own.member = past.member
         AND past.flight_day >= own.flight_day - own.days AND past.flight_day < own.flight_day - 1

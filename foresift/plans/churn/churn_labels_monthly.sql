@@ -1,7 +1,8 @@
 WITH dated AS (
     SELECT o_custkey, o_orderdate::DATE AS day FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL
 ), calendar AS (
-    SELECT unnest(range(date_trunc('month', min(day)), max(day) - INTERVAL 3 MONTH, INTERVAL 1 MONTH))::DATE AS pred_point
+    SELECT unnest(range(date_trunc('month', min(day)), max(day) - INTERVAL 3 MONTH, INTERVAL 1 MONTH))::DATE
+        AS pred_point
     FROM dated
 ), months AS (
     SELECT c.o_custkey, pred_point, count(day) AS n

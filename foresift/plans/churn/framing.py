@@ -44,13 +44,21 @@ def weekly_usage(starts: DataFrame, usage: DataFrame, account: str, spans: tuple
     Gives each week's sum of ``amount`` and, for each of ``spans``, the sum over that many weeks before it.
     """
     to_week, to_monday = PERIODS["week"]
-    daily = materialize(usage.dropna(subset=["day"]).groupBy(account, "day").agg(F.sum(finite("amount")).alias("amount")))
+    daily = materialize(
+        usage.dropna(subset=["day"]).groupBy(account, "day").agg(F.sum(finite("amount")).alias("amount"))
+    )
     today = daily.agg(F.max("day")).scalar()
     opened = starts.where(F.col("start") <= today).selectExpr(account, "start AS day", "double(NULL) AS amount")
     used = daily.join(starts, account).where("day >= start").select(opened.columns)
-    weeks = used.unionByName(opened).groupBy(account, to_week("day").alias("week")).agg(F.sum("amount").alias("week_amount"))
+    weeks = (
+        used.unionByName(opened)
+        .groupBy(account, to_week("day").alias("week"))
+        .agg(F.sum("amount").alias("week_amount"))
+    )
     calendar = fill_periods(weeks.withColumn("today", today), [account], "week", until=to_week("today"))
-    trailing = (trailing_sum("week_amount", n, series_window([account], "week")).alias(f"last_{n}_weeks") for n in spans)
+    trailing = (
+        trailing_sum("week_amount", n, series_window([account], "week")).alias(f"last_{n}_weeks") for n in spans
+    )
     return calendar.select(account, to_monday("week").alias("week_start"), "week_amount", *trailing)
 
 
@@ -62,10 +70,12 @@ def churn_labels_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def renewal_prediction_points(spark: SparkSession, data_dir: str, points: int = 9, weeks_apart: int = 4) -> DataFrame:
-    """List the Mondays ahead of each policy's renewal on which to predict it, so that a model learns every lead time."""
+    """List the Mondays ahead of each renewal on which to predict it, so that a model learns every lead time."""
     renewals = read_table(spark, data_dir, "policies").dropna(subset=["end_date"])
     lead_times = F.explode(F.sequence(F.lit(weeks_apart), F.lit(points * weeks_apart), F.lit(weeks_apart)))
-    expanded = renewals.select("policy_id", lead_times.alias("weeks_to_renewal"), week_start("end_date").alias("renewal_week"))
+    expanded = renewals.select(
+        "policy_id", lead_times.alias("weeks_to_renewal"), week_start("end_date").alias("renewal_week")
+    )
     return expanded.withColumn("pred_point", F.date_sub("renewal_week", F.col("weeks_to_renewal") * 7))
 
 

@@ -24,10 +24,13 @@ NEGATIVE_WORDS = ("bad", "broken", "slow", "awful")
 def desk_threads(posts: DataFrame, desk: str, brand_spellings: Sequence[str], mask: str) -> DataFrame:
     """The threads that the replies from or about ``desk`` form, each as one ``conversation`` with the brand masked."""
     involved = posts.where((F.col("author_id") == desk) | F.col("body").contains(desk))
-    members = connected_components(involved.selectExpr("post_id AS src", "in_response_to AS dst")).toDF("node", "thread_id")
+    members = connected_components(
+        involved.selectExpr("post_id AS src", "in_response_to AS dst")
+    ).toDF("node", "thread_id")
     bodies = posts.select("post_id", "created_at", replace_terms("body", brand_spellings, mask).alias("body"))
     return members.join(bodies, F.expr("node = post_id"), "left").groupBy("thread_id").agg(
-        F.count("post_id").alias("n_posts"), ordered_concat("body", ["created_at", "post_id"], PARAGRAPH_BREAK).alias("conversation")
+        F.count("post_id").alias("n_posts"),
+        ordered_concat("body", ["created_at", "post_id"], PARAGRAPH_BREAK).alias("conversation"),
     )
 
 
@@ -50,7 +53,7 @@ def support_threads(
 
 
 def assemble_transcripts(turns: DataFrame) -> DataFrame:
-    """Per ``conv_id``, its texts joined in the order of ``turn``, and its last turn. Copies travel as one counted row."""
+    """Per ``conv_id``, its texts joined in order of ``turn``, and its last turn. Copies travel as one counted row."""
     distinct = turns.groupBy("conv_id", "turn", "text", "role").agg(F.count("*").alias("copies"))
     repeated = F.concat("text", F.repeat(F.concat(F.lit(PARAGRAPH_BREAK), "text"), (F.col("copies") - 1).cast("int")))
     assembled = distinct.groupBy("conv_id").agg(
@@ -58,7 +61,9 @@ def assemble_transcripts(turns: DataFrame) -> DataFrame:
         ordered_concat(repeated, ["turn", "text"], PARAGRAPH_BREAK).alias("transcript"),
         F.max(F.struct("turn", "text", "role")).alias("last"),
     )
-    return assembled.selectExpr("* EXCEPT (last)", *(f"last.{name} AS last_{name}" for name in ("turn", "role", "text")))
+    return assembled.selectExpr(
+        "* EXCEPT (last)", *(f"last.{name} AS last_{name}" for name in ("turn", "role", "text"))
+    )
 
 
 def assemble_pages(pages: DataFrame) -> DataFrame:
@@ -70,7 +75,9 @@ def assemble_pages(pages: DataFrame) -> DataFrame:
         F.col("file_name").alias("role"),
         "text",
     )
-    return assemble_transcripts(turns).selectExpr("conv_id AS document", "n_turns AS n_pages", "last_turn AS last_page", "transcript AS text")
+    return assemble_transcripts(turns).selectExpr(
+        "conv_id AS document", "n_turns AS n_pages", "last_turn AS last_page", "transcript AS text"
+    )
 
 
 @job
@@ -82,8 +89,15 @@ def conversation_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def json_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the verdict from each of the agent's answers, which wrap their JSON in code fences or prose."""
-    answers = read_table(spark, data_dir, "agent_events").where("event_type = 'CHUNK'").select("event_id", "delta_text").distinct()
-    recovered = answers.select("event_id", recover_json("delta_text").alias("json")).withColumn("verdict", F.try_parse_json("json"))
+    answers = (
+        read_table(spark, data_dir, "agent_events")
+        .where("event_type = 'CHUNK'")
+        .select("event_id", "delta_text")
+        .distinct()
+    )
+    recovered = answers.select("event_id", recover_json("delta_text").alias("json")).withColumn(
+        "verdict", F.try_parse_json("json")
+    )
 
     def text(field: str) -> str:
         is_text = f"schema_of_variant(try_variant_get(verdict, '$.{field}')) = 'STRING'"

@@ -21,7 +21,9 @@ def read_documents(spark: SparkSession, data_dir: str, text_files: str | None =
     if text_files:
         files = read_text_files(spark, data_dir, text_files)
         return files.selectExpr("xxhash64(file_name) AS doc_id", "file_name", "file_name AS source", "text")
-    return read_table(spark, data_dir, "documents").selectExpr("doc_id", "'doc_' || doc_id || '.md' AS file_name", "source", "text")
+    return read_table(spark, data_dir, "documents").selectExpr(
+        "doc_id", "'doc_' || doc_id || '.md' AS file_name", "source", "text"
+    )
 
 
 @job
@@ -36,7 +38,9 @@ def document_chunks(
 ) -> DataFrame:
     """Cut documents into overlapping chunks of a fixed size, and save them with their source for a vector store."""
     documents = spread(read_documents(spark, data_dir, text_files).select("doc_id", "source", "text"))
-    chunks = fixed_chunks(documents, "text", size, overlap, unit).select("doc_id", "chunk_no", "start_offset", "source", "chunk_text")
+    chunks = fixed_chunks(documents, "text", size, overlap, unit).select(
+        "doc_id", "chunk_no", "start_offset", "source", "chunk_text"
+    )
     return save_table(chunks, f"{job_folder(spark, output_dir)}/chunks")
 
 
@@ -47,20 +51,24 @@ def recursive_chunks(spark: SparkSession, data_dir: str, limit: int = 256, text_
 
 
 @job
-def corpus_char_budget(spark: SparkSession, data_dir: str, budget: int = 300_000, text_files: str | None = None) -> DataFrame:
+def corpus_char_budget(
+    spark: SparkSession, data_dir: str, budget: int = 300_000, text_files: str | None = None
+) -> DataFrame:
     """Fill a prompt's character budget from the corpus in file-name order, cutting the document that crosses it."""
     documents = read_documents(spark, data_dir, text_files).select("doc_id", "file_name", "text")
     return fill_character_budget(documents, "file_name", "text", budget)
 
 
 def live_blog_articles(pages: DataFrame) -> DataFrame:
-    """Replace each page's ``html`` by the ``n_updates`` and the ``article_text`` of the live blog in its linked data."""
+    """Replace each page's ``html`` by the ``n_updates`` and ``article_text`` of the live blog in its linked data."""
     scripts = pages.withColumn("script", last_linked_data("html"))
-    blogs = scripts.withColumn("updates", F.try_variant_get(strict_json("script"), "$.liveBlogUpdate", "array<variant>"))
+    blogs = scripts.withColumn(
+        "updates", F.try_variant_get(strict_json("script"), "$.liveBlogUpdate", "array<variant>")
+    )
     return blogs.selectExpr(
         "* EXCEPT (html, script, updates)",
         "coalesce(array_size(updates), 0) AS n_updates",
-        "array_join(transform(updates, entry -> try_variant_get(entry, '$.articleBody', 'string')), '') AS article_text",
+        "array_join(transform(updates, one -> try_variant_get(one, '$.articleBody', 'string')), '') AS article_text",
     )
 
 

@@ -1,5 +1,6 @@
 WITH pieces AS (
-    SELECT post_id, regexp_extract_all(unnest(regexp_split_to_array(body, '[.!?\n]')), '\pL+') AS words FROM support_posts
+    SELECT post_id, regexp_extract_all(unnest(regexp_split_to_array(body, '[.!?\n]')), '\pL+') AS words
+    FROM support_posts
 ), sentences AS (
     SELECT post_id, len([w FOR w IN words IF lower(w) IN ('good', 'great', 'thanks', 'love')]) AS p,
         len([w FOR w IN words IF lower(w) IN ('bad', 'broken', 'slow', 'awful')]) AS m,

@@ -51,7 +51,9 @@ def cold_start_assembly(spark: SparkSession, data_dir: str, output_dir: str | No
 def what_if_scenarios(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Put demand history and the forecasts with and without promotion into one table for planners."""
     runs, scenarios = read_table(spark, data_dir, "demand_forecasts"), ("promo_off", "promo_on")
-    side_by_side = spread_values(runs, SERIES_WEEK, "run_name", nan_to_null("prediction"), dict(zip(scenarios, scenarios)))
+    side_by_side = spread_values(
+        runs, SERIES_WEEK, "run_name", nan_to_null("prediction"), dict(zip(scenarios, scenarios))
+    )
     future = side_by_side.where("has_promo_off").selectExpr(
         *SERIES_WEEK, "1 AS is_pred_period", *scenarios, "promo_on - promo_off AS promo_gain"
     )
@@ -71,7 +73,11 @@ def demand_levels_summary(spark: SparkSession, data_dir: str, run: str = "first
         .withColumn("is_new", F.col("week_start") == F.min("week_start").over(Window.partitionBy(*SERIES)))
         .join(predictions, SERIES_WEEK, "left")
     )
-    members = {"total": {"member": F.lit(ALL)}, "category": {"member": "sku_category"}, "series": {"member": "store_sku"}}
+    members = {
+        "total": {"member": F.lit(ALL)},
+        "category": {"member": "sku_category"},
+        "series": {"member": "store_sku"},
+    }
     levels = melt(weeks, ["week_start", "is_new", "actual", "predicted"], "grain", members).dropna(subset=["member"])
     return levels.groupBy("grain", "member", "week_start").agg(
         F.count("*").alias("n_series"),

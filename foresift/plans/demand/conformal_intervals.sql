@@ -4,7 +4,8 @@ WITH f AS (
     FROM demand_forecasts
     WHERE isfinite(prediction) AND isfinite(q05) AND isfinite(q95)
 ), margins AS (
-    SELECT quantile_cont(abs(y - p), 0.9) AS a, quantile_cont(y - p, 0.05) AS below, quantile_cont(y - p, 0.95) AS above,
+    SELECT quantile_cont(abs(y - p), 0.9) AS a, quantile_cont(y - p, 0.05) AS below,
+        quantile_cont(y - p, 0.95) AS above,
         quantile_cont(greatest(lo - y, y - hi), 0.9) AS c
     FROM f
     JOIN (SELECT DISTINCT store_sku, week_start, units AS y FROM store_demand) USING (store_sku, week_start)

@@ -12,5 +12,6 @@ WITH weeks AS (
     WHERE member IS NOT NULL
     GROUP BY ALL
 )
-SELECT * REPLACE (if(abs(actual) > 1e-9, actual, NULL) AS actual, if(abs(predicted) > 1e-9, predicted, NULL) AS predicted)
+SELECT * REPLACE (if(abs(actual) > 1e-9, actual, NULL) AS actual,
+    if(abs(predicted) > 1e-9, predicted, NULL) AS predicted)
 FROM sums

@@ -21,10 +21,14 @@ def _demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def residual_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None, run: str = "backtest") -> DataFrame:
+def residual_tests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: str = "backtest"
+) -> DataFrame:
     """Test whether each series' forecast residuals are plain noise. The saved table also holds the p-values."""
     paired = read_forecasts(spark, data_dir, "prediction", run=run).join(read_actuals(spark, data_dir), SERIES_WEEK)
-    residuals = gather_series(paired.withColumn("residual", F.expr("units - prediction")), SERIES, "week_start", "residual")
+    residuals = gather_series(
+        paired.withColumn("residual", F.expr("units - prediction")), SERIES, "week_start", "residual"
+    )
     results = save_table(residual_diagnostics(residuals), f"{job_folder(spark, output_dir)}/residual_tests")
     return results.select(*SERIES, "n", "durbin_watson", *RESIDUAL_TESTS)
 
@@ -32,7 +36,9 @@ def residual_tests(spark: SparkSession, data_dir: str, output_dir: str | None =
 @job
 def stationarity_tests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Test whether each series returns to a steady level. The saved table also holds the critical values."""
-    results = save_table(stationarity(_demand_series(spark, data_dir)), f"{job_folder(spark, output_dir)}/stationarity_tests")
+    results = save_table(
+        stationarity(_demand_series(spark, data_dir)), f"{job_folder(spark, output_dir)}/stationarity_tests"
+    )
     return results.select(*SERIES, "n", "n_lags", "adf_stat", "kpss_stat")
 
 

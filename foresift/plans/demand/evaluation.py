@@ -43,10 +43,14 @@ def forecast_direction_metrics(spark: SparkSession, data_dir: str, output_dir: s
 
 @job
 def retraining_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compare the errors before and after retraining, per store and in total, on the weeks that both models forecast."""
+    """Compare the errors before and after retraining, per store and in total, on weeks that both models forecast."""
     models = {"first model": "first", "retrained model": "retrained"}
-    both = spread_values(read_table(spark, data_dir, "demand_forecasts"), SERIES_WEEK, "run_name", finite("prediction"), models)
-    paired = read_actuals(spark, data_dir, "store").join(both.select(*SERIES_WEEK, *models.values()).dropna(), SERIES_WEEK)
+    both = spread_values(
+        read_table(spark, data_dir, "demand_forecasts"), SERIES_WEEK, "run_name", finite("prediction"), models
+    )
+    paired = read_actuals(spark, data_dir, "store").join(
+        both.select(*SERIES_WEEK, *models.values()).dropna(), SERIES_WEEK
+    )
     summary = with_margins(
         save_table(paired, f"{job_folder(spark, output_dir)}/paired_predictions"),
         {"store": ["store"], "total": []},

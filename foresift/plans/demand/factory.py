@@ -38,7 +38,7 @@ CANDIDATES = {"level": [*LEVEL], "promotion": [*LEVEL, *PROMOTION], "seasonal":
 
 
 def forecast_examples(demand: DataFrame) -> DataFrame:
-    """One row per week with known units and ``distance``, with the ``FEATURES`` as of that week and the later ``units``.
+    """Per week with known units and ``distance``, the ``FEATURES`` as of that week and the later ``units``.
 
     The examples from a series' last known week, marked ``is_forecast``, aim at the weeks after the forecast ``point``.
     """
@@ -56,7 +56,9 @@ def forecast_examples(demand: DataFrame) -> DataFrame:
         return aggregate.over(weeks.rowsBetween(1 - rows, 0))
 
     def usual(rows: int) -> Column:
-        return F.coalesce(recent(F.avg(F.when(F.col("promo") == 0, F.col("units"))), rows), recent(F.avg("units"), rows))
+        return F.coalesce(
+            recent(F.avg(F.when(F.col("promo") == 0, F.col("units"))), rows), recent(F.avg("units"), rows)
+        )
 
     origins = known.withColumn("latest", F.sort_array(recent(F.collect_list("units"), 8))).select(
         *SERIES,
@@ -92,7 +94,9 @@ def train_category_models(examples: DataFrame, hot: HotKeys) -> DataFrame:
     stages = F.when(F.col("week_start") <= split, F.lit(["backtest", "final"])).otherwise(F.lit(["final"]))
     target = clip(F.col("units") / F.col("scale"), -MAX_SCALED_TARGET, MAX_SCALED_TARGET)
     staged = training.withColumn("stage", F.explode(stages))
-    fitted = materialize(fit_per_group(staged, [*CATEGORY, "stage"], list(FEATURES), target, "scale", 1e-2, candidates=CANDIDATES))
+    fitted = materialize(
+        fit_per_group(staged, [*CATEGORY, "stage"], list(FEATURES), target, "scale", 1e-2, candidates=CANDIDATES)
+    )
     validation = training.where(F.col("origin") >= split)
     errors = (
         salted_join(validation, fitted.where("stage = 'backtest'"), CATEGORY, hot=hot, null_safe=True)
@@ -116,10 +120,14 @@ def demand_forecast_factory(spark: SparkSession, data_dir: str, output_dir: str
     [large_categories] = find_hot_keys(demand, CATEGORY)
     models = save_table(train_category_models(examples, large_categories), f"{folder}/models/{run_id}")
     run = F.lit(run_id).alias("run_id")
-    append_table(models.select(run, F.now().alias("trained_at"), *CATEGORY, "candidate", "backtest_mae"), f"{folder}/run_log")
+    append_table(
+        models.select(run, F.now().alias("trained_at"), *CATEGORY, "candidate", "backtest_mae"), f"{folder}/run_log"
+    )
 
     modelled = salted_join(examples.where("is_forecast"), models, CATEGORY, "left", large_categories, null_safe=True)
-    forecasts = materialize(modelled.select(*SERIES, "distance", "week_start", *CATEGORY, _forecast().alias("prediction"), "units"))
+    forecasts = materialize(
+        modelled.select(*SERIES, "distance", "week_start", *CATEGORY, _forecast().alias("prediction"), "units")
+    )
     append_table(forecasts.drop("units").select(run, "*"), f"{folder}/predictions")
     log_report("Forecast error", forecasts.agg(*error_metrics("units", "prediction", "n", "rmse", "mae", "smape")))
     return forecasts.drop("units")

@@ -2,7 +2,8 @@ WITH d AS (
     SELECT DISTINCT store_sku, week_start, units AS y FROM store_demand WHERE isfinite(units)
 ), classes AS (
     SELECT store_sku,
-        greatest(1, ceil(5 * (rank() OVER (ORDER BY median(y)) - 1) / greatest(count(*) OVER () - 1, 1)))::INT AS size_class
+        greatest(1, ceil(5 * (rank() OVER (ORDER BY median(y)) - 1) / greatest(count(*) OVER () - 1, 1)))::INT
+            AS size_class
     FROM d
     GROUP BY store_sku
 )

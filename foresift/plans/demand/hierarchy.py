@@ -28,13 +28,17 @@ BASE_WEEKS = 8
 
 def _weekly_nodes(spark: SparkSession, data_dir: str, *node_columns: str) -> DataFrame:
     rows = each_node(read_demand(spark, data_dir, *LEVELS, finite("units").alias("units")), node_path(LEVELS))
-    return rows.groupBy(*node_columns, "week_start").agg(F.count("*").alias("n_rows"), or_zero(F.sum("units")).alias("units"))
+    return rows.groupBy(*node_columns, "week_start").agg(
+        F.count("*").alias("n_rows"), or_zero(F.sum("units")).alias("units")
+    )
 
 
 def node_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per node with its ``path``, and its ``history`` and the root's (``totals``) over all weeks, latest first."""
+    """Per node its ``path``, and its ``history`` and the root's (``totals``) over all weeks, latest first."""
     by_week = F.map_from_entries(F.collect_list(F.struct("week_start", "units")))
-    nodes = materialize(_weekly_nodes(spark, data_dir, *NODE, "path").groupBy(*NODE, "path").agg(by_week.alias("by_week")))
+    nodes = materialize(
+        _weekly_nodes(spark, data_dir, *NODE, "path").groupBy(*NODE, "path").agg(by_week.alias("by_week"))
+    )
     root = nodes.where("depth = 0").select(F.sort_array(F.map_entries("by_week"), asc=False)).scalar()
     history = "map_values(map_zip_with(map_from_entries(root), by_week, (week, total, own) -> coalesce(own, 0D)))"
     return nodes.withColumn("root", root).selectExpr(*NODE, "path", f"{history} AS history", "root.value AS totals")
@@ -61,8 +65,14 @@ def hierarchy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = F.array_compact(F.zip_with("history", "totals", F.try_divide))
     root_forecast = sorted_quantile(F.sort_array(F.slice("totals", 1, BASE_WEEKS)), 0.5)
     top_down = root_forecast * F.try_divide(array_sum(shares), F.array_size(shares))
-    nodes = materialize(node_histories(spark, data_dir).select(*NODE, "path", _base_forecast().alias("base"), top_down.alias("top_down")))
-    sums = sum_over_leaves(least_squares_leaves(nodes, "base", LEAF_DEPTH), [], bottom_up=F.col("base"), least_squares=F.col("value"))
+    nodes = materialize(
+        node_histories(spark, data_dir).select(
+            *NODE, "path", _base_forecast().alias("base"), top_down.alias("top_down")
+        )
+    )
+    sums = sum_over_leaves(
+        least_squares_leaves(nodes, "base", LEAF_DEPTH), [], bottom_up=F.col("base"), least_squares=F.col("value")
+    )
     methods = ("bottom_up", "top_down", "least_squares")
     reconciled = materialize(nodes.join(sums, NODE).select(*NODE, "base", *methods))
     check_coherence(reconciled, methods)
@@ -84,6 +94,8 @@ def hierarchy_weighted_reconciliation(
     nodes = materialize(histories.select(*NODE, "path", _base_forecast().alias("base"), errors.alias("errors")))
     leaves = minimum_trace_leaves(nodes, "base", "errors", LEAF_DEPTH, periods)
     sums = sum_over_leaves(leaves, [], **{name: F.when(F.col("method") == name, F.col("value")) for name in WEIGHTINGS})
-    reconciled = save_table(nodes.select(*NODE, "base").join(sums, NODE), f"{job_folder(spark, output_dir)}/reconciled_forecasts")
+    reconciled = save_table(
+        nodes.select(*NODE, "base").join(sums, NODE), f"{job_folder(spark, output_dir)}/reconciled_forecasts"
+    )
     check_coherence(reconciled, WEIGHTINGS)
     return reconciled

@@ -1,4 +1,4 @@
-"""Conformal intervals: ranges around forecasts that are calibrated on past errors instead of assuming a distribution."""
+"""Conformal intervals: ranges around forecasts, calibrated on past errors instead of an assumed distribution."""
 
 from datetime import date
 
@@ -38,7 +38,9 @@ def conformal_intervals(spark: SparkSession, data_dir: str, coverage: float = 0.
         .join(read_actuals(spark, data_dir).withColumnRenamed("units", "actual"), SERIES_WEEK, "left")
     )
     calibration = forecasts.where("run_name = 'backtest' AND actual IS NOT NULL")
-    bounds = conformal_bounds(forecasts.where("run_name = 'first model'"), calibration, [*SERIES_WEEK, "actual"], coverage)
+    bounds = conformal_bounds(
+        forecasts.where("run_name = 'first model'"), calibration, [*SERIES_WEEK, "actual"], coverage
+    )
     intervals = materialize(bounds)
     log_report("Crossed quantiles repaired", forecasts.agg(F.count_if("crossed").alias("forecasts")))
     log_report("Intervals", intervals.groupBy("method").agg(*interval_quality("actual")))
@@ -66,12 +68,20 @@ def adaptive_conformal_intervals(
     features, known = list(ERROR_FEATURES), F.col("error").isNotNull()
     others = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS)), F.col("fold")))
     training = forecasts.where(known).withColumn("fold", others)
-    models = materialize(fit_per_group(training, ["fold"], features, "error", F.expr("pow(size + 1, -1.5)"), non_negative=features))
+    models = materialize(
+        fit_per_group(training, ["fold"], features, "error", F.expr("pow(size + 1, -1.5)"), non_negative=features)
+    )
 
     predicted = F.greatest("intercept", F.lit(LEAST_ERROR_SCALE)) + weighted_features(features)
     # There is one model per fold.
-    scaled = forecasts.join(F.broadcast(models), "fold", "left").withColumn("error_scale", F.coalesce(predicted, F.lit(1.0)))
+    scaled = forecasts.join(F.broadcast(models), "fold", "left").withColumn(
+        "error_scale", F.coalesce(predicted, F.lit(1.0))
+    )
     multiple = group_quantiles(scaled.where(known), [], F.expr("error / error_scale"), {"multiple": coverage}).scalar()
     return scaled.where(~is_early).withColumn("margin", multiple * F.col("error_scale")).selectExpr(
-        *SERIES_WEEK, "prediction", "error_scale", "prediction - margin AS lower_bound", "prediction + margin AS upper_bound"
+        *SERIES_WEEK,
+        "prediction",
+        "error_scale",
+        "prediction - margin AS lower_bound",
+        "prediction + margin AS upper_bound",
     )

@@ -42,8 +42,10 @@ def _engagement() -> dict[str, Column]:
 ENGAGEMENT = FormulaModel(("value", "props"), _engagement)
 
 
-def run_scoring(spark: SparkSession, source: Location, model: RowModel, output: Location, score: str = "score") -> DataFrame:
-    """Replace ``output`` by the source's rows with the model's columns added, and log the mean of the column ``score``."""
+def run_scoring(
+    spark: SparkSession, source: Location, model: RowModel, output: Location, score: str = "score"
+) -> DataFrame:
+    """Replace ``output`` by the source's rows with the model's columns added, and log the mean of ``score``."""
     started, observed = time.perf_counter(), Observation()
     scored = score_rows(spread(source.read(spark)), model)
     saved = output.overwrite(scored.observe(observed, F.count("*").alias("rows"), F.avg(score).alias("mean")))
@@ -71,7 +73,11 @@ def read_specification(spark: SparkSession, source: Location) -> list:
 
 @job
 def synthetic_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, specification: Location | None = None, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    specification: Location | None = None,
+    seed: int = 0,
 ) -> DataFrame:
     """Generate a test table with as many rows as there are policies, from a column specification or the example one."""
     example = [dict(zip(SPECIFICATION_FIELDS, row)) for row in EXAMPLE_SPECIFICATION]

@@ -4,7 +4,8 @@ WITH txns AS (
     FROM loan_transactions
     WHERE customer_id IS NOT NULL AND day IS NOT NULL
 ), months AS (
-    SELECT customer_id, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT customer_id, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE
+        AS month_start
     FROM txns
     GROUP BY customer_id
 )

@@ -24,7 +24,13 @@ def monthly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each customer's irregular transactions into a monthly series without gaps."""
     dated = read_table(spark, data_dir, "loan_transactions").withColumn("day", parse_day("txn_date"))
     months = resample(
-        dated.dropna(subset=["customer_id", "day"]), ["customer_id"], "day", "month", ["amount"], ["account_id"], ["description"]
+        dated.dropna(subset=["customer_id", "day"]),
+        ["customer_id"],
+        "day",
+        "month",
+        ["amount"],
+        ["account_id"],
+        ["description"],
     )
     return months.withColumnsRenamed({"account_id": "last_account", "description": "description_length"})
 
@@ -33,12 +39,23 @@ def segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``revenue`` of each market ``segment`` in each numbered ``month`` in which it had orders."""
     orders = read_table(spark, data_dir, "orders").where(is_finite("o_totalprice"))
     sales = orders.select("o_custkey", month_number("o_orderdate").alias("month"), "o_totalprice").dropna()
-    segments = read_table(spark, data_dir, "customer").selectExpr("c_custkey AS o_custkey", "c_mktsegment AS segment").dropna()
-    return salted_join(sales, segments, ["o_custkey"]).groupBy("segment", "month").agg(F.sum("o_totalprice").alias("revenue"))
+    segments = (
+        read_table(spark, data_dir, "customer").selectExpr("c_custkey AS o_custkey", "c_mktsegment AS segment").dropna()
+    )
+    return (
+        salted_join(sales, segments, ["o_custkey"])
+        .groupBy("segment", "month")
+        .agg(F.sum("o_totalprice").alias("revenue"))
+    )
 
 
 def _with_total(monthly: DataFrame, *keep: str) -> DataFrame:
-    both = melt(monthly, ["month", *keep, "revenue"], "is_total", {False: {"segment": "segment"}, True: {"segment": F.lit("Total")}})
+    both = melt(
+        monthly,
+        ["month", *keep, "revenue"],
+        "is_total",
+        {False: {"segment": "segment"}, True: {"segment": F.lit("Total")}},
+    )
     return both.groupBy(*SERIES, "month", *keep).agg(F.sum("revenue").alias("revenue"))
 
 
@@ -63,13 +80,17 @@ def plan_next_year(monthly: DataFrame) -> DataFrame:
     calendar = fill_periods(finished, ["segment"], "ahead", until=F.lit(11))
     segment, same_month = Window.partitionBy("segment"), Window.partitionBy("segment", F.pmod("ahead", F.lit(12)))
     past = F.when(F.col("ahead") < 0, or_zero("revenue"))
-    months = calendar.withColumns({"revenue": past, "month": F.max(F.expr("month - ahead")).over(segment) + F.col("ahead")})
+    months = calendar.withColumns(
+        {"revenue": past, "month": F.max(F.expr("month - ahead")).over(segment) + F.col("ahead")}
+    )
 
     def level(years_ahead: int) -> Column:
         return F.avg(F.when(F.floor(F.col("ahead") / 12) == years_ahead, F.col("revenue"))).over(segment)
 
     ratio = F.try_divide("revenue", F.avg("revenue").over(Window.partitionBy("segment", F.floor(F.col("ahead") / 12))))
-    index = (or_zero(F.sum("ratio").over(same_month)) + NEUTRAL_YEARS) / (F.count("ratio").over(same_month) + NEUTRAL_YEARS)
+    index = (
+        (or_zero(F.sum("ratio").over(same_month)) + NEUTRAL_YEARS) / (F.count("ratio").over(same_month) + NEUTRAL_YEARS)
+    )
     growth = clip(or_zero(F.try_divide(level(-1), level(-2)) - 1), -MAX_GROWTH, MAX_GROWTH)
     indexed = months.withColumn("ratio", clip(ratio, 0.0, 12.0)).withColumn("index", index)
     season = F.col("index") / F.avg(F.when(F.col("ahead") >= 0, F.col("index"))).over(segment)
@@ -81,7 +102,9 @@ def plan_next_year(monthly: DataFrame) -> DataFrame:
 def segment_plan_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast each segment's next twelve months of revenue and set them against the two years before."""
     plan = _with_total(plan_next_year(materialize(segment_revenue(spark, data_dir))), "ahead")
-    flagged = plan.select(*SERIES, month_start("month").alias("month_start"), "ahead", F.expr("ahead >= 0 AS is_forecast"), "revenue")
+    flagged = plan.select(
+        *SERIES, month_start("month").alias("month_start"), "ahead", F.expr("ahead >= 0 AS is_forecast"), "revenue"
+    )
     years = {"forecast_total": 0, "prior_total": -1, "earlier_total": -2}
     totals = (
         save_table(flagged, f"{job_folder(spark, output_dir)}/monthly_plan")

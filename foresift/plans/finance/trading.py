@@ -36,18 +36,24 @@ def minute_examples(trades: DataFrame) -> DataFrame:
     The table's last day is marked ``is_target``. It has rows for every symbol with recent trades, traded then or not.
     """
     minute = (F.hour("ts") * 60 + F.minute("ts")).alias("minute_of_day")
-    minutes = trades.groupBy("symbol", F.unix_date(F.to_date("ts")).alias("day"), minute).agg(F.sum("volume").alias("volume"))
+    minutes = trades.groupBy("symbol", F.unix_date(F.to_date("ts")).alias("day"), minute).agg(
+        F.sum("volume").alias("volume")
+    )
     days = materialize(
         minutes.groupBy("symbol", "day").agg(
-            F.map_from_entries(F.collect_list(F.struct("minute_of_day", "volume"))).alias("volumes"), F.sum("volume").alias("total")
+            F.map_from_entries(F.collect_list(F.struct("minute_of_day", "volume"))).alias("volumes"),
+            F.sum("volume").alias("total"),
         )
     )
     target_day = days.agg(F.max("day")).first()[0]
-    calendar = days.join(days.select("symbol", F.lit(target_day).cast("int").alias("day")).distinct(), ["symbol", "day"], "full")
+    calendar = days.join(
+        days.select("symbol", F.lit(target_day).cast("int").alias("day")).distinct(), ["symbol", "day"], "full"
+    )
     traded = F.col("total").isNotNull().cast("int")
     grid = calendar.withColumn("history", trailing_sum(traded, HISTORY_DAYS, series_window(["symbol"], "day")))
     zeros = f"map_from_arrays(sequence(0, {MINUTES_PER_DAY - 1}), array_repeat(0D, {MINUTES_PER_DAY}))"
-    shares = f"explode(map_zip_with({zeros}, coalesce(volumes, map()), (minute, zero, volume) -> coalesce(volume / total, zero)))"
+    share = "(minute, zero, volume) -> coalesce(volume / total, zero)"
+    shares = f"explode(map_zip_with({zeros}, coalesce(volumes, map()), {share}))"
     same_minute = series_window(["symbol", "minute_of_day"], "day")
     return (
         grid.selectExpr("symbol", "day", "history", f"{shares} AS (minute_of_day, share)")
@@ -64,12 +70,16 @@ def minute_examples(trades: DataFrame) -> DataFrame:
 @job
 def volume_profile_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train one model per minute of the day, and assemble each symbol's volume curve for the table's last day."""
-    folder, examples = job_folder(spark, output_dir), materialize(minute_examples(read_trades(spark, data_dir).where("volume > 0")))
+    folder, examples = (
+        job_folder(spark, output_dir), materialize(minute_examples(read_trades(spark, data_dir).where("volume > 0")))
+    )
     fitted = fit_per_group(examples.where("NOT is_target"), ["minute_of_day"], FEATURES, "share", non_negative=FEATURES)
     models = save_table(fitted, f"{folder}/minute_models")
     raw = F.greatest(F.coalesce(group_prediction(FEATURES), "mean_share"), F.lit(0.0))
     # There is one model per minute of the day.
     curves = examples.where("is_target").join(F.broadcast(models), "minute_of_day", "left").withColumn("raw", raw)
     share = F.coalesce(F.try_divide("raw", F.sum("raw").over(Window.partitionBy("symbol"))), "mean_share")
-    forecast = curves.select("symbol", "minute_of_day", share.alias("predicted_share"), F.col("share").alias("actual_share"))
+    forecast = curves.select(
+        "symbol", "minute_of_day", share.alias("predicted_share"), F.col("share").alias("actual_share")
+    )
     return save_table(forecast, f"{folder}/volume_curves")

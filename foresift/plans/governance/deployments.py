@@ -45,8 +45,9 @@ def read_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
     deployments = read_table(spark, data_dir, "ml_assets").where("asset_type = 'deployment'")
     return deployments.selectExpr(
         "*",
-        "coalesce(array_distinct(array_compact(filter(checks, check -> check.enabled).capability)), array()) AS enabled",
-        "coalesce(try_divide(100 * size(enabled), array_size(array_distinct(array_compact(checks.capability)))), 0D) AS quality_score",
+        "array_distinct(array_compact(checks.capability)) AS listed",
+        "coalesce(array_intersect(listed, filter(checks, check -> check.enabled).capability), array()) AS enabled",
+        "coalesce(try_divide(100 * size(enabled), array_size(listed)), 0D) AS quality_score",
     )
 
 
@@ -61,7 +62,9 @@ def deployment_compliance_audit(spark: SparkSession, data_dir: str) -> DataFrame
     classified = read_deployments(spark, data_dir).withColumns(
         {
             "family": F.coalesce(constant(FAMILIES, "map<string,string>")[F.col("model_type")], F.lit(DEFAULT_FAMILY)),
-            "tier": F.expr(f"coalesce(nullif(upper(left(importance, 1)) || lower(substr(importance, 2)), ''), '{TIERS[0]}')"),
+            "tier": F.expr(
+                f"coalesce(nullif(upper(left(importance, 1)) || lower(substr(importance, 2)), ''), '{TIERS[0]}')"
+            ),
         }
     )
     mandatory = constant(required, "map<string,array<string>>")[F.concat_ws("/", "family", "tier")]
@@ -70,7 +73,8 @@ def deployment_compliance_audit(spark: SparkSession, data_dir: str) -> DataFrame
         "family",
         "tier",
         "size(mandatory) AS n_mandatory",
-        "round(coalesce(try_divide(100 * size(array_intersect(mandatory, enabled)), n_mandatory), 100D), 2) AS compliance_score",
+        """round(coalesce(try_divide(100 * size(array_intersect(mandatory, enabled)), n_mandatory), 100D), 2)
+            AS compliance_score""",
         "round(quality_score, 2) AS quality_score",
     )
 

@@ -2,7 +2,8 @@ WITH best AS (
     SELECT *
     FROM ml_assets
     WHERE asset_type = 'model' AND project_id IS NOT NULL AND isfinite(validation_score)
-    QUALIFY row_number() OVER (PARTITION BY project_id ORDER BY validation_score * if(metric = 'AUC', -1, 1), asset_id) <= 5
+    QUALIFY row_number() OVER (PARTITION BY project_id ORDER BY validation_score * if(metric = 'AUC', -1, 1),
+        asset_id) <= 5
 ), ranked AS (
     SELECT project_id, asset_id, e.feature, sum(e.impact) AS impact,
         row_number() OVER (PARTITION BY asset_id ORDER BY sum(e.impact) DESC, e.feature) AS place

@@ -23,20 +23,28 @@ def read_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_models(models: DataFrame, k: int) -> DataFrame:
     """Each project's ``k`` best scored models, numbered in ``model_rank``, whichever way their metric points."""
-    loss = F.when(F.col("metric").isin(*HIGHER_IS_BETTER), -F.col("validation_score")).otherwise(F.col("validation_score"))
-    return top_k_per_group(models.where(is_finite("validation_score")), PROJECT, [loss + 0.0, "asset_id"], k, "model_rank")
+    loss = F.when(F.col("metric").isin(*HIGHER_IS_BETTER), -F.col("validation_score")).otherwise(
+        F.col("validation_score")
+    )
+    return top_k_per_group(
+        models.where(is_finite("validation_score")), PROJECT, [loss + 0.0, "asset_id"], k, "model_rank"
+    )
 
 
 def model_impacts(models: DataFrame) -> DataFrame:
     """One row per model and ``feature``, with the sum of its finite ``impact`` entries."""
-    entries = models.select(*PROJECT, "asset_id", F.inline("impacts")).where(F.col("feature").isNotNull() & is_finite("impact"))
+    entries = models.select(*PROJECT, "asset_id", F.inline("impacts")).where(
+        F.col("feature").isNotNull() & is_finite("impact")
+    )
     return entries.groupBy(*PROJECT, "asset_id", "feature").agg(F.sum("impact").alias("impact"))
 
 
 @job
 def project_leaderboard(spark: SparkSession, data_dir: str, models: int = 3) -> DataFrame:
     """List each project's best models by validation score, and how far each is behind the winner."""
-    ranked = best_models(read_models(spark, data_dir).select(*PROJECT, "asset_id", "metric", "validation_score"), models)
+    ranked = best_models(
+        read_models(spark, data_dir).select(*PROJECT, "asset_id", "metric", "validation_score"), models
+    )
     winner = F.first("validation_score").over(Window.partitionBy(*PROJECT).orderBy("model_rank"))
     return ranked.withColumn("gap_to_best", F.abs(F.col("validation_score") - winner))
 
@@ -44,7 +52,9 @@ def project_leaderboard(spark: SparkSession, data_dir: str, models: int = 3) ->
 @job
 def feature_rank_ensemble(spark: SparkSession, data_dir: str, models: int = 5, impact_share: float = 0.95) -> DataFrame:
     """Shorten each project's feature list by pooling the impact ranks of its best models."""
-    return pool_feature_ranks(model_impacts(best_models(read_models(spark, data_dir), models)), PROJECT, "asset_id", impact_share)
+    return pool_feature_ranks(
+        model_impacts(best_models(read_models(spark, data_dir), models)), PROJECT, "asset_id", impact_share
+    )
 
 
 @job
@@ -63,7 +73,9 @@ def feature_impact_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     features = materialize(salted_join(present, projects, PROJECT, hot=find_hot_keys(scaled, PROJECT)[0]))
     absences = features.selectExpr(*feature, "0D AS scaled", "all_models - n_models AS models")
     levels = {"impact_min": 0.0, "impact_median": 0.5, "impact_max": 1.0}
-    ranges = group_quantiles(scaled.selectExpr(*feature, "scaled", "1L AS models").unionByName(absences), feature, "scaled", levels, "models")
+    ranges = group_quantiles(
+        scaled.selectExpr(*feature, "scaled", "1L AS models").unionByName(absences), feature, "scaled", levels, "models"
+    )
     return features.join(ranges, feature).selectExpr(*feature, "n_models", *levels, "shares / all_models AS mean_share")
 
 
@@ -71,8 +83,16 @@ def feature_impact_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 def tuned_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hyperparameters that differ between a project's models, and list every model's setting of them."""
     models = read_models(spark, data_dir)
-    entries = models.selectExpr(*PROJECT, "asset_id", "posexplode(params) AS (place, entry)").select("*", "entry.*").dropna()
-    settings = materialize(entries.groupBy(*PROJECT, "asset_id", "param").agg(F.max_by("setting", "place").alias("setting")))
-    tuned = settings.groupBy(*PROJECT, "param").agg(F.count_distinct("setting").alias("n_settings")).where("n_settings > 1")
+    entries = (
+        models.selectExpr(*PROJECT, "asset_id", "posexplode(params) AS (place, entry)").select("*", "entry.*").dropna()
+    )
+    settings = materialize(
+        entries.groupBy(*PROJECT, "asset_id", "param").agg(F.max_by("setting", "place").alias("setting"))
+    )
+    tuned = (
+        settings.groupBy(*PROJECT, "param").agg(F.count_distinct("setting").alias("n_settings")).where("n_settings > 1")
+    )
     grid = salted_join(models.select(*PROJECT, "asset_id"), tuned, PROJECT)
-    return grid.join(settings, [*PROJECT, "asset_id", "param"], "left").select("asset_id", "param", *PROJECT, "setting", "n_settings")
+    return grid.join(settings, [*PROJECT, "asset_id", "param"], "left").select(
+        "asset_id", "param", *PROJECT, "setting", "n_settings"
+    )

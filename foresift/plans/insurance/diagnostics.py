@@ -6,7 +6,14 @@ from foresift.catalog import job
 from foresift.models.diagnostics import influence, linear_model_checks, linearity_of_log_odds
 from foresift.sources.tables import read_table
 
-PREMIUM_FACTORS = ("sum_insured", "no_claim_bonus", "model_year", "engine_capacity", "customer_tenure", "postcode_annual_km")
+PREMIUM_FACTORS = (
+    "sum_insured",
+    "no_claim_bonus",
+    "model_year",
+    "engine_capacity",
+    "customer_tenure",
+    "postcode_annual_km",
+)
 
 
 @job

@@ -6,5 +6,7 @@ WITH used AS (
 SELECT *
 FROM used a
 ANTI JOIN used b
-    ON b.current_premium >= a.current_premium AND b.sum_insured <= a.sum_insured AND b.customer_tenure >= a.customer_tenure
-    AND (b.current_premium > a.current_premium OR b.sum_insured < a.sum_insured OR b.customer_tenure > a.customer_tenure)
+    ON b.current_premium >= a.current_premium AND b.sum_insured <= a.sum_insured
+        AND b.customer_tenure >= a.customer_tenure
+    AND (b.current_premium > a.current_premium OR b.sum_insured < a.sum_insured
+        OR b.customer_tenure > a.customer_tenure)

@@ -38,8 +38,12 @@ def partial_dependence(
     policies = read_table(spark, data_dir, "policies")
     weight = F.when(F.col("current_premium") > 0, finite("current_premium")).alias("weight")
     make_group = fold_rare("vehicle_make", commonest_values(policies, "vehicle_make", 2)).alias("make_group")
-    curves = conditional_curves(policies, model, "score", "no_claim_bonus", commonest_values(policies, "no_claim_bonus", levels))
-    curves = curves.select("policy_id", make_group, weight, F.col("no_claim_bonus").alias("bonus_level"), "score", "centered")
+    curves = conditional_curves(
+        policies, model, "score", "no_claim_bonus", commonest_values(policies, "no_claim_bonus", levels)
+    )
+    curves = curves.select(
+        "policy_id", make_group, weight, F.col("no_claim_bonus").alias("bonus_level"), "score", "centered"
+    )
     summary = with_margins(
         save_table(curves, f"{job_folder(spark, output_dir)}/policy_curves"),
         {"two_way": ["make_group"], "one_way": []},
@@ -54,7 +58,9 @@ def partial_dependence(
 
 
 def _unbeaten_policies(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    policies = read_table(spark, data_dir, "policies").select(*columns, "current_premium", "sum_insured", "customer_tenure")
+    policies = read_table(spark, data_dir, "policies").select(
+        *columns, "current_premium", "sum_insured", "customer_tenure"
+    )
     return pareto_optimal(policies, maximize=["current_premium", "customer_tenure"], minimize=["sum_insured"])
 
 
@@ -65,7 +71,7 @@ def pareto_front(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parameter_reliability(solutions: DataFrame, parameters: Sequence[str], confidence: float = 0.95) -> DataFrame:
-    """Per parameter, its spread over ``solutions``, a t interval of its mean, and its ``stability`` beside the others."""
+    """Per parameter, its spread over ``solutions``, a t interval of its mean, and its relative ``stability``."""
     values = stack_columns(solutions, parameters, "double").where(all_finite("value"))
     described = values.groupBy(F.col("column_name").alias("parameter_name")).agg(
         F.count("*").alias("n"),
@@ -75,7 +81,11 @@ def parameter_reliability(solutions: DataFrame, parameters: Sequence[str], confi
     )
     margin = F.coalesce(t_critical(confidence, F.col("n") - 1) * F.expr("std / sqrt(n)"), F.lit(0.0))
     bounded = described.withColumns(
-        {"cv": F.expr("coalesce(try_divide(std, abs(mean)), 0D)"), "ci_lower": F.col("mean") - margin, "ci_upper": F.col("mean") + margin}
+        {
+            "cv": F.expr("coalesce(try_divide(std, abs(mean)), 0D)"),
+            "ci_lower": F.col("mean") - margin,
+            "ci_upper": F.col("mean") + margin,
+        }
     )
     compared = with_group_aggregates(materialize(bounded), [], greatest_cv=F.max("cv"))
     return compared.select(*bounded.columns, F.expr("1 - coalesce(try_divide(cv, greatest_cv), 0D) AS stability"))
@@ -92,6 +102,8 @@ def knn_graph(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Link every policy to the ten that are most like it in standardised sum insured, premium and engine size."""
     policies = read_table(spark, data_dir, "policies").where(all_finite(*SIMILARITY_FEATURES))
     spreads = policies.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in SIMILARITY_FEATURES)).first()
-    point = F.array(*((F.col(name) - mean) / std if std else F.lit(0.0) for name, (mean, std) in zip(SIMILARITY_FEATURES, spreads)))
+    point = F.array(
+        *((F.col(name) - mean) / std if std else F.lit(0.0) for name, (mean, std) in zip(SIMILARITY_FEATURES, spreads))
+    )
     graph = nearest_neighbors(policies.select(F.col("policy_id").alias("id"), point.alias("point")), k)
     return graph.withColumnRenamed("id", "policy_id")

@@ -25,7 +25,7 @@ SEGMENTS = ("vehicle_make", "distribution_channel", "gender")
 
 
 def rating_table(policies: DataFrame) -> DataFrame:
-    """The policies with ``exposure`` in years, the capped ``loss``, the ages, the bonus as a log offset and ``severity``."""
+    """The policies with ``exposure`` in years, capped ``loss``, ages, the bonus as a log offset and ``severity``."""
     loss = clip(or_zero(nan_to_null("incurred_claims")), 0.0, CLAIM_CAP)
     return policies.withColumns(
         {
@@ -54,7 +54,9 @@ def with_balanced_premium(priced: DataFrame, expected_loss: str, name: str) -> D
 def _earning_policies(spark: SparkSession, data_dir: str) -> DataFrame:
     policies = rating_table(read_table(spark, data_dir, "policies"))
     earning = policies.where(is_finite("current_premium")).where("current_premium > 0 AND exposure > 0")
-    return earning.selectExpr("policy_id", "effective_date", *SEGMENTS, "exposure", "loss", "current_premium * exposure AS earned_premium")
+    return earning.selectExpr(
+        "policy_id", "effective_date", *SEGMENTS, "exposure", "loss", "current_premium * exposure AS earned_premium"
+    )
 
 
 @job
@@ -63,7 +65,9 @@ def insurance_rating_prep(spark: SparkSession, data_dir: str, output_dir: str |
     folder, rated = job_folder(spark, output_dir), rating_table(read_table(spark, data_dir, "policies"))
     derived = ["policy_id", "exposure", "loss", "uw_year", "vehicle_age", "driver_age", "ncb_offset", "severity"]
     given = [*SEGMENTS, "sum_insured", "engine_capacity", "customer_tenure", "claim_count"]
-    frequency = save_table(rated.where("exposure > 0 OR exposure IS NULL").select(*derived, *given), f"{folder}/frequency_training")
+    frequency = save_table(
+        rated.where("exposure > 0 OR exposure IS NULL").select(*derived, *given), f"{folder}/frequency_training"
+    )
     save_table(frequency.dropna(subset=["severity"]), f"{folder}/severity_training")
     return frequency.select(derived)
 
@@ -82,7 +86,9 @@ def insurance_loss_model(
         }
     )
     training, inputs = policies.where(~is_later), (RATING_NUMBERS, [*SEGMENTS, "age_band"])
-    frequency = fit_linear_model(training, F.expr("claims / exposure"), *inputs, "poisson", F.col("exposure"), shrinkage=150)
+    frequency = fit_linear_model(
+        training, F.expr("claims / exposure"), *inputs, "poisson", F.col("exposure"), shrinkage=150
+    )
     severity = fit_linear_model(training, F.col("severity"), *inputs, "gamma", F.col("claims"), shrinkage=100)
     frequency.save(spark, f"{folder}/frequency_model")
     severity.save(spark, f"{folder}/severity_model")
@@ -104,8 +110,12 @@ def insurance_pricing_report(
     """Reprice later policies from each make's earlier losses, and compare old and new loss ratios by segment."""
     policies, is_later = _earning_policies(spark, data_dir), F.col("effective_date") >= pricing_from
     earlier, rate = policies.where(~is_later), F.expr("try_divide(sum(loss), sum(exposure)) AS rate")
-    rated = salted_join(policies.where(is_later), earlier.groupBy("vehicle_make").agg(rate), ["vehicle_make"], "left", null_safe=True)
-    expected = materialize(rated.withColumn("expected", F.col("exposure") * F.coalesce("rate", earlier.agg(rate).scalar())))
+    rated = salted_join(
+        policies.where(is_later), earlier.groupBy("vehicle_make").agg(rate), ["vehicle_make"], "left", null_safe=True
+    )
+    expected = materialize(
+        rated.withColumn("expected", F.col("exposure") * F.coalesce("rate", earlier.agg(rate).scalar()))
+    )
     priced = with_balanced_premium(expected, "expected", "new_premium")
     write_csv(priced, f"{job_folder(spark, output_dir)}/priced_policies")
     amounts = ["loss", "earned_premium", "new_premium"]
@@ -121,12 +131,21 @@ def insurance_pricing_report(
 @job
 def premium_dislocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far repricing would move premiums: as a histogram of the changes, and by decile of expected loss."""
-    rated = with_group_aggregates(_earning_policies(spark, data_dir), ["vehicle_make"], rate=F.expr("sum(loss) / sum(exposure)"))
+    rated = with_group_aggregates(
+        _earning_policies(spark, data_dir), ["vehicle_make"], rate=F.expr("sum(loss) / sum(exposure)")
+    )
     policies = materialize(rated.selectExpr("exposure * rate AS expected", "earned_premium AS earned"))
-    sums = {"n": "count(*)", "expected_sum": "sum(expected)", "earned_sum": "sum(earned)", "ratios": "sum(expected / earned)"}
+    sums = {
+        "n": "count(*)",
+        "expected_sum": "sum(expected)",
+        "earned_sum": "sum(earned)",
+        "ratios": "sum(expected / earned)",
+    }
     totals = [F.expr(formula).alias(name) for name, formula in sums.items()]
     change = clip(technical_premium("expected") / F.col("earned") - 1, -1.0, 1.0)
-    by_change = policies.groupBy(F.lit("change").alias("chart"), equal_width_bin(change, -1, 1, 10).alias("bin")).agg(*totals)
+    by_change = policies.groupBy(
+        F.lit("change").alias("chart"), equal_width_bin(change, -1, 1, 10).alias("bin")
+    ).agg(*totals)
     ranked = running_totals(policies.groupBy("expected").agg(*totals), [], ["expected"], ["n"])
     by_decile = ranked.groupBy(F.lit("decile").alias("chart"), distribution_bin(10).alias("bin"))
     return by_change.unionByName(by_decile.agg(*(F.sum(name).alias(name) for name in sums))).selectExpr(
@@ -137,10 +156,17 @@ def premium_dislocation(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def claim_size_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the whole distribution of claim sizes, and the share of all losses that a cap at each size would retain."""
-    claims = read_table(spark, data_dir, "policies").where(is_finite("incurred_claims")).where("claim_count > 0 AND incurred_claims > 0")
+    claims = (
+        read_table(spark, data_dir, "policies")
+        .where(is_finite("incurred_claims"))
+        .where("claim_count > 0 AND incurred_claims > 0")
+    )
     sizes = claims.groupBy(F.col("incurred_claims").alias("claim_size")).agg(F.count("*").alias("n"))
     cumulated = running_totals(sizes.withColumn("paid", F.expr("claim_size * n")), [], ["claim_size"], ["n", "paid"])
     retained = "least((paid_running + claim_size * (n_total - n_running)) / paid_total, 1D)"
     return cumulated.selectExpr(
-        "claim_size", "n AS n_policies", "n_running / n_total AS ecdf", f"if(n_running = n_total, 1D, {retained}) AS retained_share"
+        "claim_size",
+        "n AS n_policies",
+        "n_running / n_total AS ecdf",
+        f"if(n_running = n_total, 1D, {retained}) AS retained_share",
     )

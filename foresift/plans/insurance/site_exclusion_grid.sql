@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT * FROM policies WHERE isfinite(longitude + latitude) AND longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90
+    SELECT * FROM policies WHERE isfinite(longitude + latitude) AND longitude BETWEEN -180 AND 180
+        AND latitude BETWEEN -90 AND 90
 ), cells AS (
     SELECT floor(100 * longitude)::INT AS cell_x, floor(100 * latitude)::INT AS cell_y,
         (cell_x + 0.5::DOUBLE) / 100 AS center_lon, (cell_y + 0.5::DOUBLE) / 100 AS center_lat, count(*) AS n_policies

@@ -1,7 +1,8 @@
 WITH sites AS (
     SELECT policy_id, distribution_channel AS site_class, radians(longitude) AS x, radians(latitude) AS y
     FROM policies
-    WHERE isfinite(longitude + latitude) AND longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90 AND distribution_channel IS NOT NULL
+    WHERE isfinite(longitude + latitude) AND longitude BETWEEN -180 AND 180 AND latitude BETWEEN -90 AND 90
+        AND distribution_channel IS NOT NULL
 ), near AS (
     SELECT a.policy_id, b.site_class, count(*) AS n
     FROM sites a

@@ -13,7 +13,9 @@ def _placed_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def site_exclusion_grid(spark: SparkSession, data_dir: str, metres: float = 500, cells_per_degree: int = 100) -> DataFrame:
+def site_exclusion_grid(
+    spark: SparkSession, data_dir: str, metres: float = 500, cells_per_degree: int = 100
+) -> DataFrame:
     """Lay a grid over the insured area and keep the cells that are far from every policy with a claim."""
     policies = _placed_policies(spark, data_dir)
     cells = occupied_cells(policies, cells_per_degree).withColumnRenamed("count", "n_policies")
@@ -22,7 +24,9 @@ def site_exclusion_grid(spark: SparkSession, data_dir: str, metres: float = 500,
 
 @job
 def site_overlap_suitability(spark: SparkSession, data_dir: str, metres: float = 200) -> DataFrame:
-    """For every policy and sales channel, count that channel's policies close by: a place suits the channels found there."""
-    sites = _placed_policies(spark, data_dir).selectExpr("policy_id", "distribution_channel AS site_class", "longitude", "latitude")
+    """Count the policies of each sales channel close to every policy: a place suits the channels found there."""
+    sites = _placed_policies(spark, data_dir).selectExpr(
+        "policy_id", "distribution_channel AS site_class", "longitude", "latitude"
+    )
     overlaps = class_overlaps(sites.dropna(subset=["site_class"]), "site_class", metres)
     return overlaps.selectExpr("policy_id", "site_class", "n_overlaps", "n_overlaps > 0 AS suitable")

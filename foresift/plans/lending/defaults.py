@@ -12,7 +12,8 @@ from foresift.models.linear import LinearModel, fit_linear_model
 from foresift.models.selection import reduce_features
 from foresift.operators.classification import holdout_report
 from foresift.operators.joins import lookup_join
-from foresift.operators.point_in_time import Lookback
+from foresift.operators.point_in_time.history import Lookback
+from foresift.operators.point_in_time.moments import window_statistics
 from foresift.operators.ranking import commonest_values
 from foresift.operators.sampling import group_fold, in_sample, with_stratified_fold
 from foresift.operators.skew import find_hot_keys
@@ -43,7 +44,9 @@ def defaulted() -> Column:
     return F.when(F.col("bad_loan") == "Yes", 1).when(F.col("bad_loan") == "No", 0)
 
 
-def modelling_table(loans: DataFrame, profiles: DataFrame, transactions: DataFrame, known_until: date) -> ModellingTable:
+def modelling_table(
+    loans: DataFrame, profiles: DataFrame, transactions: DataFrame, known_until: date
+) -> ModellingTable:
     """The inputs of the default model, derived alike for training and scoring.
 
     The purchases that get a feature of their own are the commonest before ``known_until``. Numbers are put on a signed
@@ -57,7 +60,7 @@ def modelling_table(loans: DataFrame, profiles: DataFrame, transactions: DataFra
     }
     events = transactions.withColumns({"amount": finite("amount"), **tracked}).drop("account_id", "description")
     history = transaction_history(loans, events, LOOKBACKS)
-    activity = history.summaries({"amount": ["sum", "avg", "max", "std"], **dict.fromkeys(tracked, ["sum"])})
+    activity = window_statistics(history, {"amount": ["sum", "avg", "max", "std"], **dict.fromkeys(tracked, ["sum"])})
     tidy_profiles = profiles.select(
         *CUSTOMER,
         *(F.col(name).try_cast("double").alias(name) for name in PROFILE_NUMBERS),
@@ -66,7 +69,7 @@ def modelling_table(loans: DataFrame, profiles: DataFrame, transactions: DataFra
     [hot] = find_hot_keys(loans, CUSTOMER)
     dated = history.points.select("loan_id", "customer_id", "bad_loan", "cutoff").dropna(subset=["cutoff"])
     totals = [name for name in activity.columns if "_sum_" in name]
-    rows = history.attach_to(lookup_join(dated, tidy_profiles, CUSTOMER, hot=hot), activity, zero=totals, hot=hot)
+    rows = history.attach(activity, to=lookup_join(dated, tidy_profiles, CUSTOMER, hot=hot), zero=totals, hot=hot)
     numeric = [*PROFILE_NUMBERS, *(name for name in activity.columns if name not in history.point_columns)]
     logs = [f"signum(`{name}`) * log1p(abs(`{name}`)) AS `{name}`" for name in numeric]
     stored = materialize(rows.selectExpr(*dated.columns, *PROFILE_CATEGORIES, *logs))
@@ -85,7 +88,9 @@ def loan_default_scoring(
     """Learn defaults from earlier loans, then score the later ones and name the main reason for each score."""
     folder, table = job_folder(spark, output_dir), _read_modelling_table(spark, data_dir, scoring_from)
     is_later = F.col("cutoff") >= scoring_from
-    trained = fit_linear_model(table.rows.where(~is_later), defaulted(), table.numeric, table.categorical, shrinkage=300)
+    trained = fit_linear_model(
+        table.rows.where(~is_later), defaulted(), table.numeric, table.categorical, shrinkage=300
+    )
     trained.save(spark, f"{folder}/default_model")
 
     model = LinearModel.load(spark, f"{folder}/default_model")
@@ -109,7 +114,9 @@ def feature_reduction_loop(spark: SparkSession, data_dir: str, output_dir: str |
 def split_assignment(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Give every loan a fold by customer, a fold stratified by outcome, and a place in or out of a 10% sample."""
     loans = read_table(spark, data_dir, "loans").select("loan_id", "customer_id", "bad_loan")
-    stratified = with_stratified_fold(loans, ["loan_id"], ["bad_loan"], folds=5, holdout=0.2, seed=seed, name="strat_fold")
+    stratified = with_stratified_fold(
+        loans, ["loan_id"], ["bad_loan"], folds=5, holdout=0.2, seed=seed, name="strat_fold"
+    )
     return stratified.select(
         *loans.columns,
         group_fold(CUSTOMER, folds=5, holdout=0.2, seed=seed).alias("group_fold"),

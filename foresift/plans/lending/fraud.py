@@ -13,7 +13,7 @@ from foresift.functions.numeric import flag
 from foresift.models.linear import LinearModel, fit_linear_model
 from foresift.operators.joins import join_all
 from foresift.operators.scoring import permutation_impacts
-from foresift.operators.skew import find_hot_keys, salted_join
+from foresift.operators.skew import HotKeys, find_hot_keys, salted_join
 from foresift.sources.files import write_csv
 from foresift.sources.keyed_table import KeyedTable
 from foresift.sources.tables import read_table, save_table
@@ -21,6 +21,7 @@ from foresift.sources.workspace import is_complete, job_folder, materialize
 
 logger = logging.getLogger(__name__)
 
+CUSTOMER, COSIGNER, LOANER = ["customer_id"], ["cosigner_id"], ["loaner_id"]
 UNKNOWN_SCORE = -9999
 FLAG_ABOVE = 0.45
 MODEL_NAME = "fraud_graph"
@@ -52,49 +53,58 @@ MODEL_INPUTS = {
 }
 
 
+def _people(profiles: DataFrame) -> DataFrame:
+    score = F.when(F.col("credit_score").rlike(r"\A[0-9]{1,3}\z"), F.col("credit_score").try_cast("int"))
+    return profiles.groupBy(*CUSTOMER).agg(
+        F.max(flag(F.col("fraud_case") == 1)).alias("fraud"), F.max(score).alias("credit_score")
+    )
+
+
+def _cosigning_circles(
+    loans: DataFrame, people: DataFrame, hot_customers: HotKeys, hot_cosigners: HotKeys
+) -> DataFrame:
+    """Per person, the loans ``cosigned`` by or for them, and the ``neighbors`` and ``fraud_neighbors`` so met."""
+    cosigned = loans.where("cosigner_id <> customer_id").groupBy(*CUSTOMER, *COSIGNER).agg(F.count("*").alias("edges"))
+    fraudsters = people.where("fraud = 1").select(*CUSTOMER, "fraud")
+    by_cosigner = salted_join(cosigned, fraudsters.toDF(*COSIGNER, "fraud"), COSIGNER, "left", hot_cosigners)
+    by_customer = salted_join(cosigned, fraudsters, CUSTOMER, "left", hot_customers)
+    ties = by_cosigner.selectExpr("customer_id", "cosigner_id AS other", "edges", "fraud").unionByName(
+        by_customer.selectExpr("cosigner_id AS customer_id", "customer_id AS other", "edges", "fraud")
+    )
+    neighbours = ties.groupBy(*CUSTOMER, "other").agg(F.sum("edges").alias("edges"), F.max("fraud").alias("fraud"))
+    return neighbours.groupBy(*CUSTOMER).agg(
+        F.sum("edges").alias("cosigned"), F.count("*").alias("neighbors"), F.count("fraud").alias("fraud_neighbors")
+    )
+
+
 def graph_features(loans: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per loan that has a lender: the ``GRAPH_COLUMNS``, and further counts that the model's inputs need."""
-    customer, loaner = ["customer_id"], ["loaner_id"]
-    hot_customers, hot_loaners, hot_cosigners = find_hot_keys(loans, customer, loaner, ["cosigner_id"])
-    people = profiles.groupBy(*customer).agg(
-        F.max(flag(F.col("fraud_case") == 1)).alias("fraud"),
-        F.expr(r"max(if(credit_score RLIKE r'\A[0-9]{1,3}\z', try_cast(credit_score AS INT), NULL)) AS credit_score"),
+    pair, people = [*CUSTOMER, *LOANER], _people(profiles)
+    hot_customers, hot_loaners, hot_pairs, hot_cosigners = find_hot_keys(loans, CUSTOMER, LOANER, pair, COSIGNER)
+    counted = loans.groupBy(*pair).agg(
+        F.count("*").alias("shared_loans"), F.count_if(F.col("loan_status") == "rejected").alias("rejected")
     )
-    dealings = materialize(
-        loans.groupBy(*customer, *loaner)
-        .agg(F.count("*").alias("shared_loans"), F.count_if(F.col("loan_status") == "rejected").alias("rejected"))
-        .join(people, customer, "left")
-        .fillna({"fraud": 0, "credit_score": UNKNOWN_SCORE})
+    known = salted_join(counted, people, CUSTOMER, "left", hot_customers)
+    dealings = materialize(known.fillna({"fraud": 0, "credit_score": UNKNOWN_SCORE}))
+    own = dealings.groupBy(*CUSTOMER).agg(
+        F.expr("sum(shared_loans) AS own_loans"), F.expr("sum(rejected) AS rejected_loans")
     )
-    with_loaner = dealings.dropna(subset=loaner)
-    loaners = with_loaner.groupBy(*loaner).agg(
+    loaners = dealings.groupBy(*LOANER).agg(
         F.sum("shared_loans").alias("loaner_loans"),
         F.sum("rejected").alias("loaner_rejected"),
         F.expr("sum(fraud * shared_loans) AS loaner_fraud_loans"),
     )
-    lending = materialize(salted_join(with_loaner, loaners, loaner, hot=hot_loaners).drop("rejected"))
-    own = dealings.groupBy(*customer).agg(F.sum("shared_loans").alias("own_loans"), F.sum("rejected").alias("rejected_loans"))
+    lending = materialize(salted_join(dealings, loaners, LOANER, hot=hot_loaners).drop("rejected"))
     # A fraudulent customer's only loan at a lender has no other loan of theirs to be reached from.
-    through_loaners = lending.groupBy(*customer).agg(
+    through_loaners = lending.groupBy(*CUSTOMER).agg(
         F.expr("sum(loaner_fraud_loans - if(shared_loans = 1, fraud, 0)) AS fraud_loaner_loans"),
         F.expr(f"avg({MODEL_INPUTS['loaner_fraud_share']}) AS others_fraud_share"),
     )
 
-    cosigned = loans.where("cosigner_id <> customer_id").groupBy("customer_id", "cosigner_id").agg(F.count("*").alias("edges"))
-    fraudsters = people.where("fraud = 1").select("customer_id", "fraud")
-    by_cosigner = salted_join(cosigned, fraudsters.toDF("cosigner_id", "fraud"), ["cosigner_id"], "left", hot_cosigners)
-    by_customer = salted_join(cosigned, fraudsters, customer, "left", hot_customers)
-    ties = by_cosigner.selectExpr("customer_id", "cosigner_id AS other", "edges", "fraud").unionByName(
-        by_customer.selectExpr("cosigner_id AS customer_id", "customer_id AS other", "edges", "fraud")
-    )
-    neighbours = ties.groupBy(*customer, "other").agg(F.sum("edges").alias("edges"), F.max("fraud").alias("fraud"))
-    circles = neighbours.groupBy(*customer).agg(
-        F.sum("edges").alias("cosigned"), F.count("*").alias("neighbors"), F.count("fraud").alias("fraud_neighbors")
-    )
-
-    customers = join_all([through_loaners, own, circles], customer, "left").fillna(0, circles.columns[1:])
-    described = salted_join(lending, customers, customer, hot=hot_customers)
-    return salted_join(loans, described, [*customer, *loaner], hot=hot_customers).withColumns(
+    circles = _cosigning_circles(loans, people, hot_customers, hot_cosigners)
+    customers = join_all([through_loaners, own, circles], CUSTOMER, "left").fillna(0, circles.columns[1:])
+    described = salted_join(lending, customers, CUSTOMER, hot=hot_customers)
+    return salted_join(loans, described, pair, hot=hot_pairs).withColumns(
         {
             "degree": F.col("own_loans") + F.col("cosigned"),
             "loan_type": F.coalesce("loan_type", F.lit("")),
@@ -120,14 +130,18 @@ def _train(features: DataFrame) -> LinearModel:
 @job
 def fraud_graph_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe each loan by its customer's place in the lending graph, and write training and holdout files."""
-    folder, features = job_folder(spark, output_dir), materialize(_read_graph_features(spark, data_dir).select(*GRAPH_COLUMNS))
+    folder, features = (
+        job_folder(spark, output_dir), materialize(_read_graph_features(spark, data_dir).select(*GRAPH_COLUMNS))
+    )
     for split in ("train", "holdout"):
         write_csv(features.where(F.col("split_name") == split), f"{folder}/fraud_{split}")
     return features
 
 
 @job
-def fraud_score_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2) -> DataFrame:
+def fraud_score_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2
+) -> DataFrame:
     """Score pending loans for fraud, flag the likely cases, and upsert them into the prediction table.
 
     The model is trained only if the output folder has none yet. The scores are delivered ``deliveries`` times, as a
@@ -165,4 +179,6 @@ def fraud_feature_impact(spark: SparkSession, data_dir: str, repeats: int = 5) -
     features = _model_inputs(spark, data_dir)
     holdout, loss = features.where("split_name = 'holdout'"), F.expr("pow(score - fraud, 2)")
     impacts = permutation_impacts(holdout, ["loan_id"], _train(features), loss, repeats).groupBy("feature")
-    return impacts.agg(*(F.expr(f"{statistic}(impact) AS impact_{statistic}") for statistic in ("min", "median", "max")))
+    return impacts.agg(
+        *(F.expr(f"{statistic}(impact) AS impact_{statistic}") for statistic in ("min", "median", "max"))
+    )

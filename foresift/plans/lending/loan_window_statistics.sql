@@ -1,9 +1,11 @@
 -- The window columns of loan_feature_recipe, one row per loan and window. The rest of that job allows several answers.
 WITH points AS (
-    SELECT loan_id, customer_id, CASE WHEN regexp_full_match(loan_date, '\d{4}-\d\d-\d\d') THEN try_cast(loan_date AS DATE) END AS cutoff, days
+    SELECT loan_id, customer_id, CASE WHEN regexp_full_match(loan_date, '\d{4}-\d\d-\d\d')
+        THEN try_cast(loan_date AS DATE) END AS cutoff, days
     FROM loans, (VALUES (7), (30)) AS windows(days)
 ), txns AS (
-    SELECT customer_id, CASE WHEN regexp_full_match(txn_date, '\d{4}-\d\d-\d\d') THEN try_cast(txn_date AS DATE) END AS txn_day,
+    SELECT customer_id, CASE WHEN regexp_full_match(txn_date, '\d{4}-\d\d-\d\d')
+        THEN try_cast(txn_date AS DATE) END AS txn_day,
         if(isnan(amount), NULL, amount) AS amount
     FROM loan_transactions
 ), seen AS (

@@ -10,9 +10,12 @@ from foresift.catalog import job
 from foresift.functions.dates import parse_day
 from foresift.functions.numeric import finite, nan_to_null
 from foresift.functions.text import category_label, tokens, word_count
-from foresift.operators.discovery import FeatureSwitches, Relationship, discover_features
 from foresift.operators.joins import lookup_join
-from foresift.operators.point_in_time import AGE, GAP, History, Lookback
+from foresift.operators.point_in_time.categories import window_value_counts
+from foresift.operators.point_in_time.discovery import FeatureSwitches, Relationship, discover_features
+from foresift.operators.point_in_time.history import History, Lookback
+from foresift.operators.point_in_time.medians import window_medians
+from foresift.operators.point_in_time.moments import AGE, GAP, window_statistics
 from foresift.operators.skew import find_hot_keys
 from foresift.sources.locations import Location, parquet_tables, read_inputs
 from foresift.sources.tables import read_table, require_columns, save_table
@@ -39,6 +42,8 @@ PROFILE_COLUMNS = (
     "verification_status",
     "zip_code",
 )
+# A quantile sketch of this size is exact up to as many values, and beyond that off by well under 1% in rank.
+SKETCH_SIZE = 800
 MOMENTS = ("sum", "min", "max", "avg", "std")
 CATEGORY_STATISTICS = ("n_unique", "most_frequent", "entropy", "value_counts")
 NUMERIC_COLUMNS = (
@@ -64,7 +69,9 @@ def dated_transactions(transactions: DataFrame) -> DataFrame:
 
 def transaction_history(loans: DataFrame, transactions: DataFrame, lookbacks: Sequence[Lookback]) -> History:
     """The transactions that each loan may know about."""
-    return History(dated_loans(loans), dated_transactions(transactions), CUSTOMER, "cutoff", "txn_date", lookbacks).narrowed()
+    return History(
+        dated_loans(loans), dated_transactions(transactions), CUSTOMER, "cutoff", "txn_date", lookbacks
+    ).narrowed()
 
 
 def transaction_attributes() -> dict[str, Column]:
@@ -81,22 +88,25 @@ def derive_loan_features(loans: DataFrame, profiles: DataFrame, transactions: Da
     """One row per loan: the ``NUMERIC_COLUMNS``, then the category and token features of each window."""
     require_columns(loans, ["loan_id", "customer_id", "loan_date", "bad_loan"], "The primary table")
     require_columns(profiles, [*CUSTOMER, *PROFILE_COLUMNS], "The profile table")
-    require_columns(transactions, [*CUSTOMER, "account_id", "txn_date", "amount", "description"], "The transaction table")
+    require_columns(
+        transactions, [*CUSTOMER, "account_id", "txn_date", "amount", "description"], "The transaction table"
+    )
     history, attributes = transaction_history(loans, transactions, LOOKBACKS), transaction_attributes()
     timing = [*MOMENTS, "median"]
-    summaries = history.summaries({"amount": [*MOMENTS, "missing", "latest"], AGE: timing, GAP: timing})
-    categories = history.widen(history.categories(attributes), dict.fromkeys(attributes, CATEGORY_STATISTICS))
+    summaries = window_statistics(history, {"amount": [*MOMENTS, "missing", "latest"], AGE: timing, GAP: timing})
+    categories = history.widen(window_value_counts(history, attributes), dict.fromkeys(attributes, CATEGORY_STATISTICS))
     [frequent_borrowers] = find_hot_keys(loans, CUSTOMER)
     primary = history.points.select("loan_id", "customer_id", "bad_loan", "cutoff")
     described = lookup_join(primary, profiles.select(*CUSTOMER, *PROFILE_COLUMNS), CUSTOMER, hot=frequent_borrowers)
-    features = history.attach_to(described, summaries, history.medians(["amount"]), categories, hot=frequent_borrowers)
+    medians = window_medians(history, ["amount"])
+    features = history.attach(summaries, medians, categories, to=described, hot=frequent_borrowers)
     return features.withColumn("title_words", word_count("emp_title")).select(
         *NUMERIC_COLUMNS, *(name for name in categories.columns if name not in history.point_columns)
     )
 
 
 def run_feature_recipe(spark: SparkSession, inputs: Mapping[str, Location], output: Location) -> DataFrame:
-    """Derive and save the features. The first input holds the loans; ``loan_profiles`` and ``loan_transactions`` follow."""
+    """Derive and save the features. The loans come first, then ``loan_profiles`` and ``loan_transactions``."""
     secondary = ("loan_profiles", "loan_transactions")
     if not set(secondary) <= set(list(inputs)[1:]):
         raise ValueError(f"After the loans, the recipe needs inputs named {secondary}; it got {list(inputs)}.")
@@ -119,7 +129,7 @@ def loan_category_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each applicant bought, when and from which accounts, in the 7 and 30 days before the loan."""
     loans, transactions = (read_table(spark, data_dir, name) for name in ("loans", "loan_transactions"))
     history = transaction_history(loans, transactions, LOOKBACKS)
-    features = history.attach(history.categories(transaction_attributes())).dropna(subset=["attribute"])
+    features = history.attach(window_value_counts(history, transaction_attributes())).dropna(subset=["attribute"])
     window_days = F.rtrim("window", F.lit("d")).cast("int").alias("window_days")
     return features.select("loan_id", window_days, "attribute", "n_values", *CATEGORY_STATISTICS)
 
@@ -129,13 +139,13 @@ def approx_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each loan's 30-day median amount and variety of purchases from daily sketches of a fixed size."""
     loans, transactions = (read_table(spark, data_dir, name) for name in ("loans", "loan_transactions"))
     history = transaction_history(loans, transactions.drop("account_id"), [Lookback.days(30)])
-    days = history.per_slot(
+    days = history.slotted().groupBy(*CUSTOMER, "_slot").agg(
         F.count("*").alias("n"),
-        F.when(F.count(finite("amount")) > 0, F.kll_sketch_agg_double(finite("amount"), 800)).alias("amounts"),
+        F.when(F.count(finite("amount")) > 0, F.kll_sketch_agg_double(finite("amount"), SKETCH_SIZE)).alias("amounts"),
         F.hll_sketch_agg(F.when(F.col("description").isNotNull(), F.xxhash64("description"))).alias("descriptions"),
     )
     median = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("amounts"), F.lit(0.5))
-    features = days.groupBy(*history.point_columns).agg(
+    features = history.pairs(days, one_per_slot=True).groupBy(*history.point_columns).agg(
         F.sum("n").alias("n_txns"),
         F.when(F.count("amounts") > 0, median).alias("amount_median"),
         F.hll_sketch_estimate(F.hll_union_agg("descriptions")).alias("n_descriptions"),
@@ -145,7 +155,7 @@ def approx_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def configured_feature_discovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Derive every kind of feature for the loans from a declaration: loans to profiles, and profiles to transactions."""
+    """Derive every kind of loan feature from a declaration: loans to profiles, and profiles to transactions."""
     profiles = read_table(spark, data_dir, "loan_profiles").withColumn("move_in_date", parse_day("move_in_date"))
     tables = {"profile": profiles, "txn": dated_transactions(read_table(spark, data_dir, "loan_transactions"))}
     same_customer = {"customer_id": "customer_id"}

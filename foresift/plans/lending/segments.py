@@ -14,17 +14,28 @@ from foresift.operators.sampling import sample_rows
 from foresift.sources.tables import read_table
 
 
-def describe_segments(frame: DataFrame, segment: str, categories: Sequence[str], numbers: Sequence[str], top: int = 3) -> DataFrame:
+def describe_segments(
+    frame: DataFrame, segment: str, categories: Sequence[str], numbers: Sequence[str], top: int = 3
+) -> DataFrame:
     """Per segment or cluster: its size, the mean of each number, and each category's commonest values in one text.
 
     That is enough for a person or a language model to give the segment a name without seeing any row.
     """
     known = frame.dropna(subset=[segment])
-    counts = known.unpivot([segment], list(categories), "feature", "value").dropna().groupBy(segment, "feature", "value").count()
+    counts = (
+        known.unpivot([segment], list(categories), "feature", "value")
+        .dropna()
+        .groupBy(segment, "feature", "value")
+        .count()
+    )
     commonest = top_k_per_group(counts, [segment, "feature"], [F.desc("count"), "value"], top)
     lists = commonest.groupBy(segment, "feature").agg(ordered_concat("value", ["rank"], ", ").alias("values"))
-    texts = lists.groupBy(segment).agg(ordered_concat(F.concat_ws(": ", "feature", "values"), ["feature"], "; ").alias("typical_values"))
-    sizes = known.groupBy(segment).agg(F.count("*").alias("n_rows"), *(F.avg(finite(name)).alias(f"{name}_mean") for name in numbers))
+    texts = lists.groupBy(segment).agg(
+        ordered_concat(F.concat_ws(": ", "feature", "values"), ["feature"], "; ").alias("typical_values")
+    )
+    sizes = known.groupBy(segment).agg(
+        F.count("*").alias("n_rows"), *(F.avg(finite(name)).alias(f"{name}_mean") for name in numbers)
+    )
     return sizes.join(texts, segment, "left")
 
 
@@ -32,11 +43,13 @@ def describe_segments(frame: DataFrame, segment: str, categories: Sequence[str],
 def grade_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the borrowers of each credit grade by their commonest answers and their average amounts."""
     profiles = read_table(spark, data_dir, "loan_profiles")
-    return describe_segments(profiles, "grade", ["emp_length", "home_ownership", "purpose"], ["annual_inc", "loan_amnt", "int_rate"])
+    return describe_segments(
+        profiles, "grade", ["emp_length", "home_ownership", "purpose"], ["annual_inc", "loan_amnt", "int_rate"]
+    )
 
 
 @job
 def borrower_sample(spark: SparkSession, data_dir: str, rows: int = 1000, seed: int = 0) -> DataFrame:
-    """Draw a repeatable sample of borrowers, with missing values filled, for tools that take neither many rows nor nulls."""
+    """Draw a repeatable sample of borrowers, for tools that take neither many rows nor missing values."""
     borrowers = one_row_per_key(read_table(spark, data_dir, "loan_profiles").drop("email"), ["customer_id"])
     return fill_by_type(sample_rows(borrowers, ["customer_id"], rows, seed))

@@ -24,7 +24,11 @@ CONTEXT = {
     "trend": "unix_date(week_start) / 365.25",
     "has_holiday": "int(holiday IS NOT NULL)",
     "competitors": "competitor_sales",
-    **{f"{wave}_{n}": f"{wave}({2 * n} * pi() * dayofyear(week_start) / 365.25)" for wave in ("sin", "cos") for n in (1, 2)},
+    **{
+        f"{wave}_{n}": f"{wave}({2 * n} * pi() * dayofyear(week_start) / 365.25)"
+        for wave in ("sin", "cos")
+        for n in (1, 2)
+    },
 }
 CONTRIBUTIONS = tuple(f"{channel}_contribution" for channel in CHANNELS)
 
@@ -42,14 +46,20 @@ def attribute_revenue(weeks: DataFrame) -> DataFrame:
         *(F.greatest(finite(spend), F.lit(0.0)).alias(spend) for spend in SPENDS),
     ).where(F.col("known_weeks") >= MIN_WEEKS)
     longest = max(shape.length for shape in SHAPES.values())
-    recent = cleaned.withColumns({channel: recent_values(spend, longest, window) for channel, spend in zip(CHANNELS, SPENDS)})
+    recent = cleaned.withColumns(
+        {channel: recent_values(spend, longest, window) for channel, spend in zip(CHANNELS, SPENDS)}
+    )
     features = materialize(
         recent.select(
             *MARKET_WEEK,
             "revenue",
             *SPENDS,
             *(F.expr(formula).cast("double").alias(name) for name, formula in CONTEXT.items()),
-            *(shape.adstock(channel).alias(f"{channel}_{name}") for channel in CHANNELS for name, shape in SHAPES.items()),
+            *(
+                shape.adstock(channel).alias(f"{channel}_{name}")
+                for channel in CHANNELS
+                for name, shape in SHAPES.items()
+            ),
         )
     )
     media = [name for names in MEDIA.values() for name in names]
@@ -71,7 +81,11 @@ def marketing_attribution(spark: SparkSession, data_dir: str, output_dir: str |
     """Split each week's revenue into a baseline without advertising and the contribution of each channel."""
     effect = add_up(map(F.col, CONTRIBUTIONS))
     weekly = _read_attribution(spark, data_dir).select(
-        *MARKET_WEEK, (F.col("baseline") + effect).alias("predicted"), "baseline", effect.alias("effect"), *CONTRIBUTIONS
+        *MARKET_WEEK,
+        (F.col("baseline") + effect).alias("predicted"),
+        "baseline",
+        effect.alias("effect"),
+        *CONTRIBUTIONS,
     )
     saved = save_table(weekly, f"{job_folder(spark, output_dir)}/weekly_attribution")
     unexplained = F.abs(F.col("predicted") - F.col("baseline") - effect) > 1e-9 * (F.abs("baseline") + effect)
@@ -84,7 +98,11 @@ def marketing_attribution(spark: SparkSession, data_dir: str, output_dir: str |
 @job
 def channel_roas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each channel's share of spend with its share of attributed revenue, and give its return on spend."""
-    totals = _read_attribution(spark, data_dir).groupBy(*MARKET).agg(*(F.sum(name).alias(name) for name in (*SPENDS, *CONTRIBUTIONS)))
+    totals = (
+        _read_attribution(spark, data_dir)
+        .groupBy(*MARKET)
+        .agg(*(F.sum(name).alias(name) for name in (*SPENDS, *CONTRIBUTIONS)))
+    )
     rows = {
         channel: {
             "spend": spend,

@@ -11,7 +11,8 @@ WITH weeks AS (
     SELECT market_id, week_start, max(r) FILTER (back = 1) AS revenue_lag_1, max(r) FILTER (back = 4) AS revenue_lag_4,
         max(r) FILTER (back = 12) AS revenue_lag_12,
         if(count(r) FILTER (days BETWEEN 7 AND 34) >= 4, avg(r) FILTER (days BETWEEN 7 AND 34), NULL) AS revenue_avg_4,
-        if(count(r) FILTER (days BETWEEN 7 AND 90) >= 12, avg(r) FILTER (days BETWEEN 7 AND 90), NULL) AS revenue_avg_12,
+        if(count(r) FILTER (days BETWEEN 7 AND 90) >= 12, avg(r) FILTER (days BETWEEN 7 AND 90), NULL)
+            AS revenue_avg_12,
         sum(w * tv_spend) AS tv_adstock, sum(w * ooh_spend) AS ooh_adstock, sum(w * print_spend) AS print_adstock,
         sum(w * search_spend) AS search_adstock, sum(w * social_spend) AS social_adstock
     FROM pairs

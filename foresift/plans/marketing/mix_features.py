@@ -13,7 +13,15 @@ from foresift.operators.joins import surrounding_events
 from foresift.operators.profiling import missing_values
 from foresift.operators.ranking import first_per_group
 from foresift.operators.reshape import melt
-from foresift.operators.series import CarryOver, adstock, by_series, date_problems, recent_values, series_window, trailing_mean
+from foresift.operators.series import (
+    CarryOver,
+    adstock,
+    by_series,
+    date_problems,
+    recent_values,
+    series_window,
+    trailing_mean,
+)
 from foresift.operators.skew import HotKeys
 from foresift.sources.tables import log_report, read_table, save_table
 from foresift.sources.workspace import job_folder, materialize
@@ -39,7 +47,12 @@ def marketing_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def marketing_mix_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, length: int = 7, peak: int = 1, decay: float = 0.8
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    length: int = 7,
+    peak: int = 1,
+    decay: float = 0.8,
 ) -> DataFrame:
     """Build the marketing-mix training table: earlier revenue, its trailing means, and each channel's adstock."""
     carry_over, weeks = CarryOver(length, peak, decay), materialize(read_weeks(spark, data_dir, "revenue", *SPENDS))
@@ -61,9 +74,13 @@ def nearest_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each week how far it is from its market's nearest, previous and next holiday."""
     listed = read_table(spark, data_dir, "marketing_weeks").dropna(subset=["holiday", "holiday_date"])
     holidays = listed.groupBy(*MARKET, "holiday_date").agg(F.min_by("holiday", "week_start").alias("holiday"))
-    around = surrounding_events(read_weeks(spark, data_dir), holidays, MARKET, "week_start", "holiday_date", HotKeys.none())
+    around = surrounding_events(
+        read_weeks(spark, data_dir), holidays, MARKET, "week_start", "holiday_date", HotKeys.none()
+    )
     distances = around.selectExpr(
-        "*", "datediff(week_start, previous.holiday_date) AS days_since", "datediff(next.holiday_date, week_start) AS days_until"
+        "*",
+        "datediff(week_start, previous.holiday_date) AS days_since",
+        "datediff(next.holiday_date, week_start) AS days_until",
     )
     next_is_nearer = "days_since IS NULL OR days_until < days_since"
     return distances.selectExpr(

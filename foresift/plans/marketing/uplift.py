@@ -68,7 +68,10 @@ def uplift_scoring_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def uplift_model(spark: SparkSession, data_dir: str, scoring_from: date = SCORING_FROM) -> DataFrame:
     """Learn the response with and without the offer from earlier prospects, and score the difference for later ones."""
-    ages = {"vehicle_age": F.year("effective_date") - F.col("model_year").cast("double"), "days_old": F.datediff("effective_date", "driver_dob")}
+    ages = {
+        "vehicle_age": F.year("effective_date") - F.col("model_year").cast("double"),
+        "days_old": F.datediff("effective_date", "driver_dob"),
+    }
     prospects, numbers = read_campaign(spark, data_dir, answered=False).withColumns(ages), [*NUMBERS, *ages]
     is_later = F.col("effective_date") >= scoring_from
     model = fit_linear_model(
@@ -85,13 +88,21 @@ def uplift_model(spark: SparkSession, data_dir: str, scoring_from: date = SCORIN
 
 
 def cell_uplifts(campaign: DataFrame, cell: Sequence[str] = CELL) -> DataFrame:
-    """Per cell that has both arms: their sizes ``n0`` and ``n1``, response rates ``p0`` and ``p1``, and the ``uplift``."""
+    """Per cell with both arms: their sizes ``n0`` and ``n1``, response rates ``p0`` and ``p1``, and ``uplift``."""
     arms = (
         aggregate
         for arm in (0, 1)
-        for aggregate in (f"count_if({TREATMENT} = {arm}) AS n{arm}", f"avg(if({TREATMENT} = {arm}, binary_response, NULL)) AS p{arm}")
+        for aggregate in (
+            f"count_if({TREATMENT} = {arm}) AS n{arm}",
+            f"avg(if({TREATMENT} = {arm}, binary_response, NULL)) AS p{arm}",
+        )
+    )
+    return (
+        campaign.groupBy(*cell)
+        .agg(*map(F.expr, arms))
+        .where("n0 > 0 AND n1 > 0")
+        .withColumn("uplift", F.expr("round(p1 - p0, 9)"))
     )
-    return campaign.groupBy(*cell).agg(*map(F.expr, arms)).where("n0 > 0 AND n1 > 0").withColumn("uplift", F.expr("round(p1 - p0, 9)"))
 
 
 @job
@@ -99,13 +110,21 @@ def uplift_decile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare treated and control prospects by decile of uplift, with the deciles formed within each arm."""
     arms = {name: {"n": f"n{arm}", "p": f"p{arm}"} for name, arm in (("treated", 1), ("control", 0))}
     levels = melt(cell_uplifts(read_campaign(spark, data_dir)), ["uplift"], "arm", arms).groupBy("arm", "uplift")
-    ranked = running_totals(levels.agg(F.sum("n").alias("n"), F.expr("sum(n * p) AS responses")), ["arm"], ["uplift"], ["n"])
+    ranked = running_totals(
+        levels.agg(F.sum("n").alias("n"), F.expr("sum(n * p) AS responses")), ["arm"], ["uplift"], ["n"]
+    )
 
     def described(arm: str) -> list[str]:
         n, responses, uplift = (f"sum(if(arm = '{arm}', {term}, 0))" for term in ("n", "responses", "n * uplift"))
-        return [f"{n} AS n_{arm}", f"try_divide({responses}, {n}) AS pred_{arm}", f"try_divide({uplift}, {n}) AS uplift_{arm}"]
-
-    deciles = ranked.groupBy(distribution_bin(10).alias("decile")).agg(*(F.expr(sql) for arm in arms for sql in described(arm)))
+        return [
+            f"{n} AS n_{arm}",
+            f"try_divide({responses}, {n}) AS pred_{arm}",
+            f"try_divide({uplift}, {n}) AS uplift_{arm}",
+        ]
+
+    deciles = ranked.groupBy(distribution_bin(10).alias("decile")).agg(
+        *(F.expr(sql) for arm in arms for sql in described(arm))
+    )
     return deciles.where("n_treated > 0").withColumn("prob_diff", F.expr("pred_treated - pred_control"))
 
 
@@ -113,14 +132,17 @@ def uplift_decile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_policy_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value four ways of choosing whom to contact, from each prospect's uplift, cost and worth."""
     campaign = read_campaign(spark, data_dir)
-    offers = campaign.where("offer_value > 0 AND offer_cost IS NOT NULL").groupBy(*CELL, TREATMENT, "offer_cost", "offer_value")
+    offers = campaign.where("offer_value > 0 AND offer_cost IS NOT NULL").groupBy(
+        *CELL, TREATMENT, "offer_cost", "offer_value"
+    )
     valued = salted_join(offers.agg(F.count("*").alias("n")), cell_uplifts(campaign), CELL, null_safe=True)
     outcomes = (
         f"""struct(
             '{strategy}' AS strategy,
             coalesce(sum(if({contacted}, n, 0)), 0) AS n_contacted,
             coalesce(sum(if({contacted}, n * offer_cost, 0)), 0) AS cost,
-            coalesce(sum(n * if({contacted}, offer_value * p1 - offer_cost, offer_value * p0)), 0) AS expected_profit)"""
+            coalesce(sum(n * if({contacted}, offer_value * p1 - offer_cost, offer_value * p0)), 0)
+                AS expected_profit)"""
         for strategy, contacted in STRATEGIES.items()
     )
     return valued.selectExpr(f"array({', '.join(outcomes)}) AS outcomes").select(F.inline("outcomes"))
@@ -132,7 +154,11 @@ def propensity_weighted(campaign: DataFrame) -> DataFrame:
     The weights are null if these two leave the propensity undetermined.
     """
     prospects = campaign.dropna(subset=["customer_tenure"]).withColumns(
-        {"response": F.col("binary_response"), "tenure": F.col("customer_tenure"), "dealer": flag(F.col("distribution_channel") == "dealer")}
+        {
+            "response": F.col("binary_response"),
+            "tenure": F.col("customer_tenure"),
+            "dealer": flag(F.col("distribution_channel") == "dealer"),
+        }
     )
     weight = F.lit(None).cast("double")
     if propensity := fit_logistic(prospects, TREATMENT, ["tenure", "dealer"]):
@@ -143,7 +169,7 @@ def propensity_weighted(campaign: DataFrame) -> DataFrame:
 
 @job
 def propensity_weighted_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reweigh both arms by stabilised inverse propensities, to read the offer's effect although it wasn't randomised."""
+    """Reweigh both arms by stabilised inverse propensities, to read the effect of an offer that wasn't randomised."""
     means = (
         mean
         for name in ("response", "tenure", "dealer")
@@ -155,25 +181,37 @@ def propensity_weighted_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def treatment_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each segment's share of either arm before and after weighting, to show what the weights did and didn't fix."""
+    """Give each segment's share of either arm before and after weighting, to show what the weights fixed."""
     weighted = propensity_weighted(read_campaign(spark, data_dir))
-    segments = weighted.unpivot([TREATMENT, "weight"], list(CATEGORIES), "dimension", "segment").groupBy("dimension", "segment", TREATMENT)
+    segments = weighted.unpivot([TREATMENT, "weight"], list(CATEGORIES), "dimension", "segment").groupBy(
+        "dimension", "segment", TREATMENT
+    )
     sizes = materialize(segments.agg(F.count("*").alias("n"), F.sum("weight").alias("weight")))
     arms = with_group_aggregates(sizes, ["dimension", TREATMENT], arm_n=F.sum("n"), arm_weight=F.sum("weight"))
-    return arms.selectExpr("dimension", "segment", TREATMENT, "n", "n / arm_n AS raw_share", "weight / arm_weight AS weighted_share")
+    return arms.selectExpr(
+        "dimension", "segment", TREATMENT, "n", "n / arm_n AS raw_share", "weight / arm_weight AS weighted_share"
+    )
 
 
 @job
-def offer_part_worths(spark: SparkSession, data_dir: str, attributes: Sequence[str] = ("offer_value", "offer_cost", "distribution_channel")) -> DataFrame:
+def offer_part_worths(
+    spark: SparkSession,
+    data_dir: str,
+    attributes: Sequence[str] = ("offer_value", "offer_cost", "distribution_channel"),
+) -> DataFrame:
     """A conjoint analysis of the offers made: what each level of an attribute adds to the log-odds of a yes.
 
     An attribute's ``importance`` is the range of its part-worths, as a share of all the ranges.
     """
-    model = fit_linear_model(read_campaign(spark, data_dir).where(F.col(TREATMENT) == 1), F.col("binary_response"), [], attributes)
+    model = fit_linear_model(
+        read_campaign(spark, data_dir).where(F.col(TREATMENT) == 1), F.col("binary_response"), [], attributes
+    )
     ranges = {term.feature: max(term.weights) - min(term.weights) for term in model.terms}
     rows = [
         (term.feature, level, share, weight - term.average, ranges[term.feature] / (sum(ranges.values()) or 1))
         for term in model.terms
         for level, share, weight in zip(term.levels, term.shares, term.weights)
     ]
-    return small_table(spark, rows, "attribute string, level string, share_of_offers double, part_worth double, importance double")
+    return small_table(
+        spark, rows, "attribute string, level string, share_of_offers double, part_worth double, importance double"
+    )

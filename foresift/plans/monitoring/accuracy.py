@@ -33,7 +33,9 @@ def model_leaderboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         classification.brier_skill().alias("brier_skill"),
         *(classification.rate_at_top(share).alias(name) for name, share in TOP_SHARES.items()),
     )
-    return metrics.withColumn("model_rank", F.row_number().over(Window.partitionBy(*DEPLOYMENT).orderBy("brier", "model_name")))
+    return metrics.withColumn(
+        "model_rank", F.row_number().over(Window.partitionBy(*DEPLOYMENT).orderBy("brier", "model_name"))
+    )
 
 
 @job
@@ -53,12 +55,16 @@ def profit_threshold(
         for part, condition in (("validation", "NOT held_out"), ("holdout", "held_out"))
         for name, actual in (("positives", 1), ("negatives", 0))
     }
-    counts = outcomes.groupBy(*MODEL, F.col("score").alias("threshold")).agg(*(F.expr(sql).alias(name) for name, sql in kinds.items()))
+    counts = outcomes.groupBy(*MODEL, F.col("score").alias("threshold")).agg(
+        *(F.expr(sql).alias(name) for name, sql in kinds.items())
+    )
     validation, holdout = (
         payoffs.total(**confusion_counts(f"{part}_positives", f"{part}_negatives")).alias(f"{part}_profit")
         for part in ("validation", "holdout")
     )
-    choice = F.struct(validation, "threshold", holdout, F.expr("holdout_positives_total + holdout_negatives_total AS n_holdout"))
+    choice = F.struct(
+        validation, "threshold", holdout, F.expr("holdout_positives_total + holdout_negatives_total AS n_holdout")
+    )
     return (
         running_totals(counts, MODEL, [F.desc("threshold")], list(kinds))
         .where("validation_positives + validation_negatives > 0")
@@ -70,11 +76,13 @@ def profit_threshold(
 
 @job
 def threshold_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find on a grid of hundredths each model's threshold with the best F1, and its best one that misses no positive."""
+    """Find, in hundredths, each model's threshold with the best F1 and its best one that misses no positive."""
     grid = classification.grid_threshold_table(read_outcomes(spark, data_dir), MODEL, "score", "actual")
     best = grid.groupBy(*MODEL).agg(
         F.expr("max(struct(2 * tp / (2 * tp + fp + fn) AS value, -threshold, threshold)) AS f1"),
-        F.expr("max(if(fn = 0 AND tp > 0, struct(try_divide(tn, tn + fp) AS value, -threshold, threshold), NULL)) AS tnr"),
+        F.expr(
+            "max(if(fn = 0 AND tp > 0, struct(try_divide(tn, tn + fp) AS value, -threshold, threshold), NULL)) AS tnr"
+        ),
     )
     return best.selectExpr(
         *MODEL,

@@ -9,7 +9,8 @@ WITH requests AS (
     GROUP BY ALL
 ), days AS (
     SELECT deployment_id, log_day, count(*) AS n_requests, avg(if(status_code >= 500, 1, 0)) AS server_error_rate,
-        avg(if(status_code BETWEEN 400 AND 499, 1, 0)) AS user_error_rate, avg(if(response_ms > 1000, 1, 0)) AS slow_rate,
+        avg(if(status_code BETWEEN 400 AND 499, 1, 0)) AS user_error_rate,
+        avg(if(response_ms > 1000, 1, 0)) AS slow_rate,
         avg(if(cache_hit, 1, 0)) AS cache_hit_ratio, median(response_ms) AS response_median,
         quantile_cont(s, 0.1) AS score_p10, quantile_cont(s, 0.9) AS score_p90, max(auc) AS auc,
         2 * count(*) FILTER (s >= 0.5 AND actual = 1)

@@ -25,10 +25,14 @@ EXPLAINED_FEATURES = ("amount", "tenure", "channel")
 def score_band_reasons(spark: SparkSession, data_dir: str, lowest: float = 0.5, highest: float = 1.0) -> DataFrame:
     """Count which feature is the strongest explanation among each deployment's predictions in a score band."""
     usable = F.filter("explanations", lambda entry: entry["feature"].isNotNull() & is_finite(entry["strength"]))
-    ranked = F.transform(usable, lambda e: F.struct(-F.abs(e["strength"]), e["feature"], -e["strength"], e.alias("reason")))
+    ranked = F.transform(
+        usable, lambda e: F.struct(-F.abs(e["strength"]), e["feature"], -e["strength"], e.alias("reason"))
+    )
     requests = read_requests(spark, data_dir, "score", F.array_min(ranked)["reason"].alias("top"))
     reasons = requests.where(F.col("score").between(lowest, highest)).select(*DEPLOYMENT, "top.*").dropna()
-    counts = reasons.groupBy(*DEPLOYMENT, "feature").agg(F.count("*").alias("n_requests"), F.avg("strength").alias("mean_strength"))
+    counts = reasons.groupBy(*DEPLOYMENT, "feature").agg(
+        F.count("*").alias("n_requests"), F.avg("strength").alias("mean_strength")
+    )
     share = F.col("n_requests") / F.sum("n_requests").over(Window.partitionBy(*DEPLOYMENT))
     return counts.select(*DEPLOYMENT, "feature", "n_requests", share.alias("share"), "mean_strength")
 
@@ -45,7 +49,9 @@ def explanation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def request_log_export(spark: SparkSession, data_dir: str, output_dir: str | None = None, secret: str | None = None) -> DataFrame:
+def request_log_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, secret: str | None = None
+) -> DataFrame:
     """Export the request log as a flat table, with explanations as columns and user names replaced by aliases.
 
     The aliases are keyed by ``secret``, or else by the environment variable ``FORESIFT_PSEUDONYM_SECRET``. With neither
@@ -57,6 +63,8 @@ def request_log_export(spark: SparkSession, data_dir: str, output_dir: str | Non
         logger.warning("%s is not set, so the aliases of this export will match no other", SECRET_VARIABLE)
         secret = secrets.token_hex(32)
     strengths = (explanation_strength("explanations", name).alias(f"strength_{name}") for name in EXPLAINED_FEATURES)
-    requests = flatten(read_requests(spark, data_dir, F.col("ts").cast("timestamp"), "status_code", "features", *strengths, "username"))
+    requests = flatten(
+        read_requests(spark, data_dir, F.col("ts").cast("timestamp"), "status_code", "features", *strengths, "username")
+    )
     export = requests.withColumn("user_alias", pseudonym("username", secret)).drop("username")
     return save_table(export, f"{job_folder(spark, output_dir)}/request_export")

@@ -31,7 +31,9 @@ FEATURE_IMPORTANCE = {"amount": 1.0, "score": 1.0, "channel": 0.2}
 
 def _daily_scores(requests: DataFrame) -> DataFrame:
     counts = requests.dropna(subset=["score"]).groupBy(*DEPLOYMENT_DAY, F.col("score").alias("value")).agg(
-        F.count("*").alias("n"), F.expr("count_if(actual = 1) AS positives"), F.expr("count_if(actual = 0) AS negatives")
+        F.count("*").alias("n"),
+        F.expr("count_if(actual = 1) AS positives"),
+        F.expr("count_if(actual = 0) AS negatives"),
     )
     rising = running_totals(counts, DEPLOYMENT_DAY, ["value"], ["n", "negatives"])
     called = "sum(if(value >= 0.5, positives + negatives, 0))"
@@ -45,7 +47,7 @@ def _daily_scores(requests: DataFrame) -> DataFrame:
 
 @job
 def deployment_health_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the daily table for predicting trouble: service and accuracy statistics, labelled with failures and drops."""
+    """Build the daily table for predicting trouble: service and accuracy figures, labelled with failures and drops."""
     logged = ("status_code", "response_ms", "cache_hit", valid_score().alias("score"), "actual")
     requests = materialize(read_requests(spark, data_dir, F.to_date("ts").alias("log_day"), *logged))
     shares = {
@@ -58,7 +60,9 @@ def deployment_health_daily(spark: SparkSession, data_dir: str, output_dir: str
         F.count("*").alias("n_requests"), *(F.avg(flag(condition)).alias(name) for name, condition in shares.items())
     )
     speed = group_quantiles(requests, DEPLOYMENT_DAY, "response_ms", {"response_median": 0.5})
-    auc_drops, f1_drops = (drops_soon(name, DROP_DAYS, DROP_SHARE, series_window(DEPLOYMENT, "log_day")) for name in ("auc", "f1"))
+    auc_drops, f1_drops = (
+        drops_soon(name, DROP_DAYS, DROP_SHARE, series_window(DEPLOYMENT, "log_day")) for name in ("auc", "f1")
+    )
     labelled = join_all([service, speed, _daily_scores(requests)], DEPLOYMENT_DAY, "left").withColumns(
         {"service_fail": flag(F.expr(SERVICE_FAILURE)), "significant_drop": flag(auc_drops | f1_drops)}
     )
@@ -70,15 +74,21 @@ def feature_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each day's drift of inputs and scores from the deployment's first week, and colour it by risk."""
     log = read_table(spark, data_dir, "prediction_log")
     launches = log.groupBy(*DEPLOYMENT).agg(F.to_date(F.min("ts")).alias("launch"))
-    requests = read_requests(spark, data_dir, F.to_date("ts").alias("day"), "features.amount", "features.channel", "score")
+    requests = read_requests(
+        spark, data_dir, F.to_date("ts").alias("day"), "features.amount", "features.channel", "score"
+    )
     dated = salted_join(requests, launches, DEPLOYMENT, hot=find_hot_keys(log, DEPLOYMENT)[0])
-    periods = dated.selectExpr(*DEPLOYMENT, f"if(datediff(day, launch) >= {BASELINE_DAYS}, day, NULL) AS log_day", *FEATURE_IMPORTANCE)
+    periods = dated.selectExpr(
+        *DEPLOYMENT, f"if(datediff(day, launch) >= {BASELINE_DAYS}, day, NULL) AS log_day", *FEATURE_IMPORTANCE
+    )
     drift = drift_by_period(materialize(periods), DEPLOYMENT, "log_day", ["amount", "score"], ["channel"])
     return drift.withColumn("risk", drift_risk(FEATURE_IMPORTANCE))
 
 
 @job
-def deployment_risk_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None, warning_from: date = WARNING_FROM) -> DataFrame:
+def deployment_risk_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, warning_from: date = WARNING_FROM
+) -> DataFrame:
     """Warn, for each later day of a deployment, of a service failure on its next day and of a coming drop in accuracy.
 
     A day is learned from only if all the days that its label looks at lie before ``warning_from``.
@@ -91,7 +101,12 @@ def deployment_risk_forecast(spark: SparkSession, data_dir: str, output_dir: str
     def settled(label: Column, days_ahead: int) -> Column:
         return F.when(F.lead("log_day", days_ahead).over(days) < warning_from, label)
 
-    labels = {"failure_risk": settled(F.lead("service_fail").over(days), 1), "drop_risk": settled(F.col("significant_drop"), DROP_DAYS)}
+    labels = {
+        "failure_risk": settled(F.lead("service_fail").over(days), 1),
+        "drop_risk": settled(F.col("significant_drop"), DROP_DAYS),
+    }
     examples = materialize(health.withColumns(recent | labels))
     risks = [fit_linear_model(examples, F.col(name), [*today, *recent]).prediction().alias(name) for name in labels]
-    return save_table(examples.where(F.col("log_day") >= warning_from).select(*DEPLOYMENT_DAY, *risks), f"{folder}/deployment_risks")
+    return save_table(
+        examples.where(F.col("log_day") >= warning_from).select(*DEPLOYMENT_DAY, *risks), f"{folder}/deployment_risks"
+    )

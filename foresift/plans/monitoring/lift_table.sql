@@ -5,6 +5,7 @@ WITH ranked AS (
     WINDOW model AS (PARTITION BY deployment_id, model_name)
 )
 SELECT deployment_id, model_name, n_bins, greatest(1, ceil(n_bins * r / greatest(n - 1, 1)))::INT AS bin,
-    count(*) AS bin_weight, avg(actual) AS actual_mean, avg(score) AS predicted_mean, stddev_samp(score) AS predicted_std
+    count(*) AS bin_weight, avg(actual) AS actual_mean, avg(score) AS predicted_mean,
+    stddev_samp(score) AS predicted_std
 FROM ranked, (VALUES (10), (60)) AS resolutions(n_bins)
 GROUP BY ALL

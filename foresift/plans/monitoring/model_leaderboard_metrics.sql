@@ -15,5 +15,6 @@ WITH ranked AS (
     FROM ranked
     GROUP BY deployment_id, model_name
 )
-SELECT * EXCLUDE (positives), row_number() OVER (PARTITION BY deployment_id ORDER BY brier, model_name)::INT AS model_rank
+SELECT * EXCLUDE (positives), row_number() OVER (PARTITION BY deployment_id ORDER BY brier, model_name)::INT
+    AS model_rank
 FROM metrics

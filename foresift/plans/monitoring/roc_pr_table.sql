@@ -4,7 +4,8 @@ WITH judged AS (
     WHERE isfinite(score) AND score BETWEEN 0 AND 1 AND actual IN (0, 1)
 )
 SELECT deployment_id, model_name, threshold,
-    count(*) FILTER (score >= threshold AND actual = 1) AS tp, count(*) FILTER (score >= threshold AND actual = 0) AS fp,
+    count(*) FILTER (score >= threshold AND actual = 1) AS tp,
+    count(*) FILTER (score >= threshold AND actual = 0) AS fp,
     count(*) FILTER (score < threshold AND actual = 0) AS tn, count(*) FILTER (score < threshold AND actual = 1) AS fn,
     tp / nullif(tp + fn, 0) AS recall, fp / nullif(fp + tn, 0) AS false_positive_rate, tp / (tp + fp) AS precision
 FROM (SELECT DISTINCT deployment_id, model_name, score AS threshold FROM judged)

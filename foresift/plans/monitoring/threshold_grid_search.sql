@@ -1,6 +1,7 @@
 WITH grid AS (
     SELECT deployment_id, model_name, k / 100 AS threshold,
-        count(*) FILTER (score >= k / 100 AND actual = 1) AS tp, count(*) FILTER (score >= k / 100 AND actual = 0) AS fp,
+        count(*) FILTER (score >= k / 100 AND actual = 1) AS tp,
+        count(*) FILTER (score >= k / 100 AND actual = 0) AS fp,
         count(*) FILTER (score < k / 100 AND actual = 0) AS tn, count(*) FILTER (score < k / 100 AND actual = 1) AS fn,
         coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1,
         if(fn = 0 AND tp > 0, coalesce(tn / nullif(tn + fp, 0), 0), 0) AS tnr

@@ -17,7 +17,8 @@ WITH cells AS (
     FROM (SELECT *, count(*) AS n FROM cells WHERE trim(s, ' ') <> '' GROUP BY ALL)
 )
 SELECT table_name, column_name, date_format, sum(n)::BIGINT AS n_values,
-    sum(if(readings[place] IS NOT NULL AND translate(s, '123456789', '000000000') = translate(date_format, 'yMdHms', '000000'),
+    sum(if(readings[place] IS NOT NULL AND translate(s, '123456789', '000000000') = translate(date_format, 'yMdHms',
+        '000000'),
         n, 0))::BIGINT AS n_fitting,
     n_values - n_fitting AS n_failing
 FROM parsed, formats

@@ -16,5 +16,6 @@ WITH numbers AS (
     GROUP BY column_name
 )
 SELECT *, concat_ws(',', if(abs(skewness) > 1, 'skewed', NULL), if(abs(kurtosis) > 2, 'tails', NULL),
-    if(abs(mean - median) / nullif(std, 0) > 0.5, 'gap', NULL), if(std / nullif(mean, 0) > 1, 'variance', NULL)) AS issues
+    if(abs(mean - median) / nullif(std, 0) > 0.5, 'gap', NULL), if(std / nullif(mean, 0) > 1, 'variance', NULL))
+        AS issues
 FROM described

@@ -14,15 +14,17 @@ from foresift.operators.checks import profile_findings, row_checks, schema_findi
 from foresift.operators.importance import joint_entropies
 from foresift.operators.variants import variant_groups
 from foresift.sources.locations import Location, parquet_tables
-from foresift.sources.tables import log_report, read_table, save_table, spread
+from foresift.sources.tables import log_report, read_table, spread
 from foresift.sources.workspace import job_folder, materialize
 
 IDENTIFIERS = ("customer_id", "policy_id")
 PROFILE_CATEGORIES = ("addr_state", "emp_length", "grade", "home_ownership", "loan_term", "purpose", "sub_grade")
 
 
-def run_quality_report(spark: SparkSession, source: Location, output: Location, identifiers: Sequence[str] = ()) -> DataFrame:
-    """Run every check on one table and save the findings. Those of the profiles and the schema come with a ``detail``."""
+def run_quality_report(
+    spark: SparkSession, source: Location, output: Location, identifiers: Sequence[str] = ()
+) -> DataFrame:
+    """Run every check on one table and save the findings. Those of the profiles and the schema have a ``detail``."""
     table = spread(materialize(source.read(spark)) if source.kind == "csv" else source.read(spark))
     parts = [row_checks(table, identifiers), schema_findings(table), profile_findings(table, identifiers)]
     report = output.overwrite(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts))
@@ -31,14 +33,24 @@ def run_quality_report(spark: SparkSession, source: Location, output: Location,
 
 
 @job
-def data_quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "loan_profiles") -> DataFrame:
-    """Save the full quality report of a table, and return its counts of missing, malformed, extreme and repeated rows."""
+def data_quality_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "loan_profiles"
+) -> DataFrame:
+    """Save a table's full quality report, and return its counts of missing, malformed, extreme and repeated rows."""
     output = Location("parquet", f"{job_folder(spark, output_dir)}/quality_report")
-    return run_quality_report(spark, parquet_tables(data_dir, table)[table], output, IDENTIFIERS).where("detail IS NULL").drop("detail")
+    return (
+        run_quality_report(spark, parquet_tables(data_dir, table)[table], output, IDENTIFIERS)
+        .where("detail IS NULL")
+        .drop("detail")
+    )
 
 
-def _for_tables(spark: SparkSession, data_dir: str, tables: Sequence[str], profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    profiles = (profile(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in tables)
+def _for_tables(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], profile: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    profiles = (
+        profile(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*") for name in tables
+    )
     return reduce(DataFrame.unionByName, profiles)
 
 
@@ -55,7 +67,9 @@ def approx_column_profile(spark: SparkSession, data_dir: str, table: str = "loan
 
 
 @job
-def correlated_columns(spark: SparkSession, data_dir: str, tables: Sequence[str] = ("loan_profiles", "policies")) -> DataFrame:
+def correlated_columns(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = ("loan_profiles", "policies")
+) -> DataFrame:
     """Correlate every pair of numeric columns and flag the strong ones."""
     return _for_tables(spark, data_dir, tables, lambda table: profiling.column_correlations(table, IDENTIFIERS))
 
@@ -67,7 +81,9 @@ def duplicate_subsets(spark: SparkSession, data_dir: str, table: str = "loan_tra
 
 
 @job
-def column_type_suggestions(spark: SparkSession, data_dir: str, tables: Sequence[str] = ("loan_profiles", "policies")) -> DataFrame:
+def column_type_suggestions(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = ("loan_profiles", "policies")
+) -> DataFrame:
     """Suggest a narrower type for each column whose values would all fit one."""
     return _for_tables(spark, data_dir, tables, profiling.type_suggestions)
 
@@ -108,13 +124,20 @@ def redundant_feature_pairs(
     features = sorted(features)
     entropies = joint_entropies(read_table(spark, data_dir, "loan_profiles"), [*features, target])
     lookup = entropies.selectExpr("map_from_entries(collect_list(struct(array(first, second), entropy))) AS entropy")
-    pairs = constant([{"a": a, "b": b, "target": target} for a, b in combinations(features, 2)], "array<struct<a: string, b: string, target: string>>")
+    pairs = constant(
+        [{"a": a, "b": b, "target": target} for a, b in combinations(features, 2)],
+        "array<struct<a: string, b: string, target: string>>",
+    )
 
     def shared(x: str, y: str) -> str:
         return f"greatest(entropy[array({x}, {x})] + entropy[array({y}, {y})] - entropy[array({x}, {y})], 0D)"
 
     measured = lookup.select("entropy", F.inline(pairs)).selectExpr(
-        "a", "b", f"{shared('a', 'target')} AS of_a", f"{shared('b', 'target')} AS of_b", f"{shared('a', 'b')} AS mutual_information"
+        "a",
+        "b",
+        f"{shared('a', 'target')} AS of_a",
+        f"{shared('b', 'target')} AS of_b",
+        f"{shared('a', 'b')} AS mutual_information",
     )
     return measured.withColumn("swap", F.expr("of_b - of_a > 1e-12")).selectExpr(
         "if(swap, b, a) AS feature_1",

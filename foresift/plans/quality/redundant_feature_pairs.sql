@@ -1,6 +1,7 @@
 WITH cells AS (
     FROM (
-        SELECT row_number() OVER () AS line, addr_state, emp_length, grade, home_ownership, loan_term, purpose, sub_grade,
+        SELECT row_number() OVER () AS line, addr_state, emp_length, grade, home_ownership, loan_term, purpose,
+            sub_grade,
             fraud_case::VARCHAR AS fraud_case
         FROM loan_profiles
     ) UNPIVOT INCLUDE NULLS (item FOR name IN (COLUMNS(* EXCLUDE (line))))

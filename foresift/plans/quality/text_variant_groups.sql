@@ -10,7 +10,8 @@ WITH RECURSIVE counted AS (
     SELECT *, regexp_replace(lower(variant), '[\s\v\x{85}\pZ]+', ' ', 'g') AS s FROM counted
 ), formed AS (
     SELECT *, trim(array_to_string(
-        [if(s[i] IN ('-', '.', ',') AND NOT regexp_full_match(s[i + 1], '[\pL\pN_]'), ' ', s[i]) FOR i IN range(1, len(s) + 2)], ''), ' ') AS form
+        [if(s[i] IN ('-', '.', ',') AND NOT regexp_full_match(s[i + 1], '[\pL\pN_]'), ' ', s[i])
+            FOR i IN range(1, len(s) + 2)], ''), ' ') AS form
     FROM spaced
 ), sets AS (
     SELECT *, list_distinct([form] || [word FOR word IN string_split(form, ' ') IF word <> '']) AS parts FROM formed
@@ -22,7 +23,8 @@ WITH RECURSIVE counted AS (
 ), reached AS (
     SELECT * FROM links
     UNION
-    SELECT r.column_name, r.one, l.other FROM reached r JOIN links l ON l.column_name = r.column_name AND l.one = r.other
+    SELECT r.column_name, r.one, l.other FROM reached r JOIN links l ON l.column_name = r.column_name
+        AND l.one = r.other
 )
 SELECT r.column_name, one AS variant, max(c.n_rows) FILTER (one = other) AS n_rows,
     first(other ORDER BY c.n_rows DESC, other) AS representative, sum(c.n_rows)::BIGINT AS group_rows

@@ -1,6 +1,7 @@
 WITH seen AS (
     SELECT o.o_orderkey, past.o_orderkey AS past_order, l_orderkey, l_partkey,
-        if(isfinite(l_extendedprice), l_extendedprice, NULL) AS price, l_shipdate::DATE - past.o_orderdate::DATE AS ship_days
+        if(isfinite(l_extendedprice), l_extendedprice, NULL) AS price,
+        l_shipdate::DATE - past.o_orderdate::DATE AS ship_days
     FROM orders o
     LEFT JOIN orders past ON o.o_custkey = past.o_custkey
         AND past.o_orderdate >= date_trunc('minute', o.o_orderdate) - INTERVAL 31 DAY

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from foresift.catalog import job
 from foresift.functions.numeric import finite
-from foresift.operators.point_in_time import History, Lookback
+from foresift.operators.point_in_time.categories import window_variety
+from foresift.operators.point_in_time.history import History, Lookback
+from foresift.operators.point_in_time.moments import window_statistics
 from foresift.operators.skew import find_hot_keys, salted_join
 from foresift.sources.tables import read_table, save_table
 from foresift.sources.workspace import job_folder, materialize
@@ -36,22 +38,28 @@ def basket_labels(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def order_history_features(orders: DataFrame, lines: DataFrame, lookback: Lookback = HISTORY) -> DataFrame:
-    """Per order, the customer's orders in the ``lookback`` and the products, prices and shipping times of their lines."""
+    """Per order, the customer's orders in the ``lookback``, and their lines' products, prices and shipping times."""
     orders = orders.select("o_orderkey", "o_custkey", "o_orderdate")
     [regulars] = find_hot_keys(orders, ["o_custkey"])
     settings = ["o_custkey"], "o_orderdate", "o_orderdate", [lookback], timedelta(minutes=1), regulars
     order_history = History(orders, orders, *settings).narrowed()
-    priced = lines.select(F.col("l_orderkey").alias("o_orderkey"), "l_partkey", finite("l_extendedprice").alias("price"), "l_shipdate")
-    seen = salted_join(priced, order_history.events, ["o_orderkey"]).withColumn("ship_days", F.datediff("l_shipdate", "o_orderdate"))
+    priced = lines.select(
+        F.col("l_orderkey").alias("o_orderkey"), "l_partkey", finite("l_extendedprice").alias("price"), "l_shipdate"
+    )
+    seen = salted_join(priced, order_history.events, ["o_orderkey"]).withColumn(
+        "ship_days", F.datediff("l_shipdate", "o_orderdate")
+    )
     line_history = History(orders, materialize(seen), *settings)
 
     point, label = order_history.point_columns, lookback.label
     measures = {"price": ["avg", "skewness", "kurtosis"], "ship_days": ["avg"]}
     statistics = [f"{measure}_{name}" for measure, names in measures.items() for name in names]
-    products = line_history.variety({"product": F.array("l_partkey")})
+    products = window_variety(line_history, {"product": F.array("l_partkey")})
     features = order_history.attach(
-        order_history.summaries({}).selectExpr(*point, f"n_{label} AS n_orders"),
-        line_history.summaries(measures).selectExpr(*point, f"n_{label} AS n_lines", *(f"{name}_{label} AS {name}" for name in statistics)),
+        window_statistics(order_history, {}).selectExpr(*point, f"n_{label} AS n_orders"),
+        window_statistics(line_history, measures).selectExpr(
+            *point, f"n_{label} AS n_lines", *(f"{name}_{label} AS {name}" for name in statistics)
+        ),
         products.selectExpr(*point, "n_unique AS n_products", "most_frequent AS top_product"),
         zero=["n_orders", "n_lines", "n_products"],
         hot=regulars,

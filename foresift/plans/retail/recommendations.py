@@ -39,7 +39,9 @@ def _choose_strength(habits: DataFrame, candidates: DataFrame, strengths: Sequen
     )
     sums = sums.withColumn("pp", candidates.selectExpr("sum(share * share)").scalar())
     errors = (
-        F.expr(f"sum((cc + 2 * {s}D * cp + {s}D * {s}D * pp) / pow(n + {s}D, 2) - 2 * (cy + {s}D * py) / (n + {s}D) + yy)")
+        F.expr(
+            f"sum((cc + 2 * {s}D * cp + {s}D * {s}D * pp) / pow(n + {s}D, 2) - 2 * (cy + {s}D * py) / (n + {s}D) + yy)"
+        )
         for s in strengths
     )
     fold = group_fold(["customer_id"], FOLDS, holdout=0.0, seed=0)
@@ -47,27 +49,40 @@ def _choose_strength(habits: DataFrame, candidates: DataFrame, strengths: Sequen
     overall = by_fold[:, 2:].sum(axis=0)
     for number, customers, *held_out in by_fold:
         chosen = np.argmin(overall - held_out)
-        logger.info("Fold %d: strength %g, squared error %.4f per basket", number, strengths[chosen], held_out[chosen] / customers)
+        logger.info(
+            "Fold %d: strength %g, squared error %.4f per basket",
+            number,
+            strengths[chosen],
+            held_out[chosen] / customers,
+        )
     return strengths[np.argmin(overall)]
 
 
 def recommend(purchases: DataFrame, products: int = 500, top: int = 3) -> DataFrame:
-    """The ``top`` likeliest of the commonest ``products`` per customer, from ``customer_id``, ``day`` and ``product``."""
+    """Each customer's ``top`` likeliest of the commonest ``products``, from ``customer_id``, ``day``, ``product``."""
     items = materialize(purchases.select("customer_id", "day", "product").dropna().distinct())
     customers = materialize(
         items.groupBy("customer_id").agg(F.count_distinct("day").alias("baskets"), F.max("day").alias("last_basket"))
     )
     commonest = items.groupBy("product").count().orderBy(F.desc("count"), "product").limit(products)
-    candidates = materialize(commonest.select("product", (F.col("count") / customers.agg(F.sum("baskets")).scalar()).alias("share")))
+    candidates = materialize(
+        commonest.select("product", (F.col("count") / customers.agg(F.sum("baskets")).scalar()).alias("share"))
+    )
     bought = items.join(F.broadcast(candidates), "product").groupBy("customer_id", "product", "share")
     bought = bought.agg(F.count("*").alias("bought"), F.max("day").alias("last_bought"))
     habits = materialize(customers.join(bought, "customer_id", "left"))
     strength = _choose_strength(habits, candidates, STRENGTHS)
 
     # Products that a customer never bought rank by their share alone, so only the few commonest can be recommended.
-    favourites = candidates.orderBy(F.desc("share"), "product").limit(top).agg(F.collect_list(F.struct("product", "share")))
-    offered = customers.withColumn("favourites", favourites.scalar()).select("customer_id", "baskets", F.inline("favourites"))
-    options = habits.dropna(subset=["product"]).unionByName(offered.withColumn("bought", F.lit(0)), allowMissingColumns=True)
+    favourites = (
+        candidates.orderBy(F.desc("share"), "product").limit(top).agg(F.collect_list(F.struct("product", "share")))
+    )
+    offered = customers.withColumn("favourites", favourites.scalar()).select(
+        "customer_id", "baskets", F.inline("favourites")
+    )
+    options = habits.dropna(subset=["product"]).unionByName(
+        offered.withColumn("bought", F.lit(0)), allowMissingColumns=True
+    )
     probability = (F.col("bought") + strength * F.col("share")) / (F.col("baskets") + strength)
     scored = options.groupBy("customer_id", "product").agg(F.max(probability).alias("probability"))
     ranked = top_k_per_group(scored, ["customer_id"], [F.desc("probability"), "product"], top, "rec_rank")

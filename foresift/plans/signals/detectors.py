@@ -8,7 +8,9 @@ from foresift.sources.tables import log_report, require_columns
 from foresift.sources.workspace import materialize
 
 
-def evaluate_detector(predictions: DataFrame, truths: DataFrame, min_score: float = 0.5, min_overlap: float = 0.5) -> DataFrame:
+def evaluate_detector(
+    predictions: DataFrame, truths: DataFrame, min_score: float = 0.5, min_overlap: float = 0.5
+) -> DataFrame:
     """The average precision per label; its mean over the labels goes to the log.
 
     ``predictions`` are a detector's raw output, parallel lists per image. An image may take several rows.

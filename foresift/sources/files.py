@@ -66,7 +66,7 @@ def read_mixed_encoding_csv(
 
 
 def write_csv(frame: DataFrame, path: str, mode: str = "overwrite", code_page: str | None = None, **options) -> None:
-    """Write fully quoted CSV with a header, as UTF-8 or in a single-byte ``code_page`` that holds all its characters."""
+    """Write fully quoted CSV with a header, as UTF-8 or in a single-byte ``code_page`` that has all its characters."""
     if code_page:
         high_bytes = bytes(range(128, 256))
         alphabet = high_bytes.decode(code_page, errors="replace"), high_bytes.decode(ONE_CHARACTER_PER_BYTE)

@@ -35,7 +35,9 @@ class BatchTable:
 
     def read(self) -> DataFrame:
         """The rows of all complete batches."""
-        attempts = {folder.rpartition("/")[0]: folder for folder in _complete_folders(self.spark, f"{self.path}/batch-*/*")}
+        attempts = {
+            folder.rpartition("/")[0]: folder for folder in _complete_folders(self.spark, f"{self.path}/batch-*/*")
+        }
         return _read_folders(self.spark, list(attempts.values()), self.schema)
 
 

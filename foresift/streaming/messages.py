@@ -40,7 +40,8 @@ def chat_messages(events: DataFrame, folder: str) -> StreamJob:
     messages = known.groupBy(*MESSAGE).agg(F.sort_array(F.collect_set(event)).alias("events")).selectExpr(
         *MESSAGE,
         "array_join(filter(events, e -> e.event_type IN ('CONTENT', 'CHUNK')).delta_text, '') AS content",
-        f"if(events[0].event_type = 'START' AND events[0].author_role <> '', events[0].author_role, '{DEFAULT_ROLE}') AS author_role",
+        f"""if(events[0].event_type = 'START' AND events[0].author_role <> '',
+            events[0].author_role, '{DEFAULT_ROLE}') AS author_role""",
         "timestamp(events[0].ts) AS created_at",
         "bigint(size(events)) AS n_events",
         "events[0].event_id AS first_event",
@@ -53,8 +54,13 @@ def chat_messages(events: DataFrame, folder: str) -> StreamJob:
 def text_metrics(posts: DataFrame, folder: str, toxic_words: Sequence[str] = NEGATIVE_WORDS) -> StreamJob:
     """Two time-stamped metric rows per post that has words: its reading ease and its share of ``toxic_words``."""
     metrics = {"flesch": reading_ease("body"), "toxicity": listed_share("body", toxic_words)}
-    rows = {name: {"created_at": F.col("created_at").cast("timestamp"), "metric_value": value} for name, value in metrics.items()}
-    return StreamJob.appending(melt(posts.where(F.col("body").rlike(r"\p{L}")), ["post_id"], "metric_name", rows), folder)
+    rows = {
+        name: {"created_at": F.col("created_at").cast("timestamp"), "metric_value": value}
+        for name, value in metrics.items()
+    }
+    return StreamJob.appending(
+        melt(posts.where(F.col("body").rlike(r"\p{L}")), ["post_id"], "metric_name", rows), folder
+    )
 
 
 @job

@@ -14,12 +14,20 @@ from foresift.functions.dates import time_slot
 from foresift.functions.numeric import flag
 from foresift.operators.ranking import first_per_group
 from foresift.operators.series import series_window
-from foresift.plans.monitoring.requests import DEPLOYMENT, MODEL, has_outcome, is_server_error, is_user_error, valid_score
+from foresift.plans.monitoring.requests import (
+    DEPLOYMENT,
+    MODEL,
+    has_outcome,
+    is_server_error,
+    is_user_error,
+    valid_score,
+)
 from foresift.sources.keyed_table import BatchTable, KeyedTable
 from foresift.sources.workspace import job_folder
 from foresift.streaming.runner import StreamJob, read_arriving
 
-REQUEST_SCHEMA = """request_id long, deployment_id string, model_name string, ts timestamp_ntz, received_at timestamp_ntz,
+REQUEST_SCHEMA = """request_id long, deployment_id string, model_name string,
+    ts timestamp_ntz, received_at timestamp_ntz,
     username string, status_code int, response_ms int, cache_hit boolean,
     features struct<amount: double, tenure: int, channel: string>, score double, actual int,
     explanations array<struct<feature: string, strength: double>>"""
@@ -97,7 +105,7 @@ def user_sessions(
 def timely_requests(
     requests: DataFrame, folder: str, late_after: timedelta = LATE_AFTER, horizon: timedelta | None = None
 ) -> StreamJob:
-    """Hourly metrics of the requests that were received in time. The others go, whole, to ``<folder>/late_requests``."""
+    """Hourly metrics of the requests received in time. The others go, whole, to ``<folder>/late_requests``."""
     spark, is_late = requests.sparkSession, F.col("received_at") > F.col("ts") + F.lit(late_after)
     timely_score = F.when(~is_late, valid_score())
 

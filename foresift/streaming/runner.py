@@ -12,7 +12,9 @@ from foresift.sources.keyed_table import BatchTable, KeyedTable
 BATCH_BYTES = 16 * 2**30
 
 
-def read_arriving(spark: SparkSession, data_dir: str, table: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def read_arriving(
+    spark: SparkSession, data_dir: str, table: str, schema: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files of ``<data_dir>/<table>.parquet`` as a stream: those already there, then any that arrive."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
     # As a glob, the path may name a single file as well as a folder.
@@ -34,7 +36,9 @@ class StreamJob:
     result: Callable[[], DataFrame]
 
     @classmethod
-    def upserting(cls, changes: DataFrame, folder: str, keys: Sequence[str], newest_by: Sequence[str] = ()) -> "StreamJob":
+    def upserting(
+        cls, changes: DataFrame, folder: str, keys: Sequence[str], newest_by: Sequence[str] = ()
+    ) -> "StreamJob":
         """Keep one stored row per key, from a stream whose batches hold each key at most once."""
         table = KeyedTable(changes.sparkSession, f"{folder}/table", changes.schema, keys, newest_by)
         return cls(changes, "update", folder, lambda batch, _: table.upsert(batch), table.read)

@@ -2,8 +2,10 @@ WITH known AS (
     SELECT DISTINCT * FROM agent_events WHERE event_type IN ('START', 'CONTENT', 'CHUNK', 'END')
 ), messages AS (
     SELECT chat_id, message_id,
-        coalesce(string_agg(delta_text, '' ORDER BY event_id) FILTER (event_type IN ('CONTENT', 'CHUNK')), '') AS content,
-        first(if(event_type = 'START' AND author_role <> '', author_role, 'assistant') ORDER BY event_id) AS author_role,
+        coalesce(string_agg(delta_text, '' ORDER BY event_id) FILTER (event_type IN ('CONTENT', 'CHUNK')), '')
+            AS content,
+        first(if(event_type = 'START' AND author_role <> '', author_role, 'assistant') ORDER BY event_id)
+            AS author_role,
         first(ts ORDER BY event_id) AS created_at, count(*) AS n_events, min(event_id) AS opening,
         bool_or(event_type IN ('END', 'CHUNK')) AS finished
     FROM known

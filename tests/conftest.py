@@ -14,6 +14,8 @@ from tests.support import data_dir
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # The inputs are too small for the JVM's optimising compiler to pay back its time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2kb",
         MIN_HOT_ROWS_SETTING: "20",

@@ -12,7 +12,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 NAN, INFINITY = float("nan"), float("inf")
-TEXTS = ("", " ", "  Two  Spaces ", "ÉCOLE été", "漢字 😀 text", 'a;"b",\nc\\', "2023-1-5", "2023-03-04\n", "All", "OTHER", "12345")
+TEXTS = (
+    "",
+    " ",
+    "  Two  Spaces ",
+    "ÉCOLE été",
+    "漢字 😀 text",
+    'a;"b",\nc\\',
+    "2023-1-5",
+    "2023-03-04\n",
+    "All",
+    "OTHER",
+    "12345",
+)
 NUMBERS = (NAN, NAN, INFINITY, -INFINITY, 0.0, -0.0, -3.5, 1.0)
 WHOLE_NUMBERS = (0, -1, 2, 100, 101)
 
@@ -40,7 +52,18 @@ NEVER_NULL = {
     "labels": ["doc_id"],
     "conversations": ["conv_id"],
 }
-UNIQUE = ("loans", "policies", "ml_assets", "support_posts", "customer", "orders", "documents", "embeddings", "pages", "labels")
+UNIQUE = (
+    "loans",
+    "policies",
+    "ml_assets",
+    "support_posts",
+    "customer",
+    "orders",
+    "documents",
+    "embeddings",
+    "pages",
+    "labels",
+)
 HOT_COLUMNS = {
     "loans": ["customer_id"],
     "loan_transactions": ["customer_id"],
@@ -80,12 +103,17 @@ def write_rough_tables(source: str, target: Path, seed: int = 0) -> None:
         table, draw = pq.read_table(f"{source}/{name}.parquet"), random.Random(f"{seed}/{name}")
         numbers = tuple(x for x in NUMBERS if name not in KEPT_FINITE or abs(x) != INFINITY)
         rows = table.to_pylist()
-        hot = {column: 1 if column == "customer_id" else table[column].drop_null()[0].as_py() for column in HOT_COLUMNS.get(name, [])}
+        hot = {
+            column: 1 if column == "customer_id" else table[column].drop_null()[0].as_py()
+            for column in HOT_COLUMNS.get(name, [])
+        }
         for row in rows:
             # Seeding by content keeps the copies of a row equal.
             own = random.Random(f"{seed}/{row}")
             row.update(hot if own.random() < 1 / 3 else {})
-            row.update({f.name: _roughen(row[f.name], f.type, numbers, own) for f in table.schema if f.name not in kept})
+            row.update(
+                {f.name: _roughen(row[f.name], f.type, numbers, own) for f in table.schema if f.name not in kept}
+            )
         if name not in UNIQUE:
             rows += draw.choices(rows, k=len(rows) // 10) + rows[:1] * 40
         draw.shuffle(rows)

@@ -66,7 +66,9 @@ def _same(left, right, tolerance: float) -> bool:
     if isinstance(left, tuple) and isinstance(right, tuple):
         return len(left) == len(right) and all(_same(a, b, tolerance) for a, b in zip(left, right))
     if None not in (left, right) and (isinstance(left, float) or isinstance(right, float)):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(left) and math.isnan(right))
+        return (
+            math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(left) and math.isnan(right))
+        )
     return left == right
 
 
@@ -75,7 +77,9 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     if isinstance(actual, DataFrame):
         actual = zip(*(values.to_pylist() for values in actual.toArrow().columns))
     sides = [[_plain(tuple(row)) for row in rows] for rows in (actual, expected)]
-    inexact = {at for rows in sides for row in rows for at, value in enumerate(row) if isinstance(value, (float, tuple))}
+    inexact = {
+        at for rows in sides for row in rows for at, value in enumerate(row) if isinstance(value, (float, tuple))
+    }
     found, wanted = (sorted(rows, key=lambda row: _order(row, inexact)) for rows in sides)
     wrong = [(a, b) for a, b in zip(found, wanted) if not _same(a, b, tolerance)]
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}; first difference: {wrong[:1]}"

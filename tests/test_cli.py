@@ -50,7 +50,14 @@ def test_script_runs_over_named_inputs(run, spark, tmp_path, caplog):
     (tmp_path / "features.sql").write_text(SCRIPT)
     (tmp_path / "people.csv").write_text("id,name\n1,ab cd cd\n")
     with caplog.at_level(logging.INFO, "foresift"):
-        run("script", tmp_path / "features.sql", "--input", f"people=csv:{tmp_path}/people.csv", "--output", "table:scripted")
+        run(
+            "script",
+            tmp_path / "features.sql",
+            "--input",
+            f"people=csv:{tmp_path}/people.csv",
+            "--output",
+            "table:scripted",
+        )
     assert spark.table("scripted").collect() == [(1, "/* BLOCK END -- nor this */ -- kept", "cd")]
     assert "Block 1 of 2: Add a note" in caplog.text
 
@@ -74,7 +81,10 @@ def test_bad_arguments_are_rejected(run, arguments):
 
 def test_quality_report_of_a_csv_file(run, tmp_path):
     towns = ["New York", "new  york", "Paris "]
-    lines = [f"{n},{towns[n % 3]},{1000 if n == 7 else n % 4},{n % 28 + 1:02d}.02.2023,{'yes' if n % 2 else ''}" for n in range(200)]
+    lines = [
+        f"{n},{towns[n % 3]},{1000 if n == 7 else n % 4},{n % 28 + 1:02d}.02.2023,{'yes' if n % 2 else ''}"
+        for n in range(200)
+    ]
     (tmp_path / "in.csv").write_text("\n".join(["id, town,price.in $,day,member", *lines, lines[0]]))
     run("quality", f"csv:{tmp_path}/in.csv", "--identifier", "id", "--output", f"parquet:{tmp_path}/report")
     report = pd.read_parquet(tmp_path / "report")
@@ -95,7 +105,9 @@ def test_quality_report_of_a_csv_file(run, tmp_path):
     assert "special_character; rename to price_in" in set(report["detail"])
 
 
-@pytest.mark.parametrize("columns", [["id"], ["string(id) AS text", "map(id, id) AS pairs", "timestamp_ntz '2024-01-01' AS at"]])
+@pytest.mark.parametrize(
+    "columns", [["id"], ["string(id) AS text", "map(id, id) AS pairs", "timestamp_ntz '2024-01-01' AS at"]]
+)
 def test_quality_report_needs_no_particular_column_type(run, spark, tmp_path, columns):
     spark.range(3).selectExpr(*columns).createOrReplaceTempView("narrow")
     run("quality", "table:narrow", "--output", f"parquet:{tmp_path}")
@@ -105,7 +117,9 @@ def test_quality_report_needs_no_particular_column_type(run, spark, tmp_path, co
 def test_a_generated_table_is_scored_with_a_saved_model(run, spark, tmp_path):
     (tmp_path / "columns.csv").write_text('name,datatype,options\nx,int,"{""max_value"": 9}"\n')
     run("generate", f"csv:{tmp_path}/columns.csv", "--rows", 50, "--output", f"csv:{tmp_path}/rows")
-    fit_linear_model(spark.range(200).selectExpr("id % 10 AS x"), F.expr("x > 4"), ["x"]).save(spark, f"{tmp_path}/model")
+    fit_linear_model(spark.range(200).selectExpr("id % 10 AS x"), F.expr("x > 4"), ["x"]).save(
+        spark, f"{tmp_path}/model"
+    )
     run("score", f"csv:{tmp_path}/rows", "--model", tmp_path / "model", "--output", "table:scored_rows")
     scored = spark.table("scored_rows").toPandas()
     assert len(scored) == 50 and ((scored["score"] > 0.5) == (scored["x"] > 4)).all()

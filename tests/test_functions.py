@@ -30,16 +30,34 @@ def check(table):
 
 
 def test_dates_must_be_real_and_written_exactly(check):
-    wrong = ["2023-02-29", "2023-1-05", " 2023-01-05", "2023-01-05\n", "2023-01-05T", "+023-01-05", "0000-01-01", "２０２３-01-05", "", None]
+    wrong = [
+        "2023-02-29",
+        "2023-1-05",
+        " 2023-01-05",
+        "2023-01-05\n",
+        "2023-01-05T",
+        "+023-01-05",
+        "0000-01-01",
+        "２０２３-01-05",
+        "",
+        None,
+    ]
     check(dates.parse_day("x"), "string", [("2024-02-29", date(2024, 2, 29)), *((one, None) for one in wrong)])
-    check(dates.parse_day("x", "dd/MM/yy"), "string", [("29/02/00", date(2000, 2, 29)), ("01/13/99", None), ("01/01/1999", None)])
+    check(
+        dates.parse_day("x", "dd/MM/yy"),
+        "string",
+        [("29/02/00", date(2000, 2, 29)), ("01/13/99", None), ("01/01/1999", None)],
+    )
     check(dates.parse_day("x", "dd.MM.yyyy"), "string", [("10.10.1582", date(1582, 10, 10)), ("10x10x2020", None)])
     timed = [("2020-01-01 23:59:59", date(2020, 1, 1)), ("2020-01-01 24:00:00", None), ("2020-01-01", None)]
     check(dates.parse_day("x", "yyyy-MM-dd HH:mm:ss"), "string", timed)
 
 
 def test_times_round_down_also_before_1970(check):
-    cases = [(datetime(2024, 5, 5, 9, 14, 59, 999_999), datetime(2024, 5, 5, 9, 10)), (datetime(1969, 12, 31, 23, 59), datetime(1969, 12, 31, 23, 55))]
+    cases = [
+        (datetime(2024, 5, 5, 9, 14, 59, 999_999), datetime(2024, 5, 5, 9, 10)),
+        (datetime(1969, 12, 31, 23, 59), datetime(1969, 12, 31, 23, 55)),
+    ]
     check(dates.round_down("x", timedelta(minutes=5)), "timestamp_ntz", cases)
 
 
@@ -52,9 +70,28 @@ def test_missing_numbers_stay_missing(check):
 
 
 def test_case_shapes_agree_with_python(check):
-    values = ["abc", "ABC", "Abc Déf", "aBc", "A1", "123", "", "O'Neil", "McDonald", "Straße", "ΑΒΓ", "漢字", "漢A", "x-Ray"]
+    values = [
+        "abc",
+        "ABC",
+        "Abc Déf",
+        "aBc",
+        "A1",
+        "123",
+        "",
+        "O'Neil",
+        "McDonald",
+        "Straße",
+        "ΑΒΓ",
+        "漢字",
+        "漢A",
+        "x-Ray",
+    ]
     shapes = [(one.islower(), one.isupper(), one.istitle()) for one in values]
-    check(F.array(*text.case_shapes("x").values()), "string", [(one, (*found, not any(found))) for one, found in zip(values, shapes)])
+    check(
+        F.array(*text.case_shapes("x").values()),
+        "string",
+        [(one, (*found, not any(found))) for one, found in zip(values, shapes)],
+    )
 
 
 @pytest.mark.parametrize("secret", ["made-up secret", "long made-up secret " * 9])
@@ -69,17 +106,40 @@ def test_terms_are_replaced_literally_in_one_pass(check):
 
 
 def test_json_fields_need_valid_json_and_the_right_kind(check):
-    others = ['{"k": 1.0}', '{"k": 1e2}', '{"k": "7"}', '{"k": true}', '{"a": {"k": 7}}', '{"k": 7} x', '{"k": 7}]', "{'k': 7}", "", None]
+    others = [
+        '{"k": 1.0}',
+        '{"k": 1e2}',
+        '{"k": "7"}',
+        '{"k": true}',
+        '{"a": {"k": 7}}',
+        '{"k": 7} x',
+        '{"k": 7}]',
+        "{'k': 7}",
+        "",
+        None,
+    ]
     cases = [(' {"k": -7} ', -7.0), ('{"k": 100000000000000000000}', 1e20), *((one, None) for one in others)]
     check(json_integer(json_field("x", "$.k", "variant")), "string", cases)
-    check(json_field("x", "$.score['0']", "double"), "string", [('{"score": {"0": 0.25}}', 0.25), ('{"score": {"0": "high"}}', None)])
+    check(
+        json_field("x", "$.score['0']", "double"),
+        "string",
+        [('{"score": {"0": 0.25}}', 0.25), ('{"score": {"0": "high"}}', None)],
+    )
 
 
 def test_array_functions(check):
     x = F.col("x")
     repaired = arrays.uncross_quantiles({0.25: x[0], 0.5: x[1], 0.75: x[2]})
-    check(F.array(*repaired.values()), "array<double>", [([1.0, 2.0, 9.0], (1.0, 2.0, 9.0)), ([4.0, 0.0, 8.0], (2.0, 4.0, 6.0))])
-    check(arrays.top_labels({"c": x[0], "b": x[1], "a": x[2]}, 2), "array<double>", [([1.0, 3.0, 1.0], ("b", "a")), ([1.0, None, None], ("c",))])
+    check(
+        F.array(*repaired.values()),
+        "array<double>",
+        [([1.0, 2.0, 9.0], (1.0, 2.0, 9.0)), ([4.0, 0.0, 8.0], (2.0, 4.0, 6.0))],
+    )
+    check(
+        arrays.top_labels({"c": x[0], "b": x[1], "a": x[2]}, 2),
+        "array<double>",
+        [([1.0, 3.0, 1.0], ("b", "a")), ([1.0, None, None], ("c",))],
+    )
     check(arrays.cosine(x, F.array(F.lit(1.0), F.lit(0.0))), "array<double>", [([3.0, 4.0], 0.6), ([0.0, 0.0], None)])
     check(arrays.longest_run(x)["value"], "array<int>", [([1, 2, 2, 3, 3], 2), ([], None)])
 
@@ -87,7 +147,8 @@ def test_array_functions(check):
 def test_sql_helpers(spark):
     register_sql_helpers(spark)
     row = spark.sql(
-        """SELECT top_key(counts), counts_entropy(counts), counts_json(merge_counts(array(counts, NULL, map('z', 5L, 'a', 1L)))),
+        """SELECT top_key(counts), counts_entropy(counts),
+            counts_json(merge_counts(array(counts, NULL, map('z', 5L, 'a', 1L)))),
             tokens('Ça va, x 42_b'), stable_round(0.1D + 0.2D) = 0.3D, counts_entropy(value_counts(array()))
         FROM (SELECT value_counts(array('b', 'a', NULL, 'b', 'a')) AS counts)"""
     )
@@ -96,15 +157,22 @@ def test_sql_helpers(spark):
 
 
 def test_nested_cells_are_flattened(table):
-    nested = table([({"day": 1}, [{"p": 0.5}]), (None, None)], "period struct<day: int>, tails array<struct<p: double>>")
+    nested = table(
+        [({"day": 1}, [{"p": 0.5}]), (None, None)], "period struct<day: int>, tails array<struct<p: double>>"
+    )
     flat = flatten(nested, {"tails": 2})
     assert flat.columns == ["period_day", "tails_0_p", "tails_1_p"]
     assert_rows(flat, [(1, 0.5, None), (None, None, None)])
 
 
 def test_numbered_explanation_columns_become_strengths(table):
-    wide = table([("age", 0.5, "age", -0.2), ("income", 1.0, None, None)], "why_1 string, size_1 double, why_2 string, size_2 double")
-    assert_rows(wide.select(explanation_strength(gather_explanations(wide, "why_{}", "size_{}"), "age")), [(0.3,), (0.0,)])
+    wide = table(
+        [("age", 0.5, "age", -0.2), ("income", 1.0, None, None)],
+        "why_1 string, size_1 double, why_2 string, size_2 double",
+    )
+    assert_rows(
+        wide.select(explanation_strength(gather_explanations(wide, "why_{}", "size_{}"), "age")), [(0.3,), (0.0,)]
+    )
 
 
 def test_missing_values_are_filled_by_type(table):
@@ -113,7 +181,10 @@ def test_missing_values_are_filled_by_type(table):
 
 
 def test_nulls_neither_meet_nor_trigger_a_filter(table):
-    rows = table([(1, "a", ["x", None]), (2, None, None), (3, "b", [None]), (4, "a", ["x", "y"])], "id int, kind string, tags array<string>")
+    rows = table(
+        [(1, "a", ["x", None]), (2, None, None), (3, "b", [None]), (4, "a", ["x", "y"])],
+        "id int, kind string, tags array<string>",
+    )
     searches = [
         (RowFilter(), [1, 2, 3, 4]),
         (RowFilter(exclude={"kind": ["a"]}, has_none={"tags": ["y"]}), [2, 3]),
@@ -132,7 +203,9 @@ def test_months_quarters_and_years_are_recognised(table):
         "years": ["2020-07-01", "2021-07-01"],
         "single": ["2020-07-01", "2020-07-01"],
     }
-    frame = table([(name, date.fromisoformat(day)) for name, own in days.items() for day in own], "name string, day date")
+    frame = table(
+        [(name, date.fromisoformat(day)) for name, own in days.items() for day in own], "name string, day date"
+    )
     expected = [
         ("month starts", date(2023, 3, 1), "missing", 30),
         ("month ends", date(2024, 2, 29), "missing", 31),
@@ -146,8 +219,15 @@ def test_months_quarters_and_years_are_recognised(table):
 
 
 def test_weekly_resampling_carries_categories_over_gaps(table):
-    events = table([(1, date(2024, 1, 7), 2.0, "b"), (1, date(2024, 1, 7), 3.0, "a"), (1, date(2024, 1, 15), None, None)], "id int, day date, x double, kind string")
-    expected = [(1, date(2024, 1, 1), 2, 5.0, "a"), (1, date(2024, 1, 8), 0, 0.0, "a"), (1, date(2024, 1, 15), 1, 0.0, "a")]
+    events = table(
+        [(1, date(2024, 1, 7), 2.0, "b"), (1, date(2024, 1, 7), 3.0, "a"), (1, date(2024, 1, 15), None, None)],
+        "id int, day date, x double, kind string",
+    )
+    expected = [
+        (1, date(2024, 1, 1), 2, 5.0, "a"),
+        (1, date(2024, 1, 8), 0, 0.0, "a"),
+        (1, date(2024, 1, 15), 1, 0.0, "a"),
+    ]
     assert_rows(resample(events, ["id"], "day", "week", ["x"], ["kind"]), expected)
 
 
@@ -159,8 +239,16 @@ def test_impossible_carry_overs_are_rejected(setting):
 
 def test_no_show_rates_come_only_from_the_past(table):
     before, after = date(2023, 12, 31), date(2024, 1, 5)
-    visits = [(1, before, True, 0.0), (1, before, None, 0.0), (1, after, True, 4.0), (2, after, True, 0.5), (3, after, False, None)]
+    visits = [
+        (1, before, True, 0.0),
+        (1, before, None, 0.0),
+        (1, after, True, 4.0),
+        (2, after, True, 0.5),
+        (3, after, False, None),
+    ]
     appointments = table(visits, "patient int, starts_at date, no_show boolean, clinic_x double").withColumns(
         {"booked_at": F.lit(before), "clinic_y": F.lit(5.0), "home_area": geometry.box(*map(F.lit, (0, 0, 1, 1)))}
     )
-    assert_rows(no_show_features(appointments, date(2024, 1, 1)), [(1, 5, 5.0, 0.5), (2, 5, 4.0, 0.0), (3, 5, None, 0.0)])
+    assert_rows(
+        no_show_features(appointments, date(2024, 1, 1)), [(1, 5, 5.0, 0.5), (2, 5, 4.0, 0.0), (3, 5, None, 0.0)]
+    )

@@ -19,14 +19,21 @@ from tests.support import assert_matches_sql, assert_rows, read_frame
 def lumpy_points():
     """A wide cloud, a tight clump, a third of all points in one place, and an outlier."""
     draw = np.random.default_rng(0)
-    return np.vstack([draw.normal(size=(900, 3)).round(1), draw.normal(1, 0.02, (700, 3)), np.zeros((800, 3)), [[50, 0, 0]]])
+    return np.vstack(
+        [draw.normal(size=(900, 3)).round(1), draw.normal(1, 0.02, (700, 3)), np.zeros((800, 3)), [[50, 0, 0]]]
+    )
 
 
 def assert_nearest(graph, ids, points, k):
     distances = np.linalg.norm(points[:, None] - points, axis=2) + np.diag(np.full(len(points), np.inf))
     place = {one: at for at, one in enumerate(ids)}
     rows = graph.collect()
-    expected = [(one, rank + 1, d) for one, own in zip(ids, np.sort(distances)[:, :k]) for rank, d in enumerate(own) if d < np.inf]
+    expected = [
+        (one, rank + 1, d)
+        for one, own in zip(ids, np.sort(distances)[:, :k])
+        for rank, d in enumerate(own)
+        if d < np.inf
+    ]
     assert_rows([(one, rank, distance) for one, rank, _, distance in rows], expected)
     assert len({(one, other) for one, _, other, _ in rows}) == len(rows)
     assert np.allclose([distances[place[one], place[other]] for one, _, other, _ in rows], [row[3] for row in rows])
@@ -49,7 +56,9 @@ def test_policy_graph_uses_standardised_features(spark, rough_dir):
 def test_neighbor_counts_are_exact(table, tile_points):
     points = lumpy_points()
     labels = np.array(["a", "b"])[np.arange(len(points)) % 2]
-    counts = neighbor_counts(table(zip(points.tolist(), labels.tolist()), "point array<double>, label string"), 0.333, tile_points)
+    counts = neighbor_counts(
+        table(zip(points.tolist(), labels.tolist()), "point array<double>, label string"), 0.333, tile_points
+    )
     expected = [
         (point, label, np.sum(np.linalg.norm(points[labels == label] - point, axis=1) <= 0.333))
         for point in np.unique(points + 0.0, axis=0)
@@ -65,7 +74,13 @@ def test_distances_cross_the_date_line_and_the_poles(spark, tables_dir, job):
     places += [(draw.choice([-1, 1]) * draw.uniform(179.99, 180), draw.uniform(-0.05, 0.05)) for _ in range(150)]
     places += [(180.0, 0.0), (-180.0, 0.0), (0.0, 90.0), (181.0, 0.0)]
     policies = [
-        {"policy_id": n, "longitude": x, "latitude": y, "claim_count": int(n % 15 == 0), "distribution_channel": "ab"[n % 2]}
+        {
+            "policy_id": n,
+            "longitude": x,
+            "latitude": y,
+            "claim_count": int(n % 15 == 0),
+            "distribution_channel": "ab"[n % 2],
+        }
         for n, (x, y) in enumerate(places)
     ]
     folder = tables_dir(policies=policies)
@@ -83,7 +98,10 @@ def test_pareto_front_when_most_rows_are_on_it(table, block_points):
     two = draw.integers(0, 60, (2500, 2))
     points = np.column_stack([two, draw.integers(0, 3, 2500) - two.sum(axis=1)])
     beaten = ((points <= points[:, None]).all(axis=2) & (points < points[:, None]).any(axis=2)).any(axis=1)
-    rows = [(n, float(-a), b, c) for n, (a, b, c) in enumerate(points.tolist())] + [(-1, float("nan"), 0, -999), (-2, 0.0, None, -999)]
+    rows = [(n, float(-a), b, c) for n, (a, b, c) in enumerate(points.tolist())] + [
+        (-1, float("nan"), 0, -999),
+        (-2, 0.0, None, -999),
+    ]
     front = pareto_optimal(table(rows, "id int, a double, b int, c int"), ["a"], ["b", "c"], block_points)
     assert_rows(front.select("id"), zip(np.flatnonzero(~beaten)))
 
@@ -122,7 +140,9 @@ def test_graph_cells(table):
         graph_cell_statistics(graphs, "network", ["id"])
 
 
-@pytest.mark.parametrize("cell", [None, "{", "{}", '{"edges": [[1]]}', '{"edges": [[1, -2]]}', '{"edges": [[1, null]]}', '{"edges": []} x'])
+@pytest.mark.parametrize(
+    "cell", [None, "{", "{}", '{"edges": [[1]]}', '{"edges": [[1, -2]]}', '{"edges": [[1, null]]}', '{"edges": []} x']
+)
 def test_malformed_graph_cells_stop_the_job(table, cell):
     with pytest.raises(Exception, match="Malformed graph"):
         graph_cell_statistics(table([(cell,)], "graph string"), "graph", []).collect()
@@ -130,9 +150,23 @@ def test_malformed_graph_cells_stop_the_job(table, cell):
 
 def test_average_precision_interpolates_and_hits_each_box_once(table):
     left, right, elsewhere = [250.0, 0.0, 260.0, 10.0], [500.0, 500.0, 1100.0, 900.0], [0.0, 0.0, 5.0, 5.0]
-    truths = table([(1, "cat", left), (1, "cat", left), (1, "cat", right), (2, "dog", left)], "image int, label string, box array<double>")
-    found = [(1, ["cat"] * 5 + ["fox"], [0.9, 0.8, 0.7, 0.6, 0.4, 0.9], [left, left, elsewhere, [400.0, 500.0, 1000.0, 900.0], right, left])]
+    truths = table(
+        [(1, "cat", left), (1, "cat", left), (1, "cat", right), (2, "dog", left)],
+        "image int, label string, box array<double>",
+    )
+    found = [
+        (
+            1,
+            ["cat"] * 5 + ["fox"],
+            [0.9, 0.8, 0.7, 0.6, 0.4, 0.9],
+            [left, left, elsewhere, [400.0, 500.0, 1000.0, 900.0], right, left],
+        )
+    ]
     predictions = table(found, "image int, labels array<string>, scores array<double>, boxes array<array<double>>")
     assert_rows(evaluate_detector(predictions, truths), [("cat", 2, 4, 2, 0.5 * 1 + 0.5 * 0.5), ("dog", 1, 0, 0, 0.0)])
-    glancing = table([(2, "dog", 1.0, [257.0, 0.0, 267.0, 10.0])], "image int, label string, score double, box array<double>")
-    assert_rows(average_precision_by_label(glancing, truths.where("image = 2"), min_overlap=0.15), [("dog", 1, 1, 1, 1.0)])
+    glancing = table(
+        [(2, "dog", 1.0, [257.0, 0.0, 267.0, 10.0])], "image int, label string, score double, box array<double>"
+    )
+    assert_rows(
+        average_precision_by_label(glancing, truths.where("image = 2"), min_overlap=0.15), [("dog", 1, 1, 1, 1.0)]
+    )

@@ -5,7 +5,12 @@ import pandas as pd
 import pytest
 
 from foresift.operators.hierarchy import MIN_SHRINKAGE, MIN_VARIANCE, check_coherence
-from foresift.plans.demand.hierarchy import LEVELS, hierarchy_reconciliation, hierarchy_rollup, hierarchy_weighted_reconciliation
+from foresift.plans.demand.hierarchy import (
+    LEVELS,
+    hierarchy_reconciliation,
+    hierarchy_rollup,
+    hierarchy_weighted_reconciliation,
+)
 from tests.support import assert_rows, data_dir, read_frame
 
 
@@ -22,9 +27,13 @@ def dense_hierarchy(folder):
 
 def test_reconciliation_equals_the_matrix_formulas(spark, rough_dir):
     nodes, summing, values = dense_hierarchy(rough_dir)
-    base, depths, sold = np.median(values[:, -8:], axis=1), np.array([node.count("/") for node in nodes]), values[0] != 0
+    base, depths, sold = (
+        np.median(values[:, -8:], axis=1), np.array([node.count("/") for node in nodes]), values[0] != 0
+    )
     top_down = base[0] * (values[:, sold] / values[0, sold]).mean(axis=1)
-    expected = zip(depths, nodes, base, summing @ base[depths == 3], top_down, summing @ np.linalg.lstsq(summing, base)[0])
+    expected = zip(
+        depths, nodes, base, summing @ base[depths == 3], top_down, summing @ np.linalg.lstsq(summing, base)[0]
+    )
     assert_rows(hierarchy_reconciliation(spark, rough_dir), expected)
 
 

@@ -33,15 +33,23 @@ def test_default_model_separates_later_loans(spark, tmp_path):
     loans = read_frame(LARGE, "loans")
     later = loans[strict_days(loans["loan_date"]) >= "2023-10-01"]
     scored = later.merge(loan_default_scoring(spark, LARGE, str(tmp_path)).toPandas(), how="outer", validate="1:1")
-    assert len(scored) == len(later) and scored["probability"].between(0, 1).all() and scored["top_feature"].nunique() > 3
+    assert (
+        len(scored) == len(later) and scored["probability"].between(0, 1).all() and scored["top_feature"].nunique() > 3
+    )
     labelled = scored.dropna(subset="bad_loan")
     assert area_under_curve(labelled["probability"], labelled["bad_loan"] == "Yes") >= 0.65
     assert (tmp_path / "default_model" / "_SUCCESS").exists()
 
 
 def test_default_scores_ignore_their_labels_and_later_transactions(spark, rough_dir, tables_dir):
-    loans = [{**row, "bad_loan": "Yes"} if (row["loan_date"] or "") >= "2023-10" else row for row in read_rows(rough_dir, "loans")]
-    spree = [{"customer_id": row["customer_id"], "txn_date": "2023-12-31", "amount": 1e6, "description": "spree"} for row in loans]
+    loans = [
+        {**row, "bad_loan": "Yes"} if (row["loan_date"] or "") >= "2023-10" else row
+        for row in read_rows(rough_dir, "loans")
+    ]
+    spree = [
+        {"customer_id": row["customer_id"], "txn_date": "2023-12-31", "amount": 1e6, "description": "spree"}
+        for row in loans
+    ]
     altered = tables_dir(
         loans=loans,
         loan_profiles=read_rows(rough_dir, "loan_profiles"),
@@ -59,8 +67,14 @@ def test_feature_lists_shrink_and_keep_the_best_score(spark):
 
 def test_fraud_scores_find_fraud_and_a_rerun_adds_nothing(spark, tmp_path):
     scored = fraud_score_upsert(spark, LARGE, str(tmp_path)).toPandas()
-    loans, frauds = read_frame(LARGE, "loans"), read_frame(LARGE, "loan_profiles").query("fraud_case == 1")["customer_id"]
-    assert sorted(scored["loan_id"]) == sorted(loans.query("loan_status == 'pending'").dropna(subset="loaner_id")["loan_id"])
+    loans, frauds = (
+        read_frame(LARGE, "loans"), read_frame(LARGE, "loan_profiles").query("fraud_case == 1")["customer_id"]
+    )
+    assert (
+        sorted(scored["loan_id"]) == sorted(
+            loans.query("loan_status == 'pending'").dropna(subset="loaner_id")["loan_id"]
+        )
+    )
     assert 0.75 <= area_under_curve(scored["probability"], scored["customer_id"].isin(frauds)) < 0.999
     assert (scored["flagged"] == (scored["probability"] > 0.45)).all()
     model_files = sorted((tmp_path / "models").rglob("part-*"))
@@ -80,8 +94,12 @@ def test_delay_model_separates_later_flights(spark):
 def test_recommendations_beat_the_bestsellers(spark):
     recommended = basket_recommendations(spark, MEDIUM).toPandas().sort_values(["customer_id", "rec_rank"])
     bought = read_frame(MEDIUM, "loan_transactions").rename(columns={"description": "product"})
-    bought = bought.assign(day=strict_days(bought["txn_date"]))[["customer_id", "day", "product"]].dropna().drop_duplicates()
-    earlier, later = bought.query("day < '2023-10-01'"), bought.query("day >= '2023-10-01'").drop(columns="day").drop_duplicates()
+    bought = bought.assign(day=strict_days(bought["txn_date"]))[
+        ["customer_id", "day", "product"]
+    ].dropna().drop_duplicates()
+    earlier, later = (
+        bought.query("day < '2023-10-01'"), bought.query("day >= '2023-10-01'").drop(columns="day").drop_duplicates()
+    )
     by_customer = recommended.groupby("customer_id")
     assert set(by_customer.groups) == set(earlier["customer_id"]) and (by_customer["product"].nunique() == 3).all()
     assert recommended["probability"].between(0, 1).all() and not (by_customer["probability"].diff() > 0).any()
@@ -102,7 +120,9 @@ def test_demand_forecasts_beat_the_last_value(spark):
 def test_demand_forecasts_ignore_later_units_and_runs_accumulate(spark, rough_dir, tables_dir, tmp_path):
     rows = read_rows(rough_dir, "store_demand")
     point = max(row["week_start"] for row in rows) - timedelta(days=28)
-    altered = tables_dir(store_demand=[{**r, "units": 1e6, "sku_category": "x"} if r["week_start"] > point else r for r in rows])
+    altered = tables_dir(
+        store_demand=[{**r, "units": 1e6, "sku_category": "x"} if r["week_start"] > point else r for r in rows]
+    )
     first = demand_forecast_factory(spark, rough_dir, str(tmp_path)).collect()
     assert_rows(demand_forecast_factory(spark, altered, str(tmp_path)), first)
     assert spark.read.parquet(str(tmp_path / "run_log")).select("run_id").distinct().count() == 2
@@ -118,9 +138,15 @@ def test_adaptive_intervals_cover_and_follow_the_errors(spark):
 
 def test_plan_continues_steady_segments(spark, tables_dir, tmp_path):
     months = pd.date_range("2020-01-01", "2023-01-01", freq="MS")
-    orders = [(1, month, 300.0 if month.month == 12 else 100.0) for month in months] + [(2, months[20], 50.0), (3, months[-1], 9.0)]
+    orders = [(1, month, 300.0 if month.month == 12 else 100.0) for month in months] + [
+        (2, months[20], 50.0),
+        (3, months[-1], 9.0),
+    ]
     folder = tables_dir(
-        orders=[dict(zip(("o_custkey", "o_orderdate", "o_totalprice"), order), o_orderkey=n) for n, order in enumerate(orders)],
+        orders=[
+            dict(zip(("o_custkey", "o_orderdate", "o_totalprice"), order), o_orderkey=n)
+            for n, order in enumerate(orders)
+        ],
         customer=[{"c_custkey": n, "c_mktsegment": name} for n, name in enumerate(["steady", "ended", "new"], 1)],
     )
     expected = [("steady", 1400.0, 1400.0, 1400.0, 0.0, 0.0), ("ended", 0.0, 0.0, 50.0, None, -100.0)]
@@ -141,8 +167,14 @@ def test_volume_curves_beat_the_previous_day(spark, scale):
         return (volumes / volumes.groupby(level=0).transform("sum")).reindex(curves.index, fill_value=0.0)
 
     assert len(curves) == 5 * 1440 and curves["predicted_share"].min() >= 0
-    assert np.allclose(curves.groupby("symbol")["predicted_share"].sum(), 1) and np.allclose(curves["actual_share"], shares(days.max()))
-    errors = [((guess - curves["actual_share"]) ** 2).mean() for guess in (curves["predicted_share"], shares(days.max() - timedelta(days=1)))]
+    assert (
+        np.allclose(curves.groupby("symbol")["predicted_share"].sum(), 1)
+        and np.allclose(curves["actual_share"], shares(days.max()))
+    )
+    errors = [
+        ((guess - curves["actual_share"]) ** 2).mean()
+        for guess in (curves["predicted_share"], shares(days.max() - timedelta(days=1)))
+    ]
     assert errors[0] <= errors[1]
 
 
@@ -151,21 +183,32 @@ def test_attribution_explains_revenue_and_credits_only_recent_spend(spark):
     both = weeks.merge(marketing_attribution(spark, MEDIUM).toPandas()).sort_values("week_start")
     assert np.allclose(both[list(CONTRIBUTIONS)].sum(axis=1), both["predicted"] - both["baseline"])
     for spend, contribution in zip(SPENDS, CONTRIBUTIONS):
-        recent = (both[spend] > 0).groupby(both["market_id"]).transform(lambda spent: spent.rolling(12, min_periods=1).sum())
+        recent = (
+            (both[spend] > 0).groupby(both["market_id"]).transform(lambda spent: spent.rolling(12, min_periods=1).sum())
+        )
         assert both[contribution].min() >= 0 and not both[contribution][recent == 0].any()
     explained = [1 - (m["revenue"] - m["predicted"]).var() / m["revenue"].var() for _, m in both.groupby("market_id")]
     assert np.median(explained) >= 0.5
 
     returns = channel_roas(spark, MEDIUM).toPandas()
-    totals, weekly = returns.groupby("market_id").sum(numeric_only=True), both.groupby("market_id")[["effect", "revenue"]].sum()
-    assert np.allclose(totals["contribution"], weekly["effect"]) and np.allclose(totals.query("spend > 0")["spend_pct"], 100)
+    totals, weekly = (
+        returns.groupby("market_id").sum(numeric_only=True), both.groupby("market_id")[["effect", "revenue"]].sum()
+    )
+    assert (
+        np.allclose(totals["contribution"], weekly["effect"])
+        and np.allclose(totals.query("spend > 0")["spend_pct"], 100)
+    )
     assert totals["contribution"].between(0, weekly["revenue"], inclusive="neither").mean() >= 0.9
     assert returns.query("spend == 0")["roas"].isna().all()
 
 
 def test_uplift_model_ranks_the_persuadable_first(spark):
-    scored = uplift_model(spark, LARGE).toPandas().merge(read_frame(LARGE, "policies")[["policy_id", "binary_response"]])
-    rates = scored.groupby([scored["uplift"] > scored["uplift"].median(), "treatment_ind"])["binary_response"].mean().unstack()
+    scored = (
+        uplift_model(spark, LARGE).toPandas().merge(read_frame(LARGE, "policies")[["policy_id", "binary_response"]])
+    )
+    rates = scored.groupby(
+        [scored["uplift"] > scored["uplift"].median(), "treatment_ind"]
+    )["binary_response"].mean().unstack()
     assert (rates[1] - rates[0]).diff().iloc[-1] >= 0.1
 
 
@@ -181,14 +224,18 @@ def test_uplift_ignores_a_prospects_own_treatment_and_response(spark, rough_dir,
 
 
 def test_loss_model_is_balanced_and_separates_claims(spark):
-    priced = insurance_loss_model(spark, LARGE).toPandas().merge(read_frame(LARGE, "policies")[["policy_id", "claim_count"]])
+    priced = (
+        insurance_loss_model(spark, LARGE).toPandas().merge(read_frame(LARGE, "policies")[["policy_id", "claim_count"]])
+    )
     balance = priced["loss"].sum() / priced["expected_loss"].sum()
     assert 0.8 <= balance <= 1.25 and (priced[["frequency", "severity"]] > 0).all(axis=None)
     assert np.allclose(priced["premium"], (priced["frequency"] * priced["severity"] + 150) / 0.7 * balance)
     assert area_under_curve(priced["frequency"], priced["claim_count"] > 0) >= 0.6
 
 
-@pytest.mark.parametrize("job", [insurance_loss_model, marketing_attribution, adaptive_conformal_intervals, flight_delay_model])
+@pytest.mark.parametrize(
+    "job", [insurance_loss_model, marketing_attribution, adaptive_conformal_intervals, flight_delay_model]
+)
 def test_rough_input_gives_finite_predictions(spark, rough_dir, job):
     numbers = job(spark, rough_dir).toPandas().select_dtypes("number")
     assert len(numbers) and np.isfinite(numbers).all(axis=None)
@@ -196,14 +243,23 @@ def test_rough_input_gives_finite_predictions(spark, rough_dir, job):
 
 def test_fraud_model_relies_on_the_graph(spark):
     impacts = fraud_feature_impact(spark, MEDIUM).toPandas().set_index("feature")
-    assert (impacts["impact_min"] <= impacts["impact_median"]).all() and (impacts["impact_median"] <= impacts["impact_max"]).all()
+    assert (
+        (impacts["impact_min"] <= impacts["impact_median"]).all()
+        and (impacts["impact_median"] <= impacts["impact_max"]).all()
+    )
     assert impacts["impact_min"].filter(like="fraud").max() > abs(impacts.loc["loan_type", "impact_median"])
 
 
 def test_risk_forecast_singles_out_the_deployment_that_keeps_failing(spark, tables_dir):
     days = pd.date_range("2024-02-01", "2024-04-05")
     log = [
-        {"request_id": 2 * n + broken, "deployment_id": name, "ts": day, "status_code": 500 if broken else 200, "cache_hit": True}
+        {
+            "request_id": 2 * n + broken,
+            "deployment_id": name,
+            "ts": day,
+            "status_code": 500 if broken else 200,
+            "cache_hit": True,
+        }
         for n, day in enumerate(days)
         for broken, name in enumerate(["sound", "broken"])
     ]
@@ -221,7 +277,12 @@ def test_weighting_balances_the_channel_that_drove_the_offer(spark):
 
 def test_part_worths_find_the_attribute_that_matters(spark, tables_dir):
     offers = [
-        {"treatment_ind": 1, "offer_value": 5 + n % 2, "offer_cost": n % 3, "binary_response": int(n % 7 < (5 if n % 2 else 2))}
+        {
+            "treatment_ind": 1,
+            "offer_value": 5 + n % 2,
+            "offer_cost": n % 3,
+            "binary_response": int(n % 7 < (5 if n % 2 else 2)),
+        }
         for n in range(840)
     ]
     worths = offer_part_worths(spark, tables_dir(policies=offers)).toPandas().set_index(["attribute", "level"])

@@ -114,8 +114,12 @@ def test_asof_join_across_days(table, direction):
 
     def match(key, time):
         allowed = {"backward": lambda at: at <= time, "forward": lambda at: at >= time, "nearest": lambda at: True}
-        near = [at for own, at in events if time and own == key and allowed[direction](at) and abs(at - time) <= tolerance]
+        near = [
+            at for own, at in events if time and own == key and allowed[direction](at) and abs(at - time) <= tolerance
+        ]
         return min(near, key=lambda at: (abs(at - time), at), default=None)
 
     left, right = table(rows, "id int, key string, ts timestamp_ntz"), table(events, "key string, at timestamp_ntz")
-    assert_rows(asof_join(left, right, ["key"], "ts", "at", direction, tolerance), [(*row, match(*row[1:])) for row in rows])
+    assert_rows(
+        asof_join(left, right, ["key"], "ts", "at", direction, tolerance), [(*row, match(*row[1:])) for row in rows]
+    )

@@ -11,8 +11,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from foresift.operators.discovery import FeatureSwitches, Relationship, discover_features
-from foresift.operators.point_in_time import History, Lookback
+from foresift.operators.point_in_time.categories import window_value_counts, window_variety
+from foresift.operators.point_in_time.discovery import FeatureSwitches, Relationship, discover_features
+from foresift.operators.point_in_time.history import History, Lookback
+from foresift.operators.point_in_time.medians import window_medians
+from foresift.operators.point_in_time.moments import window_statistics
 from foresift.plans.lending import recipe
 from foresift.sources.files import write_csv
 from foresift.sources.locations import Location
@@ -38,12 +41,17 @@ def test_statistics_equal_a_row_by_row_calculation(table):
     points = [(n, draw.choice([1, 2, 3, 4, None]), draw.randrange(130)) for n in range(80)]
     lookbacks = [Lookback(6 * HOUR), Lookback(30 * HOUR, 2 * HOUR)]
     history = History(
-        table([(n, key, start + hour * HOUR + HOUR / 2) for n, key, hour in points], "id int, key int, at timestamp_ntz"),
-        table([(key, start + hour * HOUR + HOUR / 3, x) for key, hour, x in events], "key long, ts timestamp_ntz, x double"),
+        table(
+            [(n, key, start + hour * HOUR + HOUR / 2) for n, key, hour in points], "id int, key int, at timestamp_ntz"
+        ),
+        table(
+            [(key, start + hour * HOUR + HOUR / 3, x) for key, hour, x in events],
+            "key long, ts timestamp_ntz, x double",
+        ),
         *(["key"], "at", "ts", lookbacks, HOUR),
     ).narrowed()
-    summaries = history.summaries({"x": STATISTICS[:-1], "age": STATISTICS, "gap": STATISTICS})
-    features = history.attach(summaries, history.medians(["x"]))
+    summaries = window_statistics(history, {"x": STATISTICS[:-1], "age": STATISTICS, "gap": STATISTICS})
+    features = history.attach(summaries, window_medians(history, ["x"]))
 
     expected = []
     for n, key, cutoff in points:
@@ -61,8 +69,8 @@ def test_statistics_equal_a_row_by_row_calculation(table):
 def test_variety_equals_the_summary_of_full_value_counts(spark, rough_dir):
     loans, transactions = (read_table(spark, rough_dir, name) for name in ("loans", "loan_transactions"))
     history = recipe.transaction_history(loans, transactions, [Lookback.days(5, 2), Lookback.days(30, 1)])
-    counted = history.categories(recipe.transaction_attributes()).drop("value_counts")
-    assert_rows(history.variety(recipe.transaction_attributes()), counted.collect())
+    counted = window_value_counts(history, recipe.transaction_attributes()).drop("value_counts")
+    assert_rows(window_variety(history, recipe.transaction_attributes()), counted.collect())
 
 
 def test_impossible_windows_are_rejected(table):
@@ -84,7 +92,9 @@ def thirty_day_windows(folder):
 
 
 def test_recipe_reads_csv_and_catalog_inputs_and_saves_every_feature(spark, rough_dir, tmp_path, caplog):
-    write_csv(read_table(spark, rough_dir, "loans").where("loan_date NOT RLIKE '^2023-1-5|\\n'"), str(tmp_path / "loans"))
+    write_csv(
+        read_table(spark, rough_dir, "loans").where("loan_date NOT RLIKE '^2023-1-5|\\n'"), str(tmp_path / "loans")
+    )
     read_table(spark, rough_dir, "loan_profiles").createOrReplaceTempView("applicants")
     inputs = {
         "applications": Location("csv", f"file:{tmp_path}/loans"),
@@ -93,7 +103,10 @@ def test_recipe_reads_csv_and_catalog_inputs_and_saves_every_feature(spark, roug
     }
     with caplog.at_level(logging.INFO, "foresift"):
         saved = recipe.run_feature_recipe(spark, inputs, Location("csv", str(tmp_path / "features")))
-    assert "Input applications" in caplog.text and f"Saved {inputs['applications'].read(spark).count()} rows" in caplog.text
+    assert (
+        "Input applications" in caplog.text
+        and f"Saved {inputs['applications'].read(spark).count()} rows" in caplog.text
+    )
     for row in saved.where("n_30d > 0").collect():
         assert sum(json.loads(row["description_value_counts_30d"]).values()) == row["n_30d"]
     assert {"account_token_value_counts_7d", "weekday_entropy_30d", "monthday_most_frequent_7d"} <= set(saved.columns)
@@ -105,7 +118,9 @@ def test_recipe_values(spark, rough_dir):
     result = recipe.loan_feature_recipe(spark, rough_dir)
     rows = {row["loan_id"]: row for row in result.collect()}
     names = [name.removesuffix("_7d") for name in result.columns if name.endswith("_7d")]
-    found = [(loan, days, *(row[f"{name}_{days}d"] for name in names)) for loan, row in rows.items() for days in (7, 30)]
+    found = [
+        (loan, days, *(row[f"{name}_{days}d"] for name in names)) for loan, row in rows.items() for days in (7, 30)
+    ]
     assert_rows(found, duck_rows(rough_dir, recipe.__package__, "loan_window_statistics"))
 
     profiles = read_rows(rough_dir, "loan_profiles")
@@ -121,10 +136,17 @@ def test_recipe_values(spark, rough_dir):
 def test_sketched_features_stay_within_their_bounds(spark, rough_dir, tables_dir):
     draw = random.Random(3)
     busy = [
-        {"customer_id": 1, "txn_date": f"2023-06-{draw.randint(1, 30):02d}", "amount": draw.expovariate(0.01), "description": f"shop {n // 7}"}
+        {
+            "customer_id": 1,
+            "txn_date": f"2023-06-{draw.randint(1, 30):02d}",
+            "amount": draw.expovariate(0.01),
+            "description": f"shop {n // 7}",
+        }
         for n in range(60_000)
     ]
-    folder = tables_dir(loans=read_rows(rough_dir, "loans"), loan_transactions=read_rows(rough_dir, "loan_transactions") + busy)
+    folder = tables_dir(
+        loans=read_rows(rough_dir, "loans"), loan_transactions=read_rows(rough_dir, "loan_transactions") + busy
+    )
     rows = {row["loan_id"]: row for row in recipe.approx_window_features(spark, folder).collect()}
     for loan_id, window in thirty_day_windows(folder):
         row, amounts, kinds = rows[loan_id], np.sort(window["amount"].dropna()), window["description"].nunique()
@@ -143,7 +165,12 @@ def shop(table):
         (2, 7, datetime(2024, 1, 9, 17), None, "gift"),
         (3, 7, datetime(2024, 1, 10, 8), "leak", "leak"),
     ]
-    lines = [(1, "tea", 2.0, date(2024, 1, 9)), (1, "tea", 4.0, None), (2, "jam", float("nan"), None), (3, "leak", 99.0, None)]
+    lines = [
+        (1, "tea", 2.0, date(2024, 1, 9)),
+        (1, "tea", 4.0, None),
+        (2, "jam", float("nan"), None),
+        (3, "leak", 99.0, None),
+    ]
     return table([(7, datetime(2024, 1, 10, 12)), (8, datetime(2024, 1, 10, 12))], "buyer int, at timestamp_ntz"), {
         "orders": table(orders, "order_id int, customer int, placed timestamp_ntz, channel string, note string"),
         "lines": table(lines, "order_no int, product string, price double, shipped date"),
@@ -152,7 +179,14 @@ def shop(table):
 
 
 SHOP_RELATIONSHIPS = [
-    Relationship("orders", {"buyer": "customer"}, time_column="placed", lookbacks=[Lookback.days(7)], texts=["note"], ignored=["order_id"]),
+    Relationship(
+        "orders",
+        {"buyer": "customer"},
+        time_column="placed",
+        lookbacks=[Lookback.days(7)],
+        texts=["note"],
+        ignored=["order_id"],
+    ),
     Relationship("lines", {"order_id": "order_no"}, parent="orders"),
     Relationship("people", {"buyer": "person"}),
 ]
@@ -160,7 +194,9 @@ SHOP_RELATIONSHIPS = [
 
 def test_discovery_over_two_hops(shop):
     primary, tables = shop
-    known, stranger = sorted(discover_features(primary, "at", tables, SHOP_RELATIONSHIPS, FeatureSwitches.everything()).collect())
+    known, stranger = sorted(
+        discover_features(primary, "at", tables, SHOP_RELATIONSHIPS, FeatureSwitches.everything()).collect()
+    )
     expected = {
         "orders_n_7d": 2,
         "orders_age_avg_7d": 1.5,
@@ -182,14 +218,20 @@ def test_discovery_over_two_hops(shop):
     assert json.loads(known["orders_note_token_value_counts_7d"]) == Counter("gift wrap please gift".split())
     assert json.loads(known["lines_product_price_totals_7d"]) == {"tea": 6.0, "jam": None}
     assert "leak" not in str(known)
-    assert (stranger["orders_n_7d"], stranger["lines_product_n_unique_7d"], stranger["lines_price_sum_7d"]) == (0, 0, None)
+    assert (
+        (stranger["orders_n_7d"], stranger["lines_product_n_unique_7d"], stranger["lines_price_sum_7d"]) == (0, 0, None)
+    )
 
 
 def test_switches_decide_which_features_exist(shop):
     primary, tables = shop
     assert len(fields(FeatureSwitches)) == 24
-    chosen = discover_features(primary, "at", tables, SHOP_RELATIONSHIPS[:2], FeatureSwitches.only("numeric_maximum", "entropy"))
-    assert chosen.columns == ["buyer", "at", "orders_channel_entropy_7d", "lines_price_max_7d", "lines_product_entropy_7d"]
+    chosen = discover_features(
+        primary, "at", tables, SHOP_RELATIONSHIPS[:2], FeatureSwitches.only("numeric_maximum", "entropy")
+    )
+    assert (
+        chosen.columns == ["buyer", "at", "orders_channel_entropy_7d", "lines_price_max_7d", "lines_product_entropy_7d"]
+    )
 
 
 @pytest.mark.parametrize(
@@ -209,9 +251,15 @@ def test_faulty_declarations_are_rejected(shop, relationship, complaint):
 def test_discovered_loan_features_end_a_day_before_the_loan(spark, rough_dir):
     result = recipe.configured_feature_discovery(spark, rough_dir)
     assert "profile_fraud_case" not in result.columns
-    rows, profiled = {row["loan_id"]: row for row in result.collect()}, set(read_frame(rough_dir, "loan_profiles")["customer_id"])
+    rows, profiled = (
+        {row["loan_id"]: row for row in result.collect()}, set(read_frame(rough_dir, "loan_profiles")["customer_id"])
+    )
     for loan_id, window in thirty_day_windows(rough_dir):
         row = rows[loan_id]
-        seen = window[(window["day"] < pd.Timestamp(row["cutoff"]) - timedelta(days=1)) & (row["customer_id"] in profiled)]
+        seen = window[
+            (window["day"] < pd.Timestamp(row["cutoff"]) - timedelta(days=1)) & (row["customer_id"] in profiled)
+        ]
         assert row["txn_n_30d"] == len(seen)
-        assert row["txn_amount_median_30d"] == (pytest.approx(seen["amount"].median()) if seen["amount"].count() else None)
+        assert (
+            row["txn_amount_median_30d"] == (pytest.approx(seen["amount"].median()) if seen["amount"].count() else None)
+        )

@@ -7,7 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql.types import StructType
 
-from foresift.plans.exchange.ingestion import append_slices, check_preference_datasets, import_delimited_files, read_preferences
+from foresift.plans.exchange.ingestion import (
+    append_slices,
+    check_preference_datasets,
+    import_delimited_files,
+    read_preferences,
+)
 from foresift.plans.signals.waveforms import signal_statistics
 from foresift.sources.database import Database
 from foresift.sources.files import clean_column_names, read_matrix, write_csv
@@ -62,7 +67,10 @@ def test_text_matrices_keep_their_line_order(spark, tmp_path):
     (tmp_path / "x.txt").write_text("  1.0  2e0\t6 \n\n4 oops 4\n-1 1\n")
     expected = [("x.txt", 1, [1.0, 2.0, 6.0]), ("x.txt", 2, [4.0, None, 4.0]), ("x.txt", 3, [-1.0, 1.0])]
     assert_rows(read_matrix(spark, str(tmp_path)), expected)
-    assert_rows(signal_statistics(spark, str(tmp_path), "*.txt").select("line_no", "mean", "median"), [(1, 3.0, 2.0), (3, 0.0, 0.0)])
+    assert_rows(
+        signal_statistics(spark, str(tmp_path), "*.txt").select("line_no", "mean", "median"),
+        [(1, 3.0, 2.0), (3, 0.0, 0.0)],
+    )
 
 
 def test_preference_datasets_without_both_columns_are_refused(spark, tmp_path):
@@ -70,20 +78,29 @@ def test_preference_datasets_without_both_columns_are_refused(spark, tmp_path):
     (tmp_path / "good.csv").write_text('prompt,chosen,rejected\nq,"a\nb",c\nq,a,\n')
     (tmp_path / "bad.jsonl").write_text('{"prompt": "q", "chosen": "a"}\n')
     assert read_preferences(spark, str(tmp_path / "good.csv"), "csv").count() == 2
-    assert_rows(check_preference_datasets(spark, {"good": str(tmp_path / "good.csv")}, "csv"), [("good", 2, 1, "", True)])
+    assert_rows(
+        check_preference_datasets(spark, {"good": str(tmp_path / "good.csv")}, "csv"), [("good", 2, 1, "", True)]
+    )
     with pytest.raises(ValueError, match=r"lacks the columns \['rejected'\]; it has \['chosen', 'prompt'\]"):
         read_preferences(spark, str(tmp_path / "bad.jsonl"))
 
 
 def test_slices_are_filtered_inside_the_database(spark, table):
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    database, query = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3), "SELECT * FROM sales"
+    database, query = (
+        Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3), "SELECT * FROM sales"
+    )
     rows = [(n, date(2024, 1, n)) for n in range(1, 21)]
     database.append(table([*rows, (0, None)], "n int, day date"), "sales")
     part = database.read_slice(spark, query, "day", until=date(2024, 1, 15), since=date(2024, 1, 3))
     assert_rows(part, rows[2:15])
-    assert part.rdd.getNumPartitions() == 3 and "*LessThanOrEqual(day" in part._jdf.queryExecution().executedPlan().toString()
-    stored = append_slices(spark, database, query, "day", {"none": date(2020, 1, 1), "a": rows[0][1], "b": rows[4][1]}, "kept")
+    assert (
+        part.rdd.getNumPartitions() == 3
+        and "*LessThanOrEqual(day" in part._jdf.queryExecution().executedPlan().toString()
+    )
+    stored = append_slices(
+        spark, database, query, "day", {"none": date(2020, 1, 1), "a": rows[0][1], "b": rows[4][1]}, "kept"
+    )
     assert_rows(stored, [(*rows[0], "a"), *((*row, "b") for row in rows[:5])])
 
 

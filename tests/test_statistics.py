@@ -17,7 +17,12 @@ from foresift.models.linear import LinearModel, fit_linear_model
 from foresift.operators.series_tests import gather_series, residual_diagnostics, stationarity
 from foresift.operators.smoothing import exponential_statistics
 from foresift.plans.demand.diagnostics import residual_tests, stationarity_tests
-from foresift.plans.insurance.diagnostics import PREMIUM_FACTORS, box_tidwell_test, cooks_distance, regression_diagnostics
+from foresift.plans.insurance.diagnostics import (
+    PREMIUM_FACTORS,
+    box_tidwell_test,
+    cooks_distance,
+    regression_diagnostics,
+)
 from foresift.plans.insurance.portfolio import PARAMETERS, pareto_front, pareto_reliability
 from foresift.plans.marketing.uplift import propensity_weighted_effect
 from tests.support import assert_rows, data_dir, read_frame
@@ -60,7 +65,9 @@ def test_residual_tests(spark, tmp_path):
         if n >= 30 and np.ptp(e):
             d, lags = e - e.mean(), np.arange(1, 11)
             r = np.array([d[lag:] @ d[:-lag] for lag in lags]) / (d @ d)
-            below, above = (np.array([math.erfc(side * z / 2**0.5) / 2 for z in np.sort(d) / e.std(ddof=1)]) for side in (-1, 1))
+            below, above = (
+                np.array([math.erfc(side * z / 2**0.5) / 2 for z in np.sort(d) / e.std(ddof=1)]) for side in (-1, 1)
+            )
             squares = lagged(e**2, 10)
             solvable = np.linalg.matrix_rank(with_constant(squares[:, 1:])) == 11 and np.ptp(squares[:, 0])
             expected.append(
@@ -73,7 +80,10 @@ def test_residual_tests(spark, tmp_path):
             )
     assert_rows(residual_tests(spark, MEDIUM, str(tmp_path)), expected, 1e-6)
     saved = spark.read.parquet(str(tmp_path / "residual_tests")).toPandas()
-    assert np.allclose(saved["jarque_bera_p"], np.exp(-saved["jarque_bera"] / 2)) and saved["anderson_darling_p"].between(0, 1).all()
+    assert (
+        np.allclose(saved["jarque_bera_p"], np.exp(-saved["jarque_bera"] / 2))
+        and saved["anderson_darling_p"].between(0, 1).all()
+    )
 
 
 def test_stationarity_tests(spark):
@@ -89,7 +99,9 @@ def test_stationarity_tests(spark):
             return np.column_stack([y[skipped:-1], changes[:, 1 : lags + 1]]), changes[:, 0]
 
         most = min(math.ceil(12 * (n / 100) ** 0.25), n // 2 - 2)
-        lags = min(range(most + 1), key=lambda p: (n - 1 - most) * np.log(residuals_of(*regression(p, most)).var()) + 2 * p)
+        lags = min(
+            range(most + 1), key=lambda p: (n - 1 - most) * np.log(residuals_of(*regression(p, most)).var()) + 2 * p
+        )
         features, change = regression(lags, lags)
         design, d = with_constant(features), y - y.mean()
         noise = np.sum(residuals_of(features, change) ** 2) / (len(change) - lags - 2)
@@ -100,14 +112,24 @@ def test_stationarity_tests(spark):
 
 
 def test_degenerate_series_give_nulls(table):
-    rows = [(name, n, value) for n in range(40) for name, value in (("line", 2.0 * n), ("flat", 1.0), ("swing", (-1.0) ** n))]
-    series = gather_series(table(rows + [("short", 0, 1.0)], "name string, n int, value double"), ["name"], "n", "value")
+    rows = [
+        (name, n, value)
+        for n in range(40)
+        for name, value in (("line", 2.0 * n), ("flat", 1.0), ("swing", (-1.0) ** n))
+    ]
+    series = gather_series(
+        table(rows + [("short", 0, 1.0)], "name string, n int, value double"), ["name"], "n", "value"
+    )
     assert_rows(stationarity(series).select("name", "n_lags", "adf_stat", "kpss_stat"), [("line", None, None, None)])
     assert_rows(residual_diagnostics(series).select("name", "arch_lm"), [("line", None), ("swing", None)])
 
 
 def test_exponential_statistics_survive_long_runs_of_missing_values(table):
-    values = {"gap": [3.0, *[None] * 200, 5.0], "late": [None, math.nan, 0.1, 0.1, 0.1], "long": list(np.sin(np.arange(5000.0)))}
+    values = {
+        "gap": [3.0, *[None] * 200, 5.0],
+        "late": [None, math.nan, 0.1, 0.1, 0.1],
+        "long": list(np.sin(np.arange(5000.0))),
+    }
     rows = [(name, n, value) for name, series in values.items() for n, value in enumerate(series)]
     smoothed = exponential_statistics(table(rows * 2, "name string, n int, x double"), ["name"], "n", "x", 5).toPandas()
     found = {name: part.sort_values("n") for name, part in smoothed.groupby("name")}
@@ -122,11 +144,17 @@ def test_regression_diagnostics(spark, rough_dir):
     rows = rows[np.isfinite(rows).all(axis=1)]
     n, fit = len(rows), r_squared(rows[kept], residuals_of(rows[kept], rows["current_premium"]) ** 2)
     expected = [("vif", name, 1 / (1 - r_squared(rows[kept].drop(columns=name), rows[name])), n) for name in kept]
-    assert_rows(regression_diagnostics(spark, rough_dir), [*expected, ("breusch_pagan", "current_premium", fit / (1 - fit) * (n - 6) / 5, n)], 1e-7)
+    assert_rows(
+        regression_diagnostics(spark, rough_dir),
+        [*expected, ("breusch_pagan", "current_premium", fit / (1 - fit) * (n - 6) / 5, n)],
+        1e-7,
+    )
 
 
 def test_collinear_columns_have_no_statistics(spark):
-    frame = spark.range(50).selectExpr("id / 10 AS a", "sin(id) AS b", "3 * a - b + 1000 AS c", "cos(id) AS d", "tan(id) AS y")
+    frame = spark.range(50).selectExpr(
+        "id / 10 AS a", "sin(id) AS b", "3 * a - b + 1000 AS c", "cos(id) AS d", "tan(id) AS y"
+    )
     assert {row["statistic"] for row in linear_model_checks(frame, "y", list("abcd")).collect()} == {None}
 
 
@@ -138,9 +166,13 @@ def answered(folder, features):
 def test_box_tidwell(spark, rough_dir):
     features = ["sum_insured", "engine_capacity", "current_premium"]
     rows = answered(rough_dir, features).query(" and ".join(f"{name} > 0" for name in features))
-    beta, covariance, _ = logistic(np.hstack([rows[features], rows[features] * np.log(rows[features])]), rows["binary_response"])
+    beta, covariance, _ = logistic(
+        np.hstack([rows[features], rows[features] * np.log(rows[features])]), rows["binary_response"]
+    )
     estimates = zip(features, beta[4:], np.sqrt(np.diag(covariance))[4:])
-    expected = [(name, len(rows), b, error, b / error, 2 * NormalDist().cdf(-abs(b / error))) for name, b, error in estimates]
+    expected = [
+        (name, len(rows), b, error, b / error, 2 * NormalDist().cdf(-abs(b / error))) for name, b, error in estimates
+    ]
     assert_rows(box_tidwell_test(spark, rough_dir), expected, 1e-7)
 
 
@@ -160,7 +192,12 @@ def test_propensity_weights(spark, rough_dir):
     rows["weight"] = np.where(rows["treatment_ind"] == 1, share / p, (1 - share) / (1 - p))
     means = list(product(["binary_response", "customer_tenure", "dealer"], [None, "weight"]))
     expected = [
-        (int(arm), len(part), part["weight"].sum(), *(np.average(part[name], weights=part.get(weight)) for name, weight in means))
+        (
+            int(arm),
+            len(part),
+            part["weight"].sum(),
+            *(np.average(part[name], weights=part.get(weight)) for name, weight in means),
+        )
         for arm, part in rows.groupby("treatment_ind")
     ]
     assert_rows(propensity_weighted_effect(spark, rough_dir), expected)
@@ -168,7 +205,12 @@ def test_propensity_weights(spark, rough_dir):
 
 @pytest.mark.parametrize(
     "label, second",
-    [("id > 30", "sin(id)"), ("id % 10 = 0 OR id % 3 = 0", "int(id % 10 = 0)"), ("id % 3 = 0", "2 * id"), ("true", "sin(id)")],
+    [
+        ("id > 30", "sin(id)"),
+        ("id % 10 = 0 OR id % 3 = 0", "int(id % 10 = 0)"),
+        ("id % 3 = 0", "2 * id"),
+        ("true", "sin(id)"),
+    ],
     ids=["separated", "partly separated", "collinear", "one class"],
 )
 def test_logistic_regression_knows_when_it_has_no_solution(spark, label, second):
@@ -183,10 +225,17 @@ def test_rows_are_kept_when_their_influence_is_undefined(spark):
 
 def test_models_per_group_recover_their_coefficients(spark):
     frame = spark.range(4000).selectExpr(
-        "nullif(least(id % 9, 2), 0) AS key", "if(id = 5, NULL, sin(id)) AS a", "cos(3 * id) AS b", "7D AS flat", "1 + 2 * a - nvl(key, 0) * b AS y"
+        "nullif(least(id % 9, 2), 0) AS key",
+        "if(id = 5, NULL, sin(id)) AS a",
+        "cos(3 * id) AS b",
+        "7D AS flat",
+        "1 + 2 * a - nvl(key, 0) * b AS y",
     )
     models = fit_per_group(frame, ["key"], ["a", "b", "flat"], "y", ridge=0.0)
-    assert_rows(models.select("key", "intercept", "coefficients.*"), [(key, 1.0, 2.0, -(key or 0.0), 0.0) for key in (None, 1, 2)])
+    assert_rows(
+        models.select("key", "intercept", "coefficients.*"),
+        [(key, 1.0, 2.0, -(key or 0.0), 0.0) for key in (None, 1, 2)],
+    )
 
 
 def test_non_negative_least_squares_is_the_best_of_all_subsets():
@@ -195,17 +244,28 @@ def test_non_negative_least_squares_is_the_best_of_all_subsets():
         rows = with_constant(random.normal(size=(30, 6)) @ random.normal(size=(6, 6)))
         products = rows.T @ rows
         subsets = [solve_least_squares(products, np.flatnonzero(mask), 0.0) for mask in product([0, 1], repeat=5)]
-        best = min((s for s in subsets if s[1:].min() >= 0), key=lambda s: np.sum((rows[:, :-1] @ s - rows[:, -1]) ** 2))
+        best = min(
+            (s for s in subsets if s[1:].min() >= 0), key=lambda s: np.sum((rows[:, :-1] @ s - rows[:, -1]) ** 2)
+        )
         assert np.allclose(solve_least_squares(products, range(5), 0.0, range(5)), best, atol=1e-6)
 
 
 def test_linear_model_survives_saving_and_unseen_input(spark, table, tmp_path):
-    training = spark.range(600).selectExpr("id % 7 AS `odd name`", "if(id % 2 = 0, 'it''s', 'b') AS kind", "int(id % 10 < 4 AND id % 2 = 0) AS y")
+    training = spark.range(600).selectExpr(
+        "id % 7 AS `odd name`", "if(id % 2 = 0, 'it''s', 'b') AS kind", "int(id % 10 < 4 AND id % 2 = 0) AS y"
+    )
     fit_linear_model(training, F.col("y"), ["odd name"], ["kind"]).save(spark, str(tmp_path))
     model = LinearModel.load(spark, str(tmp_path))
-    rows = table([(3.0, training.first()["kind"]), (3.0, "b"), (math.nan, None), (math.inf, "new")], "`odd name` double, kind string")
+    rows = table(
+        [(3.0, training.first()["kind"]), (3.0, "b"), (math.nan, None), (math.inf, "new")],
+        "`odd name` double, kind string",
+    )
     scores, reasons = zip(*rows.select(*model.outputs().values()).collect())
-    assert scores[0] > 0.25 > 0.15 > scores[1] and reasons[:2] == ("kind", "kind") and all(0 < score < 1 for score in scores)
+    assert (
+        scores[0] > 0.25 > 0.15 > scores[1]
+        and reasons[:2] == ("kind", "kind")
+        and all(0 < score < 1 for score in scores)
+    )
     untrained = fit_linear_model(training.where("y = 2"), F.col("y"), ["odd name"])
     assert rows.select(*untrained.outputs().values()).first() == (0.5, "odd name")
 
@@ -216,12 +276,20 @@ def test_pareto_reliability(spark, rough_dir):
     greatest_cv, expected = max(x.std() / abs(x.mean()) for x in samples.values()), []
     for name, x in samples.items():
         margin, cv = t_critical_value(0.95, len(x) - 1) * x.sem(), x.std() / abs(x.mean())
-        expected.append((name, len(x), x.mean(), x.std(), np.ptp(x), cv, x.mean() - margin, x.mean() + margin, 1 - cv / greatest_cv))
+        expected.append(
+            (name, len(x), x.mean(), x.std(), np.ptp(x), cv, x.mean() - margin, x.mean() + margin, 1 - cv / greatest_cv)
+        )
     assert_rows(pareto_reliability(spark, rough_dir), expected)
 
 
 def test_distributions_match_published_tables():
-    for degrees, value in {1: 12.7062047362, 2: 4.3026527297, 5: 2.5705818356, 30: 2.0422724563, 1000: 1.9623390808}.items():
+    for degrees, value in {
+        1: 12.7062047362,
+        2: 4.3026527297,
+        5: 2.5705818356,
+        30: 2.0422724563,
+        1000: 1.9623390808,
+    }.items():
         assert t_critical_value(0.95, degrees) == pytest.approx(value, abs=1e-9)
     assert 0 < t_critical_value(0.95, 1000) - t_critical_value(0.95, 1001) < 3e-6
     for degrees, value in {1: 3.841458821, 2: 5.991464547, 5: 11.070497694, 10: 18.307038053}.items():

@@ -64,14 +64,20 @@ def test_late_requests_go_to_the_side_table_whole_and_once(spark, rough_dir, tmp
     log = read_frame(rough_dir, "prediction_log")
     side = spark.read.parquet(f"{tmp_path}/timely_requests/late_requests/*/*").toPandas()
     assert list(side.columns) == list(log.columns)
-    assert sorted(side["request_id"]) == sorted(set(log["request_id"][log["received_at"] - log["ts"] > timedelta(hours=1)]))
+    assert (
+        sorted(side["request_id"]) == sorted(
+            set(log["request_id"][log["received_at"] - log["ts"] > timedelta(hours=1)])
+        )
+    )
 
 
 def test_a_late_request_joins_two_sessions(spark, tmp_path, deliver):
     def arrive(*minutes):
         times = {n: datetime(2024, 1, 1) + timedelta(minutes=n) for n in minutes}
         deliver(LOG[0], [{"request_id": n, "deployment_id": "d", "username": "u", "ts": ts} for n, ts in times.items()])
-        stream = requests.user_sessions(read_arriving(spark, str(tmp_path), *LOG), str(tmp_path / "out"), horizon=timedelta(days=1))
+        stream = requests.user_sessions(
+            read_arriving(spark, str(tmp_path), *LOG), str(tmp_path / "out"), horizon=timedelta(days=1)
+        )
         return stream.catch_up().select("n_requests", "long_session")
 
     assert_rows(arrive(10, 70, 90), [(1, 0), (2, 0)])

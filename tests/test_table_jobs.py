@@ -64,12 +64,18 @@ def test_generated_columns_follow_their_specification(spark):
     for hits, share in shares:
         assert_share(hits, share)
     assert table["token"].is_unique and table["note"].str.len().between(1, 200).all()
-    for name, pattern in {"code": "[a-z]{8}", "token": "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", "note": "[a-z]+( [a-z]+)*"}.items():
+    for name, pattern in {
+        "code": "[a-z]{8}",
+        "token": "[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",
+        "note": "[a-z]+( [a-z]+)*",
+    }.items():
         assert table[name].str.fullmatch(pattern).all()
 
 
 def test_generated_rows_depend_only_on_the_seed(spark):
-    specification = [{"name": kind, "datatype": kind, "options": None} for kind in ("id", "name", "word", "text", "uuid")]
+    specification = [
+        {"name": kind, "datatype": kind, "options": None} for kind in ("id", "name", "word", "text", "uuid")
+    ]
     few = generate_table(spark, specification, 5, seed=1).collect()
     assert re.fullmatch("[A-Z][a-z]+ [A-Z][a-z]+", few[0]["name"])
     assert_rows(generate_table(spark, specification, 500, seed=1).where("row_id <= 5"), few)
@@ -78,7 +84,13 @@ def test_generated_rows_depend_only_on_the_seed(spark):
 
 @pytest.mark.parametrize(
     "datatype, options",
-    [("colour", "{}"), ("list", '{"values": [1, 2], "weights": [1]}'), ("int", '{"smallest": 1}'), ("bool", '{"null_probability": 2}'), ("int", "{")],
+    [
+        ("colour", "{}"),
+        ("list", '{"values": [1, 2], "weights": [1]}'),
+        ("int", '{"smallest": 1}'),
+        ("bool", '{"null_probability": 2}'),
+        ("int", "{"),
+    ],
 )
 def test_faulty_specifications_are_rejected(spark, datatype, options):
     with pytest.raises(ValueError, match="Cannot generate the column 'x'"):
@@ -91,17 +103,25 @@ def test_approximate_profile_stays_within_its_bounds(spark):
     assert [row["column_name"] for row in profile] == list(transactions)
     for name, missing, n, distinct, *quantiles in profile:
         values = transactions[name].dropna()
-        assert (missing, n) == (len(transactions) - len(values), len(values)) and distinct == pytest.approx(values.nunique(), rel=0.05)
+        assert (
+            (missing, n) == (len(transactions) - len(values), len(values))
+            and distinct == pytest.approx(values.nunique(), rel=0.05)
+        )
         for level, value in zip((0.25, 0.5, 0.75, 0.99), quantiles):
             if name == "amount":
-                assert (values < value).mean() - 0.005 <= level <= (values <= value).mean() + 0.005 and value in set(values)
+                assert (
+                    (values < value).mean() - 0.005 <= level <= (values <= value).mean() + 0.005
+                    and value in set(values)
+                )
             else:
                 assert value is None
 
 
 def test_export_is_flat_and_has_one_alias_per_name(spark, rough_dir, tmp_path, monkeypatch):
     expected = sorted(duck_rows(rough_dir, explanations.__package__, "flattened_requests"), key=lambda row: row[0])
-    export = explanations.request_log_export(spark, rough_dir, str(tmp_path), secret="made-up secret").orderBy("request_id")
+    export = explanations.request_log_export(
+        spark, rough_dir, str(tmp_path), secret="made-up secret"
+    ).orderBy("request_id")
     assert_rows(export.drop("user_alias"), [row[:-1] for row in expected])
     names, aliases = [row[-1] for row in expected], [row["user_alias"] for row in export.collect()]
     assert len(set(zip(names, aliases))) == len(set(names)) == len(set(aliases)) and set(names) & set(aliases) == {None}
@@ -131,7 +151,10 @@ def test_fraud_features_are_split_into_two_folders(spark, rough_dir, tmp_path):
 
 def test_pandas_models_score_rows_and_need_their_inputs(table):
     model = PandasModel(["a", "b"], lambda rows: rows["a"] * rows["b"].str.len())
-    assert_rows(score_rows(table([(2.0, "abc"), (None, "x")], "a double, b string"), model), [(2.0, "abc", 6.0), (None, "x", None)])
+    assert_rows(
+        score_rows(table([(2.0, "abc"), (None, "x")], "a double, b string"), model),
+        [(2.0, "abc", 6.0), (None, "x", None)],
+    )
     with pytest.raises(ValueError, match=r"\['b'\]"):
         score_rows(table([], "a double"), model)
 
@@ -140,4 +163,6 @@ def test_permutation_impact_is_twice_the_variance_that_a_feature_explains(spark)
     frame = spark.range(20_000).selectExpr("id", "id % 2 AS a", "sin(id) AS b", "id % 5 AS unused", "4 * a + b AS y")
     model = FormulaModel(["a", "b", "unused"], lambda: {"score": F.expr("4 * a + b")})
     impacts = permutation_impacts(frame, ["id"], model, F.expr("pow(score - y, 2)"), repeats=2)
-    assert_rows(impacts, [(repeat, *impact) for repeat in (1, 2) for impact in (("a", 8.0), ("b", 1.0), ("unused", 0.0))], 0.04)
+    assert_rows(
+        impacts, [(repeat, *impact) for repeat in (1, 2) for impact in (("a", 8.0), ("b", 1.0), ("unused", 0.0))], 0.04
+    )

@@ -20,7 +20,9 @@ TEXTS = [None, "", " ", "\n\n", "x" * 700, *("".join(DRAW.choices("ab😀é  \n\
 
 def packed(text, limit):
     pieces = re.findall(r"[^\n]*\n|[^\n]+", text)
-    pieces = [part for piece in pieces for part in (re.findall("[^ ]* |[^ ]+", piece) if len(piece) > limit else [piece])]
+    pieces = [
+        part for piece in pieces for part in (re.findall("[^ ]* |[^ ]+", piece) if len(piece) > limit else [piece])
+    ]
     chunks = []
     for part in (piece[at : at + limit] for piece in pieces for at in range(0, len(piece), limit)):
         if chunks and len(chunks[-1] + part) <= limit:
@@ -51,13 +53,21 @@ def test_fixed_chunks_end_with_the_first_that_reaches_the_end(table, size, overl
 
 def test_chunks_of_words_and_impossible_overlaps(table):
     documents = table([(" one two\nthree  four five",), ("  ",)], "text string")
-    assert_rows(fixed_chunks(documents, "text", 3, 1, "word"), [(0, " one two\nthree  ", 0), (1, "three  four five", 2)])
+    assert_rows(
+        fixed_chunks(documents, "text", 3, 1, "word"), [(0, " one two\nthree  ", 0), (1, "three  four five", 2)]
+    )
     with pytest.raises(ValueError, match="overlap"):
         fixed_chunks(documents, "text", 5, 5)
 
 
 def test_documents_can_be_a_folder_of_files(spark, tmp_path):
-    for name, content in {"b.md": "héllo wörld".encode(), "a.md": b"abc", "broken.md": b"\xff\xfe", "c.md": b"late", "x.bin": b"x"}.items():
+    for name, content in {
+        "b.md": "héllo wörld".encode(),
+        "a.md": b"abc",
+        "broken.md": b"\xff\xfe",
+        "c.md": b"late",
+        "x.bin": b"x",
+    }.items():
         (tmp_path / name).write_bytes(content)
     expected = [("a.md", 0, 3, "abc"), ("b.md", 3, 5, "héllo"), ("c.md", 14, 0, None)]
     assert_rows(corpus_char_budget(spark, str(tmp_path), budget=8, text_files="*.md").drop("doc_id"), expected)
@@ -70,7 +80,12 @@ def test_json_is_recovered_from_fences_and_prose(spark, tables_dir):
     answers = {
         ' ```json\n{"status": "ok", "reason": "a \\"b\\" }", "issues": [1, {}]}\n``` ': ("object", "ok", 'a "b" }', 2),
         '```\n[{"status": "inside"}]': ("array", None, None, None),
-        'Here: {"status": 3, "reason": "\\u00e9😀", "issues": "[1]", "more": {"status": "x"}} or {}': ("object", None, "é😀", None),
+        'Here: {"status": 3, "reason": "\\u00e9😀", "issues": "[1]", "more": {"status": "x"}} or {}': (
+            "object",
+            None,
+            "é😀",
+            None,
+        ),
         'See {below}: {"status": "ok", "issues": []}': ("array", None, None, None),
         '{"status": "a", "status": "b", "issues": [], "n": 1e999}': ("object", "b", None, 0),
         '{"reason": "a } b"}': nothing,
@@ -93,19 +108,33 @@ def test_articles_come_from_the_last_linked_data_script(table):
         return json.dumps({"liveBlogUpdate": [{"articleBody": body} for body in bodies]}).replace("<", "\\u003c")
 
     pages = {
-        script(blog("old")) + script(blog('é "</script>', "", "b"), "id=x TYPE='application/ld+json'") + script("f()", ""): (3, 'é "</script>b'),
+        script(blog("old")) + script(
+            blog('é "</script>', "", "b"), "id=x TYPE='application/ld+json'"
+        ) + script("f()", ""): (3, 'é "</script>b'),
         script(blog()): (0, ""),
         script(blog("fine")) + script(blog("cut")[:-2]): (0, None),
         script('{"liveBlogUpdate": {"articleBody": "no list"}}'): (0, None),
         script(blog("other type"), 'data-type="application/ld+json"'): (0, None),
         None: (0, None),
     }
-    assert_rows(live_blog_articles(table(enumerate(pages), "id int, html string")), [(n, *found) for n, found in enumerate(pages.values())])
+    assert_rows(
+        live_blog_articles(table(enumerate(pages), "id int, html string")),
+        [(n, *found) for n, found in enumerate(pages.values())],
+    )
 
 
 def test_pages_are_joined_by_their_number(table):
-    pages = [("scans/q1_report_10.txt", "ten"), ("scans/q1_report_2.txt", "two"), ("q1_report_3", None), ("memo_1.md", "one"), ("readme", "no")]
-    assert_rows(assemble_pages(table(pages, "file_name string, text string")), [("q1_report", 3, 10, "two\n\nten"), ("memo", 1, 1, "one")])
+    pages = [
+        ("scans/q1_report_10.txt", "ten"),
+        ("scans/q1_report_2.txt", "two"),
+        ("q1_report_3", None),
+        ("memo_1.md", "one"),
+        ("readme", "no"),
+    ]
+    assert_rows(
+        assemble_pages(table(pages, "file_name string, text string")),
+        [("q1_report", 3, 10, "two\n\nten"), ("memo", 1, 1, "one")],
+    )
 
 
 def test_threads_can_be_read_from_csv_with_line_breaks(spark, tmp_path):

@@ -7,7 +7,12 @@ from foresift.models.kmeans import assign_clusters, fit_kmeans
 from foresift.models.projection import latent_coordinates, principal_components
 from foresift.models.vector_index import VectorIndex
 from foresift.operators.vectors import cosine_search, nearest_class
-from foresift.plans.corpus.embeddings import embedding_clusters, embedding_projection, read_vectors, vector_search_approx
+from foresift.plans.corpus.embeddings import (
+    embedding_clusters,
+    embedding_projection,
+    read_vectors,
+    vector_search_approx,
+)
 from foresift.plans.corpus.short_texts import char_ngram_tfidf, tfidf_svd_features
 from tests.support import assert_rows, data_dir
 
@@ -24,7 +29,9 @@ def assert_close_neighbors(hits, ids, matrix, k):
     cosines = units @ units.T - 9 * np.eye(len(ids))
     hits = hits.toDF("id", "rank", "other", "similarity").toPandas().sort_values(["id", "rank"])
     assert list(hits["id"]) == list(np.repeat(ids, k)) and not hits.duplicated(["id", "other"]).any()
-    assert np.allclose(hits["similarity"], cosines[ids.searchsorted(hits["id"]), ids.searchsorted(hits["other"])], atol=1e-5)
+    assert np.allclose(
+        hits["similarity"], cosines[ids.searchsorted(hits["id"]), ids.searchsorted(hits["other"])], atol=1e-5
+    )
     assert not (hits.groupby("id")["similarity"].diff() > 0).any()
     assert hits["similarity"].mean() >= 0.9 * np.sort(cosines)[:, -k:].mean()
 
@@ -48,7 +55,9 @@ def test_index_of_fewer_vectors_than_neighbors(table, tmp_path):
 
 
 def test_queries_beyond_the_broadcast_limit_give_the_same_answers(spark, rough_dir):
-    corpus, others = read_vectors(spark, rough_dir), read_vectors(spark, data_dir("sf0.1")).where("id BETWEEN 1000 AND 1011")
+    corpus, others = (
+        read_vectors(spark, rough_dir), read_vectors(spark, data_dir("sf0.1")).where("id BETWEEN 1000 AND 1011")
+    )
     assert_rows(cosine_search(corpus, others, 3, block_vectors=5), cosine_search(corpus, others, 3).collect())
     assert_rows(nearest_class(corpus, others, 32.0, block_vectors=5), nearest_class(corpus, others, 32.0).collect())
 
@@ -69,7 +78,9 @@ def test_clusters_are_settled_and_numbered_by_their_first_member(spark, rough_di
 
 def test_no_more_clusters_than_distinct_vectors(table):
     vectors = table(enumerate([[0.0, 1.0], [5.0, 5.0], [0.0, 1.0]]), VECTORS)
-    assert_rows(assign_clusters(vectors, fit_kmeans(vectors, [2, 3])), [(2, 0, 0, 2, 0.0), (2, 1, 1, 1, 0.0), (2, 2, 0, 2, 0.0)])
+    assert_rows(
+        assign_clusters(vectors, fit_kmeans(vectors, [2, 3])), [(2, 0, 0, 2, 0.0), (2, 1, 1, 1, 0.0), (2, 2, 0, 2, 0.0)]
+    )
 
 
 def test_principal_components(spark, rough_dir, table):
@@ -82,14 +93,25 @@ def test_principal_components(spark, rough_dir, table):
         for one, coordinate in zip(ids, centred @ direction)
     ]
     assert_rows(embedding_projection(spark, rough_dir), expected)
-    assert_rows(principal_components(table(enumerate([[0.1, 0.7]] * 3), VECTORS), 1), [(n, 1, 0.0, None) for n in range(3)])
+    assert_rows(
+        principal_components(table(enumerate([[0.1, 0.7]] * 3), VECTORS), 1), [(n, 1, 0.0, None) for n in range(3)]
+    )
 
 
 def test_latent_coordinates_capture_the_leading_singular_values(spark):
-    weights = char_ngram_tfidf(spark, data_dir("sf0.01")).toPandas().pivot(index="asset_id", columns="ngram", values="weight")
-    found = tfidf_svd_features(spark, data_dir("sf0.01")).toPandas().pivot(index="asset_id", columns="component", values="coordinate")
+    weights = (
+        char_ngram_tfidf(spark, data_dir("sf0.01")).toPandas().pivot(index="asset_id", columns="ngram", values="weight")
+    )
+    found = (
+        tfidf_svd_features(spark, data_dir("sf0.01"))
+        .toPandas()
+        .pivot(index="asset_id", columns="component", values="coordinate")
+    )
     matrix, captured = weights.reindex(found.index).fillna(0.0).to_numpy(), (found**2).sum().to_numpy()
-    assert (np.diff(captured) <= 0).all() and captured.sum() >= 0.98 * np.sum(np.linalg.svd(matrix, compute_uv=False)[:10] ** 2)
+    assert (
+        (np.diff(captured) <= 0).all()
+        and captured.sum() >= 0.98 * np.sum(np.linalg.svd(matrix, compute_uv=False)[:10] ** 2)
+    )
     directions = np.linalg.lstsq(matrix, found.to_numpy())[0]
     assert np.allclose(matrix @ directions, found) and np.allclose(directions.T @ directions, np.eye(10), atol=1e-6)
 
@@ -97,5 +119,7 @@ def test_latent_coordinates_capture_the_leading_singular_values(spark):
 @pytest.mark.parametrize("weights", [[], [(1, "a", 0.6), (1, "b", 0.8)]])
 def test_coordinates_beyond_the_rank_are_zero(table, weights):
     found = latent_coordinates(table([(1,), (2,)], "id int"), table(weights, "id int, term string, weight double"), 3)
-    expected = [(one, component, float(bool(weights) and one == component == 1)) for one in (1, 2) for component in (1, 2, 3)]
+    expected = [
+        (one, component, float(bool(weights) and one == component == 1)) for one in (1, 2) for component in (1, 2, 3)
+    ]
     assert_rows(found.selectExpr("id", "component", "abs(coordinate)"), expected)
