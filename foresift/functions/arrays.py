@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foresift.functions import ColumnOrName, column, quoted
+from foresift.functions import ColumnOrName, column
 from foresift.functions.numeric import is_finite
 
 
@@ -14,9 +16,9 @@ def array_sum(values: ColumnOrName) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def vector_total(vector: str, length: int) -> Column:
-    """Aggregate: the entry-wise sum of a column of vectors that all have ``length`` entries."""
-    return F.expr(f"CAST(array({', '.join(f'sum({quoted(vector)}[{at}])' for at in range(length))}) AS ARRAY<DOUBLE>)")
+def vector_total(vector: ColumnOrName) -> Column:
+    """Aggregate: the entry-wise sum of vectors of equal length, none of which is null."""
+    return vector_to_array(Summarizer.sum(array_to_vector(column(vector))))
 
 
 def entries_finite(values: ColumnOrName) -> Column:

@@ -62,6 +62,11 @@ def epoch_micros(time: ColumnOrName) -> Column:
     return F.timestamp_diff("MICROSECOND", _epoch(), column(time).cast("timestamp_ntz"))
 
 
+def utc_instant(time: ColumnOrName) -> Column:
+    """The instant that a wall-clock time stands for in UTC. A plain cast would take the session's zone instead."""
+    return F.timestamp_micros(epoch_micros(time))
+
+
 def time_slot(time: ColumnOrName, step: timedelta) -> Column:
     """The number of whole ``step``s between the start of 1970 and a time."""
     return floor_div(epoch_micros(time), step // MICROSECOND)

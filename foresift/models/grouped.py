@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from foresift.functions import ColumnOrName, column
+from foresift.functions.arrays import vector_total
 from foresift.functions.numeric import add_up
 from foresift.operators.batches import from_matrix, group_rows, to_matrix, to_numbers
 
 GROUPS_PER_FLUSH = 10_000
-MERGE_LANES = 512
 
 
 def cross_products(
@@ -56,13 +56,7 @@ def cross_products(
             yield flush(totals)
 
     schema = StructType([rows.schema["key"], StructField("products", ArrayType(DoubleType()))])
-    # A group that every task has seen is added up in two steps, so that no task gathers all of its partial sums.
-    sums = rows.mapInArrow(accumulate, schema).withColumn("lane", F.pmod(F.xxhash64("products"), F.lit(MERGE_LANES)))
-    total = "aggregate(slice(parts, 2, size(parts)), parts[0], (a, b) -> zip_with(a, b, (x, y) -> x + y)) AS products"
-    for level in (["key", "lane"], ["key"]):
-        sums = (
-            sums.groupBy(*level).agg(F.sort_array(F.collect_list("products")).alias("parts")).selectExpr("key", total)
-        )
+    sums = rows.mapInArrow(accumulate, schema).groupBy("key").agg(vector_total("products").alias("products"))
     return sums.select(*(F.col("key")[key].alias(key) for key in keys), "products")
 
 

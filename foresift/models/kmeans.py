@@ -84,12 +84,11 @@ def lloyd_pass(
                     }
                 )
 
-    length = next(iter(centres.values())).shape[1]
     sums = (
         vectors.select(F.col("id").cast("long"), "vector")
         .mapInArrow(partial_sums, "k long, cluster long, n long, moved long, id long, total array<double>")
         .groupBy("k", "cluster")
-        .agg(F.sum("n"), F.sum("moved"), F.min("id"), vector_total("total", length))
+        .agg(F.sum("n"), F.sum("moved"), F.min("id"), vector_total("total"))
         .collect()
     )
     shared.unpersist()

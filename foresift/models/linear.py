@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from foresift.functions import constant, quoted
 from foresift.functions.numeric import add_up, or_zero, sigmoid
 from foresift.operators.ranking import top_k_per_group
+from foresift.sources.tables import spread
 from foresift.sources.workspace import is_complete
 
 logger = logging.getLogger(__name__)
@@ -158,7 +159,7 @@ def fit_linear_model(
         learner = GeneralizedLinearRegression(
             family=family, link=LINKS[family], labelCol="_label", weightCol="_weight", regParam=shrinkage / overall["n"]
         )
-        design = rows.select(
+        design = spread(rows).select(
             "_label", "_weight", array_to_vector(F.concat(*(t.encoded() for t in terms))).alias("features")
         )
         fitted = fit_cached(learner, design)

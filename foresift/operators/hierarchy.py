@@ -14,12 +14,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foresift.functions import constant
+from foresift.functions import constant, once
 from foresift.functions.arrays import array_sum, dot, vector_total
 from foresift.models.grouped import cross_products
 from foresift.operators.reshape import melt
 from foresift.operators.skew import HotKeys, find_hot_keys, salted_join
-from foresift.sources.workspace import materialize
+from foresift.sources.workspace import materialize, store_pass
 
 logger = logging.getLogger(__name__)
 
@@ -56,14 +56,15 @@ def _parent_id() -> Column:
 
 def _upward(nodes: DataFrame, leaves: DataFrame, depth: int, width: int) -> DataFrame:
     """Per inner node, the ``excess`` of its own ``vector`` over the best estimate from below, and its variance."""
+    nothing = f"array_repeat(0D, {width})"
     below, levels = leaves, []
     for level in reversed(range(depth)):
-        children = below.selectExpr(
-            "method", f"slice(path, 1, {level + 1}) AS path", "vector AS children", "variance AS children_variance"
+        own = nodes.where(F.col("depth") == level).selectExpr(
+            "method", "path", "vector", "variance", f"{nothing} AS children", "0D AS children_variance"
         )
-        own = nodes.where(F.col("depth") == level).select("method", "path", "vector", "variance")
-        families = own.unionByName(children, allowMissingColumns=True).groupBy("method", "path").agg(
-            *(vector_total(name, width).alias(name) for name in ("vector", "children")),
+        children = below.selectExpr("method", f"slice(path, 1, {level + 1})", nothing, "0D", "vector", "variance")
+        families = own.union(children).groupBy("method", "path").agg(
+            *(vector_total(name).alias(name) for name in ("vector", "children")),
             *(F.sum(name).alias(name) for name in ("variance", "children_variance")),
         )
         inner = families.selectExpr(
@@ -80,7 +81,7 @@ def _upward(nodes: DataFrame, leaves: DataFrame, depth: int, width: int) -> Data
             "zip_with(children, excess, (sum, more) -> sum + more * children_variance / excess_variance) AS vector",
             "variance * children_variance / excess_variance AS variance",
         )
-    return materialize(reduce(DataFrame.unionByName, levels))
+    return store_pass(reduce(DataFrame.unionByName, levels))
 
 
 def _downward(inner: DataFrame, leaves: DataFrame, depth: int, mix: Column, hot: HotKeys) -> DataFrame:
@@ -110,10 +111,10 @@ def shrinkage_intensity(nodes: DataFrame, errors: str, periods: int) -> float:
 
     The sums over pairs of nodes that it needs equal sums over pairs of periods, of which there are few.
     """
-    scaled = nodes.select(errors, F.sqrt(dot(errors, errors) / max(periods, 1)).alias("scale")).where("scale > 0")
-    standard = scaled.select(F.transform(errors, lambda error: error / F.col("scale")).alias("z"))
-    fourth_powers = array_sum(F.transform("z", lambda z: F.pow(z, 4)))
-    found = cross_products(standard, [], F.concat("z", F.array(fourth_powers))).first()
+    scale = F.sqrt(dot(errors, errors) / max(periods, 1))
+    standard = once(scale, lambda size: F.transform(errors, lambda error: F.try_divide(error, size)))
+    with_fourth_powers = once(standard, lambda z: F.array_append(z, array_sum(F.transform(z, lambda one: one**4))))
+    found = cross_products(nodes, [], with_fourth_powers).first()
     if found is None or periods < 2:
         return 1.0
     products = np.reshape(found["products"], (periods + 2, periods + 2))
@@ -172,7 +173,7 @@ def minimum_trace_leaves(
             "if(pinned, 0D, variance) AS variance",
         )
         inner = _upward(weighted.where(F.col("method").isin(*methods)), free, depth, width)
-        solved = materialize(_downward(inner, leaves, depth, _without_shared_errors(inner, leaves, width), hot))
+        solved = store_pass(_downward(inner, leaves, depth, _without_shared_errors(inner, leaves, width), hot))
         stays_pinned = F.col("pinned") & (F.col("value") < 1e-9 if passes < MAX_RELEASE_PASSES else F.lit(True))
         pinned = stays_pinned | (F.col("value") < -1e-9)
         methods = solved.where(pinned != F.col("pinned")).agg(F.collect_set("method")).first()[0]

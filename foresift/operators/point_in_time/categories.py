@@ -5,12 +5,14 @@ key, cutoff, ``window`` label and ``attribute``.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foresift.functions import quoted
-from foresift.operators.point_in_time.history import History
+from foresift.operators.point_in_time.history import History, cell_start
+from foresift.operators.skew import salted_join
 
 
 def _tally() -> list[Column]:
@@ -35,7 +37,7 @@ def window_variety(history: History, attributes: Mapping[str, Column]) -> DataFr
     """``n_values``, ``n_unique``, ``most_frequent`` (the smallest among ties) and the natural-log ``entropy``.
 
     As the cutoff moves on, a value's count changes only when one of its events enters or leaves the window. Values are
-    tallied by the stretch of cutoffs between two such changes, and only the tallies are repeated for each cutoff.
+    tallied by the stretch of cutoffs between two such changes, and only the tallies are handed down to the cutoffs.
     """
     changes = [
         F.struct(
@@ -58,11 +60,30 @@ def window_variety(history: History, attributes: Mapping[str, Column]) -> DataFr
         .groupBy(*series, "since", "until")
         .agg(*_tally())
     )
-    # A stretch is no longer than a window, so its cutoffs all reach the slot that its first one has just begun to see.
-    covered = history.pairs(stretches.withColumn("_slot", F.col("since") - history.reach[0])).where("_cutoff < until")
-    sums = (F.sum(name).alias(name) for name in ("n_values", "n_unique", "concentration"))
-    return _statistics(
-        covered.groupBy(*history.point_columns, "window", "attribute").agg(*sums, F.min("top").alias("top"))
+    return _statistics(_hand_down(history, stretches, series))
+
+
+def _hand_down(history: History, stretches: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Cut the stretches at ever finer cells that hold a cutoff. All that span a whole cell merge into one row there."""
+    widths = history.cell_widths()[::-1]
+    ends = (cell_start(end, widths[0]) for end in (F.col("since"), F.col("until") - 1))
+    pieces = stretches.withColumn("_cell", F.explode(F.array_distinct(F.array(*ends))))
+    merged = [
+        *(F.sum(name).alias(name) for name in ("n_values", "n_unique", "concentration")),
+        F.min("top").alias("top"),
+    ]
+    for outer_width, width in pairwise(widths):
+        cells = history.cutoffs().select(*history.keys, cell_start(F.col("_cutoff"), width).alias("_cell")).distinct()
+        cells = cells.withColumn("_outer", cell_start(F.col("_cell"), outer_width))
+        pieces = (
+            salted_join(pieces.withColumnRenamed("_cell", "_outer"), cells, [*history.keys, "_outer"], hot=history.hot)
+            .withColumns({"since": F.greatest("since", "_cell"), "until": F.least("until", F.col("_cell") + width)})
+            .where("since < until")
+            .groupBy(*series, "_cell", "since", "until")
+            .agg(*merged)
+        )
+    return pieces.select(
+        *history.keys, F.col("_cell").alias("_cutoff"), *pieces.drop(*history.keys, "_cell", "since", "until").columns
     )
 
 

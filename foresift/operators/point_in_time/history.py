@@ -1,15 +1,17 @@
 """Which events each prediction point may see."""
 
+import operator
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from foresift.functions import quoted
+from foresift.functions import constant, quoted
 from foresift.functions.dates import time_slot
 from foresift.functions.numeric import floor_div, or_zero
 from foresift.operators.joins import join_all
@@ -20,6 +22,14 @@ from foresift.sources.workspace import materialize
 
 DAY = timedelta(days=1)
 UNITS = {"d": DAY, "h": timedelta(hours=1), "m": timedelta(minutes=1), "s": timedelta(seconds=1)}
+# More cutoffs of one key than this within the reach of a window are a crowd.
+CROWD = 64
+FAN_OUT = 16
+
+
+def cell_start(slot: Column, width: Column | int) -> Column:
+    """The first slot of the cell of ``width`` slots that holds ``slot``."""
+    return slot - F.pmod(slot, F.lit(width))
 
 
 @dataclass(frozen=True)
@@ -80,18 +90,28 @@ class History:
         nearest = min(lookback.end for lookback in self.lookbacks) // self.step + 1
         return range(nearest, max(lookback.start for lookback in self.lookbacks) // self.step + 1)
 
+    @cached_property
+    def hot(self) -> HotKeys:
+        """The keys with very many events."""
+        return self.busy_keys or find_hot_keys(self.events, self.keys)[0]
+
+    def cutoffs(self) -> DataFrame:
+        """The key and the ``_cutoff`` of every point that has both."""
+        known = self.points.dropna(subset=[*self.keys, self.cutoff])
+        return known.select(*self.keys, self._slot_of(known, self.cutoff).alias("_cutoff"))
+
     def narrowed(self) -> "History":
         """The same history with only the events that some cutoff reaches, stored for several kinds of feature."""
         opens, closes = F.col("_cutoff") - self.reach[-1], F.col("_cutoff") - self.reach[0]
         opens_here = self._block(opens) == F.col("_block")
         # A block is as long as the reach, so all cutoffs together cover just a head and a tail of it.
         head, tail = F.max(F.when(~opens_here, closes)), F.min(F.when(opens_here, opens))
-        blocks = self._with_blocks(self._cutoffs()).groupBy(*self.keys, "_block")
+        blocks = self._with_blocks(self.cutoffs()).groupBy(*self.keys, "_block")
         covered = blocks.agg(head.alias("_head"), tail.alias("_tail"))
         events = self.slotted().withColumn("_block", self._block(F.col("_slot")))
-        nearby = salted_join(events, covered, [*self.keys, "_block"], hot=self._hot)
+        nearby = salted_join(events, covered, [*self.keys, "_block"], hot=self.hot)
         reached = nearby.where("_slot <= _head OR _slot >= _tail").select(*map(quoted, self.events.columns))
-        return replace(self, events=spread(materialize(reached)), busy_keys=self._hot)
+        return replace(self, events=spread(materialize(reached)), busy_keys=self.hot)
 
     def slotted(self) -> DataFrame:
         """The events with their ``_slot``."""
@@ -104,21 +124,58 @@ class History:
         tagged = melt(self.slotted(), [*self.keys, "_slot"], "attribute", lists)
         return tagged.withColumn("value", F.explode("value")).where("value IS NOT NULL")
 
-    def pairs(self, slots: DataFrame, cutoffs: DataFrame | None = None, one_per_slot: bool = False) -> DataFrame:
+    def cell_widths(self, single_slots: bool = False) -> list[int]:
+        """The widths, in slots, of nested cells of time: from one slot up to more than the reach.
+
+        Normally there is nothing in between. If some key's cutoffs crowd together, as they can when rounded by the
+        minute, widths grow by ``FAN_OUT``, and the work per cutoff by only the logarithm of the window's length.
+        """
+        widest = len(self.reach) + 1
+        if single_slots or widest <= CROWD or not self._is_crowded:
+            return [1, widest]
+        widths = [1]
+        while widths[-1] < widest:
+            widths.append(widths[-1] * FAN_OUT)
+        return widths
+
+    def cells(self, *aggregates: Column, single_slots: bool = False) -> DataFrame:
+        """Aggregates of the events per cell, for each ``_cutoff`` with a window that the cell is a :meth:`piece_of`.
+
+        A cell starts at ``_slot``. The pieces of a window are few, and all lie in cells around one of its two ends.
+        """
+        widths = [{"_width": own, "_outer_width": outer} for own, outer in pairwise(self.cell_widths(single_slots))]
+        levels = F.inline(constant(widths, "array<struct<_width: long, _outer_width: long>>"))
+        events = self.slotted().select("*", levels).withColumn("_slot", cell_start(F.col("_slot"), F.col("_width")))
+        cells = events.groupBy(*self.keys, "_width", "_outer_width", "_slot").agg(*aggregates)
+        cells = cells.withColumn("_outer", cell_start(F.col("_slot"), F.col("_outer_width")))
+        around = (cell_start(end, F.col("_outer_width")) for lookback in self.lookbacks for end in self._ends(lookback))
+        ends = self.cutoffs().distinct().select("*", levels)
+        ends = ends.withColumn("_outer", F.explode(F.array_distinct(F.array(*around))))
+        nearby = cells.join(ends, [*self.keys, "_width", "_outer_width", "_outer"])
+        return nearby.where(reduce(operator.or_, map(self.piece_of, self.lookbacks)))
+
+    def piece_of(self, lookback: Lookback) -> Column:
+        """Whether one of the :meth:`cells` lies wholly in a window while the next wider cell around it does not."""
+        first, last = self._ends(lookback)
+        fits = F.col("_slot").between(first, last - F.col("_width") + 1)
+        return fits & ~F.col("_outer").between(first, last - F.col("_outer_width") + 1)
+
+    def pairs(self, slots: DataFrame, cutoffs: DataFrame | None = None) -> DataFrame:
         """Each row of ``slots`` with every ``_cutoff`` of its key that reaches it.
 
         ``cutoffs`` replaces the points by other rows, which must also agree in any further column that both frames
-        have. With ``one_per_slot`` the calendar bounds each key's rows, so busy keys need not be found.
+        have.
         """
-        blocks = self._with_blocks(self._cutoffs().distinct() if cutoffs is None else cutoffs)
+        blocks = self._with_blocks(self.cutoffs().distinct() if cutoffs is None else cutoffs)
         blocked = slots.withColumn("_block", self._block(F.col("_slot")))
-        shared = [name for name in blocks.columns if name in blocked.columns]
-        nearby = salted_join(blocked, blocks, shared, hot=HotKeys.none() if one_per_slot else self._hot)
+        nearby = salted_join(
+            blocked, blocks, [name for name in blocks.columns if name in blocked.columns], hot=self.hot
+        )
         return nearby.where((F.col("_cutoff") - F.col("_slot")).between(self.reach[0], self.reach[-1]))
 
     def inside(self, lookback: Lookback, slot: str = "_slot") -> Column:
-        """Whether the slot of one of the :meth:`pairs` lies in a window."""
-        return (F.col("_cutoff") - F.col(slot)).between(lookback.end // self.step + 1, lookback.start // self.step)
+        """Whether a slot lies in a window of the row's ``_cutoff``."""
+        return F.col(slot).between(*self._ends(lookback))
 
     def window_labels(self) -> Column:
         """The labels of the windows that one of the :meth:`pairs` lies in, with null for the other windows."""
@@ -159,17 +216,17 @@ class History:
         return attached.withColumns({name: or_zero(quoted(name)) for name in counts})
 
     @cached_property
-    def _hot(self) -> HotKeys:
-        return self.busy_keys or find_hot_keys(self.events, self.keys)[0]
+    def _is_crowded(self) -> bool:
+        blocks = self.cutoffs().distinct().groupBy(*self.keys, self._block(F.col("_cutoff"))).count()
+        return not blocks.where(F.col("count") > CROWD).isEmpty()
+
+    def _ends(self, lookback: Lookback) -> tuple[Column, Column]:
+        return F.col("_cutoff") - lookback.start // self.step, F.col("_cutoff") - (lookback.end // self.step + 1)
 
     def _slot_of(self, frame: DataFrame, time: str) -> Column:
         is_daily = self.step == DAY and isinstance(frame.schema[time].dataType, DateType)
         return F.unix_date(time).cast("long") if is_daily else time_slot(time, self.step)
 
-    def _cutoffs(self) -> DataFrame:
-        known = self.points.dropna(subset=[*self.keys, self.cutoff])
-        return known.select(*self.keys, self._slot_of(known, self.cutoff).alias("_cutoff"))
-
     def _block(self, slot: Column) -> Column:
         return floor_div(slot, len(self.reach))
 

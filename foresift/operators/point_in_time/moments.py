@@ -1,4 +1,4 @@
-"""Counts, sums, extremes and moments per window, merged from a small summary of each slot.
+"""Counts, sums, extremes and moments per window, merged from a small summary of each slot or run of slots.
 
 All windows share one join and one aggregation: a slot's summary is simply null for the windows that it is not in.
 """
@@ -111,18 +111,16 @@ def window_statistics(history: History, measures: Mapping[str, Sequence[str]]) -
     stored = {name: f"_stored_{at}" for at, name in enumerate(measures) if measures[name] and name not in (AGE, GAP)}
     if any("median" in measures[name] for name in stored):
         raise ValueError("The median of an event column comes from window_medians.")
-    slots = history.slotted().groupBy(*history.keys, "_slot").agg(
-        F.count("*").alias("_rows"),
-        *(_slot_summary(name, measures[name]).alias(alias) for name, alias in stored.items()),
-    )
-    point = Window.partitionBy(*history.point_columns)
-    pairs = history.pairs(slots, one_per_slot=True).withColumn("_first", F.lit(True))
-    if GAP in measures:
+    parts = (_slot_summary(name, measures[name]).alias(alias) for name, alias in stored.items())
+    needs_times = bool(measures.get(AGE) or measures.get(GAP)) or any("latest" in names for names in measures.values())
+    pairs = history.cells(F.count("*").alias("_rows"), *parts, single_slots=needs_times)
+    pairs, point = pairs.withColumn("_first", F.lit(True)), Window.partitionBy(*history.point_columns)
+    if measures.get(GAP):
         pairs = _split_after_first_event(pairs, point)
 
     summaries, overalls, aggregates = {}, {}, []
     for lookback in history.lookbacks:
-        counted = F.col("_first") & history.inside(lookback)
+        counted = F.col("_first") & history.piece_of(lookback)
         aggregates.append(F.sum(F.when(counted, F.col("_rows")).otherwise(0)).alias(f"n_{lookback.label}"))
         for measure in filter(measures.get, measures):
             slot, window = f"_slot_{len(summaries)}", f"_window_{len(summaries)}"

@@ -1,11 +1,11 @@
 """Demand by region, store and product, and forecasts for every level that agree with each other."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foresift.catalog import job
 from foresift.functions import once
-from foresift.functions.arrays import array_sum, sorted_quantile
+from foresift.functions.arrays import sorted_quantile
 from foresift.functions.numeric import finite, or_zero
 from foresift.operators.hierarchy import (
     NODE,
@@ -33,15 +33,32 @@ def _weekly_nodes(spark: SparkSession, data_dir: str, *node_columns: str) -> Dat
     )
 
 
-def node_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per node its ``path``, and its ``history`` and the root's (``totals``) over all weeks, latest first."""
-    by_week = F.map_from_entries(F.collect_list(F.struct("week_start", "units")))
-    nodes = materialize(
-        _weekly_nodes(spark, data_dir, *NODE, "path").groupBy(*NODE, "path").agg(by_week.alias("by_week"))
+def node_histories(spark: SparkSession, data_dir: str, weeks: int) -> DataFrame:
+    """Per node its ``path``, its ``history`` over the table's last ``weeks``, latest first, and its ``mean_share``.
+
+    The share is that of the root's demand, averaged over all weeks in which the root had any.
+    """
+    weekly = materialize(_weekly_nodes(spark, data_dir, *NODE, "path"))
+    # The root has one row per week, so the calendar bounds this window.
+    latest_first = Window.partitionBy("depth").orderBy(F.desc("week_start"))
+    calendar = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    root = weekly.where("depth = 0").select(
+        "week_start",
+        F.col("units").alias("total"),
+        F.row_number().over(latest_first).alias("recency"),
+        F.least(F.count("*").over(calendar), F.lit(weeks)).cast("int").alias("kept_weeks"),
+        F.count_if(F.col("units") != 0).over(calendar).alias("selling_weeks"),
+    )
+    recent = F.collect_list(F.when(F.col("recency") <= weeks, F.struct("recency", "units")))
+    nodes = weekly.join(root, "week_start").groupBy(*NODE, "path", "kept_weeks", "selling_weeks")
+    return nodes.agg(
+        F.map_from_entries(recent).alias("recent"), F.sum(F.try_divide("units", "total")).alias("shares")
+    ).selectExpr(
+        *NODE,
+        "path",
+        "transform(sequence(1, kept_weeks), recency -> coalesce(recent[recency], 0D)) AS history",
+        "try_divide(coalesce(shares, 0D), selling_weeks) AS mean_share",
     )
-    root = nodes.where("depth = 0").select(F.sort_array(F.map_entries("by_week"), asc=False)).scalar()
-    history = "map_values(map_zip_with(map_from_entries(root), by_week, (week, total, own) -> coalesce(own, 0D)))"
-    return nodes.withColumn("root", root).selectExpr(*NODE, "path", f"{history} AS history", "root.value AS totals")
 
 
 def _base_forecast(weeks_ago: Column | int = 0) -> Column:
@@ -62,19 +79,14 @@ def hierarchy_rollup(spark: SparkSession, data_dir: str, output_dir: str | None
 @job
 def hierarchy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast next week for every node and make the forecasts add up: bottom-up, top-down and by least squares."""
-    shares = F.array_compact(F.zip_with("history", "totals", F.try_divide))
-    root_forecast = sorted_quantile(F.sort_array(F.slice("totals", 1, BASE_WEEKS)), 0.5)
-    top_down = root_forecast * F.try_divide(array_sum(shares), F.array_size(shares))
-    nodes = materialize(
-        node_histories(spark, data_dir).select(
-            *NODE, "path", _base_forecast().alias("base"), top_down.alias("top_down")
-        )
-    )
+    histories = node_histories(spark, data_dir, BASE_WEEKS)
+    nodes = materialize(histories.select(*NODE, "path", _base_forecast().alias("base"), "mean_share"))
+    top_down = nodes.where("depth = 0").select("base").scalar() * F.col("mean_share")
     sums = sum_over_leaves(
         least_squares_leaves(nodes, "base", LEAF_DEPTH), [], bottom_up=F.col("base"), least_squares=F.col("value")
     )
     methods = ("bottom_up", "top_down", "least_squares")
-    reconciled = materialize(nodes.join(sums, NODE).select(*NODE, "base", *methods))
+    reconciled = materialize(nodes.withColumn("top_down", top_down).join(sums, NODE).select(*NODE, "base", *methods))
     check_coherence(reconciled, methods)
     return reconciled
 
@@ -87,11 +99,11 @@ def hierarchy_weighted_reconciliation(
 
     The weights come from the errors that the same base forecast made in the last ``error_weeks``.
     """
-    histories = node_histories(spark, data_dir)
-    root = histories.where("depth = 0").select(F.array_size("history")).first()
-    periods = min(error_weeks, root[0] - 1) if root else 0
-    errors = F.transform(F.slice("history", 1, periods), lambda units, weeks_ago: units - _base_forecast(weeks_ago + 1))
+    judged = F.slice("history", 1, F.least(F.array_size("history") - 1, F.lit(error_weeks)))
+    errors = F.transform(judged, lambda units, weeks_ago: units - _base_forecast(weeks_ago + 1))
+    histories = node_histories(spark, data_dir, error_weeks + BASE_WEEKS)
     nodes = materialize(histories.select(*NODE, "path", _base_forecast().alias("base"), errors.alias("errors")))
+    periods = nodes.agg(or_zero(F.max(F.array_size("errors")))).first()[0]
     leaves = minimum_trace_leaves(nodes, "base", "errors", LEAF_DEPTH, periods)
     sums = sum_over_leaves(leaves, [], **{name: F.when(F.col("method") == name, F.col("value")) for name in WEIGHTINGS})
     reconciled = save_table(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foresift.catalog import job
+from foresift.functions.dates import utc_instant
 from foresift.functions.numeric import is_finite, or_zero
 from foresift.models.grouped import fit_per_group, group_prediction
 from foresift.operators.series import series_window, time_bars, trailing_sum
@@ -27,7 +28,7 @@ def read_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_profile_bars(spark: SparkSession, data_dir: str, minutes: int = 1, radius: int = 1) -> DataFrame:
     """Aggregate trades to minute bars, each with its share of the day's volume and that of the bars around it."""
     bars = time_bars(read_trades(spark, data_dir), ["symbol"], "ts", "volume", timedelta(minutes=minutes), radius)
-    return bars.withColumn("bar_start", F.col("bar_start").cast("timestamp"))
+    return bars.withColumn("bar_start", utc_instant("bar_start"))
 
 
 def minute_examples(trades: DataFrame) -> DataFrame:

@@ -53,10 +53,10 @@ def modelling_table(
     log scale, because incomes and amounts have very long tails.
     """
     purchase = F.lower(F.trim("description"))
-    earlier = dated_transactions(transactions).where(F.col("txn_date") < known_until)
+    earlier = dated_transactions(transactions).where(F.col("txn_date") < known_until).groupBy("description").count()
     tracked = {
         f"purchase_{place}_{clean_name(text)[:40]}": flag(purchase == text)
-        for place, text in enumerate(commonest_values(earlier, purchase, TRACKED_PURCHASES), 1)
+        for place, text in enumerate(commonest_values(earlier, purchase, TRACKED_PURCHASES, weight="count"), 1)
     }
     events = transactions.withColumns({"amount": finite("amount"), **tracked}).drop("account_id", "description")
     history = transaction_history(loans, events, LOOKBACKS)

@@ -139,13 +139,13 @@ def approx_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each loan's 30-day median amount and variety of purchases from daily sketches of a fixed size."""
     loans, transactions = (read_table(spark, data_dir, name) for name in ("loans", "loan_transactions"))
     history = transaction_history(loans, transactions.drop("account_id"), [Lookback.days(30)])
-    days = history.slotted().groupBy(*CUSTOMER, "_slot").agg(
+    days = history.cells(
         F.count("*").alias("n"),
         F.when(F.count(finite("amount")) > 0, F.kll_sketch_agg_double(finite("amount"), SKETCH_SIZE)).alias("amounts"),
         F.hll_sketch_agg(F.when(F.col("description").isNotNull(), F.xxhash64("description"))).alias("descriptions"),
     )
     median = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("amounts"), F.lit(0.5))
-    features = history.pairs(days, one_per_slot=True).groupBy(*history.point_columns).agg(
+    features = days.groupBy(*history.point_columns).agg(
         F.sum("n").alias("n_txns"),
         F.when(F.count("amounts") > 0, median).alias("amount_median"),
         F.hll_sketch_estimate(F.hll_union_agg("descriptions")).alias("n_descriptions"),

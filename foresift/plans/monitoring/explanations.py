@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foresift.catalog import job
+from foresift.functions.dates import utc_instant
 from foresift.functions.numeric import is_finite
 from foresift.functions.text import pseudonym
 from foresift.operators.reshape import explanation_strength, flatten
@@ -64,7 +65,7 @@ def request_log_export(
         secret = secrets.token_hex(32)
     strengths = (explanation_strength("explanations", name).alias(f"strength_{name}") for name in EXPLAINED_FEATURES)
     requests = flatten(
-        read_requests(spark, data_dir, F.col("ts").cast("timestamp"), "status_code", "features", *strengths, "username")
+        read_requests(spark, data_dir, utc_instant("ts").alias("ts"), "status_code", "features", *strengths, "username")
     )
     export = requests.withColumn("user_alias", pseudonym("username", secret)).drop("username")
     return save_table(export, f"{job_folder(spark, output_dir)}/request_export")

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +12,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may fall back to a temporary one."""
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, "").rstrip("/"), context.getCheckpointDir()
+    if configured:
+        if not current or urlsplit(configured).path not in current:
+            context.setCheckpointDir(configured)
+        return configured
+    if not current:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="foresift-"))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="foresift-"))
+    return context.getCheckpointDir()
 
 
 def job_folder(spark: SparkSession, output_dir: str | None = None) -> str:
@@ -30,6 +35,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store_pass(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for the state of a loop, as a table whose true size Spark can see.
+
+    A checkpoint keeps the size estimate of its plan. Joins multiply estimates, so over the passes of a loop they would
+    grow to millions of digits and stall planning.
+    """
+    folder = job_folder(frame.sparkSession)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob, on any file system that Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

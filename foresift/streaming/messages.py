@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foresift.catalog import job
+from foresift.functions.dates import utc_instant
 from foresift.functions.text import listed_share, reading_ease
 from foresift.operators.ranking import top_k_per_group
 from foresift.operators.reshape import melt
@@ -37,16 +38,18 @@ def chat_messages(events: DataFrame, folder: str) -> StreamJob:
     """
     event = F.struct("event_id", "event_type", "author_role", "delta_text", "ts")
     known = events.where("event_type IN ('START', 'CONTENT', 'CHUNK', 'END')")
-    messages = known.groupBy(*MESSAGE).agg(F.sort_array(F.collect_set(event)).alias("events")).selectExpr(
+    first, last = F.col("events")[0], F.element_at("events", -1)
+    names_role = (first["event_type"] == "START") & (first["author_role"] != "")
+    texts = F.filter("events", lambda one: one["event_type"].isin("CONTENT", "CHUNK"))["delta_text"]
+    messages = known.groupBy(*MESSAGE).agg(F.sort_array(F.collect_set(event)).alias("events")).select(
         *MESSAGE,
-        "array_join(filter(events, e -> e.event_type IN ('CONTENT', 'CHUNK')).delta_text, '') AS content",
-        f"""if(events[0].event_type = 'START' AND events[0].author_role <> '',
-            events[0].author_role, '{DEFAULT_ROLE}') AS author_role""",
-        "timestamp(events[0].ts) AS created_at",
-        "bigint(size(events)) AS n_events",
-        "events[0].event_id AS first_event",
-        "element_at(events, -1).event_id AS last_event",
-        "exists(events, e -> e.event_type IN ('END', 'CHUNK')) AS finished",
+        F.array_join(texts, "").alias("content"),
+        F.when(names_role, first["author_role"]).otherwise(DEFAULT_ROLE).alias("author_role"),
+        utc_instant(first["ts"]).alias("created_at"),
+        F.array_size("events").cast("long").alias("n_events"),
+        first["event_id"].alias("first_event"),
+        last["event_id"].alias("last_event"),
+        F.exists("events", lambda one: one["event_type"].isin("END", "CHUNK")).alias("finished"),
     )
     return StreamJob.upserting(messages, folder, MESSAGE).presented(_with_progress)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.catalog import job
-from foresift.functions.dates import time_slot
+from foresift.functions.dates import round_down, time_slot, utc_instant
 from foresift.functions.numeric import flag
 from foresift.operators.ranking import first_per_group
 from foresift.operators.series import series_window
@@ -40,7 +40,7 @@ FLAG_ABOVE = 0.45
 def _once(requests: DataFrame, horizon: timedelta | None, *columns: str) -> DataFrame:
     if horizon is None:
         return requests.select("request_id", *columns).dropDuplicates(["request_id"])
-    timed = requests.select("request_id", *columns, F.col("ts").cast("timestamp").alias("_sent"))
+    timed = requests.select("request_id", *columns, utc_instant("ts").alias("_sent"))
     marked = timed.withWatermark("_sent", f"{int(horizon.total_seconds())} seconds")
     return marked.dropDuplicates(["request_id", "_sent"]).drop("_sent")
 
@@ -92,8 +92,8 @@ def user_sessions(
         opening = stored.withColumn("opens", flag(F.col("first") > F.lag("last").over(in_order) + F.lit(gap)))
         numbered = opening.withColumn("session", F.sum("opens").over(in_order))
         sessions = numbered.groupBy(*USER, "session").agg(
-            F.min("first").cast("timestamp").alias("session_start"),
-            F.max("last").cast("timestamp").alias("session_end"),
+            utc_instant(F.min("first")).alias("session_start"),
+            utc_instant(F.max("last")).alias("session_end"),
             F.sum("n").alias("n_requests"),
             flag(F.max("last") > F.min("first") + F.lit(LONG_SESSION)).alias("long_session"),
         )
@@ -110,7 +110,8 @@ def timely_requests(
     timely_score = F.when(~is_late, valid_score())
 
     def tally(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*DEPLOYMENT, F.date_trunc("hour", "ts").alias("hour_start")).agg(
+        hour = utc_instant(round_down("ts", timedelta(hours=1)))
+        return rows.groupBy(*DEPLOYMENT, hour.alias("hour_start")).agg(
             F.count_if(~is_late).alias("n_on_time"),
             F.count_if(is_late).alias("n_late"),
             F.sum(timely_score).alias("scores"),
@@ -144,7 +145,7 @@ def latest_scores(requests: DataFrame, folder: str) -> StreamJob:
     """The latest score of each user at each model. The stored table is the only state, and older rows lose in it."""
     key, newest_by = [*MODEL, "username"], ["ts", "request_id"]
     scores = requests.where(F.col("username").isNotNull() & F.col("score").between(0, 1)).select(
-        *key, "request_id", F.col("ts").cast("timestamp"), "score", flag(F.col("score") > FLAG_ABOVE).alias("flagged")
+        *key, "request_id", utc_instant("ts").alias("ts"), "score", flag(F.col("score") > FLAG_ABOVE).alias("flagged")
     )
     table = KeyedTable(requests.sparkSession, f"{folder}/table", scores.schema, key, newest_by)
 

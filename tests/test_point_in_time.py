@@ -17,10 +17,11 @@ from foresift.operators.point_in_time.history import History, Lookback
 from foresift.operators.point_in_time.medians import window_medians
 from foresift.operators.point_in_time.moments import window_statistics
 from foresift.plans.lending import recipe
+from foresift.plans.retail.baskets import basket_history_features
 from foresift.sources.files import write_csv
 from foresift.sources.locations import Location
 from foresift.sources.tables import read_table
-from tests.support import assert_rows, duck_rows, read_frame, read_rows, strict_days
+from tests.support import assert_matches_sql, assert_rows, duck_rows, read_frame, read_rows, strict_days
 
 HOUR = timedelta(hours=1)
 STATISTICS = ["sum", "min", "max", "avg", "std", "skewness", "kurtosis", "median"]
@@ -73,6 +74,28 @@ def test_variety_equals_the_summary_of_full_value_counts(spark, rough_dir):
     assert_rows(window_variety(history, recipe.transaction_attributes()), counted.collect())
 
 
+def test_a_customer_who_orders_all_day_long_gets_exact_features(spark, tables_dir):
+    draw, start = random.Random(4), datetime(2024, 1, 1)
+    orders = [
+        {"o_orderkey": n, "o_custkey": draw.choice([1, 1, 1, 2, n]), "o_orderdate": start + draw.random() * 1500 * HOUR}
+        for n in range(500)
+    ]
+    lines = [
+        {
+            "l_orderkey": n % 450,
+            "l_partkey": draw.randrange(900),
+            "l_extendedprice": draw.expovariate(0.01),
+            "l_shipdate": start,
+        }
+        for n in range(1200)
+    ]
+    folder = tables_dir(orders=orders, lineitem=lines)
+    table = read_table(spark, folder, "orders")
+    by_minute = History(table, table, ["o_custkey"], "o_orderdate", "o_orderdate", [Lookback.days(31, 1)], HOUR / 60)
+    assert by_minute.cell_widths() == [1, 16, 256, 4096, 65536]
+    assert_matches_sql(basket_history_features, basket_history_features(spark, folder), folder)
+
+
 def test_impossible_windows_are_rejected(table):
     frame = table([], "key int, day date")
     with pytest.raises(ValueError, match="start > end"):
