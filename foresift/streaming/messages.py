@@ -58,7 +58,7 @@ def text_metrics(posts: DataFrame, folder: str, toxic_words: Sequence[str] = NEG
     """Two time-stamped metric rows per post that has words: its reading ease and its share of ``toxic_words``."""
     metrics = {"flesch": reading_ease("body"), "toxicity": listed_share("body", toxic_words)}
     rows = {
-        name: {"created_at": F.col("created_at").cast("timestamp"), "metric_value": value}
+        name: {"created_at": utc_instant("created_at"), "metric_value": value}
         for name, value in metrics.items()
     }
     return StreamJob.appending(
