@@ -17,7 +17,8 @@ def is_place(longitude: ColumnOrName, latitude: ColumnOrName) -> Column:
 
 def earth_position(longitude: ColumnOrName, latitude: ColumnOrName) -> list[Column]:
     """A place as x, y and z in metres from the centre of the earth, where poles and the date line are not special."""
-    longitude, latitude = F.radians(longitude), F.radians(latitude)
+    longitude = F.radians(longitude)
+    latitude = F.radians(latitude)
     from_axis = F.cos(latitude) * EARTH_RADIUS_METRES
     return [from_axis * F.cos(longitude), from_axis * F.sin(longitude), F.sin(latitude) * EARTH_RADIUS_METRES]
 

@@ -14,7 +14,8 @@ TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
 # Letter-case styles. A value can have several: "A1" is both upper case and title case.
-_UPPER, _LOWER = r"[\p{IsUppercase}\p{Lt}]", r"\p{IsLowercase}"
+_UPPER = r"[\p{IsUppercase}\p{Lt}]"
+_LOWER = r"\p{IsLowercase}"
 _CASED = r"[\p{IsUppercase}\p{Lt}\p{IsLowercase}]"
 
 # Common value layouts, in ASCII character classes.
@@ -79,7 +80,8 @@ def normal_form(text: ColumnOrName) -> Column:
 def case_shapes(text: ColumnOrName) -> dict[str, Column]:
     """Whether a text is in lower, upper or title case, or in none of them (``mixed_case``)."""
     text = column(text)
-    has_upper, has_lower = text.rlike(_UPPER), text.rlike(_LOWER)
+    has_upper = text.rlike(_UPPER)
+    has_lower = text.rlike(_LOWER)
     title = has_upper & ~text.rlike(f"{_CASED}{_UPPER}|(?:\\A|[^{_CASED[1:]}){_LOWER}")
     return {
         "lowercase": has_lower & ~has_upper,

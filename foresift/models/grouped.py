@@ -42,7 +42,9 @@ def cross_products(
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, list] = {}
         for batch in batches:
-            matrix, weights, labels = to_matrix(batch["row"]), to_numbers(batch["weight"]), to_numbers(batch["label"])
+            matrix = to_matrix(batch["row"])
+            weights = to_numbers(batch["weight"])
+            labels = to_numbers(batch["label"])
             usable = np.flatnonzero(np.isfinite(matrix).all(axis=1) & np.isfinite(weights))
             for members in group_rows(labels[usable]):
                 at = usable[members]

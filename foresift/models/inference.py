@@ -61,7 +61,8 @@ class Moments:
 
     def regress(self, target: str, features: Sequence[str]) -> tuple[np.ndarray, float] | None:
         """The slopes and R-squared of least squares; None if it is singular, exact or has a constant target."""
-        whitening, at = self.whitening(features), self.columns.index(target)
+        whitening = self.whitening(features)
+        at = self.columns.index(target)
         if whitening is None or not 0 < self.covariance[at, at] < np.inf:
             return None
         explained = whitening @ self.covariance[[self.columns.index(name) for name in features], at]

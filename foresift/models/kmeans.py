@@ -68,7 +68,8 @@ def lloyd_pass(
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, matrix = to_numbers(batch["id"]), to_matrix(batch["vector"]).astype(np.float64)
+            ids = to_numbers(batch["id"])
+            matrix = to_matrix(batch["vector"]).astype(np.float64)
             for k, points, earlier in shared.value:
                 cluster = nearest_centre(matrix, points)
                 moved = np.ones(len(ids), dtype=bool) if earlier is None else cluster != nearest_centre(matrix, earlier)
@@ -98,7 +99,9 @@ def lloyd_pass(
     }
     moves = dict.fromkeys(centres, 0)
     for k, cluster, n, moved, first_id, total in sums:
-        found[k].means[cluster], found[k].sizes[cluster], found[k].first_ids[cluster] = np.divide(total, n), n, first_id
+        found[k].means[cluster] = np.divide(total, n)
+        found[k].sizes[cluster] = n
+        found[k].first_ids[cluster] = first_id
         moves[k] += moved
     return {k: (found[k], moves[k]) for k in centres}
 
@@ -110,12 +113,14 @@ def fit_kmeans(
 
     A k is finished once at most the share ``unsettled`` of the vectors is nearer to another cluster's mean.
     """
-    sample, random = seed_sample(vectors, max(MIN_SEED_SAMPLE, *ks), seed), np.random.default_rng(seed)
+    sample = seed_sample(vectors, max(MIN_SEED_SAMPLE, *ks), seed)
+    random = np.random.default_rng(seed)
     centres = {k: _spread_out(sample, k, random) for k in ks if k <= len(sample)}
     latest: dict[int, Clustering] = {}
     for _ in range(max_passes):
         if not centres:
             return latest
+        # Moves show how settled a clustering was only if this pass starts from its means, not from new seeds.
         follows = {k: last for k, last in latest.items() if centres.get(k) is last.means}
         for k, (clustering, moved) in lloyd_pass(vectors, centres, follows).items():
             if k in follows and moved <= unsettled * clustering.sizes.sum():

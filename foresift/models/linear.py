@@ -11,8 +11,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.functions import constant, quoted
@@ -170,7 +170,7 @@ def fit_linear_model(
     return replace(baseline, intercept=fitted.intercept, terms=terms)
 
 
-def fit_cached(learner: GeneralizedLinearRegression, design: DataFrame):
+def fit_cached(learner: GeneralizedLinearRegression, design: DataFrame) -> GeneralizedLinearRegressionModel:
     """Fit with the design matrix cached, since MLlib reads it once per iteration."""
     design.persist()
     try:
@@ -201,7 +201,7 @@ def learn_terms(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[s
     return terms
 
 
-def _constant_predictor(family: str, overall) -> float:
+def _constant_predictor(family: str, overall: Row) -> float:
     """The link of the mean label. Half a row is added, so that it exists without rows and with a single class."""
     mean = (overall["total"] + 0.5) / (overall["weight"] + 1)
     return math.log(mean / (1 - mean)) if family == "binomial" else math.log(mean)

@@ -96,7 +96,8 @@ class VectorIndex:
 
 def _most_similar(queries: np.ndarray, stored: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """For each unit query, the positions of its ``k`` best stored unit vectors, in order, and their negated cosines."""
-    places, distances = np.empty((len(queries), k), dtype=np.int64), np.empty((len(queries), k))
+    places = np.empty((len(queries), k), dtype=np.int64)
+    distances = np.empty((len(queries), k))
     for part in row_blocks(len(queries), len(stored)):
         negated = -(queries[part] @ stored.T)
         places[part] = np.argpartition(negated, k - 1)[:, :k]

@@ -4,13 +4,13 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, NumericType, StringType, TimestampNTZType
 
 from foresift.functions import quoted
 from foresift.operators import profiling
-from foresift.operators.profiling import aggregate_columns, columns_of_type, present, stack_columns
+from foresift.operators.profiling import columns_of_type, missing_values, stack_columns
 from foresift.operators.variants import variant_groups
 from foresift.sources.files import clean_name
 from foresift.sources.tables import small_table
@@ -26,17 +26,55 @@ TEXT_FAULTS = {
     "special_character": SPECIAL_PATTERN,
 }
 OUTLIER_DEVIATIONS = 3
-INLIER_DEVIATIONS, INLIER_SHARE, INLIER_MIN_VALUES = 0.1, 0.2, 10
+INLIER_DEVIATIONS = 0.1
+INLIER_SHARE = 0.2
+INLIER_MIN_VALUES = 10
 
 
-def _spreads(frame: DataFrame, numeric: Sequence[str]) -> Column:
-    """A scalar subquery with the mean, deviation and extremes of each numeric column, as ``s0``, ``s1`` and so on."""
-    values = [f"double({present(frame, name)})" for name in numeric]
-    spreads = (
-        f"struct(avg({x}) AS mean, stddev_samp({x}) AS std, min({x}) AS low, max({x}) AS high) AS s{at}"
-        for at, x in enumerate(values)
+def _findings(counts: DataFrame, checks: Sequence[str]) -> DataFrame:
+    return counts.unpivot(["column_name", "base"], list(checks), "check_name", "n_rows")
+
+
+def _text_checks(frame: DataFrame) -> DataFrame:
+    texts = stack_columns(frame, columns_of_type(frame, StringType), "string")
+    faults = (F.count_if(F.col("value").rlike(pattern)).alias(name) for name, pattern in TEXT_FAULTS.items())
+    return _findings(texts.groupBy("column_name").agg(F.count("value").alias("base"), *faults), TEXT_FAULTS)
+
+
+def _number_checks(frame: DataFrame, identifiers: Sequence[str]) -> DataFrame:
+    value = F.col("value")
+    numbers = stack_columns(frame, columns_of_type(frame, NumericType, identifiers), "double").dropna()
+    spreads = numbers.groupBy("column_name").agg(
+        F.avg(value).alias("mean"),
+        F.stddev_samp(value).alias("std"),
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+    )
+    distance = F.abs(value - F.col("mean"))
+    # There is one spread per column.
+    counts = (
+        numbers.join(F.broadcast(spreads.dropna()), "column_name")
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("base"),
+            F.count_if(distance > OUTLIER_DEVIATIONS * F.col("std")).alias("outlier"),
+            F.count_if(distance < INLIER_DEVIATIONS * F.col("std")).alias("central"),
+            F.bool_or((value > F.col("low")) & (value < F.col("high"))).alias("has_a_third_value"),
+        )
     )
-    return frame.selectExpr(f"struct({', '.join(spreads)})").scalar()
+    is_crowded = (F.col("base") >= INLIER_MIN_VALUES) & (F.col("central") / F.col("base") > INLIER_SHARE)
+    varied = counts.where("has_a_third_value").withColumn("inlier", F.when(is_crowded, F.col("central")))
+    return _findings(varied, ["outlier", "inlier"])
+
+
+def _duplicate_check(frame: DataFrame) -> DataFrame:
+    comparable = (
+        quoted(field.name) if isinstance(field.dataType, AtomicType) else F.to_json(quoted(field.name))
+        for field in frame.schema
+    )
+    copies = frame.groupBy(*comparable).agg(F.count("*").alias("_copies"))
+    counts = copies.selectExpr("'*' AS column_name", "sum(_copies) AS base", "sum(_copies - 1) AS duplicate")
+    return _findings(counts, ["duplicate"])
 
 
 def row_checks(frame: DataFrame, identifiers: Sequence[str] = ()) -> DataFrame:
@@ -45,47 +83,22 @@ def row_checks(frame: DataFrame, identifiers: Sequence[str] = ()) -> DataFrame:
     Covers missing values, stray spaces, special characters, outliers, values crowding at the mean, and copies of whole
     rows. ``identifiers`` are numeric columns whose distribution means nothing.
     """
-    numeric = columns_of_type(frame, NumericType, identifiers)
-
-    def checks(name: str) -> str:
-        value = present(frame, name)
-        counts = {}
-        if isinstance(frame.schema[name].dataType, StringType):
-            counts = {check: f"count_if({value} RLIKE r'{pattern}')" for check, pattern in TEXT_FAULTS.items()}
-        elif name in numeric:
-            spread = f"_spreads.s{numeric.index(name)}"
-            distance = f"abs({value} - {spread}.mean)"
-            # A value strictly between the extremes shows that there are more than two, without counting them.
-            varied = f"bool_or({value} > {spread}.low AND {value} < {spread}.high AND NOT isnan({spread}.std))"
-            inliers = f"count_if({distance} < {INLIER_DEVIATIONS}D * {spread}.std)"
-            crowded = f"count({value}) >= {INLIER_MIN_VALUES} AND {inliers} > {INLIER_SHARE} * count({value})"
-            counts = {
-                "outlier": f"if({varied}, count_if({distance} > {OUTLIER_DEVIATIONS} * {spread}.std), 0)",
-                "inlier": f"if({varied} AND {crowded}, {inliers}, 0)",
-            }
-        found = [("missing", f"count(*) - count({value})", "count(*)")]
-        found += [(check, count, f"count({value})") for check, count in counts.items()]
-        entries = (
-            f"struct('{check}' AS check_name, {count} AS n_rows, {base} AS base)" for check, count, base in found
-        )
-        return f"array({', '.join(entries)}) AS checks"
-
-    measured = frame.withColumn("_spreads", _spreads(frame, numeric)) if numeric else frame
-    by_column = aggregate_columns(measured, {name: checks(name) for name in frame.columns})
-    comparable = (
-        quoted(f.name) if isinstance(f.dataType, AtomicType) else F.to_json(quoted(f.name)) for f in frame.schema
+    missing = _findings(
+        missing_values(frame).withColumnsRenamed({"n_missing": "missing", "n_rows": "base"}), ["missing"]
     )
-    copies = frame.groupBy(*comparable).agg(F.count("*").alias("_copies"))
-    duplicates = copies.selectExpr(
-        "'*' AS column_name", "'duplicate' AS check_name", "sum(_copies - 1) AS n_rows", "sum(_copies) AS base"
-    )
-    return by_column.select("column_name", F.inline("checks")).unionByName(duplicates).where("n_rows > 0").selectExpr(
-        "check_name",
-        "column_name",
-        "n_rows",
-        "100 * n_rows / base AS pct",
-        """CASE WHEN check_name <> 'missing' THEN NULL
-            WHEN pct > 25 THEN 'High' WHEN pct > 5 THEN 'Moderate' ELSE 'Low' END AS severity""",
+    parts = [missing, _text_checks(frame), _number_checks(frame, identifiers), _duplicate_check(frame)]
+    pct = 100 * F.col("n_rows") / F.col("base")
+    severity = F.when(pct > 25, "High").when(pct > 5, "Moderate").otherwise("Low")
+    return (
+        reduce(DataFrame.unionByName, parts)
+        .where("n_rows > 0")
+        .select(
+            "check_name",
+            "column_name",
+            "n_rows",
+            pct.alias("pct"),
+            F.when(F.col("check_name") == "missing", severity).alias("severity"),
+        )
     )
 
 
@@ -93,10 +106,14 @@ def special_character_counts(frame: DataFrame) -> DataFrame:
     """Per text column and special ``character``: the rows that hold it, its ``occurrences``, and an ``example``."""
     texts = stack_columns(frame, columns_of_type(frame, StringType), "string")
     found = texts.withColumn("found", F.regexp_extract_all("value", F.lit(SPECIAL_PATTERN), 0))
-    return found.withColumn("character", F.explode(F.array_distinct("found"))).groupBy("column_name", "character").agg(
-        F.count("*").alias("n_rows"),
-        F.expr("sum(size(found) - size(array_remove(found, character))) AS occurrences"),
-        F.min("value").alias("example"),
+    return (
+        found.withColumn("character", F.explode(F.array_distinct("found")))
+        .groupBy("column_name", "character")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.expr("sum(size(found) - size(array_remove(found, character))) AS occurrences"),
+            F.min("value").alias("example"),
+        )
     )
 
 

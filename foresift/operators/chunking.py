@@ -50,7 +50,9 @@ def _piece_lengths(text: str, separators: Sequence[str], limit: int) -> list[int
 
 
 def _packed(text: str, separators: Sequence[str], limit: int) -> list[str]:
-    ends, chunks, start = list(accumulate(_piece_lengths(text, separators, limit))), [], 0
+    ends = list(accumulate(_piece_lengths(text, separators, limit)))
+    chunks = []
+    start = 0
     while start < len(text):
         end = ends[bisect_right(ends, start + limit) - 1]
         chunks.append(text[start:end])

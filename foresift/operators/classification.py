@@ -32,7 +32,8 @@ class Payoffs:
 
 def confusion_counts(positives: str = "positives", negatives: str = "negatives") -> dict[str, Column]:
     """``tp``, ``fp``, ``tn`` and ``fn`` from two measures whose running totals were taken from the top score down."""
-    tp, fp = F.col(f"{positives}_running"), F.col(f"{negatives}_running")
+    tp = F.col(f"{positives}_running")
+    fp = F.col(f"{negatives}_running")
     return {"tp": tp, "fp": fp, "tn": F.col(f"{negatives}_total") - fp, "fn": F.col(f"{positives}_total") - tp}
 
 
@@ -98,7 +99,8 @@ def score_bin(bins: Column | int) -> Column:
 
 def lift_bins(thresholds: DataFrame, keys: Sequence[str], resolutions: Sequence[int]) -> DataFrame:
     """Actual against predicted per quantile ``bin`` of a :func:`threshold_table`, for each ``n_bins`` asked for."""
-    rows, score = F.expr("positives + negatives"), F.col("threshold")
+    rows = F.expr("positives + negatives")
+    score = F.col("threshold")
     # The weighted spread comes from Spark's stable co-moments, not from a difference of large sums of squares.
     spread = F.count("*") * (F.covar_pop(rows * score, score) - weighted_mean(score, rows) * F.covar_pop(rows, score))
     return (

@@ -23,7 +23,8 @@ def _found_truths(detections: DataFrame, truths: DataFrame, min_overlap: float,
 
     Sufficient overlap puts a true box's centre in or near the detected box, so the two meet in the centre's grid cell.
     """
-    detected, filed = detections, truths.withColumnRenamed("box", "truth")
+    detected = detections
+    filed = truths.withColumnRenamed("box", "truth")
     for axis in (0, 1):
         low, high = F.col("box")[axis], F.col("box")[axis + 2]
         slack = (high - low) * max(0.5 / min_overlap - 1, 0.0)
@@ -53,7 +54,8 @@ def average_precision_by_label(
     """
     if not 0 < min_overlap <= 1:
         raise ValueError(f"The least overlap must be above 0 and at most 1, not {min_overlap}.")
-    detections, truths = materialize(detections), materialize(truths.select(*SCENE, "box").distinct())
+    detections = materialize(detections)
+    truths = materialize(truths.select(*SCENE, "box").distinct())
     hits = _found_truths(detections, truths, min_overlap, cell_size).selectExpr(
         "label", "score", "0 AS tries", "1 AS hits"
     )
@@ -61,10 +63,14 @@ def average_precision_by_label(
     by_score = outcomes.groupBy("label", "score").agg(F.sum("tries").alias("tries"), F.sum("hits").alias("hits"))
     curve = running_totals(by_score, ["label"], [F.desc("score")], ["tries", "hits"])
     curve = curve.select(*by_score.columns, F.expr("hits_running / tries_running AS precision"))
-    areas = running_maxima(curve, ["label"], ["score"], ["precision"]).groupBy("label").agg(
-        F.sum("tries").alias("n_detections"),
-        F.sum("hits").alias("n_hits"),
-        F.expr("sum(hits * precision_running) AS area"),
+    areas = (
+        running_maxima(curve, ["label"], ["score"], ["precision"])
+        .groupBy("label")
+        .agg(
+            F.sum("tries").alias("n_detections"),
+            F.sum("hits").alias("n_hits"),
+            F.expr("sum(hits * precision_running) AS area"),
+        )
     )
     labels = (
         truths.groupBy("label")

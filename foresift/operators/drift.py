@@ -25,7 +25,8 @@ DISTANCES = {
 def _bin_counts(
     rows: DataFrame, keys: Sequence[str], period: str, numeric: Sequence[str], categorical: Sequence[str], bins: int
 ) -> DataFrame:
-    no_number, no_text = F.lit(None).cast("double"), F.lit(None).cast("string")
+    no_number = F.lit(None).cast("double")
+    no_text = F.lit(None).cast("string")
     features = {name: {"number": finite(name).cast("double"), "text": no_text} for name in numeric}
     features |= {name: {"number": no_number, "text": F.col(name).cast("string")} for name in categorical}
     values = melt(rows, [*keys, period], "feature", features)
@@ -56,7 +57,8 @@ def drift_by_period(
     Half a row is added to every bin that the baseline or the period occupies.
     """
     counts = _bin_counts(rows, keys, period, numeric, categorical, bins)
-    feature, cell = [*keys, "feature"], [*keys, period, "feature"]
+    feature = [*keys, "feature"]
+    cell = [*keys, period, "feature"]
     later = counts.where(F.col(period).isNotNull())
     periods = later.groupBy(*feature).agg(F.collect_set(period).alias("periods"))
     baseline = salted_join(counts.where(F.col(period).isNull()), periods, feature).select(

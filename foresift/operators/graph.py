@@ -27,7 +27,8 @@ def _local_roots(edges: pa.Table) -> pa.RecordBatch:
     priorities = np.concatenate([to_numbers(edges["src_priority"]), to_numbers(edges["dst_priority"])])
     nodes, first_seen, numbers = np.unique(ends, return_index=True, return_inverse=True)
     order = np.argsort(priorities[first_seen], kind="stable")
-    nodes, (left, right) = nodes[order], np.argsort(order)[numbers].reshape(2, -1)
+    nodes = nodes[order]
+    (left, right) = np.argsort(order)[numbers].reshape(2, -1)
     root = np.arange(len(nodes))
     while (left != right).any():
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))

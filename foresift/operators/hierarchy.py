@@ -3,6 +3,11 @@
 Least-squares reconciliation is usually written with a matrix of all nodes by all leaves. On a tree the same solution
 comes from one aggregation per level on the way up and one join per level on the way down, so it needs no matrix and
 no bound on the number of leaves.
+
+Going up, each node blends its own forecast with the sum of its children's, by the inverse of their variances. Going
+down, what is left of the disagreement is shared out: a node's pull is how far it moves each child per unit of that
+child's variance. The passes are linear, so they carry a whole ``vector`` per node, and can combine its entries by a
+``mix`` afterwards. Entry 0 is the forecast; the others describe errors that nodes have in common.
 """
 
 import logging
@@ -63,9 +68,13 @@ def _upward(nodes: DataFrame, leaves: DataFrame, depth: int, width: int) -> Data
             "method", "path", "vector", "variance", f"{nothing} AS children", "0D AS children_variance"
         )
         children = below.selectExpr("method", f"slice(path, 1, {level + 1})", nothing, "0D", "vector", "variance")
-        families = own.union(children).groupBy("method", "path").agg(
-            *(vector_total(name).alias(name) for name in ("vector", "children")),
-            *(F.sum(name).alias(name) for name in ("variance", "children_variance")),
+        families = (
+            own.union(children)
+            .groupBy("method", "path")
+            .agg(
+                *(vector_total(name).alias(name) for name in ("vector", "children")),
+                *(F.sum(name).alias(name) for name in ("variance", "children_variance")),
+            )
         )
         inner = families.selectExpr(
             "*",

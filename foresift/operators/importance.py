@@ -1,7 +1,8 @@
 """Which features matter: impacts pooled over models, and mutual information between columns."""
 
+from collections import defaultdict
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from foresift.functions import quoted
 from foresift.operators.ordered import row_numbers, running_totals
 from foresift.operators.skew import find_hot_keys, salted_join, with_group_aggregates
+from foresift.sources.tables import small_table
 from foresift.sources.workspace import materialize
 
 
@@ -32,11 +34,8 @@ def pool_feature_ranks(impacts: DataFrame, keys: Sequence[str], model: str, impa
     return placed.select(*pooled.columns, F.expr("place <= quota AS selected"))
 
 
-def joint_entropies(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The natural-log ``entropy`` of each pair of columns ``first`` and ``second``, and of each column with itself.
-
-    Null is a value. Mutual information is the two single entropies less the joint one, so no counts need be joined.
-    """
+def _joint_entropies(frame: DataFrame, columns: Sequence[str]) -> dict[tuple[str, str], float]:
+    """The natural-log entropy of each pair of columns, and of each column with itself. Null is a value."""
     pairs = [
         F.struct(
             F.lit(first).alias("first"),
@@ -47,4 +46,25 @@ def joint_entropies(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         for first, second in combinations_with_replacement(columns, 2)
     ]
     cells = frame.select(F.inline(F.array(*pairs))).groupBy("first", "second", "a", "b").agg(F.count("*").alias("n"))
-    return cells.groupBy("first", "second").agg(F.expr("ln(sum(n)) - sum(n * ln(n)) / sum(n) AS entropy"))
+    entropies = cells.groupBy("first", "second").agg(F.expr("ln(sum(n)) - sum(n * ln(n)) / sum(n)"))
+    return defaultdict(float, {(first, second): entropy for first, second, entropy in entropies.collect()})
+
+
+def redundant_pairs(frame: DataFrame, features: Sequence[str], target: str) -> DataFrame:
+    """The mutual information of each pair of features, and of each with ``target``: its relevance.
+
+    The more relevant feature comes first; if the two say much about each other, the second is the one to drop. Mutual
+    information is the two single entropies less the joint one, so one pass over the table gives all of it.
+    """
+    features = sorted(features)
+    entropy = _joint_entropies(frame, [*features, target])
+
+    def shared(first: str, second: str) -> float:
+        return max(entropy[first, first] + entropy[second, second] - entropy[first, second], 0.0)
+
+    rows = []
+    for pair in combinations(features, 2):
+        first, second = reversed(pair) if shared(pair[1], target) - shared(pair[0], target) > 1e-12 else pair
+        rows.append((first, second, shared(first, target), shared(second, target), shared(*pair)))
+    schema = "feature_1 string, feature_2 string, relevance_1 double, relevance_2 double, mutual_information double"
+    return small_table(frame.sparkSession, rows, schema)

@@ -1,10 +1,10 @@
 """Joins that Spark has no keyword for: lookups into tables with repeated keys, as-of joins and many-way joins."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -50,10 +50,12 @@ def surrounding_events(
     return salted_join(rows, carried.drop("_event"), [*keys, time], "left", hot)
 
 
-def _carry(target: DataFrame, moments: DataFrame, keys: Sequence[str], time: str, name: str, order) -> DataFrame:
+def _carry(
+    target: DataFrame, moments: DataFrame, keys: Sequence[str], time: str, name: str, order: Callable[[str], Column]
+) -> DataFrame:
     """Carry each event to the following moments in ``order``. Timestamps go within their day, then from day to day."""
 
-    def last_seen(partition: Sequence[str], by: str, until: int):
+    def last_seen(partition: Sequence[str], by: str, until: int) -> Column:
         seen = Window.partitionBy(*partition).orderBy(order(by)).rowsBetween(Window.unboundedPreceding, until)
         return F.last("_event", ignorenulls=True).over(seen)
 
@@ -81,7 +83,7 @@ def asof_join(
     if direction not in DIRECTIONS:
         raise ValueError(f"The direction is one of {DIRECTIONS}, not {direction!r}.")
 
-    def distance(event):
+    def distance(event: Column) -> Column:
         return F.abs(epoch_micros(time) - epoch_micros(event[event_time]))
 
     previous, following = F.col("previous"), F.col("next")

@@ -102,10 +102,12 @@ class History:
 
     def narrowed(self) -> "History":
         """The same history with only the events that some cutoff reaches, stored for several kinds of feature."""
-        opens, closes = F.col("_cutoff") - self.reach[-1], F.col("_cutoff") - self.reach[0]
+        opens = F.col("_cutoff") - self.reach[-1]
+        closes = F.col("_cutoff") - self.reach[0]
         opens_here = self._block(opens) == F.col("_block")
         # A block is as long as the reach, so all cutoffs together cover just a head and a tail of it.
-        head, tail = F.max(F.when(~opens_here, closes)), F.min(F.when(opens_here, opens))
+        head = F.max(F.when(~opens_here, closes))
+        tail = F.min(F.when(opens_here, opens))
         blocks = self._with_blocks(self.cutoffs()).groupBy(*self.keys, "_block")
         covered = blocks.agg(head.alias("_head"), tail.alias("_tail"))
         events = self.slotted().withColumn("_block", self._block(F.col("_slot")))

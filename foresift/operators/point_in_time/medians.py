@@ -32,8 +32,12 @@ def _middle_buckets(history: History, numbers: DataFrame, cell: Sequence[str]) -
     slots = numbers.groupBy(*history.keys, "_slot", "attribute", "bucket").agg(
         F.count("*").alias("n"), F.min("value").alias("least"), F.max("value").alias("most")
     )
-    histogram = history.by_window(slots).groupBy(*cell, "bucket").agg(
-        F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most")
+    histogram = (
+        history.by_window(slots)
+        .groupBy(*cell, "bucket")
+        .agg(
+            F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most")
+        )
     )
     n, least, most = F.col("n"), F.col("least"), F.col("most")
     rising = Window.partitionBy(*cell).orderBy("bucket")

@@ -16,7 +16,8 @@ from foresift.operators.point_in_time.history import DAY, History, Lookback
 
 # Two measures that every history has, both in days: how long before the cutoff an event happened, and how long after
 # the previous event of the same window.
-AGE, GAP = "age", "gap"
+AGE = "age"
+GAP = "gap"
 
 # What can be kept of a slot's values. m2 to m4 are the sums of the powers of their deviations from the slot's mean.
 SLOT_PARTS = {
@@ -114,7 +115,8 @@ def window_statistics(history: History, measures: Mapping[str, Sequence[str]]) -
     parts = (_slot_summary(name, measures[name]).alias(alias) for name, alias in stored.items())
     needs_times = bool(measures.get(AGE) or measures.get(GAP)) or any("latest" in names for names in measures.values())
     pairs = history.cells(F.count("*").alias("_rows"), *parts, single_slots=needs_times)
-    pairs, point = pairs.withColumn("_first", F.lit(True)), Window.partitionBy(*history.point_columns)
+    pairs = pairs.withColumn("_first", F.lit(True))
+    point = Window.partitionBy(*history.point_columns)
     if measures.get(GAP):
         pairs = _split_after_first_event(pairs, point)
 
@@ -123,7 +125,8 @@ def window_statistics(history: History, measures: Mapping[str, Sequence[str]]) -
         counted = F.col("_first") & history.piece_of(lookback)
         aggregates.append(F.sum(F.when(counted, F.col("_rows")).otherwise(0)).alias(f"n_{lookback.label}"))
         for measure in filter(measures.get, measures):
-            slot, window = f"_slot_{len(summaries)}", f"_window_{len(summaries)}"
+            slot = f"_slot_{len(summaries)}"
+            window = f"_window_{len(summaries)}"
             if measure in stored:
                 summaries[slot] = F.when(counted, F.col(stored[measure]))
             else:
@@ -162,10 +165,13 @@ def _split_after_first_event(pairs: DataFrame, point: WindowSpec) -> DataFrame:
 def _timing_summary(history: History, lookback: Lookback, measure: str, statistics: Sequence[str]) -> Column:
     """The summary of a row's events that all have the same age, or the same gap."""
     if measure == AGE:
-        applies, slots, count = F.col("_first"), F.expr("_cutoff - _slot"), F.col("_rows")
+        applies = F.col("_first")
+        slots = F.expr("_cutoff - _slot")
+        count = F.col("_rows")
     else:
         applies = ~F.col("_first") | history.inside(lookback, "_previous")
-        slots, count = F.expr("if(_first, _slot - _previous, 0)"), F.expr("if(_first, 1, _rows - 1)")
+        slots = F.expr("if(_first, _slot - _previous, 0)")
+        count = F.expr("if(_first, 1, _rows - 1)")
     days = slots * history.step.total_seconds() / DAY.total_seconds()
     parts = {"count": count, "total": count * days, "lowest": days, "highest": days, "kinds": F.lit(1)}
     summary = F.struct(*(parts.get(part, F.lit(0.0)).alias(part) for part in _needed_parts(statistics)))

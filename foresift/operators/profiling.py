@@ -72,10 +72,11 @@ def aggregate_columns(frame: DataFrame, aggregates: Mapping[str, str]) -> DataFr
 
 
 def missing_values(frame: DataFrame) -> DataFrame:
-    """The number of null and NaN values in each column, as ``n_missing``."""
-    return aggregate_columns(
-        frame, {name: f"count(*) - count({present(frame, name)}) AS n_missing" for name in frame.columns}
-    )
+    """For each column, ``n_missing``: how many of the ``n_rows`` are null or NaN."""
+    counts = {
+        name: f"count_if({present(frame, name)} IS NULL) AS n_missing, count(*) AS n_rows" for name in frame.columns
+    }
+    return aggregate_columns(frame, counts)
 
 
 def numeric_profile(frame: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
@@ -91,11 +92,18 @@ def numeric_profile(frame: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
         F.skewness("value").alias("g1"),
         F.kurtosis("value").alias("g2"),
     )
-    ranks = value_distribution(values, ["column_name"], "value").groupBy("column_name").agg(
-        F.count("*").alias("kinds"),
-        F.min("value").alias("min_value"),
-        *(interpolated_quantile(level).alias(name) for name, level in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))),
-        F.max("value").alias("max_value"),
+    ranks = (
+        value_distribution(values, ["column_name"], "value")
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("kinds"),
+            F.min("value").alias("min_value"),
+            *(
+                interpolated_quantile(level).alias(name)
+                for name, level in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
+            ),
+            F.max("value").alias("max_value"),
+        )
     )
     profile = moments.join(ranks, "column_name", "left").selectExpr(
         "column_name",
@@ -142,13 +150,18 @@ def column_correlations(frame: DataFrame, skip: Sequence[str] = ()) -> DataFrame
         "a", "b", "if(row[b] IS NULL, NULL, row[a]) AS x", "if(row[a] IS NULL, NULL, row[b]) AS y"
     )
     correlation = F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS correlation")
-    size, labels = F.abs("correlation"), constant(names, "array<string>")
-    return both.groupBy("a", "b").agg(F.count("x").alias("n"), correlation).select(
-        labels[F.col("a")].alias("column_1"),
-        labels[F.col("b")].alias("column_2"),
-        "n",
-        "correlation",
-        F.when(size > 0.9, "Very Strong").when(size > 0.8, "Strong").alias("strength"),
+    size = F.abs("correlation")
+    labels = constant(names, "array<string>")
+    return (
+        both.groupBy("a", "b")
+        .agg(F.count("x").alias("n"), correlation)
+        .select(
+            labels[F.col("a")].alias("column_1"),
+            labels[F.col("b")].alias("column_2"),
+            "n",
+            "correlation",
+            F.when(size > 0.9, "Very Strong").when(size > 0.8, "Strong").alias("strength"),
+        )
     )
 
 
@@ -180,7 +193,8 @@ def type_suggestions(frame: DataFrame) -> DataFrame:
     """For every column its ``n_values`` and a narrower ``suggested_type`` that all of them fit, if there is one."""
 
     def judged(name: str) -> str:
-        value, kind = present(frame, name), frame.schema[name].dataType
+        value = present(frame, name)
+        kind = frame.schema[name].dataType
         rules = {}
         if isinstance(kind, StringType):
             number = f"translate(trim({value}), ',$', '')"

@@ -238,14 +238,25 @@ def time_bars(
         F.stddev_samp(volume).alias("volume_std"),
         *extra,
     )
-    day_volume = F.sum("volume_sum").over(Window.partitionBy(*keys, F.to_date("bar_start")))
-    neighbours = {
-        f"{name}_{side}_{distance}": shift(source, distance).over(series_window(keys, "bar_start"))
-        for distance in range(1, radius + 1)
-        for side, shift in (("fwd", F.lead), ("bwd", F.lag))
-        for name, source in (("share", "day_share"), ("trades", "n_trades"))
-    }
-    return bars.withColumn("day_share", F.try_divide("volume_sum", day_volume)).withColumns(neighbours)
+    day = Window.partitionBy(*keys, F.to_date("bar_start"))
+    place = F.row_number().over(day.orderBy("bar_start"))
+    from_edge = F.least(place, F.count("*").over(day) + 1 - place)
+    shares = bars.withColumns(
+        {"day_share": F.try_divide("volume_sum", F.sum("volume_sum").over(day)), "_edge": from_edge}
+    )
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {
+            f"{name}_{side}_{distance}": shift(source, distance).over(window)
+            for distance in range(1, radius + 1)
+            for side, shift in (("fwd", F.lead), ("bwd", F.lag))
+            for name, source in (("share", "day_share"), ("trades", "n_trades"))
+        }
+
+    # Days are independent but for their first and last bars, so only those are lined up over a whole series.
+    inner = shares.withColumns(neighbours(day.orderBy("bar_start"))).where(F.col("_edge") > radius)
+    rims = shares.where(F.col("_edge") <= 2 * radius).withColumns(neighbours(series_window(keys, "bar_start")))
+    return inner.unionByName(rims.where(F.col("_edge") <= radius)).drop("_edge")
 
 
 def scale_by_group_maximum(frame: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -13,7 +13,8 @@ from foresift.functions import quoted
 
 MAX_HOT_KEYS = 256
 # A key with fewer rows than this is never worth splitting, whatever its share.
-MIN_HOT_ROWS_SETTING, MIN_HOT_ROWS = "spark.foresift.hotKey.minRows", 20_000
+MIN_HOT_ROWS_SETTING = "spark.foresift.hotKey.minRows"
+MIN_HOT_ROWS = 20_000
 SKETCH_SIZE = 16 * MAX_HOT_KEYS
 # Spark's constraint inference is exponential in the columns of one expression, so only this many make up a salt.
 SALT_COLUMNS = 6

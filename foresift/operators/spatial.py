@@ -32,8 +32,10 @@ def covering_cells(
     spark: SparkSession, west: float, south: float, east: float, north: float, cells_per_degree: int
 ) -> DataFrame:
     """All grid cells that touch a bounding box, with their centres."""
-    x, y = math.floor(west * cells_per_degree), math.floor(south * cells_per_degree)
-    columns, rows = math.floor(east * cells_per_degree) - x + 1, math.floor(north * cells_per_degree) - y + 1
+    x = math.floor(west * cells_per_degree)
+    y = math.floor(south * cells_per_degree)
+    columns = math.floor(east * cells_per_degree) - x + 1
+    rows = math.floor(north * cells_per_degree) - y + 1
     if columns < 1 or rows < 1:
         raise ValueError("A bounding box runs from west to east and from south to north.")
     numbers = F.col("id") % columns + x, floor_div("id", columns) + y

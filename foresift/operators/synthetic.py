@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from foresift.functions.draws import uniform, uniform_below
 
-CONSONANTS, VOWELS = "bdfgklmnprstvz", "aeiou"
+CONSONANTS = "bdfgklmnprstvz"
+VOWELS = "aeiou"
 SHORTEST_WORD = 2
 
 
@@ -56,7 +57,8 @@ def _list(draws: _Draws, values: Sequence, weights: Sequence[float] | None = Non
     weights = [1] * len(values) if weights is None else weights
     _require(len(weights) == len(values) > 0, f"there are {len(weights)} weights for {len(values)} values")
     _require(min(weights) >= 0 < sum(weights), "weights must not be negative or all 0")
-    draw, chosen = draws.uniform() * sum(weights), F.when(F.lit(False), values[0])
+    draw = draws.uniform() * sum(weights)
+    chosen = F.when(F.lit(False), values[0])
     for value, edge in zip(values, accumulate(weights)):
         chosen = chosen.when(draw < edge, value)
     return chosen.otherwise(values[-1])
@@ -85,7 +87,8 @@ def _text(draws: _Draws, length: int = 20) -> Column:
 
 
 def _date(draws: _Draws, start_date: str, end_date: str) -> Column:
-    first, last = date.fromisoformat(start_date), date.fromisoformat(end_date)
+    first = date.fromisoformat(start_date)
+    last = date.fromisoformat(end_date)
     _require(first <= last, "start_date is after end_date")
     return F.date_add(F.lit(first), draws.below((last - first).days + 1).cast("int"))
 
@@ -122,7 +125,8 @@ def _require(condition: bool, complaint: str) -> None:
 def _generated_column(name: str, datatype: str, options: str | None, seed: int) -> Column:
     try:
         _require(datatype in GENERATORS, f"{datatype!r} is not one of the data types {sorted(GENERATORS)}")
-        settings, draws = dict(json.loads(options or "{}")), _Draws(seed, name)
+        settings = dict(json.loads(options or "{}"))
+        draws = _Draws(seed, name)
         null_probability = settings.pop("null_probability", 0)
         _require(0 <= null_probability <= 1, "null_probability lies between 0 and 1")
         value = GENERATORS[datatype](draws, **settings)

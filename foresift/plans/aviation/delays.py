@@ -75,9 +75,8 @@ def flight_delay_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scoring_from: date = SCORING_FROM
 ) -> DataFrame:
     """Learn take-off delays from the schedule and recent delays of earlier flights, and score the later ones."""
-    folder, flights = (
-        job_folder(spark, output_dir), materialize(read_flights(spark, data_dir).dropna(subset=["flight_day"]))
-    )
+    folder = job_folder(spark, output_dir)
+    flights = materialize(read_flights(spark, data_dir).dropna(subset=["flight_day"]))
     recent = [f"{panel}_rate_{days}d" for panel, (_, reaches) in MODEL_PANELS.items() for days in reaches]
     features = materialize(
         with_delay_history(flights, MODEL_PANELS).select(

@@ -28,9 +28,13 @@ def desk_threads(posts: DataFrame, desk: str, brand_spellings: Sequence[str], ma
         involved.selectExpr("post_id AS src", "in_response_to AS dst")
     ).toDF("node", "thread_id")
     bodies = posts.select("post_id", "created_at", replace_terms("body", brand_spellings, mask).alias("body"))
-    return members.join(bodies, F.expr("node = post_id"), "left").groupBy("thread_id").agg(
-        F.count("post_id").alias("n_posts"),
-        ordered_concat("body", ["created_at", "post_id"], PARAGRAPH_BREAK).alias("conversation"),
+    return (
+        members.join(bodies, F.expr("node = post_id"), "left")
+        .groupBy("thread_id")
+        .agg(
+            F.count("post_id").alias("n_posts"),
+            ordered_concat("body", ["created_at", "post_id"], PARAGRAPH_BREAK).alias("conversation"),
+        )
     )
 
 

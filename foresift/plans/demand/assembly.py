@@ -50,7 +50,8 @@ def cold_start_assembly(spark: SparkSession, data_dir: str, output_dir: str | No
 @job
 def what_if_scenarios(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Put demand history and the forecasts with and without promotion into one table for planners."""
-    runs, scenarios = read_table(spark, data_dir, "demand_forecasts"), ("promo_off", "promo_on")
+    runs = read_table(spark, data_dir, "demand_forecasts")
+    scenarios = ("promo_off", "promo_on")
     side_by_side = spread_values(
         runs, SERIES_WEEK, "run_name", nan_to_null("prediction"), dict(zip(scenarios, scenarios))
     )

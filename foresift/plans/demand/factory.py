@@ -90,12 +90,15 @@ def _forecast() -> Column:
 
 def train_category_models(examples: DataFrame, hot: HotKeys) -> DataFrame:
     """Per category, the candidate with the least ``backtest_mae`` on the latest weeks, refitted on all weeks."""
-    training, split = examples.where("NOT is_forecast"), F.date_sub("point", BACKTEST_DAYS)
+    training = examples.where("NOT is_forecast")
+    split = F.date_sub("point", BACKTEST_DAYS)
     stages = F.when(F.col("week_start") <= split, F.lit(["backtest", "final"])).otherwise(F.lit(["final"]))
     target = clip(F.col("units") / F.col("scale"), -MAX_SCALED_TARGET, MAX_SCALED_TARGET)
     staged = training.withColumn("stage", F.explode(stages))
     fitted = materialize(
-        fit_per_group(staged, [*CATEGORY, "stage"], list(FEATURES), target, "scale", 1e-2, candidates=CANDIDATES)
+        fit_per_group(
+            staged, [*CATEGORY, "stage"], list(FEATURES), target, weight="scale", ridge=0.01, candidates=CANDIDATES
+        )
     )
     validation = training.where(F.col("origin") >= split)
     errors = (
@@ -113,7 +116,8 @@ def demand_forecast_factory(spark: SparkSession, data_dir: str, output_dir: str
 
     Each run saves its models, and appends to the run log and to the prediction table under its own ``run_id``.
     """
-    folder, run_id = job_folder(spark, output_dir), uuid.uuid4().hex
+    folder = job_folder(spark, output_dir)
+    run_id = uuid.uuid4().hex
     promo = F.when(F.col("promo_max") > 0, 1).otherwise(0).alias("promo")
     demand = materialize(read_demand(spark, data_dir, finite("units").alias("units"), promo, *CATEGORY))
     examples = materialize(forecast_examples(demand))

@@ -65,7 +65,8 @@ def adaptive_conformal_intervals(
         .withColumns({"fold": fold, "error": F.expr("abs(units - prediction)")})
         .withColumns({name: F.expr(formula) for name, formula in ERROR_FEATURES.items()})
     )
-    features, known = list(ERROR_FEATURES), F.col("error").isNotNull()
+    features = list(ERROR_FEATURES)
+    known = F.col("error").isNotNull()
     others = F.explode(F.array_remove(F.sequence(F.lit(0), F.lit(FOLDS)), F.col("fold")))
     training = forecasts.where(known).withColumn("fold", others)
     models = materialize(
@@ -78,10 +79,14 @@ def adaptive_conformal_intervals(
         "error_scale", F.coalesce(predicted, F.lit(1.0))
     )
     multiple = group_quantiles(scaled.where(known), [], F.expr("error / error_scale"), {"multiple": coverage}).scalar()
-    return scaled.where(~is_early).withColumn("margin", multiple * F.col("error_scale")).selectExpr(
-        *SERIES_WEEK,
-        "prediction",
-        "error_scale",
-        "prediction - margin AS lower_bound",
-        "prediction + margin AS upper_bound",
+    return (
+        scaled.where(~is_early)
+        .withColumn("margin", multiple * F.col("error_scale"))
+        .selectExpr(
+            *SERIES_WEEK,
+            "prediction",
+            "error_scale",
+            "prediction - margin AS lower_bound",
+            "prediction + margin AS upper_bound",
+        )
     )

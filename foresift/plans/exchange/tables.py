@@ -33,7 +33,8 @@ EXAMPLE_SPECIFICATION = (
 
 
 def _engagement() -> dict[str, Column]:
-    value, k = finite("value", 0.0), or_zero(json_integer(json_field("props", "$.k", "variant")))
+    value = finite("value", 0.0)
+    k = or_zero(json_integer(json_field("props", "$.k", "variant")))
     long_session = flag(value > LONG_SESSION)
     log_odds = -3 + 0.01 * value + 0.02 * k + 0.5 * long_session
     return {"long_session": long_session, "p_true": sigmoid(log_odds), "p_false": sigmoid(-log_odds)}

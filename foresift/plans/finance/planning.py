@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from foresift.catalog import job
 from foresift.functions.dates import month_number, month_start, parse_day
-from foresift.functions.numeric import clip, growth_pct, is_finite, or_zero
+from foresift.functions.numeric import clip, floor_div, growth_pct, is_finite, or_zero
 from foresift.operators.reshape import melt
 from foresift.operators.series import fill_periods, growth_metrics, resample
 from foresift.operators.skew import salted_join
@@ -14,7 +14,8 @@ from foresift.sources.workspace import job_folder, materialize
 
 SERIES = ["is_total", "segment"]
 # The plan carries on this part of last year's growth, which is first limited to plus or minus MAX_GROWTH.
-TREND_DAMPING, MAX_GROWTH = 0.5, 0.5
+TREND_DAMPING = 0.5
+MAX_GROWTH = 0.5
 # A month's seasonal index starts from this many imaginary average years, so that one odd year does not become a season.
 NEUTRAL_YEARS = 2
 
@@ -25,12 +26,12 @@ def monthly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = read_table(spark, data_dir, "loan_transactions").withColumn("day", parse_day("txn_date"))
     months = resample(
         dated.dropna(subset=["customer_id", "day"]),
-        ["customer_id"],
-        "day",
-        "month",
-        ["amount"],
-        ["account_id"],
-        ["description"],
+        keys=["customer_id"],
+        day="day",
+        unit="month",
+        numbers=["amount"],
+        categories=["account_id"],
+        texts=["description"],
     )
     return months.withColumnsRenamed({"account_id": "last_account", "description": "description_length"})
 
@@ -67,8 +68,13 @@ def segment_growth_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth_metrics(dated, SERIES, "month_start", "revenue")
 
 
-def _revenue_of_year(years_ahead: int) -> Column:
-    return F.sum(F.when(F.floor(F.col("ahead") / 12) == years_ahead, F.col("revenue")).otherwise(0.0))
+def _year() -> Column:
+    """The twelve-month period that a month belongs to: 0 for the plan, -1 for the year before it, and so on."""
+    return floor_div("ahead", 12)
+
+
+def _revenue_in(year: int) -> Column:
+    return F.when(_year() == year, F.col("revenue"))
 
 
 def plan_next_year(monthly: DataFrame) -> DataFrame:
@@ -78,23 +84,20 @@ def plan_next_year(monthly: DataFrame) -> DataFrame:
     """
     finished = monthly.withColumn("ahead", F.col("month") - monthly.agg(F.max("month")).scalar()).where("ahead < 0")
     calendar = fill_periods(finished, ["segment"], "ahead", until=F.lit(11))
-    segment, same_month = Window.partitionBy("segment"), Window.partitionBy("segment", F.pmod("ahead", F.lit(12)))
-    past = F.when(F.col("ahead") < 0, or_zero("revenue"))
-    months = calendar.withColumns(
-        {"revenue": past, "month": F.max(F.expr("month - ahead")).over(segment) + F.col("ahead")}
-    )
-
-    def level(years_ahead: int) -> Column:
-        return F.avg(F.when(F.floor(F.col("ahead") / 12) == years_ahead, F.col("revenue"))).over(segment)
-
-    ratio = F.try_divide("revenue", F.avg("revenue").over(Window.partitionBy("segment", F.floor(F.col("ahead") / 12))))
-    index = (
-        (or_zero(F.sum("ratio").over(same_month)) + NEUTRAL_YEARS) / (F.count("ratio").over(same_month) + NEUTRAL_YEARS)
+    segment = Window.partitionBy("segment")
+    same_year = Window.partitionBy("segment", _year())
+    same_month = Window.partitionBy("segment", F.pmod("ahead", F.lit(12)))
+    ratios = or_zero(F.sum("ratio").over(same_month)) + NEUTRAL_YEARS
+    indexed = (
+        calendar.withColumn("revenue", F.when(F.col("ahead") < 0, or_zero("revenue")))
+        .withColumn("month", F.max(F.expr("month - ahead")).over(segment) + F.col("ahead"))
+        .withColumn("ratio", clip(F.try_divide("revenue", F.avg("revenue").over(same_year)), 0.0, 12.0))
+        .withColumn("index", ratios / (F.count("ratio").over(same_month) + NEUTRAL_YEARS))
     )
-    growth = clip(or_zero(F.try_divide(level(-1), level(-2)) - 1), -MAX_GROWTH, MAX_GROWTH)
-    indexed = months.withColumn("ratio", clip(ratio, 0.0, 12.0)).withColumn("index", index)
-    season = F.col("index") / F.avg(F.when(F.col("ahead") >= 0, F.col("index"))).over(segment)
-    revenue = F.coalesce("revenue", level(-1) * (1 + TREND_DAMPING * growth) * season)
+    level, earlier_level = (F.avg(_revenue_in(year)).over(segment) for year in (-1, -2))
+    growth = clip(or_zero(F.try_divide(level, earlier_level) - 1), -MAX_GROWTH, MAX_GROWTH)
+    season = F.col("index") / F.avg(F.when(_year() == 0, F.col("index"))).over(segment)
+    revenue = F.coalesce("revenue", level * (1 + TREND_DAMPING * growth) * season)
     return indexed.select("segment", "month", "ahead", revenue.alias("revenue"))
 
 
@@ -110,7 +113,7 @@ def segment_plan_forecast(spark: SparkSession, data_dir: str, output_dir: str |
         save_table(flagged, f"{job_folder(spark, output_dir)}/monthly_plan")
         .where("NOT is_total")
         .groupBy("segment")
-        .agg(*(_revenue_of_year(ahead).alias(name) for name, ahead in years.items()))
+        .agg(*(or_zero(F.sum(_revenue_in(year))).alias(name) for name, year in years.items()))
     )
     return totals.select(
         "*",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foresift.catalog import job
+from foresift.functions import constant
 from foresift.functions.dates import utc_instant
 from foresift.functions.numeric import is_finite, or_zero
 from foresift.models.grouped import fit_per_group, group_prediction
@@ -52,12 +53,14 @@ def minute_examples(trades: DataFrame) -> DataFrame:
     )
     traded = F.col("total").isNotNull().cast("int")
     grid = calendar.withColumn("history", trailing_sum(traded, HISTORY_DAYS, series_window(["symbol"], "day")))
-    zeros = f"map_from_arrays(sequence(0, {MINUTES_PER_DAY - 1}), array_repeat(0D, {MINUTES_PER_DAY}))"
-    share = "(minute, zero, volume) -> coalesce(volume / total, zero)"
-    shares = f"explode(map_zip_with({zeros}, coalesce(volumes, map()), {share}))"
+    every_minute = constant(dict.fromkeys(range(MINUTES_PER_DAY), 0.0), "map<string,double>").cast("map<int,double>")
+    traded_minutes = F.coalesce("volumes", F.create_map())
+    shares = F.map_zip_with(
+        every_minute, traded_minutes, lambda _, zero, volume: F.coalesce(volume / F.col("total"), zero)
+    )
     same_minute = series_window(["symbol", "minute_of_day"], "day")
     return (
-        grid.selectExpr("symbol", "day", "history", f"{shares} AS (minute_of_day, share)")
+        grid.select("symbol", "day", "history", F.explode(shares).alias("minute_of_day", "share"))
         .select(
             "*",
             (F.col("day") == target_day).alias("is_target"),
@@ -71,9 +74,8 @@ def minute_examples(trades: DataFrame) -> DataFrame:
 @job
 def volume_profile_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train one model per minute of the day, and assemble each symbol's volume curve for the table's last day."""
-    folder, examples = (
-        job_folder(spark, output_dir), materialize(minute_examples(read_trades(spark, data_dir).where("volume > 0")))
-    )
+    folder = job_folder(spark, output_dir)
+    examples = materialize(minute_examples(read_trades(spark, data_dir).where("volume > 0")))
     fitted = fit_per_group(examples.where("NOT is_target"), ["minute_of_day"], FEATURES, "share", non_negative=FEATURES)
     models = save_table(fitted, f"{folder}/minute_models")
     raw = F.greatest(F.coalesce(group_prediction(FEATURES), "mean_share"), F.lit(0.0))

@@ -60,7 +60,8 @@ def feature_rank_ensemble(spark: SparkSession, data_dir: str, models: int = 5, i
 @job
 def feature_impact_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much each feature's impact varies over a project's models, counting 0 in those that lack it."""
-    model, feature = Window.partitionBy("asset_id"), [*PROJECT, "feature"]
+    model = Window.partitionBy("asset_id")
+    feature = [*PROJECT, "feature"]
     gain = F.greatest("impact", F.lit(0.0))
     scaled = materialize(
         model_impacts(read_models(spark, data_dir))

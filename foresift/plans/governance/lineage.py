@@ -12,7 +12,8 @@ from foresift.sources.workspace import job_folder
 @job
 def asset_lineage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Trace every asset to all its ancestors, through cycles and deleted assets, and write the node and edge lists."""
-    folder, assets = job_folder(spark, output_dir), read_table(spark, data_dir, "ml_assets")
+    folder = job_folder(spark, output_dir)
+    assets = read_table(spark, data_dir, "ml_assets")
     has_parents = "exists(parents, parent -> parent IS NOT NULL) AS has_parents"
     nodes = save_table(assets.selectExpr("asset_id", "asset_type", "asset_name", has_parents), f"{folder}/nodes")
     edges = save_table(

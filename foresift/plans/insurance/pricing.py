@@ -62,7 +62,8 @@ def _earning_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def insurance_rating_prep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the policies for rating, and write the training tables for claim frequency and claim severity."""
-    folder, rated = job_folder(spark, output_dir), rating_table(read_table(spark, data_dir, "policies"))
+    folder = job_folder(spark, output_dir)
+    rated = rating_table(read_table(spark, data_dir, "policies"))
     derived = ["policy_id", "exposure", "loss", "uw_year", "vehicle_age", "driver_age", "ncb_offset", "severity"]
     given = [*SEGMENTS, "sum_insured", "engine_capacity", "customer_tenure", "claim_count"]
     frequency = save_table(
@@ -77,15 +78,21 @@ def insurance_loss_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pricing_from: date = PRICING_FROM
 ) -> DataFrame:
     """Learn claims per year (Poisson) and loss per claim (gamma) from earlier policies, and price the later ones."""
-    folder, is_later = job_folder(spark, output_dir), F.col("effective_date") >= pricing_from
-    policies = rating_table(read_table(spark, data_dir, "policies")).where("exposure > 0").withColumns(
-        {
-            "claims": F.greatest("claim_count", F.lit(0)),
-            "log_sum_insured": F.log("sum_insured"),
-            "age_band": F.floor(F.col("driver_age") / 5),
-        }
+    folder = job_folder(spark, output_dir)
+    is_later = F.col("effective_date") >= pricing_from
+    policies = (
+        rating_table(read_table(spark, data_dir, "policies"))
+        .where("exposure > 0")
+        .withColumns(
+            {
+                "claims": F.greatest("claim_count", F.lit(0)),
+                "log_sum_insured": F.log("sum_insured"),
+                "age_band": F.floor(F.col("driver_age") / 5),
+            }
+        )
     )
-    training, inputs = policies.where(~is_later), (RATING_NUMBERS, [*SEGMENTS, "age_band"])
+    training = policies.where(~is_later)
+    inputs = (RATING_NUMBERS, [*SEGMENTS, "age_band"])
     frequency = fit_linear_model(
         training, F.expr("claims / exposure"), *inputs, "poisson", F.col("exposure"), shrinkage=150
     )
@@ -108,8 +115,10 @@ def insurance_pricing_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pricing_from: date = PRICING_FROM
 ) -> DataFrame:
     """Reprice later policies from each make's earlier losses, and compare old and new loss ratios by segment."""
-    policies, is_later = _earning_policies(spark, data_dir), F.col("effective_date") >= pricing_from
-    earlier, rate = policies.where(~is_later), F.expr("try_divide(sum(loss), sum(exposure)) AS rate")
+    policies = _earning_policies(spark, data_dir)
+    is_later = F.col("effective_date") >= pricing_from
+    earlier = policies.where(~is_later)
+    rate = F.expr("try_divide(sum(loss), sum(exposure)) AS rate")
     rated = salted_join(
         policies.where(is_later), earlier.groupBy("vehicle_make").agg(rate), ["vehicle_make"], "left", null_safe=True
     )
@@ -120,11 +129,15 @@ def insurance_pricing_report(
     write_csv(priced, f"{job_folder(spark, output_dir)}/priced_policies")
     amounts = ["loss", "earned_premium", "new_premium"]
     segments = priced.unpivot(amounts, list(SEGMENTS), "dimension", "segment").dropna(subset=["segment"])
-    return segments.groupBy("dimension", "segment").agg(*(F.sum(name).alias(name) for name in amounts)).selectExpr(
-        "*",
-        "try_divide(loss, earned_premium) AS loss_ratio_current",
-        "try_divide(loss, new_premium) AS loss_ratio_new",
-        "try_divide(new_premium, earned_premium) - 1 AS premium_change",
+    return (
+        segments.groupBy("dimension", "segment")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .selectExpr(
+            "*",
+            "try_divide(loss, earned_premium) AS loss_ratio_current",
+            "try_divide(loss, new_premium) AS loss_ratio_new",
+            "try_divide(new_premium, earned_premium) - 1 AS premium_change",
+        )
     )
 
 

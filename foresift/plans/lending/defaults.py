@@ -86,7 +86,8 @@ def loan_default_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scoring_from: date = SCORING_FROM
 ) -> DataFrame:
     """Learn defaults from earlier loans, then score the later ones and name the main reason for each score."""
-    folder, table = job_folder(spark, output_dir), _read_modelling_table(spark, data_dir, scoring_from)
+    folder = job_folder(spark, output_dir)
+    table = _read_modelling_table(spark, data_dir, scoring_from)
     is_later = F.col("cutoff") >= scoring_from
     trained = fit_linear_model(
         table.rows.where(~is_later), defaulted(), table.numeric, table.categorical, shrinkage=300

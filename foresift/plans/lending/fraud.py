@@ -21,7 +21,9 @@ from foresift.sources.workspace import is_complete, job_folder, materialize
 
 logger = logging.getLogger(__name__)
 
-CUSTOMER, COSIGNER, LOANER = ["customer_id"], ["cosigner_id"], ["loaner_id"]
+CUSTOMER = ["customer_id"]
+COSIGNER = ["cosigner_id"]
+LOANER = ["loaner_id"]
 UNKNOWN_SCORE = -9999
 FLAG_ABOVE = 0.45
 MODEL_NAME = "fraud_graph"
@@ -130,9 +132,8 @@ def _train(features: DataFrame) -> LinearModel:
 @job
 def fraud_graph_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe each loan by its customer's place in the lending graph, and write training and holdout files."""
-    folder, features = (
-        job_folder(spark, output_dir), materialize(_read_graph_features(spark, data_dir).select(*GRAPH_COLUMNS))
-    )
+    folder = job_folder(spark, output_dir)
+    features = materialize(_read_graph_features(spark, data_dir).select(*GRAPH_COLUMNS))
     for split in ("train", "holdout"):
         write_csv(features.where(F.col("split_name") == split), f"{folder}/fraud_{split}")
     return features
@@ -177,7 +178,8 @@ def fraud_feature_impact(spark: SparkSession, data_dir: str, repeats: int = 5) -
     An input whose least impact on the Brier score is not above 0 may owe its place to chance.
     """
     features = _model_inputs(spark, data_dir)
-    holdout, loss = features.where("split_name = 'holdout'"), F.expr("pow(score - fraud, 2)")
+    holdout = features.where("split_name = 'holdout'")
+    loss = F.expr("pow(score - fraud, 2)")
     impacts = permutation_impacts(holdout, ["loan_id"], _train(features), loss, repeats).groupBy("feature")
     return impacts.agg(
         *(F.expr(f"{statistic}(impact) AS impact_{statistic}") for statistic in ("min", "median", "max"))

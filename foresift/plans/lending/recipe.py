@@ -91,7 +91,8 @@ def derive_loan_features(loans: DataFrame, profiles: DataFrame, transactions: Da
     require_columns(
         transactions, [*CUSTOMER, "account_id", "txn_date", "amount", "description"], "The transaction table"
     )
-    history, attributes = transaction_history(loans, transactions, LOOKBACKS), transaction_attributes()
+    history = transaction_history(loans, transactions, LOOKBACKS)
+    attributes = transaction_attributes()
     timing = [*MOMENTS, "median"]
     summaries = window_statistics(history, {"amount": [*MOMENTS, "missing", "latest"], AGE: timing, GAP: timing})
     categories = history.widen(window_value_counts(history, attributes), dict.fromkeys(attributes, CATEGORY_STATISTICS))

@@ -35,7 +35,8 @@ CONTRIBUTIONS = tuple(f"{channel}_contribution" for channel in CHANNELS)
 
 def attribute_revenue(weeks: DataFrame) -> DataFrame:
     """For the markets with enough history, each week's cleaned spends, ``baseline`` and channel contributions."""
-    market, window = Window.partitionBy(*MARKET), series_window(MARKET, "week_start")
+    market = Window.partitionBy(*MARKET)
+    window = series_window(MARKET, "week_start")
     competitors = finite("competitor_sales")
     cleaned = by_series(weeks, MARKET).select(
         *MARKET_WEEK,

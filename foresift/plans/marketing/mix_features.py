@@ -55,10 +55,12 @@ def marketing_mix_features(
     decay: float = 0.8,
 ) -> DataFrame:
     """Build the marketing-mix training table: earlier revenue, its trailing means, and each channel's adstock."""
-    carry_over, weeks = CarryOver(length, peak, decay), materialize(read_weeks(spark, data_dir, "revenue", *SPENDS))
+    carry_over = CarryOver(length, peak, decay)
+    weeks = materialize(read_weeks(spark, data_dir, "revenue", *SPENDS))
     log_report("Missing values", missing_values(weeks).where("n_missing > 0"))
     log_report("Irregular dates", date_problems(weeks, MARKET, "week_start").groupBy("problem").count())
-    window, revenue = series_window(MARKET, "week_start"), finite("revenue")
+    window = series_window(MARKET, "week_start")
+    revenue = finite("revenue")
     recent = weeks.withColumns({spend: recent_values(spend, length, window) for spend in SPENDS})
     features = recent.select(
         *MARKET_WEEK,

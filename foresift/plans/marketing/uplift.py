@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from foresift.catalog import job
-from foresift.functions.numeric import finite, flag, sigmoid, weighted_mean
+from foresift.functions.numeric import finite, flag, or_zero, sigmoid, weighted_mean
 from foresift.models.inference import fit_logistic
 from foresift.models.linear import fit_linear_model
 from foresift.operators.ordered import distribution_bin, running_totals
@@ -43,7 +43,7 @@ def with_interactions(frame: DataFrame, features: Sequence[str], treatment: str
     They let a single model learn a different response with and without the treatment.
     """
 
-    def interaction(name: str):
+    def interaction(name: str) -> Column:
         if isinstance(frame.schema[name].dataType, NumericType):
             return finite(name) * F.col(treatment)
         return F.when(F.col(treatment) == 1, F.col(name))
@@ -72,7 +72,8 @@ def uplift_model(spark: SparkSession, data_dir: str, scoring_from: date = SCORIN
         "vehicle_age": F.year("effective_date") - F.col("model_year").cast("double"),
         "days_old": F.datediff("effective_date", "driver_dob"),
     }
-    prospects, numbers = read_campaign(spark, data_dir, answered=False).withColumns(ages), [*NUMBERS, *ages]
+    prospects = read_campaign(spark, data_dir, answered=False).withColumns(ages)
+    numbers = [*NUMBERS, *ages]
     is_later = F.col("effective_date") >= scoring_from
     model = fit_linear_model(
         with_interactions(prospects.where(~is_later), [*numbers, *CATEGORIES]),
@@ -80,7 +81,8 @@ def uplift_model(spark: SparkSession, data_dir: str, scoring_from: date = SCORIN
         [TREATMENT, *numbers, *(f"{name}_trt" for name in numbers)],
         [*CATEGORIES, *(f"{name}_trt" for name in CATEGORIES)],
     )
-    scored, response = prospects.where(is_later).withColumn("offered", F.col(TREATMENT)), model.prediction()
+    scored = prospects.where(is_later).withColumn("offered", F.col(TREATMENT))
+    response = model.prediction()
     for offer in (0, 1):
         imagined = with_interactions(scored.withColumn(TREATMENT, F.lit(offer)), [*numbers, *CATEGORIES])
         scored = imagined.withColumn(f"p{offer}", response)
@@ -89,17 +91,15 @@ def uplift_model(spark: SparkSession, data_dir: str, scoring_from: date = SCORIN
 
 def cell_uplifts(campaign: DataFrame, cell: Sequence[str] = CELL) -> DataFrame:
     """Per cell with both arms: their sizes ``n0`` and ``n1``, response rates ``p0`` and ``p1``, and ``uplift``."""
-    arms = (
-        aggregate
-        for arm in (0, 1)
-        for aggregate in (
-            f"count_if({TREATMENT} = {arm}) AS n{arm}",
-            f"avg(if({TREATMENT} = {arm}, binary_response, NULL)) AS p{arm}",
-        )
-    )
+    treated = F.col(TREATMENT) == 1
     return (
         campaign.groupBy(*cell)
-        .agg(*map(F.expr, arms))
+        .agg(
+            F.count_if(~treated).alias("n0"),
+            F.count_if(treated).alias("n1"),
+            F.avg(F.when(~treated, F.col("binary_response"))).alias("p0"),
+            F.avg(F.when(treated, F.col("binary_response"))).alias("p1"),
+        )
         .where("n0 > 0 AND n1 > 0")
         .withColumn("uplift", F.expr("round(p1 - p0, 9)"))
     )
@@ -108,23 +108,22 @@ def cell_uplifts(campaign: DataFrame, cell: Sequence[str] = CELL) -> DataFrame:
 @job
 def uplift_decile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare treated and control prospects by decile of uplift, with the deciles formed within each arm."""
-    arms = {name: {"n": f"n{arm}", "p": f"p{arm}"} for name, arm in (("treated", 1), ("control", 0))}
-    levels = melt(cell_uplifts(read_campaign(spark, data_dir)), ["uplift"], "arm", arms).groupBy("arm", "uplift")
-    ranked = running_totals(
-        levels.agg(F.sum("n").alias("n"), F.expr("sum(n * p) AS responses")), ["arm"], ["uplift"], ["n"]
+    arms = {"treated": {"n": "n1", "p": "p1"}, "control": {"n": "n0", "p": "p0"}}
+    levels = (
+        melt(cell_uplifts(read_campaign(spark, data_dir)), ["uplift"], "arm", arms)
+        .groupBy("arm", "uplift")
+        .agg(F.sum("n").alias("n"), weighted_mean("p", "n").alias("p"))
     )
-
-    def described(arm: str) -> list[str]:
-        n, responses, uplift = (f"sum(if(arm = '{arm}', {term}, 0))" for term in ("n", "responses", "n * uplift"))
-        return [
-            f"{n} AS n_{arm}",
-            f"try_divide({responses}, {n}) AS pred_{arm}",
-            f"try_divide({uplift}, {n}) AS uplift_{arm}",
+    summaries = []
+    for arm in arms:
+        members = F.when(F.col("arm") == arm, F.col("n")).otherwise(0)
+        summaries += [
+            F.sum(members).alias(f"n_{arm}"),
+            weighted_mean("p", members).alias(f"pred_{arm}"),
+            weighted_mean("uplift", members).alias(f"uplift_{arm}"),
         ]
-
-    deciles = ranked.groupBy(distribution_bin(10).alias("decile")).agg(
-        *(F.expr(sql) for arm in arms for sql in described(arm))
-    )
+    ranked = running_totals(levels, ["arm"], ["uplift"], ["n"])
+    deciles = ranked.groupBy(distribution_bin(10).alias("decile")).agg(*summaries)
     return deciles.where("n_treated > 0").withColumn("prob_diff", F.expr("pred_treated - pred_control"))
 
 
@@ -132,20 +131,21 @@ def uplift_decile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_policy_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value four ways of choosing whom to contact, from each prospect's uplift, cost and worth."""
     campaign = read_campaign(spark, data_dir)
-    offers = campaign.where("offer_value > 0 AND offer_cost IS NOT NULL").groupBy(
-        *CELL, TREATMENT, "offer_cost", "offer_value"
-    )
-    valued = salted_join(offers.agg(F.count("*").alias("n")), cell_uplifts(campaign), CELL, null_safe=True)
-    outcomes = (
-        f"""struct(
-            '{strategy}' AS strategy,
-            coalesce(sum(if({contacted}, n, 0)), 0) AS n_contacted,
-            coalesce(sum(if({contacted}, n * offer_cost, 0)), 0) AS cost,
-            coalesce(sum(n * if({contacted}, offer_value * p1 - offer_cost, offer_value * p0)), 0)
-                AS expected_profit)"""
-        for strategy, contacted in STRATEGIES.items()
-    )
-    return valued.selectExpr(f"array({', '.join(outcomes)}) AS outcomes").select(F.inline("outcomes"))
+    offers = campaign.where("offer_value > 0 AND offer_cost IS NOT NULL")
+    valued = salted_join(offers, cell_uplifts(campaign), CELL, null_safe=True)
+
+    def outcome(strategy: str) -> Column:
+        contacted = F.expr(STRATEGIES[strategy])
+        cost = F.when(contacted, F.col("offer_cost")).otherwise(0)
+        revenue = F.col("offer_value") * F.when(contacted, F.col("p1")).otherwise(F.col("p0"))
+        return F.struct(
+            F.lit(strategy).alias("strategy"),
+            F.count_if(contacted).alias("n_contacted"),
+            or_zero(F.sum(cost)).alias("cost"),
+            or_zero(F.sum(revenue - cost)).alias("expected_profit"),
+        )
+
+    return valued.agg(F.array(*map(outcome, STRATEGIES)).alias("outcomes")).select(F.inline("outcomes"))
 
 
 def propensity_weighted(campaign: DataFrame) -> DataFrame:
@@ -162,7 +162,8 @@ def propensity_weighted(campaign: DataFrame) -> DataFrame:
     )
     weight = F.lit(None).cast("double")
     if propensity := fit_logistic(prospects, TREATMENT, ["tenure", "dealer"]):
-        share, log_odds = prospects.agg(F.avg(TREATMENT)).scalar(), propensity.log_odds()
+        share = prospects.agg(F.avg(TREATMENT)).scalar()
+        log_odds = propensity.log_odds()
         weight = F.when(F.col(TREATMENT) == 1, share / sigmoid(log_odds)).otherwise((1 - share) / sigmoid(-log_odds))
     return prospects.withColumn("weight", weight)
 

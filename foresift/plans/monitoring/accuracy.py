@@ -25,13 +25,17 @@ def _thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def model_leaderboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each deployment's models by Brier score, beside their AUC, average precision and rates at the top."""
-    metrics = _thresholds(spark, data_dir).groupBy(*MODEL).agg(
-        F.expr("sum(positives + negatives) AS n"),
-        classification.area_under_roc().alias("auc"),
-        classification.average_precision().alias("average_precision"),
-        classification.brier_score().alias("brier"),
-        classification.brier_skill().alias("brier_skill"),
-        *(classification.rate_at_top(share).alias(name) for name, share in TOP_SHARES.items()),
+    metrics = (
+        _thresholds(spark, data_dir)
+        .groupBy(*MODEL)
+        .agg(
+            F.expr("sum(positives + negatives) AS n"),
+            classification.area_under_roc().alias("auc"),
+            classification.average_precision().alias("average_precision"),
+            classification.brier_score().alias("brier"),
+            classification.brier_skill().alias("brier_skill"),
+            *(classification.rate_at_top(share).alias(name) for name, share in TOP_SHARES.items()),
+        )
     )
     return metrics.withColumn(
         "model_rank", F.row_number().over(Window.partitionBy(*DEPLOYMENT).orderBy("brier", "model_name"))
@@ -103,10 +107,14 @@ def lift_table(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def calibration_chi_square(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """Test each model's calibration by comparing observed with expected positives in score quantiles."""
-    binned = _thresholds(spark, data_dir).groupBy(*MODEL, classification.score_bin(bins)).agg(
-        F.expr("sum(positives + negatives) AS n"),
-        F.expr("sum(positives) AS observed"),
-        F.expr("sum((positives + negatives) * threshold) AS expected"),
+    binned = (
+        _thresholds(spark, data_dir)
+        .groupBy(*MODEL, classification.score_bin(bins))
+        .agg(
+            F.expr("sum(positives + negatives) AS n"),
+            F.expr("sum(positives) AS observed"),
+            F.expr("sum((positives + negatives) * threshold) AS expected"),
+        )
     )
     return binned.groupBy(*MODEL).agg(
         F.sum("n").alias("n"),

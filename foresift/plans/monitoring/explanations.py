@@ -42,8 +42,14 @@ def score_band_reasons(spark: SparkSession, data_dir: str, lowest: float = 0.5,
 def explanation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each model's explanations by feature: how often it is named, how strongly, and in which direction."""
     entries = read_requests(spark, data_dir, "model_name", "explanations").select(*MODEL, F.inline("explanations"))
-    features = entries.where(F.col("feature").isNotNull() & is_finite("strength")).groupBy(*MODEL, "feature").agg(
-        F.count("*").alias("n"), F.avg("strength").alias("mean_strength"), F.avg(F.abs("strength")).alias("mean_size")
+    features = (
+        entries.where(F.col("feature").isNotNull() & is_finite("strength"))
+        .groupBy(*MODEL, "feature")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("strength").alias("mean_strength"),
+            F.avg(F.abs("strength")).alias("mean_size"),
+        )
     )
     weight = F.col("n") * F.col("mean_size")
     return features.withColumn("share", F.try_divide(weight, F.sum(weight).over(Window.partitionBy(*MODEL))))

@@ -23,25 +23,34 @@ SLOW_MILLISECONDS = 1000
 SERVICE_FAILURE = """slow_rate > 0.9 OR server_error_rate > 0.1 OR user_error_rate > 0.1 OR response_median > 9000
     OR cache_hit_ratio < 0.5"""
 # Accuracy has dropped significantly if it falls below this share of today's within this many logged days.
-DROP_SHARE, DROP_DAYS = 0.6, 6
+DROP_SHARE = 0.6
+DROP_DAYS = 6
 WARNING_FROM = date(2024, 4, 1)
 BASELINE_DAYS = 7
 FEATURE_IMPORTANCE = {"amount": 1.0, "score": 1.0, "channel": 0.2}
 
 
 def _daily_scores(requests: DataFrame) -> DataFrame:
-    counts = requests.dropna(subset=["score"]).groupBy(*DEPLOYMENT_DAY, F.col("score").alias("value")).agg(
-        F.count("*").alias("n"),
-        F.expr("count_if(actual = 1) AS positives"),
-        F.expr("count_if(actual = 0) AS negatives"),
+    counts = (
+        requests.dropna(subset=["score"])
+        .groupBy(*DEPLOYMENT_DAY, F.col("score").alias("value"))
+        .agg(
+            F.count("*").alias("n"),
+            F.expr("count_if(actual = 1) AS positives"),
+            F.expr("count_if(actual = 0) AS negatives"),
+        )
     )
     rising = running_totals(counts, DEPLOYMENT_DAY, ["value"], ["n", "negatives"])
     called = "sum(if(value >= 0.5, positives + negatives, 0))"
-    return rising.withColumn("tn", F.expr("negatives_running - negatives")).groupBy(*DEPLOYMENT_DAY).agg(
-        interpolated_quantile(0.1).alias("score_p10"),
-        interpolated_quantile(0.9).alias("score_p90"),
-        area_under_roc().alias("auc"),
-        F.expr(f"try_divide(2 * sum(if(value >= 0.5, positives, 0)), sum(positives) + {called}) AS f1"),
+    return (
+        rising.withColumn("tn", F.expr("negatives_running - negatives"))
+        .groupBy(*DEPLOYMENT_DAY)
+        .agg(
+            interpolated_quantile(0.1).alias("score_p10"),
+            interpolated_quantile(0.9).alias("score_p90"),
+            area_under_roc().alias("auc"),
+            F.expr(f"try_divide(2 * sum(if(value >= 0.5, positives, 0)), sum(positives) + {called}) AS f1"),
+        )
     )
 
 
@@ -93,7 +102,8 @@ def deployment_risk_forecast(
 
     A day is learned from only if all the days that its label looks at lie before ``warning_from``.
     """
-    folder, days = job_folder(spark, output_dir), series_window(DEPLOYMENT, "log_day")
+    folder = job_folder(spark, output_dir)
+    days = series_window(DEPLOYMENT, "log_day")
     health = deployment_health_daily(spark, data_dir, folder)
     today = [name for name in health.columns if name not in (*DEPLOYMENT_DAY, "significant_drop")]
     recent = {f"{name}_recent": F.avg(name).over(days.rowsBetween(-DROP_DAYS, 0)) for name in today}

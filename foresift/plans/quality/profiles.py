@@ -2,16 +2,14 @@
 
 from collections.abc import Callable, Sequence
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.catalog import job
-from foresift.functions import constant
 from foresift.operators import profiling
 from foresift.operators.checks import profile_findings, row_checks, schema_findings, special_character_counts
-from foresift.operators.importance import joint_entropies
+from foresift.operators.importance import redundant_pairs
 from foresift.operators.variants import variant_groups
 from foresift.sources.locations import Location, parquet_tables
 from foresift.sources.tables import log_report, read_table, spread
@@ -121,28 +119,4 @@ def redundant_feature_pairs(
     spark: SparkSession, data_dir: str, features: Sequence[str] = PROFILE_CATEGORIES, target: str = "fraud_case"
 ) -> DataFrame:
     """List how much each pair of profile features says about each other, the one that says more about fraud first."""
-    features = sorted(features)
-    entropies = joint_entropies(read_table(spark, data_dir, "loan_profiles"), [*features, target])
-    lookup = entropies.selectExpr("map_from_entries(collect_list(struct(array(first, second), entropy))) AS entropy")
-    pairs = constant(
-        [{"a": a, "b": b, "target": target} for a, b in combinations(features, 2)],
-        "array<struct<a: string, b: string, target: string>>",
-    )
-
-    def shared(x: str, y: str) -> str:
-        return f"greatest(entropy[array({x}, {x})] + entropy[array({y}, {y})] - entropy[array({x}, {y})], 0D)"
-
-    measured = lookup.select("entropy", F.inline(pairs)).selectExpr(
-        "a",
-        "b",
-        f"{shared('a', 'target')} AS of_a",
-        f"{shared('b', 'target')} AS of_b",
-        f"{shared('a', 'b')} AS mutual_information",
-    )
-    return measured.withColumn("swap", F.expr("of_b - of_a > 1e-12")).selectExpr(
-        "if(swap, b, a) AS feature_1",
-        "if(swap, a, b) AS feature_2",
-        "if(swap, of_b, of_a) AS relevance_1",
-        "if(swap, of_a, of_b) AS relevance_2",
-        "mutual_information",
-    )
+    return redundant_pairs(read_table(spark, data_dir, "loan_profiles"), features, target)

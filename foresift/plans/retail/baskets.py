@@ -1,5 +1,6 @@
 """Shopping baskets: multilabel targets, and features from a customer's earlier orders and their lines."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +28,16 @@ def basket_labels(spark: SparkSession, data_dir: str, output_dir: str | None = N
         F.sort_array(F.collect_list(F.struct("l_partkey", "count"))).alias("counts"), F.sum("count").alias("entries")
     )
     listed = "flatten(transform(counts, product -> array_repeat(product.l_partkey, int(product.count))))"
-    labelled = read_table(spark, data_dir, "orders").join(baskets, "o_orderkey", "left").selectExpr(
-        "o_orderkey",
-        "o_custkey",
-        "to_date(o_orderdate) AS order_day",
-        f"coalesce(to_json({listed}), '[]') AS products",
-        "coalesce(entries, 0) AS n_products",
+    labelled = (
+        read_table(spark, data_dir, "orders")
+        .join(baskets, "o_orderkey", "left")
+        .selectExpr(
+            "o_orderkey",
+            "o_custkey",
+            "to_date(o_orderdate) AS order_day",
+            f"coalesce(to_json({listed}), '[]') AS products",
+            "coalesce(entries, 0) AS n_products",
+        )
     )
     return save_table(labelled, f"{job_folder(spark, output_dir)}/basket_labels")
 
@@ -41,15 +46,23 @@ def order_history_features(orders: DataFrame, lines: DataFrame, lookback: Lookba
     """Per order, the customer's orders in the ``lookback``, and their lines' products, prices and shipping times."""
     orders = orders.select("o_orderkey", "o_custkey", "o_orderdate")
     [regulars] = find_hot_keys(orders, ["o_custkey"])
-    settings = ["o_custkey"], "o_orderdate", "o_orderdate", [lookback], timedelta(minutes=1), regulars
-    order_history = History(orders, orders, *settings).narrowed()
+    order_history = History(
+        points=orders,
+        events=orders,
+        keys=["o_custkey"],
+        cutoff="o_orderdate",
+        event_time="o_orderdate",
+        lookbacks=[lookback],
+        step=timedelta(minutes=1),
+        busy_keys=regulars,
+    ).narrowed()
     priced = lines.select(
         F.col("l_orderkey").alias("o_orderkey"), "l_partkey", finite("l_extendedprice").alias("price"), "l_shipdate"
     )
     seen = salted_join(priced, order_history.events, ["o_orderkey"]).withColumn(
         "ship_days", F.datediff("l_shipdate", "o_orderdate")
     )
-    line_history = History(orders, materialize(seen), *settings)
+    line_history = replace(order_history, events=materialize(seen))
 
     point, label = order_history.point_columns, lookback.label
     measures = {"price": ["avg", "skewness", "kurtosis"], "ship_days": ["avg"]}

@@ -32,18 +32,29 @@ def _choose_strength(habits: DataFrame, candidates: DataFrame, strengths: Sequen
     The squared error over all candidates expands into sums over the products that a customer did buy, so no row is made
     for the others.
     """
-    hidden = habits.where("baskets > 1").selectExpr("*", "int(last_bought = last_basket) AS y", "bought - y AS c")
-    terms = {"cc": "c * c", "cp": "c * share", "cy": "c * y", "py": "share * y", "yy": "y"}
-    sums = hidden.groupBy("customer_id", (F.col("baskets") - 1).alias("n")).agg(
-        *(F.expr(f"coalesce(sum({term}), 0) AS {name}") for name, term in terms.items())
-    )
-    sums = sums.withColumn("pp", candidates.selectExpr("sum(share * share)").scalar())
-    errors = (
-        F.expr(
-            f"sum((cc + 2 * {s}D * cp + {s}D * {s}D * pp) / pow(n + {s}D, 2) - 2 * (cy + {s}D * py) / (n + {s}D) + yy)"
-        )
-        for s in strengths
+    in_last = (F.col("last_bought") == F.col("last_basket")).cast("int")
+    earlier, share = F.col("bought") - in_last, F.col("share")
+    terms = {
+        "own_squared": earlier * earlier,
+        "own_by_crowd": earlier * share,
+        "own_hits": earlier * in_last,
+        "crowd_hits": share * in_last,
+        "last_size": in_last,
+    }
+    sums = (
+        habits.where("baskets > 1")
+        .groupBy("customer_id", "baskets")
+        .agg(*(or_zero(F.sum(term)).alias(name) for name, term in terms.items()))
+        .withColumn("crowd_squared", candidates.agg(F.sum(share * share)).scalar())
     )
+
+    def squared_error(strength: float) -> Column:
+        scale = F.col("baskets") - 1 + strength
+        squares = F.col("own_squared") + 2 * strength * F.col("own_by_crowd") + strength**2 * F.col("crowd_squared")
+        hits = F.col("own_hits") + strength * F.col("crowd_hits")
+        return F.sum(squares / scale**2 - 2 * hits / scale + F.col("last_size"))
+
+    errors = map(squared_error, strengths)
     fold = group_fold(["customer_id"], FOLDS, holdout=0.0, seed=0)
     by_fold = np.array(sorted(sums.groupBy(fold).agg(F.count("*"), *errors).collect())).reshape(-1, len(strengths) + 2)
     overall = by_fold[:, 2:].sum(axis=0)
@@ -68,6 +79,7 @@ def recommend(purchases: DataFrame, products: int = 500, top: int = 3) -> DataFr
     candidates = materialize(
         commonest.select("product", (F.col("count") / customers.agg(F.sum("baskets")).scalar()).alias("share"))
     )
+    # There are at most as many candidates as were asked for.
     bought = items.join(F.broadcast(candidates), "product").groupBy("customer_id", "product", "share")
     bought = bought.agg(F.count("*").alias("bought"), F.max("day").alias("last_bought"))
     habits = materialize(customers.join(bought, "customer_id", "left"))

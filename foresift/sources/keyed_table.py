@@ -61,7 +61,9 @@ class KeyedTable:
         max_folders: int = 16,
     ):
         self.spark, self.path, self.schema = spark, path, schema
-        self.keys, self.newest_by, self.max_folders = list(keys), list(newest_by), max_folders
+        self.keys = list(keys)
+        self.newest_by = list(newest_by)
+        self.max_folders = max_folders
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key once. The first upsert creates the table."""

@@ -12,7 +12,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may fall back to a temporary one."""
     context = spark.sparkContext
-    configured, current = spark.conf.get(CHECKPOINT_SETTING, "").rstrip("/"), context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, "").rstrip("/")
+    current = context.getCheckpointDir()
     if configured:
         if not current or urlsplit(configured).path not in current:
             context.setCheckpointDir(configured)

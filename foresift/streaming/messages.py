@@ -38,18 +38,23 @@ def chat_messages(events: DataFrame, folder: str) -> StreamJob:
     """
     event = F.struct("event_id", "event_type", "author_role", "delta_text", "ts")
     known = events.where("event_type IN ('START', 'CONTENT', 'CHUNK', 'END')")
-    first, last = F.col("events")[0], F.element_at("events", -1)
+    first = F.col("events")[0]
+    last = F.element_at("events", -1)
     names_role = (first["event_type"] == "START") & (first["author_role"] != "")
     texts = F.filter("events", lambda one: one["event_type"].isin("CONTENT", "CHUNK"))["delta_text"]
-    messages = known.groupBy(*MESSAGE).agg(F.sort_array(F.collect_set(event)).alias("events")).select(
-        *MESSAGE,
-        F.array_join(texts, "").alias("content"),
-        F.when(names_role, first["author_role"]).otherwise(DEFAULT_ROLE).alias("author_role"),
-        utc_instant(first["ts"]).alias("created_at"),
-        F.array_size("events").cast("long").alias("n_events"),
-        first["event_id"].alias("first_event"),
-        last["event_id"].alias("last_event"),
-        F.exists("events", lambda one: one["event_type"].isin("END", "CHUNK")).alias("finished"),
+    messages = (
+        known.groupBy(*MESSAGE)
+        .agg(F.sort_array(F.collect_set(event)).alias("events"))
+        .select(
+            *MESSAGE,
+            F.array_join(texts, "").alias("content"),
+            F.when(names_role, first["author_role"]).otherwise(DEFAULT_ROLE).alias("author_role"),
+            utc_instant(first["ts"]).alias("created_at"),
+            F.array_size("events").cast("long").alias("n_events"),
+            first["event_id"].alias("first_event"),
+            last["event_id"].alias("last_event"),
+            F.exists("events", lambda one: one["event_type"].isin("END", "CHUNK")).alias("finished"),
+        )
     )
     return StreamJob.upserting(messages, folder, MESSAGE).presented(_with_progress)
 

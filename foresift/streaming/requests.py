@@ -32,7 +32,8 @@ REQUEST_SCHEMA = """request_id long, deployment_id string, model_name string,
     features struct<amount: double, tenure: int, channel: string>, score double, actual int,
     explanations array<struct<feature: string, strength: double>>"""
 USER = [*DEPLOYMENT, "username"]
-SESSION_GAP, LONG_SESSION = timedelta(minutes=30), timedelta(minutes=20)
+SESSION_GAP = timedelta(minutes=30)
+LONG_SESSION = timedelta(minutes=20)
 LATE_AFTER = timedelta(hours=1)
 FLAG_ABOVE = 0.45
 
@@ -106,7 +107,8 @@ def timely_requests(
     requests: DataFrame, folder: str, late_after: timedelta = LATE_AFTER, horizon: timedelta | None = None
 ) -> StreamJob:
     """Hourly metrics of the requests received in time. The others go, whole, to ``<folder>/late_requests``."""
-    spark, is_late = requests.sparkSession, F.col("received_at") > F.col("ts") + F.lit(late_after)
+    spark = requests.sparkSession
+    is_late = F.col("received_at") > F.col("ts") + F.lit(late_after)
     timely_score = F.when(~is_late, valid_score())
 
     def tally(rows: DataFrame) -> DataFrame:
@@ -131,10 +133,14 @@ def timely_requests(
             batch.unpersist()
 
     def hourly() -> DataFrame:
-        return tallies.read().groupBy(*DEPLOYMENT, "hour_start").agg(
-            F.sum("n_on_time").alias("n_on_time"),
-            F.sum("n_late").alias("n_late"),
-            F.expr("try_divide(sum(scores), sum(scored)) AS score_mean"),
+        return (
+            tallies.read()
+            .groupBy(*DEPLOYMENT, "hour_start")
+            .agg(
+                F.sum("n_on_time").alias("n_on_time"),
+                F.sum("n_late").alias("n_late"),
+                F.expr("try_divide(sum(scores), sum(scored)) AS score_mean"),
+            )
         )
 
     others = [name for name in requests.columns if name != "request_id"]
@@ -143,7 +149,8 @@ def timely_requests(
 
 def latest_scores(requests: DataFrame, folder: str) -> StreamJob:
     """The latest score of each user at each model. The stored table is the only state, and older rows lose in it."""
-    key, newest_by = [*MODEL, "username"], ["ts", "request_id"]
+    key = [*MODEL, "username"]
+    newest_by = ["ts", "request_id"]
     scores = requests.where(F.col("username").isNotNull() & F.col("score").between(0, 1)).select(
         *key, "request_id", utc_instant("ts").alias("ts"), "score", flag(F.col("score") > FLAG_ABOVE).alias("flagged")
     )

@@ -13,7 +13,7 @@ from foresift.functions.json import json_field, json_integer
 from foresift.functions.sql_helpers import register_sql_helpers
 from foresift.operators.filters import RowFilter
 from foresift.operators.reshape import explanation_strength, fill_by_type, flatten, gather_explanations
-from foresift.operators.series import CarryOver, date_problems, resample
+from foresift.operators.series import CarryOver, date_problems, resample, time_bars
 from foresift.plans.healthcare.appointments import no_show_features
 from tests.support import assert_rows
 
@@ -231,6 +231,14 @@ def test_weekly_resampling_carries_categories_over_gaps(table):
     assert_rows(resample(events, ["id"], "day", "week", ["x"], ["kind"]), expected)
 
 
+def test_bars_find_their_neighbours_across_short_and_long_days(table):
+    starts = [datetime(2024, 1, day, 9, 5 * n) for day, bars in enumerate([7, 1, 3, 1, 10], 1) for n in range(bars)]
+    ticks = [("x", start + timedelta(seconds=n), 1.0) for at, start in enumerate(starts, 1) for n in range(at)]
+    bars = time_bars(table(ticks, "id string, ts timestamp_ntz, v double"), ["id"], "ts", "v", timedelta(minutes=5), 2)
+    expected = [[n if 1 <= n <= len(starts) else None for n in range(at - 1, at + 4)] for at in range(len(starts))]
+    assert_rows(bars.select("trades_bwd_2", "trades_bwd_1", "n_trades", "trades_fwd_1", "trades_fwd_2"), expected)
+
+
 @pytest.mark.parametrize("setting", [(4, 4, 0.5), (4, -1, 0.5), (4, 1, 1.0), (4, 1, 0.0)])
 def test_impossible_carry_overs_are_rejected(setting):
     with pytest.raises(ValueError, match="carry-over"):
