@@ -9,6 +9,7 @@ from datetime import date
 from pathlib import Path
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from foresift.catalog import all_jobs
@@ -137,7 +138,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         result = _execute(build_session(master=arguments.master, hive=arguments.hive), arguments)
-    except (ValueError, FileNotFoundError) as problem:
+    except (ValueError, FileNotFoundError, AnalysisException) as problem:
         parser.error(str(problem))
     if arguments.show:
         result.show(arguments.show)

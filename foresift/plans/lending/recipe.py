@@ -63,8 +63,12 @@ def dated_loans(loans: DataFrame) -> DataFrame:
 
 
 def dated_transactions(transactions: DataFrame) -> DataFrame:
-    """The transactions with ``txn_date`` as a date, null where it is not a real day, and with NaN amounts as null."""
-    return transactions.withColumns({"txn_date": parse_day("txn_date"), "amount": nan_to_null("amount")})
+    """The transactions with ``txn_date`` as a date and ``amount`` as a number, each null where it is not a real one.
+
+    Both may arrive as text: one ``nan`` in a CSV file is enough to make its whole column that.
+    """
+    amount = nan_to_null(F.col("amount").try_cast("double"))
+    return transactions.withColumns({"txn_date": parse_day("txn_date"), "amount": amount})
 
 
 def transaction_history(loans: DataFrame, transactions: DataFrame, lookbacks: Sequence[Lookback]) -> History:

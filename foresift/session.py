@@ -28,10 +28,17 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     name: str = "foresift", master: str | None = None, settings: Mapping[str, str] | None = None, hive: bool = False
 ) -> SparkSession:
-    """Start or join a session. Leave ``master`` unset under ``spark-submit``; ``settings`` override the defaults."""
+    """Start or join a session. Leave ``master`` unset under ``spark-submit``; ``settings`` override the defaults.
+
+    On a single machine, shuffles get one partition per core unless a number was set.
+    """
     builder = SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     if hive:
         builder = builder.enableHiveSupport()
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
+    return spark

@@ -137,6 +137,16 @@ def test_recipe_reads_csv_and_catalog_inputs_and_saves_every_feature(spark, roug
         recipe.run_feature_recipe(spark, dict(list(inputs.items())[:2]), Location("table", "unused"))
 
 
+def test_amounts_that_arrive_as_text_are_compared_as_numbers(table):
+    loans = table([(1, "2023-03-02")], "customer_id int, loan_date string")
+    rows = [(1, "2023-03-01", amount) for amount in ("9.5", "10.5", "nan", "n/a")]
+    history = recipe.transaction_history(
+        loans, table(rows, "customer_id int, txn_date string, amount string"), [Lookback.days(7)]
+    )
+    statistics = window_statistics(history, {"amount": ["min", "max", "missing"]})
+    assert_rows(statistics.drop(*history.point_columns), [(4, 9.5, 10.5, 2)])
+
+
 def test_recipe_values(spark, rough_dir):
     result = recipe.loan_feature_recipe(spark, rough_dir)
     rows = {row["loan_id"]: row for row in result.collect()}
