@@ -3,34 +3,35 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foresift.functions import ColumnOrName, column, once
+from foresift.functions import ColumnOrName, once, quoted
 
+# Spark's parser allows these by default; the JSON standard does not.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The variant types of numbers that were written without a point or an exponent.
+WHOLE_NUMBER_TYPES = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"
 
-def strict_json(text: ColumnOrName) -> Column:
-    """The text as a variant if all of it is one valid JSON value, else null.
 
-    Spark's parser stops after the first value and ignores the rest. Parsing the text as the first entry of a list,
-    followed by its own hash, shows whether anything was left over.
+def strict_json(text: ColumnOrName, data_type: str) -> Column:
+    """The text read as ``data_type`` if all of it is one valid JSON value, else null.
+
+    Spark's parser stops after the first value and ignores the rest. Parsing the text as a field of an object that goes
+    on with the text's own hash shows whether anything was left over.
     """
     marker = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), marker.cast("string"), F.lit("]")))
-    return once(
-        wrapped,
-        lambda both: F.when(
-            F.try_variant_get(both, "$[1]", "long") == marker, F.try_variant_get(both, "$[0]", "variant")
-        ),
-    )
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"marker":'), marker.cast("string"), F.lit("}"))
+    parsed = F.from_json(wrapped, f"value {data_type}, marker long", STRICT)
+    return once(parsed, lambda fields: F.when(fields["marker"] == marker, fields["value"]))
 
 
 def json_field(text: ColumnOrName, path: str, data_type: str) -> Column:
     """The value at a path such as ``$.scores[0]``, converted to ``data_type``; null if absent or not convertible."""
-    return F.try_variant_get(strict_json(text), path, data_type)
+    return F.try_variant_get(strict_json(text, "variant"), path, data_type)
+
+
+def json_integer(text: ColumnOrName, key: str) -> Column:
+    """The JSON integer under a top-level key, as a double. Strings, fractions and anything else give null."""
 
+    def if_whole(found: Column) -> Column:
+        return F.when(F.schema_of_variant(found).rlike(WHOLE_NUMBER_TYPES), F.try_variant_get(found, "$", "double"))
 
-def json_integer(value: ColumnOrName) -> Column:
-    """A variant as a double if it was written as a JSON integer. Strings, fractions and the rest give null."""
-    whole = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"
-    return once(
-        column(value),
-        lambda found: F.when(F.schema_of_variant(found).rlike(whole), F.try_variant_get(found, "$", "double")),
-    )
+    return once(strict_json(text, f"struct<{quoted(key)}: variant>")[key], if_whole)

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foresift.functions import ColumnOrName, column
+from foresift.functions import ColumnOrName, column, once
 
 MISSING_CATEGORY = "==Missing=="
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -99,19 +99,18 @@ def replace_terms(text: ColumnOrName, terms: Iterable[str], replacement: str) ->
 
 def reading_ease(text: ColumnOrName) -> Column:
     """The Flesch reading-ease score, with vowel runs as syllables and at least one per word; null without words."""
-    found = words(F.lower(text))
-    syllables = F.aggregate(
-        found, F.lit(0), lambda total, word: total + F.greatest(F.regexp_count(word, F.lit("[aeiouy]+")), F.lit(1))
+    lowered = F.lower(text)
+    n_words, vowel_runs, words_with_vowels = (
+        F.regexp_count(lowered, F.lit(pattern)) for pattern in (r"\p{L}+", "[aeiouy]+", r"[aeiouy]\p{L}*")
     )
-    n_words = F.array_size(found)
+    syllables = vowel_runs + n_words - words_with_vowels
     words_per_sentence = F.try_divide(n_words, F.array_size(sentences(text)))
     return 206.835 - 1.015 * words_per_sentence - 84.6 * F.try_divide(syllables, n_words)
 
 
 def listed_share(text: ColumnOrName, listed: Iterable[str]) -> Column:
     """The share of a text's words that are in a word list; null without words."""
-    found = words(F.lower(text))
-    return F.try_divide(count_listed(found, listed), F.array_size(found))
+    return once(words(F.lower(text)), lambda found: F.try_divide(count_listed(found, listed), F.array_size(found)))
 
 
 def pseudonym(text: ColumnOrName, secret: str) -> Column:

@@ -18,7 +18,7 @@ from foresift.operators.skew import salted_join
 from foresift.sources.tables import require_columns
 from foresift.sources.workspace import materialize, store_pass
 
-EDGES_PER_CONTRACTION = 2_000_000
+EDGES_PER_CHUNK = 2_000_000
 
 
 def _local_roots(edges: pa.Table) -> pa.RecordBatch:
@@ -41,11 +41,11 @@ def _local_roots(edges: pa.Table) -> pa.RecordBatch:
 def _components(edges: DataFrame, level: int, chunk_edges: int) -> DataFrame:
     """Label each node with some node of its component.
 
-    Every task contracts the components of the edges it holds. A node that several tasks saw links their results, and
+    Every task collapses the components of the edges it holds. A node that several tasks saw links their results, and
     those links form a much smaller graph for the next level. Random priorities make it shrink whatever the ids are.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             for start in range(0, len(batch), chunk_edges):
@@ -59,7 +59,7 @@ def _components(edges: DataFrame, level: int, chunk_edges: int) -> DataFrame:
     both_ways = edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
     ordered = both_ways.repartitionByRange("src", "dst").sortWithinPartitions("src")
     prioritised = ordered.withColumns({f"{end}_priority": F.xxhash64(end, F.lit(level)) for end in ("src", "dst")})
-    roots = prioritised.mapInArrow(contract, "node long, root long").groupBy("node")
+    roots = prioritised.mapInArrow(collapse, "node long, root long").groupBy("node")
     chosen = F.min_by("root", F.xxhash64("root", F.lit(level))).alias("component")
     labelled = materialize(roots.agg(chosen, F.collect_set("root").alias("roots")))
     links = labelled.selectExpr("component AS src", "explode(roots) AS dst").where("src <> dst")
@@ -70,7 +70,7 @@ def _components(edges: DataFrame, level: int, chunk_edges: int) -> DataFrame:
     return materialize(relabelled.select("node", F.coalesce("merged", "component").alias("component")))
 
 
-def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CONTRACTION) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_edges: int = EDGES_PER_CHUNK) -> DataFrame:
     """For every ``node`` of the edges between whole numbers ``src`` and ``dst``, the least in its ``component``."""
     known = edges.select(F.col("src").cast("long"), F.col("dst").cast("long")).dropna()
     labelled = _components(known, 0, chunk_edges)
@@ -103,14 +103,10 @@ def graph_cell_statistics(frame: DataFrame, cell: str, keep: Sequence[str]) -> D
     Nodes are numbered from 0 up to the greatest one named. A loop adds 2 to a degree. A malformed cell stops the job.
     """
     require_columns(frame, [cell, *keep], "The table of graphs")
-    parsed = frame.withColumn("_json", strict_json(cell)).selectExpr(
-        "*", "try_variant_get(_json, '$', 'struct<edges: array<array<double>>, vertices: array<int>>') AS _graph"
-    )
-    well_formed = F.expr(
-        "forall(_graph.edges, edge -> size(edge) = 2 AND forall(edge, v -> v = rint(v) AND v BETWEEN 0 AND 2e9))"
-    )
+    parsed = frame.withColumn("_graph", strict_json(cell, "struct<edges: array<array<int>>, vertices: array<int>>"))
+    well_formed = F.expr("forall(_graph.edges, edge -> size(edge) = 2 AND get(edge, 0) >= 0 AND get(edge, 1) >= 0)")
     complaint = F.format_string(f"Malformed graph in column {cell}: %s", F.col(cell))
-    edges = F.when(well_formed, F.col("_graph.edges").cast("array<array<int>>")).otherwise(F.raise_error(complaint))
+    edges = F.when(well_formed, F.col("_graph.edges")).otherwise(F.raise_error(complaint))
     graphs = parsed.select(*keep, edges.alias("edges"), "_graph.vertices").selectExpr(
         "*", "sort_array(flatten(edges)) AS ends"
     )

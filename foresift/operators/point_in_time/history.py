@@ -62,6 +62,7 @@ class History:
 
     Cutoffs and event times are rounded down to ``step`` and numbered, as ``_cutoff`` and ``_slot``. Null keys and null
     times match nothing. Features come as one row per key and cutoff, which :meth:`attach` joins back to the points.
+    ``busy_keys`` and ``crowded`` are measured when first needed, unless they are given.
     """
 
     points: DataFrame
@@ -72,6 +73,7 @@ class History:
     lookbacks: Sequence[Lookback]
     step: timedelta = DAY
     busy_keys: HotKeys | None = None
+    crowded: bool | None = None
 
     def __post_init__(self) -> None:
         if not self.lookbacks or len({lookback.label for lookback in self.lookbacks}) < len(self.lookbacks):
@@ -113,7 +115,7 @@ class History:
         events = self.slotted().withColumn("_block", self._block(F.col("_slot")))
         nearby = salted_join(events, covered, [*self.keys, "_block"], hot=self.hot)
         reached = nearby.where("_slot <= _head OR _slot >= _tail").select(*map(quoted, self.events.columns))
-        return replace(self, events=spread(materialize(reached)), busy_keys=self.hot)
+        return replace(self, events=spread(materialize(reached)), busy_keys=self.hot, crowded=self._is_crowded)
 
     def slotted(self) -> DataFrame:
         """The events with their ``_slot``."""
@@ -133,7 +135,7 @@ class History:
         minute, widths grow by ``FAN_OUT``, and the work per cutoff by only the logarithm of the window's length.
         """
         widest = len(self.reach) + 1
-        if single_slots or widest <= CROWD or not self._is_crowded:
+        if single_slots or not self._is_crowded:
             return [1, widest]
         widths = [1]
         while widths[-1] < widest:
@@ -219,6 +221,8 @@ class History:
 
     @cached_property
     def _is_crowded(self) -> bool:
+        if self.crowded is not None or len(self.reach) <= CROWD:
+            return bool(self.crowded)
         blocks = self.cutoffs().distinct().groupBy(*self.keys, self._block(F.col("_cutoff"))).count()
         return not blocks.where(F.col("count") > CROWD).isEmpty()
 

@@ -55,7 +55,8 @@ def find_hot_keys(frame: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
     types = dict(frame.dtypes)
     candidates = [HotKeys(tuple((name, types[name]) for name in keys)) for keys in key_sets]
     sketches = [f"approx_top_k({keys.hash_sql}, {MAX_HOT_KEYS}, {SKETCH_SIZE})" for keys in candidates]
-    rows, *frequent = frame.selectExpr("count(*)", *sketches).first()
+    # One task merges the sketches, so a scan of a million splits must not make a million of them.
+    rows, *frequent = frame.coalesce(shuffle_partitions(frame)).selectExpr("count(*)", *sketches).first()
     least = int(frame.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
     limit = max(rows / (2 * shuffle_partitions(frame)), least)
     return [

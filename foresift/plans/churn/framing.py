@@ -15,7 +15,7 @@ def purchase_churn_labels(purchases: DataFrame, customer: str, time: str, months
     """A ``pred_point`` at the start of each month for customers who bought in the ``months`` before it.
 
     ``churn`` is 1 if they buy nothing in the ``months`` from then on. A customer's first month is incomplete and the
-    table's last ``months`` are too recent to judge, so neither counts.
+    table's last ``months`` are too recent to label, so neither counts.
     """
     dated = purchases.select(customer, F.to_date(time).alias("day")).dropna()
     last_month = dated.agg(month_number(F.date_sub(F.add_months(F.max("day"), -months), 1))).scalar()

@@ -12,6 +12,8 @@ from foresift.sources.files import read_text_files
 from foresift.sources.tables import read_table, save_table, spread
 from foresift.sources.workspace import job_folder
 
+LIVE_BLOG = "struct<liveBlogUpdate: array<struct<articleBody: string>>>"
+
 
 def read_documents(spark: SparkSession, data_dir: str, text_files: str | None = None) -> DataFrame:
     """``doc_id``, ``file_name``, ``source`` and ``text``, from the documents table or from a folder of text files.
@@ -62,13 +64,11 @@ def corpus_char_budget(
 def live_blog_articles(pages: DataFrame) -> DataFrame:
     """Replace each page's ``html`` by the ``n_updates`` and ``article_text`` of the live blog in its linked data."""
     scripts = pages.withColumn("script", last_linked_data("html"))
-    blogs = scripts.withColumn(
-        "updates", F.try_variant_get(strict_json("script"), "$.liveBlogUpdate", "array<variant>")
-    )
+    blogs = scripts.withColumn("updates", strict_json("script", LIVE_BLOG)["liveBlogUpdate"])
     return blogs.selectExpr(
         "* EXCEPT (html, script, updates)",
         "coalesce(array_size(updates), 0) AS n_updates",
-        "array_join(transform(updates, one -> try_variant_get(one, '$.articleBody', 'string')), '') AS article_text",
+        "array_join(updates.articleBody, '') AS article_text",
     )
 
 

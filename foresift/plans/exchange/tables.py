@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.catalog import job
-from foresift.functions.json import json_field, json_integer
+from foresift.functions.json import json_integer
 from foresift.functions.numeric import finite, flag, or_zero, sigmoid
 from foresift.operators.scoring import FormulaModel, RowModel, score_rows
 from foresift.operators.synthetic import generate_table
@@ -34,7 +34,7 @@ EXAMPLE_SPECIFICATION = (
 
 def _engagement() -> dict[str, Column]:
     value = finite("value", 0.0)
-    k = or_zero(json_integer(json_field("props", "$.k", "variant")))
+    k = or_zero(json_integer("props", "k"))
     long_session = flag(value > LONG_SESSION)
     log_odds = -3 + 0.01 * value + 0.02 * k + 0.5 * long_session
     return {"long_session": long_session, "p_true": sigmoid(log_odds), "p_false": sigmoid(-log_odds)}

@@ -23,7 +23,8 @@ def run_quality_report(
     spark: SparkSession, source: Location, output: Location, identifiers: Sequence[str] = ()
 ) -> DataFrame:
     """Run every check on one table and save the findings. Those of the profiles and the schema have a ``detail``."""
-    table = spread(materialize(source.read(spark)) if source.kind == "csv" else source.read(spark))
+    # The checks read the table several times, and CSV would be parsed anew each time.
+    table = materialize(source.read(spark)) if source.kind == "csv" else source.read(spark)
     parts = [row_checks(table, identifiers), schema_findings(table), profile_findings(table, identifiers)]
     report = output.overwrite(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts))
     log_report("Missing cells", report.where("check_name = 'missing'").selectExpr("coalesce(sum(n_rows), 0) AS total"))

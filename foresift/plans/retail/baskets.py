@@ -59,25 +59,34 @@ def order_history_features(orders: DataFrame, lines: DataFrame, lookback: Lookba
     priced = lines.select(
         F.col("l_orderkey").alias("o_orderkey"), "l_partkey", finite("l_extendedprice").alias("price"), "l_shipdate"
     )
-    seen = salted_join(priced, order_history.events, ["o_orderkey"]).withColumn(
-        "ship_days", F.datediff("l_shipdate", "o_orderdate")
+    seen = salted_join(priced, order_history.events, ["o_orderkey"]).select(
+        "o_custkey",
+        "o_orderdate",
+        "l_partkey",
+        "price",
+        F.datediff("l_shipdate", "o_orderdate").alias("ship_days"),
+        F.lit(1).alias("lines"),
     )
-    line_history = replace(order_history, events=materialize(seen))
+    # Orders join their lines as events of their own, so that those without lines count and one pass serves both.
+    headers = order_history.events.select("o_custkey", "o_orderdate", F.lit(0).alias("lines"))
+    history = replace(order_history, events=materialize(seen).unionByName(headers, allowMissingColumns=True))
 
-    point, label = order_history.point_columns, lookback.label
+    label = lookback.label
     measures = {"price": ["avg", "skewness", "kurtosis"], "ship_days": ["avg"]}
-    statistics = [f"{measure}_{name}" for measure, names in measures.items() for name in names]
-    products = window_variety(line_history, {"product": F.array("l_partkey")})
-    features = order_history.attach(
-        window_statistics(order_history, {}).selectExpr(*point, f"n_{label} AS n_orders"),
-        window_statistics(line_history, measures).selectExpr(
-            *point, f"n_{label} AS n_lines", *(f"{name}_{label} AS {name}" for name in statistics)
-        ),
-        products.selectExpr(*point, "n_unique AS n_products", "most_frequent AS top_product"),
-        zero=["n_orders", "n_lines", "n_products"],
-        hot=regulars,
+    names = [f"{measure}_{name}" for measure, statistics in measures.items() for name in statistics]
+    numbers = window_statistics(history, {"lines": ["sum"], **measures}).selectExpr(
+        *history.point_columns,
+        f"n_{label} - lines_sum_{label} AS n_orders",
+        f"lines_sum_{label} AS n_lines",
+        *(f"{name}_{label} AS {name}" for name in names),
+    )
+    products = window_variety(history, {"product": F.array("l_partkey")}).selectExpr(
+        *history.point_columns, "n_unique AS n_products", "most_frequent AS top_product"
+    )
+    counts = ["n_orders", "n_lines", "n_products"]
+    return history.attach(numbers, products, zero=counts, hot=regulars).select(
+        "o_orderkey", *counts, "top_product", *names
     )
-    return features.select("o_orderkey", "n_orders", "n_lines", "n_products", "top_product", *statistics)
 
 
 @job

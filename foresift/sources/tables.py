@@ -11,6 +11,8 @@ from foresift.functions import constant
 
 logger = logging.getLogger(__name__)
 
+MAX_SPREAD = 64
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table stored as ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
@@ -38,9 +40,9 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
 
 
 def spread(stored: DataFrame) -> DataFrame:
-    """Give stored data with fewer splits than there are cores one partition per core, ahead of costly work."""
-    cores = stored.sparkSession.sparkContext.defaultParallelism
-    return stored.repartition(cores) if 2 * stored.rdd.getNumPartitions() <= cores else stored
+    """Deal stored data out to more cores, ahead of costly work, if it is so small that most of them would sit idle."""
+    tasks = min(stored.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD)
+    return stored.repartition(tasks) if 2 * stored.rdd.getNumPartitions() <= tasks else stored
 
 
 def require_columns(frame: DataFrame, required: Iterable[str], what: str = "The input") -> None:

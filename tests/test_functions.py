@@ -119,7 +119,20 @@ def test_json_fields_need_valid_json_and_the_right_kind(check):
         None,
     ]
     cases = [(' {"k": -7} ', -7.0), ('{"k": 100000000000000000000}', 1e20), *((one, None) for one in others)]
-    check(json_integer(json_field("x", "$.k", "variant")), "string", cases)
+    cases += [
+        ('{"a": 1, "a": 2, "k": 3}', 3.0),
+        ('{"k": 7, "a": tru}', None),
+        ('{"k": 7, "a": NaN}', None),
+        ("[7]", None),
+    ]
+    cases += [
+        ('{"k": 7}}', None),
+        ('{"k": 7}{"k": 8}', None),
+        ('{"k": 7,}', None),
+        ('{"k": 07}', None),
+        ('{"k": 7', None),
+    ]
+    check(json_integer("x", "k"), "string", cases)
     check(
         json_field("x", "$.score['0']", "double"),
         "string",
