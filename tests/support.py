@@ -39,6 +39,8 @@ def duck(folder: str, sql: str):
 
 
 def _plain(value):
+    if type(value) in (float, int):
+        return value
     if isinstance(value, Decimal):
         return int(value) if value == int(value) else float(value)
     if isinstance(value, datetime):
@@ -53,13 +55,19 @@ def _plain(value):
     return value.item() if isinstance(value, np.generic) else value
 
 
-def _order(row: tuple, inexact: set[int]) -> list:
-    def rank(value):
-        if isinstance(value, float):
-            return (1, 0) if math.isnan(value) else (2, float(f"{value:.6g}"))
-        return (0, 0) if value is None else (2, tuple(map(rank, value)) if isinstance(value, tuple) else value)
+def _rank(value) -> tuple:
+    if isinstance(value, float):
+        return (1, 0) if math.isnan(value) else (2, float(f"{value:.6g}"))
+    return (0, 0) if value is None else (2, tuple(map(_rank, value)) if isinstance(value, tuple) else value)
 
-    return [rank(row[at]) for at in sorted(range(len(row)), key=inexact.__contains__)]
+
+def _in_order(rows: list[tuple], inexact: set[int]) -> list[tuple]:
+    """Sorted by the exact columns and, only if those leave ties, by the others too."""
+
+    def exact(row: tuple) -> tuple:
+        return _rank(tuple(value for at, value in enumerate(row) if at not in inexact))
+
+    return sorted(rows if len(set(map(exact, rows))) == len(rows) else sorted(rows, key=_rank), key=exact)
 
 
 def _same(left, right, tolerance: float) -> bool:
@@ -80,7 +88,7 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     inexact = {
         at for rows in sides for row in rows for at, value in enumerate(row) if isinstance(value, (float, tuple))
     }
-    found, wanted = (sorted(rows, key=lambda row: _order(row, inexact)) for rows in sides)
+    found, wanted = (_in_order(rows, inexact) for rows in sides)
     wrong = [(a, b) for a, b in zip(found, wanted) if not _same(a, b, tolerance)]
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}; first difference: {wrong[:1]}"
     assert not wrong, f"{len(wrong)} of {len(found)} rows differ, first:\n found {wrong[0][0]}\nwanted {wrong[0][1]}"

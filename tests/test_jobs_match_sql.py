@@ -1,16 +1,32 @@
 """Every job that has a SQL file returns what that file states, on tables full of nulls, copies and hot keys."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from foresift.catalog import all_jobs, expected_sql
 from tests.support import assert_matches_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if expected_sql(job)}
+UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, rough_dir, name):
-    result = JOBS[name](spark, rough_dir)
-    assert_matches_sql(JOBS[name], result, rough_dir)
+def check_job(spark, folder, name):
+    result = JOBS[name](spark, folder)
+    assert_matches_sql(JOBS[name], result, folder)
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module")
+def checks(spark, rough_dir, request):
+    """The selected checks, run a few at a time: one small job keeps little more than one core busy."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(check_job, spark, rough_dir, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_its_sql(checks, name):
+    checks[name].result()
