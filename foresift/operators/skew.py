@@ -94,8 +94,9 @@ def salted_join(
         return join(facts, lookup, list(keys), how)
     salts = 4 * shuffle_partitions(facts)
     others = [quoted(f.name) for f in facts.schema if isinstance(f.dataType, AtomicType) and f.name not in keys]
-    # The salt comes from the row, not from chance, so a task that is run again deals its rows the same way.
-    content = F.xxhash64(*keys, *others[:SALT_COLUMNS])
+    # The salt owes nothing to chance, so a task that is run again deals its rows the same way. The partition number
+    # spreads even exact copies of one row.
+    content = F.xxhash64(F.spark_partition_id(), *others[:SALT_COLUMNS])
     dealt = facts.withColumn("_salt", F.when(hot.matches(), F.pmod(content, F.lit(salts))).otherwise(0).cast("int"))
     repeated = lookup.withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.when(hot.matches(), salts - 1).otherwise(0)))

@@ -84,6 +84,13 @@ def test_salted_join_spreads_a_hot_key_whose_sides_differ_in_type(spark, table):
         salted_join(facts, lookup, ["key"], "full")
 
 
+def test_salted_join_spreads_exact_copies(spark):
+    copies = spark.range(4000, numPartitions=40).selectExpr("if(id % 4 = 0, id, 7) AS key")
+    lookup = spark.range(4000).selectExpr("id AS key").hint("merge")
+    tasks = salted_join(copies, lookup, ["key"]).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(n for _, n in tasks) == 4000 and max(n for _, n in tasks) < 1600
+
+
 def test_group_aggregates_reach_every_row(skewed):
     expected = [(*row, peak) for row, peak in zip(ROWS, by_key().transform("max"))]
     assert_rows(with_group_aggregates(skewed, ["key"], peak=F.max("value")), expected)
