@@ -16,7 +16,7 @@ from foresift.functions.json import strict_json
 from foresift.operators.batches import to_numbers
 from foresift.operators.skew import salted_join
 from foresift.sources.tables import require_columns
-from foresift.sources.workspace import materialize, store_pass
+from foresift.sources.workspace import materialize, materialize_sized
 
 EDGES_PER_CHUNK = 2_000_000
 
@@ -84,7 +84,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Each pass doubles the reach. A longer shortest path starts with one of exactly the present reach, so only those are
     extended, and a chain yields each of its pairs once.
     """
-    paths = store_pass(edges.where("src <> dst").select("src", "dst", F.lit(1).alias("distance")).distinct())
+    paths = materialize_sized(edges.where("src <> dst").select("src", "dst", F.lit(1).alias("distance")).distinct())
     reach = 1
     while True:
         longest = paths.where(F.col("distance") == reach).selectExpr("src", "dst AS via")
@@ -93,7 +93,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         onward = paths.selectExpr("src AS via", "dst", f"distance + {reach} AS distance")
         extended = salted_join(longest, onward, ["via"]).where("src <> dst")
         candidates = paths.unionByName(extended.drop("via"))
-        paths = store_pass(candidates.groupBy("src", "dst").agg(F.min("distance").alias("distance")))
+        paths = materialize_sized(candidates.groupBy("src", "dst").agg(F.min("distance").alias("distance")))
         reach *= 2
 
 

@@ -24,7 +24,7 @@ from foresift.functions.arrays import array_sum, dot, vector_total
 from foresift.models.grouped import cross_products
 from foresift.operators.reshape import melt
 from foresift.operators.skew import HotKeys, find_hot_keys, salted_join
-from foresift.sources.workspace import materialize, store_pass
+from foresift.sources.workspace import materialize, materialize_sized
 
 logger = logging.getLogger(__name__)
 
@@ -90,7 +90,7 @@ def _upward(nodes: DataFrame, leaves: DataFrame, depth: int, width: int) -> Data
             "zip_with(children, excess, (sum, more) -> sum + more * children_variance / excess_variance) AS vector",
             "variance * children_variance / excess_variance AS variance",
         )
-    return store_pass(reduce(DataFrame.unionByName, levels))
+    return materialize_sized(reduce(DataFrame.unionByName, levels))
 
 
 def _downward(inner: DataFrame, leaves: DataFrame, depth: int, mix: Column, hot: HotKeys) -> DataFrame:
@@ -182,7 +182,7 @@ def minimum_trace_leaves(
             "if(pinned, 0D, variance) AS variance",
         )
         inner = _upward(weighted.where(F.col("method").isin(*methods)), free, depth, width)
-        solved = store_pass(_downward(inner, leaves, depth, _without_shared_errors(inner, leaves, width), hot))
+        solved = materialize_sized(_downward(inner, leaves, depth, _without_shared_errors(inner, leaves, width), hot))
         stays_pinned = F.col("pinned") & (F.col("value") < 1e-9 if passes < MAX_RELEASE_PASSES else F.lit(True))
         pinned = stays_pinned | (F.col("value") < -1e-9)
         methods = solved.where(pinned != F.col("pinned")).agg(F.collect_set("method")).first()[0]

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 
 from foresift.catalog import job
 from foresift.functions.arrays import top_labels
-from foresift.functions.dates import parse_day
+from foresift.functions.dates import parse_day, slot_start
 from foresift.functions.numeric import scale_to_total
 from foresift.models.linear import fit_linear_model
 from foresift.operators.point_in_time.history import History, Lookback
 from foresift.operators.point_in_time.moments import window_statistics
 from foresift.operators.ranking import commonest_values, fold_rare
-from foresift.operators.reshape import with_margins
+from foresift.operators.reshape import melt, with_margins
 from foresift.operators.series import scale_by_group_maximum
-from foresift.operators.skew import find_hot_keys, with_group_aggregates
+from foresift.operators.skew import find_hot_keys, salted_join, with_group_aggregates
 from foresift.sources.tables import read_table, save_table
-from foresift.sources.workspace import job_folder, materialize
+from foresift.sources.workspace import job_folder, materialize, materialize_sized
+
+Panels = Mapping[str, tuple[Sequence[str], Sequence[int]]]
 
 SCORING_FROM = date(2024, 2, 1)
 # The key columns of each panel, and how many days its windows reach back.
@@ -44,19 +46,34 @@ def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
 
 
-def with_delay_history(flights: DataFrame, panels: Mapping[str, tuple[Sequence[str], Sequence[int]]]) -> DataFrame:
+def _daily_history(flights: DataFrame, panels: Panels) -> DataFrame:
+    """The window statistics of every ``member`` of every ``panel`` on each of its days, all in one aggregation."""
+    members = {panel: {"member": F.array(*keys)} for panel, (keys, _) in panels.items()}
+    rows = melt(flights, ["flight_day", "delay_minutes", "delayed"], "panel", members)
+    reaches = sorted({reach for _, own in panels.values() for reach in own})
+    lookbacks = [Lookback.days(reach, 1) for reach in reaches]
+    history = History(rows, rows, ["panel", "member"], "flight_day", "flight_day", lookbacks)
+    statistics = window_statistics(history, {"delay_minutes": ["avg", "max"], "delayed": ["avg"]})
+    return statistics.withColumn("flight_day", F.to_date(slot_start("_cutoff", history.step)))
+
+
+def with_delay_history(flights: DataFrame, panels: Panels) -> DataFrame:
     """Add ``<panel>_<feature>_<days>d`` to stored flights, leaving out yesterday, whose outcomes may be pending."""
-    result = flights
-    busy = find_hot_keys(flights, *(keys for keys, _ in panels.values()))
+    days = materialize_sized(_daily_history(flights, panels))
+    busy = find_hot_keys(flights, *([*keys, "flight_day"] for keys, _ in panels.values()))
     for (panel, (keys, reaches)), hot in zip(panels.items(), busy):
-        history = History(
-            flights, flights, keys, "flight_day", "flight_day", [Lookback.days(days, 1) for days in reaches]
+        own = days.where(F.col("panel") == panel).selectExpr(
+            *(f"member[{at}] AS {key}" for at, key in enumerate(keys)),
+            "flight_day",
+            *(
+                f"{source}_{reach}d AS {panel}_{name}_{reach}d"
+                for reach in reaches
+                for name, source in FEATURES.items()
+            ),
         )
-        summaries = window_statistics(history, {"delay_minutes": ["avg", "max"], "delayed": ["avg"]})
-        named = [f"{source}_{days}d AS {panel}_{name}_{days}d" for days in reaches for name, source in FEATURES.items()]
-        counts = [f"{panel}_n_{days}d" for days in reaches]
-        result = history.attach(summaries.selectExpr(*history.point_columns, *named), to=result, zero=counts, hot=hot)
-    return result
+        counts = [f"{panel}_n_{reach}d" for reach in reaches]
+        flights = salted_join(flights, own, [*keys, "flight_day"], "left", hot).fillna(0, counts)
+    return flights
 
 
 @job

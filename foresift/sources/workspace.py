@@ -36,8 +36,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def store_pass(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for the state of a loop, as a table whose true size Spark can see.
+def materialize_sized(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a table whose true size Spark can see when it plans a join.
 
     A checkpoint keeps the size estimate of its plan. Joins multiply estimates, so over the passes of a loop they would
     grow to millions of digits and stall planning.
