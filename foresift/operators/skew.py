@@ -1,8 +1,10 @@
 """Joins that stay balanced when a few keys hold a large part of the rows."""
 
+import math
 import operator
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +13,13 @@ from pyspark.sql.types import AtomicType
 
 from foresift.functions import quoted
 
-MAX_HOT_KEYS = 256
 # A key with fewer rows than this is never worth splitting, whatever its share.
 MIN_HOT_ROWS_SETTING = "spark.foresift.hotKey.minRows"
 MIN_HOT_ROWS = 20_000
-SKETCH_SIZE = 16 * MAX_HOT_KEYS
+# A lookup known to be this small is broadcast, so its join needs no salt. The default is Spark's own limit.
+SMALL_LOOKUP_SETTING = "spark.foresift.hotKey.smallLookupBytes"
+SKETCH_SIZES = range(4096, 1_000_001)
+SKETCHES_PER_MERGE = 256
 # Spark's constraint inference is exponential in the columns of one expression, so only this many make up a salt.
 SALT_COLUMNS = 6
 
@@ -25,12 +29,22 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def min_hot_rows(frame: DataFrame) -> int:
+    """The number of rows below which the session never splits a key."""
+    return int(frame.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that Spark plans with, known without running anything."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the values of ``columns`` that would overload a task. There are at most ``MAX_HOT_KEYS``."""
+    """The values of ``columns`` that would overload a task: for the hash of each, the number of parts to cut it in."""
 
     columns: tuple[tuple[str, str], ...]
-    hashes: tuple[int, ...] = ()
+    parts: dict[int, int] = field(default_factory=dict)
 
     @classmethod
     def none(cls) -> "HotKeys":
@@ -42,29 +56,49 @@ class HotKeys:
         """The hash of a row's key. Casting makes an int on one side of a join hash like a bigint on the other."""
         return f"xxhash64({', '.join(f'try_cast({quoted(name)} AS {kind})' for name, kind in self.columns)})"
 
-    def matches(self) -> Column:
-        """Whether a row has one of the hot keys."""
-        return F.expr(f"{self.hash_sql} IN ({', '.join(f'{value}L' for value in self.hashes)})")
+    def salts(self) -> Column:
+        """The number of parts of a row's key, which is 1 unless it is hot."""
+        alike = defaultdict(list)
+        for key, parts in sorted(self.parts.items()):
+            alike[parts].append(f"{key}L")
+        cases = [f"WHEN {self.hash_sql} IN ({', '.join(keys)}) THEN {parts}" for parts, keys in alike.items()]
+        return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
 
 
 def find_hot_keys(frame: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
-    """For each key set, the keys with more than half a task's fair share of the rows.
+    """For each key set, all keys with more than half a task's fair share of the rows: at most two per task.
 
-    One pass with a fixed-size frequent-items sketch per key set; no rows are shuffled.
+    A key gets parts in proportion to its rows, rounded up to a power of two. This takes one pass with a frequent-items
+    sketch per key set; no rows are shuffled.
     """
-    types = dict(frame.dtypes)
+    types, tasks = dict(frame.dtypes), shuffle_partitions(frame)
     candidates = [HotKeys(tuple((name, types[name]) for name in keys)) for keys in key_sets]
-    sketches = [f"approx_top_k({keys.hash_sql}, {MAX_HOT_KEYS}, {SKETCH_SIZE})" for keys in candidates]
-    # One task merges the sketches, so a scan of a million splits must not make a million of them.
-    rows, *frequent = frame.coalesce(shuffle_partitions(frame)).selectExpr("count(*)", *sketches).first()
-    least = int(frame.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
-    limit = max(rows / (2 * shuffle_partitions(frame)), least)
+    size = min(max(16 * tasks, SKETCH_SIZES[0]), SKETCH_SIZES[-1])
+    scanned = frame.coalesce(tasks)
+    if tasks <= SKETCHES_PER_MERGE:
+        tops = [f"approx_top_k({keys.hash_sql}, {2 * tasks}, {size})" for keys in candidates]
+        merged = scanned.selectExpr("count(*)", *tops)
+    else:
+        sketches = [F.expr(f"approx_top_k_accumulate({k.hash_sql}, {size}) AS s{i}") for i, k in enumerate(candidates)]
+        lots = scanned.withColumn("_lot", F.expr(f"spark_partition_id() DIV {SKETCHES_PER_MERGE}")).groupBy("_lot")
+        tops = [f"approx_top_k_estimate(approx_top_k_combine(s{i}, {size}), {2 * tasks})" for i in range(len(sketches))]
+        # Spark cannot combine no sketches at all, so an empty frame must give no group rather than an empty one.
+        everything = lots.agg(F.count("*").alias("n"), *sketches).groupBy(F.lit("all").alias("_all"))
+        merged = everything.agg(F.sum("n"), *map(F.expr, tops)).drop("_all")
+    rows, *frequent = merged.first() or (0, *[[]] * len(candidates))
+    limit = max(rows / (2 * tasks), min_hot_rows(frame))
     return [
-        HotKeys(keys.columns, tuple(key for key, count in items if count >= limit))
+        HotKeys(keys.columns, {key: 2 ** math.ceil(math.log2(2 * n / limit)) for key, n in items if n >= limit})
         for keys, items in zip(candidates, frequent)
     ]
 
 
+def _is_small(lookup: DataFrame) -> bool:
+    spark = lookup.sparkSession
+    default = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(lookup) <= int(spark.conf.get(SMALL_LOOKUP_SETTING, str(default)))
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null is a key like any other."""
     other = {key: f"_other_{key}" for key in keys}
@@ -82,25 +116,25 @@ def salted_join(
 ) -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to a ``lookup`` that has few rows per key.
 
-    The facts of a hot key are dealt over all tasks, and only that key's lookup rows are repeated. Finding the hot keys
-    takes a pass over ``facts``; pass ``hot`` to reuse a finding or to make it on a cheaper frame. The result is right
-    whatever it holds. It may cover only some of ``keys``, provided that the lookup has few rows per value of those too.
+    The facts of a hot key are cut into parts, and only that key's lookup rows are repeated, once per part. Unless the
+    lookup is small enough to broadcast, finding the hot keys takes a pass over ``facts``; pass ``hot`` to reuse a
+    finding or to make it on a cheaper frame. The result is right whatever it holds. It may cover only some of ``keys``,
+    provided that the lookup has few rows per value of those too.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join repeats lookup rows, so it cannot be a {how!r} join.")
     join = null_safe_join if null_safe else type(facts).join
+    if hot is None and _is_small(lookup):
+        return join(facts, F.broadcast(lookup), list(keys), how)
     hot = hot or find_hot_keys(facts, keys)[0]
-    if not hot.hashes:
+    if not hot.parts:
         return join(facts, lookup, list(keys), how)
-    salts = 4 * shuffle_partitions(facts)
     others = [quoted(f.name) for f in facts.schema if isinstance(f.dataType, AtomicType) and f.name not in keys]
     # The salt owes nothing to chance, so a task that is run again deals its rows the same way. The partition number
     # spreads even exact copies of one row.
     content = F.xxhash64(F.spark_partition_id(), *others[:SALT_COLUMNS])
-    dealt = facts.withColumn("_salt", F.when(hot.matches(), F.pmod(content, F.lit(salts))).otherwise(0).cast("int"))
-    repeated = lookup.withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.when(hot.matches(), salts - 1).otherwise(0)))
-    )
+    dealt = facts.withColumn("_salt", F.pmod(content, hot.salts()).cast("int"))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.salts() - 1)))
     return join(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
 
 

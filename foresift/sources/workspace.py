@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +50,28 @@ def materialize_sized(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a setting of the session at ``value`` for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def store(frame: DataFrame, codec: str = "snappy") -> DataFrame:
+    """Like :func:`materialize_sized`, for steps as large as their input: their shuffle files are released at once.
+
+    Spark would otherwise keep those until a garbage collection, and a chain of steps would need the disk of all.
+    """
+    spark, folder = frame.sparkSession, job_folder(frame.sparkSession)
+    with session_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        frame.write.parquet(folder, compression=codec)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob, on any file system that Spark can read."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from foresift.operators.skew import MIN_HOT_ROWS_SETTING
+from foresift.operators.skew import MIN_HOT_ROWS_SETTING, SMALL_LOOKUP_SETTING
 from foresift.session import build_session
 from tests.rough_tables import write_rough_tables
 from tests.support import data_dir
@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2kb",
         MIN_HOT_ROWS_SETTING: "20",
+        SMALL_LOOKUP_SETTING: "-1",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

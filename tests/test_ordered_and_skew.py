@@ -12,6 +12,7 @@ from foresift.operators.joins import asof_join, join_all, lookup_join
 from foresift.operators.ordered import group_quantiles, row_numbers, running_maxima, running_totals, with_quantile_bin
 from foresift.operators.ranking import one_row_per_key, paginate, top_k_per_group
 from foresift.operators.skew import find_hot_keys, null_safe_join, salted_join, with_group_aggregates
+from foresift.sources.workspace import session_setting
 from tests.support import assert_rows
 
 DRAW = random.Random(0)
@@ -69,7 +70,7 @@ def test_top_rows_per_group(skewed, k):
 def test_salted_join_equals_the_plain_join(skewed, table, how):
     lookup = table([("hot", 1), ("hot", 2), (None, 3), ("k7", 4), ("absent", 5)], "key string, extra int")
     [hot] = find_hot_keys(skewed, ["key"])
-    assert len(hot.hashes) == 3
+    assert len(hot.parts) == 3
     assert_rows(salted_join(skewed, lookup, ["key"], how, hot), skewed.join(lookup, "key", how).collect())
     expected = null_safe_join(skewed, lookup, ["key"], how).collect()
     assert_rows(salted_join(skewed, lookup, ["key"], how, hot, null_safe=True), expected)
@@ -130,3 +131,13 @@ def test_asof_join_across_days(table, direction):
     assert_rows(
         asof_join(left, right, ["key"], "ts", "at", direction, tolerance), [(*row, match(*row[1:])) for row in rows]
     )
+
+
+def test_every_hot_key_is_split_in_proportion_to_its_rows(spark):
+    rows = spark.range(36_000).selectExpr("IF(id < 30000, id % 300, -1) AS key")
+    with session_setting(spark, "spark.sql.shuffle.partitions", "400"):
+        [hot] = find_hot_keys(rows, ["key"])
+        [none] = find_hot_keys(rows.where("key < -1"), ["key"])
+    salts = dict(rows.distinct().select("key", hot.salts()).collect())
+    assert salts == {-1: 512, **dict.fromkeys(range(300), 8)}
+    assert not none.parts
