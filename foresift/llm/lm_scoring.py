@@ -26,7 +26,7 @@ ENTRY_BYTES = 16
 
 def _word_tokens(texts: pa.Array) -> Tokens:
     """The words of each text, and then the empty string for its end."""
-    words = split_words(texts)
+    words = split_words(pc.ascii_lower(texts))
     codes = np.insert(words.codes, words.offsets[1:], len(words.vocabulary))
     vocabulary = pa.concat_arrays([words.vocabulary, pa.array([""])])
     return Tokens(codes, vocabulary, words.offsets + np.arange(len(words.offsets)))
