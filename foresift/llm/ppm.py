@@ -72,15 +72,15 @@ def gram_scores(grams: DataFrame, order: int) -> DataFrame:
         raise ValueError(f"The order must be between 0 and {MAX_ORDER}.")
     trie = store(context_trie(grams, order))
     steps = _along_path(grams, order).where(f"n_train = 0 OR depth = {order}")
-    visited = salted_join(steps, trie, ["node"], "left").withColumn("n", F.try_element_at("followers", "symbol"))
+    visited = salted_join(steps, trie, ["node"], "left").withColumn("seen", F.try_element_at("followers", "symbol"))
     path = Window.partitionBy("gram").orderBy(F.desc("depth"))
     reached = visited.withColumns(
         {
-            "found_before": F.lag("n").over(path).isNotNull(),
+            "found_before": F.lag("seen").over(path).isNotNull(),
             "open_total": F.coalesce(F.lag("total_left").over(path), "total"),
             "open_kinds": F.coalesce(F.lag("kinds_left").over(path), "kinds"),
         }
     ).where("NOT found_before")
-    in_context = "IF(open_kinds > 0, log10(coalesce(n - 0.5D, open_kinds / 2) / open_total), 0)"
-    past_root = f"IF(depth = 0 AND n IS NULL, -log10({ALPHABET} - coalesce(kinds, 0)), 0)"
+    in_context = "IF(open_kinds > 0, log10(coalesce(seen - 0.5D, open_kinds / 2) / open_total), 0)"
+    past_root = f"IF(depth = 0 AND seen IS NULL, -log10({ALPHABET} - coalesce(kinds, 0)), 0)"
     return reached.groupBy(*grams.columns).agg(F.expr(f"sum({in_context} + {past_root}) AS score"))
