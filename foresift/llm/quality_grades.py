@@ -1,6 +1,7 @@
 """A quality classifier learned from graded ratings: one weight per hashed text feature, and ordered thresholds.
 
-A text's features are the words that it has, in lower case and without surrounding punctuation, and their shapes.
+A feature says that a word, in lower case and without surrounding punctuation, a stem or a shape makes up at least some
+share of a text. Shares rather than counts keep the number of features, and so the score, level as texts get longer.
 """
 
 import string
@@ -13,34 +14,58 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foresift.llm.arrays import from_blobs, mix, owners, sorted_distinct, sums, to_blobs
+from foresift.llm.arrays import changes, from_blobs, mix, owners, sorted_distinct, sums, to_blobs
 from foresift.llm.documents import document_id, whole_text
 from foresift.llm.ordinal_regression import fit_cumulative_link, sigmoid
 from foresift.llm.tasks import chunks
-from foresift.llm.words import hash_strings, split_words
+from foresift.llm.words import Tokens, hash_strings, split_words
 from foresift.sources.workspace import store
 
 FEATURE_BITS = 22
-# Capitals look like A, digits like 0, and small letters and all that is not ASCII like a.
-_SHAPES = np.array(
-    [ord("a" if c.islower() or not c.isascii() else "A" if c.isupper() else "0" if c.isdigit() else c)
-     for c in map(chr, range(256))],
-    np.uint64,
-)
+STEM_CHARS = 5
+WORD_SHARES = (1 / 1000,)
+SHAPE_SHARES = (1 / 32, 1 / 8, 1 / 4)
+
+
+def _look(byte: int) -> int:
+    """Capitals look like A, digits like 0, and small letters and all that is not ASCII like a."""
+    sign = chr(byte)
+    if sign.islower() or not sign.isascii():
+        return ord("a")
+    return ord("A" if sign.isupper() else "0" if sign.isdigit() else sign)
+
+
+def _shapes(words: Tokens) -> np.ndarray:
+    """For each word, the look of its last two bytes, and whether it repeats the word before."""
+    data, offsets = from_blobs(words.vocabulary)
+    looks = np.array([_look(byte) for byte in range(256)])
+    endings = looks[data[np.maximum(offsets[1:] - 2, offsets[:-1])]] << 8 | looks[data[offsets[1:] - 1]]
+    return endings[words.codes] << 1 | changes(owners(words.offsets), words.codes)
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct feature numbers of each text, and their offsets. A shape is a word's first and last three bytes."""
+    """The distinct feature numbers of each text, and their offsets."""
+
+    def numbered(hashes: np.ndarray) -> np.ndarray:
+        return (mix(hashes.view(np.uint64)) >> 64 - FEATURE_BITS).view(np.int64)
+
     words = split_words(texts)
-    data, offsets = from_blobs(words.vocabulary)
-    shapes = _SHAPES[data[offsets[:-1]]]
-    for back in (1, 2, 3):
-        shapes = shapes << 8 | _SHAPES[data[np.maximum(offsets[1:] - back, offsets[:-1])]]
-    bare = hash_strings(pc.utf8_lower(pc.ascii_trim(words.vocabulary, string.punctuation)))
-    numbers = [(hashes >> 64 - FEATURE_BITS).view(np.int64)[words.codes] for hashes in (bare, mix(shapes))]
-    uses = sorted_distinct((np.stack(numbers) | owners(words.offsets) << FEATURE_BITS).ravel())
-    starts = np.searchsorted(uses, np.arange(len(words.offsets)) << FEATURE_BITS)
-    return (uses & (1 << FEATURE_BITS) - 1).astype(np.int32), starts
+    holders, mask = owners(words.offsets) << FEATURE_BITS, (1 << FEATURE_BITS) - 1
+    bare = pc.utf8_lower(pc.ascii_trim(words.vocabulary, string.punctuation))
+    stems = pc.utf8_slice_codeunits(bare, 0, STEM_CHARS)
+    families = [
+        (numbered(hash_strings(bare))[words.codes], WORD_SHARES),
+        (numbered(~hash_strings(stems))[words.codes], WORD_SHARES),
+        (_shapes(words), SHAPE_SHARES),
+    ]
+    uses = []
+    for traits, shares in families:
+        held, counts = np.unique(holders | traits, return_counts=True)
+        for number, share in enumerate(shares):
+            common = held[counts >= share * np.diff(words.offsets)[held >> FEATURE_BITS]]
+            uses.append(common & ~mask | numbered(common & mask | number << FEATURE_BITS))
+    uses = sorted_distinct(np.concatenate(uses))
+    return (uses & mask).astype(np.int32), np.searchsorted(uses, np.arange(len(words.offsets)) << FEATURE_BITS)
 
 
 @dataclass(frozen=True)
@@ -52,7 +77,7 @@ class GradeModel:
     features: np.ndarray
     weights: np.ndarray
 
-    def score(self, docs: DataFrame, min_grade: float, min_probability: float = 0.5) -> DataFrame:
+    def score(self, docs: DataFrame, min_grade: float, min_probability: float = 0.8) -> DataFrame:
         """Each row's ``doc_id``, ``expected_grade``, ``tail_probability`` of at least ``min_grade``, and ``kept``.
 
         A row is kept if that probability reaches ``min_probability``. An empty text has no features and gets what the
@@ -94,17 +119,16 @@ def _examples(docs: DataFrame, ratings: DataFrame, max_examples: int, max_entrie
     return chosen.sort_by([("draw", "ascending"), ("features", "ascending")])
 
 
-def _association(features: np.ndarray, offsets: np.ndarray, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that occur, and the likelihood-ratio statistic of each against having nothing to do with grades."""
-    present = sorted_distinct(features)
-    of_entry = np.repeat(grades.astype(np.int32), np.diff(offsets))
-    overall = np.bincount(features, minlength=1 << FEATURE_BITS)[present] / len(grades)
+def _association(features: np.ndarray, offsets: np.ndarray, grades: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The features that occur, how often, and the likelihood-ratio statistic of each against telling nothing."""
+    present, occurrences = np.unique(features, return_counts=True)
+    of_entry, overall = np.repeat(grades.astype(np.int32), np.diff(offsets)), occurrences / len(grades)
     statistic = np.zeros(len(present))
     for grade, size in enumerate(np.bincount(grades)):
         having = np.bincount(features[of_entry == grade], minlength=1 << FEATURE_BITS)[present]
         for seen, expected in ((having, size * overall), (size - having, size * (1 - overall))):
             statistic += 2 * seen * np.log(np.divide(seen, expected, out=np.ones(len(seen)), where=seen > 0))
-    return present, statistic
+    return present, occurrences, statistic
 
 
 def train_grade_model(
@@ -114,19 +138,19 @@ def train_grade_model(
 
     It is fitted on a sample, drawn by ``seed``, of at most ``max_examples`` ratings whose whole texts have at most
     ``max_entries`` features together. Ratings with a null or without a document are ignored, repeated rows count once,
-    and differing ratings of a document all count. A feature gets a weight only if it tells the grades apart by more
-    than the Bayesian information criterion asks, so that the chance words of a long text don't drown the telling ones.
+    and differing ratings of a document all count. So that chance words don't drown the telling ones, a feature gets a
+    weight only if it tells the grades apart by itself, and the more freedom the more each of its occurrences tells.
     """
     examples = _examples(docs, ratings, max_examples, max_entries, seed)
     values, grades = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     if len(values) < 2:
         return GradeModel(values, np.zeros(0), np.zeros(0, np.int32), np.zeros(0))
     features, offsets = from_blobs(examples["features"], np.int32)
-    present, statistic = _association(features, offsets, grades)
-    evidence = statistic / ((len(values) - 1) * np.log(len(grades)))
-    telling = present[evidence > 1]
+    present, occurrences, statistic = _association(features, offsets, grades)
+    is_telling = statistic > (len(values) - 1) * np.log(len(grades)) / 2
+    telling = present[is_telling]
     used = np.flatnonzero(np.isin(features, telling))
     weights, thresholds = fit_cumulative_link(
-        telling.searchsorted(features[used]), used.searchsorted(offsets), grades, np.log(evidence[evidence > 1])
+        telling.searchsorted(features[used]), used.searchsorted(offsets), grades, (statistic / occurrences)[is_telling]
     )
     return GradeModel(values, thresholds, telling, weights)
