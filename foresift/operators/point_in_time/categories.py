@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from foresift.functions import quoted
 from foresift.operators.point_in_time.history import History, cell_start
-from foresift.operators.skew import salted_join
 
 
 def _tally() -> list[Column]:
@@ -73,10 +72,10 @@ def _hand_down(history: History, stretches: DataFrame, series: Sequence[str]) ->
         F.min("top").alias("top"),
     ]
     for outer_width, width in pairwise(widths):
-        cells = history.cutoffs().select(*history.keys, cell_start(F.col("_cutoff"), width).alias("_cell")).distinct()
-        cells = cells.withColumn("_outer", cell_start(F.col("_cell"), outer_width))
+        cells = history.distinct_cutoffs().select(*history.keys, cell_start(F.col("_cutoff"), width).alias("_cell"))
+        cells = cells.distinct().withColumn("_outer", cell_start(F.col("_cell"), outer_width))
         pieces = (
-            salted_join(pieces.withColumnRenamed("_cell", "_outer"), cells, [*history.keys, "_outer"], hot=history.hot)
+            history.join_cells(pieces.withColumnRenamed("_cell", "_outer"), cells, [*history.keys, "_outer"])
             .withColumns({"since": F.greatest("since", "_cell"), "until": F.least("until", F.col("_cell") + width)})
             .where("since < until")
             .groupBy(*series, "_cell", "since", "until")

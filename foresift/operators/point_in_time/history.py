@@ -18,7 +18,7 @@ from foresift.operators.joins import join_all
 from foresift.operators.reshape import melt
 from foresift.operators.skew import HotKeys, find_hot_keys, salted_join
 from foresift.sources.tables import spread
-from foresift.sources.workspace import materialize
+from foresift.sources.workspace import materialize, materialize_sized
 
 DAY = timedelta(days=1)
 UNITS = {"d": DAY, "h": timedelta(hours=1), "m": timedelta(minutes=1), "s": timedelta(seconds=1)}
@@ -62,7 +62,7 @@ class History:
 
     Cutoffs and event times are rounded down to ``step`` and numbered, as ``_cutoff`` and ``_slot``. Null keys and null
     times match nothing. Features come as one row per key and cutoff, which :meth:`attach` joins back to the points.
-    ``busy_keys`` and ``crowded`` are measured when first needed, unless they are given.
+    ``busy_blocks`` and ``crowded`` are measured when first needed, unless they are given.
     """
 
     points: DataFrame
@@ -72,8 +72,9 @@ class History:
     event_time: str
     lookbacks: Sequence[Lookback]
     step: timedelta = DAY
-    busy_keys: HotKeys | None = None
+    busy_blocks: HotKeys | None = None
     crowded: bool | None = None
+    stored_cutoffs: DataFrame | None = None
 
     def __post_init__(self) -> None:
         if not self.lookbacks or len({lookback.label for lookback in self.lookbacks}) < len(self.lookbacks):
@@ -94,13 +95,20 @@ class History:
 
     @cached_property
     def hot(self) -> HotKeys:
-        """The keys with very many events."""
-        return self.busy_keys or find_hot_keys(self.events, self.keys)[0]
+        """The keys and blocks of time with very many events."""
+        return self.busy_blocks or find_hot_keys(self._blocked(self.slotted()), [*self.keys, "_block"])[0]
+
+    def slotted_points(self) -> DataFrame:
+        """All points with their ``_cutoff``."""
+        return self.points.withColumn("_cutoff", self._slot_of(self.points, self.cutoff))
 
     def cutoffs(self) -> DataFrame:
         """The key and the ``_cutoff`` of every point that has both."""
-        known = self.points.dropna(subset=[*self.keys, self.cutoff])
-        return known.select(*self.keys, self._slot_of(known, self.cutoff).alias("_cutoff"))
+        return self.slotted_points().select(*self.point_columns).dropna()
+
+    def distinct_cutoffs(self) -> DataFrame:
+        """Each of the :meth:`cutoffs` once."""
+        return self.cutoffs().distinct() if self.stored_cutoffs is None else self.stored_cutoffs
 
     def narrowed(self) -> "History":
         """The same history with only the events that some cutoff reaches, stored for several kinds of feature."""
@@ -110,12 +118,12 @@ class History:
         # A block is as long as the reach, so all cutoffs together cover just a head and a tail of it.
         head = F.max(F.when(~opens_here, closes))
         tail = F.min(F.when(opens_here, opens))
-        blocks = self._with_blocks(self.cutoffs()).groupBy(*self.keys, "_block")
+        known = replace(self, stored_cutoffs=materialize_sized(self.distinct_cutoffs()), busy_blocks=self.hot)
+        blocks = self._with_blocks(known.stored_cutoffs).groupBy(*self.keys, "_block")
         covered = blocks.agg(head.alias("_head"), tail.alias("_tail"))
-        events = self.slotted().withColumn("_block", self._block(F.col("_slot")))
-        nearby = salted_join(events, covered, [*self.keys, "_block"], hot=self.hot)
+        nearby = salted_join(self._blocked(self.slotted()), covered, [*self.keys, "_block"], hot=self.hot)
         reached = nearby.where("_slot <= _head OR _slot >= _tail").select(*map(quoted, self.events.columns))
-        return replace(self, events=spread(materialize(reached)), busy_keys=self.hot, crowded=self._is_crowded)
+        return replace(known, events=spread(materialize(reached)), crowded=known._is_crowded)
 
     def slotted(self) -> DataFrame:
         """The events with their ``_slot``."""
@@ -153,11 +161,15 @@ class History:
         cells = events.groupBy(*self.keys, "_width", "_outer_width", "_slot").agg(*aggregates)
         cells = cells.withColumn("_outer", cell_start(F.col("_slot"), F.col("_outer_width")))
         around = (cell_start(end, F.col("_outer_width")) for lookback in self.lookbacks for end in self._ends(lookback))
-        ends = self.cutoffs().distinct().select("*", levels)
+        ends = self.distinct_cutoffs().select("*", levels)
         ends = ends.withColumn("_outer", F.explode(F.array_distinct(F.array(*around))))
-        nearby = cells.join(ends, [*self.keys, "_width", "_outer_width", "_outer"])
+        nearby = self.join_cells(cells, ends, [*self.keys, "_width", "_outer_width", "_outer"])
         return nearby.where(reduce(operator.or_, map(self.piece_of, self.lookbacks)))
 
+    def join_cells(self, cells: DataFrame, cutoffs: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Join rows that stem from the events to rows of cutoffs. They can be hot only if some events are."""
+        return salted_join(cells, cutoffs, keys, hot=None if self.hot.parts else HotKeys.none())
+
     def piece_of(self, lookback: Lookback) -> Column:
         """Whether one of the :meth:`cells` lies wholly in a window while the next wider cell around it does not."""
         first, last = self._ends(lookback)
@@ -170,8 +182,8 @@ class History:
         ``cutoffs`` replaces the points by other rows, which must also agree in any further column that both frames
         have.
         """
-        blocks = self._with_blocks(self.cutoffs().distinct() if cutoffs is None else cutoffs)
-        blocked = slots.withColumn("_block", self._block(F.col("_slot")))
+        blocks = self._with_blocks(self.distinct_cutoffs() if cutoffs is None else cutoffs)
+        blocked = self._blocked(slots)
         nearby = salted_join(
             blocked, blocks, [name for name in blocks.columns if name in blocked.columns], hot=self.hot
         )
@@ -204,9 +216,7 @@ class History:
             ),
         )
 
-    def attach(
-        self, *features: DataFrame, to: DataFrame | None = None, zero: Iterable[str] = (), hot: HotKeys | None = None
-    ) -> DataFrame:
+    def attach(self, *features: DataFrame, to: DataFrame | None = None, zero: Iterable[str] = ()) -> DataFrame:
         """The points with their features. Without events the counts and the ``zero`` columns are 0, the rest null.
 
         The first of ``features`` must cover the others. ``to`` are the points with further columns already added.
@@ -214,7 +224,7 @@ class History:
         rows = self.points if to is None else to
         merged = join_all(features, self.point_columns, "left")
         slotted = rows.withColumn("_cutoff", self._slot_of(rows, self.cutoff))
-        hot = hot or find_hot_keys(self.points, self.keys)[0]
+        [hot] = find_hot_keys(self.slotted_points(), self.point_columns)
         attached = salted_join(slotted, merged, self.point_columns, "left", hot).drop("_cutoff")
         counts = {*zero, *(f"n_{lookback.label}" for lookback in self.lookbacks)}.intersection(merged.columns)
         return attached.withColumns({name: or_zero(quoted(name)) for name in counts})
@@ -223,7 +233,7 @@ class History:
     def _is_crowded(self) -> bool:
         if self.crowded is not None or len(self.reach) <= CROWD:
             return bool(self.crowded)
-        blocks = self.cutoffs().distinct().groupBy(*self.keys, self._block(F.col("_cutoff"))).count()
+        blocks = self.distinct_cutoffs().groupBy(*self.keys, self._block(F.col("_cutoff"))).count()
         return not blocks.where(F.col("count") > CROWD).isEmpty()
 
     def _ends(self, lookback: Lookback) -> tuple[Column, Column]:
@@ -236,6 +246,9 @@ class History:
     def _block(self, slot: Column) -> Column:
         return floor_div(slot, len(self.reach))
 
+    def _blocked(self, slots: DataFrame) -> DataFrame:
+        return slots.withColumn("_block", self._block(F.col("_slot")))
+
     def _with_blocks(self, cutoffs: DataFrame) -> DataFrame:
         """Each cutoff with the two blocks of time that it reaches into, which makes the range join an equi-join."""
         first = self._block(F.col("_cutoff") - self.reach[-1])

@@ -16,7 +16,6 @@ from foresift.operators.point_in_time.discovery import FeatureSwitches, Relation
 from foresift.operators.point_in_time.history import History, Lookback
 from foresift.operators.point_in_time.medians import window_medians
 from foresift.operators.point_in_time.moments import AGE, GAP, window_statistics
-from foresift.operators.skew import find_hot_keys
 from foresift.sources.locations import Location, parquet_tables, read_inputs
 from foresift.sources.tables import read_table, require_columns, save_table
 from foresift.sources.workspace import job_folder
@@ -100,11 +99,10 @@ def derive_loan_features(loans: DataFrame, profiles: DataFrame, transactions: Da
     timing = [*MOMENTS, "median"]
     summaries = window_statistics(history, {"amount": [*MOMENTS, "missing", "latest"], AGE: timing, GAP: timing})
     categories = history.widen(window_value_counts(history, attributes), dict.fromkeys(attributes, CATEGORY_STATISTICS))
-    [frequent_borrowers] = find_hot_keys(loans, CUSTOMER)
     primary = history.points.select("loan_id", "customer_id", "bad_loan", "cutoff")
-    described = lookup_join(primary, profiles.select(*CUSTOMER, *PROFILE_COLUMNS), CUSTOMER, hot=frequent_borrowers)
+    described = lookup_join(primary, profiles.select(*CUSTOMER, *PROFILE_COLUMNS), CUSTOMER)
     medians = window_medians(history, ["amount"])
-    features = history.attach(summaries, medians, categories, to=described, hot=frequent_borrowers)
+    features = history.attach(summaries, medians, categories, to=described)
     return features.withColumn("title_words", word_count("emp_title")).select(
         *NUMERIC_COLUMNS, *(name for name in categories.columns if name not in history.point_columns)
     )

@@ -11,7 +11,7 @@ from foresift.functions.numeric import finite
 from foresift.operators.point_in_time.categories import window_variety
 from foresift.operators.point_in_time.history import History, Lookback
 from foresift.operators.point_in_time.moments import window_statistics
-from foresift.operators.skew import find_hot_keys, salted_join
+from foresift.operators.skew import salted_join
 from foresift.sources.tables import read_table, save_table
 from foresift.sources.workspace import job_folder, materialize
 
@@ -45,7 +45,6 @@ def basket_labels(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def order_history_features(orders: DataFrame, lines: DataFrame, lookback: Lookback = HISTORY) -> DataFrame:
     """Per order, the customer's orders in the ``lookback``, and their lines' products, prices and shipping times."""
     orders = orders.select("o_orderkey", "o_custkey", "o_orderdate")
-    [regulars] = find_hot_keys(orders, ["o_custkey"])
     order_history = History(
         points=orders,
         events=orders,
@@ -54,7 +53,6 @@ def order_history_features(orders: DataFrame, lines: DataFrame, lookback: Lookba
         event_time="o_orderdate",
         lookbacks=[lookback],
         step=timedelta(minutes=1),
-        busy_keys=regulars,
     ).narrowed()
     priced = lines.select(
         F.col("l_orderkey").alias("o_orderkey"), "l_partkey", finite("l_extendedprice").alias("price"), "l_shipdate"
@@ -84,9 +82,7 @@ def order_history_features(orders: DataFrame, lines: DataFrame, lookback: Lookba
         *history.point_columns, "n_unique AS n_products", "most_frequent AS top_product"
     )
     counts = ["n_orders", "n_lines", "n_products"]
-    return history.attach(numbers, products, zero=counts, hot=regulars).select(
-        "o_orderkey", *counts, "top_product", *names
-    )
+    return history.attach(numbers, products, zero=counts).select("o_orderkey", *counts, "top_product", *names)
 
 
 @job
