@@ -1 +1,5 @@
 """Learners. Spark passes over the rows; only matrices whose size depends on the number of features leave the tasks."""
+
+
+class NotConverged(ArithmeticError):
+    """A fit has used up its passes without settling, so there is no result to trust."""

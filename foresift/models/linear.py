@@ -1,118 +1,102 @@
 """Regularised generalised linear models over mixed columns, fitted by MLlib and scored by column expressions.
 
-Scoring needs no model runtime, never returns null, and can say which input weighed most in each row.
+A category may have any number of levels. Each level's effect on the label, shrunk by how few rows it has, lives in a
+table that is joined to the rows, and the model weighs each category's effects as a whole. Scoring needs no model
+runtime, never returns null, and can say which input weighed most in each row.
 """
 
 import json
 import logging
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foresift.functions import constant, quoted
-from foresift.functions.numeric import add_up, or_zero, sigmoid
-from foresift.operators.ranking import top_k_per_group
-from foresift.sources.tables import spread
-from foresift.sources.workspace import is_complete
+from foresift.functions import quoted
+from foresift.functions.numeric import add_up, sigmoid
+from foresift.functions.text import category_label
+from foresift.models import NotConverged
+from foresift.operators.skew import salted_join
+from foresift.sources.tables import save_table, spread
+from foresift.sources.workspace import is_complete, materialize, materialize_sized
 
 logger = logging.getLogger(__name__)
 
 LINKS = {"binomial": "logit", "poisson": "log", "gamma": "log"}
 MAX_DEVIATIONS = 4.0
-MAX_LEVELS = 40
-MIN_LEVEL_ROWS = 10
+MAX_ITERATIONS = 100
+# The size of a telling level effect, on the scale of the link. It is to categories what a deviation is to numbers.
+EFFECT_UNIT = 0.2
+LEVEL_SCHEMA = "feature string, level string, share double, effect double"
 
 
 @dataclass(frozen=True)
-class NumberTerm:
-    """A standardised number. Missing values count as the mean, and extreme ones as ``MAX_DEVIATIONS`` from it."""
+class Term:
+    """A standardised ``column``: a number itself, or the effect of a category's level.
+
+    Missing values count as the mean, and extreme ones as ``limit`` deviations from it.
+    """
 
     feature: str
+    column: str
     mean: float
     deviation: float
-    weights: Sequence[float] = (0.0,)
+    limit: float
+    weight: float = 0.0
 
-    def encoded(self) -> Column:
-        """The term's entries of the design matrix."""
-        return F.array(self._standardised())
+    def standardised(self) -> Column:
+        """The term's entry of the design matrix."""
+        z = f"coalesce(nanvl((double({quoted(self.column)}) - {self.mean!r}D) / {self.deviation!r}D, 0D), 0D)"
+        return F.expr(f"greatest(least({z}, double('{self.limit}')), double('{-self.limit}'))")
 
     def effect(self) -> Column:
         """How far the term moves the linear predictor from that of an average row."""
-        return self._standardised() * self.weights[0]
+        return self.standardised() * self.weight
 
-    @property
-    def average(self) -> float:
-        """The term's part of the linear predictor of an average row."""
-        return 0.0
 
-    def _standardised(self) -> Column:
-        z = f"coalesce(nanvl((double({quoted(self.feature)}) - {self.mean!r}D) / {self.deviation!r}D, 0D), 0D)"
-        return F.expr(f"greatest(least({z}, {MAX_DEVIATIONS}D), -{MAX_DEVIATIONS}D)")
-
-
-@dataclass(frozen=True)
-class CategoryTerm:
-    """One indicator per common level of a category. Null, rare and unseen levels share the baseline."""
-
-    feature: str
-    levels: Sequence[str]
-    shares: Sequence[float]
-    weights: Sequence[float]
-
-    def encoded(self) -> Column:
-        """The term's entries of the design matrix."""
-        size = len(self.levels)
-        place = F.array_position(constant(self.levels, "array<string>"), F.col(quoted(self.feature)).cast("string"))
-        # A window onto zeros with a single 1 among them, shifted so that the 1 falls on the level or outside.
-        ruler = constant([0.0] * size + [1.0] + [0.0] * size, "array<double>")
-        return F.slice(ruler, (size + 2 - or_zero(place)).cast("int"), size)
-
-    def effect(self) -> Column:
-        """How far the term moves the linear predictor from that of an average row."""
-        weights = constant(dict(zip(self.levels, self.weights)), "map<string,double>")
-        return F.coalesce(weights[F.col(quoted(self.feature)).cast("string")], F.lit(0.0)) - self.average
-
-    @property
-    def average(self) -> float:
-        """The term's part of the linear predictor of an average row."""
-        return math.fsum(share * weight for share, weight in zip(self.shares, self.weights))
+def _joined(rows: DataFrame, levels: DataFrame, feature: str, value: Column, name: str) -> DataFrame:
+    """Add, as ``name``, a ``value`` from the entry of ``levels`` for each row's level of ``feature``."""
+    own = levels.where(F.col("feature") == feature).select(F.col("level").alias("_level"), value.alias(name))
+    labelled = rows.withColumn("_level", category_label(F.col(quoted(feature)).cast("string")))
+    return salted_join(labelled, own, ["_level"], "left").drop("_level")
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A fitted model: a probability for the ``binomial`` family, a positive mean for ``poisson`` and ``gamma``."""
+    """A fitted model: a probability for the ``binomial`` family, a positive mean for ``poisson`` and ``gamma``.
+
+    ``levels`` has the ``LEVEL_SCHEMA``, or is None without categories. Null is a level; unseen levels have no effect.
+    """
 
     family: str
     inputs: Sequence[str]
     intercept: float
-    terms: Sequence[NumberTerm | CategoryTerm]
-
-    def prediction(self) -> Column:
-        """The predicted mean of the label."""
-        typical = self.intercept + math.fsum(term.average for term in self.terms)
-        predictor = add_up(term.effect() for term in self.terms) + typical
-        return sigmoid(predictor) if self.family == "binomial" else F.exp(predictor)
-
-    def top_feature(self) -> Column:
-        """The input that moves a row's prediction furthest from that of an average row."""
-        if not self.terms:
-            return F.lit(self.inputs[0])
-        sizes = (F.struct(F.abs(term.effect()).alias("size"), F.lit(term.feature).alias("name")) for term in self.terms)
-        return F.array_max(F.array(*sizes))["name"]
-
-    def outputs(self) -> Mapping[str, Column]:
-        """``score`` and ``top_feature``, which make this a model for ``operators.scoring``."""
-        return {"score": self.prediction(), "top_feature": self.top_feature()}
+    terms: Sequence[Term] = ()
+    levels: DataFrame | None = None
+
+    def transform(self, frame: DataFrame, name: str = "score") -> DataFrame:
+        """Add the predicted mean as ``name``, and the ``top_feature`` that moves it furthest from an average row's."""
+        categories = [term for term in self.terms if term.column != term.feature]
+        for term in categories:
+            frame = _joined(frame, self.levels, term.feature, F.col("effect"), term.column)
+        predictor = add_up(term.effect() for term in self.terms) + self.intercept
+        sizes = [F.struct(F.abs(term.effect()).alias("size"), F.lit(term.feature).alias("name")) for term in self.terms]
+        outputs = {
+            name: sigmoid(predictor) if self.family == "binomial" else F.exp(predictor),
+            "top_feature": F.array_max(F.array(*sizes))["name"] if sizes else F.lit(self.inputs[0]),
+        }
+        return frame.withColumns(outputs).drop(*(term.column for term in categories))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as one line of JSON."""
-        spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(self)))).write.mode("overwrite").text(path)
+        """Write the levels as a table, and then the rest as one line of JSON."""
+        if self.levels is not None:
+            save_table(self.levels, f"{path}.levels")
+        saved = {**vars(self), "terms": list(map(asdict, self.terms)), "levels": self.levels is not None}
+        spark.range(1, numPartitions=1).select(F.lit(json.dumps(saved))).write.mode("overwrite").text(path)
         logger.info("Saved a %s model with %d terms to %s", self.family, len(self.terms), path)
 
     @classmethod
@@ -121,8 +105,66 @@ class LinearModel:
         if not is_complete(spark, path):
             raise FileNotFoundError(f"There is no saved model at {path}.")
         saved = json.loads(spark.read.text(path).first()[0])
-        terms = [(CategoryTerm if "levels" in term else NumberTerm)(**term) for term in saved["terms"]]
-        return cls(**{**saved, "terms": terms})
+        levels = spark.read.schema(LEVEL_SCHEMA).parquet(f"{path.rstrip('/')}.levels") if saved["levels"] else None
+        return cls(**{**saved, "terms": [Term(**term) for term in saved["terms"]], "levels": levels})
+
+
+def shrunk_effect(total: Column, weight: Column, mean: float, shrinkage: float, family: str = "binomial") -> Column:
+    """How far a group's mean label lies from ``mean`` on the link's scale, after adding ``shrinkage`` average rows."""
+    shrunk = (total + shrinkage * mean) / (weight + shrinkage)
+    return F.log(shrunk / (1 - shrunk) * (1 - mean) / mean if family == "binomial" else shrunk / mean)
+
+
+@dataclass(frozen=True)
+class Design:
+    """Training ``rows`` with ``_label``, ``_weight`` and the columns of the ``terms``, which are the inputs that vary.
+
+    The effect of a row's level leaves that row out, or a rare level would give its own label away.
+    """
+
+    rows: DataFrame
+    n: int
+    mean: float
+    terms: Sequence[Term] = ()
+    levels: DataFrame | None = None
+
+    @classmethod
+    def learn(
+        cls,
+        rows: DataFrame,
+        numeric: Sequence[str],
+        categorical: Sequence[str],
+        family: str = "binomial",
+        shrinkage: float = 30.0,
+        max_deviations: float = MAX_DEVIATIONS,
+    ) -> "Design":
+        """Measure stored ``rows``. Half a row joins the mean label, so that its link exists for one class or none."""
+        finite = [f"if(abs(double({name})) < double('inf'), double({name}), NULL)" for name in map(quoted, numeric)]
+        n, mean, label_varies, *spreads = rows.selectExpr(
+            "count(*)",
+            "coalesce((sum(_weight * _label) + 0.5) / (sum(_weight) + 1), 0.5D)",
+            "min(_label) < max(_label)",
+            *(f"struct(avg({value}), stddev_pop({value}), min({value}) < max({value}))" for value in finite),
+        ).first()
+        terms = [
+            Term(name, name, centre, deviation, max_deviations)
+            for name, (centre, deviation, varies) in zip(numeric, spreads)
+            if label_varies and varies and 0 < deviation < math.inf
+        ]
+        if not (label_varies and categorical):
+            return cls(rows, n, mean, terms)
+
+        labels = (category_label(F.col(quoted(name)).cast("string")).alias(name) for name in categorical)
+        stacked = rows.select("_label", "_weight", *labels).unpivot(["_label", "_weight"], None, "feature", "level")
+        sums = (f"count(*) / {n} AS share", "sum(_weight) AS weight", "sum(_weight * _label) AS total")
+        tallies = materialize_sized(stacked.groupBy("feature", "level").agg(*map(F.expr, sums)))
+        others = F.expr("_tally.total - _weight * _label"), F.expr("_tally.weight - _weight")
+        for number, name in enumerate(categorical):
+            terms.append(Term(name, f"_effect_{number}", 0.0, EFFECT_UNIT, math.inf))
+            rows = _joined(rows, tallies, name, F.struct("total", "weight"), "_tally")
+            rows = rows.withColumn(terms[-1].column, shrunk_effect(*others, mean, shrinkage, family)).drop("_tally")
+        effect = shrunk_effect(F.col("total"), F.col("weight"), mean, shrinkage, family)
+        return cls(rows, n, mean, terms, tallies.select("feature", "level", "share", effect.alias("effect")))
 
 
 def fit_linear_model(
@@ -133,41 +175,37 @@ def fit_linear_model(
     family: str = "binomial",
     weight: Column | None = None,
     shrinkage: float = 30.0,
+    max_deviations: float = MAX_DEVIATIONS,
 ) -> LinearModel:
     """Learn ``label`` from the rows where it is not null.
 
-    ``shrinkage`` is the strength of the ridge penalty, in rows that show no effect, so it fades as the data grow. With
-    no rows, one class or no varying input, the model predicts a constant.
+    ``shrinkage`` is the strength of the ridge penalty, in rows that show no effect, so it fades as the data grow.
+    Numbers count as at most ``max_deviations`` standard deviations from their mean. With no rows, one class or no
+    varying input, the model predicts a constant.
     """
     rows = training.select(
         label.cast("double").alias("_label"),
         (F.lit(1.0) if weight is None else weight.cast("double")).alias("_weight"),
         *map(quoted, [*numeric, *categorical]),
     ).where("_label IS NOT NULL AND _weight > 0")
-    rows.persist()
-    try:
-        overall = rows.selectExpr(
-            "count(*) AS n",
-            "coalesce(sum(_weight), 0) AS weight",
-            "coalesce(sum(_weight * _label), 0) AS total",
-            "min(_label) < max(_label) AS varies",
-        ).first()
-        baseline = LinearModel(family, [*numeric, *categorical], _constant_predictor(family, overall), [])
-        terms = learn_terms(rows, numeric, categorical) if overall["varies"] else []
-        if not terms:
-            return baseline
-        learner = GeneralizedLinearRegression(
-            family=family, link=LINKS[family], labelCol="_label", weightCol="_weight", regParam=shrinkage / overall["n"]
-        )
-        design = spread(rows).select(
-            "_label", "_weight", array_to_vector(F.concat(*(t.encoded() for t in terms))).alias("features")
-        )
-        fitted = fit_cached(learner, design)
-    finally:
-        rows.unpersist()
-    weights = iter(fitted.coefficients.toArray().tolist())
-    terms = [replace(term, weights=[next(weights) for _ in term.weights]) for term in terms]
-    return replace(baseline, intercept=fitted.intercept, terms=terms)
+    design = Design.learn(materialize(rows), numeric, categorical, family, shrinkage, max_deviations)
+    inputs = [*numeric, *categorical]
+    if not design.terms:
+        return LinearModel(family, inputs, math.log(design.mean / (1 - design.mean if family == "binomial" else 1)))
+    learner = GeneralizedLinearRegression(
+        family=family,
+        link=LINKS[family],
+        labelCol="_label",
+        weightCol="_weight",
+        regParam=shrinkage / design.n,
+        maxIter=MAX_ITERATIONS,
+    )
+    features = array_to_vector(F.array(*(term.standardised() for term in design.terms))).alias("features")
+    fitted = fit_cached(learner, spread(design.rows).select("_label", "_weight", features))
+    if fitted.summary.numIterations >= MAX_ITERATIONS:
+        raise NotConverged(f"The {family} model has not settled after {MAX_ITERATIONS} iterations.")
+    terms = [replace(term, weight=weight) for term, weight in zip(design.terms, fitted.coefficients.toArray().tolist())]
+    return LinearModel(family, inputs, fitted.intercept, terms, design.levels)
 
 
 def fit_cached(learner: GeneralizedLinearRegression, design: DataFrame) -> GeneralizedLinearRegressionModel:
@@ -177,31 +215,3 @@ def fit_cached(learner: GeneralizedLinearRegression, design: DataFrame) -> Gener
         return learner.fit(design)
     finally:
         design.unpersist()
-
-
-def learn_terms(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> list[NumberTerm | CategoryTerm]:
-    """How to encode each column that varies in ``rows``: its mean and deviation, or its commonest levels."""
-    finite_values = [f"if(abs(double({name})) < double('inf'), double({name}), NULL)" for name in map(quoted, numeric)]
-    n, *spreads = rows.selectExpr(
-        "count(*)",
-        *(f"struct(avg({value}), stddev_pop({value}), min({value}) < max({value}))" for value in finite_values),
-    ).first()
-    terms = [NumberTerm(name, mean, deviation) for name, (mean, deviation, varies) in zip(numeric, spreads) if varies]
-    terms = [term for term in terms if 0 < term.deviation < math.inf]
-    if categorical:
-        texts = rows.select(*(F.col(quoted(name)).cast("string").alias(name) for name in categorical))
-        counts = texts.unpivot([], None, "feature", "level").dropna().groupBy("feature", "level").count()
-        common = counts.where(F.col("count") >= MIN_LEVEL_ROWS)
-        levels = defaultdict(dict)
-        for row in sorted(top_k_per_group(common, ["feature"], [F.desc("count"), "level"], MAX_LEVELS).collect()):
-            levels[row["feature"]][row["level"]] = row["count"] / n
-        terms += [
-            CategoryTerm(name, list(seen), list(seen.values()), [0.0] * len(seen)) for name, seen in levels.items()
-        ]
-    return terms
-
-
-def _constant_predictor(family: str, overall: Row) -> float:
-    """The link of the mean label. Half a row is added, so that it exists without rows and with a single class."""
-    mean = (overall["total"] + 0.5) / (overall["weight"] + 1)
-    return math.log(mean / (1 - mean)) if family == "binomial" else math.log(mean)

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foresift.models.grouped import centred, cross_products, solve_least_squares
-from foresift.models.linear import learn_terms
+from foresift.models.linear import Design
+from foresift.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -68,16 +69,14 @@ def reduce_features(
 ) -> DataFrame:
     """One row per feature list tried, from the full one down, until ``patience`` lists have failed to beat the best.
 
-    Spark passes over the rows once, for the cross products of each of the few values of ``fold``. Every ridge
-    regression of every step is trained and validated from those, so the number of steps adds nothing to the cost.
+    ``label`` is 0 or 1. Spark passes over the encoded rows once, for the cross products of each of the few values of
+    ``fold``. Every ridge regression of every step is trained and validated from those, so steps add no cost.
     """
-    rows = training.where(label.isNotNull())
-    terms = learn_terms(rows, numeric, categorical)
-    ends = np.cumsum([len(term.weights) for term in terms], dtype=int)
-    columns = {term.feature: np.arange(end - len(term.weights), end) for term, end in zip(terms, ends)}
-    design = F.concat(*(term.encoded() for term in terms), F.array(label.cast("double")))
-    summed = cross_products(rows.withColumn("_fold", fold), ["_fold"], design)
-    folds = [np.reshape(products, (ends[-1] + 2, -1)) for _, products in sorted(summed.collect())] if terms else []
+    rows = training.withColumns({"_label": label.cast("double"), "_weight": F.lit(1.0), "_fold": fold})
+    design = Design.learn(materialize(rows.where("_label IS NOT NULL")), numeric, categorical, shrinkage=shrinkage)
+    columns = {term.feature: np.array([at]) for at, term in enumerate(design.terms)}
+    summed = cross_products(design.rows, ["_fold"], F.array(*(term.standardised() for term in design.terms), "_label"))
+    folds = [np.reshape(products, (len(columns) + 2, -1)) for _, products in sorted(summed.collect())]
 
     features, steps, best = list(columns), [], np.inf
     while features and patience:

@@ -21,8 +21,8 @@ class RowModel(Protocol):
     def inputs(self) -> Sequence[str]:
         """The columns that it reads."""
 
-    def outputs(self) -> Mapping[str, Column]:
-        """The columns that it adds, as expressions over its inputs."""
+    def transform(self, frame: DataFrame) -> DataFrame:
+        """Every row with the model's outputs added, or replaced if they are there."""
 
 
 @dataclass(frozen=True)
@@ -32,6 +32,10 @@ class FormulaModel:
     inputs: Sequence[str]
     outputs: Callable[[], Mapping[str, Column]]
 
+    def transform(self, frame: DataFrame) -> DataFrame:
+        """Add the ``outputs``."""
+        return frame.withColumns(dict(self.outputs()))
+
 
 @dataclass(frozen=True)
 class PandasModel:
@@ -41,21 +45,21 @@ class PandasModel:
     predict: Callable[[pd.DataFrame], Sequence[float]]
     name: str = "score"
 
-    def outputs(self) -> Mapping[str, Column]:
-        """The prediction, under ``name``."""
+    def transform(self, frame: DataFrame) -> DataFrame:
+        """Add the prediction as ``name``."""
         predict = self.predict
 
         @F.pandas_udf("double")
         def predicted(batch: pd.DataFrame) -> pd.Series:
             return pd.Series(predict(batch), dtype="float64")
 
-        return {self.name: predicted(F.struct(*map(quoted, self.inputs)))}
+        return frame.withColumn(self.name, predicted(F.struct(*map(quoted, self.inputs))))
 
 
 def score_rows(frame: DataFrame, model: RowModel) -> DataFrame:
     """Every row of ``frame`` with the model's outputs added."""
     require_columns(frame, model.inputs, "The table to score")
-    return frame.withColumns(dict(model.outputs()))
+    return model.transform(frame)
 
 
 def conditional_curves(frame: DataFrame, model: RowModel, output: str, feature: str, levels: Sequence) -> DataFrame:
@@ -64,7 +68,7 @@ def conditional_curves(frame: DataFrame, model: RowModel, output: str, feature:
     ``feature`` holds the level in the result, and ``centered`` is ``output`` less the row's output at the lowest level.
     """
     typed_levels = F.lit(sorted(levels)).cast(f"array<{frame.schema[feature].dataType.simpleString()}>")
-    anchored = frame.withColumn(feature, F.get(typed_levels, 0)).withColumn("_anchor", model.outputs()[output])
+    anchored = score_rows(frame.withColumn(feature, F.get(typed_levels, 0)), model).withColumnRenamed(output, "_anchor")
     curves = score_rows(anchored.withColumn(feature, F.explode(typed_levels)), model)
     return curves.withColumn("centered", F.col(output) - F.col("_anchor")).drop("_anchor")
 

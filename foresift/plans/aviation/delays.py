@@ -10,7 +10,7 @@ from foresift.catalog import job
 from foresift.functions.arrays import top_labels
 from foresift.functions.dates import parse_day, slot_start
 from foresift.functions.numeric import scale_to_total
-from foresift.models.linear import fit_linear_model
+from foresift.models.linear import MAX_DEVIATIONS, fit_linear_model
 from foresift.operators.point_in_time.history import History, Lookback
 from foresift.operators.point_in_time.moments import window_statistics
 from foresift.operators.ranking import commonest_values, fold_rare
@@ -89,7 +89,11 @@ def flight_panel_features(spark: SparkSession, data_dir: str, output_dir: str |
 
 @job
 def flight_delay_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, scoring_from: date = SCORING_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scoring_from: date = SCORING_FROM,
+    max_deviations: float = MAX_DEVIATIONS,
 ) -> DataFrame:
     """Learn take-off delays from the schedule and recent delays of earlier flights, and score the later ones."""
     folder = job_folder(spark, output_dir)
@@ -102,10 +106,17 @@ def flight_delay_model(
     )
     is_later = F.col("flight_day") >= scoring_from
     categories = ["weekday", "carrier_code", "origin_airport", "destination_airport"]
-    model = fit_linear_model(features.where(~is_later), F.col("delayed"), ["hour", *recent], categories, shrinkage=100)
+    model = fit_linear_model(
+        features.where(~is_later),
+        F.col("delayed"),
+        ["hour", *recent],
+        categories,
+        shrinkage=100,
+        max_deviations=max_deviations,
+    )
     model.save(spark, f"{folder}/delay_model")
-    scores = features.where(is_later).select("flight_id", "flight_day", model.prediction().alias("probability"))
-    return save_table(scores, f"{folder}/delay_scores")
+    scores = model.transform(features.where(is_later), "probability")
+    return save_table(scores.select("flight_id", "flight_day", "probability"), f"{folder}/delay_scores")
 
 
 @job

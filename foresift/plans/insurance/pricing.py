@@ -1,6 +1,7 @@
 """Pricing car insurance: rating data, a frequency-severity model, and what repricing does to a portfolio."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from foresift.catalog import job
 from foresift.functions import ColumnOrName, column
 from foresift.functions.numeric import clip, equal_width_bin, is_finite, nan_to_null, or_zero
-from foresift.models.linear import fit_linear_model
+from foresift.models.linear import MAX_DEVIATIONS, fit_linear_model
 from foresift.operators.ordered import distribution_bin, running_totals
 from foresift.operators.skew import salted_join, with_group_aggregates
 from foresift.sources.files import write_csv
@@ -75,7 +76,11 @@ def insurance_rating_prep(spark: SparkSession, data_dir: str, output_dir: str |
 
 @job
 def insurance_loss_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pricing_from: date = PRICING_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pricing_from: date = PRICING_FROM,
+    max_deviations: float = MAX_DEVIATIONS,
 ) -> DataFrame:
     """Learn claims per year (Poisson) and loss per claim (gamma) from earlier policies, and price the later ones."""
     folder = job_folder(spark, output_dir)
@@ -91,21 +96,22 @@ def insurance_loss_model(
             }
         )
     )
-    training = policies.where(~is_later)
-    inputs = (RATING_NUMBERS, [*SEGMENTS, "age_band"])
-    frequency = fit_linear_model(
-        training, F.expr("claims / exposure"), *inputs, "poisson", F.col("exposure"), shrinkage=150
-    )
-    severity = fit_linear_model(training, F.col("severity"), *inputs, "gamma", F.col("claims"), shrinkage=100)
-    frequency.save(spark, f"{folder}/frequency_model")
-    severity.save(spark, f"{folder}/severity_model")
-    expected = policies.where(is_later).select(
-        "policy_id",
-        "exposure",
-        "loss",
-        (frequency.prediction() * F.col("exposure")).alias("frequency"),
-        severity.prediction().alias("severity"),
+    fit = partial(
+        fit_linear_model,
+        policies.where(~is_later),
+        numeric=RATING_NUMBERS,
+        categorical=[*SEGMENTS, "age_band"],
+        max_deviations=max_deviations,
     )
+    models = {
+        "rate": fit(F.expr("claims / exposure"), family="poisson", weight=F.col("exposure"), shrinkage=150),
+        "severity": fit(F.col("severity"), family="gamma", weight=F.col("claims"), shrinkage=100),
+    }
+    later = policies.where(is_later)
+    for name, model in models.items():
+        model.save(spark, f"{folder}/{name}_model")
+        later = model.transform(later, name)
+    expected = later.selectExpr("policy_id", "exposure", "loss", "rate * exposure AS frequency", "severity")
     priced = materialize(expected.withColumn("expected_loss", F.expr("frequency * severity")))
     return save_table(with_balanced_premium(priced, "expected_loss", "premium"), f"{folder}/priced_policies")
 

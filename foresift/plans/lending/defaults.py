@@ -7,18 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.catalog import job
-from foresift.functions.numeric import finite, flag
-from foresift.models.linear import LinearModel, fit_linear_model
+from foresift.functions.numeric import finite, or_zero
+from foresift.models.linear import MAX_DEVIATIONS, LinearModel, fit_linear_model, shrunk_effect
 from foresift.models.selection import reduce_features
 from foresift.operators.classification import holdout_report
 from foresift.operators.joins import lookup_join
-from foresift.operators.point_in_time.history import Lookback
+from foresift.operators.point_in_time.history import History, Lookback
 from foresift.operators.point_in_time.moments import window_statistics
-from foresift.operators.ranking import commonest_values
 from foresift.operators.sampling import group_fold, in_sample, with_stratified_fold
-from foresift.operators.skew import find_hot_keys
-from foresift.plans.lending.recipe import CUSTOMER, dated_transactions, transaction_history
-from foresift.sources.files import clean_name
+from foresift.operators.skew import salted_join, with_group_aggregates
+from foresift.plans.lending.recipe import CUSTOMER, transaction_history
 from foresift.sources.tables import log_report, read_table, save_table
 from foresift.sources.workspace import job_folder, materialize
 
@@ -27,7 +25,7 @@ SCORING_FROM = date(2023, 10, 1)
 LOOKBACKS = tuple(Lookback.days(start, 1) for start in (7, 14, 30))
 PROFILE_NUMBERS = ("annual_inc", "installment", "int_rate", "loan_amnt", "credit_score")
 PROFILE_CATEGORIES = ("grade", "home_ownership", "purpose", "loan_term", "verification_status")
-TRACKED_PURCHASES = 8
+SHRINKAGE = 300
 
 
 @dataclass(frozen=True)
@@ -44,33 +42,46 @@ def defaulted() -> Column:
     return F.when(F.col("bad_loan") == "Yes", 1).when(F.col("bad_loan") == "No", 0)
 
 
+def purchase_risk(history: History, known_until: date) -> DataFrame:
+    """Per prediction point, how far all the kinds of purchase in its windows move the log-odds of a default.
+
+    Each kind is judged by the loans that other customers took after buying it, before ``known_until``.
+    """
+    point, habit = history.point_columns, [*CUSTOMER, "purchase"]
+    known = history.slotted_points().where(F.col("cutoff") < known_until)
+    outcomes = known.groupBy(*point).agg(F.count(defaulted()).alias("n"), F.sum(defaulted()).alias("bad"))
+    [rate] = known.agg((or_zero(F.sum(defaulted())) + 0.5) / (F.count(defaulted()) + 1)).first()
+    days = history.slotted().select(*CUSTOMER, "_slot", F.lower(F.trim("description")).alias("purchase")).dropna()
+    bought = materialize(history.pairs(days.distinct()).select(*point, "purchase").distinct())
+    judged = salted_join(bought, outcomes, point, "left").groupBy(*habit)
+    habits = materialize(judged.agg(*(or_zero(F.sum(name)).alias(name) for name in ("n", "bad"))))
+    compared = with_group_aggregates(habits, ["purchase"], all_n=F.sum("n"), all_bad=F.sum("bad"))
+    effect = shrunk_effect(F.expr("all_bad - bad"), F.expr("all_n - n"), rate, SHRINKAGE).alias("effect")
+    weighed = salted_join(bought, compared.select(*habit, effect), habit)
+    return weighed.groupBy(*point).agg(F.sum("effect").alias("purchase_risk"))
+
+
 def modelling_table(
     loans: DataFrame, profiles: DataFrame, transactions: DataFrame, known_until: date
 ) -> ModellingTable:
     """The inputs of the default model, derived alike for training and scoring.
 
-    The purchases that get a feature of their own are the commonest before ``known_until``. Numbers are put on a signed
-    log scale, because incomes and amounts have very long tails.
+    Only outcomes before ``known_until`` go into them. Numbers are put on a signed log scale, because incomes and
+    amounts have very long tails.
     """
-    purchase = F.lower(F.trim("description"))
-    earlier = dated_transactions(transactions).where(F.col("txn_date") < known_until).groupBy("description").count()
-    tracked = {
-        f"purchase_{place}_{clean_name(text)[:40]}": flag(purchase == text)
-        for place, text in enumerate(commonest_values(earlier, purchase, TRACKED_PURCHASES, weight="count"), 1)
-    }
-    events = transactions.withColumns({"amount": finite("amount"), **tracked}).drop("account_id", "description")
+    events = transactions.withColumn("amount", finite("amount")).drop("account_id")
     history = transaction_history(loans, events, LOOKBACKS)
-    activity = window_statistics(history, {"amount": ["sum", "avg", "max", "std"], **dict.fromkeys(tracked, ["sum"])})
+    activity = window_statistics(history, {"amount": ["sum", "avg", "max", "std"]})
     tidy_profiles = profiles.select(
         *CUSTOMER,
         *(F.col(name).try_cast("double").alias(name) for name in PROFILE_NUMBERS),
         *(F.lower(F.trim(name)).alias(name) for name in PROFILE_CATEGORIES),
     )
-    [hot] = find_hot_keys(loans, CUSTOMER)
     dated = history.points.select("loan_id", "customer_id", "bad_loan", "cutoff").dropna(subset=["cutoff"])
-    totals = [name for name in activity.columns if "_sum_" in name]
-    rows = history.attach(activity, to=lookup_join(dated, tidy_profiles, CUSTOMER, hot=hot), zero=totals, hot=hot)
-    numeric = [*PROFILE_NUMBERS, *(name for name in activity.columns if name not in history.point_columns)]
+    totals = ["purchase_risk", *(name for name in activity.columns if "_sum_" in name)]
+    described = lookup_join(dated, tidy_profiles, CUSTOMER)
+    rows = history.attach(activity, purchase_risk(history, known_until), to=described, zero=totals)
+    numeric = [*PROFILE_NUMBERS, "purchase_risk", *activity.drop(*history.point_columns).columns]
     logs = [f"signum(`{name}`) * log1p(abs(`{name}`)) AS `{name}`" for name in numeric]
     stored = materialize(rows.selectExpr(*dated.columns, *PROFILE_CATEGORIES, *logs))
     return ModellingTable(stored, numeric, list(PROFILE_CATEGORIES))
@@ -83,21 +94,30 @@ def _read_modelling_table(spark: SparkSession, data_dir: str, known_until: date)
 
 @job
 def loan_default_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, scoring_from: date = SCORING_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scoring_from: date = SCORING_FROM,
+    max_deviations: float = MAX_DEVIATIONS,
 ) -> DataFrame:
     """Learn defaults from earlier loans, then score the later ones and name the main reason for each score."""
     folder = job_folder(spark, output_dir)
     table = _read_modelling_table(spark, data_dir, scoring_from)
     is_later = F.col("cutoff") >= scoring_from
     trained = fit_linear_model(
-        table.rows.where(~is_later), defaulted(), table.numeric, table.categorical, shrinkage=300
+        table.rows.where(~is_later),
+        defaulted(),
+        table.numeric,
+        table.categorical,
+        shrinkage=SHRINKAGE,
+        max_deviations=max_deviations,
     )
     trained.save(spark, f"{folder}/default_model")
 
     model = LinearModel.load(spark, f"{folder}/default_model")
-    outputs = model.prediction().alias("probability"), model.top_feature().alias("top_feature")
-    scored = table.rows.where(is_later).select("loan_id", "customer_id", "cutoff", "bad_loan", *outputs)
-    scores = save_table(scored, f"{folder}/default_scores")
+    kept = ("loan_id", "customer_id", "cutoff", "bad_loan", "probability", "top_feature")
+    scored = model.transform(table.rows.where(is_later), "probability")
+    scores = save_table(scored.select(*kept), f"{folder}/default_scores")
     log_report("Holdout accuracy", holdout_report(scores, "probability", defaulted()))
     return scores.drop("cutoff", "bad_loan")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foresift.catalog import job
 from foresift.functions.numeric import flag
-from foresift.models.linear import LinearModel, fit_linear_model
+from foresift.models.linear import MAX_DEVIATIONS, LinearModel, fit_linear_model
 from foresift.operators.joins import join_all
 from foresift.operators.scoring import permutation_impacts
 from foresift.operators.skew import HotKeys, find_hot_keys, salted_join
@@ -125,8 +125,9 @@ def _model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(_read_graph_features(spark, data_dir).selectExpr(*kept, *inputs))
 
 
-def _train(features: DataFrame) -> LinearModel:
-    return fit_linear_model(features.where("split_name = 'train'"), F.col("fraud"), list(MODEL_INPUTS), ["loan_type"])
+def _train(features: DataFrame, max_deviations: float) -> LinearModel:
+    training = features.where("split_name = 'train'")
+    return fit_linear_model(training, F.col("fraud"), list(MODEL_INPUTS), ["loan_type"], max_deviations=max_deviations)
 
 
 @job
@@ -141,7 +142,11 @@ def fraud_graph_features(spark: SparkSession, data_dir: str, output_dir: str | N
 
 @job
 def fraud_score_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    deliveries: int = 2,
+    max_deviations: float = MAX_DEVIATIONS,
 ) -> DataFrame:
     """Score pending loans for fraud, flag the likely cases, and upsert them into the prediction table.
 
@@ -152,15 +157,15 @@ def fraud_score_upsert(
     features = _model_inputs(spark, data_dir)
     model_path = f"{folder}/models/{MODEL_NAME}"
     if not is_complete(spark, model_path):
-        _train(features).save(spark, model_path)
+        _train(features, max_deviations).save(spark, model_path)
     model = LinearModel.load(spark, model_path)
 
-    scored = features.where("split_name = 'holdout'").select(
+    scored = model.transform(features.where("split_name = 'holdout'"), "probability").select(
         "loan_id",
         "customer_id",
-        model.prediction().alias("probability"),
+        "probability",
         flag(F.col("probability") > FLAG_ABOVE).alias("flagged"),
-        model.top_feature().alias("top_feature"),
+        "top_feature",
         F.lit(MODEL_NAME).alias("model_name"),
     )
     holdout = save_table(scored, f"{folder}/scored_holdout")
@@ -172,7 +177,9 @@ def fraud_score_upsert(
 
 
 @job
-def fraud_feature_impact(spark: SparkSession, data_dir: str, repeats: int = 5) -> DataFrame:
+def fraud_feature_impact(
+    spark: SparkSession, data_dir: str, repeats: int = 5, max_deviations: float = MAX_DEVIATIONS
+) -> DataFrame:
     """Measure what each input is worth to the fraud model by shuffling it among the pending loans, several times over.
 
     An input whose least impact on the Brier score is not above 0 may owe its place to chance.
@@ -180,7 +187,7 @@ def fraud_feature_impact(spark: SparkSession, data_dir: str, repeats: int = 5) -
     features = _model_inputs(spark, data_dir)
     holdout = features.where("split_name = 'holdout'")
     loss = F.expr("pow(score - fraud, 2)")
-    impacts = permutation_impacts(holdout, ["loan_id"], _train(features), loss, repeats).groupBy("feature")
-    return impacts.agg(
+    impacts = permutation_impacts(holdout, ["loan_id"], _train(features, max_deviations), loss, repeats)
+    return impacts.groupBy("feature").agg(
         *(F.expr(f"{statistic}(impact) AS impact_{statistic}") for statistic in ("min", "median", "max"))
     )

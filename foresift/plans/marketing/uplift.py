@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from foresift.catalog import job
+from foresift.functions import constant
 from foresift.functions.numeric import finite, flag, or_zero, sigmoid, weighted_mean
 from foresift.models.inference import fit_logistic
-from foresift.models.linear import fit_linear_model
+from foresift.models.linear import MAX_DEVIATIONS, fit_linear_model
 from foresift.operators.ordered import distribution_bin, running_totals
 from foresift.operators.reshape import melt
 from foresift.operators.skew import salted_join, with_group_aggregates
@@ -22,6 +23,7 @@ SCORING_FROM = date(2023, 1, 1)
 NUMBERS = ("sum_insured", "engine_capacity", "current_premium", "no_claim_bonus", "customer_tenure")
 CATEGORIES = ("vehicle_make", "gender", "distribution_channel")
 CELL = ["distribution_channel", "customer_tenure"]
+PART_WORTH_SCHEMA = "attribute string, level string, share_of_offers double, part_worth double, importance double"
 # Whom each strategy contacts.
 STRATEGIES = {
     "none": "false",
@@ -66,7 +68,9 @@ def uplift_scoring_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def uplift_model(spark: SparkSession, data_dir: str, scoring_from: date = SCORING_FROM) -> DataFrame:
+def uplift_model(
+    spark: SparkSession, data_dir: str, scoring_from: date = SCORING_FROM, max_deviations: float = MAX_DEVIATIONS
+) -> DataFrame:
     """Learn the response with and without the offer from earlier prospects, and score the difference for later ones."""
     ages = {
         "vehicle_age": F.year("effective_date") - F.col("model_year").cast("double"),
@@ -75,17 +79,21 @@ def uplift_model(spark: SparkSession, data_dir: str, scoring_from: date = SCORIN
     prospects = read_campaign(spark, data_dir, answered=False).withColumns(ages)
     numbers = [*NUMBERS, *ages]
     is_later = F.col("effective_date") >= scoring_from
+
+    def described(rows: DataFrame) -> DataFrame:
+        untreated = {f"{name}_ctl": F.when(F.col(TREATMENT) == 0, F.col(name)) for name in CATEGORIES}
+        return with_interactions(rows, [*numbers, *CATEGORIES]).withColumns(untreated)
+
     model = fit_linear_model(
-        with_interactions(prospects.where(~is_later), [*numbers, *CATEGORIES]),
+        described(prospects.where(~is_later)),
         F.when(F.col("binary_response").isin(0, 1), F.col("binary_response")),
         [TREATMENT, *numbers, *(f"{name}_trt" for name in numbers)],
-        [*CATEGORIES, *(f"{name}_trt" for name in CATEGORIES)],
+        [f"{name}_{arm}" for name in CATEGORIES for arm in ("ctl", "trt")],
+        max_deviations=max_deviations,
     )
     scored = prospects.where(is_later).withColumn("offered", F.col(TREATMENT))
-    response = model.prediction()
     for offer in (0, 1):
-        imagined = with_interactions(scored.withColumn(TREATMENT, F.lit(offer)), [*numbers, *CATEGORIES])
-        scored = imagined.withColumn(f"p{offer}", response)
+        scored = model.transform(described(scored.withColumn(TREATMENT, F.lit(offer))), f"p{offer}")
     return scored.selectExpr("policy_id", f"offered AS {TREATMENT}", "p0", "p1", "p1 - p0 AS uplift")
 
 
@@ -202,17 +210,24 @@ def offer_part_worths(
 ) -> DataFrame:
     """A conjoint analysis of the offers made: what each level of an attribute adds to the log-odds of a yes.
 
-    An attribute's ``importance`` is the range of its part-worths, as a share of all the ranges.
+    Every level is listed, null included. An attribute's ``importance`` is the range of its part-worths, as a share of
+    all the ranges.
     """
     model = fit_linear_model(
         read_campaign(spark, data_dir).where(F.col(TREATMENT) == 1), F.col("binary_response"), [], attributes
     )
-    ranges = {term.feature: max(term.weights) - min(term.weights) for term in model.terms}
-    rows = [
-        (term.feature, level, share, weight - term.average, ranges[term.feature] / (sum(ranges.values()) or 1))
-        for term in model.terms
-        for level, share, weight in zip(term.levels, term.shares, term.weights)
-    ]
-    return small_table(
-        spark, rows, "attribute string, level string, share_of_offers double, part_worth double, importance double"
+    if model.levels is None:
+        return small_table(spark, [], PART_WORTH_SCHEMA)
+    slopes = constant({term.feature: term.weight / term.deviation for term in model.terms}, "map<string,double>")
+    worths = model.levels.withColumn("worth", F.col("effect") * slopes[F.col("feature")])
+    spans = worths.groupBy("feature").agg(
+        F.expr("sum(share * worth) AS average"), F.expr("max(worth) - min(worth) AS span")
+    )
+    # There is one span per attribute.
+    return worths.join(F.broadcast(with_group_aggregates(spans, [], spans=F.sum("span"))), "feature").selectExpr(
+        "feature AS attribute",
+        "level",
+        "share AS share_of_offers",
+        "worth - average AS part_worth",
+        "coalesce(try_divide(span, spans), 0D) AS importance",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from foresift.catalog import job
 from foresift.functions.numeric import flag
-from foresift.models.linear import fit_linear_model
+from foresift.models.linear import MAX_DEVIATIONS, fit_linear_model
 from foresift.operators.classification import area_under_roc
 from foresift.operators.drift import drift_by_period, drift_risk
 from foresift.operators.joins import join_all
@@ -96,7 +96,11 @@ def feature_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def deployment_risk_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, warning_from: date = WARNING_FROM
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    warning_from: date = WARNING_FROM,
+    max_deviations: float = MAX_DEVIATIONS,
 ) -> DataFrame:
     """Warn, for each later day of a deployment, of a service failure on its next day and of a coming drop in accuracy.
 
@@ -116,7 +120,8 @@ def deployment_risk_forecast(
         "drop_risk": settled(F.col("significant_drop"), DROP_DAYS),
     }
     examples = materialize(health.withColumns(recent | labels))
-    risks = [fit_linear_model(examples, F.col(name), [*today, *recent]).prediction().alias(name) for name in labels]
-    return save_table(
-        examples.where(F.col("log_day") >= warning_from).select(*DEPLOYMENT_DAY, *risks), f"{folder}/deployment_risks"
-    )
+    risks = examples.where(F.col("log_day") >= warning_from)
+    for name in labels:
+        model = fit_linear_model(examples, F.col(name), [*today, *recent], max_deviations=max_deviations)
+        risks = model.transform(risks, name)
+    return save_table(risks.select(*DEPLOYMENT_DAY, *labels), f"{folder}/deployment_risks")

@@ -288,3 +288,18 @@ def test_part_worths_find_the_attribute_that_matters(spark, tables_dir):
     worths = offer_part_worths(spark, tables_dir(policies=offers)).toPandas().set_index(["attribute", "level"])
     assert worths.loc[("offer_value", "6"), "part_worth"] == pytest.approx(np.log(5 / 2), abs=0.1)
     assert np.allclose(worths.loc["offer_cost", ["part_worth", "importance"]], 0, atol=1e-6)
+
+
+def test_part_worths_list_every_level(spark, tables_dir):
+    draw = np.random.default_rng(0)
+    values, costs = [*np.arange(6000) % 60, 99], draw.integers(0, 3, 6001)
+    offers = [
+        {"treatment_ind": 1, "offer_value": value, "offer_cost": cost, "binary_response": int(yes)}
+        for value, cost in zip(values, costs)
+        for yes in [draw.random() < (0.6 if value >= 40 else 0.2)]
+    ]
+    worths = offer_part_worths(spark, tables_dir(policies=offers)).toPandas()
+    by_value = worths.query("attribute == 'offer_value'").astype({"level": int}).set_index("level").sort_index()
+    assert len(by_value) == 61 and by_value["share_of_offers"].sum() == pytest.approx(1)
+    assert by_value.loc[40:59, "part_worth"].min() > by_value.loc[:39, "part_worth"].max()
+    assert worths.query("attribute == 'offer_cost'")["importance"].max() < 0.03

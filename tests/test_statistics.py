@@ -260,14 +260,22 @@ def test_linear_model_survives_saving_and_unseen_input(spark, table, tmp_path):
         [(3.0, training.first()["kind"]), (3.0, "b"), (math.nan, None), (math.inf, "new")],
         "`odd name` double, kind string",
     )
-    scores, reasons = zip(*rows.select(*model.outputs().values()).collect())
+    scores, reasons = zip(*model.transform(rows).select("score", "top_feature").collect())
     assert (
         scores[0] > 0.25 > 0.15 > scores[1]
         and reasons[:2] == ("kind", "kind")
         and all(0 < score < 1 for score in scores)
     )
     untrained = fit_linear_model(training.where("y = 2"), F.col("y"), ["odd name"])
-    assert rows.select(*untrained.outputs().values()).first() == (0.5, "odd name")
+    assert untrained.transform(rows).select("score", "top_feature").first() == (0.5, "odd name")
+
+
+def test_linear_model_learns_the_rarest_of_200_levels(spark):
+    common = spark.range(199 * 50).selectExpr("id % 199 AS airport", "int(id DIV 199 < 5) AS late")
+    training = common.union(spark.range(40).selectExpr("199", "int(id < 36)"))
+    model = fit_linear_model(training, F.col("late"), [], ["airport"])
+    scores = dict(model.transform(training.select("airport").distinct()).drop("top_feature").collect())
+    assert scores.pop(199) > 0.7 and list(scores.values()) == pytest.approx([0.1] * 199, abs=0.01)
 
 
 def test_pareto_reliability(spark, rough_dir):
