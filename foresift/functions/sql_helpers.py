@@ -1,4 +1,9 @@
-"""Helpers for users' SQL feature scripts. They are SQL functions, which Spark inlines and optimises."""
+"""Helpers for users' SQL feature scripts. They are SQL functions, which Spark inlines and optimises.
+
+The functions work within a row. To count across rows, select from ``counts_by(table, key, item)``.
+"""
+
+import re
 
 from pyspark.sql import SparkSession
 
@@ -11,10 +16,15 @@ HELPERS = {
     "category_label(item STRING) RETURNS STRING": f"coalesce(item, '{MISSING_CATEGORY}')",
     "tokens(body STRING) RETURNS ARRAY<STRING>": f"regexp_extract_all(lower(body), r'{TOKEN_PATTERN}', 0)",
     f"value_counts(items ARRAY<STRING>) RETURNS {COUNTS}": f"""
-        map_from_entries(transform(
-            array_distinct(transform(items, item -> coalesce(item, '{MISSING_CATEGORY}'))),
-            label -> struct(label, bigint(size(filter(items, item -> coalesce(item, '{MISSING_CATEGORY}') = label))))
-        ))""",
+        transform(
+            array(sort_array(transform(items, item -> coalesce(item, '{MISSING_CATEGORY}')))),
+            labels -> transform(
+                array(filter(transform(labels, (label, at) -> at), at -> NOT labels[at] <=> get(labels, at + 1))),
+                ends -> map_from_entries(
+                    transform(ends, (at, run) -> struct(labels[at], bigint(at - coalesce(get(ends, run - 1), -1))))
+                )
+            )[0]
+        )[0]""",
     f"merge_counts(maps ARRAY<{COUNTS}>) RETURNS {COUNTS}": f"""
         aggregate(
             array_compact(maps),
@@ -32,6 +42,29 @@ HELPERS = {
         )""",
     f"counts_json(counts {COUNTS}) RETURNS STRING": "to_json(map_from_entries(sort_array(map_entries(counts))))",
 }
+_NAME = r"\s*([\w.]+|`[^`]+`)\s*"
+# Quoted text is matched as well, so that it is left alone.
+_COUNTS_BY = re.compile(
+    rf"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|\bcounts_by\({_NAME},{_NAME},{_NAME}(?:,{_NAME})?\)""", re.IGNORECASE
+)
+
+
+def expand_counts_by(statement: str) -> str:
+    """Write out each ``counts_by(table, key, item[, weight])``: one row per ``key`` with the map of its ``counts``.
+
+    Items are counted, or their weights summed, before they are gathered, so a key may have any number of rows.
+    """
+
+    def subquery(call: re.Match) -> str:
+        table, key, item, weight = call.groups()
+        if table is None:
+            return call[0]
+        label = f"coalesce(string({item}), '{MISSING_CATEGORY}')"
+        counted = f"SELECT {key}, {label} AS _label, bigint(sum({weight or 1})) AS _n FROM {table} GROUP BY ALL"
+        counts = "map_from_entries(collect_list(struct(_label, _n))) AS counts"
+        return f"(SELECT {key}, {counts} FROM ({counted}) GROUP BY ALL)"
+
+    return _COUNTS_BY.sub(subquery, statement)
 
 
 def register_sql_helpers(spark: SparkSession) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foresift.catalog import job
 from foresift.functions import quoted
-from foresift.functions.sql_helpers import register_sql_helpers
+from foresift.functions.sql_helpers import expand_counts_by, register_sql_helpers
 from foresift.sources.locations import Location, parquet_tables, read_inputs
 from foresift.sources.workspace import job_folder
 
@@ -27,25 +27,26 @@ BLOCK_END = re.compile(r"/\*\s*BLOCK END\s*--(?P<description>.*)\*/", re.DOTALL)
 
 @dataclass(frozen=True)
 class Block:
-    """One statement of a script. Its comments stay in it; Spark skips them and honours hints."""
+    """One statement of a script, without its comments but with its hints."""
 
     description: str
     statement: str
 
 
+def _code(text: str) -> str:
+    """Spark nests block comments and carries a line comment on after a backslash, so it must not see any."""
+    return QUOTED_OR_COMMENT.sub(lambda match: " " if match["comment"] and match[0][:3] != "/*+" else match[0], text)
+
+
 def split_script(script: str) -> list[Block]:
     """The statements of a script in order, without those that hold nothing but comments."""
     blocks, start = [], 0
     for match in QUOTED_OR_COMMENT.finditer(script):
         if end := BLOCK_END.fullmatch(match[0]):
-            blocks.append(Block(" ".join(end["description"].split()), script[start : match.start()]))
+            blocks.append(Block(" ".join(end["description"].split()), _code(script[start : match.start()])))
             start = match.end()
-    blocks.append(Block("Final statement", script[start:]))
-
-    def code(block: Block) -> str:
-        return QUOTED_OR_COMMENT.sub(lambda match: "" if match["comment"] else match[0], block.statement)
-
-    return [block for block in blocks if re.search(r"[^\s;]", code(block))]
+    blocks.append(Block("Final statement", _code(script[start:])))
+    return [block for block in blocks if re.search(r"[^\s;]", block.statement)]
 
 
 def run_script(spark: SparkSession, script: Path | str, inputs: Mapping[str, Location], output: Location) -> DataFrame:
@@ -64,7 +65,7 @@ def run_script(spark: SparkSession, script: Path | str, inputs: Mapping[str, Loc
     register_sql_helpers(spark)
     for number, block in enumerate(blocks, 1):
         logger.info("Block %d of %d: %s", number, len(blocks), block.description)
-        result = spark.sql(block.statement)
+        result = spark.sql(expand_counts_by(block.statement))
     return output.overwrite(result)
 
 

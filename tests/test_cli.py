@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from foresift.catalog import all_jobs
 from foresift.cli import main
 from foresift.models.linear import fit_linear_model
-from foresift.plans.exchange.scripts import split_script
+from foresift.plans.exchange.scripts import run_script, split_script
+from foresift.sources.locations import Location, parquet_tables
 
 SCRIPT = """-- It's a comment with a quote; and /* BLOCK END -- not this one */
 CREATE OR REPLACE TEMPORARY VIEW noted AS /* BLOCK START -- don't mind this */
@@ -123,3 +124,18 @@ def test_a_generated_table_is_scored_with_a_saved_model(run, spark, tmp_path):
     run("score", f"csv:{tmp_path}/rows", "--model", tmp_path / "model", "--output", "table:scored_rows")
     scored = spark.table("scored_rows").toPandas()
     assert len(scored) == 50 and ((scored["score"] > 0.5) == (scored["x"] > 4)).all()
+
+
+def test_comments_never_change_a_scripts_result(spark, tmp_path):
+    spark.range(1_000_000).selectExpr("id", "1 AS shop", "nullif(id % 3, 2) AS item").write.parquet(
+        str(tmp_path / "sales.parquet")
+    )
+    script = tmp_path / "script.sql"
+    script.write_text(
+        "/* reads data/*.csv */ CREATE OR REPLACE TEMPORARY VIEW early AS SELECT * FROM sales -- from C:\\data\\\n"
+        "WHERE id < 999999 /* BLOCK END -- Filter */\n"
+        "SELECT /*+ COALESCE(1) */ 'counts_by(a, b, c)', counts_json(counts) FROM counts_by(early, shop, item)"
+    )
+    assert "/*+ COALESCE(1) */" in split_script(script.read_text())[1].statement
+    result = run_script(spark, script, parquet_tables(str(tmp_path), "sales"), Location("parquet", f"{tmp_path}/out"))
+    assert result.collect() == [("counts_by(a, b, c)", '{"0":333333,"1":333333,"==Missing==":333333}')]
