@@ -201,7 +201,7 @@ def type_suggestions(frame: DataFrame) -> DataFrame:
             rules = {
                 "boolean": f"lower(trim({value})) IN {BOOLEAN_WORDS}",
                 "integer": rf"{number} RLIKE r'\A[+-]?[0-9]+\z'",
-                "float": rf"{number} RLIKE r'\A[+-]?[0-9]+(\.[0-9]+)?\z'",
+                "float": rf"{number} RLIKE r'\A[+-]?[0-9]+(\.[0-9]*)?\z'",
             }
         elif isinstance(kind, FLOATING):
             rules = {"integer": f"{value} = rint({value}) AND abs({value}) < double('inf')"}

@@ -11,6 +11,7 @@ from foresift.functions.text import replace_terms
 from foresift.operators.extraction import recover_json
 from foresift.operators.graph import connected_components
 from foresift.operators.text_features import SentenceScorer, lexicon_scorer, sentence_rollup
+from foresift.sources.files import read_text_files
 from foresift.sources.locations import Location, parquet_tables
 from foresift.sources.tables import read_table, save_table, spread
 from foresift.sources.workspace import job_folder
@@ -85,8 +86,13 @@ def assemble_pages(pages: DataFrame) -> DataFrame:
 
 
 @job
-def conversation_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the turns of each conversation into one transcript, and keep its latest turn."""
+def conversation_assembly(spark: SparkSession, data_dir: str, page_files: str | None = None) -> DataFrame:
+    """Join the turns of each conversation into one transcript, and keep its latest turn.
+
+    With ``page_files``, a pattern such as ``*.txt``, it joins the files ``<document>_<page>`` in ``data_dir`` instead.
+    """
+    if page_files:
+        return assemble_pages(read_text_files(spark, data_dir, page_files))
     return assemble_transcripts(read_table(spark, data_dir, "conversations"))
 
 

@@ -1,6 +1,9 @@
 """What a project's models have in common: the features that they rely on and the settings that were tuned."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foresift.catalog import job
@@ -13,7 +16,11 @@ from foresift.sources.tables import read_table
 from foresift.sources.workspace import materialize
 
 PROJECT = ["project_id"]
-HIGHER_IS_BETTER = ("AUC",)
+# Words in the names of metrics for which a greater score is a better one, as in "Weighted AUC" or "Gini Norm".
+HIGHER_IS_BETTER = (
+    *("auc", "area under", "accuracy", "precision", "recall", "f1", "mcc", "kolmogorov-smirnov", "rate@top", "lift"),
+    *("gini", "r squared", "r2", "fve", "silhouette"),
+)
 
 
 def read_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,11 +28,9 @@ def read_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ml_assets").where("asset_type = 'model' AND project_id IS NOT NULL")
 
 
-def best_models(models: DataFrame, k: int) -> DataFrame:
+def best_models(models: DataFrame, k: int, higher_is_better: Column) -> DataFrame:
     """Each project's ``k`` best scored models, numbered in ``model_rank``, whichever way their metric points."""
-    loss = F.when(F.col("metric").isin(*HIGHER_IS_BETTER), -F.col("validation_score")).otherwise(
-        F.col("validation_score")
-    )
+    loss = F.when(higher_is_better, -F.col("validation_score")).otherwise(F.col("validation_score"))
     return top_k_per_group(
         models.where(is_finite("validation_score")), PROJECT, [loss + 0.0, "asset_id"], k, "model_rank"
     )
@@ -40,11 +45,16 @@ def model_impacts(models: DataFrame) -> DataFrame:
 
 
 @job
-def project_leaderboard(spark: SparkSession, data_dir: str, models: int = 3) -> DataFrame:
-    """List each project's best models by validation score, and how far each is behind the winner."""
-    ranked = best_models(
-        read_models(spark, data_dir).select(*PROJECT, "asset_id", "metric", "validation_score"), models
-    )
+def project_leaderboard(
+    spark: SparkSession, data_dir: str, models: int = 3, higher_is_better: Sequence[str] = HIGHER_IS_BETTER
+) -> DataFrame:
+    """List each project's best models by validation score, and how far each is behind the winner.
+
+    Scores are errors unless a word of the metric's name starts with one of ``higher_is_better``, in any case.
+    """
+    rising = F.col("metric").rlike(rf"(?i)\b({'|'.join(map(re.escape, higher_is_better)) or '(?!)'})")
+    scored = read_models(spark, data_dir).select(*PROJECT, "asset_id", "metric", "validation_score")
+    ranked = best_models(scored, models, rising)
     winner = F.first("validation_score").over(Window.partitionBy(*PROJECT).orderBy("model_rank"))
     return ranked.withColumn("gap_to_best", F.abs(F.col("validation_score") - winner))
 
@@ -52,9 +62,8 @@ def project_leaderboard(spark: SparkSession, data_dir: str, models: int = 3) ->
 @job
 def feature_rank_ensemble(spark: SparkSession, data_dir: str, models: int = 5, impact_share: float = 0.95) -> DataFrame:
     """Shorten each project's feature list by pooling the impact ranks of its best models."""
-    return pool_feature_ranks(
-        model_impacts(best_models(read_models(spark, data_dir), models)), PROJECT, "asset_id", impact_share
-    )
+    best = best_models(read_models(spark, data_dir), models, F.col("metric") == "AUC")
+    return pool_feature_ranks(model_impacts(best), PROJECT, "asset_id", impact_share)
 
 
 @job

@@ -16,7 +16,7 @@ SELECT table_name, column_name, count(v) AS n_values, CASE
     WHEN column_type = 'VARCHAR' THEN CASE
         WHEN bool_and(lower(trim(v, ' ')) IN ('yes', 'y', 'true', '1', 'no', 'n', 'false', '0')) THEN 'boolean'
         WHEN bool_and(regexp_full_match(bare, '[+-]?\d+')) THEN 'integer'
-        WHEN bool_and(regexp_full_match(bare, '[+-]?\d+(\.\d+)?')) THEN 'float' END
+        WHEN bool_and(regexp_full_match(bare, '[+-]?\d+(\.\d*)?')) THEN 'float' END
     WHEN column_type = 'DOUBLE' AND bool_and(isfinite(x) AND x = floor(x)) THEN 'integer'
     WHEN column_type IN ('INTEGER', 'BIGINT') AND bool_and(x IN (0, 1)) THEN 'boolean' END AS suggested_type
 FROM known
