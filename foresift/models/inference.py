@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from foresift.functions import quoted
 from foresift.functions.numeric import add_up, sigmoid
+from foresift.models import NotConverged
 from foresift.models.linear import fit_cached
 
 # Eigenvalues of a correlation matrix, and unexplained shares of variance, that are zero but for rounding.
@@ -114,8 +115,8 @@ def fit_logistic(frame: DataFrame, label: str, features: Sequence[str]) -> Logis
     design = rows.select("label", array_to_vector(F.array(*rows.columns[2:])).alias("features"))
     fitted = fit_cached(GeneralizedLinearRegression(family="binomial", maxIter=MAX_NEWTON_STEPS, tol=1e-9), design)
     solution = np.append(fitted.intercept, fitted.coefficients.toArray())
-    if fitted.summary.numIterations >= MAX_NEWTON_STEPS or not np.isfinite(solution).all():
-        return None
+    if not np.isfinite(solution).all():
+        raise NotConverged("The logistic regression has diverged.")
 
     log_odds = " + ".join(f"z{at} * {value!r}D" for at, value in enumerate(solution.tolist()))
     cells = [f"sum(w * z{a} * z{b})" for a in range(len(solution)) for b in range(a + 1)]
@@ -126,6 +127,8 @@ def fit_logistic(frame: DataFrame, label: str, features: Sequence[str]) -> Logis
     # Along a separating direction every row is fitted perfectly, so no information is left in it.
     if strength[0] <= NEGLIGIBLE * both.n:
         return None
+    if fitted.summary.numIterations >= MAX_NEWTON_STEPS:
+        raise NotConverged(f"The logistic regression has not settled after {MAX_NEWTON_STEPS} steps.")
     to_original = np.eye(len(solution))
     to_original[1:, 1:] = whitening.T
     return LogisticFit(moments, to_original @ solution, to_original @ (directions / np.sqrt(strength)))

@@ -1,6 +1,5 @@
 """K-means for several k at once. One pass over the vectors advances all of them, where MLlib would need one each."""
 
-import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -10,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foresift.functions.arrays import vector_total
+from foresift.models import NotConverged
 from foresift.operators.batches import from_matrix, group_rows, to_matrix, to_numbers
 from foresift.operators.vectors import row_blocks
 
-logger = logging.getLogger(__name__)
-
 MIN_SEED_SAMPLE = 256
 
 
@@ -129,7 +127,8 @@ def fit_kmeans(
                 latest[k], centres[k] = clustering, clustering.means
             else:
                 centres[k] = _reseeded(clustering, sample)
-    logger.warning("K-means for k in %s had not settled after %d passes", sorted(centres), max_passes)
+    if centres:
+        raise NotConverged(f"K-means for k in {sorted(centres)} has not settled after {max_passes} passes.")
     return latest
 
 

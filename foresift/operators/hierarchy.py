@@ -35,7 +35,7 @@ WEIGHTINGS = ("ordinary", "structural", "variance", "shrunk", "covariance")
 # A covariance matrix of more nodes than periods is singular; this much of its diagonal makes it invertible.
 MIN_SHRINKAGE = 0.01
 MIN_VARIANCE = 1e-6
-MAX_RELEASE_PASSES = 25
+PASSES_WITHOUT_PROGRESS = 3
 
 
 def node_path(levels: Sequence[str]) -> Column:
@@ -164,8 +164,8 @@ def minimum_trace_leaves(
 
     ``errors`` holds each node's past forecast errors in the same ``periods``. Their covariance is a diagonal plus one
     shared error per period, so it costs one small system on top of the tree solution. Leaves that would be negative are
-    pinned at 0, and released if they then want to rise, until nothing changes. Should that ever go in circles, releases
-    stop after ``MAX_RELEASE_PASSES``, which ends with a coherent and non-negative, if not the best, solution.
+    pinned at 0, and released if they then want to rise, until nothing changes. While the number of misplaced leaves
+    fails to fall, only the last of them is switched, which cannot go in circles (Judice and Pires, 1994).
     """
     shrinkage = shrinkage_intensity(nodes, errors, periods) if "shrunk" in methods else 1.0
     models = _error_models(shrinkage, forecast, errors, periods)
@@ -173,7 +173,7 @@ def minimum_trace_leaves(
     weighted = materialize(melt(sized, [*NODE, "path"], "method", {name: models[name] for name in methods}))
     hot, width = _large_families(nodes), periods + 1
     leaves = weighted.where(F.col("depth") == depth).withColumn("pinned", F.lit(False))
-    finished = []
+    finished, fewest = [], {}
     for passes in count(1):
         free = leaves.selectExpr(
             "method",
@@ -183,13 +183,18 @@ def minimum_trace_leaves(
         )
         inner = _upward(weighted.where(F.col("method").isin(*methods)), free, depth, width)
         solved = materialize_sized(_downward(inner, leaves, depth, _without_shared_errors(inner, leaves, width), hot))
-        stays_pinned = F.col("pinned") & (F.col("value") < 1e-9 if passes < MAX_RELEASE_PASSES else F.lit(True))
-        pinned = stays_pinned | (F.col("value") < -1e-9)
-        methods = solved.where(pinned != F.col("pinned")).agg(F.collect_set("method")).first()[0]
+        misplaced = F.expr("if(pinned, value >= 1e-9, value < -1e-9)")
+        unsettled = solved.where(misplaced).groupBy("method").agg(F.count("*"), F.max("node_id")).collect()
+        methods = [method for method, *_ in unsettled]
         finished.append(solved.where(~F.col("method").isin(methods)))
         if not methods:
             break
-        leaves = solved.where(F.col("method").isin(methods)).withColumn("pinned", pinned).drop("value")
+        for method, n, last in unsettled:
+            fewest[method] = min(fewest.get(method, (n, passes)), (n, passes))
+            if passes - fewest[method][1] > PASSES_WITHOUT_PROGRESS:
+                misplaced &= (F.col("method") != method) | (F.col("node_id") == last)
+        leaves = solved.where(F.col("method").isin(methods)).withColumn("pinned", F.col("pinned") != misplaced)
+        leaves = leaves.drop("value")
     logger.info("Reconciled in %d passes, with a shrinkage of %.3f", passes, shrinkage)
     solutions = reduce(DataFrame.unionByName, finished)
     return solutions.selectExpr("method", *NODE, "path", "if(pinned, 0D, greatest(value, 0D)) AS value")

@@ -41,9 +41,11 @@ def cold_start_assembly(spark: SparkSession, data_dir: str, output_dir: str | No
         "pred_warm_cold_inp",
         "if(series_type = 'ongoing', own, pred_warm_cold) AS pred_combined",
     )
-    saved = save_table(combined, f"{job_folder(spark, output_dir)}/combined_predictions")
+    folder = job_folder(spark, output_dir)
+    saved = save_table(combined, f"{folder}/combined_predictions")
     errors = (error_metrics("units", method, "rmse")[0].alias(method) for method in COLD_START_METHODS)
-    log_report("RMSE", with_margins(saved, {"series_type": ["series_type"], "total": []}, *errors).drop("grain"))
+    report = with_margins(saved, {"series_type": ["series_type"], "total": []}, *errors).drop("grain")
+    log_report("RMSE", save_table(report, f"{folder}/rmse_report"))
     return saved
 
 

@@ -88,12 +88,12 @@ def _forecast() -> Column:
     return F.greatest(F.coalesce(finite(group_prediction(list(FEATURES))), "median") * F.col("scale"), F.lit(0.0))
 
 
-def train_category_models(examples: DataFrame, hot: HotKeys) -> DataFrame:
+def train_category_models(examples: DataFrame, hot: HotKeys, max_scaled_target: float = MAX_SCALED_TARGET) -> DataFrame:
     """Per category, the candidate with the least ``backtest_mae`` on the latest weeks, refitted on all weeks."""
     training = examples.where("NOT is_forecast")
     split = F.date_sub("point", BACKTEST_DAYS)
     stages = F.when(F.col("week_start") <= split, F.lit(["backtest", "final"])).otherwise(F.lit(["final"]))
-    target = clip(F.col("units") / F.col("scale"), -MAX_SCALED_TARGET, MAX_SCALED_TARGET)
+    target = clip(F.col("units") / F.col("scale"), -max_scaled_target, max_scaled_target)
     staged = training.withColumn("stage", F.explode(stages))
     fitted = materialize(
         fit_per_group(
@@ -111,10 +111,13 @@ def train_category_models(examples: DataFrame, hot: HotKeys) -> DataFrame:
 
 
 @job
-def demand_forecast_factory(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def demand_forecast_factory(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_scaled_target: float = MAX_SCALED_TARGET
+) -> DataFrame:
     """Train one model per product category and forecast every series over the table's last four weeks.
 
-    Each run saves its models, and appends to the run log and to the prediction table under its own ``run_id``.
+    Each run saves its models, and appends to the run log and to the prediction table under its own ``run_id``. In
+    training, a week counts as at most ``max_scaled_target`` times its series' usual size.
     """
     folder = job_folder(spark, output_dir)
     run_id = uuid.uuid4().hex
@@ -122,7 +125,8 @@ def demand_forecast_factory(spark: SparkSession, data_dir: str, output_dir: str
     demand = materialize(read_demand(spark, data_dir, finite("units").alias("units"), promo, *CATEGORY))
     examples = materialize(forecast_examples(demand))
     [large_categories] = find_hot_keys(demand, CATEGORY)
-    models = save_table(train_category_models(examples, large_categories), f"{folder}/models/{run_id}")
+    trained = train_category_models(examples, large_categories, max_scaled_target)
+    models = save_table(trained, f"{folder}/models/{run_id}")
     run = F.lit(run_id).alias("run_id")
     append_table(
         models.select(run, F.now().alias("trained_at"), *CATEGORY, "candidate", "backtest_mae"), f"{folder}/run_log"

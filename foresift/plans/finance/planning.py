@@ -16,6 +16,7 @@ SERIES = ["is_total", "segment"]
 # The plan carries on this part of last year's growth, which is first limited to plus or minus MAX_GROWTH.
 TREND_DAMPING = 0.5
 MAX_GROWTH = 0.5
+MAX_SEASON = 12.0
 # A month's seasonal index starts from this many imaginary average years, so that one odd year does not become a season.
 NEUTRAL_YEARS = 2
 
@@ -77,7 +78,7 @@ def _revenue_in(year: int) -> Column:
     return F.when(_year() == year, F.col("revenue"))
 
 
-def plan_next_year(monthly: DataFrame) -> DataFrame:
+def plan_next_year(monthly: DataFrame, max_growth: float = MAX_GROWTH, max_season: float = MAX_SEASON) -> DataFrame:
     """Each segment's finished months, then twelve forecasts from the unfinished one on, counted from 0 in ``ahead``.
 
     A forecast is the mean of the last twelve months, grown by a damped trend, times the month's seasonal index.
@@ -91,20 +92,29 @@ def plan_next_year(monthly: DataFrame) -> DataFrame:
     indexed = (
         calendar.withColumn("revenue", F.when(F.col("ahead") < 0, or_zero("revenue")))
         .withColumn("month", F.max(F.expr("month - ahead")).over(segment) + F.col("ahead"))
-        .withColumn("ratio", clip(F.try_divide("revenue", F.avg("revenue").over(same_year)), 0.0, 12.0))
+        .withColumn("ratio", clip(F.try_divide("revenue", F.avg("revenue").over(same_year)), 0.0, max_season))
         .withColumn("index", ratios / (F.count("ratio").over(same_month) + NEUTRAL_YEARS))
     )
     level, earlier_level = (F.avg(_revenue_in(year)).over(segment) for year in (-1, -2))
-    growth = clip(or_zero(F.try_divide(level, earlier_level) - 1), -MAX_GROWTH, MAX_GROWTH)
+    growth = clip(or_zero(F.try_divide(level, earlier_level) - 1), -max_growth, max_growth)
     season = F.col("index") / F.avg(F.when(_year() == 0, F.col("index"))).over(segment)
     revenue = F.coalesce("revenue", level * (1 + TREND_DAMPING * growth) * season)
     return indexed.select("segment", "month", "ahead", revenue.alias("revenue"))
 
 
 @job
-def segment_plan_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Forecast each segment's next twelve months of revenue and set them against the two years before."""
-    plan = _with_total(plan_next_year(materialize(segment_revenue(spark, data_dir))), "ahead")
+def segment_plan_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_growth: float = MAX_GROWTH,
+    max_season: float = MAX_SEASON,
+) -> DataFrame:
+    """Forecast each segment's next twelve months of revenue and set them against the two years before.
+
+    Last year's growth counts as at most ``max_growth`` either way, and a month as at most ``max_season`` average ones.
+    """
+    plan = _with_total(plan_next_year(materialize(segment_revenue(spark, data_dir)), max_growth, max_season), "ahead")
     flagged = plan.select(
         *SERIES, month_start("month").alias("month_start"), "ahead", F.expr("ahead >= 0 AS is_forecast"), "revenue"
     )

@@ -52,7 +52,7 @@ def require_columns(frame: DataFrame, required: Iterable[str], what: str = "The
         raise ValueError(f"{what} lacks the columns {missing}; it has {frame.columns}.")
 
 
-def log_report(title: str, report: DataFrame, lines: int = 50) -> None:
-    """Put the first ``lines`` rows of a small summary in the job's log."""
-    for row in report.take(lines):
+def log_report(title: str, report: DataFrame) -> None:
+    """Put every row of a summary in the job's log."""
+    for row in report.toLocalIterator():
         logger.info("%s: %s", title, row.asDict())
