@@ -4,11 +4,12 @@ import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foresift.operators.ranking import first_per_group
+from foresift.operators.skew import null_safe_join
 from foresift.sources.workspace import matching_paths
 
 
@@ -17,7 +18,7 @@ def _complete_folders(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def _read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema).limit(0)
 
 
 class BatchTable:
@@ -41,6 +42,30 @@ class BatchTable:
         return _read_folders(self.spark, list(attempts.values()), self.schema)
 
 
+class SeenIds:
+    """The ids that numbered batches have brought so far, filed by a ``day`` on which all copies of a row agree.
+
+    A batch reads only the days that it has rows of, so a row may come any time late and old days cost nothing.
+    """
+
+    def __init__(self, path: str, identity: str, day: Column):
+        self.path, self.identity, self.day = path, identity, F.coalesce(F.unix_date(day), F.lit(0))
+
+    def unseen(self, batch: DataFrame, number: int) -> DataFrame:
+        """One row for each id of the batch that no batch with a smaller number had."""
+        spark, distinct = batch.sparkSession, batch.dropDuplicates([self.identity])
+        days = batch.agg(F.collect_set(self.day)).first()[0] if number else []
+        folders = matching_paths(spark, f"{self.path}/day={{{','.join(map(str, days))}}}") if days else []
+        if not folders:
+            return distinct
+        return distinct.join(spark.read.parquet(*folders).where(F.col("batch") < number), self.identity, "left_anti")
+
+    def add(self, rows: DataFrame, number: int) -> None:
+        """Note the ids of a batch. Doing so twice changes no later answer."""
+        noted = rows.select(self.identity, F.lit(number).cast("long").alias("batch"), self.day.alias("day"))
+        noted.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self.path)
+
+
 class KeyedTable:
     """A table with one row per key, changed by upserts.
 
@@ -76,6 +101,20 @@ class KeyedTable:
             versions = self._versions(live).unionByName(rows.withColumn("_version", F.lit(number)))
             self._winners(versions).write.parquet(f"{self.path}/{number:010d}-snapshot")
 
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows for the keys of ``wanted``. Stored rows outside their range are skipped unread."""
+        live = self._live_folders()
+        if not live:
+            return self.read()
+        versions = self._versions(live)
+        ranges = (F.struct(F.min(key), F.max(key), F.bool_and(F.col(key).isNotNull())) for key in self.keys)
+        bounds = wanted.agg(*(found.cast("struct<low: string, high: string, known: boolean>") for found in ranges))
+        for key, (low, high, known) in zip(self.keys, bounds.first()):
+            if known:
+                ends = (F.lit(end).cast(wanted.schema[key].dataType) for end in (low, high))
+                versions = versions.where(F.col(key).between(*ends))
+        return self._winners(null_safe_join(versions, wanted.select(self.keys), self.keys, "left_semi"))
+
     def read(self) -> DataFrame:
         """The current row of every key."""
         live = self._live_folders()

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foresift.catalog import job
+from foresift.functions import once
 from foresift.functions.dates import utc_instant
 from foresift.functions.text import listed_share, reading_ease
 from foresift.operators.ranking import top_k_per_group
@@ -31,32 +32,38 @@ def _with_progress(messages: DataFrame) -> DataFrame:
     )
 
 
+def _assembled(stored: DataFrame) -> DataFrame:
+    first, last = F.col("events")[0], F.element_at("events", -1)
+    names_role = (first["event_type"] == "START") & (first["author_role"] != "")
+    texts = F.filter("events", lambda one: one["event_type"].isin("CONTENT", "CHUNK"))["delta_text"]
+    return stored.select(
+        *MESSAGE,
+        F.array_join(texts, "").alias("content"),
+        F.when(names_role, first["author_role"]).otherwise(DEFAULT_ROLE).alias("author_role"),
+        utc_instant(first["ts"]).alias("created_at"),
+        F.array_size("events").cast("long").alias("n_events"),
+        first["event_id"].alias("first_event"),
+        last["event_id"].alias("last_event"),
+        F.exists("events", lambda one: one["event_type"].isin("END", "CHUNK")).alias("finished"),
+    )
+
+
 def chat_messages(events: DataFrame, folder: str) -> StreamJob:
     """Messages from their START, CONTENT, CHUNK and END events, stored at the first event and updated by later ones.
 
-    The state of a message is the set of its events, so repeats vanish and order of arrival does not matter.
+    A stored message is the sorted set of its events, so repeats vanish and order of arrival does not matter.
     """
+
+    def united(sets: Column) -> Column:
+        def is_new(ordered: Column) -> Column:
+            return F.filter(ordered, lambda one, at: ~one.eqNullSafe(F.get(ordered, at - 1)))
+
+        return once(F.sort_array(F.flatten(F.collect_set(sets))), is_new)
+
     event = F.struct("event_id", "event_type", "author_role", "delta_text", "ts")
     known = events.where("event_type IN ('START', 'CONTENT', 'CHUNK', 'END')")
-    first = F.col("events")[0]
-    last = F.element_at("events", -1)
-    names_role = (first["event_type"] == "START") & (first["author_role"] != "")
-    texts = F.filter("events", lambda one: one["event_type"].isin("CONTENT", "CHUNK"))["delta_text"]
-    messages = (
-        known.groupBy(*MESSAGE)
-        .agg(F.sort_array(F.collect_set(event)).alias("events"))
-        .select(
-            *MESSAGE,
-            F.array_join(texts, "").alias("content"),
-            F.when(names_role, first["author_role"]).otherwise(DEFAULT_ROLE).alias("author_role"),
-            utc_instant(first["ts"]).alias("created_at"),
-            F.array_size("events").cast("long").alias("n_events"),
-            first["event_id"].alias("first_event"),
-            last["event_id"].alias("last_event"),
-            F.exists("events", lambda one: one["event_type"].isin("END", "CHUNK")).alias("finished"),
-        )
-    )
-    return StreamJob.upserting(messages, folder, MESSAGE).presented(_with_progress)
+    messages = StreamJob.accumulating(known, folder, MESSAGE, {"events": (united, F.array(event))})
+    return messages.presented(_assembled).presented(_with_progress)
 
 
 def text_metrics(posts: DataFrame, folder: str, toxic_words: Sequence[str] = NEGATIVE_WORDS) -> StreamJob:

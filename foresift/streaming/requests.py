@@ -1,12 +1,9 @@
-"""Live statistics of the requests to deployed models.
-
-Results are exact however late or however often a request arrives. The price is a record of every request id in Spark's
-state store; a job that can promise a greatest delay passes it as ``horizon`` and lets older state go.
-"""
+"""Live statistics of the requests to deployed models. They are exact however late or often a request arrives."""
 
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.catalog import job
@@ -38,55 +35,72 @@ LATE_AFTER = timedelta(hours=1)
 FLAG_ABOVE = 0.45
 
 
-def _once(requests: DataFrame, horizon: timedelta | None, *columns: str) -> DataFrame:
-    if horizon is None:
-        return requests.select("request_id", *columns).dropDuplicates(["request_id"])
-    timed = requests.select("request_id", *columns, utc_instant("ts").alias("_sent"))
-    marked = timed.withWatermark("_sent", f"{int(horizon.total_seconds())} seconds")
-    return marked.dropDuplicates(["request_id", "_sent"]).drop("_sent")
+def _count(condition: Column) -> tuple:
+    return F.sum, flag(condition)
+
+
+def _mean(name: str, value: Column) -> dict[str, tuple]:
+    """The two sums that :func:`_with_means` makes a mean of."""
+    return {f"{name}_sum": (F.sum, value.cast("double")), f"{name}_count": _count(value.isNotNull())}
+
+
+def _with_means(stored: DataFrame) -> DataFrame:
+    def shown(name: str) -> Column | str:
+        mean = name.removesuffix("_sum")
+        return name if mean == name else F.try_divide(name, f"{mean}_count").alias(mean)
 
+    return stored.select(*(shown(name) for name in stored.columns if not name.endswith("_count")))
 
-def service_statistics(requests: DataFrame, folder: str, horizon: timedelta | None = None) -> StreamJob:
+
+def _once(stream: StreamJob) -> StreamJob:
+    return stream.once_per("request_id", F.to_date("ts"))
+
+
+def service_statistics(requests: DataFrame, folder: str) -> StreamJob:
     """Requests, errors, cache hits, response times and the mean score per deployment and day."""
-    unique = _once(requests, horizon, *DEPLOYMENT, "ts", "status_code", "cache_hit", "response_ms", "score")
-    days = unique.groupBy(*DEPLOYMENT, F.to_date("ts").alias("log_day")).agg(
-        F.count("*").alias("n_requests"),
-        F.count_if(is_user_error()).alias("n_user_errors"),
-        F.count_if(is_server_error()).alias("n_server_errors"),
-        F.count_if("cache_hit").alias("n_cache_hits"),
-        F.avg("response_ms").alias("response_mean"),
-        F.max("response_ms").alias("response_max"),
-        F.avg(valid_score()).alias("score_mean"),
-    )
-    return StreamJob.upserting(days, folder, [*DEPLOYMENT, "log_day"])
-
-
-def sliding_accuracy(requests: DataFrame, folder: str, days: int = 7, horizon: timedelta | None = None) -> StreamJob:
-    """Each model's accuracy and Brier score over windows of ``days`` that start at every midnight."""
-    judged = _once(requests.where(has_outcome()), horizon, *MODEL, "ts", "score", "actual")
-    windowed = judged.withColumn("days_in", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
-    windows = windowed.groupBy(*MODEL, F.date_sub(F.to_date("ts"), "days_in").alias("window_start")).agg(
-        F.count("*").alias("n"),
-        F.expr("avg(int((score >= 0.5) = (actual = 1))) AS accuracy"),
-        F.expr("avg(pow(score - actual, 2)) AS brier"),
-        F.avg("score").alias("score_mean"),
-        F.avg("actual").alias("actual_mean"),
-    )
-    return StreamJob.upserting(windows, folder, [*MODEL, "window_start"])
+    rows = requests.select("request_id", *DEPLOYMENT, "ts", "status_code", "cache_hit", "response_ms", "score")
+    measures = {
+        "n_requests": _count(F.lit(True)),
+        "n_user_errors": _count(is_user_error()),
+        "n_server_errors": _count(is_server_error()),
+        "n_cache_hits": _count(F.col("cache_hit")),
+        **_mean("response_mean", F.col("response_ms")),
+        "response_max": (F.max, F.col("response_ms")),
+        **_mean("score_mean", valid_score()),
+    }
+    days = [*DEPLOYMENT, F.to_date("ts").alias("log_day")]
+    return _once(StreamJob.accumulating(rows, folder, days, measures)).presented(_with_means)
+
+
+def sliding_accuracy(requests: DataFrame, folder: str, days: int = 7) -> StreamJob:
+    """Each model's accuracy and Brier score over windows of ``days`` that start at every midnight.
+
+    The stream keeps sums per day, and reading adds them up to windows.
+    """
+    judged = requests.where(has_outcome()).select("request_id", *MODEL, "ts", "score", "actual")
+    means = {
+        "accuracy": "int((score >= 0.5) = (actual = 1))",
+        "brier": "pow(score - actual, 2)",
+        "score_mean": "score",
+        "actual_mean": "actual",
+    }
+
+    def windows(stored: DataFrame) -> DataFrame:
+        dated = stored.withColumn("window_start", F.explode(F.sequence(F.date_sub("day", days - 1), F.col("day"))))
+        averages = ((F.sum(name) / F.sum("n")).alias(name) for name in means)
+        return dated.groupBy(*MODEL, "window_start").agg(F.sum("n").alias("n"), *averages)
 
+    measures = {"n": _count(F.lit(True)), **{name: (F.sum, F.expr(value)) for name, value in means.items()}}
+    daily = StreamJob.accumulating(judged, folder, [*MODEL, F.to_date("ts").alias("day")], measures)
+    return _once(daily).presented(windows)
 
-def user_sessions(
-    requests: DataFrame, folder: str, gap: timedelta = SESSION_GAP, horizon: timedelta | None = None
-) -> StreamJob:
+
+def user_sessions(requests: DataFrame, folder: str, gap: timedelta = SESSION_GAP) -> StreamJob:
     """Each user's sessions with a deployment: runs of requests that are at most ``gap`` apart.
 
     The stream keeps the first and last request of every slot of that length, within which no session can end. Reading
     joins neighbouring slots, so a late request can bridge two sessions without anything being retracted.
     """
-    unique = _once(requests.dropna(subset=["username"]), horizon, *USER, "ts")
-    slots = unique.groupBy(*USER, time_slot("ts", gap).alias("slot")).agg(
-        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("n")
-    )
 
     def stitch(stored: DataFrame) -> DataFrame:
         in_order = series_window(USER, "slot")
@@ -100,51 +114,27 @@ def user_sessions(
         )
         return sessions.drop("session")
 
-    return StreamJob.upserting(slots, folder, [*USER, "slot"]).presented(stitch)
+    named = requests.dropna(subset=["username"]).select("request_id", *USER, "ts")
+    measures = {"first": (F.min, F.col("ts")), "last": (F.max, F.col("ts")), "n": _count(F.lit(True))}
+    slots = StreamJob.accumulating(named, folder, [*USER, time_slot("ts", gap).alias("slot")], measures)
+    return _once(slots).presented(stitch)
 
 
-def timely_requests(
-    requests: DataFrame, folder: str, late_after: timedelta = LATE_AFTER, horizon: timedelta | None = None
-) -> StreamJob:
+def timely_requests(requests: DataFrame, folder: str, late_after: timedelta = LATE_AFTER) -> StreamJob:
     """Hourly metrics of the requests received in time. The others go, whole, to ``<folder>/late_requests``."""
-    spark = requests.sparkSession
     is_late = F.col("received_at") > F.col("ts") + F.lit(late_after)
-    timely_score = F.when(~is_late, valid_score())
-
-    def tally(rows: DataFrame) -> DataFrame:
-        hour = utc_instant(round_down("ts", timedelta(hours=1)))
-        return rows.groupBy(*DEPLOYMENT, hour.alias("hour_start")).agg(
-            F.count_if(~is_late).alias("n_on_time"),
-            F.count_if(is_late).alias("n_late"),
-            F.sum(timely_score).alias("scores"),
-            F.count(timely_score).alias("scored"),
-        )
-
-    late = BatchTable(spark, f"{folder}/late_requests", requests.schema)
-    tallies = BatchTable(spark, f"{folder}/table", tally(requests).schema)
+    hour = utc_instant(round_down("ts", timedelta(hours=1))).alias("hour_start")
+    counts = {"n_on_time": _count(~is_late), "n_late": _count(is_late)}
+    hourly = StreamJob.accumulating(
+        requests, folder, [*DEPLOYMENT, hour], counts | _mean("score_mean", F.when(~is_late, valid_score()))
+    )
+    late = BatchTable(requests.sparkSession, f"{folder}/late_requests", requests.schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        # Spark needs the batch computed, to move its state on, also when a replay finds both tables up to date.
-        batch.persist().count()
-        try:
-            late.append(batch.where(is_late), number)
-            tallies.append(tally(batch), number)
-        finally:
-            batch.unpersist()
-
-    def hourly() -> DataFrame:
-        return (
-            tallies.read()
-            .groupBy(*DEPLOYMENT, "hour_start")
-            .agg(
-                F.sum("n_on_time").alias("n_on_time"),
-                F.sum("n_late").alias("n_late"),
-                F.expr("try_divide(sum(scores), sum(scored)) AS score_mean"),
-            )
-        )
+        late.append(batch.where(is_late), number)
+        hourly.store(batch, number)
 
-    others = [name for name in requests.columns if name != "request_id"]
-    return StreamJob(_once(requests, horizon, *others), "append", folder, store, hourly)
+    return _once(replace(hourly, store=store)).presented(_with_means)
 
 
 def latest_scores(requests: DataFrame, folder: str) -> StreamJob:
@@ -159,7 +149,7 @@ def latest_scores(requests: DataFrame, folder: str) -> StreamJob:
     def store(batch: DataFrame, _: int) -> None:
         table.upsert(first_per_group(batch, key, [F.desc(name) for name in newest_by]))
 
-    return StreamJob(scores, "append", folder, store, table.read)
+    return StreamJob(scores, folder, store, table.read)
 
 
 def _arriving(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,21 @@
-"""What all streaming jobs share: reading files as they arrive, and keeping a stored table up to date."""
+"""What all streaming jobs share: reading files as they arrive, and keeping a stored table up to date.
 
-from collections.abc import Callable, Sequence
+No job keeps anything in Spark's state store. What must be remembered lies in tables, of which a batch reads only the
+part that it touches, so results are exact however late a row comes and memory does not grow with the stream's age.
+"""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foresift.sources.keyed_table import BatchTable, KeyedTable
+from foresift.functions import ColumnOrName
+from foresift.sources.keyed_table import BatchTable, KeyedTable, SeenIds
 
-# A backlog is worked off in batches of this many bytes, which also bounds what one key can put on one task.
+# A backlog is worked off in batches of this many bytes.
 BATCH_BYTES = 16 * 2**30
 
 
@@ -21,6 +28,14 @@ def read_arriving(
     return spark.readStream.schema(schema).options(**limit).parquet(f"{data_dir.rstrip('/')}/{{{table}.parquet}}")
 
 
+@contextmanager
+def _cached(frame: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of ``changes``, how to ``store`` a batch of them, and how to read the ``result`` so far.
@@ -30,24 +45,56 @@ class StreamJob:
     """
 
     changes: DataFrame
-    output_mode: str
     folder: str
     store: Callable[[DataFrame, int], object]
     result: Callable[[], DataFrame]
 
     @classmethod
-    def upserting(
-        cls, changes: DataFrame, folder: str, keys: Sequence[str], newest_by: Sequence[str] = ()
+    def accumulating(
+        cls,
+        rows: DataFrame,
+        folder: str,
+        keys: Sequence[ColumnOrName],
+        measures: Mapping[str, tuple[Callable[[Column], Column], Column]],
     ) -> "StreamJob":
-        """Keep one stored row per key, from a stream whose batches hold each key at most once."""
-        table = KeyedTable(changes.sparkSession, f"{folder}/table", changes.schema, keys, newest_by)
-        return cls(changes, "update", folder, lambda batch, _: table.upsert(batch), table.read)
+        """Keep one stored row per key. A measure is an aggregate that also merges its own results, and its input."""
+
+        def summed(batch: DataFrame, number: int) -> DataFrame:
+            aggregates = (aggregate(value).alias(name) for name, (aggregate, value) in measures.items())
+            return batch.groupBy(*keys).agg(*aggregates).withColumn("batch", F.lit(number).cast("long"))
+
+        names, schema = rows.select(*keys).columns, summed(rows, 0).schema
+
+        def stored(spark: SparkSession) -> KeyedTable:
+            return KeyedTable(spark, f"{folder}/table", schema, names)
+
+        def store(batch: DataFrame, number: int) -> None:
+            table = stored(batch.sparkSession)
+            with _cached(summed(batch, -1)) as added:
+                merges = (aggregate(F.col(name)).alias(name) for name, (aggregate, _) in measures.items())
+                both = added.unionByName(table.lookup(added))
+                merged = both.groupBy(*names).agg(*merges, F.max("batch").alias("batch"))
+                # A row that bears this number has taken the batch in before a restart.
+                table.upsert(merged.where(F.col("batch") < number).withColumn("batch", F.lit(number).cast("long")))
+
+        return cls(rows, folder, store, lambda: stored(rows.sparkSession).read().drop("batch"))
 
     @classmethod
     def appending(cls, rows: DataFrame, folder: str) -> "StreamJob":
         """Add every row of a stream to a stored table."""
         table = BatchTable(rows.sparkSession, f"{folder}/table", rows.schema)
-        return cls(rows, "append", folder, table.append, table.read)
+        return cls(rows, folder, table.append, table.read)
+
+    def once_per(self, identity: str, day: Column) -> "StreamJob":
+        """The same job, storing only one row per value of ``identity``. Its copies must agree on the ``day``."""
+        seen = SeenIds(f"{self.folder}/seen", identity, day)
+
+        def store(batch: DataFrame, number: int) -> None:
+            with _cached(seen.unseen(batch, number).select(batch.columns)) as fresh:
+                self.store(fresh, number)
+                seen.add(fresh, number)
+
+        return replace(self, store=store)
 
     def presented(self, view: Callable[[DataFrame], DataFrame]) -> "StreamJob":
         """The same job, with ``view`` applied whenever its result is read."""
@@ -55,7 +102,7 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream with a Spark trigger, such as ``processingTime="1 minute"``."""
-        writer = self.changes.writeStream.outputMode(self.output_mode).trigger(**trigger).foreachBatch(self.store)
+        writer = self.changes.writeStream.trigger(**trigger).foreachBatch(self.store)
         return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def catch_up(self) -> DataFrame:

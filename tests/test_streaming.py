@@ -71,13 +71,26 @@ def test_late_requests_go_to_the_side_table_whole_and_once(spark, rough_dir, tmp
     )
 
 
+def test_a_request_weeks_late_is_counted_and_diverted_once_without_any_state(spark, tmp_path, deliver):
+    def request(number, sent, received):
+        times = {"ts": datetime(2024, 1, sent), "received_at": datetime(2024, 1, received)}
+        return {"request_id": number, "deployment_id": "d", **times}
+
+    for rows in ([request(1, 1, 1)], [request(2, 20, 20)], [request(3, 1, 21), request(1, 1, 1)], [request(3, 1, 21)]):
+        deliver(LOG[0], rows)
+    stream = requests.timely_requests(read_arriving(spark, str(tmp_path), *LOG, 1), str(tmp_path / "out"))
+    query = stream.start(availableNow=True)
+    query.awaitTermination()
+    assert [progress.stateOperators for progress in query.recentProgress] == [[]] * 4
+    assert_rows(stream.result().selectExpr("day(hour_start)", "n_on_time", "n_late"), [(1, 1, 1), (20, 1, 0)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/late_requests/*/*").select("request_id"), [(3,)])
+
+
 def test_a_late_request_joins_two_sessions(spark, tmp_path, deliver):
     def arrive(*minutes):
         times = {n: datetime(2024, 1, 1) + timedelta(minutes=n) for n in minutes}
         deliver(LOG[0], [{"request_id": n, "deployment_id": "d", "username": "u", "ts": ts} for n, ts in times.items()])
-        stream = requests.user_sessions(
-            read_arriving(spark, str(tmp_path), *LOG), str(tmp_path / "out"), horizon=timedelta(days=1)
-        )
+        stream = requests.user_sessions(read_arriving(spark, str(tmp_path), *LOG), str(tmp_path / "out"))
         return stream.catch_up().select("n_requests", "long_session")
 
     assert_rows(arrive(10, 70, 90), [(1, 0), (2, 0)])
