@@ -1,4 +1,7 @@
-"""Approximate cosine neighbours from vectors that are filed in lists around k-means centres."""
+"""Approximate cosine neighbours from vectors that are filed in lists around k-means centres.
+
+There are about as many lists as vectors in a list. The centres are a table like the vectors, and are trained on all.
+"""
 
 import logging
 import math
@@ -9,64 +12,57 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from foresift.models.kmeans import lloyd_pass, nearest_centre, seed_sample
-from foresift.operators.batches import from_matrix, to_matrix, to_numbers
+from foresift.functions.arrays import vector_total
+from foresift.operators.batches import from_matrix, to_numbers
 from foresift.operators.neighbors import closest_found, ranked_others
 from foresift.operators.ranking import top_k_per_group
 from foresift.operators.skew import salted_join
-from foresift.operators.vectors import row_blocks, unit_rows
+from foresift.operators.vectors import BLOCK_VECTORS, nearest_centres, row_blocks, unit_rows
 from foresift.sources.tables import save_table
-from foresift.sources.workspace import is_complete, materialize
+from foresift.sources.workspace import is_complete, materialize, materialize_sized
 
 logger = logging.getLogger(__name__)
 
-MAX_LISTS = 32_768
 SHARD_VECTORS = 100_000
-TRAINING_VECTORS_PER_LIST = 128
-TRAINING_PASSES = 2
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The ``centres`` and ``sizes`` of at most ``MAX_LISTS`` lists, and their ``members`` as a table."""
+    """The ``centres`` (``id``, ``vector``) of the lists that have any ``members`` (``list``, ``id``, ``vector``)."""
 
-    centres: np.ndarray
-    sizes: np.ndarray
+    centres: DataFrame
     members: DataFrame
 
     @classmethod
-    def open(cls, vectors: DataFrame, path: str, seed: int = 0) -> "VectorIndex":
-        """The index saved at ``path``. If there is none, it is first built from ``vectors`` (``id``, ``vector``)."""
-        if is_complete(vectors.sparkSession, f"{path}/lists"):
+    def open(cls, vectors: DataFrame, path: str, seed: int = 0, passes: int = 2) -> "VectorIndex":
+        """The index saved at ``path``, first built from ``vectors`` in ``passes`` of k-means if there is none."""
+        if is_complete(vectors.sparkSession, f"{path}/centres"):
             logger.info("Using the saved index at %s", path)
         else:
-            _build(vectors, path, seed)
+            _build(vectors, path, seed, passes)
         return cls.load(vectors.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "VectorIndex":
         """Read a saved index."""
-        lists = spark.read.schema("list long, centre array<double>, size long").parquet(f"{path}/lists")
-        members = spark.read.schema("list long, id long, vector array<float>").parquet(f"{path}/members")
-        known = lists.toArrow().sort_by("list")
-        return cls(to_matrix(known["centre"]), to_numbers(known["size"]), members)
+        return cls(spark.read.parquet(f"{path}/centres"), spark.read.parquet(f"{path}/members"))
 
     def neighbors(self, k: int, probes: int | None = None, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
         """For every indexed ``id``, ``k`` close others: ``hit_rank``, ``neighbor_id`` and the cosine ``similarity``.
 
-        Each vector looks in its ``probes`` nearest lists, and in more if these hold too few. Equal vectors are searched
-        once. Long or much visited lists are cut into shards, so that a task sees about ``shard_vectors`` of each side.
+        Each vector looks in its ``probes`` nearest lists, and in more than ``k``. Equal vectors are searched once. Long
+        or much visited lists are cut into shards, so that a task sees about ``shard_vectors`` of each side.
         """
-        probes = probes or math.ceil(1.5 * math.sqrt(len(self.sizes)))
-        candidates = materialize(top_k_per_group(self.members, ["list", "vector"], ["id"], k + 1))
-        queries = materialize(candidates.where("rank = 1").withColumn("lists", self._lists_to_probe(k, probes)))
-        visits = queries.select(F.explode("lists").alias("list"), "id", "vector")
+        probes = max(probes or math.ceil(1.5 * math.sqrt(self.centres.count())), k + 1)
+        candidates = materialize(top_k_per_group(self.members, ["vector"], ["id"], k + 1))
+        queries = candidates.where("rank = 1")
+        probed = nearest_centres(queries, self.centres, probes, min(shard_vectors, BLOCK_VECTORS))
+        visits = materialize(probed.withColumnRenamed("centre", "list"))
 
         def shard_counts(side: DataFrame, name: str) -> DataFrame:
             return side.groupBy("list").agg(F.ceil(F.count("*") / shard_vectors).alias(name))
 
-        # One row per list, of which there are at most MAX_LISTS.
-        shards = F.broadcast(shard_counts(visits, "visitors").join(shard_counts(candidates, "members"), "list"))
+        shards = materialize_sized(shard_counts(visits, "visitors").join(shard_counts(candidates, "members"), "list"))
         meetings = _sharded(visits, shards, "visitors").cogroup(_sharded(candidates, shards, "members"))
         hits = meetings.applyInArrow(
             lambda visitors, members: _search(visitors, members, k + 1),
@@ -77,22 +73,6 @@ class VectorIndex:
             "id", "neighbor_rank AS hit_rank", "neighbor_id", "-distance AS similarity"
         )
 
-    def _lists_to_probe(self, k: int, probes: int) -> Column:
-        filled = np.flatnonzero(self.sizes)
-        shared = self.members.sparkSession.sparkContext.broadcast((filled, self.centres[filled], self.sizes[filled]))
-        most = min(max(probes, k + 1), len(filled))
-
-        @F.arrow_udf("array<long>")
-        def nearest_lists(vectors: pa.Array) -> pa.Array:
-            lists, centres, sizes = shared.value
-            near, _ = _most_similar(unit_rows(vectors), centres, most)
-            members_so_far = sizes[near].cumsum(axis=1) - sizes[near]
-            wanted = (np.arange(most) < probes) | (members_so_far <= k)
-            offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, lists[near[wanted]])
-
-        return nearest_lists("vector")
-
 
 def _most_similar(queries: np.ndarray, stored: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """For each unit query, the positions of its ``k`` best stored unit vectors, in order, and their negated cosines."""
@@ -121,40 +101,20 @@ def _sharded(side: DataFrame, shards: DataFrame, own: str) -> GroupedData:
         return F.pmod(F.xxhash64("id"), name) if name == own else F.explode(F.sequence(F.lit(0), F.col(name) - 1))
 
     numbers = (shard(name).alias(name) for name in ("visitors", "members"))
-    rows = side.join(shards, "list").select("list", "id", "vector", *numbers)
+    rows = salted_join(side, shards, ["list"]).select("list", "id", "vector", *numbers)
     # Both sides stem from the same table; fresh column identities let Spark tell them apart.
     return rows.toDF(*rows.columns).groupBy("list", "visitors", "members")
 
 
-def _train_centres(units: DataFrame, seed: int) -> np.ndarray:
-    n = units.count()
-    lists = min(math.isqrt(n) + 1, MAX_LISTS)
-    wanted = lists * TRAINING_VECTORS_PER_LIST
-    training = units if n <= wanted else materialize(units.sample(wanted / n, seed))
-    centres = seed_sample(training, lists, seed)
-    for _ in range(TRAINING_PASSES if n else 0):
-        clustering, _ = lloyd_pass(training, {lists: centres}, {})[lists]
-        centres = clustering.means / np.maximum(np.linalg.norm(clustering.means, axis=1, keepdims=True), 1e-12)
-    return centres
-
-
-def _build(vectors: DataFrame, path: str, seed: int) -> None:
-    @F.arrow_udf("array<float>")
-    def normalised(batch: pa.Array) -> pa.Array:
-        return from_matrix(unit_rows(batch).astype(np.float32))
-
-    units = materialize(vectors.select(F.col("id").cast("long"), normalised("vector").alias("vector")))
-    centres = _train_centres(units, seed)
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
-
-    @F.arrow_udf("long")
-    def own_list(batch: pa.Array) -> pa.Array:
-        return pa.array(nearest_centre(to_matrix(batch), shared.value))
-
-    members = save_table(units.select(own_list("vector").alias("list"), "id", "vector"), f"{path}/members")
-    sizes = np.zeros(len(centres), dtype=np.int64)
-    for number, size in members.groupBy("list").count().collect():
-        sizes[number] = size
-    lists = pa.table({"list": np.arange(len(centres)), "centre": from_matrix(centres), "size": sizes})
-    # The lists are written last: an index counts as saved only once they are there.
-    save_table(vectors.sparkSession.createDataFrame(lists).coalesce(1), f"{path}/lists")
+def _build(vectors: DataFrame, path: str, seed: int, passes: int) -> None:
+    vectors = materialize(vectors.select("id", "vector"))
+    draw = F.xxhash64("vector", F.lit(seed))
+    lots = vectors.groupBy(F.pmod(draw, F.lit(math.isqrt(vectors.count()) + 1)).alias("id"))
+    centres = lots.agg(F.min_by("vector", draw).alias("vector"))
+    for _ in range(passes):
+        lists = nearest_centres(vectors, centres, 1).groupBy(F.col("centre").alias("id"))
+        sums = lists.agg(vector_total("vector").alias("vector"))
+        centres = materialize(sums.where(F.exists("vector", lambda entry: entry != 0)))
+    members = save_table(nearest_centres(vectors, centres, 1).withColumnRenamed("centre", "list"), f"{path}/members")
+    # The centres are written last: an index counts as saved only once they are there.
+    save_table(centres.join(members.selectExpr("list AS id").distinct(), "id"), f"{path}/centres")

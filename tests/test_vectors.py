@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from foresift.models import NotConverged
 from foresift.models.kmeans import assign_clusters, fit_kmeans
 from foresift.models.projection import latent_coordinates, principal_components
 from foresift.models.vector_index import VectorIndex
@@ -40,7 +41,7 @@ def test_approximate_neighbors_are_nearly_as_good_as_exact_ones(spark, rough_dir
     ids, matrix = dense(spark, data_dir("sf0.1"))
     assert_close_neighbors(vector_search_approx(spark, data_dir("sf0.1"), str(tmp_path)), ids, matrix, 4)
     saved = VectorIndex.open(read_vectors(spark, rough_dir), f"{tmp_path}/vector_index")
-    assert saved.sizes.sum() == len(ids)
+    assert saved.members.count() == len(ids)
 
 
 def test_index_with_many_copies_and_small_shards(spark, rough_dir, tmp_path):
@@ -123,3 +124,11 @@ def test_coordinates_beyond_the_rank_are_zero(table, weights):
         (one, component, float(bool(weights) and one == component == 1)) for one in (1, 2) for component in (1, 2, 3)
     ]
     assert_rows(found.selectExpr("id", "component", "abs(coordinate)"), expected)
+
+
+def test_fits_that_have_not_settled_raise(spark, rough_dir, table):
+    with pytest.raises(NotConverged):
+        fit_kmeans(read_vectors(spark, rough_dir), [5], max_passes=1)
+    weights = table([(1, "a", 1.0)], "id int, term string, weight double")
+    with pytest.raises(NotConverged):
+        latent_coordinates(weights.select("id"), weights, 1, max_passes=1)
