@@ -1,14 +1,15 @@
 """Delimited, JSON-lines and plain text files, by local path or by any URI that Hadoop knows."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from foresift.operators.ordered import row_numbers
-from foresift.operators.skew import salted_join
 from foresift.sources.tables import require_columns
 
 # RFC 4180: a header line, and quotes doubled inside quoted fields.
@@ -22,19 +23,26 @@ def clean_name(name: str) -> str:
     return re.sub(r"\W+", "_", re.sub(r"^\W+|\W+$", "", name)) or "column"
 
 
-def clean_column_names(frame: DataFrame) -> DataFrame:
-    """Apply :func:`clean_name` to every column; names that would then collide get a number."""
-    names: list[str] = []
-    for stem in map(clean_name, frame.columns):
+def distinct_names(wanted: Iterable[str]) -> list[str]:
+    """The names, with a number added to those that would collide, since Spark ignores case."""
+    names: dict[str, str] = {}
+    for stem in wanted:
         name, number = stem, 1
-        while name.lower() in map(str.lower, names):
+        while name.lower() in names:
             number += 1
             name = f"{stem}_{number}"
-        names.append(name)
-    return frame.toDF(*names)
+        names[name.lower()] = name
+    return list(names.values())
+
+
+def clean_column_names(frame: DataFrame) -> DataFrame:
+    """Apply :func:`clean_name` to every column; names that would then collide get a number."""
+    return frame.toDF(*distinct_names(map(clean_name, frame.columns)))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: StructType | str | None = None, **options
+) -> DataFrame:
     """Read CSV with a header. Without a ``schema`` the types are inferred, which costs a second pass.
 
     Quoted line breaks are honoured, so each file is read by one task. Pass ``multiLine=False`` to split large files
@@ -44,25 +52,41 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return spark.read.options(**settings).csv(path, schema=schema)
 
 
+def _plain_path(uri: str) -> str:
+    """A file's URI, in either of the ways that Spark writes it, as a pattern that matches just that file."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(re.sub("^file:/+", "file:/", uri)))
+
+
 def read_mixed_encoding_csv(
     spark: SparkSession, path: str, schema: StructType | str, fallback: str = "cp850", **options
 ) -> DataFrame:
     """Read each file as UTF-8 or, if any of its texts is not valid UTF-8, in the single-byte code page ``fallback``.
 
-    Both encodings agree with ASCII on delimiters and quotes, so the files are split into fields byte by byte and the
-    fields are decoded afterwards. Column names are cleaned.
+    A scan of the lines finds the files of the second kind. Both encodings agree with ASCII on delimiters and quotes, so
+    files are split into fields byte by byte and the fields are decoded afterwards. Column names are cleaned.
     """
-    raw = clean_column_names(read_csv(spark, path, schema, encoding=ONE_CHARACTER_PER_BYTE, **options))
+
+    def read(paths: str | list[str]) -> DataFrame:
+        return clean_column_names(read_csv(spark, paths, schema, encoding=ONE_CHARACTER_PER_BYTE, **options))
+
+    raw = read(path)
     texts = [field.name for field in raw.schema if isinstance(field.dataType, StringType)]
     if not texts:
         return raw
-    rows = raw.withColumn("_file", F.input_file_name())
-    as_utf8 = {name: F.encode(name, ONE_CHARACTER_PER_BYTE).cast("string") for name in texts}
-    files = rows.groupBy("_file").agg(F.bool_and(F.is_valid_utf8(F.concat_ws(" ", *as_utf8.values()))).alias("_utf8"))
+    invalid = spark.read.text(path).where(~F.is_valid_utf8("value")).select("_metadata.file_path").distinct()
+    legacy = {_plain_path(uri) for uri, in invalid.collect()}
     high_bytes = bytes(range(128, 256))
     alphabet = high_bytes.decode(ONE_CHARACTER_PER_BYTE), high_bytes.decode(fallback, errors="replace")
-    decoded = {name: F.when(F.col("_utf8"), as_utf8[name]).otherwise(F.translate(name, *alphabet)) for name in texts}
-    return salted_join(rows, files, ["_file"]).withColumns(decoded).select(raw.columns)
+    decoders = [
+        (set(map(_plain_path, raw.inputFiles())) - legacy, lambda name: F.encode(name, ONE_CHARACTER_PER_BYTE)),
+        (legacy, lambda name: F.translate(name, *alphabet)),
+    ]
+    parts = [
+        read(sorted(files)).withColumns({name: decode(name).cast("string") for name in texts})
+        for files, decode in decoders
+        if files
+    ]
+    return reduce(DataFrame.unionByName, parts or [raw])
 
 
 def write_csv(frame: DataFrame, path: str, mode: str = "overwrite", code_page: str | None = None, **options) -> None:

@@ -13,12 +13,16 @@ from foresift.sources.workspace import matching_paths
 
 logger = logging.getLogger(__name__)
 
-KINDS = ("parquet", "csv", "table")
+CSV_KINDS = ("csv", "csv-lines")
+KINDS = ("parquet", *CSV_KINDS, "table")
 
 
 @dataclass(frozen=True)
 class Location:
-    """A Parquet or CSV path or URI, or the name of a catalog table."""
+    """A Parquet or CSV path or URI, or the name of a catalog table.
+
+    ``csv-lines`` promises that no field holds a line break, which lets many tasks share one large file.
+    """
 
     kind: str
     address: str
@@ -45,15 +49,15 @@ class Location:
             return spark.table(self.address)
         if not matching_paths(spark, self.address):
             raise FileNotFoundError(f"There is nothing at {self.address}.")
-        if self.kind == "csv":
-            return read_csv(spark, self.address, schema, sep=self.delimiter)
+        if self.kind in CSV_KINDS:
+            return read_csv(spark, self.address, schema, sep=self.delimiter, multiLine=self.kind == "csv")
         return spark.read.parquet(self.address)
 
     def overwrite(self, frame: DataFrame) -> DataFrame:
         """Replace the data at this location by ``frame`` and return it as stored."""
         if self.kind == "parquet":
             return save_table(frame, self.address)
-        if self.kind == "csv":
+        if self.kind in CSV_KINDS:
             write_csv(frame, self.address, sep=self.delimiter)
         else:
             frame.write.mode("overwrite").saveAsTable(self.address)
