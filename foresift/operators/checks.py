@@ -10,7 +10,7 @@ from pyspark.sql.types import AtomicType, NumericType, StringType, TimestampNTZT
 
 from foresift.functions import quoted
 from foresift.operators import profiling
-from foresift.operators.profiling import columns_of_type, missing_values, stack_columns
+from foresift.operators.profiling import Cells, cells_where, column_moments, columns_of_type, stack_columns
 from foresift.operators.variants import variant_groups
 from foresift.sources.files import clean_name
 from foresift.sources.tables import small_table
@@ -35,31 +35,34 @@ def _findings(counts: DataFrame, checks: Sequence[str]) -> DataFrame:
     return counts.unpivot(["column_name", "base"], list(checks), "check_name", "n_rows")
 
 
-def _text_checks(frame: DataFrame) -> DataFrame:
-    texts = stack_columns(frame, columns_of_type(frame, StringType), "string")
-    faults = (F.count_if(F.col("value").rlike(pattern)).alias(name) for name, pattern in TEXT_FAULTS.items())
-    return _findings(texts.groupBy("column_name").agg(F.count("value").alias("base"), *faults), TEXT_FAULTS)
-
-
-def _number_checks(frame: DataFrame, identifiers: Sequence[str]) -> DataFrame:
-    value = F.col("value")
-    numbers = stack_columns(frame, columns_of_type(frame, NumericType, identifiers), "double").dropna()
-    spreads = numbers.groupBy("column_name").agg(
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
-    )
+def missing_severity(pct: Column) -> Column:
+    """How bad it is that this percentage of a column is missing; null if nothing is."""
+    return F.when(pct > 25, "High").when(pct > 5, "Moderate").when(pct > 0, "Low")
+
+
+def _missing_check(cells: Cells) -> DataFrame:
+    columns = cells.of(cells.table.columns, "string").groupBy("column_name")
+    missing = cells_where(F.col("value").isNull()).alias("missing")
+    return _findings(columns.agg(F.sum("n").alias("base"), missing), ["missing"])
+
+
+def _text_checks(cells: Cells) -> DataFrame:
+    faults = (cells_where(F.col("value").rlike(pattern)).alias(name) for name, pattern in TEXT_FAULTS.items())
+    return _findings(cells.texts().dropna().groupBy("column_name").agg(F.sum("n").alias("base"), *faults), TEXT_FAULTS)
+
+
+def _number_checks(cells: Cells, identifiers: Sequence[str]) -> DataFrame:
+    value, numbers = F.col("value"), cells.numbers(identifiers).dropna()
     distance = F.abs(value - F.col("mean"))
     # There is one spread per column.
     counts = (
-        numbers.join(F.broadcast(spreads.dropna()), "column_name")
+        numbers.join(F.broadcast(column_moments(numbers).drop("n", "g1", "g2").dropna()), "column_name")
         .groupBy("column_name")
         .agg(
-            F.count("*").alias("base"),
-            F.count_if(distance > OUTLIER_DEVIATIONS * F.col("std")).alias("outlier"),
-            F.count_if(distance < INLIER_DEVIATIONS * F.col("std")).alias("central"),
-            F.bool_or((value > F.col("low")) & (value < F.col("high"))).alias("has_a_third_value"),
+            F.sum("n").alias("base"),
+            cells_where(distance > OUTLIER_DEVIATIONS * F.col("std")).alias("outlier"),
+            cells_where(distance < INLIER_DEVIATIONS * F.col("std")).alias("central"),
+            F.bool_or((value > F.col("min_value")) & (value < F.col("max_value"))).alias("has_a_third_value"),
         )
     )
     is_crowded = (F.col("base") >= INLIER_MIN_VALUES) & (F.col("central") / F.col("base") > INLIER_SHARE)
@@ -77,27 +80,23 @@ def _duplicate_check(frame: DataFrame) -> DataFrame:
     return _findings(counts, ["duplicate"])
 
 
-def row_checks(frame: DataFrame, identifiers: Sequence[str] = ()) -> DataFrame:
+def row_checks(cells: Cells, identifiers: Sequence[str] = ()) -> DataFrame:
     """One row per ``check_name`` and ``column_name`` that affects any rows, with ``n_rows``, ``pct`` and ``severity``.
 
     Covers missing values, stray spaces, special characters, outliers, values crowding at the mean, and copies of whole
-    rows. ``identifiers`` are numeric columns whose distribution means nothing.
+    rows. The ``cells`` must be counted ones. ``identifiers`` are numeric columns whose distribution means nothing.
     """
-    missing = _findings(
-        missing_values(frame).withColumnsRenamed({"n_missing": "missing", "n_rows": "base"}), ["missing"]
-    )
-    parts = [missing, _text_checks(frame), _number_checks(frame, identifiers), _duplicate_check(frame)]
+    parts = [_missing_check(cells), _text_checks(cells), _number_checks(cells, identifiers)]
     pct = 100 * F.col("n_rows") / F.col("base")
-    severity = F.when(pct > 25, "High").when(pct > 5, "Moderate").otherwise("Low")
     return (
-        reduce(DataFrame.unionByName, parts)
+        reduce(DataFrame.unionByName, [*parts, _duplicate_check(cells.table)])
         .where("n_rows > 0")
         .select(
             "check_name",
             "column_name",
             "n_rows",
             pct.alias("pct"),
-            F.when(F.col("check_name") == "missing", severity).alias("severity"),
+            F.when(F.col("check_name") == "missing", missing_severity(pct)).alias("severity"),
         )
     )
 
@@ -130,7 +129,7 @@ def schema_findings(frame: DataFrame) -> DataFrame:
     return small_table(frame.sparkSession, findings, "check_name string, column_name string, detail string")
 
 
-def profile_findings(frame: DataFrame, identifiers: Sequence[str] = ()) -> DataFrame:
+def profile_findings(cells: Cells, identifiers: Sequence[str] = ()) -> DataFrame:
     """The findings of the date, type, distribution, correlation, format and variant profiles, with a ``detail``."""
 
     def finding(profile: DataFrame, check: str, n_rows: str, detail: str) -> DataFrame:
@@ -138,14 +137,14 @@ def profile_findings(frame: DataFrame, identifiers: Sequence[str] = ()) -> DataF
             f"'{check}' AS check_name", "column_name", f"{n_rows} AS n_rows", f"{detail} AS detail"
         )
 
-    correlations = profiling.column_correlations(frame, identifiers).withColumnRenamed("column_1", "column_name")
-    variants = variant_groups(stack_columns(frame, columns_of_type(frame, StringType), "string"))
+    correlations = profiling.column_correlations(cells.table, identifiers).withColumnRenamed("column_1", "column_name")
+    variants = variant_groups(cells.texts())
     findings = [
-        finding(profiling.date_formats(frame), "date_format", "n_failing", "'dates written as ' || date_format"),
-        finding(profiling.type_suggestions(frame), "type", "n_values", "'could be ' || suggested_type"),
-        finding(profiling.numeric_profile(frame, identifiers), "distribution", "n", "nullif(issues, '')"),
+        finding(profiling.date_formats(cells), "date_format", "n_failing", "'dates written as ' || date_format"),
+        finding(profiling.type_suggestions(cells.table), "type", "n_values", "'could be ' || suggested_type"),
+        finding(profiling.numeric_profile(cells, identifiers), "distribution", "n", "nullif(issues, '')"),
         finding(correlations, "correlation", "n", "lower(strength) || ' with ' || column_2"),
-        finding(profiling.text_shapes(frame), "format", "n_matching", "shape"),
+        finding(profiling.text_shapes(cells), "format", "n_matching", "shape"),
         finding(
             variants.where("variant <> representative"), "text_variant", "n_rows", "variant || ' -> ' || representative"
         ),

@@ -5,11 +5,12 @@ Each profile looks at every row, and covers all the columns it applies to in the
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StringType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StringType, StructField
 
 from foresift.functions import constant, quoted
 from foresift.functions.dates import parse_day
@@ -18,6 +19,7 @@ from foresift.functions.text import VALUE_PATTERNS, case_shapes
 from foresift.operators.ordered import interpolated_quantile, value_distribution
 from foresift.operators.reshape import melt
 from foresift.sources.tables import small_table
+from foresift.sources.workspace import materialize_sized
 
 FLOATING = (DoubleType, FloatType)
 
@@ -64,6 +66,63 @@ def stack_columns(frame: DataFrame, names: Sequence[str], data_type: str) -> Dat
     return stacked.select(constant(list(names), "array<string>")[F.col("place")].alias("column_name"), "value")
 
 
+@dataclass(frozen=True)
+class Cells:
+    """A table's cells as rows of ``column_name``, ``value`` and the number ``n`` of cells that the row stands for."""
+
+    table: DataFrame
+    counts: DataFrame | None = None
+
+    @classmethod
+    def counted(cls, table: DataFrame) -> "Cells":
+        """Count and store each column's distinct values as text, with NaN as null, for several profiles to share."""
+
+        def text(field: StructField) -> str:
+            value = present(table, field.name)
+            return f"string(double({value}) + 0D)" if isinstance(field.dataType, FLOATING) else f"string({value})"
+
+        texts = table.selectExpr(*(f"{text(field)} AS {quoted(field.name)}" for field in table.schema))
+        stacked = stack_columns(texts, table.columns, "string")
+        return cls(table, materialize_sized(stacked.groupBy("column_name", "value").agg(F.count("*").alias("n"))))
+
+    def of(self, names: Sequence[str], data_type: str) -> DataFrame:
+        """The cells of the named columns."""
+        if self.counts is None:
+            return stack_columns(self.table, names, data_type).withColumn("n", F.lit(1))
+        chosen = self.counts.where(F.col("column_name").isin(list(names)))
+        return chosen.withColumn("value", F.col("value").try_cast(data_type))
+
+    def texts(self) -> DataFrame:
+        """The cells of the string columns."""
+        return self.of(columns_of_type(self.table, StringType), "string")
+
+    def numbers(self, skip: Sequence[str] = ()) -> DataFrame:
+        """The cells of the numeric columns that are not in ``skip``, as doubles."""
+        return self.of(columns_of_type(self.table, NumericType, skip), "double")
+
+
+def cells_where(condition: Column) -> Column:
+    """Aggregate over :class:`Cells`: how many meet the condition."""
+    return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+
+def column_moments(numbers: DataFrame) -> DataFrame:
+    """Per column of non-null numeric cells: ``n``, ``mean``, the sample ``std``, and the shape moments ``g1``, ``g2``.
+
+    Powers are taken about a first estimate of the mean, of which there is one per column, so that no digits are lost.
+    """
+    estimate = F.expr("least(greatest(sum(n * value) / sum(n), min(value)), max(value)) AS mean")
+    centred = numbers.join(F.broadcast(numbers.groupBy("column_name").agg(estimate)), "column_name")
+    powers = (F.expr(f"sum(n * pow(value - mean, {k})) / sum(n) AS m{k}") for k in (2, 3, 4))
+    ends = F.min("value").alias("min_value"), F.max("value").alias("max_value")
+    return centred.groupBy("column_name", "mean").agg(F.sum("n").alias("n"), *powers, *ends).selectExpr(
+        *("column_name", "n", "mean", "min_value", "max_value"),
+        "sqrt(try_divide(m2 * n, n - 1)) AS std",
+        "try_divide(m3, pow(m2, 1.5)) AS g1",
+        "try_divide(m4, m2 * m2) - 3 AS g2",
+    )
+
+
 def aggregate_columns(frame: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
     """One row per ``column_name`` from one global aggregation, given the SQL select list for each column."""
     described = frame.selectExpr(f"array({', '.join(f'struct({sql})' for sql in aggregates.values())}) AS columns")
@@ -79,35 +138,17 @@ def missing_values(frame: DataFrame) -> DataFrame:
     return aggregate_columns(frame, counts)
 
 
-def numeric_profile(frame: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
+def numeric_profile(cells: Cells, skip: Sequence[str] = ()) -> DataFrame:
     """Counts, moments, exact quartiles and ``issues`` of each numeric column. The shape statistics are sample forms."""
-    values = stack_columns(
-        frame, columns_of_type(frame, NumericType, skip), "double"
-    ).withColumn("value", finite("value"))
-    moments = values.groupBy("column_name").agg(
-        F.count("value").alias("n"),
-        F.count_if(F.col("value").isNull()).alias("n_missing"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.skewness("value").alias("g1"),
-        F.kurtosis("value").alias("g2"),
-    )
-    ranks = (
-        value_distribution(values, ["column_name"], "value")
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("kinds"),
-            F.min("value").alias("min_value"),
-            *(
-                interpolated_quantile(level).alias(name)
-                for name, level in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
-            ),
-            F.max("value").alias("max_value"),
-        )
-    )
-    profile = moments.join(ranks, "column_name", "left").selectExpr(
+    values = cells.numbers(skip).withColumn("value", finite("value"))
+    missing = values.groupBy("column_name").agg(cells_where(F.col("value").isNull()).alias("n_missing"))
+    distribution = value_distribution(values, ["column_name"], "value", "n")
+    quartiles = (interpolated_quantile(level / 4).alias(name) for level, name in enumerate(("q1", "median", "q3"), 1))
+    ranks = distribution.groupBy("column_name").agg(F.count("*").alias("kinds"), *quartiles)
+    described = ranks.join(column_moments(values.dropna()), "column_name")
+    profile = missing.join(described, "column_name", "left").selectExpr(
         "column_name",
-        "n",
+        "coalesce(n, 0) AS n",
         "n_missing",
         "coalesce(kinds, 0) AS n_distinct",
         *("mean", "std", "min_value", "q1", "median", "q3", "max_value"),
@@ -213,12 +254,12 @@ def type_suggestions(frame: DataFrame) -> DataFrame:
     return aggregate_columns(frame, {name: judged(name) for name in frame.columns})
 
 
-def date_formats(frame: DataFrame) -> DataFrame:
+def date_formats(cells: Cells) -> DataFrame:
     """The text columns in which most values fit one of ``DATE_FORMATS``, with the numbers that fit and fail it."""
-    values = stack_columns(frame, columns_of_type(frame, StringType), "string").where("trim(value) <> ''")
+    values = cells.texts().where("trim(value) <> ''")
     # Dates repeat, so each distinct candidate is parsed once. All other texts are counted together under null.
     candidate = F.when(F.col("value").rlike(r"\A[0-9]{2,4}[-/.][0-9]{2}[-/.][0-9]{2}"), F.col("value"))
-    counted = values.groupBy("column_name", candidate.alias("value")).agg(F.count("*").alias("n"))
+    counted = values.groupBy("column_name", candidate.alias("value")).agg(F.sum("n").alias("n"))
     fits = [
         F.struct(
             F.sum(F.when(parse_day("value", layout).isNull(), F.col("n")).otherwise(0)).alias("n_failing"),
@@ -233,16 +274,16 @@ def date_formats(frame: DataFrame) -> DataFrame:
     ).where("n_fitting > n_failing")
 
 
-def text_shapes(frame: DataFrame) -> DataFrame:
+def text_shapes(cells: Cells) -> DataFrame:
     """Per text column, the letter-case styles if it mixes several, and the value patterns that it only partly follows.
 
     ``digits`` is reported wherever it occurs.
     """
-    values = stack_columns(frame, columns_of_type(frame, StringType), "string").dropna()
+    values = cells.texts().dropna()
     cases = case_shapes("value")
     shapes = cases | {name: F.col("value").rlike(pattern) for name, pattern in VALUE_PATTERNS.items()}
     counts = values.groupBy("column_name").agg(
-        F.count("*").alias("n_values"), *(F.count_if(matches).alias(name) for name, matches in shapes.items())
+        F.sum("n").alias("n_values"), *(cells_where(matches).alias(name) for name, matches in shapes.items())
     )
     several_cases = F.array_size(F.array_remove(F.array(*cases), 0)) > 1
     notable = {name: several_cases if name in cases else F.col(name) < F.col("n_values") for name in shapes}

@@ -9,7 +9,7 @@ from foresift.sources.workspace import materialize
 
 
 def variant_groups(values: DataFrame, min_share: float = 0.001, similarity: float = 0.8) -> DataFrame:
-    """Group the frequent values of each column that are written alike. ``values`` has ``column_name`` and ``value``.
+    """Group the frequent values of each column that are written alike. ``values`` are ``profiling.Cells``.
 
     A value is frequent if it fills two rows and ``min_share`` of its column, nulls included, so a column has at most
     ``1 / min_share`` of them however large the table is. Two are linked if the sets of their normal form and its words
@@ -18,7 +18,7 @@ def variant_groups(values: DataFrame, min_share: float = 0.001, similarity: floa
     """
     if not 0 < min_share <= 1:
         raise ValueError(f"The share of a frequent value must be above 0 and at most 1, not {min_share}.")
-    counts = values.groupBy("column_name", F.col("value").alias("variant")).agg(F.count("*").alias("n_rows"))
+    counts = values.groupBy("column_name", F.col("value").alias("variant")).agg(F.sum("n").alias("n_rows"))
     sizes = counts.groupBy("column_name").agg(F.sum("n_rows").alias("rows"))
     rows = sizes.agg(F.map_from_entries(F.collect_list(F.struct("column_name", "rows")))).scalar()[F.col("column_name")]
     frequent = materialize(

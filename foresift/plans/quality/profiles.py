@@ -5,13 +5,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from foresift.catalog import job
+from foresift.functions import quoted
 from foresift.operators import profiling
 from foresift.operators.checks import profile_findings, row_checks, schema_findings, special_character_counts
 from foresift.operators.importance import redundant_pairs
+from foresift.operators.profiling import Cells
 from foresift.operators.variants import variant_groups
-from foresift.sources.locations import Location, parquet_tables
+from foresift.sources.locations import CSV_KINDS, Location, parquet_tables
 from foresift.sources.tables import log_report, read_table, spread
 from foresift.sources.workspace import job_folder, materialize
 
@@ -23,9 +26,10 @@ def run_quality_report(
     spark: SparkSession, source: Location, output: Location, identifiers: Sequence[str] = ()
 ) -> DataFrame:
     """Run every check on one table and save the findings. Those of the profiles and the schema have a ``detail``."""
-    # The checks read the table several times, and CSV would be parsed anew each time.
-    table = materialize(source.read(spark)) if source.kind == "csv" else source.read(spark)
-    parts = [row_checks(table, identifiers), schema_findings(table), profile_findings(table, identifiers)]
+    # The checks read the table four times, and CSV would be parsed anew each time.
+    table = materialize(source.read(spark)) if source.kind in CSV_KINDS else source.read(spark)
+    cells = Cells.counted(table)
+    parts = [row_checks(cells, identifiers), schema_findings(table), profile_findings(cells, identifiers)]
     report = output.overwrite(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts))
     log_report("Missing cells", report.where("check_name = 'missing'").selectExpr("coalesce(sum(n_rows), 0) AS total"))
     return report
@@ -56,7 +60,9 @@ def _for_tables(
 @job
 def numeric_column_profile(spark: SparkSession, data_dir: str, table: str = "policies") -> DataFrame:
     """Describe every numeric column and flag those that are skewed, heavy-tailed or highly variable."""
-    return profiling.numeric_profile(read_table(spark, data_dir, table), IDENTIFIERS)
+    rows = read_table(spark, data_dir, table)
+    measures = rows.select(*map(quoted, profiling.columns_of_type(rows, NumericType)))
+    return profiling.numeric_profile(Cells.counted(measures), IDENTIFIERS)
 
 
 @job
@@ -92,13 +98,13 @@ def date_format_detection(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = ("flights", "loan_profiles", "loan_transactions")
 ) -> DataFrame:
     """Find the text columns that hold dates, name their format, and count the values that break it."""
-    return _for_tables(spark, data_dir, tables, profiling.date_formats)
+    return _for_tables(spark, data_dir, tables, lambda table: profiling.date_formats(Cells(table)))
 
 
 @job
 def format_consistency(spark: SparkSession, data_dir: str, table: str = "loan_profiles") -> DataFrame:
     """Report the text columns that mix letter-case styles or only partly follow a common pattern."""
-    return profiling.text_shapes(read_table(spark, data_dir, table))
+    return profiling.text_shapes(Cells(read_table(spark, data_dir, table)))
 
 
 @job
@@ -110,8 +116,8 @@ def special_characters(spark: SparkSession, data_dir: str, table: str = "loan_tr
 @job
 def text_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the frequent purchase descriptions and job titles that are spellings of the same thing."""
-    descriptions = profiling.stack_columns(read_table(spark, data_dir, "loan_transactions"), ["description"], "string")
-    titles = profiling.stack_columns(read_table(spark, data_dir, "loan_profiles"), ["emp_title"], "string")
+    descriptions = Cells(read_table(spark, data_dir, "loan_transactions")).of(["description"], "string")
+    titles = Cells(read_table(spark, data_dir, "loan_profiles")).of(["emp_title"], "string")
     return variant_groups(descriptions.unionByName(titles))
 
 
