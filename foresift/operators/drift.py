@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from foresift.functions.numeric import add_up, finite
 from foresift.operators.ordered import discrete_quantile, value_distribution
 from foresift.operators.reshape import melt
-from foresift.operators.skew import find_hot_keys, salted_join
-from foresift.sources.workspace import materialize
+from foresift.operators.skew import salted_join
+from foresift.sources.workspace import materialize_sized
 
 # Distances between a period's shares p and the baseline's shares q, over rows that each stand for some equal bins.
 DISTANCES = {
@@ -36,11 +36,10 @@ def _bin_counts(
     )
     edges_below = add_up(F.expr(f"if(edges[{at}] < number, 1, 0)") for at in range(bins - 1))
     label = F.when(F.col("number").isNotNull(), edges_below.cast("string")).otherwise(F.col("text"))
-    counted = values.groupBy(*values.columns).agg(F.count("*").alias("n"))
-    binned = salted_join(counted, edges, [*keys, "feature"], "left", find_hot_keys(rows, keys)[0])
+    binned = salted_join(values, materialize_sized(edges), [*keys, "feature"], "left")
     # The prefix keeps the bin of missing values apart from every real one, without a null in the join key.
     marked = F.coalesce(F.concat(F.lit("="), label), F.lit("missing"))
-    return materialize(binned.groupBy(*keys, "feature", period, marked.alias("bin")).agg(F.sum("n").alias("n")))
+    return materialize_sized(binned.groupBy(*keys, "feature", period, marked.alias("bin")).agg(F.count("*").alias("n")))
 
 
 def drift_by_period(

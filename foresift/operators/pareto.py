@@ -66,6 +66,10 @@ def pareto_optimal(
     costs = F.array(*(0.0 - F.col(name) for name in maximize), *(0.0 + F.col(name) for name in minimize))
     rows = frame.where(all_finite(*maximize, *minimize)).withColumn("_costs", costs)
     candidates = materialize(rows.select("_costs").mapInArrow(_prune, "_costs array<double>"))
+    if candidates.count() > block_points:
+        # Neighbours in sorted order are the likeliest to beat each other.
+        neighbours = candidates.distinct().repartitionByRange("_costs")
+        candidates = materialize(neighbours.mapInArrow(_prune, candidates.schema))
     if candidates.count() <= block_points:
         blocks = candidates.withColumn("block", F.lit(0).cast("long"))
         front = blocks.groupBy("block").applyInArrow(_block_front, "block long, _costs array<double>")

@@ -1,11 +1,11 @@
 """Demand by region, store and product, and forecasts for every level that agree with each other."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.catalog import job
 from foresift.functions import once
-from foresift.functions.arrays import sorted_quantile
+from foresift.functions.arrays import sorted_quantile, vector_total
 from foresift.functions.numeric import finite, or_zero
 from foresift.operators.hierarchy import (
     NODE,
@@ -19,7 +19,7 @@ from foresift.operators.hierarchy import (
 )
 from foresift.plans.demand.inputs import read_demand
 from foresift.sources.tables import read_table, save_table
-from foresift.sources.workspace import job_folder, materialize
+from foresift.sources.workspace import job_folder, materialize, materialize_sized
 
 LEVELS = ("store_region", "store", "sku")
 LEAF_DEPTH = len(LEVELS)
@@ -38,26 +38,20 @@ def node_histories(spark: SparkSession, data_dir: str, weeks: int) -> DataFrame:
 
     The share is that of the root's demand, averaged over all weeks in which the root had any.
     """
-    weekly = materialize(_weekly_nodes(spark, data_dir, *NODE, "path"))
-    # The root has one row per week, so the calendar bounds this window.
-    latest_first = Window.partitionBy("depth").orderBy(F.desc("week_start"))
-    calendar = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    root = weekly.where("depth = 0").select(
-        "week_start",
-        F.col("units").alias("total"),
-        F.row_number().over(latest_first).alias("recency"),
-        F.least(F.count("*").over(calendar), F.lit(weeks)).cast("int").alias("kept_weeks"),
-        F.count_if(F.col("units") != 0).over(calendar).alias("selling_weeks"),
-    )
-    recent = F.collect_list(F.when(F.col("recency") <= weeks, F.struct("recency", "units")))
-    nodes = weekly.join(root, "week_start").groupBy(*NODE, "path", "kept_weeks", "selling_weeks")
-    return nodes.agg(
-        F.map_from_entries(recent).alias("recent"), F.sum(F.try_divide("units", "total")).alias("shares")
-    ).selectExpr(
+    rows = materialize_sized(read_demand(spark, data_dir, *LEVELS, finite("units").alias("units")))
+    totals = rows.groupBy("week_start").agg(or_zero(F.sum("units")).alias("total"))
+    # There is one row per week, so the calendar bounds what is collected.
+    calendar = sorted(totals.selectExpr("string(week_start)", "total").collect(), reverse=True)
+    week = F.col("week_start").cast("string")
+    recent = (F.expr(f"coalesce(sum(if(week_start = '{start}', units, NULL)), 0D)") for start, _ in calendar[:weeks])
+    shares = or_zero(F.sum(F.try_divide("units", constant(dict(calendar), "map<string,double>")[week])))
+    leaves = rows.groupBy(*LEVELS).agg(F.array(shares, *recent).alias("sums"))
+    nodes = each_node(leaves, node_path(LEVELS)).groupBy(*NODE, "path").agg(vector_total("sums").alias("sums"))
+    return nodes.selectExpr(
         *NODE,
         "path",
-        "transform(sequence(1, kept_weeks), recency -> coalesce(recent[recency], 0D)) AS history",
-        "try_divide(coalesce(shares, 0D), selling_weeks) AS mean_share",
+        f"slice(sums, 2, {weeks}) AS history",
+        f"try_divide(sums[0], {sum(total != 0 for _, total in calendar)}) AS mean_share",
     )
 
 

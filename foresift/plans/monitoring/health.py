@@ -13,10 +13,10 @@ from foresift.operators.drift import drift_by_period, drift_risk
 from foresift.operators.joins import join_all
 from foresift.operators.ordered import group_quantiles, interpolated_quantile, running_totals
 from foresift.operators.series import drops_soon, series_window
-from foresift.operators.skew import find_hot_keys, salted_join
+from foresift.operators.skew import salted_join, with_group_aggregates
 from foresift.plans.monitoring.requests import DEPLOYMENT, is_server_error, is_user_error, read_requests, valid_score
 from foresift.sources.tables import read_table, save_table
-from foresift.sources.workspace import job_folder, materialize
+from foresift.sources.workspace import job_folder, materialize, materialize_sized
 
 DEPLOYMENT_DAY = [*DEPLOYMENT, "log_day"]
 SLOW_MILLISECONDS = 1000
@@ -81,16 +81,14 @@ def deployment_health_daily(spark: SparkSession, data_dir: str, output_dir: str
 @job
 def feature_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each day's drift of inputs and scores from the deployment's first week, and colour it by risk."""
-    log = read_table(spark, data_dir, "prediction_log")
-    launches = log.groupBy(*DEPLOYMENT).agg(F.to_date(F.min("ts")).alias("launch"))
-    requests = read_requests(
-        spark, data_dir, F.to_date("ts").alias("day"), "features.amount", "features.channel", "score"
+    requests = materialize_sized(
+        read_requests(spark, data_dir, F.to_date("ts").alias("day"), "features.amount", "features.channel", "score")
     )
-    dated = salted_join(requests, launches, DEPLOYMENT, hot=find_hot_keys(log, DEPLOYMENT)[0])
+    dated = with_group_aggregates(requests, DEPLOYMENT, launch=F.min("day"))
     periods = dated.selectExpr(
         *DEPLOYMENT, f"if(datediff(day, launch) >= {BASELINE_DAYS}, day, NULL) AS log_day", *FEATURE_IMPORTANCE
     )
-    drift = drift_by_period(materialize(periods), DEPLOYMENT, "log_day", ["amount", "score"], ["channel"])
+    drift = drift_by_period(periods, DEPLOYMENT, "log_day", ["amount", "score"], ["channel"])
     return drift.withColumn("risk", drift_risk(FEATURE_IMPORTANCE))
 
 
