@@ -4,9 +4,9 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, NumericType, StringType, TimestampNTZType
+from pyspark.sql.types import AtomicType, StringType, TimestampNTZType
 
 from foresift.functions import quoted
 from foresift.operators import profiling

@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 
 from foresift.catalog import job
 from foresift.functions.arrays import top_labels
-from foresift.functions.dates import parse_day, slot_start
+from foresift.functions.dates import parse_day
 from foresift.functions.numeric import scale_to_total
 from foresift.models.linear import MAX_DEVIATIONS, fit_linear_model
-from foresift.operators.point_in_time.history import History, Lookback
-from foresift.operators.point_in_time.moments import window_statistics
 from foresift.operators.ranking import commonest_values, fold_rare
 from foresift.operators.reshape import melt, with_margins
 from foresift.operators.series import scale_by_group_maximum
-from foresift.operators.skew import find_hot_keys, salted_join, with_group_aggregates
+from foresift.operators.skew import salted_join, with_group_aggregates
 from foresift.sources.tables import read_table, save_table
 from foresift.sources.workspace import job_folder, materialize, materialize_sized
 
@@ -32,7 +30,21 @@ PANELS = {
 }
 CAUSES = ("carrier", "weather", "airspace", "security", "aircraft")
 MODEL_PANELS = {name: PANELS[name] for name in ("carrier", "origin")}
-FEATURES = {"n": "n", "avg": "delay_minutes_avg", "max": "delay_minutes_max", "rate": "delayed_avg"}
+# What is kept of a day's flights, and how several such parts merge.
+DAILY_PARTS = {
+    "flights": ("count(*)", "sum"),
+    "minutes": ("sum(delay_minutes)", "sum"),
+    "timed": ("count(delay_minutes)", "sum"),
+    "longest": ("max(delay_minutes)", "max"),
+    "late": ("sum(delayed)", "sum"),
+    "labelled": ("count(delayed)", "sum"),
+}
+FEATURES = {
+    "n": "sum(flights) {over}",
+    "avg": "try_divide(sum(minutes) {over}, sum(timed) {over})",
+    "max": "max(longest) {over}",
+    "rate": "try_divide(sum(late) {over}, sum(labelled) {over})",
+}
 
 
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,34 +58,36 @@ def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     ).distinct()
 
 
-def _daily_history(flights: DataFrame, panels: Panels) -> DataFrame:
-    """The window statistics of every ``member`` of every ``panel`` on each of its days, all in one aggregation."""
-    members = {panel: {"member": F.array(*keys)} for panel, (keys, _) in panels.items()}
-    rows = melt(flights, ["flight_day", "delay_minutes", "delayed"], "panel", members)
-    reaches = sorted({reach for _, own in panels.values() for reach in own})
-    lookbacks = [Lookback.days(reach, 1) for reach in reaches]
-    history = History(rows, rows, ["panel", "member"], "flight_day", "flight_day", lookbacks)
-    statistics = window_statistics(history, {"delay_minutes": ["avg", "max"], "delayed": ["avg"]})
-    return statistics.withColumn("flight_day", F.to_date(slot_start("_cutoff", history.step)))
+def _panel_history(routes: DataFrame, panel: str, keys: Sequence[str], reaches: Sequence[int]) -> DataFrame:
+    """The features of each member of a panel on each of its days. The calendar bounds the windows."""
+    merged = (F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in DAILY_PARTS.items())
+    days = routes.dropna(subset=[*keys, "flight_day"]).groupBy(*keys, "flight_day").agg(*merged)
+    by_day = f"PARTITION BY {', '.join(keys)} ORDER BY flight_day"
+    return days.selectExpr(
+        *keys,
+        "flight_day",
+        *(
+            formula.format(over=f"OVER ({by_day} RANGE BETWEEN {reach} PRECEDING AND 2 PRECEDING)")
+            + f" AS {panel}_{name}_{reach}d"
+            for reach in reaches
+            for name, formula in FEATURES.items()
+        ),
+    )
 
 
 def with_delay_history(flights: DataFrame, panels: Panels) -> DataFrame:
-    """Add ``<panel>_<feature>_<days>d`` to stored flights, leaving out yesterday, whose outcomes may be pending."""
-    days = materialize_sized(_daily_history(flights, panels))
-    busy = find_hot_keys(flights, *([*keys, "flight_day"] for keys, _ in panels.values()))
-    for (panel, (keys, reaches)), hot in zip(panels.items(), busy):
-        own = days.where(F.col("panel") == panel).selectExpr(
-            *(f"member[{at}] AS {key}" for at, key in enumerate(keys)),
-            "flight_day",
-            *(
-                f"{source}_{reach}d AS {panel}_{name}_{reach}d"
-                for reach in reaches
-                for name, source in FEATURES.items()
-            ),
-        )
-        counts = [f"{panel}_n_{reach}d" for reach in reaches]
-        flights = salted_join(flights, own, [*keys, "flight_day"], "left", hot).fillna(0, counts)
-    return flights
+    """Add ``<panel>_<feature>_<days>d`` to stored flights, leaving out yesterday, whose outcomes may be pending.
+
+    All panels are derived from, and gathered on, the daily sums per route, so the flights are joined only once.
+    """
+    route = [*dict.fromkeys(key for keys, _ in panels.values() for key in keys), "flight_day"]
+    parts = (F.expr(f"{part} AS {name}") for name, (part, _) in DAILY_PARTS.items())
+    routes = materialize_sized(flights.groupBy(*route).agg(*parts))
+    described = routes.select(*route)
+    for panel, (keys, reaches) in panels.items():
+        described = described.join(_panel_history(routes, panel, keys, reaches), [*keys, "flight_day"], "left")
+    counts = [f"{panel}_n_{reach}d" for panel, (_, reaches) in panels.items() for reach in reaches]
+    return salted_join(flights, described.fillna(0, counts), route, "left", null_safe=True)
 
 
 @job
