@@ -13,10 +13,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from foresift.catalog import all_jobs
-from foresift.models.linear import LinearModel
 from foresift.operators.synthetic import generate_table
+from foresift.plans.exchange.declarations import run_discovery
 from foresift.plans.exchange.scripts import run_script
-from foresift.plans.exchange.tables import read_specification, run_scoring
+from foresift.plans.exchange.tables import read_specification, score_with_saved_model
 from foresift.plans.lending.recipe import run_feature_recipe
 from foresift.plans.quality.profiles import run_quality_report
 from foresift.session import build_session
@@ -85,7 +85,9 @@ def _parser() -> argparse.ArgumentParser:
     recipe = commands.add_parser("recipe", help="derive loan features from loans, loan_profiles and loan_transactions")
     script = commands.add_parser("script", help="run a multi-block SQL script")
     script.add_argument("script", type=_existing_file)
-    for command in (recipe, script):
+    discover = commands.add_parser("discover", help="derive point-in-time features from a declaration")
+    discover.add_argument("declaration", type=_existing_file)
+    for command in (recipe, script, discover):
         command.add_argument(
             "--input",
             type=_named_location,
@@ -98,13 +100,13 @@ def _parser() -> argparse.ArgumentParser:
     quality = commands.add_parser("quality", help="write the data-quality report of any table")
     quality.add_argument("--identifier", action="append", default=[], help="a numeric column that is not a measure")
     score = commands.add_parser("score", help="score a table with a saved model")
-    score.add_argument("--model", required=True, help="the folder of a saved model")
+    score.add_argument("--model", required=True, help="a saved model: Spark ML, pickled, or this library's own")
     generate = commands.add_parser("generate", help="generate a table from a specification of its columns")
     generate.add_argument("--rows", type=int, required=True)
     generate.add_argument("--seed", type=int, default=0)
     for command in (quality, score, generate):
         command.add_argument("source", type=_location, metavar=LOCATION)
-    for command in (recipe, script, quality, score, generate):
+    for command in (recipe, script, discover, quality, score, generate):
         command.add_argument("--output", type=_location, required=True, metavar=LOCATION)
     return parser
 
@@ -115,10 +117,12 @@ def _execute(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
             return run_feature_recipe(spark, dict(arguments.input), arguments.output)
         case "script":
             return run_script(spark, arguments.script, dict(arguments.input), arguments.output)
+        case "discover":
+            return run_discovery(spark, arguments.declaration, dict(arguments.input), arguments.output)
         case "quality":
             return run_quality_report(spark, arguments.source, arguments.output, arguments.identifier)
         case "score":
-            return run_scoring(spark, arguments.source, LinearModel.load(spark, arguments.model), arguments.output)
+            return score_with_saved_model(spark, arguments.source, arguments.model, arguments.output)
         case "generate":
             specification = read_specification(spark, arguments.source)
             return arguments.output.overwrite(generate_table(spark, specification, arguments.rows, arguments.seed))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from foresift.catalog import job
 from foresift.functions.json import json_integer
 from foresift.functions.numeric import finite, flag, or_zero, sigmoid
+from foresift.models.saved import load_model
 from foresift.operators.scoring import FormulaModel, RowModel, score_rows
 from foresift.operators.synthetic import generate_table
 from foresift.sources.locations import Location, parquet_tables
@@ -55,6 +56,11 @@ def run_scoring(
     return saved
 
 
+def score_with_saved_model(spark: SparkSession, source: Location, model_path: str, output: Location) -> DataFrame:
+    """Replace ``output`` by the source's rows with the ``score`` of any model that ``models.saved`` can load."""
+    return run_scoring(spark, source, load_model(spark, model_path), output)
+
+
 @job
 def batch_score_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the engagement model to every event and replace the scored table."""

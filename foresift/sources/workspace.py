@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,11 +72,29 @@ def store(frame: DataFrame, codec: str = "snappy") -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def _hadoop(spark: SparkSession, address: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(address)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    statuses = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
-    return sorted(status.getPath().toString() for status in statuses or [])
+    system, path = _hadoop(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
+
+
+def read_file(spark: SparkSession, address: str) -> bytes:
+    """The content of a small file."""
+    system, path = _hadoop(spark, address)
+    with closing(system.open(path)) as source:
+        return bytes(source.readAllBytes())
+
+
+def write_file(spark: SparkSession, address: str, content: bytes) -> None:
+    """Create or replace a small file."""
+    system, path = _hadoop(spark, address)
+    with closing(system.create(path, True)) as sink:
+        sink.write(content)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
