@@ -1,6 +1,6 @@
 """Column expressions. Apart from ``distributions`` they run inside the JVM, with ANSI mode on or off."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from json import dumps
 
 from pyspark.sql import Column
@@ -19,6 +19,18 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def distinct_names(wanted: Iterable[str]) -> list[str]:
+    """The names, with a number added to those that would collide, since Spark ignores case."""
+    names: dict[str, str] = {}
+    for stem in wanted:
+        name, number = stem, 1
+        while name.lower() in names:
+            number += 1
+            name = f"{stem}_{number}"
+        names[name.lower()] = name
+    return list(names.values())
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with a costly value computed a single time. Spark repeats it for every conditional branch."""
     return F.get(F.transform(F.array(value), use), 0)

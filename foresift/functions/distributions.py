@@ -1,15 +1,28 @@
 """Tail probabilities and critical values. Spark has no special functions, so these run in Python, on summary rows."""
 
 import math
+from collections.abc import Sequence
 from statistics import NormalDist
 
+import numpy as np
 import pandas as pd
+from numpy.polynomial.polynomial import polyval
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from foresift.functions import ColumnOrName
 
 EXPANSION_DEGREES = 1000
+# Royston's published polynomials, lowest power first: corrections to the two outer weights, and the mean and the log
+# deviation of the transformed statistic for up to 11 values and for more.
+ROYSTON = {
+    "weights": (
+        (0, 0.221157, -0.147981, -2.071190, 4.434685, -2.706056),
+        (0, 0.042981, -0.293762, -1.752461, 5.682633, -3.582633),
+    ),
+    "few": ((0.5440, -0.39978, 0.025054, -0.0006714), (1.3822, -0.77857, 0.062767, -0.0020322)),
+    "many": ((-1.5861, -0.31082, -0.083751, 0.0038915), (-0.4803, -0.082676, 0.0030302)),
+}
 
 
 def two_sided_normal_p(z: float) -> float:
@@ -27,6 +40,25 @@ def chi_square_p(statistic: float, degrees: int) -> float:
     return min(1.0, series + (math.erfc(math.sqrt(half)) if degrees % 2 else 0.0))
 
 
+def shapiro_wilk_p(values: Sequence[float]) -> float:
+    """The p-value of the Shapiro-Wilk test of normality for 3 to 5000 values that are not all equal (Royston, 1992)."""
+    n, ordered = len(values), np.sort(values) - np.mean(values)
+    scores = np.array([NormalDist().inv_cdf((rank + 0.625) / (n + 0.25)) for rank in range(n)])
+    weights = scores / np.linalg.norm(scores)
+    if ends := (n > 3) + (n > 5):
+        outer = weights[::-1][:ends] + [polyval(n**-0.5, terms) for terms in ROYSTON["weights"][:ends]]
+        weights *= math.sqrt((1 - 2 * outer @ outer) / (1 - 2 * weights[:ends] @ weights[:ends]))
+        weights[:ends], weights[-ends:] = -outer, outer[::-1]
+    misfit = max(1 - (weights @ ordered) ** 2 / (ordered @ ordered), 1e-15)
+    if n == 3:
+        return max(6 / math.pi * math.asin(math.sqrt(1 - misfit)) - 2, 0.0)
+    if n <= 11:
+        statistic, size, (mean, log_std) = -math.log(0.459 * n - 2.273 - math.log(misfit)), n, ROYSTON["few"]
+    else:
+        statistic, size, (mean, log_std) = math.log(misfit), math.log(n), ROYSTON["many"]
+    return 1 - NormalDist(polyval(size, mean), math.exp(polyval(size, log_std))).cdf(statistic)
+
+
 def _t_coverage(angle: float, degrees: int) -> float:
     """The chance that |t| is below ``sqrt(degrees) * tan(angle)`` (Abramowitz and Stegun 26.7.3 and 26.7.4)."""
     odd = degrees % 2

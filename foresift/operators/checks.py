@@ -25,6 +25,8 @@ TEXT_FAULTS = {
     "double_space": "  ",
     "special_character": SPECIAL_PATTERN,
 }
+# The percentage of missing values above which each severity starts, the worst first.
+SEVERITIES = {"High": 25, "Moderate": 5, "Low": 0}
 OUTLIER_DEVIATIONS = 3
 INLIER_DEVIATIONS = 0.1
 INLIER_SHARE = 0.2
@@ -37,7 +39,7 @@ def _findings(counts: DataFrame, checks: Sequence[str]) -> DataFrame:
 
 def missing_severity(pct: Column) -> Column:
     """How bad it is that this percentage of a column is missing; null if nothing is."""
-    return F.when(pct > 25, "High").when(pct > 5, "Moderate").when(pct > 0, "Low")
+    return F.coalesce(*(F.when(pct > limit, severity) for severity, limit in SEVERITIES.items()))
 
 
 def _missing_check(cells: Cells) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foresift.functions import quoted
@@ -13,6 +13,8 @@ from foresift.operators.skew import find_hot_keys, salted_join, with_group_aggre
 from foresift.sources.tables import small_table
 from foresift.sources.workspace import materialize
 
+OTHER = "Other Features"
+
 
 def pool_feature_ranks(impacts: DataFrame, keys: Sequence[str], model: str, impact_share: float) -> DataFrame:
     """Pool each ``feature``'s ``impact`` over a group's few models: ``total_impact``, ``median_rank``, ``selected``.
@@ -68,3 +70,15 @@ def redundant_pairs(frame: DataFrame, features: Sequence[str], target: str) -> D
         rows.append((first, second, shared(first, target), shared(second, target), shared(*pair)))
     schema = "feature_1 string, feature_2 string, relevance_1 double, relevance_2 double, mutual_information double"
     return small_table(frame.sparkSession, rows, schema)
+
+
+def group_impacts(impacts: DataFrame, model: Sequence[str], mapping: DataFrame) -> DataFrame:
+    """Per model and ``feature_group``, the summed ``impact`` of its features and its ``share`` of the model's.
+
+    ``mapping`` gives a ``feature`` its ``feature_group``, the first by name if it has several. The rest are ``OTHER``.
+    """
+    groups = mapping.groupBy("feature").agg(F.min("feature_group").alias("feature_group"))
+    mapped = salted_join(impacts, groups, ["feature"], "left").fillna({"feature_group": OTHER})
+    sums = mapped.groupBy(*model, "feature_group").agg(F.sum("impact").alias("impact"))
+    total = F.sum("impact").over(Window.partitionBy(*model))
+    return sums.withColumn("share", F.when(F.abs(total) > 1e-9, F.col("impact") / total))

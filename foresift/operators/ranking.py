@@ -1,6 +1,6 @@
 """The best, latest and commonest rows of a table or of its groups."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,6 +48,11 @@ def fold_rare(value: ColumnOrName, kept: Sequence[str], other: str = "OTHER") ->
     return F.when(column(value).isin(list(kept)), column(value)).otherwise(other)
 
 
+def in_given_order(value: ColumnOrName, levels: Iterable[str]) -> Column:
+    """A sort order for an ordered category: as ``levels`` lists them, then other values and null."""
+    return F.nullif(F.array_position(F.lit(list(levels)), column(value)), F.lit(0)).asc_nulls_last()
+
+
 def paginate(frame: DataFrame, order: Sequence[ColumnOrName], page_size: int) -> DataFrame:
     """Add ``row_no``, ``page_no`` and ``total_pages``, all counted from 1."""
     if page_size < 1:

@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StringType, StructType
 
-from foresift.functions import ColumnOrName, column, quoted
+from foresift.functions import ColumnOrName, column, distinct_names, once, quoted
 from foresift.functions.arrays import array_sum
 from foresift.functions.numeric import is_finite
 
 ALL = "All"
+MAX_PIVOT_COLUMNS = 10_000
 
 
 def with_margins(
@@ -75,14 +76,15 @@ def flatten(frame: DataFrame, list_lengths: Mapping[str, int] | None = None) ->
 
 
 def gather_explanations(frame: DataFrame, feature: str, strength: str) -> Column:
-    """The list of ``feature`` and ``strength`` structs in numbered column pairs, named like ``reason_{}_feature``."""
+    """The ``feature``, ``list_index`` and ``strength`` of numbered column pairs, named like ``reason_{}_feature``."""
     pattern = re.escape(feature).replace(r"\{\}", r"(\d+)")
     numbers = sorted((match[1] for name in frame.columns if (match := re.fullmatch(pattern, name))), key=int)
     if not numbers:
         raise ValueError(f"No column is named like {feature!r}.")
     pairs = [
         F.struct(
-            F.col(quoted(feature.format(number))).alias("feature"),
+            F.col(quoted(feature.format(number))).cast("string").alias("feature"),
+            F.lit(int(number)).alias("list_index"),
             F.col(quoted(strength.format(number))).cast("double").alias("strength"),
         )
         for number in numbers
@@ -90,6 +92,31 @@ def gather_explanations(frame: DataFrame, feature: str, strength: str) -> Column
     return F.filter(F.array(*pairs), lambda pair: pair["feature"].isNotNull())
 
 
+def last_explanations(explanations: Column) -> Column:
+    """Of a list from :func:`gather_explanations`, each feature's last entry."""
+
+    def unrepeated(entries: Column) -> Column:
+        def is_last(entry: Column) -> Column:
+            return ~F.exists(entries, lambda other: (other.feature == entry.feature) & (other > entry))
+
+        return F.filter(entries, is_last)
+
+    return once(explanations, unrepeated)
+
+
+def strengths_by_feature(frame: DataFrame, feature: str, strength: str) -> DataFrame:
+    """Replace numbered column pairs by one column ``strength_<feature>`` for every feature that they name."""
+    entries = last_explanations(gather_explanations(frame, feature, strength))
+    named = frame.select(F.explode(entries.feature)).distinct().take(MAX_PIVOT_COLUMNS + 1)
+    if len(named) > MAX_PIVOT_COLUMNS:
+        raise ValueError(f"More than {MAX_PIVOT_COLUMNS} features are too many for one column each.")
+    numbered = "|".join(re.escape(pattern).replace(r"\{\}", r"\d+") for pattern in (feature, strength))
+    kept, features = [name for name in frame.columns if not re.fullmatch(numbered, name)], sorted(n for n, in named)
+    mapped = frame.withColumn("_strengths", F.map_from_arrays(entries.feature, entries.strength))
+    wide = mapped.select(*map(quoted, kept), *(F.col("_strengths")[name] for name in features))
+    return wide.toDF(*distinct_names([*kept, *(f"strength_{name}" for name in features)]))
+
+
 def explanation_strength(explanations: ColumnOrName, feature: str) -> Column:
     """The sum of the finite strengths that a list of explanations gives one feature; 0 if there are none."""
     own = F.filter(explanations, lambda entry: (entry["feature"] == feature) & is_finite(entry["strength"]))

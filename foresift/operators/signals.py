@@ -12,6 +12,10 @@ from foresift.operators.batches import from_matrix, group_rows, to_matrix, to_nu
 
 Z_95 = 1.959964
 FIELD_CELLS = 1_000_000
+SPECTRAL_MEASURES = ("centroid", "bandwidth_2", "bandwidth_3", "bandwidth_4", "rolloff", "flatness")
+FRAME_STATISTICS = ("mean", "std", "min_value", "median", "max_value")
+ROLLOFF_SHARE = 0.85
+LEAST_POWER = 1e-10
 
 
 def _samples(signals: DataFrame, keep: Sequence[str], signal: str) -> DataFrame:
@@ -88,3 +92,51 @@ def gramian_fields(signals: DataFrame, keep: Sequence[str], signal: str) -> Data
     varying = _samples(signals, keep, signal).where("array_min(samples) < array_max(samples)")
     schema = varying.selectExpr(*keep, "0 AS row_index", "samples AS field_row").schema.toNullable()
     return varying.mapInArrow(lambda batches: (rows for batch in batches for rows in _summation_fields(batch)), schema)
+
+
+def _frame_measures(signals: np.ndarray, frame_length: int, sample_rate: float) -> np.ndarray:
+    """For equally long signals, each of the ``SPECTRAL_MEASURES`` in each frame: signals by measures by frames."""
+    padded = np.pad(signals, ((0, 0), (frame_length // 2, frame_length // 2)))
+    frames = np.lib.stride_tricks.sliding_window_view(padded, frame_length, axis=1)[:, :: frame_length // 4]
+    magnitudes = np.abs(np.fft.rfft(frames * np.hanning(frame_length + 1)[:-1]))
+    frequencies = np.fft.rfftfreq(frame_length) * sample_rate
+    cumulated = magnitudes.cumsum(axis=2)
+    shares = magnitudes / np.where(cumulated[..., -1:] > 0, cumulated[..., -1:], 1)
+    centroid = shares @ frequencies
+    widths = [(shares * np.abs(frequencies - centroid[..., None]) ** p).sum(axis=2) ** (1 / p) for p in (2, 3, 4)]
+    rolloff = frequencies[(cumulated >= ROLLOFF_SHARE * cumulated[..., -1:]).argmax(axis=2)]
+    power = np.maximum(magnitudes**2, LEAST_POWER)
+    return np.stack([centroid, *widths, rolloff, np.exp(np.log(power).mean(axis=2)) / power.mean(axis=2)], axis=1)
+
+
+def spectral_summaries(
+    signals: DataFrame, keep: Sequence[str], signal: str, frame_length: int = 2048, sample_rate: float = 44_100
+) -> DataFrame:
+    """Per non-empty finite signal, ``n_frames`` and each ``<measure>_<statistic>`` over the frames of its spectrogram.
+
+    Frames are centred on every quarter of their length, with zeros beyond the ends, under a periodic Hann window.
+    """
+    if frame_length < 4 or frame_length % 4:
+        raise ValueError(f"The frame length must be a positive multiple of 4, not {frame_length}.")
+    names = [f"{measure}_{statistic}" for measure in SPECTRAL_MEASURES for statistic in FRAME_STATISTICS]
+
+    @F.arrow_udf("array<double>")
+    def summarise(samples: pa.Array) -> pa.Array:
+        lengths, summaries = to_numbers(samples.value_lengths()), np.zeros((len(samples), len(names)))
+        for alike in group_rows(lengths):
+            cells = 16 * (int(lengths[alike[0]]) + frame_length)
+            for rows in np.array_split(alike, min(len(alike), len(alike) * cells // FIELD_CELLS + 1)):
+                frames = _frame_measures(to_matrix(samples.take(rows)), frame_length, sample_rate)
+                spread = frames.std(axis=2, ddof=min(frames.shape[2] - 1, 1))
+                statistics = [frames.mean(axis=2), spread, *np.quantile(frames, [0, 0.5, 1], axis=2)]
+                summaries[rows] = np.stack(statistics, axis=2).reshape(len(rows), -1)
+        return from_matrix(summaries)
+
+    usable = _samples(signals, keep, signal).where("size(samples) > 0").withColumn("summary", summarise("samples"))
+    described = usable.selectExpr(
+        *keep,
+        f"int(1 + size(samples) DIV {frame_length // 4}) AS n_frames",
+        *(f"summary[{at}] AS {name}" for at, name in enumerate(names)),
+    )
+    deviations = (f"{measure}_std" for measure in SPECTRAL_MEASURES)
+    return described.withColumns({name: F.when(F.col("n_frames") > 1, F.col(name)) for name in deviations})

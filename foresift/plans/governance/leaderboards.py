@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from foresift.catalog import job
 from foresift.functions.numeric import is_finite
-from foresift.operators.importance import pool_feature_ranks
+from foresift.operators.importance import group_impacts, pool_feature_ranks
 from foresift.operators.ordered import group_quantiles
 from foresift.operators.ranking import top_k_per_group
 from foresift.operators.skew import find_hot_keys, salted_join
+from foresift.sources.locations import Location
 from foresift.sources.tables import read_table
 from foresift.sources.workspace import materialize
 
 PROJECT = ["project_id"]
+GROUPS_BY_ENDING = {"_avg": "Averages", "_count": "Counts"}
 # Words in the names of metrics for which a greater score is a better one, as in "Weighted AUC" or "Gini Norm".
 HIGHER_IS_BETTER = (
     *("auc", "area under", "accuracy", "precision", "recall", "f1", "mcc", "kolmogorov-smirnov", "rate@top", "lift"),
@@ -89,6 +91,20 @@ def feature_impact_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.join(ranges, feature).selectExpr(*feature, "n_models", *levels, "shares / all_models AS mean_share")
 
 
+@job
+def feature_group_impact(spark: SparkSession, data_dir: str, mapping: Location | None = None) -> DataFrame:
+    """Compare models by the share of their impact that falls on each group of features.
+
+    ``mapping`` is a table of ``feature`` and ``feature_group``. Without one, features are grouped by their endings.
+    """
+    models = read_table(spark, data_dir, "ml_assets").where("asset_type = 'model'")
+    impacts = models.select("asset_id", *PROJECT, F.inline("impacts")).where(is_finite("impact"))
+    by_ending = F.coalesce(*(F.when(F.col("feature").endswith(end), name) for end, name in GROUPS_BY_ENDING.items()))
+    groups = mapping.read(spark) if mapping else impacts.select("feature", by_ending.alias("feature_group"))
+    shares = group_impacts(impacts, ["asset_id", *PROJECT], groups)
+    return shares.select("asset_id", "feature_group", *PROJECT, "impact", "share")
+
+
 @job
 def tuned_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the hyperparameters that differ between a project's models, and list every model's setting of them."""

@@ -11,9 +11,15 @@ from foresift.catalog import job
 from foresift.functions.dates import utc_instant
 from foresift.functions.numeric import is_finite
 from foresift.functions.text import pseudonym
-from foresift.operators.reshape import explanation_strength, flatten
+from foresift.operators.reshape import (
+    explanation_strength,
+    flatten,
+    gather_explanations,
+    last_explanations,
+    strengths_by_feature,
+)
 from foresift.plans.monitoring.requests import DEPLOYMENT, MODEL, read_requests
-from foresift.sources.tables import save_table
+from foresift.sources.tables import read_table, save_table
 from foresift.sources.workspace import job_folder
 
 logger = logging.getLogger(__name__)
@@ -75,3 +81,18 @@ def request_log_export(
     )
     export = requests.withColumn("user_alias", pseudonym("username", secret)).drop("username")
     return save_table(export, f"{job_folder(spark, output_dir)}/request_export")
+
+
+@job
+def explanation_columns_gather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Flatten the explanation lists into numbered columns for a flat file, and gather those back by feature.
+
+    If a request names a feature twice, its last entry counts. The strengths are also saved as one column per feature.
+    """
+    folder, lists = job_folder(spark, output_dir), ("explanations_feature", "explanations_strength")
+    requests = read_requests(spark, data_dir, *(F.col(name.replace("_", ".")).alias(name) for name in lists))
+    [longest] = read_table(spark, data_dir, "prediction_log").agg(F.max(F.array_size("explanations"))).first()
+    flat = save_table(flatten(requests, dict.fromkeys(lists, longest or 1)), f"{folder}/flat_explanations")
+    numbered = [f"{name}_{{}}" for name in lists]
+    save_table(strengths_by_feature(flat, *numbered), f"{folder}/strengths_by_feature")
+    return flat.select("request_id", F.inline(last_explanations(gather_explanations(flat, *numbered))))

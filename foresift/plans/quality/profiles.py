@@ -11,6 +11,7 @@ from foresift.catalog import job
 from foresift.functions import quoted
 from foresift.operators import profiling
 from foresift.operators.checks import profile_findings, row_checks, schema_findings, special_character_counts
+from foresift.operators.dictionary import describe_columns
 from foresift.operators.importance import redundant_pairs
 from foresift.operators.profiling import Cells
 from foresift.operators.variants import variant_groups
@@ -48,6 +49,17 @@ def data_quality_report(
     )
 
 
+@job
+def data_dictionary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str = "loan_profiles"
+) -> DataFrame:
+    """Describe every column by its type, counts, typical values and normality, the most incomplete first."""
+    rows = read_table(spark, data_dir, table)
+    log_report(table, rows.selectExpr("count(*) AS n_rows", f"{len(rows.columns)} AS n_columns"))
+    dictionary = describe_columns(rows).orderBy("report_rank")
+    return save_table(dictionary, f"{job_folder(spark, output_dir)}/data_dictionary")
+
+
 def _for_tables(
     spark: SparkSession, data_dir: str, tables: Sequence[str], profile: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -3,9 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from foresift.catalog import job
-from foresift.operators.signals import describe_signals, gramian_fields
+from foresift.operators.reshape import melt
+from foresift.operators.signals import (
+    FRAME_STATISTICS,
+    SPECTRAL_MEASURES,
+    describe_signals,
+    gramian_fields,
+    spectral_summaries,
+)
 from foresift.sources.files import read_matrix
-from foresift.sources.tables import read_table, spread
+from foresift.sources.tables import read_table, save_table, spread
+from foresift.sources.workspace import job_folder
 
 
 def _read_signals(spark: SparkSession, data_dir: str, matrix_files: str | None) -> tuple[DataFrame, list[str], str]:
@@ -27,3 +35,21 @@ def signal_statistics(spark: SparkSession, data_dir: str, matrix_files: str | No
 def gramian_angular_field(spark: SparkSession, data_dir: str, matrix_files: str | None = None) -> DataFrame:
     """Turn each signal into the rows of an image, its Gramian angular summation field."""
     return gramian_fields(*_read_signals(spark, data_dir, matrix_files))
+
+
+@job
+def spectral_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    matrix_files: str | None = None,
+    frame_length: int = 16,
+) -> DataFrame:
+    """Save each signal's spectrogram features as one row for a classifier, and return them by measure."""
+    signals, keep, signal = _read_signals(spark, data_dir, matrix_files)
+    features = spectral_summaries(signals, keep, signal, frame_length)
+    rows = {
+        measure: {"n_frames": "n_frames", **{statistic: f"{measure}_{statistic}" for statistic in FRAME_STATISTICS}}
+        for measure in SPECTRAL_MEASURES
+    }
+    return melt(save_table(features, f"{job_folder(spark, output_dir)}/spectral_features"), keep, "measure", rows)

@@ -1,7 +1,7 @@
 """Delimited, JSON-lines and plain text files, by local path or by any URI that Hadoop knows."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from foresift.functions import distinct_names
 from foresift.operators.ordered import row_numbers
 from foresift.sources.tables import require_columns
 
@@ -23,18 +24,6 @@ def clean_name(name: str) -> str:
     return re.sub(r"\W+", "_", re.sub(r"^\W+|\W+$", "", name)) or "column"
 
 
-def distinct_names(wanted: Iterable[str]) -> list[str]:
-    """The names, with a number added to those that would collide, since Spark ignores case."""
-    names: dict[str, str] = {}
-    for stem in wanted:
-        name, number = stem, 1
-        while name.lower() in names:
-            number += 1
-            name = f"{stem}_{number}"
-        names[name.lower()] = name
-    return list(names.values())
-
-
 def clean_column_names(frame: DataFrame) -> DataFrame:
     """Apply :func:`clean_name` to every column; names that would then collide get a number."""
     return frame.toDF(*distinct_names(map(clean_name, frame.columns)))
