@@ -138,3 +138,20 @@ def with_quantile_bin(frame: DataFrame, keys: Sequence[str], value: str, bins: i
         *keys, F.col("value").alias(value), distribution_bin(bins).alias(name)
     )
     return salted_join(frame, binned, [*keys, value], "left", null_safe=True)
+
+
+def bin_edges(frame: DataFrame, value: str, bins: int) -> dict[str, list[float]]:
+    """The ascending, distinct edges of bins of equal ``width`` and of equal ``quantile``; none without values."""
+
+    def quantile(edge: int) -> Column:
+        # Whole-number arithmetic, so that an edge that falls on a value is exactly that value.
+        place, rest = (F.expr(f"(n_total - 1) * {edge} {operation} {bins}") for operation in ("DIV", "%"))
+        lower, upper = (value_at(place + step).cast("double") for step in (1, 2))
+        return lower + (F.coalesce(upper, lower) - lower) * F.max(rest) / bins
+
+    quantiles = list(value_distribution(frame, [], value).agg(*map(quantile, range(bins + 1))).first())
+    lowest, highest = quantiles[0], quantiles[-1]
+    if lowest is None:
+        return {"width": [], "quantile": []}
+    widths = [*(lowest + (highest - lowest) * edge / bins for edge in range(bins)), highest]
+    return {"width": sorted(set(widths)), "quantile": sorted(set(quantiles))}

@@ -1,6 +1,7 @@
 """Grids and distance joins on the globe."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,3 +76,54 @@ def class_overlaps(sites: DataFrame, site_class: str, metres: float) -> DataFram
     paired = salted_join(located, by_class, ["point"]).withColumn("_classes", classes)
     paired = paired.withColumn(site_class, F.explode("_classes"))
     return paired.select(*sites.columns, F.coalesce(F.col("_counts")[F.col(site_class)], F.lit(0)).alias("n_overlaps"))
+
+
+def polygon_cells(regions: DataFrame, keys: Sequence[str], edge: float) -> DataFrame:
+    """The square cells that touch each region's ``outline``, a list of corners ``x``, ``y``, which may be concave.
+
+    Cells start at the lower left of the outline's bounding box, and exist if their centre is strictly inside that box.
+    Returns ``cell_x``, ``cell_y``, ``center_x``, ``center_y``, and whether the whole cell ``is_inside``. A row of cells
+    is a unit of work and meets only the sides that reach it. Whole-number coordinates give exact answers.
+    """
+    half = f"{edge / 2}D"
+    sides = """transform(outline, (corner, at) -> named_struct(
+        'x0', corner.x - west, 'x1', outline[(at + 1) % size(outline)].x - west,
+        'y0', corner.y - south, 'y1', outline[(at + 1) % size(outline)].y - south
+    ))"""
+    boxed = regions.selectExpr(
+        *keys,
+        "outline",
+        "double(array_min(outline.x)) AS west",
+        "double(array_min(outline.y)) AS south",
+        f"int(ceil((array_max(outline.x) - west) / {edge} - 0.5)) AS n_columns",
+        f"int(ceil((array_max(outline.y) - south) / {edge} - 0.5)) AS n_rows",
+    ).where("n_columns > 0 AND n_rows > 0")
+
+    def reaches(axis: str, below: str) -> str:
+        ends = f"s.{axis}0, s.{axis}1"
+        return f"least({ends}) {below} {axis} + {half} AND {axis} - {half} {below} greatest({ends})"
+
+    def meets(below: str) -> str:
+        """No axis of the cell or of the side separates them: with ``<=`` they touch, with ``<`` the side cuts in."""
+        offset = "(s.x1 - s.x0) * (y - s.y0) - (s.y1 - s.y0) * (x - s.x0)"
+        across = f"abs({offset}) {below} (abs(s.x1 - s.x0) + abs(s.y1 - s.y0)) * {half}"
+        return f"exists(sides, s -> {reaches('x', below)} AND {reaches('y', below)} AND {across})"
+
+    rows = (
+        boxed.withColumn("sides", F.expr(sides))
+        .selectExpr("* EXCEPT (outline)", "explode(sequence(0, n_rows - 1)) AS cell_y")
+        .withColumn("y", F.expr(f"(2 * cell_y + 1) * {half}"))
+        .withColumn("sides", F.expr(f"filter(sides, s -> {reaches('y', '<=')})"))
+        .repartition(*keys, "cell_y")
+    )
+    cells = rows.selectExpr("*", "explode(sequence(0, n_columns - 1)) AS cell_x")
+    passed = "(s.y0 > y) <> (s.y1 > y) AND x < s.x0 + try_divide((y - s.y0) * (s.x1 - s.x0), s.y1 - s.y0)"
+    holds_centre = f"size(filter(sides, s -> {passed})) % 2 = 1"
+    return (
+        cells.withColumn("x", F.expr(f"(2 * cell_x + 1) * {half}"))
+        .where(f"{holds_centre} OR {meets('<=')}")
+        .selectExpr(
+            *(*keys, *CELL, "west + x AS center_x", "south + y AS center_y"),
+            f"{holds_centre} AND NOT {meets('<')} AS is_inside",
+        )
+    )

@@ -6,16 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.catalog import job
+from foresift.functions import constant
 from foresift.functions.distributions import t_critical
-from foresift.functions.numeric import all_finite, finite, sigmoid, weighted_mean
+from foresift.functions.numeric import add_up, all_finite, finite, flag, sigmoid, weighted_mean
 from foresift.operators.neighbors import nearest_neighbors
+from foresift.operators.ordered import bin_edges
 from foresift.operators.pareto import pareto_optimal
 from foresift.operators.profiling import stack_columns
 from foresift.operators.ranking import commonest_values, fold_rare
 from foresift.operators.reshape import with_margins
 from foresift.operators.scoring import FormulaModel, RowModel, conditional_curves
 from foresift.operators.skew import with_group_aggregates
-from foresift.sources.tables import read_table, save_table
+from foresift.operators.surrogates import local_surrogates
+from foresift.sources.tables import read_table, save_table, spread
 from foresift.sources.workspace import job_folder, materialize
 
 PARAMETERS = ("no_claim_bonus", "engine_capacity", "model_year")
@@ -57,6 +60,52 @@ def partial_dependence(
     return summary.selectExpr("grain = 'two_way' AS two_way", "* EXCEPT (grain)")
 
 
+@job
+def partial_dependence_binned(
+    spark: SparkSession,
+    data_dir: str,
+    model: RowModel = CLAIM_RISK,
+    binned: str = "customer_tenure",
+    bins: int = 3,
+    levels: int = 10,
+) -> DataFrame:
+    """Show how the effect of the bonus changes over equal-width and quantile bins of a second, numeric input.
+
+    A bin holds its upper edge, and the first also its lower one. Equal edges merge.
+    """
+    policies = read_table(spark, data_dir, "policies")
+    known = policies.where(all_finite(binned))
+    curves = conditional_curves(
+        known, model, "score", "no_claim_bonus", commonest_values(policies, "no_claim_bonus", levels)
+    )
+
+    def placed(edges: list[float]) -> dict[str, Column]:
+        index = add_up([F.lit(1), *(flag(F.col(binned) > edge) for edge in edges[1:-1])]).cast("int")
+        listed = constant(edges + edges[-1:], "array<double>")
+        return {"bin_index": index, "bin_lower": listed[index - 1], "bin_upper": listed[index]}
+
+    binnings = {name: placed(edges) for name, edges in bin_edges(known, binned, bins).items()}
+    rows = melt(curves, ["no_claim_bonus", "score", "centered"], "binning", binnings)
+    return rows.groupBy("binning", "bin_index", F.expr("no_claim_bonus AS bonus_level"), "bin_lower", "bin_upper").agg(
+        F.count("*").alias("n"),
+        F.avg("score").alias("score_mean"),
+        F.stddev_samp("score").alias("score_std"),
+        F.avg("centered").alias("centered"),
+    )
+
+
+@job
+def local_surrogate_explanations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Explain each policy's claim risk by the slopes of a linear fit to the model around that policy."""
+    explained = local_surrogates(spread(read_table(spark, data_dir, "policies")), CLAIM_RISK).selectExpr(
+        *("policy_id", "score", "local_score"),
+        "no_claim_bonus_weight AS bonus_weight",
+        "engine_capacity_weight AS engine_weight",
+        "customer_tenure_weight AS tenure_weight",
+    )
+    return save_table(explained, f"{job_folder(spark, output_dir)}/local_explanations")
+
+
 def _unbeaten_policies(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     policies = read_table(spark, data_dir, "policies").select(
         *columns, "current_premium", "sum_insured", "customer_tenure"

@@ -1,5 +1,6 @@
 """Pricing car insurance: rating data, a frequency-severity model, and what repricing does to a portfolio."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -10,6 +11,7 @@ from foresift.catalog import job
 from foresift.functions import ColumnOrName, column
 from foresift.functions.numeric import clip, equal_width_bin, is_finite, nan_to_null, or_zero
 from foresift.models.linear import MAX_DEVIATIONS, fit_linear_model
+from foresift.models.tariff import LEVEL, Tariff, fit_tariff, level_totals
 from foresift.operators.ordered import distribution_bin, running_totals
 from foresift.operators.skew import salted_join, with_group_aggregates
 from foresift.sources.files import write_csv
@@ -189,3 +191,33 @@ def claim_size_ecdf(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_running / n_total AS ecdf",
         f"if(n_running = n_total, 1D, {retained}) AS retained_share",
     )
+
+
+@job
+def insurance_rating_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    factors: Sequence[str] = (*SEGMENTS, "no_claim_bonus"),
+    rating_file: str | None = None,
+) -> DataFrame:
+    """Fit a multiplicative tariff, export it, price all policies from the file, and compare each level with its loss.
+
+    With ``rating_file``, such as an export edited by hand, nothing is fitted and the policies are priced from that.
+    """
+    folder = job_folder(spark, output_dir)
+    policies = rating_table(read_table(spark, data_dir, "policies")).where("exposure > 0")
+    if not rating_file:
+        rating_file = f"{folder}/rating_table"
+        fit_tariff(policies, factors).write(rating_file)
+    tariff = Tariff.read(spark, rating_file)
+    factors = tariff.factors or factors
+    priced = tariff.priced(policies.select("policy_id", *factors, "exposure", "loss"))
+    prices = save_table(priced, f"{folder}/tariff_prices").withColumn("n_policies", F.lit(1))
+    totals = level_totals(prices, factors, ["n_policies", "exposure", "loss", "price"])
+    return totals.join(tariff.relativities, LEVEL, "left").select(
+        *(*LEVEL, "n_policies", "exposure", "loss"),
+        F.lit(tariff.base_rate).alias("base_rate"),
+        F.expr("coalesce(relativity, 1D) AS relativity"),
+        F.col("price").alias("fitted_loss"),
+    )

@@ -1,11 +1,14 @@
 """Where policies are: areas far from any claim, and places where sales channels crowd each other."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from foresift.catalog import job
 from foresift.functions.geometry import is_place
-from foresift.operators.spatial import cells_away_from, class_overlaps, occupied_cells
-from foresift.sources.tables import read_table
+from foresift.operators.spatial import CELL, cells_away_from, class_overlaps, occupied_cells, polygon_cells
+from foresift.sources.tables import read_table, save_table
+from foresift.sources.workspace import job_folder
 
 
 def _placed_policies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +33,15 @@ def site_overlap_suitability(spark: SparkSession, data_dir: str, metres: float =
     )
     overlaps = class_overlaps(sites.dropna(subset=["site_class"]), "site_class", metres)
     return overlaps.selectExpr("policy_id", "site_class", "n_overlaps", "n_overlaps > 0 AS suitable")
+
+
+def scoring_grid(
+    regions: DataFrame, keys: Sequence[str], edge: float, units_per_degree: float = 1, output_dir: str | None = None
+) -> DataFrame:
+    """Cover each region's ``outline`` with cells, occupied or not, and save those wholly inside for scoring."""
+    folder = job_folder(regions.sparkSession, output_dir)
+    centres = (f"center_{axis} / {units_per_degree} AS center_{name}" for axis, name in (("x", "lon"), ("y", "lat")))
+    cells = polygon_cells(regions, keys, edge).selectExpr(*keys, *CELL, *centres, "is_inside")
+    grid = save_table(cells, f"{folder}/region_cells")
+    save_table(grid.where("is_inside").drop("is_inside"), f"{folder}/scoring_cells")
+    return grid
