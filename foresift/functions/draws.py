@@ -21,3 +21,9 @@ def uniform(seed: int, purpose: str, *identity: ColumnOrName) -> Column:
 def uniform_below(bound: Column | int, seed: int, purpose: str, *identity: ColumnOrName) -> Column:
     """A whole number that is uniform from 0 to ``bound - 1``."""
     return F.pmod(random_bits(seed, purpose, *identity), F.lit(bound))
+
+
+def standard_normal(seed: int, purpose: str, *identity: ColumnOrName) -> Column:
+    """A number with mean 0 and standard deviation 1, by the Box-Muller transform."""
+    radius, turn = (uniform(seed, f"{purpose}/{part}", *identity) for part in ("radius", "turn"))
+    return F.sqrt(-2 * F.log(1 - radius)) * F.cos(2 * F.pi() * turn)

@@ -1,0 +1,95 @@
+"""Gradient-boosted trees for a 0/1 label, small enough that Spark can grow one model in each task of a search."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+
+BINS = 32
+# A level is ranked by its mean label after adding this many average rows.
+LEVEL_SHRINKAGE = 50
+LEAF_PENALTY = 10.0
+# What each setting may be: a range for each numeric type, or a choice of values.
+CONSTRAINTS = {
+    "row_share": {"default": 1.0, "types": {"float": {"min": 0.05, "max": 1.0}}},
+    "column_share": {"default": 1.0, "types": {"float": {"min": 0.05, "max": 1.0}}},
+    "max_depth": {"default": 3, "types": {"int": {"min": 1, "max": 10}}},
+    "n_trees": {"default": 60, "types": {"int": {"min": 1, "max": 5000}}},
+    "learning_rate": {"default": 0.1, "types": {"float": {"min": 0.001, "max": 1.0}, "choice": {"values": ["auto"]}}},
+}
+
+
+def _chances(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
+
+
+@dataclass(frozen=True)
+class _Binning:
+    """Quantile bins of a number, or of a category's level ``scores``. Bin 0 holds what is missing or unseen."""
+
+    edges: np.ndarray
+    scores: dict | None = None
+
+    @classmethod
+    def learn(cls, values: pd.Series, labels: np.ndarray) -> "_Binning":
+        scores = None
+        if not pd.api.types.is_numeric_dtype(values):
+            levels = pd.Series(labels - labels.mean(), values.index).groupby(values)
+            scores = (levels.sum() / (levels.size() + LEVEL_SHRINKAGE)).to_dict()
+        numbers = cls(np.zeros(0), scores)._numbers(values)
+        known = np.sort(numbers[np.isfinite(numbers)])
+        return cls(np.unique(known[:: len(known) // (BINS - 2) + 1]), scores)
+
+    def _numbers(self, values: pd.Series) -> np.ndarray:
+        return (values if self.scores is None else values.map(self.scores)).to_numpy(float)
+
+    def bins(self, values: pd.Series) -> np.ndarray:
+        numbers = self._numbers(values)
+        return np.where(np.isfinite(numbers), self.edges.searchsorted(numbers) + 1, 0)
+
+
+class BoostedTrees:
+    """Complete trees grown level by level on histograms of the log loss's gradient and curvature (Friedman, 2002)."""
+
+    def __init__(self, rows: pd.DataFrame, labels: np.ndarray, settings: dict, seed: int = 0) -> None:
+        settings = {name: rule["default"] for name, rule in CONSTRAINTS.items()} | settings
+        rate = min(6 / settings["n_trees"], 1) if settings["learning_rate"] == "auto" else settings["learning_rate"]
+        self.feature_names_in_ = list(rows.columns)
+        self._binnings = [_Binning.learn(rows[name], labels) for name in rows]
+        self._start, self._trees = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)), []
+        bins, log_odds, draw = self._bins(rows), np.full(len(labels), self._start), np.random.default_rng(seed)
+        for _ in range(settings["n_trees"]):
+            chances, sampled = _chances(log_odds), draw.random(len(labels)) < settings["row_share"]
+            moments = (labels - chances) * sampled, chances * (1 - chances) * sampled
+            columns = draw.permutation(len(bins))[: max(round(len(bins) * settings["column_share"]), 1)]
+            nodes, splits = np.zeros(len(labels), int), []
+            for depth in range(settings["max_depth"]):
+                gains = np.hstack([self._gains(nodes * BINS + bins[at], moments, 2**depth) for at in columns])
+                splits.append((columns[gains.argmax(axis=1) // BINS], gains.argmax(axis=1) % BINS))
+                nodes = self._descend(nodes, bins, *splits[-1])
+            gradient, curvature = (np.bincount(nodes, part, 2 ** len(splits)) for part in moments)
+            self._trees.append((splits, rate * gradient / (curvature + LEAF_PENALTY)))
+            log_odds += self._trees[-1][1][nodes]
+
+    def predict_proba(self, rows: pd.DataFrame) -> np.ndarray:
+        """Each row's probabilities of the labels 0 and 1."""
+        bins, log_odds = self._bins(rows), np.full(len(rows), self._start)
+        for splits, leaves in self._trees:
+            nodes = np.zeros(len(rows), int)
+            for split in splits:
+                nodes = self._descend(nodes, bins, *split)
+            log_odds += leaves[nodes]
+        return np.column_stack([_chances(-log_odds), _chances(log_odds)])
+
+    def _bins(self, rows: pd.DataFrame) -> np.ndarray:
+        return np.stack([binning.bins(rows[name]) for name, binning in zip(self.feature_names_in_, self._binnings)])
+
+    @staticmethod
+    def _gains(cells: np.ndarray, moments: tuple[np.ndarray, np.ndarray], n_nodes: int) -> np.ndarray:
+        left = [np.bincount(cells, part, n_nodes * BINS).reshape(n_nodes, BINS).cumsum(axis=1) for part in moments]
+        right = [part[:, -1:] - part for part in left]
+        return sum(gradient**2 / (curvature + LEAF_PENALTY) for gradient, curvature in (left, right))
+
+    @staticmethod
+    def _descend(nodes: np.ndarray, bins: np.ndarray, columns: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        return 2 * nodes + (bins[columns[nodes], np.arange(len(nodes))] > limits[nodes])

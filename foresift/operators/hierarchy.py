@@ -23,7 +23,7 @@ from foresift.functions import constant, once
 from foresift.functions.arrays import array_sum, dot, vector_total
 from foresift.models.grouped import cross_products
 from foresift.operators.reshape import melt
-from foresift.operators.skew import HotKeys, find_hot_keys, salted_join
+from foresift.operators.skew import HotKeys, find_hot_keys, null_safe_join, salted_join
 from foresift.sources.workspace import materialize, materialize_sized
 
 logger = logging.getLogger(__name__)
@@ -43,6 +43,13 @@ def node_path(levels: Sequence[str]) -> Column:
     return F.array(*(F.concat_ws("/", F.lit(ROOT), *levels[:depth]) for depth in range(len(levels) + 1)))
 
 
+def stacked_nodes(frame: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Add ``depth``, ``node_id`` and ``path`` to rows whose trailing ``levels`` are null where they are summed over."""
+    depth = F.coalesce(*(F.when(F.col(name).isNull(), at) for at, name in enumerate(levels)), F.lit(len(levels)))
+    ids = F.array(F.lit(ROOT), *(F.to_json(F.struct(*levels[: at + 1])) for at in range(len(levels))))
+    return frame.withColumns({"depth": depth, "node_id": ids[depth], "path": F.slice(ids, 1, depth + 1)})
+
+
 def each_node(frame: DataFrame, path: Column) -> DataFrame:
     """Repeat each row for every node on its path, with ``depth``, ``node_id`` and that node's own ``path``."""
     nodes = frame.withColumn("path", path).select("*", F.posexplode("path").alias(*NODE))
@@ -200,6 +207,29 @@ def minimum_trace_leaves(
     return solutions.selectExpr("method", *NODE, "path", "if(pinned, 0D, greatest(value, 0D)) AS value")
 
 
+def holdout_comparison(forecasts: DataFrame, actuals: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """How the ``base`` forecasts, their ``bottom_up`` sums and their non-negative ``ols`` fit meet the ``actual``.
+
+    Both inputs have one row per node, as for :func:`stacked_nodes`. Per ``method_name`` and ``n_missing_levels``:
+    ``n_nodes``, ``forecast_total``, ``mae``, ``relative_mae`` to the base's, and the ``similarity`` to the base
+    forecasts, which is their correlation over all nodes.
+    """
+    nodes = materialize(stacked_nodes(null_safe_join(forecasts, actuals, levels), levels))
+    errorless = nodes.withColumn("errors", F.array().cast("array<double>"))
+    fitted = minimum_trace_leaves(errorless, "base", "errors", len(levels), 0, ["ordinary"])
+    leaves = fitted.join(nodes.select(*NODE, "base"), NODE)
+    sums = sum_over_leaves(leaves, [], bottom_up=F.col("base"), ols=F.col("value"))
+    methods = {name: {"forecast": name} for name in ("base", "bottom_up", "ols")}
+    judged = materialize(melt(nodes.join(sums, NODE), ["depth", "base", "actual"], "method_name", methods))
+    errors = judged.groupBy("method_name", (len(levels) - F.col("depth")).alias("n_missing_levels")).agg(
+        *map(F.expr, ("count(*) AS n_nodes", "sum(forecast) AS forecast_total", "avg(abs(forecast - actual)) AS mae"))
+    )
+    correlation = F.expr("try_divide(covar_pop(forecast, base), stddev_pop(forecast) * stddev_pop(base)) AS similarity")
+    relative = F.expr("try_divide(mae, max(if(method_name = 'base', mae, NULL)) OVER (PARTITION BY n_missing_levels))")
+    similarities = judged.groupBy("method_name").agg(correlation)
+    return errors.withColumn("relative_mae", relative).join(similarities, "method_name")
+
+
 def check_coherence(nodes: DataFrame, forecasts: Sequence[str], tolerance: float = 1e-6) -> None:
     """Raise a ``ValueError`` unless each forecast has the same total at every depth."""
     sums = (F.struct(F.sum(name), F.sum(F.abs(name))).alias(name) for name in forecasts)

@@ -12,13 +12,14 @@ from foresift.operators.hierarchy import (
     WEIGHTINGS,
     check_coherence,
     each_node,
+    holdout_comparison,
     least_squares_leaves,
     minimum_trace_leaves,
     node_path,
     sum_over_leaves,
 )
 from foresift.plans.demand.inputs import read_demand
-from foresift.sources.tables import read_table, save_table
+from foresift.sources.tables import log_report, read_table, save_table
 from foresift.sources.workspace import job_folder, materialize, materialize_sized
 
 LEVELS = ("store_region", "store", "sku")
@@ -34,7 +35,7 @@ def _weekly_nodes(spark: SparkSession, data_dir: str, *node_columns: str) -> Dat
 
 
 def node_histories(spark: SparkSession, data_dir: str, weeks: int) -> DataFrame:
-    """Per node its ``path``, its ``history`` over the table's last ``weeks``, latest first, and its ``mean_share``.
+    """Per node its levels, ``path``, ``history`` over the table's last ``weeks``, latest first, and ``mean_share``.
 
     The share is that of the root's demand, averaged over all weeks in which the root had any.
     """
@@ -46,9 +47,11 @@ def node_histories(spark: SparkSession, data_dir: str, weeks: int) -> DataFrame:
     recent = (F.expr(f"coalesce(sum(if(week_start = '{start}', units, NULL)), 0D)") for start, _ in calendar[:weeks])
     shares = or_zero(F.sum(F.try_divide("units", constant(dict(calendar), "map<string,double>")[week])))
     leaves = rows.groupBy(*LEVELS).agg(F.array(shares, *recent).alias("sums"))
-    nodes = each_node(leaves, node_path(LEVELS)).groupBy(*NODE, "path").agg(vector_total("sums").alias("sums"))
+    named = (F.min(F.when(F.col("depth") > at, F.col(name))).alias(name) for at, name in enumerate(LEVELS))
+    nodes = each_node(leaves, node_path(LEVELS)).groupBy(*NODE, "path").agg(vector_total("sums").alias("sums"), *named)
     return nodes.selectExpr(
         *NODE,
+        *LEVELS,
         "path",
         f"slice(sums, 2, {weeks}) AS history",
         f"try_divide(sums[0], {sum(total != 0 for _, total in calendar)}) AS mean_share",
@@ -105,3 +108,15 @@ def hierarchy_weighted_reconciliation(
     )
     check_coherence(reconciled, WEIGHTINGS)
     return reconciled
+
+
+@job
+def reconciliation_holdout_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Judge the base and the reconciled forecasts, level by level, on the latest week, which none of them has seen."""
+    histories = materialize(node_histories(spark, data_dir, BASE_WEEKS + 1).where("size(history) > 1"))
+    forecasts = histories.select(*LEVELS, _base_forecast(weeks_ago=1).alias("base"))
+    compared = holdout_comparison(forecasts, histories.selectExpr(*LEVELS, "history[0] AS actual"), LEVELS)
+    report = save_table(compared, f"{job_folder(spark, output_dir)}/holdout_report")
+    overall = report.groupBy("method_name").agg(F.expr("sum(mae * n_nodes) / sum(n_nodes) AS mae"))
+    log_report("Error over all nodes", overall.orderBy("mae", "method_name"))
+    return report
