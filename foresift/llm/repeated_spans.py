@@ -162,10 +162,10 @@ def _matches(texts: DataFrame, window: int) -> DataFrame:
     """Byte ranges (``text_no``, ``start``, ``end``) of which all windows are in earlier texts. None holds another."""
     sharing = _shared_pieces(texts, window)
     listed = sharing.selectExpr("text_no", "rank", "binary(text) AS bytes", "pieces").selectExpr("*", "inline(pieces)")
-    [hot] = find_hot_keys(sharing.selectExpr("explode(pieces.anchor) AS anchor"), ["anchor"])
     # In periodic text an anchor lasts very long; such a piece is cut up.
     pieces = listed.selectExpr("*", f"explode(sequence(first, first + n_windows - 1, {window // 2 + 8})) AS start")
     length = f"least({window // 2 + 8}, first + n_windows - start) + {window - 1}"
+    [hot] = find_hot_keys(pieces.select("anchor"), ["anchor"])
     found = _searched(
         pieces.select(
             "text_no",
