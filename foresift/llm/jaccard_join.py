@@ -69,7 +69,8 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         "size(tokens) AS n_tokens",
         f"inline(filter(arrays_zip(tokens, positions), at -> 100L * at.positions <= {100 - percent} * size))",
     ).selectExpr(
-        "text_no", "n_tokens", "tokens AS subtree", f"{100 + percent}L * positions <= {100 - percent} * size AS is_early"
+        *("text_no", "n_tokens", "tokens AS subtree"),
+        f"{100 + percent}L * positions <= {100 - percent} * size AS is_early",
     )
     sides = F.expr(f"ceil(greatest(count(*) / {TILE_SETS}, sum(n_tokens) / {TILE_TOKENS})) AS sides")
     subtrees = leading.groupBy("subtree").agg(sides, F.expr("count(*) > 1 AND bool_or(is_early) AS can_link"))

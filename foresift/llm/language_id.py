@@ -50,7 +50,8 @@ class _Scorer:
 
     def _word_scores(self, words: list[str]) -> list[bytes]:
         lots = chunks([pa.record_batch({"word": words})], "word", LATTICE_BYTES)
-        scores = np.concatenate([Lattice(self._trie, lot["word"]).log_likelihoods(self._log_probabilities) for lot in lots])
+        lattices = (Lattice(self._trie, lot["word"]) for lot in lots)
+        scores = np.concatenate([lattice.log_likelihoods(self._log_probabilities) for lattice in lattices])
         rows = to_blobs(scores.astype(np.float32).ravel(), np.arange(len(words) + 1) * scores.shape[1])
         return rows.to_numpy(zero_copy_only=False).tolist()
 

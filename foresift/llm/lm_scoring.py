@@ -63,7 +63,8 @@ def _look_up(tokens: Tokens, frequent: pa.Table) -> dict[str, np.ndarray | pa.Ar
         for name in measures
     }
     rare = np.flatnonzero(entries.is_null().to_numpy(zero_copy_only=False)[tokens.codes])
-    return {**found, f"rare_{key}s": to_lists(tokens.vocabulary.take(tokens.codes[rare]), rare.searchsorted(tokens.offsets))}
+    others = to_lists(tokens.vocabulary.take(tokens.codes[rare]), rare.searchsorted(tokens.offsets))
+    return {**found, f"rare_{key}s": others}
 
 
 def score_documents(docs: DataFrame, held_out: Column, order: int = 4, broadcast_bytes: int = 64 << 20) -> DataFrame:

@@ -73,5 +73,7 @@ def fit_cumulative_link(
 
     below = np.cumsum(np.bincount(grades))[:-1] / len(grades)
     marginal = np.log(below / (1 - below))
+    start = np.concatenate([np.zeros(n_features), marginal[:1], np.log(np.diff(marginal))])
+    # A trial step may overflow; the line search then shortens it.
     with np.errstate(all="ignore"):
-        return unpack(minimise(objective, np.concatenate([np.zeros(n_features), marginal[:1], np.log(np.diff(marginal))])))
+        return unpack(minimise(objective, start))

@@ -16,7 +16,7 @@ FORBIDDEN = -(2.0**36)
 
 @dataclass(frozen=True)
 class TokenSet:
-    """A set of ``size`` elements. Its ascending ``tokens`` stand for ``weights`` elements each; no other has the rest."""
+    """A set of ``size`` elements. Ascending ``tokens`` stand for ``weights`` elements each; the rest are its own."""
 
     size: int
     tokens: np.ndarray
@@ -46,7 +46,7 @@ class PrefixTree:
     def join(
         self, probes: Sequence[TokenSet], percent: int, first_token: int, only_later: bool = False
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each set's number with those of the probes that resemble it by ``percent`` and share no token before the first.
+        """Each set with the probes that resemble it by ``percent`` and share no token before ``first_token``.
 
         With ``only_later`` the probes are the tree's own sets in its ``order``, and each pair is reported once.
         """

@@ -114,7 +114,9 @@ def _examples(docs: DataFrame, ratings: DataFrame, max_examples: int, max_entrie
     texts = docs.select(document_id(), whole_text()).join(F.broadcast(drawn), "doc_id")
     described = store(texts.mapInArrow(describe, "draw long, grade double, features binary").distinct())
     sizes = described.groupBy("draw").agg(F.sum(F.length("features") / 4 + 1).alias("entries"))
-    fitting = sizes.withColumn("so_far", F.sum("entries").over(Window.orderBy("draw"))).where(f"so_far <= {max_entries}")
+    # There are at most max_examples sizes.
+    so_far = F.sum("entries").over(Window.orderBy("draw"))
+    fitting = sizes.withColumn("fits", so_far <= max_entries).where("fits")
     chosen = described.join(F.broadcast(fitting), "draw", "left_semi").toArrow()
     return chosen.sort_by([("draw", "ascending"), ("features", "ascending")])
 

@@ -9,7 +9,7 @@ WORDS_PER_BLOCK = 1024
 
 @dataclass(frozen=True)
 class RankedBits:
-    """Bits in 64-bit ``words`` with a two-level directory: ones before each block, and before each word in its block."""
+    """Bits in 64-bit ``words`` with a directory of the ones before each block, and before each word in its block."""
 
     words: np.ndarray
     before_block: np.ndarray

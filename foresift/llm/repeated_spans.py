@@ -86,8 +86,8 @@ def _shared_pieces(texts: DataFrame, window: int) -> DataFrame:
             anchors, offsets, starts, n_windows = _pieces(chunk["text"], window)
             names = pc.bit_wise_and(chunk["tokens"].flatten(), (1 << NAME_BITS) - 1)
             chosen = np.flatnonzero(pc.is_in(fingerprint_names(anchors), names))
-            fields = [anchors[chosen].view(np.int64), starts[chosen].astype(np.int32), n_windows[chosen].astype(np.int32)]
-            pieces = pa.StructArray.from_arrays(fields, ["anchor", "first", "n_windows"])
+            fields = [anchors.view(np.int64), starts.astype(np.int32), n_windows.astype(np.int32)]
+            pieces = pa.StructArray.from_arrays(fields, ["anchor", "first", "n_windows"]).take(chosen)
             yield chunk.drop_columns("tokens").append_column("pieces", to_lists(pieces, chosen.searchsorted(offsets)))
 
     bytes_each = (window - _anchor_bytes(window)) // 2
@@ -180,7 +180,8 @@ def _matches(texts: DataFrame, window: int) -> DataFrame:
     )
     if hot.parts:
         # Each part of a hot anchor has left only its earliest copy of a window. These meet by their whole content.
-        windows = found.where("doubtful IS NOT NULL").selectExpr("*", f"explode(sequence(0, end - start - {window})) at")
+        doubtful = found.where("doubtful IS NOT NULL")
+        windows = doubtful.selectExpr("*", f"explode(sequence(0, end - start - {window})) AS at")
         single = windows.selectExpr(
             "text_no", "rank", "start + at AS start", f"substring(doubtful, at + 1, {window}) AS piece"
         )

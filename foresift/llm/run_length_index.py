@@ -82,7 +82,7 @@ class RunLengthIndex:
     def _jump(
         self, symbols: np.ndarray, runs: np.ndarray, words: np.ndarray, at: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The better neighbouring run of each symbol, its nearer row, and the match that is left: -1 if it has no run."""
+        """The better neighbouring run of each symbol, its nearer row, and the match that is left, or -1 for no run."""
         place = self._by_symbol.searchsorted(symbols << 32 | runs)
         above, below = self._by_symbol.take([place - 1, place], mode="clip") & 0xFFFFFFFF
         up, down = (

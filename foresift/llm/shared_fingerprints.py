@@ -114,7 +114,7 @@ def _by_text(parcels: pa.Table) -> pa.Table:
 
 
 def shared_fingerprints(texts: DataFrame, fingerprints: Fingerprints, bytes_each: int, by_holders: bool) -> DataFrame:
-    """For each of the :func:`distinct_texts`: ``text_no``, its ``size`` in distinct fingerprints, and sorted ``tokens``.
+    """For each of the :func:`distinct_texts`: ``text_no``, ``size`` in distinct fingerprints, and sorted ``tokens``.
 
     With ``by_holders``, fingerprints that the very same texts hold merge into one token. ``positions`` says how many of
     the text's fingerprints come before each token, counting those that it alone has first. ``bytes_each`` is roughly

@@ -21,7 +21,9 @@ def _value_offsets(values: pa.Array) -> np.ndarray:
     return offsets_of(lengths.to_numpy())
 
 
-def chunks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def chunks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into whole rows with at most ``size`` bytes in ``column``. A longer row comes alone."""
     for batch in batches:
         for first, end in portions(_value_offsets(batch[column]), size):

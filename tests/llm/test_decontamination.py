@@ -33,7 +33,8 @@ def test_matches_equal_brute_force_even_with_a_full_filter(corpus, table, monkey
         rows.append((number, f"{around[0]} ({quoted.upper() if number % 2 else quoted}) {around[1]}"))
     rows += odd_rows()
     sets = [(item_id, shingles(text)) for item_id, text in items[1:]]
-    shares = [(row[0], n, len(own & item) / len(item)) for row in rows for own in [shingles(row[1])] for n, item in sets]
+    documents = [(row[0], shingles(row[1])) for row in rows]
+    shares = [(doc_id, n, len(own & item) / len(item)) for doc_id, own in documents for n, item in sets]
     expected = [match for match in shares if match[2] >= 0.8]
     assert 40 < len(expected) < 110
     assert_rows(find_benchmark_items(corpus(rows), table(items, ITEMS)), expected)
