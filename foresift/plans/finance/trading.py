@@ -26,9 +26,16 @@ def read_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def volume_profile_bars(spark: SparkSession, data_dir: str, minutes: int = 1, radius: int = 1) -> DataFrame:
-    """Aggregate trades to minute bars, each with its share of the day's volume and that of the bars around it."""
-    bars = time_bars(read_trades(spark, data_dir), ["symbol"], "ts", "volume", timedelta(minutes=minutes), radius)
+def volume_profile_bars(
+    spark: SparkSession, data_dir: str, minutes: int = 1, radius: int = 1, detailed: bool = False
+) -> DataFrame:
+    """Aggregate trades to minute bars, each with its share of the day's volume and that of the bars around it.
+
+    ``detailed`` adds each bar's mean volume and that of its first trade, the smallest if several share the instant.
+    """
+    details = map(F.expr, ("avg(volume) AS volume_mean", "min(struct(ts, volume)).volume AS volume_first"))
+    trades, width = read_trades(spark, data_dir), timedelta(minutes=minutes)
+    bars = time_bars(trades, ["symbol"], "ts", "volume", width, radius, *(details if detailed else ()))
     return bars.withColumn("bar_start", utc_instant("bar_start"))
 
 

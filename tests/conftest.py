@@ -6,6 +6,7 @@ import pytest
 
 from foresift.operators.skew import MIN_HOT_ROWS_SETTING, SMALL_LOOKUP_SETTING
 from foresift.session import build_session
+from tests.event_log import event_log_settings
 from tests.rough_tables import write_rough_tables
 from tests.support import data_dir
 
@@ -21,6 +22,8 @@ def spark(tmp_path_factory):
         SMALL_LOOKUP_SETTING: "-1",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.maxMetadataStringLength": "300",
+        **event_log_settings(tmp_path_factory.mktemp("events")),
     }
     session = build_session("foresift tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

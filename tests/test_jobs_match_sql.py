@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from foresift.catalog import all_jobs, expected_sql
+from tests.event_log import recorded
 from tests.support import assert_matches_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if expected_sql(job)}
@@ -12,10 +13,10 @@ UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalP
 
 
 def check_job(spark, folder, name):
-    result = JOBS[name](spark, folder)
-    assert_matches_sql(JOBS[name], result, folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+    with recorded(spark) as recording:
+        assert_matches_sql(JOBS[name], JOBS[name](spark, folder), folder)
+    assert recording.operators
+    assert not [operator for operator in recording.operators if operator.startswith(UNWANTED_OPERATORS)]
 
 
 @pytest.fixture(scope="module")
