@@ -58,7 +58,14 @@ def _join_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
                 joined, tile_roots = np.append(roots[others], roots[own]), roots[first:end]
                 for root in set(joined[joined > joined.min()].tolist()):
                     tile_roots[tile_roots == root] = joined.min()
-        yield pa.record_batch({"text_no": numbers, "root": roots, "n_links": n_links}).filter(n_links > 0)
+        found = rows.select([*TILE, "side", "text_no"]).append_column("root", pa.array(roots))
+        yield found.append_column("n_links", pa.array(n_links)).filter(n_links > 0)
+
+
+def _joined(tiles: DataFrame, percent: int) -> DataFrame:
+    schema = ", ".join(f"{name} long" for name in (*TILE, "side", "text_no", "root", "n_links"))
+    grouped = tiles.repartition(*TILE).sortWithinPartitions(*TILE)
+    return store(grouped.mapInArrow(partial(_join_tiles, percent=percent), schema))
 
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
@@ -75,11 +82,20 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     sides = F.expr(f"ceil(greatest(count(*) / {TILE_SETS}, sum(n_tokens) / {TILE_TOKENS})) AS sides")
     subtrees = leading.groupBy("subtree").agg(sides, F.expr("count(*) > 1 AND bool_or(is_early) AS can_link"))
     members = salted_join(leading, store(subtrees.where("can_link").drop("can_link")), ["subtree"])
-    dealt = members.select("text_no", "subtree", "sides").join(sets.drop(*IDENTITY), "text_no")
-    tiled = dealt.selectExpr("*", "pmod(xxhash64(text_no), sides) AS side", "explode(sequence(0, sides - 1)) AS other")
-    tiles = tiled.selectExpr("* EXCEPT (other, sides)", "least(side, other) AS low", "greatest(side, other) AS high")
-    grouped = tiles.repartition(*TILE).sortWithinPartitions(*TILE)
-    return store(grouped.mapInArrow(partial(_join_tiles, percent=percent), "text_no long, root long, n_links long"))
+    tiled = members.selectExpr("*", "pmod(xxhash64(text_no), sides) AS side", "explode(sequence(0, sides - 1)) other")
+    tiles = tiled.selectExpr("text_no", "subtree", "side", "least(side, other) AS low", "greatest(side, other) AS high")
+
+    # Near copies meet in many subtrees but belong to few. A first walk, along just the paths that lead to a subtree's
+    # token, finds the sets that have a partner there, and only those are sent whole.
+    paths = tiles.join(sets.select("text_no", "tokens"), "text_no").selectExpr(
+        *tiles.columns,
+        "slice(tokens, 1, array_position(tokens, subtree)) AS tokens",
+        "array_repeat(0, int(array_position(tokens, subtree))) AS positions",
+        "1L AS size",
+        "1L AS copies",
+    )
+    partnered = _joined(paths, 100).select(tiles.columns)
+    return _joined(partnered.join(sets.drop(*IDENTITY), "text_no"), percent)
 
 
 def _grouped_texts(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
