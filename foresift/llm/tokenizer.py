@@ -10,13 +10,14 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from foresift.llm.arrays import from_blobs, sums
+from foresift.llm.arrays import from_blobs, sums, to_blobs
 from foresift.llm.tasks import per_worker
 from foresift.llm.words import Tokens, WordCache, split_words
 
 # An encoding weighs about a kilobyte, so only so many exist at once.
 ENCODINGS_PER_CALL = 2048
-_SPACING_PROBE = " It's one,  two\tor\r\n3 words. "
+_PUNCTUATION = b".,;:!?)\"#$%&*"
+_PROBE = " It's one,  Two.\tOr\r\n3 WORDS!! a.b c:d) Élan? e;f g\" h#$ i% j&k l* 1.5 m,'s "
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -24,8 +25,23 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"]) / name)
 
 
+def _with_fewer_word_forms(texts: pa.Array) -> pa.Array:
+    """The texts with a word's opening capital in lower case, and a space between ASCII letters and punctuation."""
+    data, offsets = from_blobs(texts)
+    data = data.copy()
+    data[1:] |= ((data[:-1] <= ord(" ")) & (data[1:] - ord("A") < 26)).view(np.uint8) << 5
+    is_mark = bytes(byte in _PUNCTUATION for byte in range(256))
+    marks = np.flatnonzero(np.frombuffer(data[1:].tobytes().translate(is_mark), bool))
+    gaps = marks[(data[marks] | 32) - ord("a") < 26] + 1
+    return to_blobs(np.insert(data, gaps, ord(" ")), offsets + gaps.searchsorted(offsets), pa.string())
+
+
 class Encoder:
-    """Encodes whole texts without special tokens. If the tokenizer drops white space, each word is encoded once."""
+    """Encodes whole texts without adding special tokens.
+
+    Many tokenizers ignore case and white space and part words from punctuation. If a probe shows this one to do so,
+    each word is encoded only once, and not again for each way of writing it.
+    """
 
     def __init__(self, definition: str) -> None:
         # Spark gives a task one core.
@@ -33,7 +49,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *words = self._encode([_SPACING_PROBE, *_SPACING_PROBE.split()])
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added, *map(str.capitalize, added)])
+        whole, *words = self._encode([probe, *_with_fewer_word_forms(pa.array([probe]))[0].as_py().split()])
         self._cache = WordCache(self._encode) if whole == b"".join(words) else None
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +70,7 @@ class Encoder:
         if self._cache is None:
             packed = pa.array(self._encode(texts.to_pylist()), pa.binary())
             return Tokens(np.arange(len(texts)), packed, np.arange(len(texts) + 1))
-        words = split_words(texts)
+        words = split_words(_with_fewer_word_forms(texts))
         return Tokens(words.codes, self._cache(words.vocabulary), words.offsets)
 
     def _encode(self, strings: list[str]) -> list[bytes]:

@@ -55,6 +55,20 @@ def test_encoder_agrees_with_the_tokenizer(monkeypatch, name, cache_bytes):
     assert encoder.lengths(pa.array(texts)).tolist() == list(map(len, expected))
 
 
+@pytest.fixture(scope="module")
+def both_encoders():
+    return Encoder(Path(TOKENIZER).read_text()), Tokenizer.from_file(TOKENIZER)
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from([*"aISs'.,!* \n\x001É\u0301\u0307Σ", "<|endoftext|>"])).map("".join)))
+def test_shortcuts_never_change_the_ids(both_encoders, texts):
+    encoder, tokenizer = both_encoders
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    ids, offsets = encoder.ids(pa.array(texts, pa.string()))
+    assert [ids[first:end].tolist() for first, end in zip(offsets, offsets[1:])] == expected
+
+
 def test_files_hold_every_row_in_order_of_id(spark, corpus, tmp_path):
     rows = [(n * 37 % 101, prose(n, n)) for n in range(40)] + odd_rows()
     manifest = write_token_files(corpus(rows), str(tmp_path), TOKENIZER, end_id=2, shard_tokens=100).collect()
