@@ -29,8 +29,6 @@ logger = logging.getLogger(__name__)
 LINKS = {"binomial": "logit", "poisson": "log", "gamma": "log"}
 MAX_DEVIATIONS = 4.0
 MAX_ITERATIONS = 100
-# The size of a telling level effect, on the scale of the link. It is to categories what a deviation is to numbers.
-EFFECT_UNIT = 0.2
 LEVEL_SCHEMA = "feature string, level string, share double, effect double"
 
 
@@ -48,6 +46,11 @@ class Term:
     limit: float
     weight: float = 0.0
 
+    @property
+    def is_category(self) -> bool:
+        """Whether the column holds level effects."""
+        return self.column != self.feature
+
     def standardised(self) -> Column:
         """The term's entry of the design matrix."""
         z = f"coalesce(nanvl((double({quoted(self.column)}) - {self.mean!r}D) / {self.deviation!r}D, 0D), 0D)"
@@ -80,7 +83,7 @@ class LinearModel:
 
     def transform(self, frame: DataFrame, name: str = "score") -> DataFrame:
         """Add the predicted mean as ``name``, and the ``top_feature`` that moves it furthest from an average row's."""
-        categories = [term for term in self.terms if term.column != term.feature]
+        categories = [term for term in self.terms if term.is_category]
         for term in categories:
             frame = _joined(frame, self.levels, term.feature, F.col("effect"), term.column)
         predictor = add_up(term.effect() for term in self.terms) + self.intercept
@@ -119,7 +122,8 @@ def shrunk_effect(total: Column, weight: Column, mean: float, shrinkage: float,
 class Design:
     """Training ``rows`` with ``_label``, ``_weight`` and the columns of the ``terms``, which are the inputs that vary.
 
-    The effect of a row's level leaves that row out, or a rare level would give its own label away.
+    A category is scaled by the length of the vector of its effects. A ridge penalty on its one weight then equals the
+    usual one on a weight for each level.
     """
 
     rows: DataFrame
@@ -137,8 +141,13 @@ class Design:
         family: str = "binomial",
         shrinkage: float = 30.0,
         max_deviations: float = MAX_DEVIATIONS,
+        for_validation: bool = False,
     ) -> "Design":
-        """Measure stored ``rows``. Half a row joins the mean label, so that its link exists for one class or none."""
+        """Measure stored ``rows``. Half a row joins the mean label, so that its link exists for one class or none.
+
+        ``for_validation`` leaves each row out of the effect of its own level, which would give its label away. That
+        effect then falls slightly as the label rises, so a model must not give it a negative weight.
+        """
         finite = [f"if(abs(double({name})) < double('inf'), double({name}), NULL)" for name in map(quoted, numeric)]
         n, mean, label_varies, *spreads = rows.selectExpr(
             "count(*)",
@@ -158,13 +167,17 @@ class Design:
         stacked = rows.select("_label", "_weight", *labels).unpivot(["_label", "_weight"], None, "feature", "level")
         sums = (f"count(*) / {n} AS share", "sum(_weight) AS weight", "sum(_weight * _label) AS total")
         tallies = materialize_sized(stacked.groupBy("feature", "level").agg(*map(F.expr, sums)))
-        others = F.expr("_tally.total - _weight * _label"), F.expr("_tally.weight - _weight")
-        for number, name in enumerate(categorical):
-            terms.append(Term(name, f"_effect_{number}", 0.0, EFFECT_UNIT, math.inf))
-            rows = _joined(rows, tallies, name, F.struct("total", "weight"), "_tally")
-            rows = rows.withColumn(terms[-1].column, shrunk_effect(*others, mean, shrinkage, family)).drop("_tally")
         effect = shrunk_effect(F.col("total"), F.col("weight"), mean, shrinkage, family)
-        return cls(rows, n, mean, terms, tallies.select("feature", "level", "share", effect.alias("effect")))
+        levels = tallies.select("feature", "level", "share", effect.alias("effect"))
+        length = F.expr("if(count(*) > 1, sqrt(sum(effect * effect)), 0)")
+        lengths = dict(levels.groupBy("feature").agg(length).collect())
+        own = "_weight" if for_validation else "0"
+        tally = F.expr(f"_tally.total - {own} * _label"), F.expr(f"_tally.weight - {own}")
+        for number, name in enumerate(filter(lengths.get, categorical)):
+            terms.append(Term(name, f"_effect_{number}", 0.0, lengths[name], math.inf))
+            rows = _joined(rows, tallies, name, F.struct("total", "weight"), "_tally")
+            rows = rows.withColumn(terms[-1].column, shrunk_effect(*tally, mean, shrinkage, family)).drop("_tally")
+        return cls(rows, n, mean, terms, levels)
 
 
 def fit_linear_model(
@@ -191,7 +204,8 @@ def fit_linear_model(
     design = Design.learn(materialize(rows), numeric, categorical, family, shrinkage, max_deviations)
     inputs = [*numeric, *categorical]
     if not design.terms:
-        return LinearModel(family, inputs, math.log(design.mean / (1 - design.mean if family == "binomial" else 1)))
+        intercept = math.log(design.mean / (1 - design.mean if family == "binomial" else 1))
+        return LinearModel(family, inputs, intercept, levels=design.levels)
     learner = GeneralizedLinearRegression(
         family=family,
         link=LINKS[family],
@@ -200,11 +214,13 @@ def fit_linear_model(
         regParam=shrinkage / design.n,
         maxIter=MAX_ITERATIONS,
     )
+    # MLlib's penalty vanishes as predictions near 0 or 1. One average row, spread over all, keeps the fit finite then.
+    softened = ((F.col("_label") * design.n + design.mean) / (design.n + 1)).alias("_label")
     features = array_to_vector(F.array(*(term.standardised() for term in design.terms))).alias("features")
-    fitted = fit_cached(learner, spread(design.rows).select("_label", "_weight", features))
+    fitted = fit_cached(learner, spread(design.rows).select(softened, "_weight", features))
     if fitted.summary.numIterations >= MAX_ITERATIONS:
         raise NotConverged(f"The {family} model has not settled after {MAX_ITERATIONS} iterations.")
-    terms = [replace(term, weight=weight) for term, weight in zip(design.terms, fitted.coefficients.toArray().tolist())]
+    terms = [replace(term, weight=found) for term, found in zip(design.terms, fitted.coefficients.toArray().tolist())]
     return LinearModel(family, inputs, fitted.intercept, terms, design.levels)
 
 

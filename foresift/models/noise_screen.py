@@ -30,8 +30,9 @@ STEP_TOLERANCE = 1e-3
 LOT_ROWS = 200_000
 
 
-def _fit_folds(rows: DataFrame, seeds: int, folds: int, width: int) -> np.ndarray:
-    """For each seed and fold, the weights fitted on that seed's other folds."""
+def _fit_folds(rows: DataFrame, seeds: int, folds: int, floors: np.ndarray) -> np.ndarray:
+    """For each seed and fold, the weights fitted on that seed's other folds, none of them below its floor."""
+    width = len(floors)
     weights = np.zeros((seeds, folds, width))
     for _ in range(MAX_NEWTON_STEPS):
 
@@ -51,9 +52,10 @@ def _fit_folds(rows: DataFrame, seeds: int, folds: int, width: int) -> np.ndarra
         for seed, found in totals.collect():
             systems[seed].flat = found
         gradients = systems[..., -1:] - PENALTY * weights[..., None]
-        steps = np.linalg.solve(systems[..., :-1] + PENALTY * np.eye(width), gradients)[..., 0]
-        weights = weights + steps
-        if np.abs(steps).max() < STEP_TOLERANCE:
+        free = (weights > floors)[..., None] | (gradients > 0)
+        curvatures = systems[..., :-1] * free * free.mT + PENALTY * np.eye(width)
+        before, weights = weights, np.maximum(weights + np.linalg.solve(curvatures, gradients * free)[..., 0], floors)
+        if np.abs(weights - before).max() < STEP_TOLERANCE:
             return weights
     raise NotConverged(f"The cross-validated models have not settled after {MAX_NEWTON_STEPS} steps.")
 
@@ -65,13 +67,15 @@ def shuffling_impacts(
     labelled = table.select(*map(quoted, [*identity, *inputs]), F.col(quoted(label)).cast("double").alias("_label"))
     numeric = [name for name in inputs if name in columns_of_type(table, NumericType)]
     categorical = [name for name in inputs if name not in numeric]
-    design = Design.learn(materialize(labelled.withColumn("_weight", F.lit(1.0))), numeric, categorical)
+    stored = materialize(labelled.withColumn("_weight", F.lit(1.0)))
+    design = Design.learn(stored, numeric, categorical, for_validation=True)
     encoded = {term.feature: term.standardised() for term in design.terms}
     x = F.array(*(encoded.get(name, F.lit(0.0)) for name in inputs), F.lit(1.0)).alias("x")
     repeated = design.rows.select(*identity, "_label", x).withColumn("seed", F.explode(F.lit(list(range(seeds)))))
     drawn = ["seed", *identity]
     rows = materialize(with_stratified_fold(repeated, drawn, ["seed", "_label"], folds, 0.0, 0, "fold"))
-    weights = _fit_folds(rows, seeds, folds, len(inputs) + 1)
+    floors = np.array([*(0 if name in categorical else -np.inf for name in inputs), -np.inf])
+    weights = _fit_folds(rows, seeds, folds, floors)
 
     def losses(lot: pa.Table) -> pa.Table:
         lot = lot.sort_by("_place")

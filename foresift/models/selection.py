@@ -26,7 +26,7 @@ STEP_SCHEMA = pa.schema(
 
 
 def _cross_validate(
-    folds: Sequence[np.ndarray], columns: Mapping[str, np.ndarray], shrinkage: float
+    folds: Sequence[np.ndarray], columns: Mapping[str, np.ndarray], shrinkage: float, rising: Sequence[int]
 ) -> tuple[float, np.ndarray]:
     """Train on all folds but one, for each fold: the held-out squared error, and every model's impact of each feature.
 
@@ -35,7 +35,7 @@ def _cross_validate(
     total, error, impacts = sum(folds), 0.0, []
     for held_out in folds:
         solution = solve_least_squares(
-            total - held_out, np.concatenate(list(columns.values())), shrinkage / total[0, 0]
+            total - held_out, np.concatenate(list(columns.values())), shrinkage / total[0, 0], rising
         )
         residual = np.append(-solution, 1.0)
         error += residual @ held_out @ residual
@@ -73,14 +73,16 @@ def reduce_features(
     ``fold``. Every ridge regression of every step is trained and validated from those, so steps add no cost.
     """
     rows = training.withColumns({"_label": label.cast("double"), "_weight": F.lit(1.0), "_fold": fold})
-    design = Design.learn(materialize(rows.where("_label IS NOT NULL")), numeric, categorical, shrinkage=shrinkage)
+    stored = materialize(rows.where("_label IS NOT NULL"))
+    design = Design.learn(stored, numeric, categorical, shrinkage=shrinkage, for_validation=True)
     columns = {term.feature: np.array([at]) for at, term in enumerate(design.terms)}
     summed = cross_products(design.rows, ["_fold"], F.array(*(term.standardised() for term in design.terms), "_label"))
     folds = [np.reshape(products, (len(columns) + 2, -1)) for _, products in sorted(summed.collect())]
 
+    rising = [at for at, term in enumerate(design.terms) if term.is_category]
     features, steps, best = list(columns), [], np.inf
     while features and patience:
-        error, impacts = _cross_validate(folds, {name: columns[name] for name in features}, shrinkage)
+        error, impacts = _cross_validate(folds, {name: columns[name] for name in features}, shrinkage, rising)
         logger.info("Step %d: %d features have a validation error of %.5f", len(steps), len(features), error)
         steps.append(
             {"step": len(steps), "n_features": len(features), "validation_mse": error, "features": ",".join(features)}

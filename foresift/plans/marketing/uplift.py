@@ -219,7 +219,7 @@ def offer_part_worths(
     if model.levels is None:
         return small_table(spark, [], PART_WORTH_SCHEMA)
     slopes = constant({term.feature: term.weight / term.deviation for term in model.terms}, "map<string,double>")
-    worths = model.levels.withColumn("worth", F.col("effect") * slopes[F.col("feature")])
+    worths = model.levels.withColumn("worth", or_zero(F.col("effect") * slopes[F.col("feature")]))
     spans = worths.groupBy("feature").agg(
         F.expr("sum(share * worth) AS average"), F.expr("max(worth) - min(worth) AS span")
     )

@@ -275,7 +275,9 @@ def test_linear_model_learns_the_rarest_of_200_levels(spark):
     training = common.union(spark.range(40).selectExpr("199", "int(id < 36)"))
     model = fit_linear_model(training, F.col("late"), [], ["airport"])
     scores = dict(model.transform(training.select("airport").distinct()).drop("top_feature").collect())
-    assert scores.pop(199) > 0.7 and list(scores.values()) == pytest.approx([0.1] * 199, abs=0.01)
+    # A ridge with one weight per level solves 36 - 40 p = 30 * 0.09 * (logit p - logit 0.1).
+    assert scores.pop(199) == pytest.approx(0.696, abs=0.005)
+    assert list(scores.values()) == pytest.approx([0.1] * 199, abs=0.01)
 
 
 def test_pareto_reliability(spark, rough_dir):
