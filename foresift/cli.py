@@ -21,6 +21,7 @@ from foresift.plans.lending.recipe import run_feature_recipe
 from foresift.plans.quality.profiles import run_quality_report
 from foresift.session import build_session
 from foresift.sources.locations import Location
+from foresift.sources.workspace import scratch
 
 LOCATION = "KIND:ADDRESS"
 READERS = {str: str, int: int, float: float, date: date.fromisoformat, Location: Location.parse}
@@ -140,9 +141,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    try:
-        result = _execute(build_session(master=arguments.master, hive=arguments.hive), arguments)
-    except (ValueError, FileNotFoundError, AnalysisException) as problem:
-        parser.error(str(problem))
-    if arguments.show:
-        result.show(arguments.show)
+    spark = build_session(master=arguments.master, hive=arguments.hive)
+    with scratch(spark):
+        try:
+            result = _execute(spark, arguments)
+        except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as problem:
+            parser.error(str(problem))
+        if arguments.show:
+            result.show(arguments.show)

@@ -12,6 +12,7 @@ from foresift.operators.neighbors import neighbor_counts
 from foresift.operators.skew import find_hot_keys, salted_join
 
 CELL = ["cell_x", "cell_y"]
+MAX_CLASSES = 100_000
 
 
 def _with_centres(cells: DataFrame, cells_per_degree: int) -> DataFrame:
@@ -71,9 +72,11 @@ def class_overlaps(sites: DataFrame, site_class: str, metres: float) -> DataFram
     located = sites.withColumn("point", F.array(*earth_position("longitude", "latitude")))
     counts = neighbor_counts(located.select("point", F.col(site_class).alias("label")), chord_length(metres))
     by_class = counts.groupBy("point").agg(F.map_from_entries(F.collect_list(F.struct("label", "n"))).alias("_counts"))
-    # The list of classes is no longer than the square root of the result, which has a row per site and class.
-    classes = sites.agg(F.sort_array(F.collect_set(site_class))).scalar()
-    paired = salted_join(located, by_class, ["point"]).withColumn("_classes", classes)
+    classes = sites.select(site_class).dropna().distinct()
+    if classes.count() > MAX_CLASSES:
+        raise ValueError(f"Listing every site once for each of more than {MAX_CLASSES} classes is too much.")
+    listed = classes.agg(F.collect_list(site_class)).scalar()
+    paired = salted_join(located, by_class, ["point"]).withColumn("_classes", listed)
     paired = paired.withColumn(site_class, F.explode("_classes"))
     return paired.select(*sites.columns, F.coalesce(F.col("_counts")[F.col(site_class)], F.lit(0)).alias("n_overlaps"))
 

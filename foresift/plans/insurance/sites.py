@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foresift.catalog import job
 from foresift.functions.geometry import is_place
-from foresift.operators.spatial import CELL, cells_away_from, class_overlaps, occupied_cells, polygon_cells
+from foresift.operators.spatial import (
+    CELL,
+    cells_away_from,
+    class_overlaps,
+    covering_cells,
+    occupied_cells,
+    polygon_cells,
+)
 from foresift.sources.tables import read_table, save_table
 from foresift.sources.workspace import job_folder
 
@@ -17,11 +24,21 @@ def _placed_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def site_exclusion_grid(
-    spark: SparkSession, data_dir: str, metres: float = 500, cells_per_degree: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    metres: float = 500,
+    cells_per_degree: int = 100,
+    box: Sequence[float] | None = None,
 ) -> DataFrame:
-    """Lay a grid over the insured area and keep the cells that are far from every policy with a claim."""
+    """Lay a grid over the insured area and keep the cells that are far from every policy with a claim.
+
+    With a ``box`` of west, south, east and north, the grid covers that instead, cells without policies included.
+    """
     policies = _placed_policies(spark, data_dir)
     cells = occupied_cells(policies, cells_per_degree).withColumnRenamed("count", "n_policies")
+    if box:
+        covering = covering_cells(spark, *box, cells_per_degree)
+        cells = covering.join(cells.select(*CELL, "n_policies"), CELL, "left").fillna(0, "n_policies")
     return cells_away_from(cells, policies.where("claim_count > 0"), metres)
 
 

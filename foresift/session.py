@@ -14,6 +14,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64kb",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Recording the Python call site of every column expression triples the time to build a wide feature table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may fall back to a temporary one."""
@@ -33,6 +36,26 @@ def job_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     return output_dir.rstrip("/") if output_dir else f"{shared_folder(spark)}/job-{uuid.uuid4().hex}"
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    folder = f"{shared_folder(spark)}/step-{uuid.uuid4().hex}"
+    _scratch_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that :func:`store` and :func:`materialize_sized` made within it."""
+    made: list[str] = []
+    outer = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in made:
+            system, path = _hadoop(spark, folder)
+            system.delete(path, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into shared storage, so that it can be reused and outlives any executor."""
     shared_folder(frame.sparkSession)
@@ -45,7 +68,7 @@ def materialize_sized(frame: DataFrame) -> DataFrame:
     A checkpoint keeps the size estimate of its plan. Joins multiply estimates, so over the passes of a loop they would
     grow to millions of digits and stall planning.
     """
-    folder = job_folder(frame.sparkSession)
+    folder = _scratch_folder(frame.sparkSession)
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
@@ -66,7 +89,7 @@ def store(frame: DataFrame, codec: str = "snappy") -> DataFrame:
 
     Spark would otherwise keep those until a garbage collection, and a chain of steps would need the disk of all.
     """
-    spark, folder = frame.sparkSession, job_folder(frame.sparkSession)
+    spark, folder = frame.sparkSession, _scratch_folder(frame.sparkSession)
     with session_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
         frame.write.parquet(folder, compression=codec)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -22,7 +22,7 @@ from foresift.plans.exchange.declarations import declared_feature_discovery, run
 from foresift.plans.finance.trading import volume_profile_bars
 from foresift.plans.governance.leaderboards import feature_group_impact, project_leaderboard
 from foresift.plans.insurance.portfolio import partial_dependence_binned
-from foresift.plans.insurance.sites import scoring_grid
+from foresift.plans.insurance.sites import scoring_grid, site_exclusion_grid
 from foresift.plans.lending.fraud import fraud_graph_features
 from foresift.plans.monitoring.accuracy import profit_threshold
 from foresift.plans.monitoring.explanations import explanation_columns_gather
@@ -83,6 +83,12 @@ def test_grid_follows_a_concave_outline(spark, table, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/scoring_cells").count() == len(inside)
 
 
+def test_exclusion_grid_over_a_box_has_empty_cells(spark, tables_dir):
+    folder = tables_dir(policies=rows_of("longitude latitude claim_count", (0.5, 0.5, 1), (1.2, 0.2, 0)))
+    cells = site_exclusion_grid(spark, folder, cells_per_degree=1, box=(0, 0, 2.5, 0.5))
+    assert_rows(cells, [(1, 0, 1.5, 0.5, 1), (2, 0, 2.5, 0.5, 0)])
+
+
 def test_spectra_of_silence_a_click_and_a_tone(table):
     tone = [math.cos(math.pi * at / 2) for at in range(400)]
     signals = table([(0, [0.0] * 8), (1, [2.0]), (2, tone), (3, []), (4, [None])], "id int, signal array<double>")

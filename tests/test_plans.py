@@ -3,7 +3,7 @@
 from foresift.operators.skew import MIN_HOT_ROWS, MIN_HOT_ROWS_SETTING
 from foresift.plans.quality.profiles import data_quality_report
 from foresift.plans.retail.baskets import order_history_features
-from foresift.sources.workspace import session_setting
+from foresift.sources.workspace import matching_paths, scratch, session_setting, store
 from tests.event_log import recorded
 from tests.support import data_dir
 
@@ -33,3 +33,11 @@ def test_quality_report_scans_its_input_four_times(spark):
     with recorded(spark) as recording:
         data_quality_report(spark, data_dir("sf0.001")).collect()
     assert sum("loan_profiles.parquet" in operator for operator in recording.operators) == 4
+
+
+def test_scratch_removes_only_what_was_stored_within_it(spark):
+    before = store(spark.range(1))
+    with scratch(spark):
+        within = store(before)
+    after = store(before)
+    assert [bool(matching_paths(spark, one.inputFiles()[0])) for one in (before, within, after)] == [True, False, True]
