@@ -2,7 +2,8 @@
 
 Shingles are ordered from rare to common, and similar sets must share one of their first few. The tree is therefore cut
 into one subtree per such token, and a pair belongs to that of the first token it shares. A large subtree is cut into
-tiles. Links are counted and merged inside the task that finds them, so that pairs never become rows.
+tiles. Links are counted and merged inside the task that finds them, so that pairs never become rows. Counting links
+takes all tiles of a subtree; finding only the groups skips those within a group that is already connected.
 """
 
 from collections.abc import Iterator
@@ -30,6 +31,7 @@ BYTES_PER_WORD = 6
 TILE_SETS = 1024
 TILE_TOKENS = 1 << 19
 TILE = ["subtree", "low", "high"]
+ANY_SIDE = "pmod(xxhash64(text_no), sides)"
 
 
 def _join_tiles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -68,7 +70,8 @@ def _joined(tiles: DataFrame, percent: int) -> DataFrame:
     return store(grouped.mapInArrow(partial(_join_tiles, percent=percent), schema))
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
+def _subtree_members(sets: DataFrame, percent: int) -> DataFrame:
+    """Each ``text_no`` with every ``subtree`` in which it may link, and the number of ``sides`` to cut that into."""
     # A partner may lack (100 - p)% of a set; a partner at least as large only (100 - p) / (100 + p) of it.
     leading = sets.selectExpr(
         "text_no",
@@ -82,9 +85,14 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     sides = F.expr(f"ceil(greatest(count(*) / {TILE_SETS}, sum(n_tokens) / {TILE_TOKENS})) AS sides")
     subtrees = leading.groupBy("subtree").agg(sides, F.expr("count(*) > 1 AND bool_or(is_early) AS can_link"))
     members = salted_join(leading, store(subtrees.where("can_link").drop("can_link")), ["subtree"])
-    tiled = members.selectExpr("*", "pmod(xxhash64(text_no), sides) AS side", "explode(sequence(0, sides - 1)) other")
-    tiles = tiled.selectExpr("text_no", "subtree", "side", "least(side, other) AS low", "greatest(side, other) AS high")
+    return members.select("text_no", "subtree", "sides")
 
+
+def _links(sets: DataFrame, members: DataFrame, percent: int, others: str, side: str = ANY_SIDE) -> DataFrame:
+    """Join the tiles that pair each member's ``side`` with each of the ``others``, both given as SQL."""
+    tiles = members.selectExpr("*", f"{side} AS side").selectExpr("*", f"explode({others}) AS other").selectExpr(
+        "text_no", "subtree", "side", "least(side, other) AS low", "greatest(side, other) AS high"
+    )
     # Near copies meet in many subtrees but belong to few. A first walk, along just the paths that lead to a subtree's
     # token, finds the sets that have a partner there, and only those are sent whole.
     paths = tiles.join(sets.select("text_no", "tokens"), "text_no").selectExpr(
@@ -98,8 +106,35 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     return _joined(partnered.join(sets.drop(*IDENTITY), "text_no"), percent)
 
 
-def _grouped_texts(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Each distinct text's ``digest``, ``size`` and ``n_links``, and the identity of its group's ``leader``."""
+def _components(links: DataFrame) -> DataFrame:
+    edges = links.selectExpr("text_no AS src", "root AS dst").where("src <> dst").distinct()
+    return connected_components(edges).toDF("text_no", "component")
+
+
+def _spanning_links(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Enough links to connect all that is connected.
+
+    Each side first meets only itself and side 0. After that, only the strays outside a subtree's largest group need to
+    meet all others, so a group of near copies takes linear time however large it is.
+    """
+    links = _links(sets, members, percent, "IF(side = 0, sequence(0, sides - 1), array(0, side))")
+    crowded = store(members.where("sides > 2"))
+    if crowded.isEmpty():
+        return links
+    labelled = store(crowded.join(_components(links), "text_no", "left"))
+    sizes = labelled.groupBy("subtree", "sides", F.coalesce("component", "text_no").alias("component")).count()
+    largest = sizes.groupBy("subtree").agg(
+        F.max_by("component", "count").alias("largest"),
+        F.expr("ceil(max(sides) * (1 - max(count) / sum(count))) AS stray_sides"),
+    )
+    divided = salted_join(labelled, store(largest.where("stray_sides > 0")), ["subtree"])
+    side = f"IF(coalesce(component, text_no) = largest, stray_sides + {ANY_SIDE}, pmod(xxhash64(text_no), stray_sides))"
+    others = "sequence(0, stray_sides - 1 + IF(side < stray_sides, sides, 0))"
+    return links.union(_links(sets, divided, percent, others, side))
+
+
+def _grouped_texts(docs: DataFrame, shingle_words: int, percent: int, count_links: bool) -> DataFrame:
+    """Each distinct text's identity and ``size``, that of its group's ``leader``, and ``n_links`` among those found."""
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity is a percentage above 0.")
 
@@ -112,11 +147,14 @@ def _grouped_texts(docs: DataFrame, shingle_words: int, percent: int) -> DataFra
     trimmed = shared.withColumns({name: F.when(can_link, F.col(name)) for name in ("tokens", "positions")})
     sets = store(trimmed.join(texts.select("text_no", "copies", *IDENTITY), "text_no"))
 
-    links = _links(sets, percent)
-    components = connected_components(links.selectExpr("text_no AS src", "root AS dst").where("src <> dst").distinct())
+    members = _subtree_members(sets, percent)
+    if count_links:
+        links = _links(sets, members, percent, "sequence(0, sides - 1)")
+    else:
+        links = _spanning_links(sets, members, percent)
     degrees = links.groupBy("text_no").agg(F.sum("n_links").alias("n_links"))
     described = sets.drop("tokens", "positions")
-    linked = store(components.toDF("text_no", "component").join(degrees, "text_no").join(described, "text_no"))
+    linked = store(_components(links).join(degrees, "text_no").join(described, "text_no"))
     leaders = store(linked.groupBy("component").agg(F.min(F.struct(*IDENTITY)).alias("leader")))
     led = salted_join(linked, leaders, ["component"]).select("text_no", "n_links", "leader")
     return described.join(led, "text_no", "left").selectExpr(
@@ -127,27 +165,32 @@ def _grouped_texts(docs: DataFrame, shingle_words: int, percent: int) -> DataFra
     )
 
 
-def similarity_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def similarity_groups(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, count_links: bool = True
+) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to) and ``n_links``.
 
     Words end at ASCII white space, with A-Z in lower case. A document's set is its distinct runs of ``shingle_words``
     words, or all its words as one if it has fewer. Two rows link when their intersection is at least ``percent`` of
     their union; repeated rows link like any copies, and a text without words links to nothing. Shingles are compared
     by hashes, of which two agree by chance once in 2 ** 48 times.
+
+    Counting links takes time quadratic in the number of different near copies of one text. Without ``count_links``,
+    ``n_links`` is left out and such a group takes linear time.
     """
-    groups = store(_grouped_texts(docs, shingle_words, percent).drop("rank"))
+    groups = store(_grouped_texts(docs, shingle_words, percent, count_links).drop("rank"))
     rows = store(docs.select(document_id(), *identity()))
     return salted_join(rows, groups, ["digest"]).selectExpr(
         "doc_id",
         "size AS n_shingles",
         f"IF(size = 0 OR leader.rank = {LAST_RANK}, doc_id, leader.rank) AS component_id",
-        "n_links",
+        *(["n_links"] if count_links else []),
     )
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row of each of the :func:`similarity_groups`: that with the least id. Documents without words all stay."""
-    groups = _grouped_texts(docs, shingle_words, percent)
+    groups = _grouped_texts(docs, shingle_words, percent, count_links=False)
     leaders = store(groups.where("leader = struct(rank, digest)").select(*IDENTITY, F.lit(True).alias("leads")))
     rows = boxed(docs).join(leaders.hint("shuffle_hash"), IDENTITY, "left")
     staying = rows.where(F.col("leads") | ~F.coalesce(F.col("doc.text").rlike(WORD), F.lit(False)))

@@ -53,8 +53,10 @@ def brute_force(rows, size, percent):
     return [(row[0], len(own), first, n) for row, own, first, n in zip(rows, sets, least, n_links)]
 
 
-@pytest.mark.parametrize("size, percent, tile_sets", [(4, 85, 1024), (2, 60, 8)])
-def test_groups_and_link_counts_match_brute_force(corpus, monkeypatch, size, percent, tile_sets):
+@pytest.mark.parametrize(
+    "size, percent, tile_sets, counted", [(4, 85, 1024, True), (2, 60, 8, True), (3, 80, 2, False)]
+)
+def test_groups_and_link_counts_match_brute_force(corpus, monkeypatch, size, percent, tile_sets, counted):
     monkeypatch.setattr(jaccard_join, "TILE_SETS", tile_sets)
     draw = random.Random(size)
     texts = [prose(n, length) for n, length in enumerate([1, 3, 4, 12, 40, 120, 300])]
@@ -64,7 +66,8 @@ def test_groups_and_link_counts_match_brute_force(corpus, monkeypatch, size, per
         words[at : at + draw.randint(0, 1)] = draw.choice([[words[at].upper()], [f"new{number}"], ["a", "b"]])
         texts.append(draw.choice([" ", "\n"]).join(words))
     rows = [*zip(draw.sample(range(1000), 217), texts + texts[:10]), *odd_rows()]
-    assert_rows(similarity_groups(corpus(rows), size, percent), brute_force(rows, size, percent))
+    expected = [row if counted else row[:-1] for row in brute_force(rows, size, percent)]
+    assert_rows(similarity_groups(corpus(rows), size, percent, counted), expected)
 
 
 def test_a_pair_exactly_at_the_threshold_links(corpus):
