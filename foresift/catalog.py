@@ -1,9 +1,10 @@
 """The list of jobs, and the SQL that states what each should return."""
 
 import importlib
+import inspect
 import pkgutil
 from collections.abc import Callable
-from importlib.resources import files
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -28,5 +29,5 @@ def all_jobs() -> dict[str, Job]:
 
 def expected_sql(function: Job) -> str | None:
     """The DuckDB query in the ``.sql`` file of the job's name beside its code, if there is one."""
-    path = files(function.__module__.rpartition(".")[0]) / f"{function.__name__}.sql"
+    path = Path(inspect.getfile(function)).with_name(f"{function.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.is_file() else None
