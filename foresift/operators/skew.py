@@ -69,10 +69,12 @@ def find_hot_keys(frame: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
     """For each key set, all keys with more than half a task's fair share of the rows: at most two per task.
 
     A key gets parts in proportion to its rows, rounded up to a power of two. This takes one pass with a frequent-items
-    sketch per key set; no rows are shuffled.
+    sketch per key set, unless the frame is known to be too small to matter; no rows are shuffled.
     """
     types, tasks = dict(frame.dtypes), shuffle_partitions(frame)
     candidates = [HotKeys(tuple((name, types[name]) for name in keys)) for keys in key_sets]
+    if _is_small(frame, 1 / 8):
+        return candidates
     size = min(max(16 * tasks, SKETCH_SIZES[0]), SKETCH_SIZES[-1])
     scanned = frame.coalesce(tasks)
     if tasks <= SKETCHES_PER_MERGE:
@@ -93,10 +95,11 @@ def find_hot_keys(frame: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
     ]
 
 
-def _is_small(lookup: DataFrame) -> bool:
-    spark = lookup.sparkSession
+def _is_small(frame: DataFrame, share_of_limit: float = 1.0) -> bool:
+    spark = frame.sparkSession
     default = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(lookup) <= int(spark.conf.get(SMALL_LOOKUP_SETTING, str(default)))
+    limit = int(spark.conf.get(SMALL_LOOKUP_SETTING, str(default))) * share_of_limit
+    return limit > 0 and estimated_bytes(frame) <= limit
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

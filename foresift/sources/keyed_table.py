@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from foresift.operators.ranking import first_per_group
 from foresift.operators.skew import null_safe_join
@@ -110,7 +110,8 @@ class KeyedTable:
         ranges = (F.struct(F.min(key), F.max(key), F.bool_and(F.col(key).isNotNull())) for key in self.keys)
         bounds = wanted.agg(*(found.cast("struct<low: string, high: string, known: boolean>") for found in ranges))
         for key, (low, high, known) in zip(self.keys, bounds.first()):
-            if known:
+            # As text, an instant is ambiguous when clocks go back.
+            if known and wanted.schema[key].dataType != TimestampType():
                 ends = (F.lit(end).cast(wanted.schema[key].dataType) for end in (low, high))
                 versions = versions.where(F.col(key).between(*ends))
         return self._winners(null_safe_join(versions, wanted.select(self.keys), self.keys, "left_semi"))
