@@ -87,12 +87,13 @@ def _balance_in_task(cells: pa.Table, factors: Sequence[str]) -> pa.Table:
     encoded = [cells[name].combine_chunks().dictionary_encode() for name in factors]
     codes = [to_numbers(levels.indices) for levels in encoded]
     losses = [np.bincount(own, to_numbers(cells["loss"])) for own in codes]
-    prices, relativities = to_numbers(cells["exposure"]).copy(), [np.ones(len(loss)) for loss in losses]
+    relativities = [(loss > 0).astype(float) for loss in losses]
+    prices = math.prod((start[own] for start, own in zip(relativities, codes)), start=to_numbers(cells["exposure"]))
     for _ in range(MAX_PASSES):
         settled = True
         for own, loss, relativity in zip(codes, losses, relativities):
             charged = np.bincount(own, prices)
-            if (abs(charged - loss) > (RELATIVE_TOLERANCE * loss + ABSOLUTE_TOLERANCE) * (loss > 0)).any():
+            if (abs(charged - loss) > RELATIVE_TOLERANCE * loss + ABSOLUTE_TOLERANCE).any():
                 step, settled = np.divide(loss, charged, out=np.zeros(len(loss)), where=loss > 0), False
                 relativity *= step
                 prices *= step[own]
@@ -104,8 +105,9 @@ def _balance_in_task(cells: pa.Table, factors: Sequence[str]) -> pa.Table:
 
 
 def _balance_by_joins(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    relativities = materialize_sized(level_totals(cells, factors, ["loss"]).selectExpr(*LEVEL, "1D AS relativity"))
-    is_off = f"abs(price - loss) > if(loss > 0, {RELATIVE_TOLERANCE} * loss + {ABSOLUTE_TOLERANCE}, 0)"
+    losses = materialize_sized(level_totals(cells, factors, ["loss"]))
+    relativities = losses.selectExpr(*LEVEL, "double(loss > 0) AS relativity")
+    is_off = f"abs(price - loss) > {RELATIVE_TOLERANCE} * loss + {ABSOLUTE_TOLERANCE}"
     for step in range(MAX_PASSES):
         charged = level_totals(Tariff(1.0, factors, relativities).priced(cells), factors, ["loss", "price"])
         levels = materialize_sized(charged.join(relativities, LEVEL))

@@ -82,7 +82,7 @@ def partial_dependence_binned(
     def placed(edges: list[float]) -> dict[str, Column]:
         index = add_up([F.lit(1), *(flag(F.col(binned) > edge) for edge in edges[1:-1])]).cast("int")
         listed = constant(edges + edges[-1:], "array<double>")
-        return {"bin_index": index, "bin_lower": listed[index - 1], "bin_upper": listed[index]}
+        return {"bin_index": index, "bin_lower": F.get(listed, index - 1), "bin_upper": F.get(listed, index)}
 
     binnings = {name: placed(edges) for name, edges in bin_edges(known, binned, bins).items()}
     rows = melt(curves, ["no_claim_bonus", "score", "centered"], "binning", binnings)

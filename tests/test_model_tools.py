@@ -16,7 +16,7 @@ from foresift.models.search import constraint_table, draw_trials
 from foresift.models.tariff import Tariff, fit_tariff
 from foresift.operators.scoring import FormulaModel, score_rows
 from foresift.operators.surrogates import local_surrogates
-from foresift.plans.insurance.portfolio import CLAIM_RISK, local_surrogate_explanations
+from foresift.plans.insurance.portfolio import CLAIM_RISK, local_surrogate_explanations, partial_dependence_binned
 from foresift.plans.insurance.pricing import insurance_rating_table
 from foresift.plans.marketing.response import hyperparameter_search, robust_feature_selection
 from foresift.sources.tables import read_table
@@ -132,8 +132,22 @@ def test_every_level_pays_for_its_own_loss(spark, rough_dir):
     assert list(ordered.groupby("factor_name")["relativity"].first()) == [1.0] * 4
 
 
+def test_without_any_loss_all_rates_are_zero(table):
+    policies = table([("a", 1, 1.0, 0.0)], "zone string, age int, exposure double, loss double")
+    tariff = fit_tariff(policies, ["zone", "age"])
+    assert [tariff.base_rate, *(row.relativity for row in tariff.relativities.collect())] == [0, 0, 0]
+
+
 @pytest.mark.parametrize(
-    "job", [hyperparameter_search, robust_feature_selection, local_surrogate_explanations, insurance_rating_table]
+    "job, n_rows",
+    [
+        (hyperparameter_search, 10),
+        (robust_feature_selection, 11),
+        (local_surrogate_explanations, 0),
+        (partial_dependence_binned, 0),
+        (insurance_rating_table, 0),
+    ],
 )
-def test_no_policies_give_no_rows(spark, tables_dir, job):
+def test_no_policies_or_one_that_is_almost_all_null(spark, tables_dir, job, n_rows):
     assert job(spark, tables_dir(policies=[])).count() == 0
+    assert len(job(spark, tables_dir(policies=[{"policy_id": 1, "binary_response": 1}])).collect()) == n_rows
