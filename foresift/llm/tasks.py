@@ -60,7 +60,10 @@ def tally(parts: Iterable[pa.Table], keys: Sequence[str]) -> Iterator[pa.RecordB
             if len(held[0]) > TALLY_ROWS // 2:
                 yield from held.pop().to_batches()
     if held:
-        yield from merged(held).to_batches()
+        held = [merged(held)]
+        yield from held.pop().to_batches()
+    # The worker outlives the task, and Arrow would keep the tables' memory for itself.
+    pa.default_memory_pool().release_unused()
 
 
 def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) -> Callable[[], Built]:

@@ -13,7 +13,7 @@ from foresift.llm.arrays import GOLDEN, from_blobs, mix, offsets_of, owners, ran
 WHITESPACE = string.whitespace
 ASCII_NON_LETTERS = "".join(chr(code) for code in range(128) if not chr(code).isalpha())
 ASCII_NON_ALPHANUMERICS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
-CACHE_BYTES = 120_000_000
+CACHE_BYTES = 100_000_000
 CACHE_ENTRY_BYTES = 130
 
 
