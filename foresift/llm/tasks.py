@@ -50,7 +50,8 @@ def tally(parts: Iterable[pa.Table], keys: Sequence[str]) -> Iterator[pa.RecordB
     def merged(tables: list[pa.Table]) -> pa.Table:
         measures = [name for name in tables[0].column_names if name not in keys]
         grouped = pa.concat_tables(tables).group_by(list(keys), use_threads=False)
-        return grouped.aggregate([(name, "sum") for name in measures]).rename_columns([*keys, *measures])
+        totals = grouped.aggregate([(name, "sum") for name in measures])
+        return totals.rename_columns({f"{name}_sum": name for name in measures}).select(tables[0].column_names)
 
     held = []
     for part in parts:

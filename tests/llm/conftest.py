@@ -1,9 +1,12 @@
 """Small corpora for the corpus operators. All texts are made up for the tests."""
 
 import random
+import re
 
 import pytest
 
+from tests.event_log import recorded
+
 SCHEMA = "doc_id long, text string, lang string, source string"
 # Names that the operators use for their own working columns and results.
 CLASHING = ["doc", "rank", "digest", "kept", "key", "line", "n_tokens", "row", "score", "size", "words", "odd.name"]
@@ -40,6 +43,15 @@ def odd_rows() -> list[tuple]:
     ]
 
 
+@pytest.fixture
+def without_python(spark):
+    """Fail a test in which any plan ran Python on the executors."""
+    with recorded(spark) as recording:
+        yield
+    assert recording.operators
+    assert not [node for node in recording.operators if re.match(r"\w*(Python|Arrow|Pandas)", node)]
+
+
 @pytest.fixture
 def corpus(table):
     """Build a documents table from ``(doc_id, text)`` or longer rows, with extra columns whose names clash."""

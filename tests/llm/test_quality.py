@@ -23,7 +23,7 @@ def test_counts_by_hand(corpus):
     assert_rows(text_counts(corpus(rows), "doc_id").select("doc_id", *COUNTS), expected)
 
 
-def test_counts_match_sql_and_verdicts_match_the_labels(spark):
+def test_counts_match_sql_and_verdicts_match_the_labels(spark, without_python):
     folder = data_dir("sf0.01")
     judged = quality_outliers(spark, folder)
     assert_rows(judged.drop("kept", "distance"), duck_rows(folder, "foresift.llm", "text_counts"))

@@ -80,5 +80,11 @@ def test_an_anchor_in_every_document_is_split_and_stays_exact(corpus):
     assert_like_brute_force(corpus(rows), rows, 50)
 
 
+def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark):
+    # Deliberately corrupted text.
+    docs = spark.range(2).selectExpr("id AS doc_id", "concat(repeat(string(X'FF'), 20), id) AS text")
+    assert_like_brute_force(docs, [(n, "\ufffd" * 20 + str(n)) for n in range(2)], 50)
+
+
 def test_empty_table(corpus):
     assert remove_repeated_spans(corpus([])).count() == 0
