@@ -37,7 +37,7 @@ def test_partial_tallies_add_up(rows, limit):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tasks, "TALLY_ROWS", limit)
         for batch in tasks.tally(map(pa.table, batches(rows, 3)), ["text"]):
-            found.update(dict(zip(*batch.to_pydict().values())))
+            found.update({row["text"]: row["key"] for row in batch.to_pylist()})
     for key, text in rows:
         expected[text] += key
     assert found == expected
