@@ -63,7 +63,8 @@ def _packed(text: str, separators: Sequence[str], limit: int) -> list[str]:
 def natural_chunks(documents: DataFrame, text: str, limit: int, separators: Sequence[str] = ("\n", " ")) -> DataFrame:
     """Replace ``text`` by ``chunk_no`` and ``chunk_text``: chunks of at most ``limit`` that end at the best break.
 
-    Where a chunk ends depends on all chunks before it, so each document is packed by a short Python loop.
+    Where a chunk ends depends on all chunks before it, so a longer document is packed by a short Python loop. One
+    that fits a single chunk is not sent to Python, and an empty or null one has no chunks.
     """
     if limit < 1 or not all(separators):
         raise ValueError("Chunks need a limit of at least 1 and separators that are not empty.")
@@ -72,8 +73,10 @@ def natural_chunks(documents: DataFrame, text: str, limit: int, separators: Sequ
     def pack(texts: pa.Array) -> pa.Array:
         return pa.array([_packed(one or "", separators, limit) for one in texts.to_pylist()], pa.list_(pa.string()))
 
+    is_long = F.length(text) > limit
+    chunks = F.when(is_long, pack(F.when(is_long, F.col(text)))).when(F.col(text) != "", F.array(text))
     others = [name for name in documents.columns if name != text]
-    return documents.select(*others, F.posexplode(pack(text)).alias("chunk_no", "chunk_text"))
+    return documents.select(*others, F.posexplode(chunks).alias("chunk_no", "chunk_text"))
 
 
 def fill_character_budget(documents: DataFrame, name: str, text: str, budget: int) -> DataFrame:

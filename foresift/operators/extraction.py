@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from foresift.functions import ColumnOrName
 
 FENCE = "```"
+# A text's first brackets, if they are braces with no others inside.
+FLAT_OBJECT = r"\A[^\[{]*+(\{[^{}]*+\})"
 LINKED_DATA_TYPE = r"""\stype\s*=\s*["']?application/ld\+json(?=["'\s>])"""
 LINKED_DATA_SCRIPT = rf"(?is)<script(?:\s[^>]*?)?{LINKED_DATA_TYPE}[^>]*>(.*?)</script\s*>"
 
@@ -50,14 +52,18 @@ def recover_json(text: ColumnOrName) -> Column:
     """The JSON object or array in an answer, as JSON text, or null if there is none.
 
     Tried in turn: the inside of a code fence that opens the text, the first balanced braces, and the first balanced
-    square brackets. Balancing is beyond regular expressions, so it is done in Python.
+    square brackets. Balancing is beyond regular expressions, so it is done in Python; texts without brackets and
+    those whose first brackets hold a valid object without nested ones are settled in the JVM and not sent there.
     """
 
     @F.arrow_udf("string")
     def recover(texts: pa.Array) -> pa.Array:
-        return pa.array([_first_json(one or "") for one in texts.to_pylist()], pa.string())
+        return pa.array([one and _first_json(one) for one in texts.to_pylist()], pa.string())
 
-    return recover(text)
+    braced = F.regexp_extract(text, FLAT_OBJECT, 1)
+    flat = F.when(F.try_parse_json(braced).isNotNull(), braced)
+    is_settled = flat.isNotNull() | ~F.regexp_like(text, F.lit(r"[\[{]"))
+    return F.coalesce(flat, recover(F.when(~is_settled, F.col(text) if isinstance(text, str) else text)))
 
 
 def last_linked_data(html: ColumnOrName) -> Column:

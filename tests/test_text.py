@@ -40,6 +40,11 @@ def test_recursive_chunks_equal_piece_by_piece_packing(spark, rough_dir, table):
     assert_rows(natural_chunks(table(enumerate(TEXTS), "id int, text string"), "text", 4), expected)
 
 
+def test_texts_up_to_the_limit_are_one_chunk(table):
+    documents = table(enumerate([None, "", " ", "a 😀b", "a 😀bc"]), "id int, text string")
+    assert_rows(natural_chunks(documents, "text", 4), [(2, 0, " "), (3, 0, "a 😀b"), (4, 0, "a "), (4, 1, "😀bc")])
+
+
 @pytest.mark.parametrize("size, overlap", [(10, 6), (3, 0), (1, 0)])
 def test_fixed_chunks_end_with_the_first_that_reaches_the_end(table, size, overlap):
     expected = [
@@ -88,6 +93,11 @@ def test_json_is_recovered_from_fences_and_prose(spark, tables_dir):
         ),
         'See {below}: {"status": "ok", "issues": []}': ("array", None, None, None),
         '{"status": "a", "status": "b", "issues": [], "n": 1e999}': ("object", "b", None, 0),
+        'So {"status": "flat", "issues": [1, 2], "n": 1e999} and {"status": "later"}': ("object", "flat", None, 2),
+        '[1] then {"status": "after a list"}': ("object", "after a list", None, None),
+        '{"status": "trailing comma",}': nothing,
+        "no brackets": nothing,
+        "": nothing,
         '{"reason": "a } b"}': nothing,
         "{'status': 'single'} [1,]": nothing,
         '{"status": NaN}': nothing,
