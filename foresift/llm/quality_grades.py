@@ -1,7 +1,8 @@
 """A quality classifier learned from graded ratings: one weight per hashed text feature, and ordered thresholds.
 
-A feature says that a word, in lower case and without surrounding punctuation, a stem or a shape makes up at least some
-share of a text. Shares rather than counts keep the number of features, and so the score, level as texts get longer.
+A feature says that a word, in lower case and without surrounding punctuation, or a stem occurs at least once, twice,
+four times and so on, or that a shape makes up at least some share of the words. Ratings are of whole texts, and so is
+training. A text is scored by the worst of its overlapping windows, so that good text cannot hide a bad passage.
 """
 
 import string
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foresift.llm.arrays import changes, from_blobs, mix, owners, sorted_distinct, sums, to_blobs
+from foresift.llm.arrays import changes, from_blobs, mix, offsets_of, owners, ranges, sorted_distinct, sums, to_blobs
 from foresift.llm.documents import document_id, whole_text
 from foresift.llm.ordinal_regression import fit_cumulative_link, sigmoid
 from foresift.llm.tasks import chunks
@@ -23,7 +24,7 @@ from foresift.sources.workspace import store
 
 FEATURE_BITS = 22
 STEM_CHARS = 5
-WORD_SHARES = (1 / 1000,)
+WINDOW_WORDS = 400
 SHAPE_SHARES = (1 / 32, 1 / 8, 1 / 4)
 
 
@@ -43,26 +44,38 @@ def _shapes(words: Tokens) -> np.ndarray:
     return endings[words.codes] << 1 | changes(owners(words.offsets), words.codes)
 
 
-def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct feature numbers of each text, and their offsets."""
+def _windows(words: Tokens) -> tuple[Tokens, np.ndarray]:
+    """Windows that overlap by half, and their offsets by text. Every text has one, and its last ends where it does."""
+    lengths, step = np.diff(words.offsets), WINDOW_WORDS // 2
+    excess = np.maximum(lengths - WINDOW_WORDS, 0)
+    offsets = offsets_of(-(-excess // step) + 1)
+    texts = owners(offsets)
+    starts = words.offsets[texts] + np.minimum(ranges(0, np.diff(offsets)) * step, excess[texts])
+    sizes = np.minimum(lengths, WINDOW_WORDS)[texts]
+    return Tokens(words.codes[ranges(starts, sizes)], words.vocabulary, offsets_of(sizes)), offsets
+
+
+def text_features(words: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct feature numbers of each sequence of words, and their offsets."""
 
     def numbered(hashes: np.ndarray) -> np.ndarray:
         return (mix(hashes.view(np.uint64)) >> 64 - FEATURE_BITS).view(np.int64)
 
-    words = split_words(texts)
     holders, mask = owners(words.offsets) << FEATURE_BITS, (1 << FEATURE_BITS) - 1
     bare = pc.utf8_lower(pc.ascii_trim(words.vocabulary, string.punctuation))
     stems = pc.utf8_slice_codeunits(bare, 0, STEM_CHARS)
     families = [
-        (numbered(hash_strings(bare))[words.codes], WORD_SHARES),
-        (numbered(~hash_strings(stems))[words.codes], WORD_SHARES),
+        (numbered(hash_strings(bare))[words.codes], ()),
+        (numbered(~hash_strings(stems))[words.codes], ()),
         (_shapes(words), SHAPE_SHARES),
     ]
     uses = []
     for traits, shares in families:
         held, counts = np.unique(holders | traits, return_counts=True)
-        for number, share in enumerate(shares):
-            common = held[counts >= share * np.diff(words.offsets)[held >> FEATURE_BITS]]
+        doublings = 1 << np.arange(int(counts.max(initial=0)).bit_length())
+        levels = [share * np.diff(words.offsets)[held >> FEATURE_BITS] for share in shares] or doublings
+        for number, level in enumerate(levels):
+            common = held[counts >= level]
             uses.append(common & ~mask | numbered(common & mask | number << FEATURE_BITS))
     uses = sorted_distinct(np.concatenate(uses))
     return (uses & mask).astype(np.int32), np.searchsorted(uses, np.arange(len(words.offsets)) << FEATURE_BITS)
@@ -91,8 +104,10 @@ class GradeModel:
             weights = np.zeros(1 << FEATURE_BITS)
             np.put(weights, *shipped.value)
             for chunk in chunks(batches):
-                features, offsets = text_features(chunk["text"])
-                at_least = sigmoid(sums(weights[features], offsets)[:, None] - [-np.inf, *thresholds, np.inf])
+                windows, by_text = _windows(split_words(chunk["text"]))
+                features, offsets = text_features(windows)
+                worst = np.minimum.reduceat(sums(weights[features], offsets), by_text[:-1])
+                at_least = sigmoid(worst[:, None] - [-np.inf, *thresholds, np.inf])
                 columns = [chunk["doc_id"], -np.diff(at_least) @ grades, at_least[:, grades.searchsorted(min_grade)]]
                 yield pa.record_batch(columns, ["doc_id", "expected_grade", "tail_probability"])
 
@@ -106,7 +121,8 @@ class GradeModel:
 def _examples(docs: DataFrame, ratings: DataFrame, max_examples: int, max_entries: int, seed: int) -> pa.Table:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            yield chunk.select(["draw", "grade"]).append_column("features", to_blobs(*text_features(chunk["text"])))
+            features = to_blobs(*text_features(split_words(chunk["text"])))
+            yield chunk.select(["draw", "grade"]).append_column("features", features)
 
     known = ratings.select(document_id(), F.col("grade").cast("double")).dropna().distinct()
     usable = known.join(docs.select(document_id()).distinct(), "doc_id")

@@ -78,6 +78,24 @@ def test_classifier_sorts_out_held_out_junk_and_abuse(spark):
     assert by_grade.expected_grade.is_monotonic_increasing
 
 
+def test_abuse_counts_however_long_the_text_around_it(corpus, table):
+    # The insults are made up for the test.
+    draw, insults = random.Random(0), [f"{letter}oaf" for letter in "bcdfgjkmnp"]
+
+    def abusive(text, count):
+        words = text.split()
+        for number, at in enumerate(draw.sample(range(len(words)), count)):
+            words[at] = insults[(number + len(text)) % len(insults)]
+        return " ".join(words)
+
+    rated = [(n, prose(n, 100) if n % 3 else abusive(prose(n, 100), 4)) for n in range(600)]
+    ratings = table([(n, int(n % 3 > 0)) for n in range(600)], "doc_id long, grade int")
+    clean, passage = prose(1000, 20_000), abusive(prose(1001, 100), 6)
+    texts = [clean, abusive(clean, 190), f"{passage} {clean}", f"{clean} {passage} {clean}", f"{clean} {passage}"]
+    scored = train_grade_model(corpus(rated), ratings).score(corpus(list(enumerate(texts))), min_grade=1)
+    assert_rows(scored.select("doc_id", "kept"), [(n, n == 0) for n in range(len(texts))])
+
+
 def test_classifier_with_odd_rows_and_a_bounded_sample(corpus, table):
     marks = {1: "awful", 3: "passable", 5: "splendid"}
     grades = random.Random(0).choices(list(marks), k=300)
