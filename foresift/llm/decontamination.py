@@ -4,11 +4,12 @@ MinHash sees resemblance, and a short item hardly resembles a long document that
 (Zhu, Nargesian, Pu and Miller, 2016), sets are partitioned by size, and within a partition the containment threshold
 becomes a resemblance that fixes the number of hashes. Each partition of items meets windows of the documents that are
 twice its greatest size and overlap by half, so that one of them holds a copied item whole. One equal minimum makes a
-candidate, which is then verified on the words of the whole document.
+candidate, which is then verified on the words of the whole document. An item shorter than a shingle is its own one
+shingle, and its hash is looked for among all of a document's runs of as many words.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,7 +44,7 @@ def _word_lists(texts: pa.Array) -> pa.Array:
 
 def _shingles(size: int) -> Column:
     runs = f"transform(sequence(1, size(words) - {size - 1}), at -> concat_ws(' ', slice(words, at, {size})))"
-    return F.expr(f"IF(size(words) < {size}, array(), array_distinct({runs})) AS shingles")
+    return F.expr(f"IF(size(words) < {size}, array(concat_ws(' ', words)), array_distinct({runs})) AS shingles")
 
 
 def _permutations(count: int) -> np.ndarray:
@@ -127,11 +128,12 @@ def _partitioned_items(items: DataFrame, size: int) -> DataFrame:
     distinct = items.select(F.col("item_id").cast("long"), whole_text()).distinct()
     sets = distinct.mapInArrow(split, "item_id long, text string, words array<string>").select("*", _shingles(size))
     return store(
-        sets.where(F.size("words") >= size).selectExpr(
+        sets.where(F.size("words") > 0).selectExpr(
             "monotonically_increasing_id() AS item_no",
             "item_id",
             "text",
             "shingles AS item_shingles",
+            f"least(size(words), {size}) AS run",
             "shiftleft(1, length(bin(size(shingles) - 1))) AS capacity",
         )
     )
@@ -140,24 +142,38 @@ def _partitioned_items(items: DataFrame, size: int) -> DataFrame:
 def _item_keys(items: DataFrame, size: int, hashes: Mapping[int, int]) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            for capacity in pc.unique(chunk["capacity"]).to_pylist():
-                rows = chunk.filter(pc.equal(chunk["capacity"], capacity))
+            is_short = pc.less(chunk["run"], size)
+            short, full = chunk.filter(is_short), chunk.filter(pc.invert(is_short))
+            for run in pc.unique(short["run"]).to_pylist():
+                rows = short.filter(pc.equal(short["run"], run))
+                keys, _ = shingle_hashes(_words(rows["text"]), run)
+                yield pa.record_batch({"item_no": rows["item_no"], "key": keys.view(np.int64)})
+            for capacity in pc.unique(full["capacity"]).to_pylist():
+                rows = full.filter(pc.equal(full["capacity"], capacity))
                 shingles, offsets = shingle_hashes(_words(rows["text"]), size)
                 for factor in _permutations(hashes[capacity]):
                     keys = _keys(np.minimum.reduceat(shingles * factor, offsets[:-1]), capacity)
                     yield pa.record_batch({"item_no": rows["item_no"], "key": keys.view(np.int64)})
 
-    return store(items.select("item_no", "text", "capacity").mapInArrow(sign, "item_no long, key long"))
+    return store(items.select("item_no", "text", "run", "capacity").mapInArrow(sign, "item_no long, key long"))
 
 
-def _suspects(docs: DataFrame, item_keys: DataFrame, size: int, hashes: Mapping[int, int]) -> DataFrame:
-    """The documents with window ``keys`` that pass the filter. All others are done with, without a shuffle."""
+def _suspects(
+    docs: DataFrame, item_keys: DataFrame, size: int, hashes: Mapping[int, int], short_runs: Sequence[int]
+) -> DataFrame:
+    """The documents with ``keys`` of windows or short runs that pass the filter. All others go without a shuffle."""
     key_filter = per_worker(docs.sparkSession, _KeyFilter.unpack, *_KeyFilter.gather(item_keys.select("key")))
 
+    def all_keys(words: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        yield from _window_keys(*shingle_hashes(words, size), hashes)
+        for run in short_runs:
+            keys, offsets = shingle_hashes(words, run)
+            yield owners(offsets), keys[:, None]
+
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, size=CHUNK_BYTES):
             hits = [np.zeros((0, 2), np.int64)]
-            for texts, keys in _window_keys(*shingle_hashes(_words(chunk["text"]), size), hashes):
+            for texts, keys in all_keys(_words(chunk["text"])):
                 passed = key_filter().passing(keys.ravel())
                 hits.append(np.stack([texts[passed // keys.shape[1]], keys.ravel()[passed].view(np.int64)], axis=1))
             texts, keys = np.unique(np.concatenate(hits), axis=0).T
@@ -174,16 +190,19 @@ def _matches(docs: DataFrame, items: DataFrame, size: int, threshold: float, mis
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("The threshold must be in (0, 1] and the miss rate in (0, 1).")
     items = _partitioned_items(items, size)
-    partitions = items.groupBy("capacity").agg(F.min(F.size("item_shingles"))).collect()
+    groups = items.groupBy("run", "capacity").agg(F.min(F.size("item_shingles"))).collect()
+    partitions = [(capacity, smallest) for run, capacity, smallest in groups if run == size]
     hashes = {capacity: hashes_needed(smallest, capacity, threshold, miss_rate) for capacity, smallest in partitions}
     item_keys = _item_keys(items, size, hashes)
-    suspects = _suspects(docs, item_keys, size, hashes)
+    short_runs = [run for run, _, _ in groups if run < size]
+    suspects = _suspects(docs, item_keys, size, hashes, short_runs)
 
     probes = suspects.select("row", F.explode("keys").alias("key"))
     candidates = store(salted_join(probes, item_keys, ["key"]).select("row", "item_no").distinct())
     pairs = salted_join(candidates, items.select("item_no", "item_id", "item_shingles"), ["item_no"])
     containment = F.size(F.array_intersect("shingles", "item_shingles")) / F.size("item_shingles")
-    verified = pairs.join(suspects.select("row", "doc_id", *IDENTITY, _shingles(size)), "row")
+    shingles = F.concat(*map(_shingles, [size, *short_runs])).alias("shingles")
+    verified = pairs.join(suspects.select("row", "doc_id", *IDENTITY, shingles), "row")
     return verified.withColumn("containment", containment).where(F.col("containment") >= threshold)
 
 
@@ -194,8 +213,9 @@ def find_benchmark_items(
 
     The containment is the exact share of the item's distinct shingles that the document has, ignoring case and ASCII
     punctuation, and at least ``threshold``. An item copied in one piece is overlooked with at most the ``miss_rate``;
-    one scattered over a document somewhat more often. Items with fewer than ``shingle_words`` words are too short to
-    be evidence and match nothing. Repeated rows on either side give one row. The benchmark may be of any size.
+    one scattered over a document somewhat more often. An item with fewer than ``shingle_words`` words is found
+    wherever all of them stand in a row, and one without words nowhere. Repeated rows on either side give one row. The
+    benchmark may be of any size.
     """
     matches = _matches(docs, items, shingle_words, threshold, miss_rate)
     return matches.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))

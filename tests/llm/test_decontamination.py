@@ -13,9 +13,9 @@ from tests.support import assert_rows
 ITEMS = "item_id long, text string"
 
 
-def shingles(text):
+def shingles(text, size=5):
     words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower())
-    return set(zip(*(words[skip:] for skip in range(5))))
+    return set(zip(*(words[skip:] for skip in range(size))))
 
 
 @pytest.mark.parametrize("filter_bits", [decontamination.FILTER_BITS, range(6, 7)])
@@ -37,9 +37,18 @@ def test_matches_equal_brute_force_even_with_a_full_filter(corpus, table, monkey
     shares = [(doc_id, n, len(own & item) / len(item)) for doc_id, own in documents for n, item in sets]
     expected = [match for match in shares if match[2] >= 0.8]
     assert 40 < len(expected) < 110
+    expected += [(row[0], 0, 1.0) for row in rows if shingles(items[0][1], 4) <= shingles(row[1], 4)]
     assert_rows(find_benchmark_items(corpus(rows), table(items, ITEMS)), expected)
 
 
+def test_short_items_match_as_whole_runs_of_words(corpus, table):
+    items = table([(1, "Zebra"), (2, "red fox"), (3, "what is a prime?"), (4, "?!")], ITEMS)
+    texts = ["zebra", f"{prose(1, 500)} RED,\nfox", "What is a prime", "zebras bred foxes", "fox red", "what is a", ""]
+    docs = corpus(list(enumerate(texts)))
+    assert_rows(find_benchmark_items(docs, items), [(0, 1, 1.0), (1, 2, 1.0), (2, 3, 1.0)])
+    assert_rows(without_benchmark_items(docs, items).select("doc_id"), [(3,), (4,), (5,), (6,)])
+
+
 def test_odd_rows_on_both_sides(corpus, table):
     rows = odd_rows()
     leaked = " ".join(rows[3][1].split()[5:25])
