@@ -17,13 +17,16 @@ from foresift.operators.batches import from_matrix, to_numbers
 from foresift.operators.neighbors import closest_found, ranked_others
 from foresift.operators.ranking import top_k_per_group
 from foresift.operators.skew import salted_join
-from foresift.operators.vectors import BLOCK_VECTORS, nearest_centres, row_blocks, unit_rows
+from foresift.operators.vectors import BLOCK_VECTORS, cosine_search, nearest_centres, row_blocks, unit_rows
 from foresift.sources.tables import save_table
 from foresift.sources.workspace import is_complete, materialize, materialize_sized
 
 logger = logging.getLogger(__name__)
 
 SHARD_VECTORS = 100_000
+# The share of the true nearest neighbours to find, and the number of exact searches that tell what it takes.
+RECALL = 0.9
+TRIAL_QUERIES = 500
 
 
 @dataclass(frozen=True)
@@ -50,12 +53,13 @@ class VectorIndex:
     def neighbors(self, k: int, probes: int | None = None, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
         """For every indexed ``id``, ``k`` close others: ``hit_rank``, ``neighbor_id`` and the cosine ``similarity``.
 
-        Each vector looks in its ``probes`` nearest lists, and in more than ``k``. Equal vectors are searched once. Long
-        or much visited lists are cut into shards, so that a task sees about ``shard_vectors`` of each side.
+        Each vector looks in its ``probes`` nearest lists, by default as many as ``RECALL`` takes, and in more than
+        ``k``. Equal vectors are searched once. Long or much visited lists are cut into shards, so that a task sees
+        about ``shard_vectors`` of each side.
         """
-        probes = max(probes or math.ceil(1.5 * math.sqrt(self.centres.count())), k + 1)
         candidates = materialize(top_k_per_group(self.members, ["vector"], ["id"], k + 1))
         queries = candidates.where("rank = 1")
+        probes = max(probes or self._probes_needed(queries, candidates, k), k + 1)
         probed = nearest_centres(queries, self.centres, probes, min(shard_vectors, BLOCK_VECTORS))
         visits = materialize(probed.withColumnRenamed("centre", "list"))
 
@@ -73,6 +77,17 @@ class VectorIndex:
             "id", "neighbor_rank AS hit_rank", "neighbor_id", "-distance AS similarity"
         )
 
+    def _probes_needed(self, queries: DataFrame, candidates: DataFrame, k: int) -> int:
+        """The fewest lists in which randomly drawn queries reach ``RECALL``, with two standard errors to spare."""
+        trials = materialize(queries.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(TRIAL_QUERIES))
+        nearest = cosine_search(candidates, trials, k + 1).where("id <> query_id").select("query_id", "id")
+        # There are about k rows per trial.
+        homes = candidates.join(F.broadcast(nearest), "id").selectExpr("query_id", "list AS id")
+        ranked = cosine_search(self.centres, trials, max(self.centres.count(), 1)).join(homes, ["query_id", "id"])
+        ranks = [rank for (rank,) in ranked.select("hit_rank").collect()]
+        share = min(RECALL + 2 * math.sqrt(RECALL * (1 - RECALL) / TRIAL_QUERIES), 1)
+        return int(np.quantile(ranks or [1], share, method="higher"))
+
 
 def _most_similar(queries: np.ndarray, stored: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """For each unit query, the positions of its ``k`` best stored unit vectors, in order, and their negated cosines."""

@@ -44,6 +44,15 @@ def test_approximate_neighbors_are_nearly_as_good_as_exact_ones(spark, rough_dir
     assert saved.members.count() == len(ids)
 
 
+def test_approximate_search_finds_nine_in_ten_true_neighbors(spark, tmp_path):
+    ids, matrix = dense(spark, data_dir("sf0.1"))
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    nearest = ids[np.argsort(units @ units.T - 9 * np.eye(len(ids)))[:, -4:]]
+    hits = vector_search_approx(spark, data_dir("sf0.1"), str(tmp_path)).toPandas()
+    found = set(zip(hits["vec_id"], hits["neighbor_id"])) & set(zip(ids.repeat(4), nearest.ravel()))
+    assert len(found) / nearest.size >= 0.9
+
+
 def test_index_with_many_copies_and_small_shards(spark, rough_dir, tmp_path):
     index = VectorIndex.open(read_vectors(spark, rough_dir), str(tmp_path))
     assert_close_neighbors(index.neighbors(4, shard_vectors=16), *dense(spark, rough_dir), 4)
