@@ -19,6 +19,13 @@ CONSTRAINTS = {
 }
 
 
+def complete_settings(settings: dict) -> dict:
+    """The settings with defaults for those left out, and with a number for an automatic learning rate."""
+    settings = {name: rule["default"] for name, rule in CONSTRAINTS.items()} | settings
+    rate = min(6 / settings["n_trees"], 1) if settings["learning_rate"] == "auto" else settings["learning_rate"]
+    return settings | {"learning_rate": rate}
+
+
 def _chances(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
 
@@ -52,8 +59,8 @@ class BoostedTrees:
     """Complete trees grown level by level on histograms of the log loss's gradient and curvature (Friedman, 2002)."""
 
     def __init__(self, rows: pd.DataFrame, labels: np.ndarray, settings: dict, seed: int = 0) -> None:
-        settings = {name: rule["default"] for name, rule in CONSTRAINTS.items()} | settings
-        rate = min(6 / settings["n_trees"], 1) if settings["learning_rate"] == "auto" else settings["learning_rate"]
+        settings = complete_settings(settings)
+        rate = settings["learning_rate"]
         self.feature_names_in_ = list(rows.columns)
         self._binnings = [_Binning.learn(rows[name], labels) for name in rows]
         self._start, self._trees = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)), []

@@ -8,17 +8,23 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from foresift.functions import constant, quoted
-from foresift.models.boosting import CONSTRAINTS, BoostedTrees
+from foresift.models.boosting import BINS, CONSTRAINTS, LEVEL_SHRINKAGE, BoostedTrees, complete_settings
 from foresift.models.saved import save_python_model
 from foresift.operators.sampling import sample_rows, with_stratified_fold
 from foresift.sources.tables import require_columns, save_table, small_table
 from foresift.sources.workspace import materialize
 
 CONSTRAINT_SCHEMA = "parameter string, type string, default string, min double, max double, allowed array<string>"
+# Spark's trees take no missing values, so these become a number that a split can set apart from all others.
+MISSING = -1e300
 
 
 def constraint_table(spark: SparkSession, constraints: Mapping[str, Mapping] = CONSTRAINTS) -> DataFrame:
@@ -61,7 +67,9 @@ def draw_trials(space: Mapping[str, Mapping | Sequence], trials: int, seed: int)
 class TreeSearch:
     """A search for settings that predict the 0/1 ``label`` from ``inputs``, with rows told apart by ``identity``.
 
-    Each model is grown in a task of its own, on a random sample of at most ``max_training_rows`` rows less its fold.
+    A trial's models are grown in a task each, on a random sample of at most ``max_training_rows`` rows less the fold.
+    The saved model learns from all labelled rows: if there are more than that, as a Spark ML pipeline, which does not
+    replace a model that the folder already holds.
     """
 
     identity: Sequence[str]
@@ -74,7 +82,7 @@ class TreeSearch:
     def run(self, table: DataFrame, space: Mapping[str, Mapping | Sequence], trials: int, folder: str) -> DataFrame:
         """Each ``trial``'s out-of-fold ``probability`` for each labelled row, its ``cv_log_loss`` and ``is_best``.
 
-        Writes the constraints, the ranked trials and the best setting's model, trained on all folds, to ``folder``.
+        Writes the constraints, the ranked trials and the best setting's model, trained on all rows, to ``folder``.
         """
         spark, settings = table.sparkSession, draw_trials(space, trials, self.seed)
         require_columns(table, [*self.identity, self.label, *self.inputs])
@@ -91,8 +99,11 @@ class TreeSearch:
         listed = [(at + 1, trial, loss, json.dumps(settings[trial - 1])) for at, (loss, trial) in enumerate(ranking)]
         ranked = small_table(spark, listed, "loss_rank int, trial int, cv_log_loss double, settings string")
         save_table(ranked, f"{folder}/trials")
-        for model in self._train(sample, settings, [(trial - 1, 0) for _, trial in ranking[:1]]).values():
-            save_python_model(spark, pickle.loads(model), f"{folder}/best_model")
+        if rows.count() > sample.count():
+            self._train_distributed(rows, settings[ranking[0][1] - 1]).save(f"{folder}/best_model")
+        else:
+            for model in self._train(sample, settings, [(trial - 1, 0) for _, trial in ranking[:1]]).values():
+                save_python_model(spark, pickle.loads(model), f"{folder}/best_model")
 
         chosen = (F.lit([one[name] for one in settings])[F.col("trial") - 1].alias(name) for name in space)
         # There is one ranked row per trial.
@@ -113,6 +124,46 @@ class TreeSearch:
         groups = dealt.repartition(len(tasks) or 1, "_task").groupBy("_task")
         return {tasks[task]: model for task, model in groups.applyInPandas(grow, "task int, model binary").collect()}
 
+    def _train_distributed(self, rows: DataFrame, setting: dict) -> PipelineModel:
+        """Spark's boosted trees on all ``rows``. As in the trials, a category's levels are ranked by mean label."""
+        setting = complete_settings(setting)
+        numeric = [name for name in self.inputs if isinstance(rows.schema[name].dataType, NumericType)]
+        others = [name for name in self.inputs if name not in numeric]
+        stages, values = [], [f"double({quoted(name)})" for name in numeric]
+        if others:
+            levels, codes, means = ([f"_{step}{at}" for at in range(len(others))] for step in ("level", "code", "mean"))
+            texts = ", ".join(f"string({quoted(name)}) AS {level}" for name, level in zip(others, levels))
+            stages += [
+                SQLTransformer(statement=f"SELECT *, {texts} FROM __THIS__"),
+                StringIndexer(inputCols=levels, outputCols=codes, handleInvalid="keep"),
+                TargetEncoder(
+                    inputCols=codes,
+                    outputCols=means,
+                    labelCol="_label",
+                    handleInvalid="keep",
+                    smoothing=LEVEL_SHRINKAGE,
+                ),
+            ]
+            values += means
+        inputs = [f"_input{at}" for at in range(len(values))]
+        finite = (f"IF(abs({value}) < double('inf'), {value}, {MISSING}) AS {to}" for value, to in zip(values, inputs))
+        stages += [
+            SQLTransformer(statement=f"SELECT *, {', '.join(finite)} FROM __THIS__"),
+            VectorAssembler(inputCols=inputs, outputCol="_features"),
+            GBTClassifier(
+                featuresCol="_features",
+                labelCol="_label",
+                maxIter=setting["n_trees"],
+                maxDepth=setting["max_depth"],
+                maxBins=BINS,
+                stepSize=setting["learning_rate"],
+                subsamplingRate=setting["row_share"],
+                featureSubsetStrategy=str(float(setting["column_share"])),
+                seed=self.seed,
+            ),
+        ]
+        return Pipeline(stages=stages).fit(rows.withColumn("_label", F.col("_label").cast("double")))
+
     def _scored(self, rows: DataFrame, models: dict[tuple, bytes], trials: int) -> DataFrame:
         shared = rows.sparkSession.sparkContext.broadcast(models)
 

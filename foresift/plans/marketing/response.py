@@ -32,7 +32,8 @@ def hyperparameter_search(
 ) -> DataFrame:
     """Tune boosted trees over a search space by cross-validated log loss, and save the best model.
 
-    Models learn from a sample of at most ``max_training_rows`` labelled rows; all labelled rows are scored.
+    Trials learn from a sample of at most ``max_training_rows`` labelled rows. All labelled rows are scored, and the
+    saved model learns from all of them.
     """
     search = TreeSearch(identity, label, inputs, max_training_rows=max_training_rows)
     return search.run(read_table(spark, data_dir, table), space, trials, job_folder(spark, output_dir))
