@@ -18,6 +18,7 @@ MIN_HOT_ROWS_SETTING = "spark.foresift.hotKey.minRows"
 MIN_HOT_ROWS = 20_000
 # A lookup known to be this small is broadcast, so its join needs no salt. The default is Spark's own limit.
 SMALL_LOOKUP_SETTING = "spark.foresift.hotKey.smallLookupBytes"
+LOOKUP_ROW_BYTES = 32
 SKETCH_SIZES = range(4096, 1_000_001)
 SKETCHES_PER_MERGE = 256
 # Spark's constraint inference is exponential in the columns of one expression, so only this many make up a salt.
@@ -73,7 +74,7 @@ def find_hot_keys(frame: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
     """
     types, tasks = dict(frame.dtypes), shuffle_partitions(frame)
     candidates = [HotKeys(tuple((name, types[name]) for name in keys)) for keys in key_sets]
-    if _is_small(frame, 1 / 8):
+    if 8 * estimated_bytes(frame) <= _small_bytes(frame):
         return candidates
     size = min(max(16 * tasks, SKETCH_SIZES[0]), SKETCH_SIZES[-1])
     scanned = frame.coalesce(tasks)
@@ -95,11 +96,10 @@ def find_hot_keys(frame: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
     ]
 
 
-def _is_small(frame: DataFrame, share_of_limit: float = 1.0) -> bool:
+def _small_bytes(frame: DataFrame) -> int:
     spark = frame.sparkSession
     default = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    limit = int(spark.conf.get(SMALL_LOOKUP_SETTING, str(default))) * share_of_limit
-    return limit > 0 and estimated_bytes(frame) <= limit
+    return int(spark.conf.get(SMALL_LOOKUP_SETTING, str(default)))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -127,8 +127,11 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join repeats lookup rows, so it cannot be a {how!r} join.")
     join = null_safe_join if null_safe else type(facts).join
-    if hot is None and _is_small(lookup):
-        return join(facts, F.broadcast(lookup), list(keys), how)
+    if hot is None and estimated_bytes(lookup) <= (limit := _small_bytes(lookup)):
+        # The estimate knows nothing of compression or exploded arrays, so the rows are counted before it is trusted.
+        if lookup.count() * LOOKUP_ROW_BYTES <= limit:
+            return join(facts, F.broadcast(lookup), list(keys), how)
+        lookup = lookup.hint("merge")
     hot = hot or find_hot_keys(facts, keys)[0]
     if not hot.parts:
         return join(facts, lookup, list(keys), how)

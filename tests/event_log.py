@@ -39,7 +39,7 @@ def _operators(node: dict) -> Iterator[str]:
 @contextmanager
 def recorded(spark: SparkSession) -> Iterator[Recording]:
     """Record this thread's work. The recording is filled in when the block ends."""
-    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    [log] = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     label, start, recording, stages = uuid.uuid4().hex, log.stat().st_size, Recording(), set()
     spark.sparkContext.setJobDescription(label)
     try:

@@ -11,8 +11,16 @@ from pyspark.sql import functions as F
 from foresift.operators.joins import asof_join, join_all, lookup_join
 from foresift.operators.ordered import group_quantiles, row_numbers, running_maxima, running_totals, with_quantile_bin
 from foresift.operators.ranking import one_row_per_key, paginate, top_k_per_group
-from foresift.operators.skew import find_hot_keys, null_safe_join, salted_join, with_group_aggregates
-from foresift.sources.workspace import session_setting
+from foresift.operators.skew import (
+    SMALL_LOOKUP_SETTING,
+    estimated_bytes,
+    find_hot_keys,
+    null_safe_join,
+    salted_join,
+    with_group_aggregates,
+)
+from foresift.sources.workspace import session_setting, store
+from tests.event_log import recorded
 from tests.support import assert_rows
 
 DRAW = random.Random(0)
@@ -92,6 +100,16 @@ def test_salted_join_spreads_exact_copies(spark):
     assert sum(n for _, n in tasks) == 4000 and max(n for _, n in tasks) < 1600
 
 
+@pytest.mark.parametrize("copies, stored, broadcast", [(9, False, True), (9000, False, False), (9000, True, False)])
+def test_a_lookup_that_only_looks_small_is_not_broadcast(spark, copies, stored, broadcast):
+    lookup = spark.range(2).selectExpr("id AS key", f"explode(array_repeat(0, {copies})) AS extra")
+    lookup, facts = store(lookup) if stored else lookup, spark.range(50_000).selectExpr("id AS key")
+    assert estimated_bytes(lookup) < 100_000
+    with session_setting(spark, SMALL_LOOKUP_SETTING, "100000"), recorded(spark) as recording:
+        assert salted_join(facts, lookup, ["key"]).count() == 2 * copies
+    assert any(operator.startswith("Broadcast") for operator in recording.operators) == broadcast
+
+
 def test_group_aggregates_reach_every_row(skewed):
     expected = [(*row, peak) for row, peak in zip(ROWS, by_key().transform("max"))]
     assert_rows(with_group_aggregates(skewed, ["key"], peak=F.max("value")), expected)
