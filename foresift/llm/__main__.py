@@ -16,6 +16,9 @@ if __name__ == "__main__":
         queries.benchmark_leaks,
         queries.length_bucket_batches,
         queries.addressable_tokens,
+        queries.token_counts,
+        queries.source_divergence,
+        queries.dataset_manifest,
     ):
         job(query)
     main()

@@ -10,9 +10,12 @@ from foresift.llm.language_id import read_pieces, train_language_model
 from foresift.llm.length_buckets import bucketed_batches, token_lengths
 from foresift.llm.line_dedup import deduplicate_lines
 from foresift.llm.lm_scoring import score_documents
+from foresift.llm.merkle_manifest import merkle_manifest
 from foresift.llm.quality_grades import train_grade_model
 from foresift.llm.quality_rules import judge_quality
 from foresift.llm.repeated_spans import remove_repeated_spans
+from foresift.llm.source_divergence import audit_sources
+from foresift.llm.token_counts import count_tokens
 from foresift.llm.token_files import token_checksums, write_token_files
 from foresift.llm.tokenizer import vocabulary_file
 from foresift.sources.tables import read_table
@@ -95,3 +98,20 @@ def predicted_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     model = train_language_model(docs.where(~held_out), read_pieces(vocabulary_file(PIECE_VOCABULARY, tokenizer_dir)))
     predicted = docs.select(document_id(), held_out.alias("held_out"), model.prediction(spark).alias("prediction"))
     return predicted.select("doc_id", "held_out", "prediction.*")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary lies from that of the others in its language, and which terms it overuses."""
+    return audit_sources(read_table(spark, data_dir, "documents"), min_documents=3, top_terms=200)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One root hash for the whole corpus, and each document's proof that it is part of it."""
+    return merkle_manifest(read_table(spark, data_dir, "documents")).drop("copied", "version_root")
+
+
+def token_counts(
+    spark: SparkSession, data_dir: str, vocabulary: str = TOKENIZER, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each text's size in bytes and in tokens, and whether it exceeds a context of 2,048 tokens."""
+    return count_tokens(read_table(spark, data_dir, "documents"), vocabulary_file(vocabulary, tokenizer_dir), 2048)
