@@ -6,14 +6,13 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foresift.functions import quoted
 from foresift.functions.numeric import add_up, sigmoid
 from foresift.models import NotConverged
-from foresift.models.linear import fit_cached
 
 # Eigenvalues of a correlation matrix, and unexplained shares of variance, that are zero but for rounding.
 NEGLIGIBLE = 1e-11
@@ -100,6 +99,15 @@ class LogisticFit:
         return self.moments.combination(self.moments.columns, weights[1:], weights[0])
 
 
+def _fit_cached(learner: GeneralizedLinearRegression, design: DataFrame) -> GeneralizedLinearRegressionModel:
+    """Fit with the design matrix cached, since MLlib reads it once per iteration."""
+    design.persist()
+    try:
+        return learner.fit(design)
+    finally:
+        design.unpersist()
+
+
 def fit_logistic(frame: DataFrame, label: str, features: Sequence[str]) -> LogisticFit | None:
     """Regress a 0/1 label on a constant and features without missing values; None if there is no unique finite fit.
 
@@ -113,7 +121,7 @@ def fit_logistic(frame: DataFrame, label: str, features: Sequence[str]) -> Logis
     whitened = [moments.combination(features, weights).alias(f"z{at + 1}") for at, weights in enumerate(whitening)]
     rows = frame.select(F.col(label).cast("double").alias("label"), F.lit(1.0).alias("z0"), *whitened)
     design = rows.select("label", array_to_vector(F.array(*rows.columns[2:])).alias("features"))
-    fitted = fit_cached(GeneralizedLinearRegression(family="binomial", maxIter=MAX_NEWTON_STEPS, tol=1e-9), design)
+    fitted = _fit_cached(GeneralizedLinearRegression(family="binomial", maxIter=MAX_NEWTON_STEPS, tol=1e-9), design)
     solution = np.append(fitted.intercept, fitted.coefficients.toArray())
     if not np.isfinite(solution).all():
         raise NotConverged("The logistic regression has diverged.")

@@ -1,8 +1,8 @@
-"""Regularised generalised linear models over mixed columns, fitted by MLlib and scored by column expressions.
+"""Regularised generalised linear models over mixed columns, scored by column expressions.
 
-A category may have any number of levels. Each level's effect on the label, shrunk by how few rows it has, lives in a
-table that is joined to the rows, and the model weighs each category's effects as a whole. Scoring needs no model
-runtime, never returns null, and can say which input weighed most in each row.
+A category may have any number of levels. Their effects are fitted jointly with all other inputs, and live in a table
+that is joined to the rows. Scoring needs no model runtime, never returns null, and can say which input weighed most in
+each row.
 """
 
 import json
@@ -11,24 +11,20 @@ import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foresift.functions import quoted
+from foresift.functions import constant, quoted
 from foresift.functions.numeric import add_up, sigmoid
 from foresift.functions.text import category_label
-from foresift.models import NotConverged
+from foresift.models.backfitting import DENSE_LEVELS, fit_effects
 from foresift.operators.skew import salted_join
-from foresift.sources.tables import save_table, spread
-from foresift.sources.workspace import is_complete, materialize, materialize_sized
+from foresift.sources.tables import save_table
+from foresift.sources.workspace import is_complete, materialize_sized
 
 logger = logging.getLogger(__name__)
 
-LINKS = {"binomial": "logit", "poisson": "log", "gamma": "log"}
 MAX_DEVIATIONS = 4.0
-MAX_ITERATIONS = 100
 LEVEL_SCHEMA = "feature string, level string, share double, effect double"
 
 
@@ -81,12 +77,21 @@ class LinearModel:
     terms: Sequence[Term] = ()
     levels: DataFrame | None = None
 
+    def with_effects(self, frame: DataFrame) -> DataFrame:
+        """Add the columns of the categories' terms."""
+        for term in self.terms:
+            if term.is_category:
+                frame = _joined(frame, self.levels, term.feature, F.col("effect"), term.column)
+        return frame
+
+    def predictor(self) -> Column:
+        """The linear predictor of rows that went through :meth:`with_effects`."""
+        return add_up(term.effect() for term in self.terms) + self.intercept
+
     def transform(self, frame: DataFrame, name: str = "score") -> DataFrame:
         """Add the predicted mean as ``name``, and the ``top_feature`` that moves it furthest from an average row's."""
         categories = [term for term in self.terms if term.is_category]
-        for term in categories:
-            frame = _joined(frame, self.levels, term.feature, F.col("effect"), term.column)
-        predictor = add_up(term.effect() for term in self.terms) + self.intercept
+        frame, predictor = self.with_effects(frame), self.predictor()
         sizes = [F.struct(F.abs(term.effect()).alias("size"), F.lit(term.feature).alias("name")) for term in self.terms]
         outputs = {
             name: sigmoid(predictor) if self.family == "binomial" else F.exp(predictor),
@@ -112,46 +117,35 @@ class LinearModel:
         return cls(**{**saved, "terms": [Term(**term) for term in saved["terms"]], "levels": levels})
 
 
-def shrunk_effect(total: Column, weight: Column, mean: float, shrinkage: float, family: str = "binomial") -> Column:
-    """How far a group's mean label lies from ``mean`` on the link's scale, after adding ``shrinkage`` average rows."""
+def shrunk_effect(total: Column, weight: Column, mean: float, shrinkage: float) -> Column:
+    """How far a group's log-odds lie from those of ``mean``, after adding ``shrinkage`` average rows."""
     shrunk = (total + shrinkage * mean) / (weight + shrinkage)
-    return F.log(shrunk / (1 - shrunk) * (1 - mean) / mean if family == "binomial" else shrunk / mean)
+    return F.log(shrunk / (1 - shrunk) * (1 - mean) / mean)
 
 
 @dataclass(frozen=True)
 class Design:
     """Training ``rows`` with ``_label``, ``_weight`` and the columns of the ``terms``, which are the inputs that vary.
 
-    A category is scaled by the length of the vector of its effects. A ridge penalty on its one weight then equals the
-    usual one on a weight for each level.
+    A model must give no negative weight to the terms at the positions ``rising``.
     """
 
     rows: DataFrame
     n: int
     mean: float
+    mean_weight: float
+    label_varies: bool
     terms: Sequence[Term] = ()
-    levels: DataFrame | None = None
+    rising: Sequence[int] = ()
 
     @classmethod
-    def learn(
-        cls,
-        rows: DataFrame,
-        numeric: Sequence[str],
-        categorical: Sequence[str],
-        family: str = "binomial",
-        shrinkage: float = 30.0,
-        max_deviations: float = MAX_DEVIATIONS,
-        for_validation: bool = False,
-    ) -> "Design":
-        """Measure stored ``rows``. Half a row joins the mean label, so that its link exists for one class or none.
-
-        ``for_validation`` leaves each row out of the effect of its own level, which would give its label away. That
-        effect then falls slightly as the label rises, so a model must not give it a negative weight.
-        """
+    def learn(cls, rows: DataFrame, numeric: Sequence[str], max_deviations: float = MAX_DEVIATIONS) -> "Design":
+        """Measure stored ``rows``. Half a row joins the mean label, so that its link exists for one class or none."""
         finite = [f"if(abs(double({name})) < double('inf'), double({name}), NULL)" for name in map(quoted, numeric)]
-        n, mean, label_varies, *spreads = rows.selectExpr(
+        n, mean, mean_weight, label_varies, *spreads = rows.selectExpr(
             "count(*)",
             "coalesce((sum(_weight * _label) + 0.5) / (sum(_weight) + 1), 0.5D)",
+            "coalesce(avg(_weight), 1D)",
             "min(_label) < max(_label)",
             *(f"struct(avg({value}), stddev_pop({value}), min({value}) < max({value}))" for value in finite),
         ).first()
@@ -160,24 +154,39 @@ class Design:
             for name, (centre, deviation, varies) in zip(numeric, spreads)
             if label_varies and varies and 0 < deviation < math.inf
         ]
-        if not (label_varies and categorical):
-            return cls(rows, n, mean, terms)
-
-        labels = (category_label(F.col(quoted(name)).cast("string")).alias(name) for name in categorical)
-        stacked = rows.select("_label", "_weight", *labels).unpivot(["_label", "_weight"], None, "feature", "level")
-        sums = (f"count(*) / {n} AS share", "sum(_weight) AS weight", "sum(_weight * _label) AS total")
-        tallies = materialize_sized(stacked.groupBy("feature", "level").agg(*map(F.expr, sums)))
-        effect = shrunk_effect(F.col("total"), F.col("weight"), mean, shrinkage, family)
-        levels = tallies.select("feature", "level", "share", effect.alias("effect"))
-        length = F.expr("if(count(*) > 1, sqrt(sum(effect * effect)), 0)")
-        lengths = dict(levels.groupBy("feature").agg(length).collect())
-        own = "_weight" if for_validation else "0"
-        tally = F.expr(f"_tally.total - {own} * _label"), F.expr(f"_tally.weight - {own}")
-        for number, name in enumerate(filter(lengths.get, categorical)):
-            terms.append(Term(name, f"_effect_{number}", 0.0, lengths[name], math.inf))
-            rows = _joined(rows, tallies, name, F.struct("total", "weight"), "_tally")
-            rows = rows.withColumn(terms[-1].column, shrunk_effect(*tally, mean, shrinkage, family)).drop("_tally")
-        return cls(rows, n, mean, terms, levels)
+        return cls(rows, n, mean, mean_weight, bool(label_varies), terms)
+
+    def with_categories(self, names: Sequence[str], shrinkage: float = 30.0, indicators: int = 0) -> "Design":
+        """Add terms for categories, for cross-validating many models of a 0/1 label on the same columns.
+
+        A category of at most ``indicators`` levels gets a 0/1 term for each. Any other gets one term: the effect of
+        the row's level among the other rows, since its own label would give itself away. That effect falls slightly as
+        the label rises, so the term is ``rising``. It is scaled such that a ridge penalty on its one weight equals the
+        usual one on a weight for each level.
+        """
+        if not (self.label_varies and names):
+            return self
+        rows, terms, rising = self.rows, list(self.terms), list(self.rising)
+        labels = {name: category_label(quoted(name)) for name in names}
+        labelled = rows.select("_label", "_weight", *(label.alias(name) for name, label in labels.items()))
+        stacked = labelled.unpivot(["_label", "_weight"], None, "feature", "level").groupBy("feature", "level")
+        sums = ("sum(_weight) AS weight", "sum(_weight * _label) AS total")
+        tallies = materialize_sized(stacked.agg(*map(F.expr, sums)))
+        length = F.sqrt(F.sum(shrunk_effect(F.col("total"), F.col("weight"), self.mean, shrinkage) ** 2))
+        sizes = dict(tallies.groupBy("feature").agg(F.struct(F.count("*"), length)).collect())
+        others = F.expr("_tally.total - _weight * _label"), F.expr("_tally.weight - _weight")
+        for name in names:
+            n_levels, scale = sizes[name]
+            if 1 < n_levels <= indicators:
+                for (level,) in sorted(tallies.where(F.col("feature") == name).select("level").collect()):
+                    terms.append(Term(name, f"_term_{len(terms)}", 0.0, 1.0, math.inf))
+                    rows = rows.withColumn(terms[-1].column, labels[name] == level)
+            elif n_levels > 1 and scale:
+                rising.append(len(terms))
+                terms.append(Term(name, f"_term_{len(terms)}", 0.0, scale, math.inf))
+                rows = _joined(rows, tallies, name, F.struct("total", "weight"), "_tally")
+                rows = rows.withColumn(terms[-1].column, shrunk_effect(*others, self.mean, shrinkage)).drop("_tally")
+        return replace(self, rows=rows, terms=terms, rising=rising)
 
 
 def fit_linear_model(
@@ -189,45 +198,41 @@ def fit_linear_model(
     weight: Column | None = None,
     shrinkage: float = 30.0,
     max_deviations: float = MAX_DEVIATIONS,
+    dense_levels: int = DENSE_LEVELS,
 ) -> LinearModel:
-    """Learn ``label`` from the rows where it is not null.
+    """Learn ``label`` from the rows where it is not null, with one weight per number and one per level of a category.
 
     ``shrinkage`` is the strength of the ridge penalty, in rows that show no effect, so it fades as the data grow.
     Numbers count as at most ``max_deviations`` standard deviations from their mean. With no rows, one class or no
     varying input, the model predicts a constant.
     """
+    if shrinkage <= 0:
+        raise ValueError("The shrinkage must be positive, or a category's effects would not be determined.")
+    inputs = [*numeric, *categorical]
     rows = training.select(
         label.cast("double").alias("_label"),
         (F.lit(1.0) if weight is None else weight.cast("double")).alias("_weight"),
-        *map(quoted, [*numeric, *categorical]),
+        *map(quoted, inputs),
     ).where("_label IS NOT NULL AND _weight > 0")
-    design = Design.learn(materialize(rows), numeric, categorical, family, shrinkage, max_deviations)
-    inputs = [*numeric, *categorical]
-    if not design.terms:
-        intercept = math.log(design.mean / (1 - design.mean if family == "binomial" else 1))
-        return LinearModel(family, inputs, intercept, levels=design.levels)
-    learner = GeneralizedLinearRegression(
-        family=family,
-        link=LINKS[family],
-        labelCol="_label",
-        weightCol="_weight",
-        regParam=shrinkage / design.n,
-        maxIter=MAX_ITERATIONS,
+    design = Design.learn(materialize_sized(rows), numeric, max_deviations)
+    mean = design.mean
+    start = math.log(mean / (1 - mean if family == "binomial" else 1))
+    if not design.label_varies:
+        return LinearModel(family, inputs, start)
+
+    columns = {f"category_{number}": name for number, name in enumerate(categorical)}
+    encoded = design.rows.select(
+        F.col("_label").alias("label"),
+        F.col("_weight").alias("weight"),
+        F.array(F.lit(1.0), *(term.standardised() for term in design.terms)).alias("x"),
+        *(category_label(quoted(name)).alias(column) for column, name in columns.items()),
     )
-    # MLlib's penalty vanishes as predictions near 0 or 1. One average row, spread over all, keeps the fit finite then.
-    softened = ((F.col("_label") * design.n + design.mean) / (design.n + 1)).alias("_label")
-    features = array_to_vector(F.array(*(term.standardised() for term in design.terms))).alias("features")
-    fitted = fit_cached(learner, spread(design.rows).select(softened, "_weight", features))
-    if fitted.summary.numIterations >= MAX_ITERATIONS:
-        raise NotConverged(f"The {family} model has not settled after {MAX_ITERATIONS} iterations.")
-    terms = [replace(term, weight=found) for term, found in zip(design.terms, fitted.coefficients.toArray().tolist())]
-    return LinearModel(family, inputs, fitted.intercept, terms, design.levels)
-
-
-def fit_cached(learner: GeneralizedLinearRegression, design: DataFrame) -> GeneralizedLinearRegressionModel:
-    """Fit with the design matrix cached, since MLlib reads it once per iteration."""
-    design.persist()
-    try:
-        return learner.fit(design)
-    finally:
-        design.unpersist()
+    penalty = shrinkage * design.mean_weight * {"binomial": mean * (1 - mean), "poisson": mean, "gamma": 1}[family]
+    guess = [start, *[0.0] * len(design.terms)]
+    weights, levels = fit_effects(materialize_sized(encoded), list(columns), family, penalty, guess, dense_levels)
+    intercept, *slopes = weights.tolist()
+    terms = [replace(term, weight=slope) for term, slope in zip(design.terms, slopes)]
+    terms += [Term(name, f"_{column}", 0.0, 1.0, math.inf, 1.0) for column, name in columns.items()]
+    if levels is not None:
+        levels = levels.withColumn("feature", constant(columns, "map<string,string>")[F.col("feature")])
+    return LinearModel(family, inputs, intercept, terms, levels)

@@ -15,7 +15,7 @@ from foresift.functions import quoted
 from foresift.functions.arrays import vector_total
 from foresift.functions.draws import random_bits, standard_normal, uniform_below
 from foresift.models import NotConverged
-from foresift.models.linear import Design
+from foresift.models.linear import MAX_DEVIATIONS, Design
 from foresift.operators.batches import from_matrix, group_rows, to_matrix, to_numbers
 from foresift.operators.profiling import columns_of_type
 from foresift.operators.sampling import with_stratified_fold
@@ -26,6 +26,8 @@ NOISE = ("error_1", "error_2", "error_3")
 PENALTY = 10.0
 MAX_NEWTON_STEPS = 50
 STEP_TOLERANCE = 1e-3
+# A category with at most this many levels gets a weight for each in every model.
+INDICATOR_LEVELS = 32
 # Values are shuffled within random lots of about this many held-out rows.
 LOT_ROWS = 200_000
 
@@ -61,26 +63,32 @@ def _fit_folds(rows: DataFrame, seeds: int, folds: int, floors: np.ndarray) -> n
 
 
 def shuffling_impacts(
-    table: DataFrame, identity: Sequence[str], label: str, inputs: Sequence[str], seeds: int, folds: int
+    table: DataFrame,
+    identity: Sequence[str],
+    label: str,
+    inputs: Sequence[str],
+    seeds: int,
+    folds: int,
+    max_deviations: float = MAX_DEVIATIONS,
 ) -> DataFrame:
     """Per ``seed``, its ``cv_log_loss`` and each ``feature``'s ``impact``: how much shuffling it adds to that."""
     labelled = table.select(*map(quoted, [*identity, *inputs]), F.col(quoted(label)).cast("double").alias("_label"))
     numeric = [name for name in inputs if name in columns_of_type(table, NumericType)]
     categorical = [name for name in inputs if name not in numeric]
     stored = materialize(labelled.withColumn("_weight", F.lit(1.0)))
-    design = Design.learn(stored, numeric, categorical, for_validation=True)
-    encoded = {term.feature: term.standardised() for term in design.terms}
-    x = F.array(*(encoded.get(name, F.lit(0.0)) for name in inputs), F.lit(1.0)).alias("x")
+    design = Design.learn(stored, numeric, max_deviations).with_categories(categorical, indicators=INDICATOR_LEVELS)
+    x = F.array(*(term.standardised() for term in design.terms), F.lit(1.0)).alias("x")
+    input_of_term = np.eye(len(inputs) + 1)[[*(inputs.index(term.feature) for term in design.terms), -1]]
     repeated = design.rows.select(*identity, "_label", x).withColumn("seed", F.explode(F.lit(list(range(seeds)))))
     drawn = ["seed", *identity]
     rows = materialize(with_stratified_fold(repeated, drawn, ["seed", "_label"], folds, 0.0, 0, "fold"))
-    floors = np.array([*(0 if name in categorical else -np.inf for name in inputs), -np.inf])
+    floors = np.array([0 if at in design.rising else -np.inf for at in range(len(input_of_term))])
     weights = _fit_folds(rows, seeds, folds, floors)
 
     def losses(lot: pa.Table) -> pa.Table:
         lot = lot.sort_by("_place")
         own, signs = weights[lot["seed"][0].as_py(), lot["fold"][0].as_py() - 1], 1 - 2 * to_numbers(lot["_label"])
-        effects = to_matrix(lot["x"]) * own
+        effects = to_matrix(lot["x"]) * own @ input_of_term
         # Each row borrows from the one before it. Shuffling the constant, which comes last, changes nothing.
         shuffled = effects.sum(axis=1, keepdims=True) - effects + np.roll(effects, 1, axis=0)
         totals = np.logaddexp(0, signs[:, None] * shuffled).sum(axis=0, keepdims=True)
@@ -103,15 +111,17 @@ def select_against_noise(
     folder: str,
     seeds: int = 10,
     folds: int = 10,
+    max_deviations: float = MAX_DEVIATIONS,
 ) -> DataFrame:
     """Rank the ``inputs`` and the ``NOISE`` by median impact; those before the last noise column are ``selected``.
 
     Uses the rows whose ``label`` is 0 or 1. Writes each seed's impacts and loss, and the reduced table, to ``folder``.
+    In the models, numbers count as at most ``max_deviations`` standard deviations from their mean.
     """
     require_columns(table, [*identity, label, *inputs])
     labelled = table.where(F.col(quoted(label)).isin(0, 1))
     noisy = labelled.withColumns({name: standard_normal(0, name, *identity) for name in NOISE})
-    impacts = shuffling_impacts(noisy, identity, label, [*inputs, *NOISE], seeds, folds)
+    impacts = shuffling_impacts(noisy, identity, label, [*inputs, *NOISE], seeds, folds, max_deviations)
     impacts = save_table(impacts, f"{folder}/seed_impacts")
     save_table(impacts.select("seed", "cv_log_loss").distinct(), f"{folder}/run_log")
 

@@ -74,15 +74,14 @@ def reduce_features(
     """
     rows = training.withColumns({"_label": label.cast("double"), "_weight": F.lit(1.0), "_fold": fold})
     stored = materialize(rows.where("_label IS NOT NULL"))
-    design = Design.learn(stored, numeric, categorical, shrinkage=shrinkage, for_validation=True)
+    design = Design.learn(stored, numeric).with_categories(categorical, shrinkage)
     columns = {term.feature: np.array([at]) for at, term in enumerate(design.terms)}
     summed = cross_products(design.rows, ["_fold"], F.array(*(term.standardised() for term in design.terms), "_label"))
     folds = [np.reshape(products, (len(columns) + 2, -1)) for _, products in sorted(summed.collect())]
 
-    rising = [at for at, term in enumerate(design.terms) if term.is_category]
     features, steps, best = list(columns), [], np.inf
     while features and patience:
-        error, impacts = _cross_validate(folds, {name: columns[name] for name in features}, shrinkage, rising)
+        error, impacts = _cross_validate(folds, {name: columns[name] for name in features}, shrinkage, design.rising)
         logger.info("Step %d: %d features have a validation error of %.5f", len(steps), len(features), error)
         steps.append(
             {"step": len(steps), "n_features": len(features), "validation_mse": error, "features": ",".join(features)}

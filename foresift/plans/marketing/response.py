@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from foresift.catalog import job
+from foresift.models.linear import MAX_DEVIATIONS
 from foresift.models.noise_screen import select_against_noise
 from foresift.models.search import TreeSearch
 from foresift.sources.tables import read_table
@@ -48,7 +49,8 @@ def robust_feature_selection(
     identity: Sequence[str] = ("policy_id",),
     label: str = "binary_response",
     inputs: Sequence[str] = INPUTS,
+    max_deviations: float = MAX_DEVIATIONS,
 ) -> DataFrame:
     """Keep the inputs that matter more than noise over repeated cross-validation, and write the reduced table."""
-    rows = read_table(spark, data_dir, table)
-    return select_against_noise(rows, identity, label, inputs, job_folder(spark, output_dir))
+    rows, folder = read_table(spark, data_dir, table), job_folder(spark, output_dir)
+    return select_against_noise(rows, identity, label, inputs, folder, max_deviations=max_deviations)

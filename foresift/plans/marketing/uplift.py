@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from foresift.catalog import job
-from foresift.functions import constant
 from foresift.functions.numeric import finite, flag, or_zero, sigmoid, weighted_mean
+from foresift.models.conjoint import part_worths
 from foresift.models.inference import fit_logistic
 from foresift.models.linear import MAX_DEVIATIONS, fit_linear_model
 from foresift.operators.ordered import distribution_bin, running_totals
 from foresift.operators.reshape import melt
 from foresift.operators.skew import salted_join, with_group_aggregates
-from foresift.sources.tables import read_table, small_table
+from foresift.sources.tables import read_table
 from foresift.sources.workspace import materialize
 
 TREATMENT = "treatment_ind"
@@ -23,7 +23,6 @@ SCORING_FROM = date(2023, 1, 1)
 NUMBERS = ("sum_insured", "engine_capacity", "current_premium", "no_claim_bonus", "customer_tenure")
 CATEGORIES = ("vehicle_make", "gender", "distribution_channel")
 CELL = ["distribution_channel", "customer_tenure"]
-PART_WORTH_SCHEMA = "attribute string, level string, share_of_offers double, part_worth double, importance double"
 # Whom each strategy contacts.
 STRATEGIES = {
     "none": "false",
@@ -210,24 +209,10 @@ def offer_part_worths(
 ) -> DataFrame:
     """A conjoint analysis of the offers made: what each level of an attribute adds to the log-odds of a yes.
 
-    Every level is listed, null included. An attribute's ``importance`` is the range of its part-worths, as a share of
-    all the ranges.
+    The attributes are fitted jointly, and every level is listed, null included. An attribute's ``importance`` is the
+    range of its part-worths, as a share of all the ranges.
     """
     model = fit_linear_model(
         read_campaign(spark, data_dir).where(F.col(TREATMENT) == 1), F.col("binary_response"), [], attributes
     )
-    if model.levels is None:
-        return small_table(spark, [], PART_WORTH_SCHEMA)
-    slopes = constant({term.feature: term.weight / term.deviation for term in model.terms}, "map<string,double>")
-    worths = model.levels.withColumn("worth", or_zero(F.col("effect") * slopes[F.col("feature")]))
-    spans = worths.groupBy("feature").agg(
-        F.expr("sum(share * worth) AS average"), F.expr("max(worth) - min(worth) AS span")
-    )
-    # There is one span per attribute.
-    return worths.join(F.broadcast(with_group_aggregates(spans, [], spans=F.sum("span"))), "feature").selectExpr(
-        "feature AS attribute",
-        "level",
-        "share AS share_of_offers",
-        "worth - average AS part_worth",
-        "coalesce(try_divide(span, spans), 0D) AS importance",
-    )
+    return part_worths(spark, model)

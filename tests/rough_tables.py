@@ -42,6 +42,7 @@ NEVER_NULL = {
     "ml_assets": ["asset_id", "asset_type"],
     "support_posts": ["post_id", "author_id", "created_at"],
     "agent_events": ["event_id", "chat_id", "event_type", "message_id", "ts"],
+    "offer_choices": ["offer_id", "respondent_id"],
     "customer": ["c_custkey"],
     "orders": ["o_orderkey"],
     "lineitem": ["l_orderkey"],
