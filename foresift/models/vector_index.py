@@ -1,135 +1,214 @@
-"""Approximate cosine neighbours from vectors that are filed in lists around k-means centres.
+"""Approximate cosine neighbours from a graph that is refined by joins: NN-descent (Dong, Charikar and Li, 2011).
 
-There are about as many lists as vectors in a list. The centres are a table like the vectors, and are trained on all.
+A neighbour's neighbour is likely to be a neighbour. So each pass brings together the vectors that a hub points to and
+some that point to it, compares them in one matrix product, and keeps everybody's best edges. Two vectors are compared
+only if one of them is fresh at that hub. A pass costs the same for every vector however many there are.
+
+Exact searches for a few hundred drawn vectors tell the recall after each pass. If the graph settles short of the goal,
+its degree is raised, so the recall holds for any data and only the cost depends on how many dimensions they fill.
 """
 
 import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foresift.functions.arrays import vector_total
-from foresift.operators.batches import from_matrix, to_numbers
+from foresift.functions.draws import random_bits
+from foresift.models import NotConverged
+from foresift.operators.batches import from_bytes, from_matrix, to_bytes, to_numbers
 from foresift.operators.neighbors import closest_found, ranked_others
+from foresift.operators.ordered import row_numbers
 from foresift.operators.ranking import top_k_per_group
-from foresift.operators.skew import salted_join
-from foresift.operators.vectors import BLOCK_VECTORS, cosine_search, nearest_centres, row_blocks, unit_rows
-from foresift.sources.tables import save_table
-from foresift.sources.workspace import is_complete, materialize, materialize_sized
+from foresift.operators.skew import find_hot_keys, salted_join, shuffle_partitions
+from foresift.operators.vectors import cosine_search, unit_rows
+from foresift.sources.tables import save_table, small_table
+from foresift.sources.workspace import is_complete, store
 
 logger = logging.getLogger(__name__)
 
-SHARD_VECTORS = 100_000
-# The share of the true nearest neighbours to find, and the number of exact searches that tell what it takes.
+DEGREE = 24
+# The share of the true nearest neighbours to find, and the number of exact searches that measure it.
 RECALL = 0.9
 TRIAL_QUERIES = 500
+# A vector takes at most this many candidates from one hub in one pass.
+PROPOSALS = 4
+# The first meetings are between vectors that are close in one of this many random orders.
+ORDERS = 2
+# The graph has settled once a pass finds less than this share of the missing neighbours and renews less than that of
+# the edges.
+LEAST_PROGRESS, LEAST_CHURN = 0.15, 0.25
+MAX_PASSES = 60
+REPORT_SCHEMA = "k int, n_distinct long, degree int, passes int, pairs_compared long, trial_recall double"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The ``centres`` (``id``, ``vector``) of the lists that have any ``members`` (``list``, ``id``, ``vector``)."""
+    """A graph of distinct vectors, each named by the least ``id`` that has it.
+
+    ``members`` gives every ``id`` its ``node``, ``edges`` has ``node``, ``neighbor``, ``similarity`` and ``rank``, and
+    ``report`` is one row on how the graph was built.
+    """
 
-    centres: DataFrame
     members: DataFrame
+    edges: DataFrame
+    report: DataFrame
 
     @classmethod
-    def open(cls, vectors: DataFrame, path: str, seed: int = 0, passes: int = 2) -> "VectorIndex":
-        """The index saved at ``path``, first built from ``vectors`` in ``passes`` of k-means if there is none."""
-        if is_complete(vectors.sparkSession, f"{path}/centres"):
+    def open(cls, vectors: DataFrame, path: str, k: int = 4, degree: int = DEGREE, seed: int = 0) -> "VectorIndex":
+        """The index saved at ``path``. If there is none, it is first built to find the ``k`` nearest ``vectors``."""
+        if is_complete(vectors.sparkSession, f"{path}/report"):
             logger.info("Using the saved index at %s", path)
         else:
-            _build(vectors, path, seed, passes)
+            _build(vectors, path, k, max(degree, k), seed)
         return cls.load(vectors.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "VectorIndex":
         """Read a saved index."""
-        return cls(spark.read.parquet(f"{path}/centres"), spark.read.parquet(f"{path}/members"))
-
-    def neighbors(self, k: int, probes: int | None = None, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
-        """For every indexed ``id``, ``k`` close others: ``hit_rank``, ``neighbor_id`` and the cosine ``similarity``.
-
-        Each vector looks in its ``probes`` nearest lists, by default as many as ``RECALL`` takes, and in more than
-        ``k``. Equal vectors are searched once. Long or much visited lists are cut into shards, so that a task sees
-        about ``shard_vectors`` of each side.
-        """
-        candidates = materialize(top_k_per_group(self.members, ["vector"], ["id"], k + 1))
-        queries = candidates.where("rank = 1")
-        probes = max(probes or self._probes_needed(queries, candidates, k), k + 1)
-        probed = nearest_centres(queries, self.centres, probes, min(shard_vectors, BLOCK_VECTORS))
-        visits = materialize(probed.withColumnRenamed("centre", "list"))
-
-        def shard_counts(side: DataFrame, name: str) -> DataFrame:
-            return side.groupBy("list").agg(F.ceil(F.count("*") / shard_vectors).alias(name))
-
-        shards = materialize_sized(shard_counts(visits, "visitors").join(shard_counts(candidates, "members"), "list"))
-        meetings = _sharded(visits, shards, "visitors").cogroup(_sharded(candidates, shards, "members"))
-        hits = meetings.applyInArrow(
-            lambda visitors, members: _search(visitors, members, k + 1),
-            "id long, distances array<double>, ids array<long>",
-        )
-        found = hits.groupBy("id").agg(closest_found(k + 1)).join(queries, "id").select("vector", "found")
-        return ranked_others(salted_join(self.members, found, ["vector"]), k).selectExpr(
+        return cls(*(spark.read.parquet(f"{path}/{name}") for name in ("members", "edges", "report")))
+
+    def neighbors(self, k: int) -> DataFrame:
+        """For every indexed ``id``, ``k`` close others: ``hit_rank``, ``neighbor_id`` and the cosine ``similarity``."""
+        if k > (built_for := self.report.first()["k"]):
+            raise ValueError(f"The index was built for at most {built_for} neighbours, not {k}.")
+        # No row needs more than k others of any one vector.
+        firsts = top_k_per_group(self.members, ["node"], ["id"], k + 1).groupBy(F.col("node").alias("neighbor"))
+        copies = store(firsts.agg(F.collect_list("id").alias("ids")))
+        near = self.edges.where(F.col("rank") <= k).select("node", "neighbor", "similarity")
+        reached = salted_join(near.union(copies.selectExpr("neighbor", "neighbor", "1D")), copies, ["neighbor"])
+        listed = reached.selectExpr("node", "array_repeat(-similarity, size(ids)) AS distances", "ids")
+        found = store(listed.groupBy("node").agg(closest_found(k + 1)))
+        return ranked_others(salted_join(self.members, found, ["node"]), k).selectExpr(
             "id", "neighbor_rank AS hit_rank", "neighbor_id", "-distance AS similarity"
         )
 
-    def _probes_needed(self, queries: DataFrame, candidates: DataFrame, k: int) -> int:
-        """The fewest lists in which randomly drawn queries reach ``RECALL``, with two standard errors to spare."""
-        trials = materialize(queries.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(TRIAL_QUERIES))
-        nearest = cosine_search(candidates, trials, k + 1).where("id <> query_id").select("query_id", "id")
-        # There are about k rows per trial.
-        homes = candidates.join(F.broadcast(nearest), "id").selectExpr("query_id", "list AS id")
-        ranked = cosine_search(self.centres, trials, max(self.centres.count(), 1)).join(homes, ["query_id", "id"])
-        ranks = [rank for (rank,) in ranked.select("hit_rank").collect()]
-        share = min(RECALL + 2 * math.sqrt(RECALL * (1 - RECALL) / TRIAL_QUERIES), 1)
-        return int(np.quantile(ranks or [1], share, method="higher"))
-
-
-def _most_similar(queries: np.ndarray, stored: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each unit query, the positions of its ``k`` best stored unit vectors, in order, and their negated cosines."""
-    places = np.empty((len(queries), k), dtype=np.int64)
-    distances = np.empty((len(queries), k))
-    for part in row_blocks(len(queries), len(stored)):
-        negated = -(queries[part] @ stored.T)
-        places[part] = np.argpartition(negated, k - 1)[:, :k]
-        distances[part] = np.take_along_axis(negated, places[part], 1)
-    order = distances.argsort(axis=1)
-    return np.take_along_axis(places, order, 1), np.take_along_axis(distances, order, 1)
-
-
-def _search(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    if not (len(visitors) and len(members)):
-        return pa.table({})
-    places, distances = _most_similar(unit_rows(visitors["vector"]), unit_rows(members["vector"]), min(k, len(members)))
-    ids = to_numbers(members["id"])[places]
-    return pa.table({"id": visitors["id"], "distances": from_matrix(distances), "ids": from_matrix(ids)})
-
-
-def _sharded(side: DataFrame, shards: DataFrame, own: str) -> GroupedData:
-    """Deal a side's rows over its ``own`` shards of their list, and repeat them for each shard of the other side."""
-
-    def shard(name: str) -> Column:
-        return F.pmod(F.xxhash64("id"), name) if name == own else F.explode(F.sequence(F.lit(0), F.col(name) - 1))
-
-    numbers = (shard(name).alias(name) for name in ("visitors", "members"))
-    rows = salted_join(side, shards, ["list"]).select("list", "id", "vector", *numbers)
-    # Both sides stem from the same table; fresh column identities let Spark tell them apart.
-    return rows.toDF(*rows.columns).groupBy("list", "visitors", "members")
-
-
-def _build(vectors: DataFrame, path: str, seed: int, passes: int) -> None:
-    vectors = materialize(vectors.select("id", "vector"))
-    draw = F.xxhash64("vector", F.lit(seed))
-    lots = vectors.groupBy(F.pmod(draw, F.lit(math.isqrt(vectors.count()) + 1)).alias("id"))
-    centres = lots.agg(F.min_by("vector", draw).alias("vector"))
-    for _ in range(passes):
-        lists = nearest_centres(vectors, centres, 1).groupBy(F.col("centre").alias("id"))
-        sums = lists.agg(vector_total("vector").alias("vector"))
-        centres = materialize(sums.where(F.exists("vector", lambda entry: entry != 0)))
-    members = save_table(nearest_centres(vectors, centres, 1).withColumnRenamed("centre", "list"), f"{path}/members")
-    # The centres are written last: an index counts as saved only once they are there.
-    save_table(centres.join(members.selectExpr("list AS id").distinct(), "id"), f"{path}/centres")
+
+def _meet(units: np.ndarray, n_fresh: int, floors: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+    """The ``most`` similar others of each vector that beat its floor. The first ``n_fresh`` are compared with all."""
+    similarity = np.full((len(units), len(units)), -np.inf, np.float32)
+    similarity[:n_fresh] = units[:n_fresh] @ units.T
+    similarity[n_fresh:, :n_fresh] = similarity[:n_fresh, n_fresh:].T
+    np.fill_diagonal(similarity, -np.inf)
+    best = np.argsort(-similarity)[:, :most]
+    own, place = np.nonzero(np.take_along_axis(similarity, best, 1) > floors[:, None])
+    return own, best[own, place], similarity[own, best[own, place]]
+
+
+def _proposals(guests: DataFrame, most: int, compared: Accumulator) -> DataFrame:
+    """Candidate edges between the ``guests`` of each ``hub``, who bring their ``unit`` vector and their ``floor``."""
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known, nodes, floors, units = batch["guests"].flatten().flatten()
+            known, nodes, floors, units = *map(to_numbers, (known, nodes, floors)), from_bytes(units, np.float32)
+            found = []
+            for first, end in pairwise(np.cumsum([0, *to_numbers(batch["guests"].value_lengths())]).tolist()):
+                n_fresh = end - first - int(known[first:end].sum())
+                own, other, similarity = _meet(units[first:end], n_fresh, floors[first:end], most)
+                found.append((nodes[first + own], nodes[first + other], similarity))
+                compared.add(n_fresh * (end - first) - n_fresh * (n_fresh + 1) // 2)
+            edges = pa.table([np.concatenate(parts) for parts in zip(*found)], ["node", "neighbor", "similarity"])
+            distinct = edges.group_by(["node", "neighbor"], use_threads=False).aggregate([("similarity", "max")])
+            yield from distinct.rename_columns(edges.column_names).to_batches()
+
+    guest = F.struct((~F.col("fresh")).alias("known"), "node", "floor", "unit")
+    dealt = guests.repartition(shuffle_partitions(guests), "hub").groupBy("hub")
+    hubs = dealt.agg(F.sort_array(F.collect_list(guest)).alias("guests")).where("NOT guests[0].known")
+    return hubs.select("guests").mapInArrow(propose, "node long, neighbor long, similarity float")
+
+
+def _random_hubs(nodes: DataFrame, n: int, degree: int, seed: int) -> DataFrame:
+    """Lots of more than ``degree`` nodes that follow each other when ordered by their sides of random planes."""
+
+    @F.arrow_udf("array<long>")
+    def sides(packed: pa.Array) -> pa.Array:
+        units = from_bytes(packed, np.float32)
+        planes = np.random.default_rng(seed).normal(size=(units.shape[1], ORDERS * 64))
+        return from_matrix(np.packbits(units @ planes > 0, axis=1).view(">i8").astype(np.int64))
+
+    coded = store(nodes.select("node", F.posexplode_outer(sides("unit")).alias("order", "code")))
+    lots = max(n // (degree + 1), 1)
+    hub = f"order * {lots}L + least((place - 1) DIV {degree + 1}, {lots - 1}) AS hub"
+    placed = row_numbers(coded, ["order"], ["code", "node"], "place")
+    return placed.selectExpr(hub, "node", "true AS fresh", "-2F AS floor").join(nodes, "node")
+
+
+def _graph_hubs(nodes: DataFrame, edges: DataFrame, degree: int, seed: int) -> DataFrame:
+    """Each node as the hub of itself, of its neighbours, and of up to ``degree`` drawn nodes that point to it."""
+    pointing = top_k_per_group(edges, ["neighbor"], [random_bits(seed, "pointing", "node", "neighbor")], degree)
+    last = edges.where("is_last").selectExpr("node", "similarity AS floor")
+    invited = (
+        edges.selectExpr("node AS hub", "neighbor AS node", "fresh")
+        .union(pointing.select("neighbor", "node", "fresh"))
+        .union(last.selectExpr("node", "node", "false"))
+        .groupBy("hub", "node")
+        .agg(F.bool_or("fresh").alias("fresh"))
+    )
+    [popular] = find_hot_keys(edges.selectExpr("neighbor AS node"), ["node"])
+    return salted_join(invited, nodes.join(last, "node"), ["node"], hot=popular)
+
+
+def _best_edges(edges: DataFrame | None, proposals: DataFrame, degree: int) -> DataFrame:
+    """Each node's best edges among the old and the proposed. Those that it did not have before are ``fresh``."""
+    offered = proposals.withColumn("fresh", F.lit(True))
+    if edges is not None:
+        offered = offered.union(edges.select(*proposals.columns, F.lit(False)))
+    merged = (F.max("similarity").alias("similarity"), F.bool_and("fresh").alias("fresh"))
+    distinct = offered.groupBy("node", "neighbor").agg(*merged)
+    best = top_k_per_group(distinct, ["node"], [F.desc("similarity"), "neighbor"], degree)
+    return store(best.withColumn("is_last", F.col("rank") == F.max("rank").over(Window.partitionBy("node"))))
+
+
+def _trials(nodes: DataFrame, k: int, seed: int) -> DataFrame:
+    """At most ``TRIAL_QUERIES`` drawn nodes, each with the similarity ``needed`` to be among its ``k`` nearest."""
+
+    @F.arrow_udf("array<float>")
+    def unpacked(packed: pa.Array) -> pa.Array:
+        return from_matrix(from_bytes(packed, np.float32))
+
+    drawn = nodes.orderBy(random_bits(seed, "trial", "node"), "node").limit(TRIAL_QUERIES)
+    corpus, queries = (side.select("node", unpacked("unit")).toDF("id", "vector") for side in (nodes, drawn))
+    hits = cosine_search(corpus, queries, k + 1).groupBy(F.col("query_id").alias("node"))
+    return store(hits.agg(F.expr("min(similarity) - 1e-6 AS needed")))
+
+
+def _build(vectors: DataFrame, path: str, k: int, degree: int, seed: int) -> None:
+    @F.arrow_udf("binary")
+    def packed_unit(given: pa.Array) -> pa.Array:
+        return to_bytes(unit_rows(given).astype(np.float32))
+
+    spark = vectors.sparkSession
+    rows = store(vectors.select(F.col("id").cast("long"), packed_unit("vector").alias("unit")))
+    nodes = store(rows.groupBy("unit").agg(F.min("id").alias("node")))
+    save_table(salted_join(rows, nodes, ["unit"]).select("id", "node"), f"{path}/members")
+
+    n, trials, compared = nodes.count(), _trials(nodes, k, seed), spark.sparkContext.accumulator(0)
+    wanted = min(n, TRIAL_QUERIES) * min(k, n - 1)
+    goal = RECALL + 2 * math.sqrt(RECALL * (1 - RECALL) / TRIAL_QUERIES)
+    edges, recall, restart = None, 0.0, True
+    for passes in range(1, MAX_PASSES + 1):
+        if restart:
+            proposals = _proposals(_random_hubs(nodes, n, degree, seed + passes), degree, compared)
+        else:
+            proposals = _proposals(_graph_hubs(nodes, edges, degree, seed + passes), PROPOSALS, compared)
+        edges, before = _best_edges(edges, proposals, degree), recall
+        judged = edges.join(F.broadcast(trials), "node", "left")
+        found, churn = judged.selectExpr(f"count_if(rank <= {k} AND similarity >= needed)", "avg(int(fresh))").first()
+        recall = found / wanted if wanted > 0 else 1.0
+        logger.info("Pass %d at degree %d has a recall of %.3f", passes, degree, recall)
+        if recall >= goal:
+            save_table(edges.selectExpr("node", "neighbor", "double(similarity)", "rank"), f"{path}/edges")
+            # The report is written last: an index counts as saved only once it is there.
+            report = small_table(spark, [(k, n, degree, passes, compared.value, recall)], REPORT_SCHEMA)
+            save_table(report, f"{path}/report")
+            return
+        restart = not restart and churn < LEAST_CHURN and recall - before < LEAST_PROGRESS * (1 - before)
+        degree = math.ceil(1.5 * degree) if restart else degree
+    raise NotConverged(f"The graph has reached a recall of only {recall:.3f} in {MAX_PASSES} passes.")

@@ -21,6 +21,19 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_bytes(matrix: np.ndarray) -> pa.Array:
+    """A matrix as a column with one binary value per row, which the JVM moves as a whole, not number by number."""
+    rows = pa.py_buffer(np.ascontiguousarray(matrix))
+    kind = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(kind, len(matrix), [None, rows]).cast(pa.binary())
+
+
+def from_bytes(rows: pa.Array, dtype: type) -> np.ndarray:
+    """The matrix behind a column that :func:`to_bytes` made."""
+    values = np.frombuffer(b"".join(to_numbers(rows)), dtype)
+    return values.reshape(len(rows), -1 if len(rows) else 0)
+
+
 def group_rows(labels: np.ndarray) -> list[np.ndarray]:
     """The row positions of each distinct label."""
     order = np.argsort(labels, kind="stable")

@@ -37,31 +37,52 @@ def assert_close_neighbors(hits, ids, matrix, k):
     assert hits["similarity"].mean() >= 0.9 * np.sort(cosines)[:, -k:].mean()
 
 
-def test_approximate_neighbors_are_nearly_as_good_as_exact_ones(spark, rough_dir, tmp_path):
+def recall(hits, ids, matrix, queries):
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    nearest = ids[np.argsort(units[queries] @ units.T)[:, -5:-1]]
+    hits = hits.toDF("id", "rank", "other", "similarity").toPandas()
+    return len(set(zip(hits["id"], hits["other"])) & set(zip(ids[queries].repeat(4), nearest.ravel()))) / nearest.size
+
+
+def test_approximate_search_finds_nine_in_ten_true_neighbors(spark, rough_dir, tmp_path):
     ids, matrix = dense(spark, data_dir("sf0.1"))
-    assert_close_neighbors(vector_search_approx(spark, data_dir("sf0.1"), str(tmp_path)), ids, matrix, 4)
+    hits = vector_search_approx(spark, data_dir("sf0.1"), str(tmp_path))
+    assert_close_neighbors(hits, ids, matrix, 4)
+    assert recall(hits, ids, matrix, queries=np.arange(len(ids))) >= 0.9
     saved = VectorIndex.open(read_vectors(spark, rough_dir), f"{tmp_path}/vector_index")
     assert saved.members.count() == len(ids)
 
 
-def test_approximate_search_finds_nine_in_ten_true_neighbors(spark, tmp_path):
-    ids, matrix = dense(spark, data_dir("sf0.1"))
-    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-    nearest = ids[np.argsort(units @ units.T - 9 * np.eye(len(ids)))[:, -4:]]
-    hits = vector_search_approx(spark, data_dir("sf0.1"), str(tmp_path)).toPandas()
-    found = set(zip(hits["vec_id"], hits["neighbor_id"])) & set(zip(ids.repeat(4), nearest.ravel()))
-    assert len(found) / nearest.size >= 0.9
+def test_a_larger_index_compares_a_smaller_share_of_its_pairs(table, tmp_path):
+    draw, shares = np.random.default_rng(0), []
+    for n in (2000, 10_000):
+        matrix = draw.normal(size=(n, 8)) @ draw.normal(size=(8, 32))
+        index = VectorIndex.open(table(enumerate(matrix.tolist()), VECTORS), f"{tmp_path}/{n}", degree=10)
+        assert recall(index.neighbors(4), np.arange(n), matrix, queries=np.arange(0, n, 20)) >= 0.9
+        shares.append(index.report.first()["pairs_compared"] / (n * (n - 1) / 2))
+    assert shares[1] < 0.4 * shares[0] and shares[1] < 0.15
 
 
-def test_index_with_many_copies_and_small_shards(spark, rough_dir, tmp_path):
-    index = VectorIndex.open(read_vectors(spark, rough_dir), str(tmp_path))
-    assert_close_neighbors(index.neighbors(4, shard_vectors=16), *dense(spark, rough_dir), 4)
+def test_a_graph_that_is_too_sparse_is_widened_and_copies_are_searched_once(spark, rough_dir, tmp_path):
+    index = VectorIndex.open(read_vectors(spark, rough_dir), str(tmp_path), k=4, degree=4)
+    ids, matrix = dense(spark, rough_dir)
+    assert_close_neighbors(index.neighbors(4), ids, matrix, 4)
+    report = index.report.first()
+    assert report["degree"] > 4 and report["n_distinct"] == len(np.unique(matrix, axis=0))
+    with pytest.raises(ValueError, match="neighbours"):
+        index.neighbors(5)
 
 
 def test_index_of_fewer_vectors_than_neighbors(table, tmp_path):
     matrix = np.array([[1.0, 0.1], [0.1, 1.0], [1.0, 1.0]])
     index = VectorIndex.open(table(enumerate(matrix.tolist()), VECTORS), str(tmp_path))
-    assert_close_neighbors(index.neighbors(4, probes=1), np.arange(3), matrix, 2)
+    assert_close_neighbors(index.neighbors(4), np.arange(3), matrix, 2)
+
+
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_index_of_at_most_one_distinct_vector(table, tmp_path, copies):
+    index = VectorIndex.open(table(enumerate([[1.0, 2.0]] * copies), VECTORS), str(tmp_path))
+    assert_rows(index.neighbors(4), [(0, 1, 1, 1.0), (1, 1, 0, 1.0)] if copies == 2 else [])
 
 
 def test_queries_beyond_the_broadcast_limit_give_the_same_answers(spark, rough_dir):
