@@ -1,16 +1,18 @@
 """Upserts and exactly-once appends on plain Parquet folders, for clusters without a table format."""
 
-import re
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from foresift.functions import quoted
 from foresift.operators.ranking import first_per_group
-from foresift.operators.skew import null_safe_join
-from foresift.sources.workspace import matching_paths
+from foresift.operators.skew import null_safe_join, shuffle_partitions
+from foresift.sources.workspace import matching_paths, materialize_sized, read_file, scratch, write_file
 
 
 def _complete_folders(spark: SparkSession, pattern: str) -> list[str]:
@@ -66,14 +68,30 @@ class SeenIds:
         noted.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(self.path)
 
 
+@dataclass(frozen=True)
+class _Bucket:
+    """About how many ``rows`` a bucket has stored, replaced ones included, and the ``folders`` that hold them."""
+
+    rows: int = 0
+    folders: Sequence[str] = ()
+
+
+def _modulus(bucket: int) -> int:
+    return 1 << bucket.bit_length() - 1
+
+
 class KeyedTable:
-    """A table with one row per key, changed by upserts.
+    """A table with one row per key, changed by upserts whose cost follows the batch and not the table.
 
-    An upsert writes only its own rows, to a new numbered folder, and reading keeps the winning row of each key. Nothing
-    is changed in place, so a job that stops halfway leaves the previous state readable. Once ``max_folders`` would have
-    to be read, the next upsert writes a full snapshot, and the folders before it can be expired.
+    Keys are hashed into buckets: for a power of two m, bucket m + r has those that leave the remainder r. An upsert
+    adds one partition folder to each bucket that it has rows for. A bucket that reaches ``max_folders`` or twice
+    ``bucket_rows`` is rewritten without its replaced rows, and split if more than ``bucket_rows`` are left. So buckets
+    keep their size as the table grows, and a lookup reads only those of its keys.
 
-    The winner is the row with the greatest ``newest_by`` values, and among equals the one upserted last.
+    Nothing is changed in place. An upsert takes effect by writing the list of all current folders, so a job that stops
+    halfway leaves the previous state readable. There must be only one writer at a time.
+
+    The winner of a key is the row with the greatest ``newest_by`` values, and among equals the one upserted last.
     """
 
     def __init__(
@@ -84,52 +102,99 @@ class KeyedTable:
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
         max_folders: int = 16,
+        bucket_rows: int = 250_000,
     ):
-        self.spark, self.path, self.schema = spark, path, schema
-        self.keys = list(keys)
-        self.newest_by = list(newest_by)
-        self.max_folders = max_folders
+        self.spark, self.path = spark, path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.keys, self.newest_by = list(keys), list(newest_by)
+        self.max_folders, self.bucket_rows = max_folders, bucket_rows
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key once. The first upsert creates the table."""
-        live = self._live_folders()
-        started = matching_paths(self.spark, f"{self.path}/[0-9]*-*")
-        number = int(re.search(r"(\d+)-\w+$", started[-1])[1]) + 1 if started else 1
-        if len(live) < self.max_folders:
-            rows.write.parquet(f"{self.path}/{number:010d}-changes")
-        else:
-            versions = self._versions(live).unionByName(rows.withColumn("_version", F.lit(number)))
-            self._winners(versions).write.parquet(f"{self.path}/{number:010d}-snapshot")
+        version, buckets = self._latest()
+        typed = rows.select(*map(self._typed, self.schema.names), F.lit(version + 1).cast("long").alias("_version"))
+        with scratch(self.spark):
+            changes = materialize_sized(typed)
+            counts = self._counts(changes, buckets)
+            due = [number for number, added in counts.items() if self._is_due(buckets[number], added)]
+            if due:
+                is_due = self._bucket(buckets).isin(due)
+                merged = self._winners(self._stored(buckets, due).union(changes.where(is_due)))
+                changes = materialize_sized(merged.union(changes.where(~is_due)))
+                buckets, counts = buckets | dict.fromkeys(due, _Bucket()), self._counts(changes, buckets)
+            if counts:
+                self._commit(changes, version + 1, *self._split(buckets, counts))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows for the keys of ``wanted``. Stored rows outside their range are skipped unread."""
-        live = self._live_folders()
-        if not live:
-            return self.read()
-        versions = self._versions(live)
-        ranges = (F.struct(F.min(key), F.max(key), F.bool_and(F.col(key).isNotNull())) for key in self.keys)
-        bounds = wanted.agg(*(found.cast("struct<low: string, high: string, known: boolean>") for found in ranges))
-        for key, (low, high, known) in zip(self.keys, bounds.first()):
-            # As text, an instant is ambiguous when clocks go back.
-            if known and wanted.schema[key].dataType != TimestampType():
-                ends = (F.lit(end).cast(wanted.schema[key].dataType) for end in (low, high))
-                versions = versions.where(F.col(key).between(*ends))
-        return self._winners(null_safe_join(versions, wanted.select(self.keys), self.keys, "left_semi"))
+        """The current rows for the keys of ``wanted``. Other buckets than theirs are not read."""
+        _, buckets = self._latest()
+        touched = self._counts(wanted, buckets) if len(buckets) > 1 else buckets
+        found = null_safe_join(self._stored(buckets, touched), wanted.select(self.keys), self.keys, "left_semi")
+        return self._winners(found).drop("_version")
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        live = self._live_folders()
-        return self._winners(self._versions(live)) if len(live) > 1 else _read_folders(self.spark, live, self.schema)
-
-    def _live_folders(self) -> list[str]:
-        folders = _complete_folders(self.spark, f"{self.path}/[0-9]*-*")
-        snapshots = [index for index, folder in enumerate(folders) if folder.endswith("-snapshot")]
-        return folders[max(snapshots, default=0) :]
-
-    def _versions(self, folders: Sequence[str]) -> DataFrame:
-        version = F.regexp_extract("_metadata.file_path", r"/(\d+)-\w+/[^/]+$", 1).cast("long")
-        return _read_folders(self.spark, folders, self.schema).withColumn("_version", version)
+        """The current row of every key. Only buckets of several folders are shuffled."""
+        _, buckets = self._latest()
+        layered = {number for number, bucket in buckets.items() if len(bucket.folders) > 1}
+        merged = self._winners(self._stored(buckets, layered))
+        return self._stored(buckets, buckets.keys() - layered).union(merged).drop("_version")
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that the current state does not need. They may be expired once no reader or upsert is running."""
+        current = {folder for bucket in self._latest()[1].values() for folder in bucket.folders}
+        found = matching_paths(self.spark, f"{self.path}/rows/*/_bucket=*")
+        return [folder for folder in found if "/".join(folder.split("/")[-3:]) not in current]
+
+    def _latest(self) -> tuple[int, dict[int, _Bucket]]:
+        markers = matching_paths(self.spark, f"{self.path}/versions/*.done")
+        if not markers:
+            return 0, {1: _Bucket()}
+        saved = json.loads(read_file(self.spark, markers[-1].removesuffix(".done") + ".json"))
+        return saved["version"], {int(number): _Bucket(**bucket) for number, bucket in saved["buckets"].items()}
+
+    def _typed(self, name: str) -> Column:
+        return F.col(quoted(name)).cast(self.schema.toNullable()[name].dataType).alias(name)
+
+    def _bucket(self, numbers: Collection[int]) -> Column:
+        """The bucket of a row. Hashes are even, so the buckets have only a few different moduli."""
+        hashed = F.xxhash64(*map(self._typed, self.keys))
+        *coarse, finest = sorted(set(map(_modulus, numbers)))
+        candidates = {modulus: modulus + F.pmod(hashed, F.lit(modulus)) for modulus in [*coarse, finest]}
+        unsplit = [number for number in numbers if number < finest]
+        return F.coalesce(*(F.when(candidates[m].isin(unsplit), candidates[m]) for m in coarse), candidates[finest])
+
+    def _counts(self, rows: DataFrame, buckets: Collection[int]) -> dict[int, int]:
+        return dict(rows.groupBy(self._bucket(buckets)).count().collect())
+
+    def _is_due(self, bucket: _Bucket, added: int) -> bool:
+        is_full = len(bucket.folders) >= self.max_folders or bucket.rows + added > 2 * self.bucket_rows
+        return bool(bucket.folders) and is_full
+
+    def _split(self, buckets: dict[int, _Bucket], counts: dict[int, int]) -> tuple[dict[int, _Bucket], dict[int, int]]:
+        """Halve each bucket that is written afresh until its parts are small enough."""
+        buckets, counts = dict(buckets), dict(counts)
+        while large := [number for number, n in counts.items() if n > self.bucket_rows and not buckets[number].folders]:
+            for number in large:
+                halves = number + _modulus(number), number + 2 * _modulus(number)
+                buckets |= dict.fromkeys(halves, buckets.pop(number))
+                counts |= dict.fromkeys(halves, counts.pop(number) // 2)
+        return buckets, counts
+
+    def _commit(self, changes: DataFrame, version: int, buckets: dict[int, _Bucket], counts: dict[int, int]) -> None:
+        folder, tasks = f"rows/{version:010d}-{uuid.uuid4().hex}", min(len(counts), shuffle_partitions(changes))
+        dealt = changes.withColumn("_bucket", self._bucket(buckets)).repartition(tasks, "_bucket")
+        dealt.write.partitionBy("_bucket").parquet(f"{self.path}/{folder}")
+        for written in matching_paths(self.spark, f"{self.path}/{folder}/_bucket=*"):
+            number = int(written.rpartition("=")[2])
+            rows, folders = astuple(buckets[number])
+            buckets[number] = _Bucket(rows + counts[number], [*folders, f"{folder}/_bucket={number}"])
+        saved = {"version": version, "buckets": {number: asdict(bucket) for number, bucket in buckets.items()}}
+        write_file(self.spark, f"{self.path}/versions/{version:010d}.json", json.dumps(saved).encode())
+        write_file(self.spark, f"{self.path}/versions/{version:010d}.done", b"")
+
+    def _stored(self, buckets: Mapping[int, _Bucket], numbers: Collection[int]) -> DataFrame:
+        folders = [f"{self.path}/{folder}" for number in numbers for folder in buckets[number].folders]
+        return _read_folders(self.spark, folders, StructType([*self.schema, StructField("_version", LongType())]))
 
     def _winners(self, versions: DataFrame) -> DataFrame:
-        order = [F.desc(name) for name in (*self.newest_by, "_version")]
-        return first_per_group(versions, self.keys, order).drop("_version")
+        return first_per_group(versions, self.keys, [F.desc(name) for name in (*self.newest_by, "_version")])

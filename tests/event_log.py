@@ -24,10 +24,12 @@ def event_log_settings(folder: Path) -> dict[str, str]:
 
 @dataclass
 class Recording:
-    """The descriptions of the ``operators`` of every plan that ran, and the rows that all stages shuffled."""
+    """The descriptions of the ``operators`` of every plan that ran, and what all stages shuffled, read and wrote."""
 
     operators: list[str] = field(default_factory=list)
     shuffled_rows: int = 0
+    bytes_read: int = 0
+    bytes_written: int = 0
 
 
 def _operators(node: dict) -> Iterator[str]:
@@ -36,6 +38,10 @@ def _operators(node: dict) -> Iterator[str]:
         yield from _operators(child)
 
 
+def _total(stage: dict, metric: str) -> int:
+    return sum(one["Value"] for one in stage["Accumulables"] if one["Name"].endswith(metric))
+
+
 @contextmanager
 def recorded(spark: SparkSession) -> Iterator[Recording]:
     """Record this thread's work. The recording is filled in when the block ends."""
@@ -55,5 +61,6 @@ def recorded(spark: SparkSession) -> Iterator[Recording]:
                 stages.update(event.get("Stage IDs", []))
                 recording.operators += _operators(event["sparkPlanInfo"]) if "sparkPlanInfo" in event else []
             elif b"StageCompleted" in line[:50] and (stage := json.loads(line)["Stage Info"])["Stage ID"] in stages:
-                written = (one for one in stage["Accumulables"] if one["Name"].endswith("write.recordsWritten"))
-                recording.shuffled_rows += sum(one["Value"] for one in written)
+                recording.shuffled_rows += _total(stage, "write.recordsWritten")
+                recording.bytes_read += _total(stage, "input.bytesRead")
+                recording.bytes_written += _total(stage, "output.bytesWritten")
