@@ -76,12 +76,15 @@ def materialize_sized(frame: DataFrame) -> DataFrame:
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Hold a setting of the session at ``value`` for a while."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def store(frame: DataFrame, codec: str = "snappy") -> DataFrame:

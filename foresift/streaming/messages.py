@@ -1,24 +1,37 @@
 """Streams of text: chat messages folded from their events, and quality metrics of every post."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from foresift.catalog import job
 from foresift.functions import once
-from foresift.functions.dates import utc_instant
+from foresift.functions.dates import epoch_micros, utc_instant
 from foresift.functions.text import listed_share, reading_ease
 from foresift.operators.ranking import top_k_per_group
 from foresift.operators.reshape import melt
 from foresift.plans.corpus.conversations import NEGATIVE_WORDS, POST_SCHEMA
+from foresift.sources.keyed_table import KeyedTable
 from foresift.sources.workspace import job_folder
 from foresift.streaming.runner import StreamJob, read_arriving
 
 EVENT_SCHEMA = """event_id long, chat_id long, message_id string, event_type string, author_role string,
     delta_text string, ts timestamp_ntz"""
 MESSAGE = ["chat_id", "message_id"]
+EVENT = "event_id long, event_type string, author_role string, delta_text string, micros long"
+FINISHING = ("END", "CHUNK")
 DEFAULT_ROLE = "assistant"
+# List state needs RocksDB. Timers fire with the next batch of events; batches of their own would never let a run end.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 def _with_progress(messages: DataFrame) -> DataFrame:
@@ -32,38 +45,84 @@ def _with_progress(messages: DataFrame) -> DataFrame:
     )
 
 
-def _assembled(stored: DataFrame) -> DataFrame:
+def _assembled(parts: DataFrame) -> DataFrame:
+    def is_new(ordered: Column) -> Column:
+        return F.filter(ordered, lambda one, at: ~one.eqNullSafe(F.get(ordered, at - 1)))
+
+    united = once(F.sort_array(F.flatten(F.collect_list("events"))), is_new)
     first, last = F.col("events")[0], F.element_at("events", -1)
     names_role = (first["event_type"] == "START") & (first["author_role"] != "")
     texts = F.filter("events", lambda one: one["event_type"].isin("CONTENT", "CHUNK"))["delta_text"]
-    return stored.select(
+    return parts.groupBy(*MESSAGE).agg(united.alias("events")).select(
         *MESSAGE,
         F.array_join(texts, "").alias("content"),
         F.when(names_role, first["author_role"]).otherwise(DEFAULT_ROLE).alias("author_role"),
-        utc_instant(first["ts"]).alias("created_at"),
+        F.timestamp_micros(first["micros"]).alias("created_at"),
         F.array_size("events").cast("long").alias("n_events"),
         first["event_id"].alias("first_event"),
         last["event_id"].alias("last_event"),
-        F.exists("events", lambda one: one["event_type"].isin("END", "CHUNK")).alias("finished"),
+        F.exists("events", lambda one: one["event_type"].isin(*FINISHING)).alias("finished"),
     )
 
 
-def chat_messages(events: DataFrame, folder: str) -> StreamJob:
+class OpenMessages(StatefulProcessor):
+    """Holds the events of each unfinished message in list state, and emits all of them whenever there is a new one.
+
+    A message leaves the state when it finishes, or by a timer once it has been open for ``linger``. Events that come
+    after that open it again, at another time ``opened``.
+    """
+
+    def __init__(self, linger: timedelta) -> None:
+        self.linger = linger // timedelta(milliseconds=1)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        """Declare the state."""
+        self.handle, self.held = handle, handle.getListState("events", f"opened long, {EVENT}")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        """Take in one batch's events of a message."""
+        held = list(self.held.get())
+        opened = held[0][0] if held else timerValues.getCurrentProcessingTimeInMs()
+        known = {tuple(entry[1:]) for entry in held}
+        fresh = {tuple(row[len(MESSAGE) :]) for row in rows} - known
+        if any(event_type in FINISHING for _, event_type, *_ in fresh):
+            if held:
+                self.held.clear()
+                self.handle.deleteTimer(opened + self.linger)
+        elif fresh:
+            self.held.appendList([(opened, *event) for event in fresh])
+            if not held:
+                self.handle.registerTimer(opened + self.linger)
+        if fresh:
+            yield Row(**dict(zip(MESSAGE, key)), opened=opened, events=[*known, *fresh])
+
+    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: object) -> Iterator[Row]:
+        """Let go of an abandoned message. All its events have been emitted already."""
+        self.held.clear()
+        return iter(())
+
+
+def chat_messages(events: DataFrame, folder: str, linger: timedelta = timedelta(hours=1)) -> StreamJob:
     """Messages from their START, CONTENT, CHUNK and END events, stored at the first event and updated by later ones.
 
-    A stored message is the sorted set of its events, so repeats vanish and order of arrival does not matter.
+    Only :class:`OpenMessages` are in the state, so a batch never has to read the table. That has one row for each time
+    a message was opened, which is once unless events come after its end or more than ``linger`` after its start.
+    Reading unites these rows as sets of events, so repeats vanish and neither order nor lateness matters.
     """
+    event = ["event_id", "event_type", "author_role", "delta_text", epoch_micros("ts").alias("micros")]
+    known = events.where(F.col("event_type").isin("START", "CONTENT", *FINISHING))
+    schema = f"chat_id long, message_id string, opened long, events array<struct<{EVENT}>>"
+    grouped = known.select(*MESSAGE, *event).groupBy(*MESSAGE)
+    parts = grouped.transformWithState(OpenMessages(linger), schema, "Append", "ProcessingTime")
 
-    def united(sets: Column) -> Column:
-        def is_new(ordered: Column) -> Column:
-            return F.filter(ordered, lambda one, at: ~one.eqNullSafe(F.get(ordered, at - 1)))
+    def stored(spark: SparkSession) -> KeyedTable:
+        return KeyedTable(spark, f"{folder}/table", schema, [*MESSAGE, "opened"])
 
-        return once(F.sort_array(F.flatten(F.collect_set(sets))), is_new)
+    def store(batch: DataFrame, _: int) -> None:
+        stored(batch.sparkSession).upsert(batch)
 
-    event = F.struct("event_id", "event_type", "author_role", "delta_text", "ts")
-    known = events.where("event_type IN ('START', 'CONTENT', 'CHUNK', 'END')")
-    messages = StreamJob.accumulating(known, folder, MESSAGE, {"events": (united, F.array(event))})
-    return messages.presented(_assembled).presented(_with_progress)
+    stream = StreamJob(parts, folder, store, stored(events.sparkSession).read, STATE_SETTINGS)
+    return stream.presented(_assembled).presented(_with_progress)
 
 
 def text_metrics(posts: DataFrame, folder: str, toxic_words: Sequence[str] = NEGATIVE_WORDS) -> StreamJob:

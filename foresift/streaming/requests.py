@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.catalog import job
-from foresift.functions.dates import round_down, time_slot, utc_instant
+from foresift.functions.dates import round_down, utc_instant
 from foresift.functions.numeric import flag
 from foresift.operators.ranking import first_per_group
-from foresift.operators.series import series_window
 from foresift.plans.monitoring.requests import (
     DEPLOYMENT,
     MODEL,
@@ -22,6 +21,7 @@ from foresift.plans.monitoring.requests import (
 from foresift.sources.keyed_table import BatchTable, KeyedTable
 from foresift.sources.workspace import job_folder
 from foresift.streaming.runner import StreamJob, read_arriving
+from foresift.streaming.sessions import Sessions
 
 REQUEST_SCHEMA = """request_id long, deployment_id string, model_name string,
     ts timestamp_ntz, received_at timestamp_ntz,
@@ -95,29 +95,22 @@ def sliding_accuracy(requests: DataFrame, folder: str, days: int = 7) -> StreamJ
     return _once(daily).presented(windows)
 
 
-def user_sessions(requests: DataFrame, folder: str, gap: timedelta = SESSION_GAP) -> StreamJob:
-    """Each user's sessions with a deployment: runs of requests that are at most ``gap`` apart.
+def user_sessions(
+    requests: DataFrame, folder: str, gap: timedelta = SESSION_GAP, late_after: timedelta = LATE_AFTER
+) -> StreamJob:
+    """Each user's sessions with a deployment: runs of requests that are at most ``gap`` apart, closed or still open."""
 
-    The stream keeps the first and last request of every slot of that length, within which no session can end. Reading
-    joins neighbouring slots, so a late request can bridge two sessions without anything being retracted.
-    """
-
-    def stitch(stored: DataFrame) -> DataFrame:
-        in_order = series_window(USER, "slot")
-        opening = stored.withColumn("opens", flag(F.col("first") > F.lag("last").over(in_order) + F.lit(gap)))
-        numbered = opening.withColumn("session", F.sum("opens").over(in_order))
-        sessions = numbered.groupBy(*USER, "session").agg(
-            utc_instant(F.min("first")).alias("session_start"),
-            utc_instant(F.max("last")).alias("session_end"),
-            F.sum("n").alias("n_requests"),
-            flag(F.max("last") > F.min("first") + F.lit(LONG_SESSION)).alias("long_session"),
+    def described(sessions: DataFrame) -> DataFrame:
+        return sessions.select(
+            *USER,
+            F.col("first").alias("session_start"),
+            F.col("last").alias("session_end"),
+            F.col("n").alias("n_requests"),
+            flag(F.col("last") > F.col("first") + F.lit(LONG_SESSION)).alias("long_session"),
         )
-        return sessions.drop("session")
 
-    named = requests.dropna(subset=["username"]).select("request_id", *USER, "ts")
-    measures = {"first": (F.min, F.col("ts")), "last": (F.max, F.col("ts")), "n": _count(F.lit(True))}
-    slots = StreamJob.accumulating(named, folder, [*USER, time_slot("ts", gap).alias("slot")], measures)
-    return _once(slots).presented(stitch)
+    named = requests.dropna(subset=["username"])
+    return Sessions(folder, USER, "request_id", "ts", gap, late_after).job(named).presented(described)
 
 
 def timely_requests(requests: DataFrame, folder: str, late_after: timedelta = LATE_AFTER) -> StreamJob:

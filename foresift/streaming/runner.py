@@ -1,12 +1,13 @@
 """What all streaming jobs share: reading files as they arrive, and keeping a stored table up to date.
 
-No job keeps anything in Spark's state store. What must be remembered lies in tables, of which a batch reads only the
-part that it touches, so results are exact however late a row comes and memory does not grow with the stream's age.
+Spark's state store holds only what is still open, such as a session or a message. All else that must be remembered lies
+in tables, of which a batch reads only the part that it touches. So results are exact however late a row comes, and
+memory does not grow with the stream's age.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from foresift.functions import ColumnOrName
 from foresift.sources.keyed_table import BatchTable, KeyedTable, SeenIds
+from foresift.sources.workspace import session_setting
 
 # A backlog is worked off in batches of this many bytes.
 BATCH_BYTES = 16 * 2**30
@@ -28,8 +30,14 @@ def read_arriving(
     return spark.readStream.schema(schema).options(**limit).parquet(f"{data_dir.rstrip('/')}/{{{table}.parquet}}")
 
 
+def progress_folder(folder: str) -> str:
+    """Where a job in ``folder`` has Spark record its progress and its state."""
+    return f"{folder}/progress"
+
+
 @contextmanager
-def _cached(frame: DataFrame) -> Iterator[DataFrame]:
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch while several writes read it."""
     try:
         yield frame.persist()
     finally:
@@ -41,13 +49,14 @@ class StreamJob:
     """A stream of ``changes``, how to ``store`` a batch of them, and how to read the ``result`` so far.
 
     Spark records its progress under ``folder`` and replays at most the last batch after a stop. Storing is idempotent,
-    so every row takes effect exactly once.
+    so every row takes effect exactly once. ``settings`` of the session hold for this stream alone.
     """
 
     changes: DataFrame
     folder: str
     store: Callable[[DataFrame, int], object]
     result: Callable[[], DataFrame]
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def accumulating(
@@ -70,7 +79,7 @@ class StreamJob:
 
         def store(batch: DataFrame, number: int) -> None:
             table = stored(batch.sparkSession)
-            with _cached(summed(batch, -1)) as added:
+            with cached(summed(batch, -1)) as added:
                 merges = (aggregate(F.col(name)).alias(name) for name, (aggregate, _) in measures.items())
                 both = added.unionByName(table.lookup(added))
                 merged = both.groupBy(*names).agg(*merges, F.max("batch").alias("batch"))
@@ -90,7 +99,7 @@ class StreamJob:
         seen = SeenIds(f"{self.folder}/seen", identity, day)
 
         def store(batch: DataFrame, number: int) -> None:
-            with _cached(seen.unseen(batch, number).select(batch.columns)) as fresh:
+            with cached(seen.unseen(batch, number).select(batch.columns)) as fresh:
                 self.store(fresh, number)
                 seen.add(fresh, number)
 
@@ -103,7 +112,10 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream with a Spark trigger, such as ``processingTime="1 minute"``."""
         writer = self.changes.writeStream.trigger(**trigger).foreachBatch(self.store)
-        return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+        with ExitStack() as held:
+            for name, value in self.settings.items():
+                held.enter_context(session_setting(self.changes.sparkSession, name, value))
+            return writer.option("checkpointLocation", progress_folder(self.folder)).start()
 
     def catch_up(self) -> DataFrame:
         """Work off everything that has arrived, stop, and return the result."""

@@ -8,8 +8,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from foresift.sources.workspace import session_setting
 from foresift.streaming import messages, requests
-from foresift.streaming.runner import read_arriving
+from foresift.streaming.runner import progress_folder, read_arriving
 from tests.support import assert_matches_sql, assert_rows, read_frame
 
 LOG = ("prediction_log", requests.REQUEST_SCHEMA)
@@ -108,3 +109,50 @@ def test_a_message_is_stored_at_its_first_event_and_then_updated(spark, tmp_path
     assert_rows(arrive((3, "a", "CONTENT", None, "lo")), [("lo", "assistant", True)])
     assert_rows(arrive((1, "a", "START", "user", None), (2, "a", "CONTENT", None, "Hel")), [("Hello", "user", True)])
     assert_rows(arrive((4, "b", "START", "", None)), [("Hello", "user", False), ("", "assistant", True)])
+
+
+def test_state_holds_only_open_messages_and_late_events_still_count(spark, tmp_path, deliver):
+    def send(chat, *events):
+        fields = ("event_id", "message_id", "event_type", "delta_text")
+        return [dict(zip(fields, event), chat_id=chat, ts=datetime(2024, 3, 1)) for event in events]
+
+    # Made-up chat events. Each batch abandons one message, starts another, and ends that of the batch before.
+    late = send(0, (1, "lost", "CONTENT", "x"), (2, "lost", "CONTENT", "y"), (4, "whole", "CONTENT", "b"))
+    for chat in range(4):
+        opening = send(chat, (1, "lost", "CONTENT", "x"), (3, "whole", "CONTENT", "a"))
+        ending = send(chat - 1, (5, "whole", "CONTENT", "c"), (6, "whole", "END", None)) if chat else []
+        deliver("agent_events", opening + ending + (late if chat == 2 else []))
+    events = read_arriving(spark, str(tmp_path), "agent_events", messages.EVENT_SCHEMA, files_per_batch=1)
+    stream = messages.chat_messages(events, str(tmp_path / "out"), linger=timedelta(milliseconds=1))
+    with session_setting(spark, "spark.sql.shuffle.partitions", "2"):
+        assert_rows(stream.catch_up().select("content"), zip(["xy", "x", "x", "x", "abc", "ac", "ac", "a"]))
+    state = spark.read.format("statestore").option("stateVarName", "events")
+    assert [state.load(progress_folder(stream.folder), batchId=batch).count() for batch in range(4)] == [2, 2, 5, 2]
+
+
+def test_closed_sessions_are_written_once_and_corrected_by_late_requests(spark, tmp_path, deliver):
+    start = datetime(2024, 1, 1)
+    for minutes in ([0, 30, 90, 600], [30, 1200], [1210], [60, 90, 590, 1220], [60]):
+        times = {n: start + timedelta(minutes=n) for n in minutes}
+        deliver(LOG[0], [{"request_id": n, "deployment_id": "d", "username": "u", "ts": ts} for n, ts in times.items()])
+    stream = requests.user_sessions(read_arriving(spark, str(tmp_path), *LOG, 1), str(tmp_path / "out"))
+    with session_setting(spark, "spark.sql.shuffle.partitions", "2"):
+        query = stream.start(availableNow=True)
+    query.awaitTermination()
+
+    def spans(*sessions):
+        return [(start + timedelta(minutes=first), start + timedelta(minutes=last), n) for first, last, n in sessions]
+
+    closed, late = (spark.read.parquet(f"{tmp_path}/out/{name}/*/*") for name in ("closed_sessions", "late_rows"))
+    assert_rows(closed.select("first", "last", "n"), spans((0, 30, 2), (90, 90, 1), (600, 600, 1)))
+    assert_rows(late.select("request_id"), [(60,), (590,)])
+    assert late.columns == read_arriving(spark, str(tmp_path), *LOG).columns
+    result = stream.result().select("session_start", "session_end", "n_requests")
+    assert_rows(result, spans((0, 90, 4), (590, 600, 2), (1200, 1220, 3)))
+    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [1, 3, 3]
+
+
+@pytest.mark.parametrize("job", [requests.stream_user_sessions, messages.stream_message_assembly])
+def test_stateful_streams_of_no_rows(spark, tables_dir, job):
+    with session_setting(spark, "spark.sql.shuffle.partitions", "2"):
+        assert job(spark, tables_dir(prediction_log=[], agent_events=[])).count() == 0
