@@ -12,6 +12,8 @@ from foresift.functions import ColumnOrName, column, once
 MISSING_CATEGORY = "==Missing=="
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 WHITE_SPACE = r"\p{IsWhite_Space}"
+# The same characters, written out. Python also takes four separators of ASCII for white space.
+SPACES = "".join(char for char in map(chr, range(0x3001)) if char.isspace() and not "\x1c" <= char <= "\x1f")
 
 # Letter-case styles. A value can have several: "A1" is both upper case and title case.
 _UPPER = r"[\p{IsUppercase}\p{Lt}]"

@@ -1,19 +1,22 @@
 """Cutting documents into chunks for a vector store, and filling a character budget. Lengths are in code points."""
 
 import re
-from bisect import bisect_right
-from collections.abc import Sequence
-from itertools import accumulate
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foresift.functions.numeric import ceil_div
+from foresift.functions.text import SPACES
 from foresift.operators.ordered import running_totals
 from foresift.sources.workspace import materialize
 
 MAX_BROADCAST_BUDGET = 1_000_000
+# The ends of paragraphs, lines and words.
+BREAKS = ("\n\n", "\n", " ")
 
 # What counts as one unit of a fixed-size chunk. A word takes the white space after it along.
 UNIT_PATTERNS = {"character": r"(?s:.)", "word": r"(?:\s*+\S++\s*+)"}
@@ -79,6 +82,53 @@ def natural_chunks(documents: DataFrame, text: str, limit: int, separators: Sequ
     return documents.select(*others, F.posexplode(chunks).alias("chunk_no", "chunk_text"))
 
 
+def _sliding(pieces: list[str], size: int, overlap: int) -> Iterator[str]:
+    """Runs of whole pieces, each as long as fits. The next keeps what the overlap and the coming piece allow."""
+    text, bounds, start = "".join(pieces), [0, *accumulate(map(len, pieces))], 0
+    while start + size < len(text):
+        beyond = bisect_right(bounds, start + size)
+        yield text[start : bounds[beyond - 1]]
+        start = bounds[bisect_left(bounds, max(bounds[beyond - 1] - overlap, bounds[beyond] - size))]
+    yield text[start:]
+
+
+def _overlapping(text: str, separators: Sequence[str], size: int, overlap: int) -> Iterator[str]:
+    at = next((at for at, separator in enumerate(separators) if separator in text), None)
+    if at is None:
+        yield from _sliding(list(text), size, overlap)
+        return
+    first, *others = text.split(separators[at])
+    pieces = [first, *(separators[at] + other for other in others)]
+    for is_long, run in groupby(pieces, lambda piece: len(piece) >= size):
+        if is_long:
+            yield from (chunk for piece in run for chunk in _overlapping(piece, separators[at + 1 :], size, overlap))
+        else:
+            yield from _sliding(list(run), size, overlap)
+
+
+def overlapping_chunks(
+    documents: DataFrame, text: str, size: int, overlap: int, separators: Sequence[str] = BREAKS
+) -> DataFrame:
+    """Replace ``text`` by ``chunk_no`` and ``chunk_text``: chunks of at most ``size`` that share up to ``overlap``.
+
+    A text is cut before each occurrence of the first of the ``separators`` that it has, or else anywhere. A piece of
+    ``size`` or more is chunked on its own with the later separators, and the others are merged. Chunks lose the white
+    space at their ends, and empty ones vanish. A document that is shorter than a chunk is not sent to Python.
+    """
+    if not 0 <= overlap <= size or size < 1 or not all(separators):
+        raise ValueError("Chunks need a size of at least 1, no greater overlap, and separators that are not empty.")
+
+    @F.arrow_udf("array<string>")
+    def cut(texts: pa.Array) -> pa.Array:
+        found = [one and list(_overlapping(one, separators, size, overlap)) for one in texts.to_pylist()]
+        return pa.array(found, pa.list_(pa.string()))
+
+    chunks = F.coalesce(cut(F.when(F.length(text) >= size, F.make_valid_utf8(text))), F.array(text))
+    kept = F.filter(F.transform(chunks, lambda chunk: F.btrim(chunk, F.lit(SPACES))), lambda chunk: chunk != "")
+    others = [name for name in documents.columns if name != text]
+    return documents.select(*others, F.posexplode(kept).alias("chunk_no", "chunk_text"))
+
+
 def fill_character_budget(documents: DataFrame, name: str, text: str, budget: int) -> DataFrame:
     """Take documents in the order of their unique ``name`` until ``budget`` characters are used, cutting the last.
 

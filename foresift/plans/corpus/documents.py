@@ -1,17 +1,22 @@
 """Documents for retrieval and review: chunks, a character budget, articles from web pages and telling phrases."""
 
+import os
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foresift.catalog import job
 from foresift.functions.json import strict_json
-from foresift.operators.chunking import fill_character_budget, fixed_chunks, natural_chunks
+from foresift.operators.chunking import BREAKS, fill_character_budget, fixed_chunks, natural_chunks, overlapping_chunks
 from foresift.operators.extraction import last_linked_data
 from foresift.operators.text_features import distinguishing_ngrams
+from foresift.operators.token_chunks import token_chunks
 from foresift.sources.files import read_text_files
 from foresift.sources.tables import read_table, save_table, spread
 from foresift.sources.workspace import job_folder
 
+VOCABULARY = "byte_bpe_50k.json"
 LIVE_BLOG = "struct<liveBlogUpdate: array<struct<articleBody: string>>>"
 
 
@@ -52,6 +57,42 @@ def recursive_chunks(spark: SparkSession, data_dir: str, limit: int = 256, text_
     return natural_chunks(spread(read_documents(spark, data_dir, text_files).select("doc_id", "text")), "text", limit)
 
 
+@job
+def knowledge_base_chunks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    size: int = 2000,
+    overlap: int = 1000,
+    separators: Sequence[str] = BREAKS,
+    text_files: str | None = None,
+) -> DataFrame:
+    """Cut documents into overlapping chunks that end at paragraphs, lines or words, and save them with their source."""
+    documents = spread(read_documents(spark, data_dir, text_files).select("doc_id", "source", "text"))
+    chunks = overlapping_chunks(documents, "text", size, overlap, separators)
+    folder = job_folder(spark, output_dir)
+    return save_table(chunks.select("doc_id", "chunk_no", "source", "chunk_text"), f"{folder}/knowledge_base")
+
+
+@job
+def token_budget_chunks(
+    spark: SparkSession,
+    data_dir: str,
+    budget: int = 20_000,
+    overlap: int = 0,
+    group: str = "source",
+    vocabulary: str | None = None,
+) -> DataFrame:
+    """Join each source's texts and cut them into chunks of as many tokens as a summarising model can read.
+
+    ``group`` may be any column of the documents; ``doc_id`` chunks each on its own. A null name counts as the empty
+    one. The default ``vocabulary`` is the byte-level one in the folder that ``TOKENIZER_DIR`` names.
+    """
+    documents = read_table(spark, data_dir, "documents").fillna("", [group])
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return token_chunks(documents, "text", group, "doc_id", path, budget, overlap)
+
+
 @job
 def corpus_char_budget(
     spark: SparkSession, data_dir: str, budget: int = 300_000, text_files: str | None = None
