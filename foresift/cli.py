@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from foresift.catalog import all_jobs
+from foresift.functions.table_functions import load_table_functions
 from foresift.operators.synthetic import generate_table
 from foresift.plans.exchange.declarations import run_discovery
 from foresift.plans.exchange.scripts import run_script
@@ -86,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     recipe = commands.add_parser("recipe", help="derive loan features from loans, loan_profiles and loan_transactions")
     script = commands.add_parser("script", help="run a multi-block SQL script")
     script.add_argument("script", type=_existing_file)
+    script.add_argument("--functions", type=_existing_file, help="a Python file with table functions for the script")
     discover = commands.add_parser("discover", help="derive point-in-time features from a declaration")
     discover.add_argument("declaration", type=_existing_file)
     for command in (recipe, script, discover):
@@ -117,7 +119,8 @@ def _execute(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         case "recipe":
             return run_feature_recipe(spark, dict(arguments.input), arguments.output)
         case "script":
-            return run_script(spark, arguments.script, dict(arguments.input), arguments.output)
+            functions = load_table_functions(arguments.functions) if arguments.functions else {}
+            return run_script(spark, arguments.script, dict(arguments.input), arguments.output, functions)
         case "discover":
             return run_discovery(spark, arguments.declaration, dict(arguments.input), arguments.output)
         case "quality":

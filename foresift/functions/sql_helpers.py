@@ -1,6 +1,9 @@
 """Helpers for users' SQL feature scripts. They are SQL functions, which Spark inlines and optimises.
 
-The functions work within a row. To count across rows, select from ``counts_by(table, key, item)``.
+The functions work within a row. Across the rows of any grouping, ``count_values(item)`` counts values into a map and
+``sum_counts(counts)`` adds up such maps. Tasks merge their own rows first, so a group may have any number of rows. The
+maps are exact, and a group with more than ``MAX_DISTINCT`` different inputs is an error. Selecting from
+``counts_by(table, key, item)`` has no such bound, since that counts in rows before it gathers them.
 """
 
 import re
@@ -10,6 +13,8 @@ from pyspark.sql import SparkSession
 from foresift.functions.text import MISSING_CATEGORY, TOKEN_PATTERN
 
 COUNTS = "MAP<STRING, BIGINT>"
+TALLY = "ARRAY<STRUCT<item: STRING, count: BIGINT>>"
+MAX_DISTINCT = 1_000_000
 
 HELPERS = {
     "stable_round(x DOUBLE) RETURNS DOUBLE": "round(x, 12)",
@@ -41,12 +46,41 @@ HELPERS = {
             sums -> abs(ln(sums.total) - try_divide(sums.weighted, sums.total))
         )""",
     f"counts_json(counts {COUNTS}) RETURNS STRING": "to_json(map_from_entries(sort_array(map_entries(counts))))",
+    f"counts_total(counts {COUNTS}) RETURNS BIGINT": "aggregate(map_values(counts), 0L, (total, n) -> total + n)",
+    "strict_day(written STRING) RETURNS DATE": r"""
+        IF(written RLIKE r'\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z', try_cast(written AS DATE), NULL)""",
+    f"_whole_tally(tally {TALLY}, n_rows BIGINT) RETURNS {TALLY}": f"""
+        IF(
+            aggregate(tally.count, 0L, (total, n) -> total + n) = n_rows,
+            tally,
+            raise_error('A group has over {MAX_DISTINCT} different values. Count them with counts_by.')
+        )""",
+    f"_summed_tally(tally {TALLY}) RETURNS {COUNTS}": f"""
+        transform(
+            array(sort_array(flatten(transform(tally, one -> transform(
+                map_entries(from_json(one.item, '{COUNTS}')),
+                entry -> struct(entry.key AS label, coalesce(entry.value, 0) * one.count AS n)
+            ))))),
+            terms -> transform(
+                array(filter(transform(terms, (term, i) -> i), i -> NOT terms[i].label <=> get(terms, i + 1).label)),
+                ends -> map_from_entries(transform(ends, (at, run) -> struct(
+                    terms[at].label,
+                    aggregate(sequence(coalesce(get(ends, run - 1) + 1, 0), at), 0L, (total, i) -> total + terms[i].n)
+                )))
+            )[0]
+        )[0]""",
+}
+# Spark's frequent-items sketch counts exactly until it is full, and from then on its counts no longer add up.
+_TALLY = f"_whole_tally(approx_top_k({{}}, {MAX_DISTINCT}, {MAX_DISTINCT}), count(*))"
+AGGREGATES = {
+    "count_values": "map_from_entries(" + _TALLY.format(f"coalesce(string(@), '{MISSING_CATEGORY}')") + ")",
+    "sum_counts": "_summed_tally(" + _TALLY.format(f"coalesce(to_json(CAST(@ AS {COUNTS})), '{{}}')") + ")",
 }
 _NAME = r"\s*([\w.]+|`[^`]+`)\s*"
 # Quoted text is matched as well, so that it is left alone.
-_COUNTS_BY = re.compile(
-    rf"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|\bcounts_by\({_NAME},{_NAME},{_NAME}(?:,{_NAME})?\)""", re.IGNORECASE
-)
+_QUOTED = r"""\br'[^']*'|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+_COUNTS_BY = re.compile(rf"{_QUOTED}|\bcounts_by\({_NAME},{_NAME},{_NAME}(?:,{_NAME})?\)", re.IGNORECASE)
+_BRACKET = re.compile(rf"{_QUOTED}|(?:\b({'|'.join(AGGREGATES)})\s*)?\(|\)", re.IGNORECASE)
 
 
 def expand_counts_by(statement: str) -> str:
@@ -67,6 +101,20 @@ def expand_counts_by(statement: str) -> str:
     return _COUNTS_BY.sub(subquery, statement)
 
 
+def expand_aggregates(statement: str) -> str:
+    """Write out each call of one of the ``AGGREGATES``, whose argument may be any expression."""
+    closings = []
+
+    def expanded(token: re.Match) -> str:
+        if token[0].endswith("("):
+            opening, closing = AGGREGATES[token[1].lower()].split("@") if token[1] else "()"
+            closings.append(closing)
+            return opening
+        return closings.pop() if token[0] == ")" and closings else token[0]
+
+    return _BRACKET.sub(expanded, statement)
+
+
 def register_sql_helpers(spark: SparkSession) -> None:
     """Make the helpers available to this session's SQL."""
     for signature, body in HELPERS.items():

@@ -8,10 +8,12 @@ from importlib.resources import as_file, files
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.udtf import UserDefinedTableFunction
 
 from foresift.catalog import job
 from foresift.functions import quoted
-from foresift.functions.sql_helpers import expand_counts_by, register_sql_helpers
+from foresift.functions.sql_helpers import expand_aggregates, expand_counts_by, register_sql_helpers
+from foresift.functions.table_functions import spell_function
 from foresift.sources.locations import Location, parquet_tables, read_inputs
 from foresift.sources.workspace import job_folder
 
@@ -49,11 +51,17 @@ def split_script(script: str) -> list[Block]:
     return [block for block in blocks if re.search(r"[^\s;]", block.statement)]
 
 
-def run_script(spark: SparkSession, script: Path | str, inputs: Mapping[str, Location], output: Location) -> DataFrame:
+def run_script(
+    spark: SparkSession,
+    script: Path | str,
+    inputs: Mapping[str, Location],
+    output: Location,
+    table_functions: Mapping[str, UserDefinedTableFunction] | None = None,
+) -> DataFrame:
     """Run a script file over named inputs and save the result of its last statement.
 
     Each input is a view under its name, and the first also as ``primary_table``. The functions of
-    ``functions.sql_helpers`` are available.
+    ``functions.sql_helpers`` are available, and so are the user's ``table_functions`` under their names.
     """
     blocks = split_script(Path(script).read_text(encoding="utf-8"))
     if not blocks:
@@ -63,9 +71,11 @@ def run_script(spark: SparkSession, script: Path | str, inputs: Mapping[str, Loc
         if inputs.get(name) != Location("table", name):
             table.createOrReplaceTempView(quoted(name))
     register_sql_helpers(spark)
+    for name, function in (table_functions or {}).items():
+        spark.udtf.register(name, function)
     for number, block in enumerate(blocks, 1):
         logger.info("Block %d of %d: %s", number, len(blocks), block.description)
-        result = spark.sql(expand_counts_by(block.statement))
+        result = spark.sql(expand_aggregates(expand_counts_by(block.statement)))
     return output.overwrite(result)
 
 
@@ -75,3 +85,12 @@ def sql_script_runner(spark: SparkSession, data_dir: str, output_dir: str | None
     output = Location("parquet", f"{job_folder(spark, output_dir)}/customer_habits")
     with as_file(files(__package__) / "customer_habits.script.sql") as script:
         return run_script(spark, script, parquet_tables(data_dir, "loans", "loan_transactions"), output)
+
+
+@job
+def sql_script_aggregates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the bundled script that finds each customer's spells by a table function and counts their purchases."""
+    output = Location("parquet", f"{job_folder(spark, output_dir)}/customer_spells")
+    functions = {"spells": spell_function("customer_id", "bigint")}
+    with as_file(files(__package__) / "customer_spells.script.sql") as script:
+        return run_script(spark, script, parquet_tables(data_dir, "loan_transactions"), output, functions)
