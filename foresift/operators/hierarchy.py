@@ -11,9 +11,8 @@ child's variance. The passes are linear, so they carry a whole ``vector`` per no
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,6 +20,8 @@ from pyspark.sql import functions as F
 
 from foresift.functions import constant, once
 from foresift.functions.arrays import array_sum, dot, vector_total
+from foresift.functions.draws import uniform
+from foresift.models import NotConverged
 from foresift.models.grouped import cross_products
 from foresift.operators.reshape import melt
 from foresift.operators.skew import HotKeys, find_hot_keys, null_safe_join, salted_join
@@ -35,7 +36,8 @@ WEIGHTINGS = ("ordinary", "structural", "variance", "shrunk", "covariance")
 # A covariance matrix of more nodes than periods is singular; this much of its diagonal makes it invertible.
 MIN_SHRINKAGE = 0.01
 MIN_VARIANCE = 1e-6
-PASSES_WITHOUT_PROGRESS = 3
+DAMPED_SHARE = 0.8
+MAX_PASSES = 60
 
 
 def node_path(levels: Sequence[str]) -> Column:
@@ -164,15 +166,24 @@ def _without_shared_errors(inner: DataFrame, leaves: DataFrame, width: int) -> C
     return constant(mixes, "map<string,array<double>>")[F.col("method")]
 
 
+def _switched(misplaced: Column, shares: Mapping[str, float], passes: int) -> Column:
+    """Whether a leaf is pinned in the next pass: of each method's misplaced leaves, a drawn share changes sides."""
+    is_drawn = uniform(passes, "switch", "node_id") < constant(shares, "map<string,double>")[F.col("method")]
+    return F.col("pinned") != (misplaced & is_drawn)
+
+
 def minimum_trace_leaves(
     nodes: DataFrame, forecast: str, errors: str, depth: int, periods: int, methods: Sequence[str] = WEIGHTINGS
 ) -> DataFrame:
     """Non-negative minimum-trace reconciliation: per ``method`` the leaves, each with its ``value``.
 
     ``errors`` holds each node's past forecast errors in the same ``periods``. Their covariance is a diagonal plus one
-    shared error per period, so it costs one small system on top of the tree solution. Leaves that would be negative are
-    pinned at 0, and released if they then want to rise, until nothing changes. While the number of misplaced leaves
-    fails to fall, only the last of them is switched, which cannot go in circles (Judice and Pires, 1994).
+    shared error per period, so it costs one small system on top of the tree solution.
+
+    Each pass is a semismooth Newton step (Hintermueller, Ito and Kunisch, 2002): all leaves that would be negative are
+    pinned at 0 at once, and all that want to rise are released. After a pass that fails to lower the number of
+    misplaced leaves, the step is damped to a random share of them (Gu and Gao, 2021). That breaks any cycle and still
+    moves a fixed share, so the passes do not grow with the number of pinned leaves. The result is the exact optimum.
     """
     shrinkage = shrinkage_intensity(nodes, errors, periods) if "shrunk" in methods else 1.0
     models = _error_models(shrinkage, forecast, errors, periods)
@@ -180,31 +191,27 @@ def minimum_trace_leaves(
     weighted = materialize(melt(sized, [*NODE, "path"], "method", {name: models[name] for name in methods}))
     hot, width = _large_families(nodes), periods + 1
     leaves = weighted.where(F.col("depth") == depth).withColumn("pinned", F.lit(False))
-    finished, fewest = [], {}
-    for passes in count(1):
+    misplaced, finished, fewest = F.expr("if(pinned, value >= 1e-9, value < -1e-9)"), [], dict.fromkeys(methods, np.inf)
+    for passes in range(1, MAX_PASSES + 1):
         free = leaves.selectExpr(
             "method",
             "path",
             f"if(pinned, array_repeat(0D, {width}), vector) AS vector",
             "if(pinned, 0D, variance) AS variance",
         )
-        inner = _upward(weighted.where(F.col("method").isin(*methods)), free, depth, width)
+        inner = _upward(weighted.where(F.col("method").isin(*fewest)), free, depth, width)
         solved = materialize_sized(_downward(inner, leaves, depth, _without_shared_errors(inner, leaves, width), hot))
-        misplaced = F.expr("if(pinned, value >= 1e-9, value < -1e-9)")
-        unsettled = solved.where(misplaced).groupBy("method").agg(F.count("*"), F.max("node_id")).collect()
-        methods = [method for method, *_ in unsettled]
-        finished.append(solved.where(~F.col("method").isin(methods)))
-        if not methods:
-            break
-        for method, n, last in unsettled:
-            fewest[method] = min(fewest.get(method, (n, passes)), (n, passes))
-            if passes - fewest[method][1] > PASSES_WITHOUT_PROGRESS:
-                misplaced &= (F.col("method") != method) | (F.col("node_id") == last)
-        leaves = solved.where(F.col("method").isin(methods)).withColumn("pinned", F.col("pinned") != misplaced)
-        leaves = leaves.drop("value")
-    logger.info("Reconciled in %d passes, with a shrinkage of %.3f", passes, shrinkage)
-    solutions = reduce(DataFrame.unionByName, finished)
-    return solutions.selectExpr("method", *NODE, "path", "if(pinned, 0D, greatest(value, 0D)) AS value")
+        counts = dict(solved.where(misplaced).groupBy("method").count().collect())
+        finished.append(solved.where(~F.col("method").isin(list(counts))))
+        if not counts:
+            logger.info("Reconciled in %d passes, with a shrinkage of %.3f", passes, shrinkage)
+            solutions = reduce(DataFrame.unionByName, finished)
+            return solutions.selectExpr("method", *NODE, "path", "if(pinned, 0D, greatest(value, 0D)) AS value")
+        shares = {method: 1.0 if n < fewest[method] or n == 1 else DAMPED_SHARE for method, n in counts.items()}
+        fewest = {method: min(n, fewest[method]) for method, n in counts.items()}
+        unsettled = solved.where(F.col("method").isin(*counts))
+        leaves = unsettled.withColumn("pinned", _switched(misplaced, shares, passes)).drop("value")
+    raise NotConverged(f"Reconciliation by {sorted(fewest)} has not settled after {MAX_PASSES} passes.")
 
 
 def holdout_comparison(forecasts: DataFrame, actuals: DataFrame, levels: Sequence[str]) -> DataFrame:

@@ -4,7 +4,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from foresift.operators.hierarchy import MIN_SHRINKAGE, MIN_VARIANCE, check_coherence
+from foresift.operators.hierarchy import (
+    MIN_SHRINKAGE,
+    MIN_VARIANCE,
+    check_coherence,
+    minimum_trace_leaves,
+    stacked_nodes,
+)
 from foresift.plans.demand.hierarchy import (
     LEVELS,
     hierarchy_reconciliation,
@@ -67,6 +73,23 @@ def test_weighted_reconciliation_is_the_best_non_negative_solution(spark):
     assert pinned
 
 
+def test_passes_do_not_grow_with_the_number_of_pinned_leaves(table, caplog):
+    draw = np.random.default_rng(0)
+    caplog.set_level("INFO", "foresift.operators.hierarchy")
+    for stores, products in ((5, 8), (30, 50)):
+        summing = np.vstack([np.ones(stores * products), np.eye(stores).repeat(products, 1), np.eye(stores * products)])
+        names = [(None, None), *((store, None) for store in range(stores)), *np.ndindex(stores, products)]
+        base = draw.normal(0, 1, len(names)) * summing.sum(axis=1) ** 0.5
+        rows = [(*name, forecast, []) for name, forecast in zip(names, base)]
+        nodes = stacked_nodes(table(rows, "store int, sku int, base double, errors array<double>"), ["store", "sku"])
+        found = minimum_trace_leaves(nodes, "base", "errors", 2, 0, ["ordinary"]).join(nodes, "node_id").toPandas()
+        leaves = found.sort_values(["store", "sku"])["value"].to_numpy()
+
+        assert leaves[leaves > 0] == pytest.approx(np.linalg.lstsq(summing[:, leaves > 0], base)[0])
+        assert leaves.min() == 0 and ((summing @ leaves - base) @ summing).min() > -1e-8
+        assert (leaves == 0).mean() > 0.4 and caplog.records[-1].args[0] <= 10
+
+
 def test_rollup_lists_the_leaves_of_every_node(spark, rough_dir, tmp_path):
     hierarchy_rollup(spark, rough_dir, str(tmp_path))
     nodes, summing, _ = dense_hierarchy(rough_dir)
