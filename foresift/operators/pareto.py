@@ -4,16 +4,17 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from foresift.functions.numeric import all_finite, floor_div
-from foresift.operators.batches import from_matrix, to_matrix
-from foresift.operators.ordered import row_numbers
+from foresift.functions.numeric import all_finite
+from foresift.operators.batches import from_matrix, to_matrix, to_numbers
+from foresift.operators.neighbors import with_tile
 from foresift.operators.skew import salted_join
-from foresift.sources.workspace import materialize
+from foresift.sources.tables import spread
+from foresift.sources.workspace import materialize_sized
 
-BLOCK_POINTS = 200_000
+CELL_POINTS = 50_000
 DIRECT_COMPARISONS = 20_000
 
 
@@ -41,52 +42,74 @@ def _minima(points: np.ndarray) -> np.ndarray:
 
 def _prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch({"_costs": from_matrix(_minima(np.unique(to_matrix(batch["_costs"]), axis=0)))})
+        yield pa.record_batch({"point": from_matrix(_minima(np.unique(to_matrix(batch["point"]), axis=0)))})
 
 
-def _block_front(block: pa.Table) -> pa.Table:
-    front = _minima(np.unique(to_matrix(block["_costs"]), axis=0))
-    return pa.table({"block": block["block"].slice(0, len(front)), "_costs": from_matrix(front)})
+def _cell_front(cell: pa.Table) -> pa.Table:
+    front = _minima(np.unique(to_matrix(cell["point"]), axis=0))
+    return pa.table({"cell": cell["cell"].slice(0, len(front)), "point": from_matrix(front)})
 
 
 def _beaten(points: pa.Table, rivals: pa.Table) -> pa.Table:
-    if not len(points):
-        return points.select(["_costs"])
-    return points.select(["_costs"]).filter(_covered(to_matrix(points["_costs"]), to_matrix(rivals["_costs"])))
+    if not (len(points) and len(rivals)):
+        return pa.table({})
+    return points.select(["point"]).filter(_covered(to_matrix(points["point"]), to_matrix(rivals["point"])))
+
+
+def contested_cells(fronts: DataFrame, dimensions: int) -> DataFrame:
+    """Each ``cell`` and its ``worst`` corner, with every ``rival`` cell whose ``best`` corner might beat its points.
+
+    A cell that some rival beats as a whole is ``lost``. It is listed once, without a rival, and is nobody's rival.
+    """
+    corners = (
+        F.array(*(end(F.col("point")[axis]) for axis in range(dimensions))).alias(name)
+        for name, end in (("best", F.min), ("worst", F.max))
+    )
+    boxes = materialize_sized(fronts.groupBy("cell").agg(*corners))
+    # The tiling bounds the number of boxes.
+    listed = boxes.toArrow()
+    shared = fronts.sparkSession.sparkContext.broadcast((to_numbers(listed[0]), *map(to_matrix, listed.columns[1:])))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, bests, worsts = shared.value
+        for batch in batches:
+            for cell, best, worst in zip(to_numbers(batch[0]), *map(to_matrix, batch.columns[1:])):
+                lost = ((worsts <= best).all(axis=1) & (cells != cell)).any()
+                rivals = [None] if lost else cells[(bests <= worst).all(axis=1) & (cells != cell)]
+                yield pa.record_batch({"cell": np.full(len(rivals), cell), "rival": pa.array(rivals, pa.int64())})
+
+    pairs = materialize_sized(spread(boxes).mapInArrow(compare, "cell long, rival long"))
+    standing = pairs.join(pairs.where("rival IS NULL").selectExpr("cell AS rival"), "rival", "left_anti")
+    cornered = standing.join(boxes.selectExpr("cell AS rival", "best"), "rival", "left")
+    cornered = cornered.join(boxes.select("cell", "worst"), "cell")
+    return materialize_sized(cornered.withColumn("lost", F.isnull("rival")))
+
+
+def _across_cells(fronts: DataFrame, dimensions: int) -> DataFrame:
+    """The points of the cells' own fronts that no other cell beats. Only those within a corner's reach travel."""
+    contests = contested_cells(fronts, dimensions)
+    points = fronts.join(contests, "cell").where("forall(zip_with(best, point, (a, b) -> a <= b), holds -> holds)")
+    rivals = fronts.toDF("rival", "point").join(contests.toDF(*contests.columns), "rival")
+    rivals = rivals.where("forall(zip_with(point, worst, (a, b) -> a <= b), holds -> holds)")
+    sides = (side.select("cell", "rival", "point").groupBy("cell", "rival") for side in (points, rivals))
+    beaten = GroupedData.cogroup(*sides).applyInArrow(_beaten, "point array<double>")
+    return fronts.join(contests.where("lost"), "cell", "left_anti").join(beaten, "point", "left_anti")
 
 
 def pareto_optimal(
-    frame: DataFrame, maximize: Sequence[str] = (), minimize: Sequence[str] = (), block_points: int = BLOCK_POINTS
+    frame: DataFrame, maximize: Sequence[str] = (), minimize: Sequence[str] = (), cell_points: int = CELL_POINTS
 ) -> DataFrame:
     """The rows with finite objectives for which no other is at least as good in all and better in one.
 
-    Each task first drops what its own rows dominate, which is nearly everything. The rest is sorted into blocks of
-    ``block_points``, and each block's front is checked against the fronts of the blocks before it.
+    Each task first drops what its own rows dominate, which is usually nearly everything. The rest is cut into grid
+    cells of about ``cell_points``, and each cell is reduced to its own front. The corners of these fronts then tell
+    which cells are beaten as a whole and which pairs of cells must meet; along a large front, those are neighbours.
     """
     costs = F.array(*(0.0 - F.col(name) for name in maximize), *(0.0 + F.col(name) for name in minimize))
     rows = frame.where(all_finite(*maximize, *minimize)).withColumn("_costs", costs)
-    candidates = materialize(rows.select("_costs").mapInArrow(_prune, "_costs array<double>"))
-    if candidates.count() > block_points:
-        # Neighbours in sorted order are the likeliest to beat each other.
-        neighbours = candidates.distinct().repartitionByRange("_costs")
-        candidates = materialize(neighbours.mapInArrow(_prune, candidates.schema))
-    if candidates.count() <= block_points:
-        blocks = candidates.withColumn("block", F.lit(0).cast("long"))
-        front = blocks.groupBy("block").applyInArrow(_block_front, "block long, _costs array<double>")
-    else:
-        numbered = row_numbers(candidates.distinct(), [], ["_costs"], "place")
-        blocks = numbered.select(floor_div(F.col("place") - 1, block_points).alias("block"), "_costs")
-        front = _merge_fronts(materialize(blocks.groupBy("block").applyInArrow(_block_front, blocks.schema)))
-    return salted_join(rows, front.select("_costs"), ["_costs"], "left_semi").select(frame.columns)
-
-
-def _merge_fronts(fronts: DataFrame) -> DataFrame:
-    last = fronts.agg(F.max("block")).first()[0]
-    points = fronts.where("block > 0").selectExpr(
-        "block AS later", "explode(sequence(0, block - 1)) AS earlier", "_costs"
-    )
-    rivals = fronts.where(f"block < {last}").selectExpr(
-        f"explode(sequence(block + 1, {last})) AS later", "block AS earlier", "_costs AS _costs"
-    )
-    duels = points.groupBy("later", "earlier").cogroup(rivals.groupBy("later", "earlier"))
-    return fronts.join(duels.applyInArrow(_beaten, "_costs array<double>"), "_costs", "left_anti")
+    pruned = rows.select(F.col("_costs").alias("point")).mapInArrow(_prune, "point array<double>")
+    cells = with_tile(materialize_sized(pruned.distinct()), "cell", cell_points)
+    front = materialize_sized(cells.groupBy("cell").applyInArrow(_cell_front, "cell long, point array<double>"))
+    if not front.where("cell > 0").isEmpty():
+        front = materialize_sized(_across_cells(front, len(maximize) + len(minimize)))
+    return salted_join(rows, front.selectExpr("point AS _costs"), ["_costs"], "left_semi").select(frame.columns)

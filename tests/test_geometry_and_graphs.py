@@ -7,8 +7,8 @@ import pytest
 
 from foresift.operators.detection import average_precision_by_label
 from foresift.operators.graph import connected_components, graph_cell_statistics, shortest_paths
-from foresift.operators.neighbors import nearest_neighbors, neighbor_counts
-from foresift.operators.pareto import pareto_optimal
+from foresift.operators.neighbors import nearest_neighbors, neighbor_counts, with_tile
+from foresift.operators.pareto import contested_cells, pareto_optimal
 from foresift.operators.spatial import covering_cells
 from foresift.plans.insurance.portfolio import SIMILARITY_FEATURES, knn_graph
 from foresift.plans.insurance.sites import site_exclusion_grid, site_overlap_suitability
@@ -92,8 +92,8 @@ def test_grid_covers_a_bounding_box(spark):
     assert_rows(covering_cells(spark, -0.1, 1.2, 0.6, 1.7, cells_per_degree=2), expected)
 
 
-@pytest.mark.parametrize("block_points", [300, 100_000])
-def test_pareto_front_when_most_rows_are_on_it(table, block_points):
+@pytest.mark.parametrize("cell_points", [300, 100_000])
+def test_pareto_front_when_most_rows_are_on_it(table, cell_points):
     draw = np.random.default_rng(1)
     two = draw.integers(0, 60, (2500, 2))
     points = np.column_stack([two, draw.integers(0, 3, 2500) - two.sum(axis=1)])
@@ -102,10 +102,19 @@ def test_pareto_front_when_most_rows_are_on_it(table, block_points):
         (-1, float("nan"), 0, -999),
         (-2, 0.0, None, -999),
     ]
-    front = pareto_optimal(table(rows, "id int, a double, b int, c int"), ["a"], ["b", "c"], block_points)
+    front = pareto_optimal(table(rows, "id int, a double, b int, c int"), ["a"], ["b", "c"], cell_points)
     assert_rows(front.select("id"), zip(np.flatnonzero(~beaten)))
 
 
+def test_cells_along_a_large_front_meet_only_their_neighbours(table):
+    plane = np.random.default_rng(0).dirichlet(np.ones(3), 20_000)
+    points = table(zip(np.vstack([plane, 2 + plane[:2000]]).tolist()), "point array<double>")
+    cells = with_tile(points, "cell", 100)
+    contests, n_cells = contested_cells(cells, 3).toPandas(), cells.select("cell").distinct().count()
+    rivals = contests.query("not lost").groupby("cell").size()
+    assert n_cells > 200 and contests["lost"].sum() > 10 and rivals.median() < 12 and rivals.sum() < n_cells**2 / 10
+
+
 @pytest.mark.parametrize("chunk_edges", [200, 2_000_000])
 def test_components_of_long_chains_fans_and_loops(table, chunk_edges):
     scrambled = random.Random(0).sample(range(1000, 2500), 1500)
