@@ -186,7 +186,7 @@ def merkle_manifest(
 
 
 def verify_documents(docs: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """Each row's ``doc_id``, and whether it is ``verified``: the manifest proves that very row under a trusted ``root``.
+    """Each row's ``doc_id``, and whether it is ``verified``: proven by the manifest to be under a trusted ``root``.
 
     The manifest need not be trusted, and ``docs`` may be any part of the corpus. Nulls, repeated rows and other
     columns are treated as in :func:`merkle_manifest`.

@@ -77,7 +77,7 @@ def test_manifest_and_versions_of_odd_rows(corpus, block_height):
         steps = [f"{sibling}{on_left}".lower() for sibling, on_left in proof]
         expected.append((row["doc_id"], leaf(row), subroot, root, steps, copied, fold(new, proof)))
     manifest = merkle_manifest(docs, {"text": "new.text"}, block_height=block_height)
-    assert_rows(manifest.withColumn("proof", F.expr("transform(proof, step -> step.sibling || step.on_left)")), expected)
+    assert_rows(manifest.withColumn("proof", F.expr("transform(proof, one -> one.sibling || one.on_left)")), expected)
 
 
 def test_a_lone_leaf_is_the_root_and_no_rows_give_none(spark, tables_dir):
