@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from foresift.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, to_lists
 from foresift.llm.documents import IDENTITY, boxed, document_id, identity, whole_text
 from foresift.llm.tasks import chunks, per_worker
-from foresift.llm.words import ASCII_NON_ALPHANUMERICS, Tokens, shingle_hashes, split_words
+from foresift.llm.words import Tokens, shingle_hashes, unicode_words
 from foresift.operators.skew import salted_join
 from foresift.sources.workspace import store
 
@@ -34,7 +34,7 @@ CHUNK_BYTES = 1 << 19
 
 
 def _words(texts: pa.Array) -> Tokens:
-    return split_words(pc.utf8_lower(texts), ASCII_NON_ALPHANUMERICS)
+    return unicode_words(pc.utf8_lower(texts))
 
 
 def _word_lists(texts: pa.Array) -> pa.Array:
@@ -211,11 +211,11 @@ def find_benchmark_items(
 ) -> DataFrame:
     """One row per document and benchmark item (``item_id``, ``text``) in it: ``doc_id``, ``item_id``, ``containment``.
 
-    The containment is the exact share of the item's distinct shingles that the document has, ignoring case and ASCII
-    punctuation, and at least ``threshold``. An item copied in one piece is overlooked with at most the ``miss_rate``;
-    one scattered over a document somewhat more often. An item with fewer than ``shingle_words`` words is found
-    wherever all of them stand in a row, and one without words nowhere. Repeated rows on either side give one row. The
-    benchmark may be of any size.
+    The containment is the exact share of the item's distinct shingles that the document has, and at least
+    ``threshold``. Case, spaces and punctuation of any script are ignored, and in scripts without spaces each character
+    is a word. An item copied in one piece is overlooked with at most the ``miss_rate``; one scattered over a document
+    somewhat more often. An item with fewer than ``shingle_words`` words is found wherever all of them stand in a row,
+    and one without words nowhere. Repeated rows on either side give one row. The benchmark may be of any size.
     """
     matches = _matches(docs, items, shingle_words, threshold, miss_rate)
     return matches.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))

@@ -1,6 +1,8 @@
 """The words and word shingles of a batch of texts, as arrays."""
 
+import re
 import string
+import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -13,6 +15,9 @@ from foresift.llm.arrays import GOLDEN, from_blobs, mix, offsets_of, owners, ran
 WHITESPACE = string.whitespace
 ASCII_NON_LETTERS = "".join(chr(code) for code in range(128) if not chr(code).isalpha())
 ASCII_NON_ALPHANUMERICS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
+# How Unicode's names of characters start in the scripts that put no spaces between words.
+UNSPACED_SCRIPTS = ("CJK", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
+_BEYOND_LATIN_LETTERS = re.compile("[^\0-\x7fÀ-ÖØ-öø-ɏ]+")
 CACHE_BYTES = 100_000_000
 CACHE_ENTRY_BYTES = 130
 
@@ -45,6 +50,23 @@ def split_words(texts: pa.Array, separators: str = WHITESPACE) -> Tokens:
     return Tokens.of(to_blobs(letters, offsets_of(lasts - starts + 1), pa.string()), np.searchsorted(starts, offsets))
 
 
+class _Spacing(dict):
+    """A table for ``str.translate`` that fills itself."""
+
+    def __missing__(self, code: int) -> str:
+        char = chr(code)
+        if unicodedata.category(char)[0] not in "LMN":
+            return self.setdefault(code, "" if char == "\N{SOFT HYPHEN}" else " ")
+        return self.setdefault(code, f" {char} " if unicodedata.name(char, "").startswith(UNSPACED_SCRIPTS) else char)
+
+
+def unicode_words(texts: pa.Array) -> Tokens:
+    """The runs of letters, marks and numerals of any script. In one without spaces, each character is a word."""
+    spacing = _Spacing()
+    spaced = [_BEYOND_LATIN_LETTERS.sub(lambda run: run[0].translate(spacing), text) for text in texts.to_pylist()]
+    return split_words(pa.array(spaced, pa.string()), ASCII_NON_ALPHANUMERICS)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
     encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)

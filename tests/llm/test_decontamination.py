@@ -14,7 +14,7 @@ ITEMS = "item_id long, text string"
 
 
 def shingles(text, size=5):
-    words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower())
+    words = re.findall(r"[^\W_]+", (text or "").lower())
     return set(zip(*(words[skip:] for skip in range(size))))
 
 
@@ -49,6 +49,14 @@ def test_short_items_match_as_whole_runs_of_words(corpus, table):
     assert_rows(without_benchmark_items(docs, items).select("doc_id"), [(3,), (4,), (5,), (6,)])
 
 
+def test_items_are_found_beside_any_punctuation_and_in_unspaced_scripts(corpus, table):
+    item, chinese = prose(1, 13), "三角形的内角和是多少度"
+    quoted = [f"“{item}”", f"see«{item}»here", item.replace(" ", "\xa0"), f"so—{item}…", item.replace("h", "h\xad")]
+    docs = corpus(list(enumerate([*quoted, f"老师问{chinese}，没有人回答。", "三角形有三条边", f"é{item}ß"])))
+    expected = [*((n, 1, 1.0) for n in range(5)), (5, 2, 1.0)]
+    assert_rows(find_benchmark_items(docs, table([(1, item), (2, f"{chinese}？")], ITEMS)), expected)
+
+
 def test_odd_rows_on_both_sides(corpus, table):
     rows = odd_rows()
     leaked = " ".join(rows[3][1].split()[5:25])
