@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from foresift.functions import once
 from foresift.llm.documents import WORD, document_id, whole_text
 from foresift.llm.robust_covariance import chi_square_cutoff, robust_distances
-from foresift.operators.skew import salted_join
+from foresift.operators.skew import with_group_aggregates
 from foresift.sources.workspace import store
 
 WINDOW_WORDS = 5
@@ -76,39 +76,35 @@ def text_counts(docs: DataFrame, *kept: Column | str) -> DataFrame:
     return split.select(*names, *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
-def _cohorts(passed: DataFrame, min_cohort: int) -> DataFrame:
-    """The ``cohort`` of each language and source: itself, or else the pool of its language's small sources."""
-    sizes = passed.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    small = sizes.where(F.col("n") < min_cohort)
-    pools = store(small.groupBy("lang").agg(F.sum("n").alias("pooled")).where(F.col("pooled") >= min_cohort))
-    pooled = salted_join(small, pools, ["lang"], "left_semi", null_safe=True)
-    alone = sizes.where(F.col("n") >= min_cohort).withColumn("cohort", F.to_json(F.array("lang", "source")))
-    return store(alone.unionByName(pooled.withColumn("cohort", F.to_json(F.array("lang")))).drop("n"))
-
-
 def judge_quality(
-    docs: DataFrame, min_words: int = 10, max_repeat_percent: int = 20, tail: float = 1e-4, min_cohort: int = 20
+    docs: DataFrame, min_words: int = 10, max_repeat_percent: int = 20, tail: float = 1e-4, half_trust: float = 10.0
 ) -> DataFrame:
     """Each row's ``doc_id``, ``COUNTS``, ``base_failed``, ``kept`` and robust ``distance``.
 
     A document fails the base rules with fewer than ``min_words`` words or more than ``max_repeat_percent`` of them in
-    repeated windows. The others are compared by their ``STATISTICS`` with those of the same ``lang`` and ``source``,
-    where null is a value like any other, and rejected if normal data would lie so far out with less than the
-    probability ``tail``. Sources with fewer than ``min_cohort`` such documents are pooled by language; if even the
-    pool is smaller, its documents are kept and have no distance. Repeated rows each count in the estimates.
+    repeated windows. All others get a distance from the ``STATISTICS`` of their ``lang`` and ``source``, where null is
+    a value like any other, and are rejected if normal data would lie so far out with less than the probability
+    ``tail``. Repeated rows each count in the estimates.
+
+    A few documents cannot vouch for themselves. So the distance within the source is shrunk towards that within the
+    language, and that towards the one within the corpus. A group of ``half_trust`` documents has half the say, and the
+    rest fades with the square of its size.
     """
     counts = text_counts(docs, document_id(), *(F.col(name).cast("string") for name in ("lang", "source")))
     fails = f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
-    ruled = store(counts).withColumn("base_failed", F.expr(fails))
-    cohorts = _cohorts(ruled.where("NOT base_failed"), min_cohort)
-    points = salted_join(ruled, cohorts, ["lang", "source"], "left", null_safe=True).selectExpr(
-        "doc_id",
-        *COUNTS,
-        "base_failed",
-        "IF(base_failed, NULL, cohort) AS cohort",
-        *(f"IF(base_failed, NULL, {value} / {unit}D) AS {name}" for name, (value, unit) in STATISTICS.items()),
+    ruled = store(counts.withColumn("row", F.monotonically_increasing_id())).withColumn("base_failed", F.expr(fails))
+    points = ruled.where("NOT base_failed").selectExpr(
+        "row",
+        "posexplode(array('[]', to_json(array(lang)), to_json(array(lang, source)))) AS (depth, cohort)",
+        *(f"{value} / {unit}D AS {name}" for name, (value, unit) in STATISTICS.items()),
     )
-    is_outlier = F.coalesce(F.col("distance") > chi_square_cutoff(tail, len(STATISTICS)) ** 0.5, F.lit(False))
-    return robust_distances(store(points), list(STATISTICS)).select(
-        "doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & ~is_outlier).alias("kept"), "distance"
+    trust = 1 / (1 + (half_trust / F.count("*")) ** 2)
+    measured = robust_distances(store(with_group_aggregates(points, ["cohort"], trust=trust)), list(STATISTICS))
+    shrunk = F.max(F.when(F.col("depth") == 0, F.col("distance")))
+    for depth in (1, 2):
+        say, own = (F.max(F.when(F.col("depth") == depth, F.col(name))) for name in ("trust", "distance"))
+        shrunk = say * own + (1 - say) * shrunk
+    is_usual = F.coalesce(F.col("distance") <= chi_square_cutoff(tail, len(STATISTICS)) ** 0.5, F.lit(False))
+    return ruled.join(measured.groupBy("row").agg(shrunk.alias("distance")), "row", "left").select(
+        "doc_id", *COUNTS, "base_failed", is_usual.alias("kept"), "distance"
     )

@@ -1,6 +1,7 @@
 """Quality rules against SQL and numpy, and the classifier by held-out accuracy."""
 
 import random
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -55,6 +56,35 @@ def test_each_source_has_its_own_norm_and_odd_rows_get_a_verdict(corpus):
     assert len(judged) == 92 + len(odd_rows())
     assert {row.doc_id for row in judged if row.base_failed} == {9001, 9002, 9003, None, -7, 9006, 9007}
     assert {row.doc_id for row in judged if not row.base_failed and not row.kept} == {300, 301}
+    assert all((row.distance is None) == row.base_failed for row in judged)
+
+
+def test_distances_match_a_search_of_all_subsets_if_a_quarter_are_outliers(table):
+    draw = np.random.default_rng(1)
+    points = np.vstack([draw.normal(0, 10, (9, 2)) @ [[1, 0.8], [0, 0.6]], [[40, -40], [45, -38], [-30, 50]]])
+
+    def squared_distances(members, share):
+        cutoff = -2 * np.log(1 - share)
+        widening = share / (1 - np.exp(-cutoff / 2) * (1 + cutoff / 2))
+        scatter, offsets = widening * np.cov(members.T, ddof=0) + np.eye(2), points - members.mean(axis=0)
+        return np.linalg.det(scatter), (offsets @ np.linalg.inv(scatter) * offsets).sum(axis=1).tolist()
+
+    _, raw = min(squared_distances(np.array(members), 0.75) for members in combinations(points, 9))
+    _, final = squared_distances(points[np.array(raw) <= -2 * np.log(0.025)], 0.975)
+    frame = table([("all", n, *point) for n, point in enumerate(points)], "cohort string, id int, x double, y double")
+    assert_rows(robust_distances(frame, ["x", "y"]).select("id", "distance"), enumerate(np.sqrt(final)), 1e-6)
+
+
+def test_cumulative_link_is_at_least_as_likely_as_any_point_of_a_grid():
+    has, grades = np.repeat([[0, 0, 0, 1, 1, 1], [0, 1, 2, 0, 1, 2]], [30, 15, 5, 8, 12, 30], axis=1)
+
+    def log_likelihood(weight, low, high):
+        below = 1 / (1 + np.exp(weight * has[:, None] - np.array([-np.inf, low, high, np.inf])))
+        return np.log(np.diff(below)[np.arange(len(has)), grades]).sum()
+
+    fitted = fit_cumulative_link(np.zeros(has.sum(), int), np.cumsum([0, *has]), grades, np.full(1, 100.0))
+    grid = product(np.arange(0, 4, 0.1), np.arange(-0.5, 1, 0.1), np.arange(1.1, 3, 0.1))
+    assert log_likelihood(*np.concatenate(fitted)) >= max(log_likelihood(*point) for point in grid) - 1e-3
 
 
 def test_cumulative_link_recovers_weights_and_thresholds(monkeypatch):
