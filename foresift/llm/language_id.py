@@ -111,17 +111,19 @@ def _word_counts(labelled: DataFrame, languages: list[str]) -> DataFrame:
     return store(parts.groupBy("language", "word").agg(F.sum("n").alias("n")))
 
 
-def train_language_model(docs: DataFrame, pieces: list[bytes], passes: int = 3) -> LanguageModel:
+def train_language_model(
+    docs: DataFrame, pieces: list[bytes], passes: int = 3, max_languages: int = MAX_LANGUAGES
+) -> LanguageModel:
     """Learn from the whole ``text`` of every row with a ``lang``. Repeated rows each count.
 
     The corpus is read once, to count words. Each of the ``passes`` then reads only the distinct words, starting from
-    equal probabilities. More than ``MAX_LANGUAGES`` different labels are an error.
+    equal probabilities. The model is broadcast, so more than ``max_languages`` different labels are an error.
     """
     spark = docs.sparkSession
     labelled = docs.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text())
-    sizes = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} values.")
+    sizes = dict(sorted(labelled.groupBy("lang").count().take(max_languages + 1)))
+    if len(sizes) > max_languages:
+        raise ValueError(f"The column lang has more than {max_languages} values.")
     words = _word_counts(labelled, list(sizes))
     trie = per_worker(spark, PieceTrie, pieces)
 

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from foresift.llm.language_id import in_known_language, read_pieces, train_language_model
+from foresift.llm.language_id import SMOOTHING, in_known_language, read_pieces, train_language_model
 from foresift.llm.queries import PIECE_VOCABULARY, predicted_languages
 from foresift.llm.segmentations import Lattice, PieceTrie
 from foresift.llm.tokenizer import vocabulary_file
@@ -61,3 +61,34 @@ def test_nothing_is_determined_without_training_rows(spark, corpus):
     model = train_language_model(corpus([]), read_pieces(vocabulary_file(PIECE_VOCABULARY)))
     assert corpus([(1, "text")]).select(model.prediction(spark)).first()[0] == ("und", 0.0)
     assert in_known_language(corpus([]), model).count() == 0
+
+
+def test_training_and_prediction_match_sums_over_listed_segmentations(spark, corpus):
+    training, texts = {"x": "abab ab abab", "y": "bba c ba", "z": "bba c ba"}, ["ab aba", "Cb, ba"]
+
+    def paths(text, chances):
+        listed = [list(segmentations(b" " + word)) for word in text.lower().replace(",", "").encode().split()]
+        return [[(path, chances[path].prod()) for path in word] for word in listed]
+
+    def learned(text):
+        chances = np.full(len(PIECES), 1 / len(PIECES))
+        for _ in range(2):
+            uses = np.zeros(len(PIECES))
+            for word in paths(text, chances):
+                for path, chance in word:
+                    np.add.at(uses, path, chance / sum(other for _, other in word))
+            chances = (1 - SMOOTHING) * uses / uses.sum() + SMOOTHING / len(PIECES)
+        return chances
+
+    docs = corpus([(1, text, lang, None) for lang, text in training.items()])
+    model, models, expected = train_language_model(docs, PIECES, 2), list(map(learned, training.values())), []
+    assert np.exp(model.log_probabilities.T) == pytest.approx(np.array(models))
+    # The languages y and z are tied.
+    for text, language in zip(texts, "xy"):
+        likelihoods = [np.prod([sum(chance for _, chance in word) for word in paths(text, own)]) for own in models]
+        odds = np.array(likelihoods) ** (1 / np.sqrt(len(text.split())))
+        expected.append((language, max(odds) / sum(odds)))
+    predicted = corpus(list(enumerate(texts))).select(model.prediction(spark).alias("found"))
+    assert_rows(predicted.select("found.*"), expected, 1e-5)
+    with pytest.raises(ValueError, match="more than 2"):
+        train_language_model(docs, PIECES, max_languages=2)
