@@ -4,15 +4,15 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foresift.functions import constant
-from foresift.llm.arrays import offsets_of
+from foresift.llm.arrays import offsets_of, to_blobs
 from foresift.llm.documents import document_id, whole_text
 from foresift.llm.tasks import chunks
 from foresift.llm.tokenizer import shipped_encoder
-from foresift.operators.ordered import row_numbers
+from foresift.operators.skew import shuffle_partitions
 from foresift.sources.workspace import store
 
 
@@ -27,6 +27,21 @@ def token_lengths(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return docs.select(document_id(), whole_text()).mapInArrow(measure, "doc_id long, n_tokens long")
 
 
+def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
+    """Like :func:`token_lengths`, with the ``ids`` as little-endian numbers: of two bytes if all fit, else of four."""
+    encoder = shipped_encoder(docs.sparkSession, tokenizer_path)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = "<u2" if max(encoder().vocabulary_size, end_id + 1) <= 1 << 16 else "<u4"
+        for chunk in chunks(batches):
+            ids, offsets = encoder().ids(chunk["text"])
+            lengths = np.diff(offsets) + 1
+            ended = to_blobs(np.insert(ids, offsets[1:], end_id).astype(kind), offsets_of(lengths))
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": lengths, "ids": ended})
+
+    return docs.select(document_id(), whole_text()).mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
+
+
 def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
     """At most ``n_buckets`` ascending lengths such that padding each sequence up to the next one adds fewest tokens.
 
@@ -56,6 +71,19 @@ def optimal_boundaries(histogram: Mapping[int, int], n_buckets: int) -> list[int
     return boundaries[::-1]
 
 
+def _shuffled_places(sequences: DataFrame) -> DataFrame:
+    """Add each sequence's ``place`` in its bucket, from 0 in the order of the draws, in one shuffle of the tokens.
+
+    Draws are even, so their leading bits cut a bucket into even lots, and the lots' sizes tell where each one starts.
+    """
+    lotted = sequences.withColumn("lot", F.shiftright("draw", 64 - (4 * shuffle_partitions(sequences)).bit_length()))
+    before = "sum(count) OVER (PARTITION BY bucket ORDER BY lot) - count AS before"
+    starts = lotted.groupBy("bucket", "lot").count().selectExpr("bucket", "lot", before)
+    within = F.row_number().over(Window.partitionBy("bucket", "lot").orderBy("draw", *sequences.columns))
+    # A bucket has at most eight lots per task.
+    return lotted.join(F.broadcast(starts), ["bucket", "lot"]).withColumn("place", F.col("before") + within - 1)
+
+
 def bucketed_batches(
     lengths: DataFrame, max_length: int = 2048, n_buckets: int = 16, batch_tokens: int = 65_536, seed: int = 0
 ) -> DataFrame:
@@ -66,12 +94,19 @@ def bucketed_batches(
     fill the ``slot`` of one ``batch_id`` after the other, as many as ``batch_tokens`` allows with padding; only a
     bucket's last batch may be short. Every row is packed, also repeated ones and those without an id; a row without
     tokens gives no sequence. Only the histogram, at most ``max_length`` rows, is collected.
+
+    Given :func:`token_ids`, each sequence also has its ``ids``, padded with the end id. A batch's ``ids`` in the order
+    of their slots are then the matrix that a model is fed.
     """
     if not 0 < max_length <= batch_tokens or n_buckets < 1:
         raise ValueError("Packing needs at least one bucket, and batches that hold a sequence of max_length.")
     starts = F.sequence(F.lit(0), F.col("n_tokens").cast("long") - 1, F.lit(max_length))
-    cut = lengths.where("n_tokens > 0").select(document_id(), F.explode(starts).alias("token_start"), "n_tokens")
-    sequences = store(cut.withColumn("n_tokens", F.expr(f"least(n_tokens - token_start, {max_length})")))
+    ids = [name for name in lengths.columns if name == "ids"]
+    cut = lengths.where("n_tokens > 0").select(document_id(), F.explode(starts).alias("token_start"), "n_tokens", *ids)
+    width = "int(length(ids) DIV n_tokens)"
+    pieces = [f"substr(ids, token_start * {width} + 1, {max_length} * {width}) AS ids", f"substr(ids, -{width}) AS pad"]
+    columns = ["doc_id", "token_start", f"least(n_tokens - token_start, {max_length}) AS n_tokens"]
+    sequences = store(cut.selectExpr(*columns, *(pieces if ids else [])), "zstd")
     histogram = dict(sequences.groupBy("n_tokens").count().collect())
 
     boundaries = np.array(optimal_boundaries(histogram, n_buckets), np.int64)
@@ -86,13 +121,11 @@ def bucketed_batches(
             "draw": F.xxhash64(F.lit(seed), "doc_id", "token_start"),
         }
     )
-    numbered = row_numbers(bucketed, ["bucket"], ["draw", *sequences.columns], "place")
-    return numbered.withColumns(
+    return _shuffled_places(bucketed).withColumns(
         {"padded_length": limits[F.col("bucket")], "first_batch": first_batches[F.col("bucket")]}
     ).selectExpr(
-        *sequences.columns,
-        "bucket",
-        "padded_length",
-        f"first_batch + (place - 1) DIV ({batch_tokens} DIV padded_length) AS batch_id",
-        f"(place - 1) % ({batch_tokens} DIV padded_length) AS slot",
+        *("doc_id", "token_start", "n_tokens", "bucket", "padded_length"),
+        f"first_batch + place DIV ({batch_tokens} DIV padded_length) AS batch_id",
+        f"place % ({batch_tokens} DIV padded_length) AS slot",
+        *(["rpad(ids, padded_length * length(pad), pad) AS ids"] if ids else []),
     )

@@ -23,6 +23,5 @@ WITH RECURSIVE split AS (
 SELECT
     doc_id,
     len(shingles) AS n_shingles,
-    (SELECT min(other) FROM reachable WHERE reachable.doc_id = sets.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
+    (SELECT min(other) FROM reachable WHERE reachable.doc_id = sets.doc_id) AS component_id
 FROM sets

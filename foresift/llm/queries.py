@@ -7,7 +7,7 @@ from foresift.llm.decontamination import find_benchmark_items
 from foresift.llm.documents import document_id, in_fold
 from foresift.llm.jaccard_join import similarity_groups
 from foresift.llm.language_id import read_pieces, train_language_model
-from foresift.llm.length_buckets import bucketed_batches, token_lengths
+from foresift.llm.length_buckets import bucketed_batches, token_ids
 from foresift.llm.line_dedup import deduplicate_lines
 from foresift.llm.lm_scoring import score_documents
 from foresift.llm.merkle_manifest import merkle_manifest
@@ -71,9 +71,9 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_bucket_batches(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The training batch and slot of every sequence of tokens."""
+    """The corpus as padded sequences of token ids, each with its training batch and slot."""
     docs = read_table(spark, data_dir, "documents")
-    return bucketed_batches(token_lengths(docs, vocabulary_file(TOKENIZER, tokenizer_dir)))
+    return bucketed_batches(token_ids(docs, vocabulary_file(TOKENIZER, tokenizer_dir), END_ID))
 
 
 def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked by a Jaccard similarity of 85% between their 4-word shingles."""
-    return similarity_groups(read_table(spark, data_dir, "documents"), shingle_words=4, percent=85)
+    return similarity_groups(read_table(spark, data_dir, "documents"), shingle_words=4, percent=85, count_links=False)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -54,6 +54,11 @@ class Encoder:
         whole, *words = self._encode([probe, *_with_fewer_word_forms(pa.array([probe]))[0].as_py().split()])
         self._cache = WordCache(self._encode) if whole == b"".join(words) else None
 
+    @property
+    def vocabulary_size(self) -> int:
+        """The number of different ids."""
+        return self._tokenizer.get_vocab_size()
+
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets by text."""
         units = self._units(texts)
