@@ -1,30 +1,42 @@
 """Random search over the settings of boosted trees, judged by cross-validated log loss on all rows."""
 
 import json
-import pickle
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from foresift.functions import constant, quoted
-from foresift.models.boosting import BINS, CONSTRAINTS, LEVEL_SHRINKAGE, BoostedTrees, complete_settings
-from foresift.models.saved import save_python_model
-from foresift.operators.sampling import sample_rows, with_stratified_fold
+from foresift.functions import quoted
+from foresift.functions.numeric import clip
+from foresift.functions.text import MISSING_CATEGORY
+from foresift.operators.sampling import with_stratified_fold
 from foresift.sources.tables import require_columns, save_table, small_table
-from foresift.sources.workspace import materialize
-
+from foresift.sources.workspace import materialize_sized
+
+# What each setting may be: a range for each numeric type, or a choice of values.
+CONSTRAINTS = {
+    "row_share": {"default": 1.0, "types": {"float": {"min": 0.05, "max": 1.0}}},
+    "column_share": {"default": 1.0, "types": {"float": {"min": 0.05, "max": 1.0}}},
+    "max_depth": {"default": 3, "types": {"int": {"min": 1, "max": 10}}},
+    "n_trees": {"default": 20, "types": {"int": {"min": 1, "max": 5000}}},
+    "learning_rate": {"default": 0.1, "types": {"float": {"min": 0.001, "max": 1.0}, "choice": {"values": ["auto"]}}},
+}
 CONSTRAINT_SCHEMA = "parameter string, type string, default string, min double, max double, allowed array<string>"
 # Spark's trees take no missing values, so these become a number that a split can set apart from all others.
 MISSING = -1e300
+# A level is ranked by its mean label after adding this many average rows.
+LEVEL_SHRINKAGE = 50
+# A tree takes several passes, so small tasks would cost more to start than to run.
+ROWS_PER_TASK = 100_000
 
 
 def constraint_table(spark: SparkSession, constraints: Mapping[str, Mapping] = CONSTRAINTS) -> DataFrame:
@@ -63,20 +75,32 @@ def draw_trials(space: Mapping[str, Mapping | Sequence], trials: int, seed: int)
     return [dict(zip(columns, setting)) for setting in dict.fromkeys(zip(*columns.values()))] or [{}]
 
 
+def _learner(setting: Mapping, seed: int) -> GBTClassifier:
+    setting = {name: rule["default"] for name, rule in CONSTRAINTS.items()} | dict(setting)
+    return GBTClassifier(
+        featuresCol="_features",
+        labelCol="_label",
+        maxIter=setting["n_trees"],
+        maxDepth=setting["max_depth"],
+        stepSize=min(6 / setting["n_trees"], 1) if setting["learning_rate"] == "auto" else setting["learning_rate"],
+        subsamplingRate=setting["row_share"],
+        featureSubsetStrategy=str(float(setting["column_share"])),
+        seed=seed,
+    )
+
+
 @dataclass(frozen=True)
 class TreeSearch:
     """A search for settings that predict the 0/1 ``label`` from ``inputs``, with rows told apart by ``identity``.
 
-    A trial's models are grown in a task each, on a random sample of at most ``max_training_rows`` rows less the fold.
-    The saved model learns from all labelled rows: if there are more than that, as a Spark ML pipeline, which does not
-    replace a model that the folder already holds.
+    Every model is one of Spark's boosted trees, fitted on all its rows, and ``parallel_fits`` are grown at a time.
     """
 
     identity: Sequence[str]
     label: str
     inputs: Sequence[str]
     folds: int = 3
-    max_training_rows: int = 1_000_000
+    parallel_fits: int = 10
     seed: int = 0
 
     def run(self, table: DataFrame, space: Mapping[str, Mapping | Sequence], trials: int, folder: str) -> DataFrame:
@@ -87,23 +111,19 @@ class TreeSearch:
         spark, settings = table.sparkSession, draw_trials(space, trials, self.seed)
         require_columns(table, [*self.identity, self.label, *self.inputs])
         save_table(constraint_table(spark), f"{folder}/constraints")
-        labelled = table.select(*map(quoted, [*self.identity, *self.inputs]), F.col(self.label).alias("_label"))
-        known = labelled.where("_label IN (0, 1)")
-        rows = materialize(with_stratified_fold(known, self.identity, [], self.folds, 0.0, self.seed, "fold"))
-        sample = materialize(sample_rows(rows, self.identity, self.max_training_rows, self.seed))
+        label = F.col(quoted(self.label)).cast("double").alias("_label")
+        known = table.select(*map(quoted, [*self.identity, *self.inputs]), label).where("_label IN (0, 1)")
+        rows = materialize_sized(with_stratified_fold(known, self.identity, [], self.folds, 0.0, self.seed, "fold"))
 
-        tasks = [(trial, fold) for trial in range(len(settings)) for fold in range(1, self.folds + 1)]
-        scored = materialize(self._scored(rows, self._train(sample, settings, tasks), len(settings)))
+        scored = reduce(DataFrame.union, (self._held_out(rows, fold + 1, settings) for fold in range(self.folds)))
         loss = F.expr("avg(-ln(if(_label = 1, probability, 1 - probability))) AS cv_log_loss")
         ranking = sorted((loss, trial) for trial, loss in scored.groupBy("trial").agg(loss).collect())
         listed = [(at + 1, trial, loss, json.dumps(settings[trial - 1])) for at, (loss, trial) in enumerate(ranking)]
         ranked = small_table(spark, listed, "loss_rank int, trial int, cv_log_loss double, settings string")
         save_table(ranked, f"{folder}/trials")
-        if rows.count() > sample.count():
-            self._train_distributed(rows, settings[ranking[0][1] - 1]).save(f"{folder}/best_model")
-        else:
-            for model in self._train(sample, settings, [(trial - 1, 0) for _, trial in ranking[:1]]).values():
-                save_python_model(spark, pickle.loads(model), f"{folder}/best_model")
+        if ranking:
+            encoder, trees = self._fit(rows, [settings[ranking[0][1] - 1]])
+            PipelineModel([*encoder.stages, *trees]).write().overwrite().save(f"{folder}/best_model")
 
         chosen = (F.lit([one[name] for one in settings])[F.col("trial") - 1].alias(name) for name in space)
         # There is one ranked row per trial.
@@ -111,30 +131,41 @@ class TreeSearch:
             "trial", *self.identity, "fold", *chosen, "probability", "cv_log_loss", F.expr("loss_rank = 1 AS is_best")
         )
 
-    def _train(self, sample: DataFrame, settings: list[dict], tasks: list[tuple[int, int]]) -> dict[tuple, bytes]:
-        """The pickled model for each pair of a setting's position and the fold to leave out."""
-
-        def grow(rows: pd.DataFrame) -> pd.DataFrame:
-            trial, fold = tasks[rows["_task"].iloc[0]]
-            training = rows[rows["fold"] != fold].sort_values(list(self.identity))
-            model = BoostedTrees(training[list(self.inputs)], training["_label"].to_numpy(), settings[trial], self.seed)
-            return pd.DataFrame({"task": rows["_task"].iloc[:1], "model": [cloudpickle.dumps(model)]})
-
-        dealt = sample.withColumn("_task", F.explode(constant(list(range(len(tasks))), "array<int>")))
-        groups = dealt.repartition(len(tasks) or 1, "_task").groupBy("_task")
-        return {tasks[task]: model for task, model in groups.applyInPandas(grow, "task int, model binary").collect()}
-
-    def _train_distributed(self, rows: DataFrame, setting: dict) -> PipelineModel:
-        """Spark's boosted trees on all ``rows``. As in the trials, a category's levels are ranked by mean label."""
-        setting = complete_settings(setting)
+    def _held_out(self, rows: DataFrame, fold: int, settings: Sequence[dict]) -> DataFrame:
+        """The fold's rows as each trial scores them after learning from the others; 0.5 if there are no others."""
+        training, scored = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+        chances = [F.lit(0.5)] * len(settings)
+        if not (training.isEmpty() or scored.isEmpty()):
+            encoder, models = self._fit(training, settings)
+            scored = encoder.transform(scored)
+            for at, model in enumerate(models):
+                model.setProbabilityCol(f"_p{at}").setRawPredictionCol("").setPredictionCol("")
+                scored = model.transform(scored)
+                chances[at] = clip(vector_to_array(f"_p{at}")[1], 1e-12, 1 - 1e-12)
+        listed = F.posexplode(F.array(*chances)).alias("trial", "probability")
+        numbered = scored.select(*self.identity, "fold", "_label", listed).withColumn("trial", F.col("trial") + 1)
+        return materialize_sized(numbered)
+
+    def _fit(self, rows: DataFrame, settings: Sequence[dict]) -> tuple[PipelineModel, list[GBTClassificationModel]]:
+        encoder = self._encoder(rows).fit(rows)
+        encoded = encoder.transform(rows).select("_features", "_label").coalesce(rows.count() // ROWS_PER_TASK + 1)
+        try:
+            encoded.persist()
+            with ThreadPoolExecutor(self.parallel_fits) as pool:
+                return encoder, list(pool.map(lambda setting: _learner(setting, self.seed).fit(encoded), settings))
+        finally:
+            encoded.unpersist()
+
+    def _encoder(self, rows: DataFrame) -> Pipeline:
+        """From the inputs to ``_features``, in which a category's levels are ranked by their mean label."""
         numeric = [name for name in self.inputs if isinstance(rows.schema[name].dataType, NumericType)]
         others = [name for name in self.inputs if name not in numeric]
         stages, values = [], [f"double({quoted(name)})" for name in numeric]
         if others:
             levels, codes, means = ([f"_{step}{at}" for at in range(len(others))] for step in ("level", "code", "mean"))
-            texts = ", ".join(f"string({quoted(name)}) AS {level}" for name, level in zip(others, levels))
+            texts = (f"nvl(string({quoted(name)}), '{MISSING_CATEGORY}') AS {to}" for name, to in zip(others, levels))
             stages += [
-                SQLTransformer(statement=f"SELECT *, {texts} FROM __THIS__"),
+                SQLTransformer(statement=f"SELECT *, {', '.join(texts)} FROM __THIS__"),
                 StringIndexer(inputCols=levels, outputCols=codes, handleInvalid="keep"),
                 TargetEncoder(
                     inputCols=codes,
@@ -150,31 +181,5 @@ class TreeSearch:
         stages += [
             SQLTransformer(statement=f"SELECT *, {', '.join(finite)} FROM __THIS__"),
             VectorAssembler(inputCols=inputs, outputCol="_features"),
-            GBTClassifier(
-                featuresCol="_features",
-                labelCol="_label",
-                maxIter=setting["n_trees"],
-                maxDepth=setting["max_depth"],
-                maxBins=BINS,
-                stepSize=setting["learning_rate"],
-                subsamplingRate=setting["row_share"],
-                featureSubsetStrategy=str(float(setting["column_share"])),
-                seed=self.seed,
-            ),
         ]
-        return Pipeline(stages=stages).fit(rows.withColumn("_label", F.col("_label").cast("double")))
-
-    def _scored(self, rows: DataFrame, models: dict[tuple, bytes], trials: int) -> DataFrame:
-        shared = rows.sparkSession.sparkContext.broadcast(models)
-
-        @F.pandas_udf("array<double>")
-        def out_of_fold(inputs: pd.DataFrame, folds: pd.Series) -> pd.Series:
-            chances = np.zeros((len(inputs), trials))
-            for (trial, fold), model in shared.value.items():
-                held_out = (folds == fold).to_numpy()
-                chances[held_out, trial] = pickle.loads(model).predict_proba(inputs[held_out])[:, 1]
-            return pd.Series(list(chances))
-
-        chances = F.posexplode_outer(out_of_fold(F.struct(*map(quoted, self.inputs)), "fold"))
-        scored = rows.select(*self.identity, "fold", "_label", chances.alias("trial", "probability"))
-        return scored.withColumn("trial", F.col("trial") + 1)
+        return Pipeline(stages=stages)

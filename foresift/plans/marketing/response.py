@@ -29,14 +29,9 @@ def hyperparameter_search(
     inputs: Sequence[str] = INPUTS,
     space: Mapping = SEARCH_SPACE,
     trials: int = 10,
-    max_training_rows: int = 1_000_000,
 ) -> DataFrame:
-    """Tune boosted trees over a search space by cross-validated log loss, and save the best model.
-
-    Trials learn from a sample of at most ``max_training_rows`` labelled rows. All labelled rows are scored, and the
-    saved model learns from all of them.
-    """
-    search = TreeSearch(identity, label, inputs, max_training_rows=max_training_rows)
+    """Tune boosted trees over a search space by cross-validated log loss, and save the best model."""
+    search = TreeSearch(identity, label, inputs)
     return search.run(read_table(spark, data_dir, table), space, trials, job_folder(spark, output_dir))
 
 

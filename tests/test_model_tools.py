@@ -43,10 +43,11 @@ def test_search_beats_the_base_rate_and_saves_a_usable_model(spark, tmp_path):
     assert log_loss(rescored["score"], rescored["binary_response"]) < best
 
 
-def test_the_saved_model_learns_from_rows_outside_the_sample(spark, tables_dir, tmp_path):
+def test_a_rerun_replaces_the_saved_model_by_one_that_knows_every_level(spark, tables_dir, tmp_path):
     rows = [{"policy_id": n, "vehicle_make": f"make {n % 100}", "binary_response": n % 2} for n in range(2000)]
     folder, space = tables_dir(policies=[*rows, {"policy_id": -1, "vehicle_make": "unseen"}]), {"n_trees": [5]}
-    hyperparameter_search(spark, folder, str(tmp_path), space=space, trials=1, max_training_rows=20)
+    hyperparameter_search(spark, tables_dir(policies=rows[:1]), str(tmp_path), space=space, trials=1)
+    hyperparameter_search(spark, folder, str(tmp_path), space=space, trials=1)
     scored = score_rows(read_table(spark, folder, "policies"), load_model(spark, f"{tmp_path}/best_model")).toPandas()
     assert len(scored) == 2001 and scored["score"].between(0, 1).all()
     by_label = scored.groupby("binary_response")["score"]
