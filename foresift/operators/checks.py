@@ -73,11 +73,13 @@ def _number_checks(cells: Cells, identifiers: Sequence[str]) -> DataFrame:
 
 
 def _duplicate_check(frame: DataFrame) -> DataFrame:
-    comparable = (
+    comparable = [
         quoted(field.name) if isinstance(field.dataType, AtomicType) else F.to_json(quoted(field.name))
         for field in frame.schema
-    )
-    copies = frame.groupBy(*comparable).agg(F.count("*").alias("_copies"))
+    ]
+    # Rows are shuffled as 128-bit hashes. A hash skips nulls, so it is told where they are.
+    hashes = (F.xxhash64(F.lit(seed), *comparable, *map(F.isnull, comparable)).alias(seed) for seed in "ab")
+    copies = frame.groupBy(*hashes).agg(F.count("*").alias("_copies"))
     counts = copies.selectExpr("'*' AS column_name", "sum(_copies) AS base", "sum(_copies - 1) AS duplicate")
     return _findings(counts, ["duplicate"])
 
@@ -86,7 +88,7 @@ def row_checks(cells: Cells, identifiers: Sequence[str] = ()) -> DataFrame:
     """One row per ``check_name`` and ``column_name`` that affects any rows, with ``n_rows``, ``pct`` and ``severity``.
 
     Covers missing values, stray spaces, special characters, outliers, values crowding at the mean, and copies of whole
-    rows. The ``cells`` must be counted ones. ``identifiers`` are numeric columns whose distribution means nothing.
+    rows. The ``cells`` must be condensed ones. ``identifiers`` are numeric columns whose distribution means nothing.
     """
     parts = [_missing_check(cells), _text_checks(cells), _number_checks(cells, identifiers)]
     pct = 100 * F.col("n_rows") / F.col("base")
@@ -131,7 +133,7 @@ def schema_findings(frame: DataFrame) -> DataFrame:
     return small_table(frame.sparkSession, findings, "check_name string, column_name string, detail string")
 
 
-def profile_findings(cells: Cells, identifiers: Sequence[str] = ()) -> DataFrame:
+def profile_findings(cells: Cells, overview: DataFrame, identifiers: Sequence[str] = ()) -> DataFrame:
     """The findings of the date, type, distribution, correlation, format and variant profiles, with a ``detail``."""
 
     def finding(profile: DataFrame, check: str, n_rows: str, detail: str) -> DataFrame:
@@ -140,10 +142,10 @@ def profile_findings(cells: Cells, identifiers: Sequence[str] = ()) -> DataFrame
         )
 
     correlations = profiling.column_correlations(cells.table, identifiers).withColumnRenamed("column_1", "column_name")
-    variants = variant_groups(cells.texts())
+    variants = variant_groups(cells.distinct_texts())
     findings = [
         finding(profiling.date_formats(cells), "date_format", "n_failing", "'dates written as ' || date_format"),
-        finding(profiling.type_suggestions(cells.table), "type", "n_values", "'could be ' || suggested_type"),
+        finding(overview, "type", "n_values", "'could be ' || suggested_type"),
         finding(profiling.numeric_profile(cells, identifiers), "distribution", "n", "nullif(issues, '')"),
         finding(correlations, "correlation", "n", "lower(strength) || ' with ' || column_2"),
         finding(profiling.text_shapes(cells), "format", "n_matching", "shape"),

@@ -4,7 +4,7 @@ Each profile looks at every row, and covers all the columns it applies to in the
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType,
 
 from foresift.functions import constant, quoted
 from foresift.functions.dates import parse_day
-from foresift.functions.numeric import finite
+from foresift.functions.numeric import add_up, finite
 from foresift.functions.text import VALUE_PATTERNS, case_shapes
 from foresift.operators.ordered import interpolated_quantile, value_distribution
 from foresift.operators.reshape import melt
@@ -35,6 +35,7 @@ DATE_FORMATS = (
     "yyyy-MM-dd HH:mm:ss",
     "dd/MM/yy",
 )
+DATE_START = r"\A[0-9]{2,4}[-/.][0-9]{2}[-/.][0-9]{2}"
 # Texts that stand for true or false.
 BOOLEAN_WORDS = ("yes", "y", "true", "1", "no", "n", "false", "0")
 
@@ -66,6 +67,15 @@ def stack_columns(frame: DataFrame, names: Sequence[str], data_type: str) -> Dat
     return stacked.select(constant(list(names), "array<string>")[F.col("place")].alias("column_name"), "value")
 
 
+def _written_cells(table: DataFrame) -> DataFrame:
+    def text(field: StructField) -> str:
+        value = present(table, field.name)
+        return f"string(double({value}) + 0D)" if isinstance(field.dataType, FLOATING) else f"string({value})"
+
+    texts = table.selectExpr(*(f"{text(field)} AS {quoted(field.name)}" for field in table.schema))
+    return stack_columns(texts, table.columns, "string")
+
+
 @dataclass(frozen=True)
 class Cells:
     """A table's cells as rows of ``column_name``, ``value`` and the number ``n`` of cells that the row stands for."""
@@ -76,14 +86,36 @@ class Cells:
     @classmethod
     def counted(cls, table: DataFrame) -> "Cells":
         """Count and store each column's distinct values as text, with NaN as null, for several profiles to share."""
+        counts = _written_cells(table).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+        return cls(table, materialize_sized(counts))
 
-        def text(field: StructField) -> str:
-            value = present(table, field.name)
-            return f"string(double({value}) + 0D)" if isinstance(field.dataType, FLOATING) else f"string({value})"
-
-        texts = table.selectExpr(*(f"{text(field)} AS {quoted(field.name)}" for field in table.schema))
-        stacked = stack_columns(texts, table.columns, "string")
-        return cls(table, materialize_sized(stacked.groupBy("column_name", "value").agg(F.count("*").alias("n"))))
+    @classmethod
+    def condensed(
+        cls, table: DataFrame, overview: DataFrame, identifiers: Sequence[str], patterns: Iterable[str]
+    ) -> "Cells":
+        """Like :meth:`counted`, for checks that need not know every value.
+
+        Only measures, dates and the frequent texts of the :func:`column_overview` are told apart by their value. Other
+        texts are counted by their shapes and the ``patterns`` that they match, and one stands for all that agree in
+        these. So neither ``identifiers`` nor free text is shuffled.
+        """
+        measures, texts = columns_of_type(table, NumericType, identifiers), columns_of_type(table, StringType)
+        others = table.drop(*measures, *texts).columns
+        masked = table.withColumns({name: F.expr(f"nvl2({present(table, name)}, 0, NULL)") for name in others})
+        frequent = "".join(f", {hashed}L" for (hashed,) in overview.select(F.explode("frequent")).collect())
+        value = F.col("value")
+        is_rare = F.col("column_name").isin(texts) & F.expr(f"xxhash64(value) NOT IN (0L{frequent})")
+        is_pooled = is_rare & (F.trim(value) != "") & ~value.rlike(DATE_START)
+        traits = [*case_shapes(value).values(), *map(value.rlike, [*VALUE_PATTERNS.values(), *patterns])]
+        shape = F.when(is_pooled, add_up(trait.cast("int") * 2**bit for bit, trait in enumerate(traits)))
+        shaped = _written_cells(masked).withColumn("shape", shape)
+        pools = shaped.groupBy("column_name", "shape", F.when(F.isnull("shape"), value))
+        counts = pools.agg(F.min(value).alias("value"), F.count("*").alias("n"))
+        return cls(table, materialize_sized(counts.selectExpr("column_name", "value", "n", "isnull(shape) AS exact")))
+
+    def distinct_texts(self) -> DataFrame:
+        """Like :meth:`texts` for condensed cells, with null for the texts that were not told apart."""
+        return self.texts().withColumn("value", F.when(F.col("exact"), F.col("value")))
 
     def of(self, names: Sequence[str], data_type: str) -> DataFrame:
         """The cells of the named columns."""
@@ -230,35 +262,51 @@ def duplicate_report(frame: DataFrame, top: int = 3, widest: int = 4) -> DataFra
     return small_table(frame.sparkSession, results, "subset_rank int, column_set string, n_duplicates long, pct double")
 
 
+def _type_verdict(frame: DataFrame, name: str) -> str:
+    value = present(frame, name)
+    kind = frame.schema[name].dataType
+    rules = {}
+    if isinstance(kind, StringType):
+        number = f"translate(trim({value}), ',$', '')"
+        rules = {
+            "boolean": f"lower(trim({value})) IN {BOOLEAN_WORDS}",
+            "integer": rf"{number} RLIKE r'\A[+-]?[0-9]+\z'",
+            "float": rf"{number} RLIKE r'\A[+-]?[0-9]+(\.[0-9]*)?\z'",
+        }
+    elif isinstance(kind, FLOATING):
+        rules = {"integer": f"{value} = rint({value}) AND abs({value}) < double('inf')"}
+    elif isinstance(kind, IntegralType):
+        rules = {"boolean": f"{value} IN (0, 1)"}
+    verdicts = "".join(f"if(bool_and({rule}), '{suggestion}', NULL), " for suggestion, rule in rules.items())
+    return f"count({value}) AS n_values, coalesce({verdicts}string(NULL)) AS suggested_type"
+
+
 def type_suggestions(frame: DataFrame) -> DataFrame:
     """For every column its ``n_values`` and a narrower ``suggested_type`` that all of them fit, if there is one."""
+    return aggregate_columns(frame, {name: _type_verdict(frame, name) for name in frame.columns})
 
-    def judged(name: str) -> str:
-        value = present(frame, name)
-        kind = frame.schema[name].dataType
-        rules = {}
-        if isinstance(kind, StringType):
-            number = f"translate(trim({value}), ',$', '')"
-            rules = {
-                "boolean": f"lower(trim({value})) IN {BOOLEAN_WORDS}",
-                "integer": rf"{number} RLIKE r'\A[+-]?[0-9]+\z'",
-                "float": rf"{number} RLIKE r'\A[+-]?[0-9]+(\.[0-9]*)?\z'",
-            }
-        elif isinstance(kind, FLOATING):
-            rules = {"integer": f"{value} = rint({value}) AND abs({value}) < double('inf')"}
-        elif isinstance(kind, IntegralType):
-            rules = {"boolean": f"{value} IN (0, 1)"}
-        verdicts = "".join(f"if(bool_and({rule}), '{suggestion}', NULL), " for suggestion, rule in rules.items())
-        return f"count({value}) AS n_values, coalesce({verdicts}string(NULL)) AS suggested_type"
-
-    return aggregate_columns(frame, {name: judged(name) for name in frame.columns})
+
+def column_overview(frame: DataFrame, min_share: float) -> DataFrame:
+    """The stored :func:`type_suggestions`, and the hashes of each text column's ``frequent`` values.
+
+    They come from a sketch whose counts are never too low, so every value that fills ``min_share`` is among them.
+    """
+    texts, size = columns_of_type(frame, StringType), math.ceil(4 / min_share)
+
+    def described(name: str) -> str:
+        sketch = f"approx_top_k(xxhash64({quoted(name) if name in texts else 0}), {size}, {size})"
+        return f"{_type_verdict(frame, name)}, {sketch} AS sketch"
+
+    overview = aggregate_columns(frame, {name: described(name) for name in frame.columns})
+    frequent = f"filter(sketch, one -> one.count >= greatest(floor({min_share}D * n_values), 2)).item AS frequent"
+    return materialize_sized(overview.selectExpr("* EXCEPT (sketch)", frequent))
 
 
 def date_formats(cells: Cells) -> DataFrame:
     """The text columns in which most values fit one of ``DATE_FORMATS``, with the numbers that fit and fail it."""
     values = cells.texts().where("trim(value) <> ''")
     # Dates repeat, so each distinct candidate is parsed once. All other texts are counted together under null.
-    candidate = F.when(F.col("value").rlike(r"\A[0-9]{2,4}[-/.][0-9]{2}[-/.][0-9]{2}"), F.col("value"))
+    candidate = F.when(F.col("value").rlike(DATE_START), F.col("value"))
     counted = values.groupBy("column_name", candidate.alias("value")).agg(F.sum("n").alias("n"))
     fits = [
         F.struct(

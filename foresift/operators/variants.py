@@ -7,8 +7,10 @@ from foresift.functions.text import normal_form
 from foresift.operators.graph import connected_components
 from foresift.sources.workspace import materialize
 
+FREQUENT_SHARE = 0.001
 
-def variant_groups(values: DataFrame, min_share: float = 0.001, similarity: float = 0.8) -> DataFrame:
+
+def variant_groups(values: DataFrame, min_share: float = FREQUENT_SHARE, similarity: float = 0.8) -> DataFrame:
     """Group the frequent values of each column that are written alike. ``values`` are ``profiling.Cells``.
 
     A value is frequent if it fills two rows and ``min_share`` of its column, nulls included, so a column has at most

@@ -10,11 +10,17 @@ from pyspark.sql.types import NumericType
 from foresift.catalog import job
 from foresift.functions import quoted
 from foresift.operators import profiling
-from foresift.operators.checks import profile_findings, row_checks, schema_findings, special_character_counts
+from foresift.operators.checks import (
+    TEXT_FAULTS,
+    profile_findings,
+    row_checks,
+    schema_findings,
+    special_character_counts,
+)
 from foresift.operators.dictionary import describe_columns
 from foresift.operators.importance import redundant_pairs
 from foresift.operators.profiling import Cells
-from foresift.operators.variants import variant_groups
+from foresift.operators.variants import FREQUENT_SHARE, variant_groups
 from foresift.sources.locations import CSV_KINDS, Location, parquet_tables
 from foresift.sources.tables import log_report, read_table, save_table, spread
 from foresift.sources.workspace import job_folder, materialize
@@ -29,8 +35,9 @@ def run_quality_report(
     """Run every check on one table and save the findings. Those of the profiles and the schema have a ``detail``."""
     # The checks read the table four times, and CSV would be parsed anew each time.
     table = materialize(source.read(spark)) if source.kind in CSV_KINDS else source.read(spark)
-    cells = Cells.counted(table)
-    parts = [row_checks(cells, identifiers), schema_findings(table), profile_findings(cells, identifiers)]
+    overview = profiling.column_overview(table, FREQUENT_SHARE)
+    cells = Cells.condensed(table, overview, identifiers, TEXT_FAULTS.values())
+    parts = [row_checks(cells, identifiers), schema_findings(table), profile_findings(cells, overview, identifiers)]
     report = output.overwrite(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts))
     log_report("Missing cells", report.where("check_name = 'missing'").selectExpr("coalesce(sum(n_rows), 0) AS total"))
     return report

@@ -1,8 +1,9 @@
 """How much work jobs do, as their data or the cluster grows."""
 
 from foresift.operators.skew import MIN_HOT_ROWS, MIN_HOT_ROWS_SETTING
-from foresift.plans.quality.profiles import data_quality_report
+from foresift.plans.quality.profiles import data_quality_report, run_quality_report
 from foresift.plans.retail.baskets import order_history_features
+from foresift.sources.locations import Location
 from foresift.sources.workspace import matching_paths, scratch, session_setting, store
 from tests.event_log import recorded
 from tests.support import data_dir
@@ -35,6 +36,18 @@ def test_quality_report_scans_its_input_four_times(spark):
     assert sum("loan_profiles.parquet" in operator for operator in recording.operators) == 4
 
 
+def test_quality_report_shuffles_neither_ids_nor_free_text(spark, tmp_path):
+    source, output = (Location("parquet", f"{tmp_path}/{name}") for name in ("rows", "report"))
+    note = "CASE id % 100 WHEN 0 THEN 'Call back' WHEN 1 THEN 'call  back' WHEN 2 THEN id || ';' ELSE hex(id) END"
+    source.overwrite(spark.range(30_000, numPartitions=2).selectExpr("id", f"{note} AS note"))
+    with recorded(spark) as recording:
+        report = run_quality_report(spark, source, output, ["id"]).collect()
+    # One hash per row is left, for finding copies.
+    assert recording.shuffled_rows < 31_000
+    counts = {row.check_name: row.n_rows for row in report if row.check_name != "format"}
+    assert counts == {"special_character": 300, "double_space": 300, "text_variant": 300}
+
+
 def test_scratch_removes_only_what_was_stored_within_it(spark):
     before = store(spark.range(1))
     with scratch(spark):
