@@ -1,7 +1,8 @@
 """Changes of shape: totals and margins, nested cells to columns, and columns to rows."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from foresift.functions.arrays import array_sum
 from foresift.functions.numeric import is_finite
 
 ALL = "All"
-MAX_PIVOT_COLUMNS = 10_000
+PIVOT_COLUMNS = 1_000
 
 
 def with_margins(
@@ -104,17 +105,26 @@ def last_explanations(explanations: Column) -> Column:
     return once(explanations, unrepeated)
 
 
-def strengths_by_feature(frame: DataFrame, feature: str, strength: str) -> DataFrame:
-    """Replace numbered column pairs by one column ``strength_<feature>`` for every feature that they name."""
+def strengths_by_feature(
+    frame: DataFrame, feature: str, strength: str, width: int = PIVOT_COLUMNS
+) -> Iterator[DataFrame]:
+    """Replace numbered column pairs by one column ``strength_<feature>`` for every feature that they name.
+
+    The features come in order, in as many tables of at most ``width`` of them as they need, and in at least one.
+    """
     entries = last_explanations(gather_explanations(frame, feature, strength))
-    named = frame.select(F.explode(entries.feature)).distinct().take(MAX_PIVOT_COLUMNS + 1)
-    if len(named) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"More than {MAX_PIVOT_COLUMNS} features are too many for one column each.")
     numbered = "|".join(re.escape(pattern).replace(r"\{\}", r"\d+") for pattern in (feature, strength))
-    kept, features = [name for name in frame.columns if not re.fullmatch(numbered, name)], sorted(n for n, in named)
+    kept = [name for name in frame.columns if not re.fullmatch(numbered, name)]
     mapped = frame.withColumn("_strengths", F.map_from_arrays(entries.feature, entries.strength))
-    wide = mapped.select(*map(quoted, kept), *(F.col("_strengths")[name] for name in features))
-    return wide.toDF(*distinct_names([*kept, *(f"strength_{name}" for name in features)]))
+
+    def pivoted(features: list[str]) -> DataFrame:
+        wide = mapped.select(*map(quoted, kept), *(F.col("_strengths")[name] for name in features))
+        return wide.toDF(*distinct_names([*kept, *(f"strength_{name}" for name in features)]))
+
+    named = (name for (name,) in frame.select(F.explode(entries.feature)).distinct().orderBy("col").toLocalIterator())
+    yield pivoted(list(islice(named, width)))
+    while group := list(islice(named, width)):
+        yield pivoted(group)
 
 
 def explanation_strength(explanations: ColumnOrName, feature: str) -> Column:
@@ -130,3 +140,18 @@ def fill_by_type(frame: DataFrame, number: float = -9999, text: str = "") -> Dat
         quoted(f.name): fill for f in frame.schema for kind, fill in defaults.items() if isinstance(f.dataType, kind)
     }
     return frame.fillna(fills) if fills else frame
+
+
+def tidy_scored_columns(scored: DataFrame) -> DataFrame:
+    """Undo what merging a scoring service's output with its input does to the column names.
+
+    Of two columns ``<name>_x`` and ``<name>_y`` the first stays, as ``<name>``. The one ``<target>_PREDICTION`` becomes
+    ``prediction``, and the names of its intervals, ``PREDICTION_...``, are put in lower case.
+    """
+    twins = [name[:-2] for name in scored.columns if name.endswith("_x") and f"{name[:-2]}_y" in scored.columns]
+    predictions = [name for name in scored.columns if name.endswith("_PREDICTION")]
+    if len(predictions) > 1:
+        raise ValueError(f"Expected one column of predictions, found {predictions}.")
+    intervals = {name: name.lower() for name in scored.columns if name.startswith("PREDICTION_")}
+    names = {f"{name}_x": name for name in twins} | dict.fromkeys(predictions, "prediction") | intervals
+    return scored.drop(*(f"{name}_y" for name in twins)).withColumnsRenamed(names)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from foresift.catalog import job
 from foresift.functions.numeric import finite, nan_to_null
 from foresift.operators.forecast_errors import error_metrics
-from foresift.operators.reshape import ALL, melt, spread_values, with_margins
+from foresift.operators.reshape import ALL, melt, spread_values, tidy_scored_columns, with_margins
 from foresift.operators.skew import salted_join
 from foresift.plans.demand.inputs import SERIES, SERIES_WEEK, read_demand, read_forecasts
 from foresift.sources.files import clean_column_names, write_csv
 from foresift.sources.keyed_table import KeyedTable
+from foresift.sources.locations import Location
 from foresift.sources.tables import log_report, read_table, save_table
 from foresift.sources.workspace import job_folder, materialize
 
@@ -50,9 +51,14 @@ def cold_start_assembly(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 @job
-def what_if_scenarios(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Put demand history and the forecasts with and without promotion into one table for planners."""
-    runs = read_table(spark, data_dir, "demand_forecasts")
+def what_if_scenarios(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, export: Location | None = None
+) -> DataFrame:
+    """Put demand history and the forecasts with and without promotion into one table for planners.
+
+    The forecasts are the stored ones, or those of a scoring service's ``export``.
+    """
+    runs = tidy_scored_columns(export.read(spark) if export else read_table(spark, data_dir, "demand_forecasts"))
     scenarios = ("promo_off", "promo_on")
     side_by_side = spread_values(
         runs, SERIES_WEEK, "run_name", nan_to_null("prediction"), dict(zip(scenarios, scenarios))

@@ -1,5 +1,6 @@
 """Inputs for marketing-mix models: calendar checks, revenue history, carried-over spend and holidays."""
 
+import re
 from collections.abc import Sequence
 from itertools import product
 
@@ -31,6 +32,8 @@ MARKET_WEEK = ["market_id", "week_start"]
 CHANNELS = ("tv", "ooh", "print", "search", "social")
 SPENDS = tuple(f"{channel}_spend" for channel in CHANNELS)
 LEAST_ADSTOCK = 1.0
+# Column names often have an underscore for the decimal point.
+ADSTOCK_NAME = re.compile(rf"({'|'.join(CHANNELS)})(?![a-z]).*L=(\d+), P=(\d+), D=(\d+(?:[._]\d+)?)")
 CARRY_OVER_GRID = tuple(CarryOver(*setting) for setting in product((4, 8, 12), range(4), (0.6, 0.8)))
 
 
@@ -39,6 +42,13 @@ def read_weeks(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "marketing_weeks").select(*MARKET_WEEK, *columns).distinct()
 
 
+def named_carry_over(feature: str) -> tuple[str, CarryOver]:
+    """The channel that a feature's name starts with, and the length, peak and decay that are written in it."""
+    if not (found := ADSTOCK_NAME.match(feature)):
+        raise ValueError(f"{feature!r} does not name one of {CHANNELS} with L=, P= and D=.")
+    return found[1], CarryOver(int(found[2]), int(found[3]), float(found[4].replace("_", ".")))
+
+
 @job
 def marketing_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer how often each market reports, and list the dates that are missing from that rhythm or fall outside it."""
@@ -53,20 +63,24 @@ def marketing_mix_features(
     length: int = 7,
     peak: int = 1,
     decay: float = 0.8,
+    tuned: Sequence[str] = (),
 ) -> DataFrame:
-    """Build the marketing-mix training table: earlier revenue, its trailing means, and each channel's adstock."""
-    carry_over = CarryOver(length, peak, decay)
+    """Build the marketing-mix training table: earlier revenue, its trailing means, and each channel's adstock.
+
+    ``tuned`` gives channels a carry-over of their own, by a model's feature names such as ``tv (L=8, P=2, D=0_6)``.
+    """
+    carry_overs = dict.fromkeys(CHANNELS, CarryOver(length, peak, decay)) | dict(map(named_carry_over, tuned))
     weeks = materialize(read_weeks(spark, data_dir, "revenue", *SPENDS))
     log_report("Missing values", missing_values(weeks).where("n_missing > 0"))
     log_report("Irregular dates", date_problems(weeks, MARKET, "week_start").groupBy("problem").count())
-    window = series_window(MARKET, "week_start")
+    window, longest = series_window(MARKET, "week_start"), max(carry_overs.values()).length
     revenue = finite("revenue")
-    recent = weeks.withColumns({spend: recent_values(spend, length, window) for spend in SPENDS})
+    recent = weeks.withColumns({spend: recent_values(spend, longest, window) for spend in SPENDS})
     features = recent.select(
         *MARKET_WEEK,
         *(F.lag(revenue, rows).over(window).alias(f"revenue_lag_{rows}") for rows in (1, 4, 12)),
         *(trailing_mean(revenue, span, 7, MARKET, "week_start").alias(f"revenue_avg_{span}") for span in (4, 12)),
-        *(carry_over.adstock(f"{channel}_spend", LEAST_ADSTOCK).alias(f"{channel}_adstock") for channel in CHANNELS),
+        *(own.adstock(f"{name}_spend", LEAST_ADSTOCK).alias(f"{name}_adstock") for name, own in carry_overs.items()),
     )
     return save_table(features, f"{job_folder(spark, output_dir)}/mix_features")
 

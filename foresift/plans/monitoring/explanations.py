@@ -87,12 +87,14 @@ def request_log_export(
 def explanation_columns_gather(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the explanation lists into numbered columns for a flat file, and gather those back by feature.
 
-    If a request names a feature twice, its last entry counts. The strengths are also saved as one column per feature.
+    If a request names a feature twice, its last entry counts. The strengths are also saved as one column per feature,
+    with a further numbered table for each further thousand features.
     """
     folder, lists = job_folder(spark, output_dir), ("explanations_feature", "explanations_strength")
     requests = read_requests(spark, data_dir, *(F.col(name.replace("_", ".")).alias(name) for name in lists))
     [longest] = read_table(spark, data_dir, "prediction_log").agg(F.max(F.array_size("explanations"))).first()
     flat = save_table(flatten(requests, dict.fromkeys(lists, longest or 1)), f"{folder}/flat_explanations")
     numbered = [f"{name}_{{}}" for name in lists]
-    save_table(strengths_by_feature(flat, *numbered), f"{folder}/strengths_by_feature")
+    for number, columns in enumerate(strengths_by_feature(flat, *numbered)):
+        save_table(columns, f"{folder}/strengths_by_feature{f'_{number + 1}' if number else ''}")
     return flat.select("request_id", F.inline(last_explanations(gather_explanations(flat, *numbered))))

@@ -11,6 +11,7 @@ from foresift.functions.distributions import shapiro_wilk_p
 from foresift.operators.dictionary import describe_columns
 from foresift.operators.hierarchy import holdout_comparison
 from foresift.operators.profiling import type_suggestions
+from foresift.operators.reshape import strengths_by_feature
 from foresift.operators.signals import spectral_summaries
 from foresift.plans.aviation.delays import flight_panel_features
 from foresift.plans.churn.framing import churn_labels_monthly
@@ -64,6 +65,9 @@ def test_gathered_explanations_keep_positions_and_case(spark, tables_dir, tmp_pa
     wide = spark.read.parquet(f"{tmp_path}/strengths_by_feature")
     assert wide.columns == ["request_id", "deployment_id", "strength_Age", "strength_age_2"]
     assert_rows(wide, [(1, None, None, 3.0), (2, None, None, None)])
+    flat = spark.read.parquet(f"{tmp_path}/flat_explanations")
+    groups = strengths_by_feature(flat, "explanations_feature_{}", "explanations_strength_{}", width=1)
+    assert [group.columns[2:] for group in groups] == [["strength_Age"], ["strength_age"]]
 
 
 def test_equal_bin_edges_merge_and_empty_bins_keep_their_number(spark, tables_dir):
