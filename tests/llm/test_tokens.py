@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from foresift.llm import words
 from foresift.llm.addressable_codes import AddressableCodes, ArrayReader
-from foresift.llm.length_buckets import bucketed_batches, optimal_boundaries, token_lengths
+from foresift.llm.length_buckets import bucketed_batches, optimal_boundaries, token_ids, token_lengths
 from foresift.llm.token_files import TokenShard, read_token_files, token_checksums, write_token_files
 from foresift.llm.tokenizer import Encoder, vocabulary_file
 from tests.llm.conftest import odd_rows, prose
@@ -125,6 +125,14 @@ def test_batches_hold_every_token_once_within_their_budget(corpus):
         assert len(batch) == 300 // limit or (is_last and len(batch) < 300 // limit)
 
 
+def test_odd_rows_are_packed_in_four_bytes_if_the_end_id_needs_them(corpus):
+    rows, end = odd_rows(), 70_000
+    packed = bucketed_batches(token_ids(corpus(rows), TOKENIZER, end), 64, n_buckets=1, batch_tokens=300).collect()
+    padded = [[*ids, *[end] * (64 - len(ids) % 64)] for ids in plain_ids(row[1] for row in rows)]
+    expected = Counter(tuple(ids[at : at + 64]) for ids in padded for at in range(0, len(ids), 64))
+    assert Counter(tuple(np.frombuffer(row.ids, "<u4").tolist()) for row in packed) == expected
+
+
 def test_rows_without_tokens_give_no_sequence(table):
     lengths = table([(1, None), (2, 0), (3, 5), (3, 5)], "doc_id long, n_tokens int")
     assert_rows(bucketed_batches(lengths), [(3, 0, 5, 0, 5, 0, 0), (3, 0, 5, 0, 5, 0, 1)])
