@@ -6,14 +6,16 @@ A running total places each unit among its group's tokens, Spark lists the windo
 at the offsets of their first and last tokens. Only one chunk's pieces ever meet in a task.
 """
 
+import base64
 import os
 import re
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,22 +28,42 @@ from foresift.sources.workspace import store
 
 CACHED_WORDS = 500_000
 WORDS_PER_CALL = 2048
+# The usual split of byte-level BPE: contractions, letters, digits, other signs and white space.
+BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _WORD = re.compile(f"[{SPACES}]*+[^{SPACES}]+|[{SPACES}]+")
 _PROBE = "It's  one,\tof the:\n\n 2 Élan?\r\n漢 字; \xa0x.\n"
 
+# For each text, the ids of its tokens and the characters at which they end.
+Encoder = Callable[[list[str]], Iterator[tuple[list[int], tuple[int, ...]]]]
+
+
+def _json_encoder(definition: str) -> Encoder:
+    # Spark gives a task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens, tokenizer.post_processor = True, None
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return lambda texts: ((one.ids, tuple(end for _, end in one.offsets)) for one in tokenizer.encode_batch(texts))
+
+
+def _rank_encoder(definition: str, split: str) -> Encoder:
+    """Each line of the ``definition`` has a token's bytes in Base64, and its rank."""
+    fields = definition.split()
+    ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]), strict=True))
+    encoding = tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=ranks, special_tokens={})
+    begun = {rank: len(token.translate(None, _CONTINUATION_BYTES)) for token, rank in ranks.items()}
+    return lambda texts: ((ids, tuple(accumulate(map(begun.get, ids)))) for ids in map(encoding.encode_ordinary, texts))
+
 
 class SubwordOffsets:
     """Where the tokens of a text end, worked out once for each distinct word."""
 
-    def __init__(self, definition: str) -> None:
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens, self._tokenizer.post_processor = True, None
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+    def __init__(self, suffix: str, definition: str, split: str = BYTE_LEVEL_SPLIT) -> None:
+        self._encode = _json_encoder(definition) if suffix == ".json" else _rank_encoder(definition, split)
         self._known: dict[str, tuple[int, ...]] = {}
-        whole, *words = (encoding.ids for encoding in self._tokenizer.encode_batch([_PROBE, *_WORD.findall(_PROBE)]))
+        whole, *words = (ids for ids, _ in self._encode([_PROBE, *_WORD.findall(_PROBE)]))
         if whole != list(chain(*words)):
             raise ValueError("The vocabulary must start a new token wherever white space follows a visible character.")
 
@@ -61,8 +83,7 @@ class SubwordOffsets:
         new, found = list({word for word, known in zip(words, ends) if known is None}), {}
         for at in range(0, len(new), WORDS_PER_CALL):
             call = new[at : at + WORDS_PER_CALL]
-            for word, encoding in zip(call, self._tokenizer.encode_batch(call)):
-                found[word] = tuple(end for _, end in encoding.offsets)
+            found |= {word: own for word, (_, own) in zip(call, self._encode(call))}
         # Common words come early, so the first ones are worth keeping.
         if len(self._known) < CACHED_WORDS:
             self._known |= found
@@ -87,7 +108,14 @@ def _units(documents: DataFrame) -> DataFrame:
 
 
 def token_chunks(
-    documents: DataFrame, text: str, group: str, order: str, vocabulary: str, budget: int, overlap: int = 0
+    documents: DataFrame,
+    text: str,
+    group: str,
+    order: str,
+    vocabulary: str,
+    budget: int,
+    overlap: int = 0,
+    split: str = BYTE_LEVEL_SPLIT,
 ) -> DataFrame:
     """Per ``group``: ``chunk_no``, ``n_tokens`` and ``chunk_text`` of its texts, joined in ``order`` by one space.
 
@@ -95,18 +123,22 @@ def token_chunks(
     the first that reaches the end. No character is broken, and without overlap the chunks give back the joined text.
     ``order`` must tell a group's rows apart. Null texts are left out, and an empty joined text has no chunks.
 
-    The ``vocabulary`` is a JSON file of the tokenizers library, read where the application starts. The names of its
-    special tokens count as ordinary text.
+    The ``vocabulary`` is read where the application starts. It is a ``.json`` file of the tokenizers library, or a
+    ``.tiktoken`` file of ranks, whose merges stay within the matches of ``split``. The names of special tokens count
+    as ordinary text. A vocabulary whose tokens reach from a visible character into white space is refused.
     """
     if not 0 <= overlap < budget:
         raise ValueError(f"The overlap must be at least 0 and below the budget, got {overlap} and {budget}.")
-    definition, step = Path(vocabulary).read_text(encoding="utf-8"), budget - overlap
-    SubwordOffsets(definition)
+    path, step = Path(vocabulary), budget - overlap
+    if path.suffix not in (".json", ".tiktoken"):
+        raise ValueError(f"Chunking needs a .json or .tiktoken vocabulary, not {path.name}.")
+    definition = path.suffix, path.read_text(encoding="utf-8"), split
+    SubwordOffsets(*definition)
     shipped = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def offsets() -> SubwordOffsets:
         if "built" not in shipped.value:
-            shipped.value["built"] = SubwordOffsets(shipped.value["definition"])
+            shipped.value["built"] = SubwordOffsets(*shipped.value["definition"])
         return shipped.value["built"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -86,7 +86,7 @@ def token_budget_chunks(
     """Join each source's texts and cut them into chunks of as many tokens as a summarising model can read.
 
     ``group`` may be any column of the documents; ``doc_id`` chunks each on its own. A null name counts as the empty
-    one. The default ``vocabulary`` is the byte-level one in the folder that ``TOKENIZER_DIR`` names.
+    one. The ``vocabulary`` is a ``.json`` or ``.tiktoken`` file, by default the byte-level one in ``TOKENIZER_DIR``.
     """
     documents = read_table(spark, data_dir, "documents").fillna("", [group])
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)

@@ -14,6 +14,7 @@ from foresift.plans.corpus.documents import knowledge_base_chunks, token_budget_
 from tests.support import assert_rows, read_rows
 
 BYTE_LEVEL, WORD_LEVEL = (f"{os.environ['TOKENIZER_DIR']}/{name}.json" for name in ("byte_bpe_50k", "word_bpe_49k"))
+BYTE_RANKS = BYTE_LEVEL.removesuffix(".json") + ".tiktoken"
 FRAGMENTS = ["the", "'s", "é", "漢字", "😀", ".", " ", " ", "\n", "\n\n", "\xa0", "\x1f", "x" * 9, "<|endoftext|>"]
 
 
@@ -48,6 +49,20 @@ def test_tokens_are_those_of_the_joined_text(table, budget, overlap, vocabulary)
         assert rebuilt == " ".join(text for _, group, text in rows[:300] if group == "hot")
 
 
+def test_a_rank_file_cuts_where_the_same_vocabulary_as_json_does(table):
+    rows = [(n, f"g{n % 3}", text) for n, text in enumerate([*awkward_texts(200, 12), None])]
+    chunks = token_chunks(table(rows, "id int, kind string, body string"), "body", "kind", "id", BYTE_RANKS, 5, 2)
+    assert_rows(chunks, plain_token_chunks(rows, 5, 2))
+
+
+def test_unusable_splits_and_formats_are_refused(table):
+    documents = table([], "id int, text string")
+    with pytest.raises(ValueError, match="new token"):
+        token_chunks(documents, "text", "id", "id", BYTE_RANKS, 5, split=r"(?s).{1,3}")
+    with pytest.raises(ValueError, match="pieces.model"):
+        token_chunks(documents, "text", "id", "id", "pieces.model", 5)
+
+
 def test_a_character_goes_with_its_first_byte(spark, tables_dir):
     folder = tables_dir(documents=[{"doc_id": 7, "text": "a😀b"}])
     expected = [(7, number, 1, text) for number, text in enumerate(["a", "😀", "", "b"])]
