@@ -6,6 +6,9 @@ only if one of them is fresh at that hub. A pass costs the same for every vector
 
 Exact searches for a few hundred drawn vectors tell the recall after each pass. If the graph settles short of the goal,
 its degree is raised, so the recall holds for any data and only the cost depends on how many dimensions they fill.
+
+A pass shuffles every vector to dozens of hubs, and a large graph that starts at random needs ever more and wider
+passes. So it starts from a search of the cells around each vector instead, of as many as the exact searches call for.
 """
 
 import logging
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 
 from foresift.functions.draws import random_bits
 from foresift.models import NotConverged
+from foresift.models.vector_cells import cell_proposals, fit_centres, probes_needed
 from foresift.operators.batches import from_bytes, from_matrix, to_bytes, to_numbers
 from foresift.operators.neighbors import closest_found, ranked_others
 from foresift.operators.ordered import row_numbers
@@ -41,6 +45,8 @@ TRIAL_QUERIES = 500
 PROPOSALS = 4
 # The first meetings are between vectors that are close in one of this many random orders.
 ORDERS = 2
+# A graph of more vectors than this starts from cells, and aims above the recall so that it seldom needs another pass.
+RANDOM_START_VECTORS, START_RECALL = 4096, 0.95
 # The graph has settled once a pass finds less than this share of the missing neighbours and renews less than that of
 # the edges.
 LEAST_PROGRESS, LEAST_CHURN = 0.15, 0.25
@@ -167,7 +173,7 @@ def _best_edges(edges: DataFrame | None, proposals: DataFrame, degree: int) -> D
 
 
 def _trials(nodes: DataFrame, k: int, seed: int) -> DataFrame:
-    """At most ``TRIAL_QUERIES`` drawn nodes, each with the similarity ``needed`` to be among its ``k`` nearest."""
+    """At most ``TRIAL_QUERIES`` drawn nodes, with their exact ``hits`` and the similarity ``needed`` to be one."""
 
     @F.arrow_udf("array<float>")
     def unpacked(packed: pa.Array) -> pa.Array:
@@ -176,7 +182,19 @@ def _trials(nodes: DataFrame, k: int, seed: int) -> DataFrame:
     drawn = nodes.orderBy(random_bits(seed, "trial", "node"), "node").limit(TRIAL_QUERIES)
     corpus, queries = (side.select("node", unpacked("unit")).toDF("id", "vector") for side in (nodes, drawn))
     hits = cosine_search(corpus, queries, k + 1).groupBy(F.col("query_id").alias("node"))
-    return store(hits.agg(F.expr("min(similarity) - 1e-6 AS needed")))
+    return store(hits.agg(F.expr("min(similarity) - 1e-6 AS needed"), F.collect_list("id").alias("hits")))
+
+
+def _cell_start(nodes: DataFrame, n: int, trials: DataFrame, k: int, seed: int, compared: Accumulator) -> DataFrame:
+    """Candidate edges from as many cells around each node as hold ``START_RECALL`` of the trials' true neighbours."""
+    # There are k pairs for each trial.
+    pairs = trials.selectExpr("node", "explode(hits) AS hit").where("hit <> node")
+    asked = nodes.join(F.broadcast(pairs), "node").selectExpr("unit AS query", "hit AS node")
+    ends = nodes.join(F.broadcast(asked), "node").select("query", "unit").toArrow()
+    centres = fit_centres(nodes, n, seed)
+    probes = probes_needed(centres, *(from_bytes(side, np.float32) for side in ends.columns), START_RECALL)
+    logger.info("Each vector searches %d of %d cells", probes, len(centres))
+    return cell_proposals(nodes, centres, probes, k, compared)
 
 
 def _build(vectors: DataFrame, path: str, k: int, degree: int, seed: int) -> None:
@@ -194,7 +212,9 @@ def _build(vectors: DataFrame, path: str, k: int, degree: int, seed: int) -> Non
     goal = RECALL + 2 * math.sqrt(RECALL * (1 - RECALL) / TRIAL_QUERIES)
     edges, recall, restart = None, 0.0, True
     for passes in range(1, MAX_PASSES + 1):
-        if restart:
+        if edges is None and n > RANDOM_START_VECTORS:
+            proposals = _cell_start(nodes, n, trials, k, seed, compared)
+        elif restart:
             proposals = _proposals(_random_hubs(nodes, n, degree, seed + passes), degree, compared)
         else:
             proposals = _proposals(_graph_hubs(nodes, edges, degree, seed + passes), PROPOSALS, compared)

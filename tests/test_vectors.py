@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from foresift.models import NotConverged
+from foresift.models import NotConverged, vector_cells
 from foresift.models.kmeans import assign_clusters, fit_kmeans
 from foresift.models.projection import latent_coordinates, principal_components
 from foresift.models.vector_index import VectorIndex
@@ -15,6 +15,7 @@ from foresift.plans.corpus.embeddings import (
     vector_search_approx,
 )
 from foresift.plans.corpus.short_texts import char_ngram_tfidf, tfidf_svd_features
+from tests.event_log import recorded
 from tests.support import assert_rows, data_dir
 
 VECTORS = "id long, vector array<double>"
@@ -63,6 +64,17 @@ def test_a_larger_index_compares_a_smaller_share_of_its_pairs(table, tmp_path):
     assert shares[1] < 0.4 * shares[0] and shares[1] < 0.15
 
 
+def test_many_unstructured_vectors_are_shuffled_only_a_few_times_each(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(vector_cells, "CELL_VECTORS", 30)
+    matrix = np.random.default_rng(0).normal(size=(5000, 64))
+    with recorded(spark) as recording:
+        index = VectorIndex.open(table(enumerate(matrix.tolist()), VECTORS), str(tmp_path))
+    assert recording.shuffled_rows < 100 * len(matrix)
+    hits, ids = index.neighbors(4), np.arange(len(matrix))
+    assert_close_neighbors(hits, ids, matrix, 4)
+    assert recall(hits, ids, matrix, queries=ids) >= 0.9
+
+
 def test_a_graph_that_is_too_sparse_is_widened_and_copies_are_searched_once(spark, rough_dir, tmp_path):
     index = VectorIndex.open(read_vectors(spark, rough_dir), str(tmp_path), k=4, degree=4)
     ids, matrix = dense(spark, rough_dir)
