@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from foresift.models.graph_embedding import GraphNetwork
 from foresift.models.segments import find_segments
 from foresift.models.trade_offs import Objective, Range, search_trade_offs
 from foresift.models.tsne import conditional_affinities
@@ -14,6 +15,7 @@ from foresift.operators.scoring import FormulaModel, PandasModel
 from foresift.plans.corpus.embeddings import tsne_map
 from foresift.plans.insurance.structure import CATEGORIES, NUMBERS, graph_node_embeddings, table_segments
 from foresift.plans.marketing.budgets import SPENDS, multi_objective_search
+from tests.event_log import recorded
 from tests.support import assert_rows, data_dir, read_frame
 
 MEDIUM = data_dir("sf0.01")
@@ -72,6 +74,24 @@ def test_embeddings_fit_the_training_graph_and_the_whole_one(spark, tmp_path):
     assert (tmp_path / "graph_network.json").exists()
 
 
+def test_a_graph_of_several_shares_is_learned_without_storing_a_field_per_link(spark, table):
+    points = np.random.default_rng(0).normal(size=(2500, 5))
+    rows = table(zip(range(2500), *points.T.tolist()), "id long, a double, b double, c double, d double, e double")
+    with recorded(spark) as recording:
+        network = GraphNetwork.fit(rows, "id", list("abcde"))
+    assert recording.bytes_written < 1500 * len(points)
+
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    links, (first, own, others) = nearest(points), np.split(np.array(network.weights), [11 * 32, 27 * 32])
+    states = np.maximum(np.column_stack([points, points[links].mean(axis=1), [1] * 2500]) @ first.reshape(11, 32), 0)
+    expected = states @ own.reshape(32, 16) + states[links].mean(axis=1) @ others.reshape(32, 16)
+    for graph in (network.training_graph, None):
+        found = network.embed(rows, "id", graph).toPandas().sort_values("id")
+        assert np.allclose(np.stack(found["embedding"]), expected, atol=1e-5)
+    products = expected @ expected.T
+    assert np.logaddexp(0, -np.take_along_axis(products, links, 1)).mean() + np.logaddexp(0, products).mean() < 0.93
+
+
 def test_affinities_have_the_perplexity():
     weights = conditional_affinities(np.random.default_rng(0).random((50, 30)) * 100, 10)
     assert np.exp(-(weights * np.log(weights + 1e-300)).sum(axis=1)) == pytest.approx(10, abs=1e-3)
