@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foresift.functions import quoted
-from foresift.operators.point_in_time.history import History, cell_start
+from foresift.operators.point_in_time.history import History, cell_start, split_by_weight
 
 
 def _tally() -> list[Column]:
@@ -32,6 +32,7 @@ def _statistics(tallies: DataFrame) -> DataFrame:
     )
 
 
+@split_by_weight
 def window_variety(history: History, attributes: Mapping[str, Column]) -> DataFrame:
     """``n_values``, ``n_unique``, ``most_frequent`` (the smallest among ties) and the natural-log ``entropy``.
 
@@ -86,6 +87,7 @@ def _hand_down(history: History, stretches: DataFrame, series: Sequence[str]) ->
     )
 
 
+@split_by_weight
 def window_value_counts(history: History, attributes: Mapping[str, Column], totals: Sequence[str] = ()) -> DataFrame:
     """What :func:`window_variety` gives, and ``value_counts``, a JSON object from each value to its count.
 

@@ -1,10 +1,10 @@
 """Which events each prediction point may see."""
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
-from functools import cached_property, reduce
+from functools import cached_property, reduce, wraps
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +16,8 @@ from foresift.functions.dates import time_slot
 from foresift.functions.numeric import floor_div, or_zero
 from foresift.operators.joins import join_all
 from foresift.operators.reshape import melt
-from foresift.operators.skew import HotKeys, find_hot_keys, salted_join
-from foresift.sources.tables import spread
+from foresift.operators.skew import HotKeys, find_hot_keys, min_hot_rows, salted_join
+from foresift.sources.tables import MAX_SPREAD, spread
 from foresift.sources.workspace import materialize, materialize_sized
 
 DAY = timedelta(days=1)
@@ -25,6 +25,9 @@ UNITS = {"d": DAY, "h": timedelta(hours=1), "m": timedelta(minutes=1), "s": time
 # More cutoffs of one key than this within the reach of a window are a crowd.
 CROWD = 64
 FAN_OUT = 16
+# A key is light, and left to one task, with at most this many points. Its events, and their pairs with its points, may
+# be at most these multiples of the rows below which the session never splits a key.
+LIGHT_POINTS, LIGHT_EVENTS, LIGHT_PAIRS = 256, 5, 50
 
 
 def cell_start(slot: Column, width: Column | int) -> Column:
@@ -62,7 +65,8 @@ class History:
 
     Cutoffs and event times are rounded down to ``step`` and numbered, as ``_cutoff`` and ``_slot``. Null keys and null
     times match nothing. Features come as one row per key and cutoff, which :meth:`attach` joins back to the points.
-    ``busy_blocks`` and ``crowded`` are measured when first needed, unless they are given.
+    ``busy_blocks`` and ``crowded`` are measured when first needed, unless they are given. If ``tasks`` is set, events
+    and cutoffs are dealt by key to so many tasks, and meet there without a further shuffle.
     """
 
     points: DataFrame
@@ -75,6 +79,7 @@ class History:
     busy_blocks: HotKeys | None = None
     crowded: bool | None = None
     stored_cutoffs: DataFrame | None = None
+    tasks: int | None = None
 
     def __post_init__(self) -> None:
         if not self.lookbacks or len({lookback.label for lookback in self.lookbacks}) < len(self.lookbacks):
@@ -168,6 +173,8 @@ class History:
 
     def join_cells(self, cells: DataFrame, cutoffs: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Join rows that stem from the events to rows of cutoffs. They can be hot only if some events are."""
+        if self.tasks:
+            return self._join_in_place(cells, cutoffs, keys)
         return salted_join(cells, cutoffs, keys, hot=None if self.hot.parts else HotKeys.none())
 
     def piece_of(self, lookback: Lookback) -> Column:
@@ -184,9 +191,11 @@ class History:
         """
         blocks = self._with_blocks(self.distinct_cutoffs() if cutoffs is None else cutoffs)
         blocked = self._blocked(slots)
-        nearby = salted_join(
-            blocked, blocks, [name for name in blocks.columns if name in blocked.columns], hot=self.hot
-        )
+        shared = [name for name in blocks.columns if name in blocked.columns]
+        if self.tasks:
+            nearby = self._join_in_place(blocked, blocks, shared)
+        else:
+            nearby = salted_join(blocked, blocks, shared, hot=self.hot)
         return nearby.where((F.col("_cutoff") - F.col("_slot")).between(self.reach[0], self.reach[-1]))
 
     def inside(self, lookback: Lookback, slot: str = "_slot") -> Column:
@@ -222,12 +231,62 @@ class History:
         The first of ``features`` must cover the others. ``to`` are the points with further columns already added.
         """
         rows = self.points if to is None else to
-        merged = join_all(features, self.point_columns, "left")
         slotted = rows.withColumn("_cutoff", self._slot_of(rows, self.cutoff))
-        [hot] = find_hot_keys(self.slotted_points(), self.point_columns)
-        attached = salted_join(slotted, merged, self.point_columns, "left", hot).drop("_cutoff")
+        if tasks := self.split.feature_tasks:
+            merged = reduce(lambda left, right: self._join_in_place(left, right, self.point_columns, "left"), features)
+            attached = self._join_in_place(slotted.repartition(tasks, *self.keys), merged, self.point_columns, "left")
+        else:
+            merged = join_all(features, self.point_columns, "left")
+            [hot] = find_hot_keys(self.slotted_points(), self.point_columns)
+            attached = salted_join(slotted, merged, self.point_columns, "left", hot)
         counts = {*zero, *(f"n_{lookback.label}" for lookback in self.lookbacks)}.intersection(merged.columns)
-        return attached.withColumns({name: or_zero(quoted(name)) for name in counts})
+        return attached.drop("_cutoff").withColumns({name: or_zero(quoted(name)) for name in counts})
+
+    @cached_property
+    def split(self) -> "KeySplit":
+        """The light keys apart from the heavy ones. Keys are weighed only once a history is :meth:`narrowed`."""
+        if self.stored_cutoffs is None:
+            return KeySplit(heavy=self)
+        sizes = self._key_sizes()
+        n_light, any_heavy, most_points = sizes.selectExpr(
+            "sum(_events + _points) FILTER (WHERE NOT _heavy)", "bool_or(_heavy AND _events > 0)", "max(_points)"
+        ).first()
+        if not n_light:
+            return KeySplit(heavy=self)
+        light, heavy = self, None
+        if any_heavy:
+            listed = materialize_sized(sizes.where("_heavy").select(*self.keys))
+            light, heavy = (self._for_keys(listed, how) for how in ("left_anti", "left_semi"))
+        tasks = min(sizes.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD)
+        events, cutoffs = (rows.repartition(tasks, *self.keys) for rows in (light.events, light.stored_cutoffs))
+        light = replace(light, events=events, stored_cutoffs=cutoffs, tasks=tasks)
+        return KeySplit(light, heavy, tasks if most_points <= LIGHT_POINTS else None)
+
+    def _key_sizes(self) -> DataFrame:
+        """Each key's numbers of ``_events`` and ``_points``, and whether they make it ``_heavy``."""
+        events = self.events.select(*self.keys, F.lit(True).alias("_event"))
+        by_key = events.union(self.points.select(*self.keys, F.lit(False))).groupBy(*self.keys)
+        sizes = by_key.agg(F.expr("count_if(_event) AS _events"), F.expr("count_if(NOT _event) AS _points"))
+        most_events, most_pairs = (times * min_hot_rows(sizes) for times in (LIGHT_EVENTS, LIGHT_PAIRS))
+        is_heavy = f"_points > {LIGHT_POINTS} OR _events > {most_events} OR double(_events) * _points > {most_pairs}"
+        return materialize_sized(sizes.withColumn("_heavy", F.expr(is_heavy)))
+
+    def _for_keys(self, listed: DataFrame, how: str) -> "History":
+        events, cutoffs = (salted_join(rows, listed, self.keys, how) for rows in (self.events, self.stored_cutoffs))
+        return replace(self, events=events, stored_cutoffs=cutoffs)
+
+    def _join_in_place(self, left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join frames that are dealt by key, of which ``right`` has few rows per key.
+
+        Spark would deal both anew by all the columns that must be equal, so those beyond the key are given as ranges.
+        """
+        theirs = {name: f"_other_{name}" for name in on}
+        equal = [
+            F.col(name) == F.col(other) if name in self.keys else F.col(name).between(F.col(other), F.col(other))
+            for name, other in theirs.items()
+        ]
+        joined = left.join(right.withColumnsRenamed(theirs).hint("merge"), equal, how)
+        return joined.selectExpr(*map(quoted, on), f"* EXCEPT ({', '.join(map(quoted, [*on, *theirs.values()]))})")
 
     @cached_property
     def _is_crowded(self) -> bool:
@@ -253,3 +312,33 @@ class History:
         """Each cutoff with the two blocks of time that it reaches into, which makes the range join an equi-join."""
         first = self._block(F.col("_cutoff") - self.reach[-1])
         return cutoffs.withColumn("_block", F.explode(F.array(first, first + 1)))
+
+
+@dataclass(frozen=True)
+class KeySplit:
+    """A history in two parts: the ``light`` keys, each left to one task, and the ``heavy`` ones, spread over many.
+
+    If no key has many points, the features of both parts are dealt by key to ``feature_tasks`` tasks.
+    """
+
+    light: History | None = None
+    heavy: History | None = None
+    feature_tasks: int | None = None
+
+
+def split_by_weight(derive: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a function from a history to its features serve the light and the heavy keys apart.
+
+    Windows multiply the rows of a key many times before they are summed up. Those of a light key never leave its task.
+    """
+
+    @wraps(derive)
+    def derive_both(history: History, *arguments, **options) -> DataFrame:
+        split = history.split
+        light, heavy = (part and derive(part, *arguments, **options) for part in (split.light, split.heavy))
+        if light is None or heavy is None:
+            return heavy if light is None else light
+        tasks = split.feature_tasks
+        return light.unionByName(heavy.repartition(tasks, *history.keys) if tasks else heavy)
+
+    return derive_both

@@ -13,7 +13,7 @@ from foresift.functions import quoted
 from foresift.functions.arrays import interpolate
 from foresift.functions.numeric import or_zero
 from foresift.operators.ordered import value_at, value_distribution
-from foresift.operators.point_in_time.history import History
+from foresift.operators.point_in_time.history import History, split_by_weight
 from foresift.sources.workspace import materialize
 
 BUCKETS_PER_DOUBLING = 8
@@ -52,6 +52,7 @@ def _middle_buckets(history: History, numbers: DataFrame, cell: Sequence[str]) -
     return materialize(placed.where("middle > 0 AND middle < n + 1").select(*cell, "bucket", *findings))
 
 
+@split_by_weight
 def window_medians(history: History, measures: Sequence[str]) -> DataFrame:
     """The interpolated ``<measure>_median_<window>`` of event columns that have null for missing values."""
     cell = [*history.point_columns, "window", "attribute"]

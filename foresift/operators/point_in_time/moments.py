@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from foresift.functions import quoted
 from foresift.functions.numeric import or_zero
-from foresift.operators.point_in_time.history import DAY, History, Lookback
+from foresift.operators.point_in_time.history import DAY, History, Lookback, split_by_weight
 
 # Two measures that every history has, both in days: how long before the cutoff an event happened, and how long after
 # the previous event of the same window.
@@ -102,6 +102,7 @@ class _Merge:
         return F.when(F.bool_or(shows_a_third_value), moment)
 
 
+@split_by_weight
 def window_statistics(history: History, measures: Mapping[str, Sequence[str]]) -> DataFrame:
     """The event count ``n_<window>``, and ``<measure>_<statistic>_<window>`` for each measure's ``STATISTICS``.
 

@@ -1,5 +1,7 @@
 """How much work jobs do, as their data or the cluster grows."""
 
+from foresift.operators.point_in_time.discovery import FeatureSwitches, Relationship, discover_features
+from foresift.operators.point_in_time.history import Lookback
 from foresift.operators.skew import MIN_HOT_ROWS, MIN_HOT_ROWS_SETTING
 from foresift.plans.quality.profiles import data_quality_report, run_quality_report
 from foresift.plans.retail.baskets import order_history_features
@@ -54,3 +56,22 @@ def test_scratch_removes_only_what_was_stored_within_it(spark):
         within = store(before)
     after = store(before)
     assert [bool(matching_paths(spark, one.inputFiles()[0])) for one in (before, within, after)] == [True, False, True]
+
+
+def discovery_shuffles(spark, switches: FeatureSwitches) -> float:
+    """The rows shuffled per event, for a hundred customers with weekly events and one with thousands on one day."""
+    events = spark.range(8000, numPartitions=2).selectExpr(
+        "if(id < 3000, id % 100, -1) AS customer",
+        "date_from_unix_date(int(if(id < 3000, id DIV 100 * 7, 0))) AS day",
+        *(f"if(id < 3000, {value}, NULL) AS v{at}" for at, value in enumerate(["sqrt(id)", "id % 7", "hex(id % 13)"])),
+    )
+    points = store(events.selectExpr("customer", "day + 1 AS at").distinct())
+    link = Relationship("events", {"customer": "customer"}, time_column="day", lookbacks=[Lookback.days(365)])
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), recorded(spark) as recording:
+        features = discover_features(points, "at", {"events": events}, [link], switches).toArrow()
+    assert sum(features["events_n_365d"].to_pylist()) == 100 * sum(range(31)) + 5000
+    return recording.shuffled_rows / 8000
+
+
+def test_events_are_not_shuffled_once_for_every_window_that_holds_them(spark):
+    assert discovery_shuffles(spark, FeatureSwitches.only("record_count", "most_frequent", "day")) < 6
