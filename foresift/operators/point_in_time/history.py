@@ -28,6 +28,8 @@ FAN_OUT = 16
 # A key is light, and left to one task, with at most this many points. Its events, and their pairs with its points, may
 # be at most these multiples of the rows below which the session never splits a key.
 LIGHT_POINTS, LIGHT_EVENTS, LIGHT_PAIRS = 256, 5, 50
+# The events and points of light keys that one task takes. Windows turn each into dozens of rows in its memory.
+ROWS_PER_TASK = 50_000
 
 
 def cell_start(slot: Column, width: Column | int) -> Column:
@@ -257,7 +259,8 @@ class History:
         if any_heavy:
             listed = materialize_sized(sizes.where("_heavy").select(*self.keys))
             light, heavy = (self._for_keys(listed, how) for how in ("left_anti", "left_semi"))
-        tasks = min(sizes.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD)
+        cores = min(sizes.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD)
+        tasks = max(cores, n_light // ROWS_PER_TASK + 1)
         events, cutoffs = (rows.repartition(tasks, *self.keys) for rows in (light.events, light.stored_cutoffs))
         light = replace(light, events=events, stored_cutoffs=cutoffs, tasks=tasks)
         return KeySplit(light, heavy, tasks if most_points <= LIGHT_POINTS else None)

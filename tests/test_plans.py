@@ -1,8 +1,10 @@
 """How much work jobs do, as their data or the cluster grows."""
 
+from foresift.operators.point_in_time import history
 from foresift.operators.point_in_time.discovery import FeatureSwitches, Relationship, discover_features
 from foresift.operators.point_in_time.history import Lookback
 from foresift.operators.skew import MIN_HOT_ROWS, MIN_HOT_ROWS_SETTING
+from foresift.plans.lending import recipe
 from foresift.plans.quality.profiles import data_quality_report, run_quality_report
 from foresift.plans.retail.baskets import order_history_features
 from foresift.sources.locations import Location
@@ -75,3 +77,22 @@ def discovery_shuffles(spark, switches: FeatureSwitches) -> float:
 
 def test_events_are_not_shuffled_once_for_every_window_that_holds_them(spark):
     assert discovery_shuffles(spark, FeatureSwitches.only("record_count", "most_frequent", "day")) < 6
+
+
+def busy_borrowers(n: int) -> dict[str, list[dict]]:
+    """A loan and nine transactions in the days before it for each of ``n`` customers."""
+    return {
+        "loans": [{"loan_id": one, "customer_id": one, "loan_date": "2023-03-10"} for one in range(n)],
+        "loan_transactions": [
+            {"customer_id": one, "txn_date": f"2023-03-0{day}", "amount": 100.0 + day}
+            for one in range(n)
+            for day in range(1, 10)
+        ],
+    }
+
+
+def test_more_transactions_are_counted_in_more_tasks(spark, tables_dir, monkeypatch):
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 100, raising=False)
+    features = recipe.loan_category_features(spark, tables_dir(**busy_borrowers(700)))
+    placed = features.selectExpr("loan_id", "spark_partition_id() AS task").toPandas()
+    assert placed["loan_id"].nunique() == 700 and placed.groupby("task")["loan_id"].nunique().max() < 30
