@@ -30,6 +30,8 @@ SLOT_PARTS = {
     "m4": lambda x: or_zero(F.kurtosis(x) + 3) * F.var_pop(x) ** 2 * F.count(x),
     "kinds": F.count_distinct,
 }
+# Distinct counts of several columns make Spark shuffle anew. The values of a light key are few enough to be listed.
+LIGHT_SLOT_PARTS = SLOT_PARTS | {"kinds": lambda x: F.size(F.array_distinct(F.collect_set(x)))}
 # The statistics, each a method of _Merge, and the parts that they need.
 STATISTICS = {
     "sum": ["total"],
@@ -113,7 +115,7 @@ def window_statistics(history: History, measures: Mapping[str, Sequence[str]]) -
     stored = {name: f"_stored_{at}" for at, name in enumerate(measures) if measures[name] and name not in (AGE, GAP)}
     if any("median" in measures[name] for name in stored):
         raise ValueError("The median of an event column comes from window_medians.")
-    parts = (_slot_summary(name, measures[name]).alias(alias) for name, alias in stored.items())
+    parts = (_slot_summary(history, name, measures[name]).alias(alias) for name, alias in stored.items())
     needs_times = bool(measures.get(AGE) or measures.get(GAP)) or any("latest" in names for names in measures.values())
     pairs = history.cells(F.count("*").alias("_rows"), *parts, single_slots=needs_times)
     pairs = pairs.withColumn("_first", F.lit(True))
@@ -145,8 +147,9 @@ def _needed_parts(statistics: Sequence[str]) -> list[str]:
     return [part for part in SLOT_PARTS if any(part in STATISTICS[name] for name in statistics)]
 
 
-def _slot_summary(measure: str, statistics: Sequence[str]) -> Column:
-    return F.struct(*(SLOT_PARTS[part](quoted(measure)).alias(part) for part in _needed_parts(statistics)))
+def _slot_summary(history: History, measure: str, statistics: Sequence[str]) -> Column:
+    parts = LIGHT_SLOT_PARTS if history.tasks else SLOT_PARTS
+    return F.struct(*(parts[part](quoted(measure)).alias(part) for part in _needed_parts(statistics)))
 
 
 def _overall(slot: Column, point: WindowSpec) -> Column:

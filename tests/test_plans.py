@@ -96,3 +96,8 @@ def test_more_transactions_are_counted_in_more_tasks(spark, tables_dir, monkeypa
     features = recipe.loan_category_features(spark, tables_dir(**busy_borrowers(700)))
     placed = features.selectExpr("loan_id", "spark_partition_id() AS task").toPandas()
     assert placed["loan_id"].nunique() == 700 and placed.groupby("task")["loan_id"].nunique().max() < 30
+
+
+def test_shapes_of_several_columns_and_value_counts_need_no_further_shuffle(spark):
+    switches = FeatureSwitches.only("record_count", "numeric_skewness", "summarized_counts")
+    assert discovery_shuffles(spark, switches) < 6
