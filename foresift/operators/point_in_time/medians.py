@@ -66,5 +66,8 @@ def window_medians(history: History, measures: Sequence[str]) -> DataFrame:
     answers = ranked.groupBy(*cell).agg(*(value_at(F.col(f"{side}_rank")).alias(side) for side in SIDES))
 
     median = interpolate(F.max("lower"), F.max("upper"), F.lit(0.5))
-    medians = middles.select(answers.columns).unionByName(answers).groupBy(*cell).agg(median.alias("median"))
+    found = middles.select(answers.columns).unionByName(answers)
+    # Left to Spark, these few rows would decide in how many tasks all other features are joined to them.
+    found = found.repartition(history.tasks, *history.keys) if history.tasks else found
+    medians = found.groupBy(*cell).agg(median.alias("median"))
     return history.widen(medians, dict.fromkeys(measures, ["median"]))

@@ -3,11 +3,13 @@
 from foresift.operators.point_in_time import history
 from foresift.operators.point_in_time.discovery import FeatureSwitches, Relationship, discover_features
 from foresift.operators.point_in_time.history import Lookback
+from foresift.operators.point_in_time.medians import window_medians
 from foresift.operators.skew import MIN_HOT_ROWS, MIN_HOT_ROWS_SETTING
 from foresift.plans.lending import recipe
 from foresift.plans.quality.profiles import data_quality_report, run_quality_report
 from foresift.plans.retail.baskets import order_history_features
 from foresift.sources.locations import Location
+from foresift.sources.tables import read_table
 from foresift.sources.workspace import matching_paths, scratch, session_setting, store
 from tests.event_log import recorded
 from tests.support import data_dir
@@ -101,3 +103,12 @@ def test_more_transactions_are_counted_in_more_tasks(spark, tables_dir, monkeypa
 def test_shapes_of_several_columns_and_value_counts_need_no_further_shuffle(spark):
     switches = FeatureSwitches.only("record_count", "numeric_skewness", "summarized_counts")
     assert discovery_shuffles(spark, switches) < 6
+
+
+def test_medians_arrive_in_the_same_small_tasks_as_other_features(spark, tables_dir, monkeypatch):
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 100, raising=False)
+    folder = tables_dir(**busy_borrowers(700))
+    loans, transactions = (read_table(spark, folder, name) for name in ("loans", "loan_transactions"))
+    medians = window_medians(recipe.transaction_history(loans, transactions, recipe.LOOKBACKS), ["amount"])
+    placed = medians.selectExpr("amount_median_30d", "spark_partition_id() AS task").toPandas()
+    assert list(placed["amount_median_30d"]) == [105.0] * 700 and placed["task"].value_counts().max() < 30
