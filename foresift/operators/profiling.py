@@ -4,24 +4,30 @@ Each profile looks at every row, and covers all the columns it applies to in the
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StringType, StructField
+from pyspark.sql.types import AtomicType, DoubleType, FloatType, IntegralType, NumericType, StringType, StructField
 
 from foresift.functions import constant, quoted
 from foresift.functions.dates import parse_day
 from foresift.functions.numeric import add_up, finite
 from foresift.functions.text import VALUE_PATTERNS, case_shapes
+from foresift.operators.batches import to_numbers
 from foresift.operators.ordered import interpolated_quantile, value_distribution
 from foresift.operators.reshape import melt
 from foresift.sources.tables import small_table
 from foresift.sources.workspace import materialize_sized
 
 FLOATING = (DoubleType, FloatType)
+# The hashes of a column set are counted in shards of about this many.
+SHARD_HASHES = 1 << 21
 
 # The layouts that date detection knows, in order of preference.
 DATE_FORMATS = (
@@ -238,27 +244,75 @@ def column_correlations(frame: DataFrame, skip: Sequence[str] = ()) -> DataFrame
     )
 
 
+def _distinct_hashes(hashes: np.ndarray) -> np.ndarray:
+    hashes = np.sort(hashes)
+    return np.append(hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]])
+
+
+def _hash_counts(frame: DataFrame, sets: Sequence[tuple[str, ...]], n_rows: int) -> dict[tuple[str, ...], int]:
+    """Each column set's number of distinct hashes, which is never above its number of distinct values.
+
+    Hashes travel as packed arrays, at a fraction of the cost of rows. They leave out nested and collated columns, in
+    which equal values need not hash alike.
+    """
+    n_shards = n_rows // SHARD_HASHES + 1
+    borders = np.array([(shard << 64) // n_shards - (1 << 63) for shard in range(1, n_shards)], np.int64)
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, shards = np.divmod(np.arange(len(sets) * n_shards), n_shards)
+        for batch in batches:
+            distinct = (_distinct_hashes(to_numbers(hashes)) for hashes in batch.columns)
+            packed = [part.tobytes() for own in distinct for part in np.split(own, own.searchsorted(borders))]
+            yield pa.record_batch({"place": places, "shard": shards, "hashes": packed}).filter(list(map(bool, packed)))
+
+    def count(parcels: pa.Table) -> pa.Table:
+        hashes = np.frombuffer(b"".join(to_numbers(parcels["hashes"])), np.int64)
+        return pa.table({"place": parcels["place"][:1], "n": [len(_distinct_hashes(hashes))]})
+
+    def is_plain(name: str) -> bool:
+        kind = frame.schema[name].dataType
+        return kind == StringType() if isinstance(kind, StringType) else isinstance(kind, AtomicType)
+
+    hashed = (F.xxhash64(F.lit(0), *(F.expr(present(frame, name)) for name in one if is_plain(name))) for one in sets)
+    hashes = frame.select(*(value.alias(f"h{place}") for place, value in enumerate(hashed)))
+    shards = hashes.mapInArrow(post, "place long, shard long, hashes binary").groupBy("place", "shard")
+    totals = shards.applyInArrow(count, "place long, n long").groupBy("place").sum("n")
+    # One row per set of columns.
+    return {sets[place]: n for place, n in totals.collect()}
+
+
+def _distinct_counts(frame: DataFrame, sets: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], int]:
+    """Each column set's number of distinct values."""
+
+    def counted(place: int) -> DataFrame:
+        values = frame.selectExpr(*(f"{present(frame, name)} AS c{at}" for at, name in enumerate(sets[place])))
+        return values.groupBy(values.columns).count().agg(F.lit(place), F.count("*"))
+
+    return {sets[place]: n for place, n in reduce(DataFrame.union, map(counted, range(len(sets)))).collect()}
+
+
 def duplicate_report(frame: DataFrame, top: int = 3, widest: int = 4) -> DataFrame:
     """The surplus copies of whole rows as ``subset_rank`` 0, then the ``top`` column sets on which still more repeat.
 
     A table without whole copies gives no rows. Dropping a column never lowers the duplicates, and ties go to fewer
-    columns, so a set that has ``top`` smaller subsets cannot rank and is not counted.
+    columns, so a set that has ``top`` smaller subsets cannot rank and is not counted. Hashes give the others an upper
+    bound, and the values themselves are compared in every set whose bound lets it rank.
     """
     names = tuple(frame.columns)
     sizes = [size for size in range(2, widest + 1) if sum(math.comb(size, less) for less in range(2, size)) < top]
-    sets = [names, *(subset for size in sizes for subset in combinations(names, size) if subset != names)]
-    projections = {
-        place: {f"c{at}": F.expr(present(frame, name) if name in subset else "NULL") for at, name in enumerate(names)}
-        for place, subset in enumerate(sets)
-    }
-    projected = melt(frame, [], "place", projections)
-    repeats = projected.groupBy(projected.columns).count().groupBy("place")
-    # One row per set of columns.
-    counted = sorted(repeats.agg(F.expr("sum(count - 1) AS surplus"), F.sum("count").alias("rows")).collect())
-    whole = [row for row in counted[:1] if row["surplus"]]
-    further = [row for row in counted if whole and row["surplus"] > whole[0]["surplus"]]
-    ranked = whole + sorted(further, key=lambda row: -row["surplus"])[:top]
-    results = [(rank, ",".join(sets[at]), n, 100 * n / rows) for rank, (at, n, rows) in enumerate(ranked)]
+    subsets = [subset for size in sizes for subset in combinations(names, size) if subset != names]
+    rows, ranked = frame.count(), []
+    exact = _distinct_counts(frame, [names])
+    if exact[names] < rows:
+        least = _hash_counts(frame, subsets, rows) if subsets else {}
+        while True:
+            known = least | exact
+            ranked = [names, *sorted((one for one in subsets if known[one] < exact[names]), key=known.get)[:top]]
+            if not (unsure := [one for one in ranked if one not in exact]):
+                break
+            exact |= _distinct_counts(frame, unsure)
+    surplus = {one: rows - exact[one] for one in ranked}
+    results = [(rank, ",".join(one), n, 100 * n / rows) for rank, (one, n) in enumerate(surplus.items())]
     return small_table(frame.sparkSession, results, "subset_rank int, column_set string, n_duplicates long, pct double")
 
 
