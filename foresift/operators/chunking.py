@@ -1,8 +1,9 @@
 """Cutting documents into chunks for a vector store, and filling a character budget. Lengths are in code points."""
 
 import re
+from array import array
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import accumulate, groupby
 
 import pyarrow as pa
@@ -39,6 +40,21 @@ def fixed_chunks(documents: DataFrame, text: str, size: int, overlap: int, unit:
     return cut.withColumn("start_offset", F.col("chunk_no") * step)
 
 
+def _chunk_lists(texts: pa.Array, cut: Callable[[str], Iterable[str]]) -> pa.Array:
+    """The chunks of each text, and null for null.
+
+    Python's strings take several times the memory of UTF-8, so only one text at a time is held in that form.
+    """
+    data, chunk_ends, text_ends = bytearray(), array("i", [0]), [0]
+    for text in texts:
+        for chunk in cut(text.as_py()) if text.is_valid else ():
+            data += chunk.encode()
+            chunk_ends.append(len(data))
+        text_ends.append(len(chunk_ends) - 1)
+    chunks = pa.StringArray.from_buffers(text_ends[-1], pa.py_buffer(chunk_ends), pa.py_buffer(data))
+    return pa.ListArray.from_arrays(pa.array(text_ends, pa.int32()), chunks, mask=texts.is_null())
+
+
 def _piece_lengths(text: str, separators: Sequence[str], limit: int) -> list[int]:
     """Cut after each first separator, and cut pieces that are still too long at the next, and finally anywhere."""
     if not separators:
@@ -74,7 +90,7 @@ def natural_chunks(documents: DataFrame, text: str, limit: int, separators: Sequ
 
     @F.arrow_udf("array<string>")
     def pack(texts: pa.Array) -> pa.Array:
-        return pa.array([_packed(one or "", separators, limit) for one in texts.to_pylist()], pa.list_(pa.string()))
+        return _chunk_lists(texts, lambda one: _packed(one, separators, limit))
 
     is_long = F.length(text) > limit
     chunks = F.when(is_long, pack(F.when(is_long, F.col(text)))).when(F.col(text) != "", F.array(text))
@@ -120,8 +136,7 @@ def overlapping_chunks(
 
     @F.arrow_udf("array<string>")
     def cut(texts: pa.Array) -> pa.Array:
-        found = [one and list(_overlapping(one, separators, size, overlap)) for one in texts.to_pylist()]
-        return pa.array(found, pa.list_(pa.string()))
+        return _chunk_lists(texts, lambda one: _overlapping(one, separators, size, overlap))
 
     chunks = F.coalesce(cut(F.when(F.length(text) >= size, F.make_valid_utf8(text))), F.array(text))
     kept = F.filter(F.transform(chunks, lambda chunk: F.btrim(chunk, F.lit(SPACES))), lambda chunk: chunk != "")

@@ -3,10 +3,13 @@
 import json
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from foresift.operators.chunking import fixed_chunks, natural_chunks
+from foresift.operators.chunking import fixed_chunks, natural_chunks, overlapping_chunks
 from foresift.plans.corpus.conversations import assemble_pages, json_from_text, support_threads
 from foresift.plans.corpus.documents import corpus_char_budget, document_chunks, live_blog_articles, recursive_chunks
 from foresift.sources.files import write_csv
@@ -40,6 +43,20 @@ def test_recursive_chunks_equal_piece_by_piece_packing(spark, rough_dir, table):
     assert_rows(natural_chunks(table(enumerate(TEXTS), "id int, text string"), "text", 4), expected)
 
 
+@pytest.mark.parametrize("chunker, sizes", [(natural_chunks, [256]), (overlapping_chunks, [256, 0])])
+def test_a_batch_is_chunked_in_little_more_memory_than_its_chunks_take(table, monkeypatch, chunker, sizes):
+    declare, functions = F.arrow_udf, []
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda run: functions.append(run) or declare(kind)(run))
+    chunker(table([], "text string"), "text", *sizes)
+    texts = pa.array(["😀" + "a line of some forty characters or so\n" * 50] * 500)
+    tracemalloc.start()
+    try:
+        assert len(functions[0](texts)) == len(texts)
+        assert tracemalloc.get_traced_memory()[1] < 2 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_texts_up_to_the_limit_are_one_chunk(table):
     documents = table(enumerate([None, "", " ", "a 😀b", "a 😀bc"]), "id int, text string")
     assert_rows(natural_chunks(documents, "text", 4), [(2, 0, " "), (3, 0, "a 😀b"), (4, 0, "a "), (4, 1, "😀bc")])
