@@ -62,7 +62,7 @@ def test_scratch_removes_only_what_was_stored_within_it(spark):
     assert [bool(matching_paths(spark, one.inputFiles()[0])) for one in (before, within, after)] == [True, False, True]
 
 
-def discovery_shuffles(spark, switches: FeatureSwitches) -> float:
+def discovery_shuffles(spark, switches: FeatureSwitches, days: int = 365) -> float:
     """The rows shuffled per event, for a hundred customers with weekly events and one with thousands on one day."""
     events = spark.range(8000, numPartitions=2).selectExpr(
         "if(id < 3000, id % 100, -1) AS customer",
@@ -70,15 +70,16 @@ def discovery_shuffles(spark, switches: FeatureSwitches) -> float:
         *(f"if(id < 3000, {value}, NULL) AS v{at}" for at, value in enumerate(["sqrt(id)", "id % 7", "hex(id % 13)"])),
     )
     points = store(events.selectExpr("customer", "day + 1 AS at").distinct())
-    link = Relationship("events", {"customer": "customer"}, time_column="day", lookbacks=[Lookback.days(365)])
+    link = Relationship("events", {"customer": "customer"}, time_column="day", lookbacks=[Lookback.days(days)])
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), recorded(spark) as recording:
         features = discover_features(points, "at", {"events": events}, [link], switches).toArrow()
-    assert sum(features["events_n_365d"].to_pylist()) == 100 * sum(range(31)) + 5000
+    assert sum(features[f"events_n_{days}d"].to_pylist()) == 100 * sum(min(n, days // 7) for n in range(31)) + 5000
     return recording.shuffled_rows / 8000
 
 
 def test_events_are_not_shuffled_once_for_every_window_that_holds_them(spark):
-    assert discovery_shuffles(spark, FeatureSwitches.only("record_count", "most_frequent", "day")) < 6
+    switches = FeatureSwitches.only("record_count", "most_frequent", "day")
+    assert discovery_shuffles(spark, switches) < 1.05 * discovery_shuffles(spark, switches, days=7)
 
 
 def busy_borrowers(n: int) -> dict[str, list[dict]]:
@@ -101,8 +102,9 @@ def test_more_transactions_are_counted_in_more_tasks(spark, tables_dir, monkeypa
 
 
 def test_shapes_of_several_columns_and_value_counts_need_no_further_shuffle(spark):
-    switches = FeatureSwitches.only("record_count", "numeric_skewness", "summarized_counts")
-    assert discovery_shuffles(spark, switches) < 6
+    shapes = FeatureSwitches.only("record_count", "numeric_skewness", "summarized_counts")
+    sums = FeatureSwitches.only("record_count", "numeric_sum", "summarized_counts")
+    assert discovery_shuffles(spark, shapes) < 1.05 * discovery_shuffles(spark, sums)
 
 
 def test_medians_arrive_in_the_same_small_tasks_as_other_features(spark, tables_dir, monkeypatch):
