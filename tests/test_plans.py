@@ -78,8 +78,9 @@ def discovery_shuffles(spark, switches: FeatureSwitches, days: int = 365) -> flo
 
 
 def test_events_are_not_shuffled_once_for_every_window_that_holds_them(spark):
-    switches = FeatureSwitches.only("record_count", "most_frequent", "day")
-    assert discovery_shuffles(spark, switches) < 1.05 * discovery_shuffles(spark, switches, days=7)
+    one_category = FeatureSwitches.only("record_count", "most_frequent")
+    three = FeatureSwitches.only("record_count", "most_frequent", "day", "day_of_week")
+    assert discovery_shuffles(spark, three) < 1.05 * discovery_shuffles(spark, one_category, days=7)
 
 
 def busy_borrowers(n: int) -> dict[str, list[dict]]:
